@@ -71,7 +71,8 @@ def match_variants(inserts: DataFrame, templates: LookupTable) -> DataFrame:
     of_insert = Window.partitionBy(insert)
     untemplated = F.col("n_substitutions") + F.col("n_added")
     rank = F.rank().over(of_insert.orderBy(F.abs("shift5") + F.abs("shift3") + untemplated, untemplated))
-    best = matches.where(F.col("n_substitutions") >= 0).withColumn("rank", rank).where(F.col("rank") == 1)
+    found_once = matches.where("n_substitutions = 1 or n_substitutions = 0 and half_no = 0")
+    best = found_once.withColumn("rank", rank).where(F.col("rank") == 1)
     return best.select(
         *("insert_seq", "mature_row", "shift5", "shift3", "mirna_id", "n_substitutions"),
         rest_from(insert, F.col("length") + 1).alias("addition"),

@@ -33,13 +33,12 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     it. Each task keeps a frequent-items sketch of fixed size, and these are merged in two steps.
     """
     top, tracked = round(2 / min_share), round(16 / min_share)
-    sketch = F.expr(f"approx_top_k_accumulate({column}, {tracked})")
-    partial = df.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
-    merged = partial.agg(sketch.alias("sketch"), F.count("*").alias("n_rows")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("n_rows")
-    )
     return (
-        merged.where(F.col("n_rows") > 0)
+        df.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"), F.count("*").alias("n_rows"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("n_rows"))
         .select("n_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {top})")))
         .where(F.col("count") >= 0.75 * min_share * F.col("n_rows"))
         .select(F.col("item").alias(column), F.col("count").alias("estimate"))

@@ -65,7 +65,9 @@ def write_text(
 def read_text(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Read what ``write_text`` wrote as ``line_text``. Only a line feed ends a line."""
     schema = ", ".join(f"{name} string" for name in ("line_text", *folders))
-    return with_real_names(spark.read.schema(schema).text(path, lineSep="\n"), folders)
+    lines = spark.read.schema(schema).text(path, lineSep="\n")
+    # Without any file, Spark would look for the folder columns inside the text.
+    return with_real_names(lines if lines.inputFiles() else lines.limit(0), folders)
 
 
 def write_delimited(
