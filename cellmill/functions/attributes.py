@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,24 +41,29 @@ def gff3_pairs(attributes: Column) -> Column:
     return F.flatten(F.transform(F.transform(pieces, lambda piece: F.trim(piece)), pairs_of))
 
 
-def gtf_keys(attributes: Column) -> Column:
-    """The keys in line order, repeats included. Text inside a quoted value is never a key."""
-    return F.regexp_extract_all(attributes, F.lit(_GTF_ATTRIBUTE), 1)
+def gtf_tokens(attributes: Column) -> Column:
+    """The attributes scanned once into an array, in which each key is followed by its unquoted value.
 
+    Keys carry a leading line feed, which no line holds, so a value or stray text is never taken for one.
+    """
+    return F.split(F.regexp_replace(attributes, _GTF_ATTRIBUTE, "\t\n$1\t$2\t"), "\t")
 
-def gtf_values(attributes: Column) -> Column:
-    """The values that belong to ``gtf_keys``, without their quotes."""
-    return F.regexp_extract_all(attributes, F.lit(_GTF_ATTRIBUTE), 2)
 
+def gtf_attribute(tokens: Column, key: str) -> Column:
+    """The first value of a key in ``gtf_tokens``; null if the key is absent."""
+    return F.get(tokens, F.nullifzero(F.array_position(tokens, f"\n{key}")).cast("int"))
 
-def first_value(keys: Column, values: Column, key: str) -> Column:
-    """The value at the first occurrence of a key; null if the key is absent."""
-    return F.get(values, (F.array_position(keys, key) - 1).cast("int"))
 
+def gtf_has_any(tokens: Column, key: str, values: Sequence[str]) -> Column:
+    """Whether any occurrence of a key in ``gtf_tokens`` has one of the values."""
+    text = F.array_join(tokens, "\t")
+    return reduce(or_, (text.contains(f"\n{key}\t{value}\t") for value in values), F.lit(False))
 
-def key_value_pairs(keys: Column, values: Column) -> Column:
-    """``key=value`` for each key and its value."""
-    return F.zip_with(keys, values, lambda key, value: F.concat(key, F.lit("="), value))
+
+def gtf_pairs(tokens: Column) -> Column:
+    """``key=value`` for every attribute in ``gtf_tokens``, in line order and with repeated keys."""
+    attributes = F.regexp_extract_all(F.array_join(tokens, "\t"), F.lit("\n([^\t]*\t[^\t]*)"), 1)
+    return F.transform(attributes, lambda pair: F.replace(pair, F.lit("\t"), F.lit("=")))
 
 
 def _gff3_piece(key: str, value_pattern: str) -> str:

@@ -36,8 +36,9 @@ def rescue_cells(
 
     Barcodes with up to ``ambient_share`` of their sample's ``min_umis`` are taken to be empty. Those between
     them and the threshold get a simulated ``p_value`` and a Benjamini-Hochberg ``q_value``, and become
-    cells at the given false discovery rate. Both inputs should be stored.
+    cells at the given false discovery rate. ``counts`` should be stored.
     """
+    barcodes = checkpoint(barcodes)
     is_ambient = ~F.col("is_cell") & (F.col("n_umis") <= ambient_share * F.col("min_umis"))
     roles = barcodes.select(*CELL, "n_umis", is_ambient.alias("is_ambient"), "is_cell")
     molecules = counts.select(*CELL, "gene_id", "n_molecules").join(roles, list(CELL))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.operators.joins import lookup
+from cellmill.operators.joins import join_summary
 
 COMPONENTS = ("empty", "cell")
 ITERATIONS = 30
@@ -37,7 +37,8 @@ def with_cell_probability(totals: DataFrame, mixture: DataFrame) -> DataFrame:
         return F.log(fit["weight"] / F.sqrt(fit["variance"])) - (F.log("n_umis") - fit["mean"]) ** 2 / (2 * fit["variance"])
 
     p_cell = 1 / (1 + F.exp(log_density("empty") - log_density("cell")))
-    return lookup(totals, fits, ["sample_id"]).select(*totals.columns, p_cell.alias("p_cell"))
+    fitted = join_summary(totals, fits, ["sample_id"], spread_by="cb", how="left")
+    return fitted.select(*totals.columns, p_cell.alias("p_cell"))
 
 
 def _fit_sample(histogram: pd.DataFrame) -> pd.DataFrame:

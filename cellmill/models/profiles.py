@@ -34,8 +34,7 @@ class Profiles:
         cell_counts = checkpoint(cell_counts.select(*CELL, "gene_id", "n_molecules"))
         numbered = number_rows(cell_counts.select("gene_id").distinct(), "gene_no", ["gene_id"])
         genes = LookupTable(numbered.withColumn("gene_no", F.col("gene_no") - 1), ["gene_id"])
-        self.genes = genes.table
-        self.n_genes = self.genes.count()
+        self.genes, self.n_genes = genes.table, genes.n_rows
         if self.n_genes > MAX_GENES:
             raise ValueError(f"Models support up to {MAX_GENES} genes, not {self.n_genes}.")
 

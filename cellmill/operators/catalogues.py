@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions import genes
-from cellmill.functions.attributes import first_value, gff3_attribute, gff3_values
+from cellmill.functions.attributes import gff3_attribute, gff3_values, gtf_attribute, gtf_has_any
 from cellmill.functions.text import suffixed
 from cellmill.operators.genes import MATURE_PADDING, pad_intervals
 from cellmill.operators.joins import lookup
@@ -22,10 +22,7 @@ from cellmill.sources.features import FIXED_FIELDS
 from cellmill.workspace import checkpoint
 
 LEVELS = ("gene", "transcript", "exon")
-ANNOTATION_COLUMNS = (
-    *FIXED_FIELDS,
-    *("gene_id", "gene_name", "gene_biotype", "transcript_id", "transcript_name", "transcript_biotype", "exon_id"),
-)
+ID_COLUMNS = ("gene_id", "gene_name", "gene_biotype", "transcript_id", "transcript_name", "transcript_biotype", "exon_id")
 
 # The source names under which the reshaped catalogues appear.
 MIRBASE_SOURCE = "mirbase_v22.1"
@@ -165,12 +162,10 @@ def gencode_genes(
     excluded_biotypes: Sequence[str] = EXCLUDED_BIOTYPES,
 ) -> DataFrame:
     """The general catalogue in the common schema. Each line is judged alone, and by every one of its tags."""
-    keys, values = F.col("attr_keys"), F.col("attr_values")
-    attribute_of = {column: column.replace("_biotype", "_type") for column in ANNOTATION_COLUMNS[len(FIXED_FIELDS) :]}
-    rows = features.withColumns({column: first_value(keys, values, key) for column, key in attribute_of.items()})
-    excluded = F.filter(values, lambda value, index: (F.get(keys, index) == "tag") & value.isin(*excluded_tags))
+    attributes = F.col("attributes")
+    rows = features.withColumns({name: gtf_attribute(attributes, name.replace("_biotype", "_type")) for name in ID_COLUMNS})
     is_wanted = F.col("gene_biotype").isNull() | ~F.col("gene_biotype").isin(*excluded_biotypes)
-    return _as_annotation(rows.where(is_wanted & (F.size(excluded) == 0)))
+    return _as_annotation(rows.where(is_wanted & ~gtf_has_any(attributes, "tag", excluded_tags)))
 
 
 def refseq_rrna_genes(features: DataFrame, accession_pattern: str | None = None) -> DataFrame:
@@ -266,4 +261,4 @@ def _expand(
 
 
 def _as_annotation(rows: DataFrame) -> DataFrame:
-    return rows.select(*(column for column in _PLACE_IN_FILE if column in rows.columns), *ANNOTATION_COLUMNS)
+    return rows.select(*(column for column in _PLACE_IN_FILE if column in rows.columns), *FIXED_FIELDS, *ID_COLUMNS)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmill.operators.joins import lookup
+from cellmill.operators.joins import join_summary
 from cellmill.operators.ordering import number_rows
 from cellmill.protocol import CellCalling
-from cellmill.workspace import checkpoint
 
 CELL = ("sample_id", "cb")
 
@@ -28,13 +27,13 @@ def rank_barcodes(totals: DataFrame) -> DataFrame:
 def threshold_cells(totals: DataFrame, calling: CellCalling = CellCalling()) -> DataFrame:
     """Add each sample's threshold ``min_umis``, and ``is_cell`` for the barcodes that reach it.
 
-    Only a sample's few best barcodes decide the threshold, so the others are never ranked.
+    Only a sample's few best barcodes decide the threshold, so the others are never ranked. ``totals``
+    is read twice, so it should come from a stored matrix.
     """
-    totals = checkpoint(totals)
     rank = F.row_number().over(Window.partitionBy("sample_id").orderBy(F.desc("n_umis")))
     best = totals.withColumn("rank", rank).where(F.col("rank") <= calling.trusted_rank)
     min_umis = F.greatest(F.round(F.min("n_umis") / calling.ratio).cast("long"), F.lit(1))
-    called = lookup(totals, best.groupBy("sample_id").agg(min_umis.alias("min_umis")), ["sample_id"], "inner")
+    called = join_summary(totals, best.groupBy("sample_id").agg(min_umis.alias("min_umis")), ["sample_id"], spread_by="cb")
     return called.withColumn("is_cell", F.col("n_umis") >= F.col("min_umis"))
 
 

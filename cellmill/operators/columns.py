@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are computed once per row however often they are used afterwards.
 
-    Spark would otherwise copy an expression into every filter that mentions its column.
+    Spark copies an expression into every filter that mentions its column, but not through a generator.
     """
-    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    return df.withColumns(columns).select(*df.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def share_within(value: str, group: Sequence[str]) -> Column:

@@ -42,7 +42,7 @@ def find_communities(gene_sets: DataFrame, groups: DataFrame, shard_size: int =
     for pass_no in range(MAX_PASSES):
         memberships = checkpoint(memberships)
         moves = LookupTable(_propose_moves(memberships, shard_size, pass_no), [*_GROUP, "module"])
-        if moves.table.isEmpty():
+        if not moves.n_rows:
             break
         genes = checkpoint(_moved(genes, moves))
         merged = _moved(memberships, moves).groupBy(*_GROUP, "module", "set_id", "n_shared", "set_size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.operators.joins import lookup
@@ -15,29 +15,28 @@ MAX_EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Map each ``node`` of the edges ``(a, b)`` to a ``component``, which is one of its nodes.
+    """Map each ``node`` of stored edges ``(a, b)`` to a ``component``, which is one of its nodes.
 
     While the graph is large, every node moves to the neighbour with the lowest hash, which shrinks it
     by a constant factor per pass whatever its shape (randomised contraction; Bögeholz, Brand and
     Todor 2020). Once a count shows that few edges remain, one task joins them up.
     """
     passes = []
-    edges = checkpoint(edges.select("a", "b"))
     while edges.count() > max_edges_per_task:
         moves = checkpoint(_moves(edges, seed=len(passes)))
         passes.append(moves)
         edges = checkpoint(_contract(edges, moves))
 
     schema = edges.toDF("node", "component").schema
-    labels = checkpoint(edges.coalesce(1).mapInArrow(_union_find, schema))
+    labels = edges.coalesce(1).mapInArrow(_union_find, schema)
     for moves in reversed(passes):
         followed = lookup(moves, labels.withColumnRenamed("node", "target"), ["target"])
-        labels = checkpoint(followed.select("node", F.coalesce("component", "target").alias("component")))
+        labels = followed.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str):
+    def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("lower"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import list_offsets, owners, to_lists
+from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.umis import count_clusters
 from cellmill.workspace import checkpoint
 
@@ -43,28 +44,9 @@ def count_unique(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
 
 
 def resolve_multi_gene(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """One molecule per cell and UMI whose reads all fit several genes, with the genes they agree on.
-
-    A gene is in the intersection if it was seen as often as the molecule has reads. Counting instead of
-    intersecting lets tasks combine their reads before the shuffle.
-    """
-    votes = (
-        reads.select(*cell, "ur", F.size("gene_ids").alias("n_genes"), F.posexplode("gene_ids").alias("place", "gene_id"))
-        .groupBy(*cell, "ur", "gene_id")
-        .agg(
-            F.count("*").alias("n_votes"),
-            F.count_if(F.col("place") == 0).alias("n_reads"),
-            F.min("n_genes").alias("n_genes"),
-        )
-    )
-    molecules = votes.groupBy(*cell, "ur").agg(
-        F.collect_list(F.when(F.col("n_genes") > 1, F.struct("gene_id", "n_votes"))).alias("genes"),
-        F.sum("n_reads").alias("n_reads"),
-        F.min("n_genes").alias("fewest_genes"),
-    )
-    agreed = F.sort_array(F.filter("genes", lambda gene: gene["n_votes"] == F.col("n_reads"))["gene_id"])
-    resolved = molecules.where(F.col("fewest_genes") > 1).select(*cell, "ur", agreed.alias("gene_ids"), "n_reads")
-    return resolved.where(F.size("gene_ids") > 0)
+    """One molecule per cell and UMI whose reads all fit several genes, with the genes they agree on."""
+    molecules = with_costly_columns(_gene_sets_per_umi(reads, cell).where("size(sole_genes) = 0"), gene_ids=_agreed_genes())
+    return molecules.where(F.size("gene_ids") > 0).select(*cell, "ur", "gene_ids", "n_reads")
 
 
 def count_matrix(reads: DataFrame, cell: Sequence[str], modes: Sequence[str] = ("Uniform",)) -> DataFrame:
@@ -72,28 +54,36 @@ def count_matrix(reads: DataFrame, cell: Sequence[str], modes: Sequence[str] = (
 
     A molecule's genes are weighted equally ('Uniform'), by their unique counts ('PropUnique'), by their
     uniform totals ('Rescue'), or by totals refined until they are stable ('EM'), as described by
-    Kaminow, Yunusov and Dobin (2021). ``reads`` is read twice, so it should be stored or cheap.
+    Kaminow, Yunusov and Dobin (2021). Both kinds of molecule go through the same few aggregations, so
+    the reads are needed only once.
     """
     check_modes(modes)
-    gene = [*cell, "gene_id"]
-    unique = count_unique(reads, cell).select(*gene, F.col("n_molecules").alias("n_unique"))
-
-    # Molecules with the same genes are shared alike. One of their UMIs serves as the name of the set.
-    gene_sets = resolve_multi_gene(reads, cell).groupBy(*cell, "gene_ids")
-    shares = gene_sets.agg(F.min("ur").alias("set_id"), F.count("*").alias("n_molecules")).select(
+    is_unique, n_molecules = F.col("is_unique"), F.col("n_molecules")
+    counted_for = F.when(is_unique, F.col("sole_genes")).otherwise(F.array(_agreed_genes()))
+
+    # Molecules with the same genes are shared alike. Their first UMI serves as the name of the gene set.
+    gene_sets = (
+        _gene_sets_per_umi(reads, cell)
+        .withColumn("is_unique", F.size("sole_genes") > 0)
+        .select(*cell, "ur", is_unique, F.explode(counted_for).alias("gene_ids"))
+        .groupBy(*cell, is_unique, "gene_ids")
+        .agg(F.sort_array(F.collect_list("ur")).alias("umis"))
+        .withColumn("n_molecules", F.when(is_unique, count_clusters(F.col("umis"))).otherwise(F.size("umis")))
+    )
+    rows = gene_sets.select(
         *cell,
-        "set_id",
-        "n_molecules",
-        (F.col("n_molecules") / F.size("gene_ids")).alias("Uniform"),
+        n_molecules,
+        F.when(is_unique, n_molecules).alias("n_unique"),
+        F.when(~is_unique, F.get("umis", 0)).alias("set_id"),
+        F.when(~is_unique, F.try_divide(n_molecules, F.size("gene_ids"))).alias("Uniform"),
         F.explode("gene_ids").alias("gene_id"),
     )
-    rows = shares.unionByName(unique, allowMissingColumns=True)
     if set(modes) != {"Uniform"}:
         rows = _with_weighted_shares(rows, cell, modes)
 
     n_unique = F.coalesce(F.sum("n_unique"), F.lit(0))
     totals = [(n_unique + F.coalesce(F.sum(mode), F.lit(0.0))).alias(MULTI_GENE_MODES[mode]) for mode in modes]
-    return rows.groupBy(*gene).agg(n_unique.alias("n_unique"), *totals)
+    return rows.groupBy(*cell, "gene_id").agg(n_unique.alias("n_unique"), *totals)
 
 
 def check_modes(modes: Sequence[str]) -> None:
@@ -102,6 +92,24 @@ def check_modes(modes: Sequence[str]) -> None:
         raise ValueError(f"Modes must be one or more of {', '.join(MULTI_GENE_MODES)}, not {modes!r}.")
 
 
+def _gene_sets_per_umi(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The distinct gene sets seen with each UMI of a cell; more reads of a molecule do not add to them."""
+    genes, n_genes = F.col("gene_ids"), F.size("gene_ids")
+    return (
+        reads.where(n_genes > 0)
+        .groupBy("ur", *cell)
+        .agg(
+            F.collect_set(F.when(n_genes == 1, genes)).alias("sole_genes"),
+            F.collect_set(F.when(n_genes > 1, genes)).alias("shared_genes"),
+            F.count("*").alias("n_reads"),
+        )
+    )
+
+
+def _agreed_genes() -> Column:
+    return F.aggregate("shared_genes", F.get("shared_genes", 0), lambda agreed, genes: F.array_intersect(agreed, genes))
+
+
 def _with_weighted_shares(rows: DataFrame, cell: Sequence[str], modes: Sequence[str]) -> DataFrame:
     """Add what each gene gets from each gene set in the modes that weight the genes.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellmill.functions.dna import count_q30, hamming, length_or_zero
 from cellmill.operators.columns import share_within, with_costly_columns
 from cellmill.operators.joins import broadcast_if_small, measure
-from cellmill.operators.runs import check_sheets, with_allowed_mismatches
+from cellmill.operators.runs import check_sheets
 from cellmill.protocol import UNDETERMINED
 from cellmill.workspace import checkpoint
 
@@ -21,9 +21,8 @@ READ_SEGMENTS = {"R1": ("r1", "r1_qual"), "R2": ("r2", "r2_qual"), "R3": ("r3",
 
 
 def accepted_sheets(manifest: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of the sheets that pass validation, with the mismatches that their runs allow."""
-    accepted = check_sheets(manifest, runs).where(F.col("status") == "ok")
-    return checkpoint(with_allowed_mismatches(manifest.join(accepted, "run_id", "left_semi"), runs))
+    """The ``samples`` and ``barcode_mismatches`` of each run whose sheet passes validation, stored."""
+    return checkpoint(check_sheets(manifest, runs).where("status = 'ok'").select("run_id", "barcode_mismatches", "samples"))
 
 
 def demultiplex(reads: DataFrame, sheets: DataFrame, keep_other_runs: bool = False) -> DataFrame:
@@ -36,12 +35,9 @@ def demultiplex(reads: DataFrame, sheets: DataFrame, keep_other_runs: bool = Fal
     Every index is listed with its variants one mismatch away, so a hash lookup settles almost every
     read. Only what is left in runs that allow more mismatches is compared with the run's sheet.
     """
-    sizes = measure(sheets, longest=F.coalesce(F.max(F.length("index_seq")), F.lit(0)))
-    variants = broadcast_if_small(_index_variants(sheets), sizes.n_bytes * (4 * sizes.longest + 1))
-    lenient_row = F.when(F.col("barcode_mismatches") > 1, F.struct("project_id", "sample_id", "index_seq"))
-    run_sheets = sheets.groupBy("run_id").agg(
-        F.max("barcode_mismatches").alias("_allowed"), F.collect_list(lenient_row).alias("_rows")
-    )
+    sizes = measure(sheets, longest=F.expr("coalesce(max(length(samples[0].index_seq)), 0)"))
+    variants = broadcast_if_small(_index_variants(sheets), 4 * sizes.n_bytes * (4 * sizes.longest + 1))
+    run_sheets = sheets.selectExpr("run_id", "barcode_mismatches as _allowed", "if(barcode_mismatches > 1, samples, null) as _rows")
 
     def compared(row: Column) -> Column:
         return _match(row["project_id"], row["sample_id"], hamming(row["index_seq"], F.col("i1")))
@@ -109,6 +105,7 @@ def _index_variants(sheets: DataFrame) -> DataFrame:
     miscalled = F.overlay(index, F.substring(other_bases, variant_no % 4 + 1, 1), position)
     return (
         sheets.where(F.col("barcode_mismatches") >= 0)
+        .select("run_id", "barcode_mismatches", F.inline("samples"))
         .withColumn("variant_no", F.explode(F.sequence(F.lit(0), n_variants)))
         .select(
             "run_id",

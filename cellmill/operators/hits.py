@@ -33,7 +33,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     ``match_length`` is null unless the cigar is a single match, without clips or gaps.
     """
     cigar, placed = F.col("cigar"), F.col("is_hit")
-    single_match = F.when(matches(cigar, "[0-9]+M"), F.substring_index(cigar, "M", 1).try_cast("int"))
+    # Three characters cannot hold two operations, which spares most records the regular expression.
+    is_single_match = cigar.endswith("M") & ((F.octet_length(cigar) <= 3) | matches(cigar, "[0-9]+M"))
+    single_match = F.when(is_single_match, F.substring_index(cigar, "M", 1).try_cast("int"))
     any_span = F.expr("aggregate(regexp_extract_all(cigar, '([0-9]+)[MDN]'), 0L, (span, n) -> span + bigint(n))")
     place = {
         "seqname": F.col("seqname"),

@@ -18,7 +18,8 @@ from cellmill.workspace import checkpoint
 INTERVAL = ("seqname", "start_pos", "end_pos", "strand")
 
 # The bin widths of the grids, as powers of two. The widest holds any contig in a single bin.
-_GRID_BITS = (9, 13, 17, 22, 28, 62)
+_GRID_BITS = (7, 11, 15, 20, 26, 62)
+_MAX_BINS_WHEN_BROADCAST = 1024
 
 
 def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -30,8 +31,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False
     """
     probes, index, overlaps = _binned(left, right)
     if keep_unmatched:
-        is_first_probe = (F.col("_grid_no") == 0) & (F.coalesce("_bin_no", F.lit(0)) == 0)
-        pairs = probes.join(index, overlaps, "left").where(F.col("other_start").isNotNull() | is_first_probe)
+        pairs = probes.join(index, overlaps, "left").where("other_start is not null or _grid_no = 0")
     else:
         pairs = probes.join(index, overlaps)
     return pairs.select(*left.columns, "other_start", "other_end", *(c for c in right.columns if c not in INTERVAL))
@@ -107,44 +107,57 @@ def label_loci(intervals: DataFrame, track: Sequence[str]) -> DataFrame:
 
 
 def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
-    """Both sides spread over bins, and the equi-join condition that finds each overlap exactly once.
+    """Both sides keyed by grid and bin, and the equi-join condition that finds each overlap exactly once.
 
-    An interval's home is the finest grid whose bins are at least as long as it is, so it covers at
-    most two bins there and on every wider grid. A pair meets on the home grid of the longer one, in
-    the bin where their overlap begins. The grid's sign says whose home it is, so two short intervals
-    never meet in a wide bin.
+    Every interval has a home grid that suits its length, and a pair meets on the wider of their two
+    homes. There the left one is listed in the bin where it starts, and the right one in every bin in
+    which an overlapping interval can start. The grid's sign says whose home it is, so that two short
+    intervals never meet in a wide bin.
     """
-    length = F.col("end_pos") - F.col("start_pos") + 1
-    home = F.coalesce(*(F.when(length <= 2**bits, bits) for bits in _GRID_BITS), F.lit(_GRID_BITS[-1]))
-    sizes = measure(right, homes=F.collect_set(home))
-    index_bytes = 2 * len(_GRID_BITS) * sizes.n_bytes
-    if fits_broadcast(left.sparkSession, index_bytes):
+    # While it stays small, the right side is listed on finer grids, which saves the left side lookups.
+    snug_home, fine_home = _home(max_bins=1), _home(max_bins=_MAX_BINS_WHEN_BROADCAST)
+    sizes = measure(
+        right,
+        snug_homes=F.expr(f"collect_set({snug_home})"),
+        fine_homes=F.expr(f"collect_set({fine_home})"),
+        fine_bins=F.expr(f"coalesce(avg(shiftright(end_pos - start_pos, {fine_home})), 0)"),
+    )
+    snug_bytes = 3 * len(_GRID_BITS) * sizes.n_bytes
+    if fits_broadcast(left.sparkSession, snug_bytes + sizes.fine_bins * sizes.n_bytes):
+        right_home, right_homes = fine_home, sizes.fine_homes
+    else:
+        right_home, right_homes = snug_home, sizes.snug_homes
+    if fits_broadcast(left.sparkSession, snug_bytes):
         left_homes = _GRID_BITS
     else:
-        left_homes = left.agg(F.collect_set(home)).first()[0]
+        left_homes = left.selectExpr(f"collect_set({snug_home})").first()[0]
 
-    probe_grids = {own: [bits for bits in sizes.homes if bits >= own] for own in _GRID_BITS}
-    for own, grids in probe_grids.items():
-        if not grids or min(sizes.homes) < own:
+    left_grids = {own: [bits for bits in right_homes if bits >= own] for own in _GRID_BITS}
+    for own, grids in left_grids.items():
+        if not grids or min(right_homes) < own:
             grids.append(-own)
-    index_grids = {own: [own, *(-bits for bits in left_homes if bits > own)] for own in _GRID_BITS}
+    right_grids = {own: [own, *(-bits for bits in left_homes if bits > own)] for own in _GRID_BITS}
 
-    renamed = {"start_pos": "other_start", "end_pos": "other_end"}
-    renamed |= {column: f"_other_{column}" for column in ("seqname", "strand", "_grid", "_bin")}
-    index = _spread(right, home, index_grids).drop("_grid_no", "_bin_no").withColumnsRenamed(renamed)
+    probes = left.selectExpr("*", f"posexplode({_by_home(snug_home, left_grids)}) as (_grid_no, _grid)")
+    index = right.withColumn("_other_grid", F.expr(f"explode({_by_home(right_home, right_grids)})")).withColumn(
+        "_bin",
+        F.expr("explode(sequence(shiftright(start_pos, abs(_other_grid)) - 1, shiftright(end_pos, abs(_other_grid))))"),
+    )
+    index = index.withColumnsRenamed(dict(zip(INTERVAL, ("_other_seqname", "other_start", "other_end", "_other_strand"))))
     overlaps = F.expr(
-        """seqname = _other_seqname and _grid = _other__grid and _bin = _other__bin
-        and start_pos <= other_end and other_start <= end_pos and coalesce(strand = _other_strand, true)
-        and _bin = shiftright(greatest(start_pos, other_start), abs(_grid))"""
+        """seqname = _other_seqname and _grid = _other_grid and shiftright(start_pos, abs(_grid)) = _bin
+        and start_pos <= other_end and other_start <= end_pos and coalesce(strand = _other_strand, true)"""
     )
-    return _spread(left, home, probe_grids), broadcast_if_small(index, index_bytes), overlaps
+    return probes, broadcast_if_small(index, snug_bytes), overlaps
 
 
-def _spread(intervals: DataFrame, home: Column, grids_by_home: dict[int, list[int]]) -> DataFrame:
-    choices = " ".join(f"when {own} then array({', '.join(map(str, grids))})" for own, grids in grids_by_home.items())
-    bins = F.expr("sequence(shiftright(start_pos, abs(_grid)), shiftright(end_pos, abs(_grid)))")
-    return (
-        intervals.withColumn("_home", home)
-        .select(*intervals.columns, F.posexplode(F.expr(f"case _home {choices} end")).alias("_grid_no", "_grid"))
-        .select("*", F.posexplode_outer(bins).alias("_bin_no", "_bin"))
-    )
+def _home(max_bins: int) -> str:
+    """SQL for the finest grid on which an interval is no longer than ``max_bins`` bins."""
+    choices = (f"when end_pos - start_pos < {max_bins << bits} then {bits}" for bits in _GRID_BITS[:-1])
+    return f"case {' '.join(choices)} else {_GRID_BITS[-1]} end"
+
+
+def _by_home(home: str, grids: dict[int, list[int]]) -> str:
+    """SQL for the grids on which an interval with that ``home`` is listed."""
+    choices = (f"when {own} then array({', '.join(map(str, listed))})" for own, listed in grids.items())
+    return f"case {home} {' '.join(choices)} end"

@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
+_SUMMARY_SALTS = 64
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -58,7 +59,8 @@ class LookupTable:
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
         self.on = list(on)
         self.table = checkpoint(table)
-        self.is_small = fits_broadcast(table.sparkSession, measure(self.table).n_bytes)
+        n_bytes, self.n_rows = measure(self.table, n_rows=F.count("*"))
+        self.is_small = fits_broadcast(table.sparkSession, n_bytes)
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` with the table.
@@ -79,6 +81,17 @@ class LookupTable:
         return dealt.join(repeated.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per sample or other large group back to the groups' rows.
+
+    Such a table is cheap to repeat, so every group is salted by the column ``spread_by`` and nothing has
+    to be computed ahead. Spark broadcasts the table instead once its shuffle shows it to be small.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SUMMARY_SALTS)))
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SUMMARY_SALTS - 1))))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,17 +27,19 @@ def running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     include_current: bool = True,
+    block_of: Column | None = None,
 ) -> DataFrame:
     """Add running sums and maxima within groups; they are null until there is a value.
 
-    The first ``order`` column is an integer such as a line number or a position, with few rows per
-    value. Each block gets one extra leading row that carries the result of all earlier blocks.
-    ``df`` is read twice, so it should be stored or cheap.
+    The first ``order`` column is never null. It is an integer such as a line number or a position, with
+    few rows per value, unless ``block_of`` gives another key that rises with the order. Each block gets
+    one extra leading row that carries the result of all earlier blocks. ``df`` is read twice, so it
+    should be stored or cheap.
     """
     values = {**(sums or {}), **(maxima or {})}
     combine = {name: F.sum if name in (sums or {}) else F.max for name in values}
     block = [*within, "_block"]
-    rows = df.withColumns({"_block": F.shiftright(order[0], BLOCK_BITS), **values})
+    rows = df.withColumns({"_block": F.shiftright(order[0], BLOCK_BITS) if block_of is None else block_of, **values})
 
     earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmill.functions.dna import hamming, piece
+from cellmill.functions.dna import hamming, length_or_zero, piece
 from cellmill.functions.text import matches
 from cellmill.sources.sheets import is_incomplete
 
@@ -51,59 +51,46 @@ def dispatch(runs: DataFrame, manifest: DataFrame, inputs: DataFrame) -> DataFra
     )
 
 
-def with_allowed_mismatches(manifest: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add each run's ``barcode_mismatches`` to its sheet; a run that is not listed gets the default."""
-    joined = manifest.join(runs.select("run_id", "barcode_mismatches"), "run_id", "left")
-    return joined.fillna({"barcode_mismatches": LAUNCH_DEFAULTS["barcode_mismatches"]})
-
-
 def index_collisions(manifest: DataFrame, runs: DataFrame) -> DataFrame:
-    """The indexes of a run that one read could match both, with ``n_pairs`` of sheet rows behind them.
+    """The pairs of a run's indexes that one read could match both, with the ``n_pairs`` of rows behind them.
 
-    They collide if they differ in at most twice the allowed mismatches, so that of one more piece than
-    that, some piece is equal. Only indexes that share a piece are compared, and the rows of a repeated
-    index are counted, not paired.
+    An index that is used in several rows appears as a pair with itself.
     """
-    reach = 2 * F.col("barcode_mismatches").cast("long")
-    indexes = (
-        with_allowed_mismatches(manifest, runs)
-        .where(F.col("index_seq").isNotNull() & (reach >= 0))
-        .groupBy("run_id", "index_seq", reach.alias("reach"))
-        .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("row_no"))
-        .withColumn("length", F.length("index_seq"))
-    )
-    n_pieces = F.least("reach", "length") + 1
-    pieces = indexes.withColumn("piece_no", F.explode(F.sequence(F.lit(0), n_pieces - 1))).withColumn(
-        "piece", piece(F.col("index_seq"), F.col("piece_no"), n_pieces)
+    indexes = _compare_indexes(manifest, runs)
+    repeated = indexes.where("n_equal_pairs > 0").selectExpr(
+        "run_id", "row_no", "index_seq", "row_no as other_row_no", "index_seq as other_index_seq", "n_equal_pairs as n_pairs"
     )
-    others = pieces.withColumnsRenamed({name: f"other_{name}" for name in ("index_seq", "n_rows", "row_no")})
-    n_pairs = F.expr("if(index_seq = other_index_seq, n_rows * (n_rows - 1) div 2, n_rows * other_n_rows)")
-    return (
-        pieces.join(others, ["run_id", "reach", "length", "piece_no", "piece"])
-        .withColumns({"distance": hamming(F.col("index_seq"), F.col("other_index_seq")), "n_pairs": n_pairs})
-        .where("index_seq <= other_index_seq and n_pairs > 0 and distance <= reach")
-        .select("run_id", "row_no", "index_seq", "other_row_no", "other_index_seq", "distance", "n_pairs")
-        .distinct()
+    close = indexes.withColumn("other", F.explode("close_indexes")).selectExpr(
+        "run_id", "row_no", "index_seq", "other.row_no", "other.index_seq", "n_rows * other.n_rows"
     )
+    return repeated.union(close)
 
 
 def check_sheets(manifest: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per sheet with its counts of faults and its ``status``, which is 'ok' if it has none."""
-    index = F.col("index_seq")
-    sheets = manifest.groupBy("run_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_incomplete()).alias("n_incomplete"),
-        (F.bool_or(_is_malformed(index)) | (F.min(F.length(index)) != F.max(F.length(index)))).alias("has_bad_index"),
+    """One row per sheet with its counts of faults and its ``status``, which is 'ok' if it has none.
+
+    ``barcode_mismatches`` and ``samples``, with one entry per index, are what demultiplexing needs of it.
+    """
+    length = F.length("index_seq")
+    n_close_pairs = F.expr("n_rows * aggregate(close_indexes.n_rows, 0L, (total, n) -> total + n)")
+    sheets = (
+        _compare_indexes(manifest, runs)
+        .groupBy("run_id", "barcode_mismatches")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_incomplete").alias("n_incomplete"),
+            F.sum(F.col("n_equal_pairs") + n_close_pairs).alias("n_collisions"),
+            (F.bool_or(_is_malformed(F.col("index_seq"))) | (F.min(length) != F.max(length))).alias("has_bad_index"),
+            F.collect_list(F.struct("project_id", "sample_id", "index_seq")).alias("samples"),
+        )
     )
-    collisions = index_collisions(manifest, runs).groupBy("run_id").agg(F.sum("n_pairs").alias("n_collisions"))
     status = (
         F.when(F.col("n_incomplete") > 0, "missing_value")
         .when(F.col("has_bad_index"), "bad_index")
         .when(F.col("n_collisions") > 0, "index_collision")
         .otherwise("ok")
     )
-    counted = sheets.join(collisions, "run_id", "left").fillna({"n_collisions": 0})
-    return counted.select("run_id", "n_rows", "n_incomplete", "n_collisions", status.alias("status"))
+    return sheets.withColumn("status", status).drop("has_bad_index")
 
 
 def faulty_rows(manifest: DataFrame) -> DataFrame:
@@ -120,11 +107,45 @@ def faulty_rows(manifest: DataFrame) -> DataFrame:
 
 
 def check_demux_runs(runs: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The runs that ask for demultiplexing, with ``status`` 'ok' if parameters and sheet allow it."""
-    sheets = check_sheets(manifest, runs).select("run_id", "status")
+    """The runs that ask for demultiplexing, with their ``samples`` and a ``status`` that is 'ok' if they may."""
+    sheets = check_sheets(manifest, runs).select("run_id", "samples", "status")
     asking = with_defaults(runs).where(F.col("run_module") != "fastq").join(sheets, "run_id", "left")
     return asking.withColumn("status", F.coalesce(parameter_fault(), "status", F.lit("no_sheet")))
 
 
 def _is_malformed(index: Column) -> Column:
     return ~matches(index, "[ACGT]+")
+
+
+def _compare_indexes(manifest: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per distinct index of a sheet, with the alphabetically earlier ``close_indexes``.
+
+    Indexes collide if they differ in at most twice the allowed mismatches, so when cut into one more
+    piece than that, they agree on a piece. Only such indexes are compared, and the rows of a repeated
+    index are counted, not paired. A sheet is filled in by hand and stays small however much is
+    sequenced, so one shuffle by run serves all steps.
+    """
+    reach, index = 2 * F.col("barcode_mismatches").cast("long"), F.col("index_seq")
+    indexes = (
+        manifest.join(runs.select("run_id", "barcode_mismatches"), "run_id", "left")
+        .fillna({"barcode_mismatches": LAUNCH_DEFAULTS["barcode_mismatches"]})
+        .repartition("run_id")
+        .groupBy("run_id", "barcode_mismatches", "index_seq")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_incomplete()).alias("n_incomplete"),
+            *(F.min(column).alias(column) for column in ("row_no", "project_id", "sample_id")),
+        )
+    )
+    n_pieces = F.greatest(F.least(reach, length_or_zero(index)), F.lit(0)) + 1
+    same_piece = Window.partitionBy("run_id", F.length(index), "piece_no", piece(index, F.col("piece_no"), n_pieces))
+    earlier = same_piece.orderBy(index).rowsBetween(Window.unboundedPreceding, -1)
+    candidates = F.array_distinct(F.flatten(F.collect_list("candidates")))
+    n_equal_pairs = F.expr("if(index_seq is null or barcode_mismatches < 0, 0, n_rows * (n_rows - 1) div 2)")
+    return (
+        indexes.withColumn("piece_no", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+        .withColumn("candidates", F.collect_list(F.struct("index_seq", "row_no", "n_rows")).over(earlier))
+        .groupBy(*indexes.columns)
+        .agg(F.filter(candidates, lambda other: hamming(index, other["index_seq"]) <= reach).alias("close_indexes"))
+        .withColumn("n_equal_pairs", n_equal_pairs)
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.operators.cells import CELL, barcode_totals, threshold_cells
+from cellmill.operators.cells import CELL
 from cellmill.operators.genes import gene_spans
 from cellmill.operators.hits import SECONDARY_BIT, as_sequenced, best_hits, decode_records, has_flag, is_hit, passing_hits
 from cellmill.operators.intervals import INTERVAL, coverage, label_loci, overlap_anti
@@ -113,7 +113,7 @@ def split_reads_by_cell(spark: SparkSession, data_dir: str, out_dir: str | None
     molecules, cells = concurrently(
         spark,
         lambda: checkpoint(deduplicate(read_positions(records, carry=["seq", "qual"]))),
-        lambda: LookupTable(threshold_cells(barcode_totals(inputs.unique_counts())).where("is_cell").select(*CELL), CELL),
+        lambda: LookupTable(inputs.called_counts().barcodes.where("is_cell").select(*CELL), CELL),
     )
     kept = cells.join_to(molecules, "left_semi")
 

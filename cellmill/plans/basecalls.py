@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.demux import READ_SEGMENTS, SAMPLE, demultiplex, lane_statistics, read_yield
-from cellmill.operators.joins import LookupTable, lookup
+from cellmill.operators.joins import LookupTable, broadcast_if_small, lookup
 from cellmill.operators.runs import check_demux_runs
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.basecalls import TILE, cycle_profile, decode_clusters, tile_status, unsound_tiles
@@ -60,10 +60,10 @@ def demux_module(files: DataFrame, runs: DataFrame, manifest: DataFrame, out: st
     spark = files.sparkSession
     checked = checkpoint(check_demux_runs(runs, manifest))
     accepted, rejected = checked.where("status = 'ok'"), checked.where("status != 'ok'").select("run_id", "status")
-    sheets = _sheets_of(accepted, manifest)
+    sheets = standard_sheets(manifest.join(accepted, "run_id", "left_semi"))
 
     def publish_reads() -> None:
-        write_parquet(demultiplex(decode_clusters(files, accepted), sheets), f"{out}/reads", SAMPLE)
+        write_parquet(demultiplex(decode_clusters(files, accepted), accepted), f"{out}/reads", SAMPLE)
         reads = load_demultiplexed(spark, out)
         concurrently(spark, lambda: publish_statistics(reads), lambda: publish_fastq(reads))
 
@@ -83,7 +83,7 @@ def demux_module(files: DataFrame, runs: DataFrame, manifest: DataFrame, out: st
         publish_reads,
         quarantine_tiles,
         lambda: write_delimited(rejected, f"{out}/rejected_runs"),
-        lambda: write_sample_sheets(standard_sheets(sheets), f"{out}/sample_sheets"),
+        lambda: write_sample_sheets(sheets, f"{out}/sample_sheets"),
     )
 
 
@@ -101,13 +101,13 @@ def resume_demux(files: DataFrame, runs: DataFrame, manifest: DataFrame, store_d
     ledger = Ledger(files.sparkSession, store_dir)
     accepted = checkpoint(check_demux_runs(runs, manifest).where("status = 'ok'"))
     finished = ledger.read("tiles", _FINISHED_TILES_SCHEMA)
-    open_files = lookup(files, finished, TILE, "left_anti")
+    open_files = files.join(broadcast_if_small(finished), list(TILE), "left_anti")
     pending = LookupTable(tile_status(open_files, accepted).where("is_ready").select(*TILE), TILE)
-    if pending.table.isEmpty():
+    if not pending.n_rows:
         return False
 
     def write(commit: Commit) -> None:
-        reads = demultiplex(decode_clusters(pending.join_to(files, "left_semi"), accepted), _sheets_of(accepted, manifest))
+        reads = demultiplex(decode_clusters(pending.join_to(files, "left_semi"), accepted), accepted)
         write_parquet(reads.withColumn("stored_by", F.lit(start_no)), f"{commit.path}/reads")
         write_parquet(pending.table, f"{commit.path}/tiles")
 
@@ -118,7 +118,3 @@ def resume_demux(files: DataFrame, runs: DataFrame, manifest: DataFrame, store_d
 def load_resumed(spark: SparkSession, store_dir: str) -> DataFrame:
     """The reads of all finished starts of ``resume_demux``, each with the start it was ``stored_by``."""
     return Ledger(spark, store_dir).read("reads", f"{READS_SCHEMA}, stored_by int")
-
-
-def _sheets_of(accepted_runs: DataFrame, manifest: DataFrame) -> DataFrame:
-    return manifest.join(accepted_runs.select("run_id", "barcode_mismatches"), "run_id")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.functions.attributes import gff3_attribute, gff3_pairs, key_value_pairs
+from cellmill.functions.attributes import gff3_attribute, gff3_pairs, gtf_pairs
 from cellmill.functions.genes import rank_in
 from cellmill.operators import catalogues
 from cellmill.operators.annotation import union_annotations
@@ -40,8 +40,7 @@ def read_gtf_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Parse the GTF catalogue into typed features, whose attribute keys may repeat."""
     lines = Inputs(spark, data_dir).catalogue(GTF_CATALOGUE)
     quarantine_lines(lines, output_dir(spark, out_dir, "read_gtf_features"))
-    features = parse_gtf(lines).withColumn("attrs", key_value_pairs(F.col("attr_keys"), F.col("attr_values")))
-    return features.drop("catalogue", "attr_keys", "attr_values")
+    return parse_gtf(lines).withColumn("attrs", gtf_pairs(F.col("attributes"))).drop("catalogue", "attributes")
 
 
 def make_names_unique(spark: SparkSession, data_dir: str) -> DataFrame:

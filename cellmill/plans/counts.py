@@ -94,7 +94,7 @@ def quantify_alignments(
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_alignments")
     records = inputs.table("sam_alignments")
     reads = assign_reads(placements_of(best_hits(records), records), gene_spans(inputs.table("gene_annotation")))
-    counts = checkpoint(count_matrix(_stored_for_counting(reads.where(has_usable_tags())), CELL, modes))
+    counts = checkpoint(count_matrix(reads.where(has_usable_tags()), CELL, modes))
 
     unique = counts.where(F.col("n_unique") > 0)
     barcodes = threshold_cells(unique.groupBy(*CELL).agg(F.sum("n_unique").alias("n_umis"))).select(*CELL, "is_cell")
@@ -133,9 +133,5 @@ def count_mirna_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     return concurrently(spark, publish_counts, publish_alignments)[0]
 
 
-def _stored_for_counting(reads: DataFrame) -> DataFrame:
-    return checkpoint(reads.where(F.size("gene_ids") > 0).select(*CELL, "ur", "gene_ids"))
-
-
 def _count_in_mode(reads: DataFrame, mode: str) -> DataFrame:
-    return count_matrix(_stored_for_counting(reads), CELL, [mode]).withColumnRenamed(MULTI_GENE_MODES[mode], "n_total")
+    return count_matrix(reads, CELL, [mode]).withColumnRenamed(MULTI_GENE_MODES[mode], "n_total")

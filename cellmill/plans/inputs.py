@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from cellmill.sources.tables import read_table
 from cellmill.workspace import checkpoint
 
 
+class CalledCounts(NamedTuple):
+    """A stored matrix of unique counts, and its barcodes called as cells or not."""
+
+    counts: DataFrame
+    barcodes: DataFrame
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The tables under ``data_dir``.
@@ -73,7 +81,7 @@ class Inputs:
         """Molecules per barcode and gene, from the usable reads that fit one gene."""
         return count_unique(self.usable_reads(), CELL)
 
-    def called_counts(self) -> tuple[DataFrame, DataFrame]:
-        """The stored unique counts, and their barcodes called as cells or not."""
+    def called_counts(self) -> CalledCounts:
+        """The unique counts with their barcodes' calls."""
         counts = checkpoint(self.unique_counts())
-        return counts, threshold_cells(barcode_totals(counts))
+        return CalledCounts(counts, threshold_cells(barcode_totals(counts)))

@@ -147,8 +147,6 @@ def quantify_module(
     spark = inputs.spark
     reads, genome = concurrently(spark, lambda: checkpoint(_distinct_reads(get_reads(), protocol)), inputs.genome)
     tagged = tag_reads(reads, LIBRARY, inputs.whitelist(), genome, inputs.table("gene_annotation"), protocol)
-    is_trimmed = F.col("insert_seq").isNotNull().alias("is_trimmed")
-    tagged = checkpoint(tagged.select(*LIBRARY, is_trimmed, "cb", "ur", "gene_ids", "n_reads"))
 
     def publish_counts() -> None:
         counts = count_matrix(tagged.where(has_usable_tags(protocol.barcodes)), [*LIBRARY, "cb"], [mode])
@@ -191,7 +189,7 @@ def _stage_counts(tagged: DataFrame, protocol: Protocol) -> DataFrame:
     """Each library's reads that are left after each stage."""
     stages = {
         "n_raw": F.lit(True),
-        "n_trimmed": F.col("is_trimmed"),
+        "n_trimmed": F.col("insert_seq").isNotNull(),
         "n_with_barcode": F.col("cb").isNotNull(),
         "n_with_umi": has_usable_tags(protocol.barcodes),
         "n_aligned": F.col("gene_ids").isNotNull(),

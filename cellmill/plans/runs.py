@@ -41,7 +41,7 @@ def validate_manifest(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: write_delimited(faulty_rows(manifest), f"{out}/faulty_rows", order=order),
         lambda: write_delimited(index_collisions(manifest, runs), f"{out}/colliding_indexes", order=order),
     )
-    return check_sheets(manifest, runs)
+    return check_sheets(manifest, runs).select("run_id", "n_rows", "n_incomplete", "n_collisions", "status")
 
 
 def convert_sample_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ file, which counts as cycle 0, an odd byte means that the cluster passed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.functions.text import rest_from
+from cellmill.operators.joins import broadcast_if_small
 
 TILE = ("run_id", "lane", "tile")
 SEGMENTS = ("r1", "i1", "r2", "r3")
+_SEGMENT_LENGTHS = tuple(f"{segment}_cycles" for segment in SEGMENTS)
 
 FILTER_HEADER_BYTES = 12
 CYCLE_HEADER_BYTES = 4
@@ -39,10 +41,10 @@ _RUN_FOLDER_FILE = (
 )
 
 
-def read_run_folders(spark: SparkSession, run_dirs: Sequence[str]) -> DataFrame:
+def read_run_folders(spark: SparkSession, run_dirs: str | list[str]) -> DataFrame:
     """The ``basecall_files`` table, from run folders with uncompressed per-tile files."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="s_*.{bcl,filter}")
-    files = reader.load(list(run_dirs)).where(F.col("path").rlike(_RUN_FOLDER_FILE))
+    files = reader.load(run_dirs).where(F.col("path").rlike(_RUN_FOLDER_FILE))
     run_id, cycle_no, lane, tile = (F.regexp_extract("path", _RUN_FOLDER_FILE, group) for group in range(1, 5))
     return files.select(
         run_id.alias("run_id"),
@@ -62,7 +64,7 @@ def tile_status(files: DataFrame, runs: DataFrame) -> DataFrame:
     """
     readable = F.col("file_bytes").isNotNull()
     is_filter = F.col("cycle_no") == 0
-    described = files.join(_cycle_totals(runs), "run_id", "left").select(
+    described = files.join(_run_layouts(runs), "run_id", "left").select(
         *TILE,
         "n_cycles",
         "written_at",
@@ -108,7 +110,8 @@ def decode_clusters(files: DataFrame, runs: DataFrame, clusters_per_block: int =
     key, so a block is complete exactly if the tile is sound, and no list of tiles has to be joined in.
     """
     block_no, cycle_no = F.col("block_no"), F.col("cycle_no")
-    sized = files.join(_cycle_totals(runs), "run_id").withColumn("size", _clusters_in_file())
+    layouts = _run_layouts(runs)
+    sized = files.join(layouts, "run_id").withColumn("size", _clusters_in_file())
     sliced = sized.where(cycle_no.between(0, F.col("n_cycles")) & (F.col("size") > 0)).withColumn(
         "block_no", F.explode(F.expr(f"sequence(0, int((size - 1) div {clusters_per_block}))"))
     )
@@ -120,19 +123,18 @@ def decode_clusters(files: DataFrame, runs: DataFrame, clusters_per_block: int =
         .select(*TILE, (block_no.cast("long") * clusters_per_block + 1).alias("first_cluster"), "cycles.calls")
     )
     schema = "run_id string, lane int, tile bigint, cluster_no bigint, bases string, qualities string"
-    return split_segments(blocks.mapInArrow(_transpose_blocks, schema), runs)
+    return split_segments(blocks.mapInArrow(_transpose_blocks, schema), layouts)
 
 
 def split_segments(clusters: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut ``bases`` and ``qualities`` into the four segments by the lengths of the cluster's run."""
-    lengths = [f"{segment}_cycles" for segment in SEGMENTS]
     columns, start = {}, F.lit(1)
-    for segment, length in zip(SEGMENTS, map(F.col, lengths)):
+    for segment, length in zip(SEGMENTS, map(F.col, _SEGMENT_LENGTHS)):
         columns[segment] = F.substring("bases", start, length)
         columns[f"{segment}_qual"] = F.substring("qualities", start, length)
         start += length
-    cut = clusters.join(runs.select("run_id", *lengths), "run_id").withColumns(columns)
-    return cut.drop("bases", "qualities", *lengths)
+    cut = clusters.join(runs.select("run_id", *_SEGMENT_LENGTHS), "run_id").withColumns(columns)
+    return cut.drop("bases", "qualities", *_SEGMENT_LENGTHS)
 
 
 def cycle_profile(files: DataFrame) -> DataFrame:
@@ -156,8 +158,10 @@ def cycle_profile(files: DataFrame) -> DataFrame:
     )
 
 
-def _cycle_totals(runs: DataFrame) -> DataFrame:
-    return runs.select("run_id", sum(F.col(f"{segment}_cycles").cast("long") for segment in SEGMENTS).alias("n_cycles"))
+def _run_layouts(runs: DataFrame) -> DataFrame:
+    """Each run's segment lengths and their sum, ready to be joined to its many files or clusters."""
+    n_cycles = sum(F.col(length).cast("long") for length in _SEGMENT_LENGTHS)
+    return broadcast_if_small(runs.select("run_id", *_SEGMENT_LENGTHS, n_cycles.alias("n_cycles")))
 
 
 def _header_bytes() -> Column:

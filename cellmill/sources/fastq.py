@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.text import rest_from, upper_ascii
 from cellmill.operators.columns import with_costly_columns
+from cellmill.operators.joins import shuffle_width
 from cellmill.protocol import UNDETERMINED
-from cellmill.sources.folders import gather, read_text, with_folder_names, write_text
+from cellmill.sources.folders import read_text, with_folder_names, write_text
 from cellmill.sources.lines import read_lines
 
 # RUN/PROJECT/SAMPLE_S2_R1_001.fastq.gz, or the same without a project folder.
-_DELIVERED_FILE = r"(?s)\A([^/]++)/(?:([^/]++)/)?([^/]+)_S[0-9]+_(R[123])_[0-9]+\.fastq\.gz\z"
+_DELIVERED_FILE = r"([^/]++)/(?:([^/]++)/)?([^/]+)_S[0-9]+_(R[123])_[0-9]+\.fastq\.gz"
 
 _RECORD_LINES = ("header", "bases", "plus", "qualities")
 _CELL_COMMENT = "CB:Z:"
 
 
-def read_fastq(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_fastq(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The valid records of plain or gzipped files."""
     return valid_records(assemble_records(read_lines(spark, paths)))
 
@@ -31,11 +32,11 @@ def label_files(df: DataFrame) -> DataFrame:
     Files directly in the run folder are undetermined. Rows of index files and of anything that is
     not a read file are dropped.
     """
-    path = F.col("file_path")
-    run_id, project_id, sample_id, segment = (F.regexp_extract(path, _DELIVERED_FILE, group) for group in range(1, 5))
-    read_files = with_costly_columns(df, segment=segment).where(F.col("segment") != "")
-    project_or_undetermined = F.coalesce(F.nullif(project_id, F.lit("")), F.lit(UNDETERMINED))
-    return read_files.withColumns({"run_id": run_id, "project_id": project_or_undetermined, "sample_id": sample_id})
+    # One match yields all four labels; any other path gives four empty ones.
+    labels = F.split(F.regexp_replace("file_path", rf"(?s)\A(?:{_DELIVERED_FILE}|.*)\z", "$1/$2/$3/$4"), "/")
+    columns = {name: F.col("_labels")[at] for at, name in enumerate(("run_id", "project_id", "sample_id", "segment"))}
+    columns["project_id"] = F.when(columns["project_id"] == "", UNDETERMINED).otherwise(columns["project_id"])
+    return with_costly_columns(df, _labels=labels).withColumns(columns).where(F.col("segment") != "").drop("_labels")
 
 
 def assemble_records(lines: DataFrame, file: str = "file_path") -> DataFrame:
@@ -100,7 +101,7 @@ def write_fastq(
         for segment, pair in segments.items()
     ]
     (
-        gather(named, folders)
+        named.repartitionByRange(shuffle_width(reads.sparkSession), *folders, "_name")
         .select(*folders, "_name", F.inline(F.array(*records)))
         .sortWithinPartitions(*folders, "segment", "_name")
         .drop("_name")

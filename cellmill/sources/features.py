@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.functions.attributes import gtf_keys, gtf_values
+from cellmill.functions.attributes import gtf_tokens
 from cellmill.functions.text import decimal_or_null, matches, strip_blanks
 from cellmill.operators.columns import with_costly_columns
 from cellmill.sources.folders import write_text
@@ -27,12 +27,12 @@ GTF_ATTRIBUTES = (
 )
 
 
-def read_gff3(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_gff3(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``parse_gff3`` over plain or gzipped files; each file is a ``catalogue`` of its own."""
     return parse_gff3(read_lines(spark, paths).withColumnRenamed("file_path", "catalogue"))
 
 
-def read_gtf(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_gtf(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``parse_gtf`` over plain or gzipped files; each file is a ``catalogue`` of its own."""
     return parse_gtf(read_lines(spark, paths).withColumnRenamed("file_path", "catalogue"))
 
@@ -62,10 +62,9 @@ def parse_gff3(lines: DataFrame) -> DataFrame:
 
 
 def parse_gtf(lines: DataFrame) -> DataFrame:
-    """Like ``parse_gff3``, with the attributes as parallel arrays ``attr_keys`` and ``attr_values``."""
-    text = F.col("attributes")
-    scanned = with_costly_columns(parse_gff3(lines), attr_keys=gtf_keys(text), attr_values=gtf_values(text))
-    return scanned.drop("attributes")
+    """Like ``parse_gff3``, with ``attributes`` scanned into the form that ``gtf_attribute`` reads."""
+    features = parse_gff3(lines).withColumnRenamed("attributes", "_text")
+    return with_costly_columns(features, attributes=gtf_tokens(F.col("_text"))).drop("_text")
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:

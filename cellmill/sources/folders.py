@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.functions.text import from_folder_name, to_folder_name
+from cellmill.operators.joins import shuffle_width
 
 
 def with_folder_names(df: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -33,9 +34,13 @@ def gather(df: DataFrame, folders: Sequence[str]) -> DataFrame:
 def arrange(df: DataFrame, folders: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Lay rows out for writing: sorted across parts if there is an ``order``, otherwise just gathered."""
     named = with_folder_names(df, folders)
-    if order:
-        return named.orderBy(*folders, *order)
-    return gather(named, folders) if folders else named
+    if not folders:
+        return named.orderBy(*order) if order else named
+    if not order:
+        return gather(named, folders)
+    # A fixed width keeps Spark from handing thousands of small files to a single task.
+    keys = [*folders, *order]
+    return named.repartitionByRange(shuffle_width(df.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
 def write_parquet(df: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[Column | str] = ()) -> None:

@@ -12,13 +12,13 @@ from cellmill.sources.folders import read_text
 from cellmill.workspace import checkpoint
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of every line of plain or gzipped files.
 
     Folders are searched to any depth. Plain files are read in parallel splits, and a line's number
     does not depend on where they fall. A gzipped file cannot be split, so it is read by one task.
     """
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return _numbered(lines.withColumns({"file_path": file_path, "line_text": F.col("value")}), ["file_path"])
 

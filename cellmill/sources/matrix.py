@@ -13,10 +13,10 @@ from pyspark.sql.types import IntegralType
 
 from cellmill.functions.text import escape_separators, percent_decode
 from cellmill.operators.joins import LookupTable
-from cellmill.operators.ordering import number_rows
+from cellmill.operators.ordering import running
 from cellmill.sources.folders import write_text
 from cellmill.sources.lines import read_part_lines
-from cellmill.workspace import checkpoint, concurrently
+from cellmill.workspace import concurrently
 
 MATRIX_FILE = "matrix.mtx"
 FEATURES_FILE = "features.tsv"
@@ -39,32 +39,31 @@ def write_matrices(
     zeros. A library normally lists the features that it has. Given ``all_features``, every library uses
     that list instead, and it is written once, under ``shared``. ``counts`` should be stored.
     """
-    listed = {BARCODES_FILE: "cb"} if all_features is not None else {BARCODES_FILE: "cb", FEATURES_FILE: feature}
-    labels = counts.select(*library, _each_of(listed, "label")).distinct()
-    lists = LookupTable(number_rows(labels, "place", ["label"], [*library, "file"]), [*library, "file", "label"])
-    lengths = [F.max(F.when(F.col("file") == name, F.col("place"))) for name in (FEATURES_FILE, BARCODES_FILE)]
-
-    features = lists
-    if all_features is not None:
-        shared = all_features.select(_each_of({FEATURES_FILE: feature}, "label")).distinct()
-        features = LookupTable(number_rows(shared, "place", ["label"]), ["file", "label"])
-        write_text(features.table, f"{path}/shared", escape_separators(F.col("label")), ["file"], ["place"])
-        lengths[0] = F.lit(features.table.count())
-
+    if all_features is None:
+        features = lists = _number_lists(counts, library, {BARCODES_FILE: "cb", FEATURES_FILE: feature})
+        n_features = F.max("row")
+    else:
+        features, lists = concurrently(
+            counts.sparkSession,
+            lambda: _write_shared_list(all_features, feature, f"{path}/shared"),
+            lambda: _number_lists(counts, library, {BARCODES_FILE: "cb"}),
+        )
+        n_features = F.lit(features.n_rows)
     placed = _place(_place(counts, features, FEATURES_FILE, feature, "row"), lists, BARCODES_FILE, "cb", "place")
-    as_text = {name: F.nullif(F.col(column), F.lit(0)).cast("string") for name, column in values.items()}
-    entries = checkpoint(placed.select(*library, "place", "row", _each_of(as_text, "value")))
 
-    shapes = lists.table.groupBy(*library).agg(F.concat_ws(" ", *lengths).alias("shape"))
-    sizes = entries.groupBy(*library, "file").agg(F.count("value").alias("n_entries")).join(shapes, list(library))
-    whole_numbers = [name for name, column in values.items() if isinstance(counts.schema[column].dataType, IntegralType)]
-    field = F.when(F.col("file").isin(whole_numbers), "integer").otherwise("real")
-    header = F.format_string("%%%%MatrixMarket matrix coordinate %s general\n%s %s", field, "shape", "n_entries")
+    def header(column: str) -> Column:
+        field = "integer" if isinstance(counts.schema[column].dataType, IntegralType) else "real"
+        sizes = F.concat_ws(" ", n_features, F.max("place"), F.count_if(F.col(column) != 0))
+        return F.concat(F.lit(f"%%MatrixMarket matrix coordinate {field} general\n"), sizes)
+
+    def entry(column: str) -> Column:
+        return F.when(F.col(column) != 0, F.concat_ws(" ", "row", "place", column))
 
+    headers = placed.groupBy(*library).agg(*(header(column).alias(column) for column in values.values()))
     lines = (
-        entries.where(F.col("value").isNotNull())
-        .select(*library, "file", "place", "row", F.concat_ws(" ", "row", "place", "value").alias("line"))
-        .unionByName(sizes.select(*library, "file", header.alias("line")), True)
+        placed.select(*library, "place", "row", _per_file({name: entry(column) for name, column in values.items()}, "line"))
+        .where(F.col("line").isNotNull())
+        .unionByName(headers.select(*library, _per_file(values, "line")), allowMissingColumns=True)
         .unionByName(lists.table.withColumn("line", escape_separators(F.col("label"))).drop("label"), True)
     )
     write_text(lines, f"{path}/libraries", F.col("line"), [*library, "file"], ["place", "row"])
@@ -104,7 +103,20 @@ def read_matrices(
     return barcodes.join_to(features.join_to(entries, "inner"), "inner")
 
 
-def _each_of(columns: Mapping[str, Column | str], name: str) -> Column:
+def _number_lists(counts: DataFrame, library: Sequence[str], listed: Mapping[str, str]) -> LookupTable:
+    """The ``place`` of each distinct ``label`` in each list. Barcodes are numbered in blocks by first bases."""
+    labels = counts.select(*library, _per_file(listed, "label")).distinct()
+    numbered = running(labels, [*library, "file"], ["label"], sums={"place": F.lit(1)}, block_of=F.substring("label", 1, 4))
+    return LookupTable(numbered, [*library, "file", "label"])
+
+
+def _write_shared_list(features: DataFrame, column: str, path: str) -> LookupTable:
+    numbered = _number_lists(features, [], {FEATURES_FILE: column})
+    write_text(numbered.table, path, escape_separators(F.col("label")), ["file"], ["place"])
+    return numbered
+
+
+def _per_file(columns: Mapping[str, Column | str], name: str) -> Column:
     """One row per file, with that file's column under ``name``."""
     pairs = [part for file, column in columns.items() for part in (F.lit(file), column)]
     return F.explode(F.create_map(*pairs)).alias("file", name)

@@ -46,9 +46,12 @@ def write_sam(records: DataFrame, path: str, group_by: Sequence[str] = ()) -> No
     write_text(lines, path, F.col("line"), ["sample_id"], order)
 
 
-def read_sam(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Load SAM text as records, skipping header lines. Fields and tags that are absent become null."""
-    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
+def read_sam(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Load SAM text as records, skipping header lines. Fields and tags that are absent become null.
+
+    A read whose name is not a number gets a 64-bit hash of its name as ``read_id``.
+    """
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     lines = text.where(~F.col("value").startswith("@") & (F.col("value") != ""))
     fields = with_costly_columns(lines, field=F.split("value", "\t", 12))
     tagged = fields.withColumn("tags", F.concat(F.lit("\t"), F.get("field", 11)))
@@ -57,7 +60,7 @@ def read_sam(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         return F.nullif(F.get("field", index), F.lit(absent))
 
     columns = {
-        "read_id": field(0).try_cast("long"),
+        "read_id": F.coalesce(F.when(matches(field(0), "-?[0-9]+"), field(0).try_cast("long")), F.xxhash64(field(0))),
         "sam_flag": field(1).try_cast("int"),
         "seqname": percent_decode(field(2)),
         "start_pos": field(3, absent="0").try_cast("long"),

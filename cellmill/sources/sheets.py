@@ -49,14 +49,14 @@ SHEET_COLUMNS = {
 }
 
 
-def read_manifest(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The ``sample_manifest`` table, from spreadsheets saved as ``RUN_ID.csv`` from one template.
 
     Everything is read as text, so ``0042`` keeps its zeros, and extra columns are ignored. A file
     whose header differs from the others is an error rather than being read by position.
     """
     options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    rows = spark.read.options(**options).csv(paths if isinstance(paths, str) else list(paths))
+    rows = spark.read.options(**options).csv(paths)
     placed = rows.select(
         F.regexp_replace(F.url_decode(F.col("_metadata.file_name")), r"\.csv\z", "").alias("run_id"),
         F.monotonically_increasing_id().alias("row_no"),
@@ -93,7 +93,7 @@ def write_sample_sheets(sheets: DataFrame, path: str) -> None:
     """Write the lines of ``standard_sheets`` as one CSV file per run."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     files = sheets.groupBy("run_id").agg(F.array_join(in_order, "\n").alias("content"))
-    write_text(files, path, F.col("content"), ["run_id"])
+    write_text(files, path, F.col("content"), ["run_id"], order=["run_id"])
 
 
 def read_whitelist(spark: SparkSession, path: str) -> DataFrame:
