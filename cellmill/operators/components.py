@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     while edges.count() > max_edges_per_task:
         moves = checkpoint(_moves(edges, seed=len(passes)))
         passes.append(moves)
-        edges = checkpoint(_contract(edges, moves))
+        edges = checkpoint(_shrink(edges, moves))
 
     schema = edges.toDF("node", "component").schema
     labels = edges.coalesce(1).mapInArrow(_union_find, schema)
@@ -43,7 +43,7 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("target"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _shrink(edges: DataFrame, moves: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         moved = lookup(edges, moves.withColumnRenamed("node", end), [end], "inner")
         edges = checkpoint(moved.drop(end).withColumnRenamed("target", end))

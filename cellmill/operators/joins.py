@@ -19,7 +19,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
-_SUMMARY_SALTS = 64
+_SALTS = 64
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -75,7 +75,7 @@ class LookupTable:
         sampled = rows.select(fingerprint.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
         commonest = sampled.groupBy("key").count().where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)
         is_hot = fingerprint.isin([row.key for row in commonest])
-        n_salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+        n_salts = F.when(is_hot, max(_SALTS, shuffle_width(rows.sparkSession))).otherwise(1)
         dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return dealt.join(repeated.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
@@ -87,8 +87,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_
     Such a table is cheap to repeat, so every group is salted by the column ``spread_by`` and nothing has
     to be computed ahead. Spark broadcasts the table instead once its shuffle shows it to be small.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SUMMARY_SALTS)))
-    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SUMMARY_SALTS - 1))))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

@@ -50,7 +50,7 @@ FROM ({FIRST_RECORDS_SQL}) LEFT JOIN ({gene_sets(hits, "read_id", genes)}) USING
 
 def collapsed(reads: str, group: str, directional: bool = False) -> str:
     """Each group's distinct UMIs with ``ub``, from the transitive closure of their links."""
-    absorbs, preference = ("a.n_reads >= 2 * b.n_reads - 1", "n_origin DESC, origin") if directional else ("true", "origin")
+    absorbs, ranking = ("a.n_reads >= 2 * b.n_reads - 1", "n_origin DESC, origin") if directional else ("true", "origin")
     return f"""
 WITH RECURSIVE umis AS MATERIALIZED (SELECT {group}, ur, count(*) AS n_reads FROM ({reads}) GROUP BY ALL),
 arrows AS MATERIALIZED (
@@ -60,7 +60,7 @@ arrows AS MATERIALIZED (
     SELECT {group}, ur, ur AS origin, n_reads AS n_origin FROM umis
     UNION SELECT {group}, next_ur, origin, n_origin FROM reach JOIN arrows USING ({group}, ur)
 )
-SELECT {group}, ur, n_reads, first(origin ORDER BY {preference}) AS ub
+SELECT {group}, ur, n_reads, first(origin ORDER BY {ranking}) AS ub
 FROM umis JOIN reach USING ({group}, ur) GROUP BY ALL
 """
 
