@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def list_offsets(lists: pa.Array) -> np.ndarray:
@@ -21,6 +22,16 @@ def to_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def codes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Number the distinct values from 0, in order of first appearance."""
+    return pc.index_in(values, pc.unique(values)).to_numpy()
+
+
+def positions_by_code(numbered: np.ndarray) -> list[np.ndarray]:
+    """For each of the ``codes``, the positions at which it occurs."""
+    return np.split(np.argsort(numbered, kind="stable"), np.cumsum(np.bincount(numbered))[:-1])
+
+
 def lowest_ancestors(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each node, the lowest node from which it can be reached, itself included.
 

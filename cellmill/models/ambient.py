@@ -9,7 +9,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,13 +82,19 @@ def _with_p_values(candidates: DataFrame, profile: DataFrame, n_simulations: int
         sizes.join(shares, "sample_id")
         .withColumn("batch", F.explode(batches))
         .groupBy("sample_id", "batch")
-        .applyInPandas(_simulate, "sample_id string, n_umis bigint, fits array<double>")
+        .applyInArrow(_simulate, "sample_id string, n_umis bigint, fits array<double>")
     )
-    as_unlikely = F.size(F.filter("fits", lambda fit: fit <= F.col("fit") + _TIE_TOLERANCE))
+    as_unlikely = _count_up_to(F.col("fits"), F.col("fit") + _TIE_TOLERANCE)
     p_value = (F.sum(as_unlikely) + 1) / (F.sum(F.size("fits")) + 1)
     return lookup(candidates, simulated, ["sample_id", "n_umis"], "inner").groupBy(*CELL).agg(p_value.alias("p_value"))
 
 
+def _count_up_to(sorted_fits: Column, limit: Column) -> Column:
+    """How many of one task's simulated fits are at most ``limit``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(_SIMULATIONS_PER_TASK.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(sorted_fits, n + step - 1) <= limit, n + step).otherwise(n))
+
+
 def _with_q_values(tested: DataFrame) -> DataFrame:
     """Adjust within each sample, over the distinct p-values, of which there are no more than simulations."""
     of_sample = Window.partitionBy("sample_id")
@@ -102,12 +108,19 @@ def _with_q_values(tested: DataFrame) -> DataFrame:
     return lookup(tested, adjusted, ["sample_id", "p_value"], "inner")
 
 
-def _simulate(task: pd.DataFrame) -> pd.DataFrame:
-    """Fill droplets molecule by molecule, which gives the log-likelihood at every size along the way."""
-    sample_id, sizes, shares, batch = task.iloc[0][["sample_id", "sizes", "shares", "batch"]]
+def _simulate(task: pa.Table) -> pa.Table:
+    """Fill droplets molecule by molecule, which gives their log-likelihoods at every size along the way."""
+    sample_id, batch, sizes = (task[column][0].as_py() for column in ("sample_id", "batch", "sizes"))
+    shares = task["shares"][0].values.to_numpy()
     random = np.random.default_rng([zlib.crc32(sample_id.encode()), batch])
-    drawn = random.choice(len(shares), (_SIMULATIONS_PER_TASK, max(sizes)), p=shares / shares.sum())
-    droplet_genes = pd.Series((drawn + len(shares) * np.arange(len(drawn))[:, None]).ravel())
-    copies_so_far = droplet_genes.groupby(droplet_genes).cumcount().to_numpy().reshape(drawn.shape) + 1
-    fits = np.cumsum(np.log(shares[drawn] / copies_so_far), axis=1)
-    return pd.DataFrame({"sample_id": sample_id, "n_umis": sizes, "fits": list(fits.T[sizes - 1])})
+
+    droplets, bounds = np.arange(_SIMULATIONS_PER_TASK), np.cumsum(shares)[:-1]
+    copies, fits = np.zeros((len(droplets), len(shares)), np.int32), np.zeros(len(droplets))
+    fits_by_size = dict.fromkeys(sizes)
+    for size in range(1, max(sizes) + 1):
+        genes = np.searchsorted(bounds, random.random(len(droplets)))
+        copies[droplets, genes] += 1
+        fits += np.log(shares[genes] / copies[droplets, genes])
+        if size in fits_by_size:
+            fits_by_size[size] = np.sort(fits)
+    return pa.table({"sample_id": [sample_id] * len(sizes), "n_umis": sizes, "fits": list(fits_by_size.values())})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ def fit_mixture(totals: DataFrame) -> DataFrame:
     """
     histograms = totals.groupBy("sample_id", "n_umis").count()
     schema = "sample_id string, component string, weight double, typical_umis double, log_variance double"
-    return histograms.groupBy("sample_id").applyInPandas(_fit_sample, schema)
+    return histograms.groupBy("sample_id").applyInArrow(_fit_sample, schema)
 
 
 def with_cell_probability(totals: DataFrame, mixture: DataFrame) -> DataFrame:
@@ -34,19 +34,19 @@ def with_cell_probability(totals: DataFrame, mixture: DataFrame) -> DataFrame:
 
     def log_density(name: str) -> Column:
         fit = F.col(name)
-        return F.log(fit["weight"] / F.sqrt(fit["variance"])) - (F.log("n_umis") - fit["mean"]) ** 2 / (2 * fit["variance"])
+        deviation = F.log("n_umis") - fit["mean"]
+        return F.log(fit["weight"] / F.sqrt(fit["variance"])) - deviation**2 / (2 * fit["variance"])
 
     p_cell = 1 / (1 + F.exp(log_density("empty") - log_density("cell")))
     fitted = join_summary(totals, fits, ["sample_id"], spread_by="cb", how="left")
     return fitted.select(*totals.columns, p_cell.alias("p_cell"))
 
 
-def _fit_sample(histogram: pd.DataFrame) -> pd.DataFrame:
+def _fit_sample(histogram: pa.Table) -> pa.Table:
     if len(histogram) < len(COMPONENTS):
-        return pd.DataFrame()
-    histogram = histogram.sort_values("n_umis")
-    x = np.log(histogram[["n_umis"]].to_numpy())
-    n_barcodes = histogram[["count"]].to_numpy()
+        return pa.table({})
+    histogram = histogram.sort_by("n_umis")
+    x, n_barcodes = np.log(histogram["n_umis"].to_numpy())[:, None], histogram["count"].to_numpy()[:, None]
     mean, variance, weight = np.array([x.min(), x.max()]), np.ones(2), np.full(2, 0.5)
     for _ in range(ITERATIONS):
         log_density = np.log(weight / np.sqrt(variance)) - (x - mean) ** 2 / (2 * variance)
@@ -56,4 +56,4 @@ def _fit_sample(histogram: pd.DataFrame) -> pd.DataFrame:
         mean = (members * x).sum(axis=0) / size
         variance = np.maximum((members * (x - mean) ** 2).sum(axis=0) / size, MIN_VARIANCE)
     fit = {"component": COMPONENTS, "weight": weight, "typical_umis": np.exp(mean), "log_variance": variance}
-    return pd.DataFrame({"sample_id": histogram["sample_id"].iloc[0], **fit})
+    return pa.table({"sample_id": histogram["sample_id"][: len(COMPONENTS)], **fit})

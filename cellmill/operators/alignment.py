@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.genome import TILE_LENGTH, UNKNOWN_BASE, genome_tiles
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
-from cellmill.operators.joins import LookupTable, broadcast_if_small, measure, shuffle_width
+from cellmill.operators.joins import LookupTable, broadcast_if_small, fits_broadcast, measure, shuffle_width
 from cellmill.operators.trimming import is_long_enough
 from cellmill.protocol import AlignmentLimits, Protocol
-from cellmill.workspace import checkpoint
+from cellmill.workspace import checkpoint, concurrently
 
 HIT_COLUMNS = ("hi", "nh", "seqname", "start_pos", "end_pos", "strand", "nm", "score")
 
@@ -35,12 +35,21 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
     if limits.max_mismatches > 1:
         raise ValueError("The seeds find hits with at most one mismatch.")
     insert = F.col("insert_seq")
-    inserts = checkpoint(reads.select(insert).where(F.length(insert) >= limits.min_matches).distinct())
+    inserts, genome_length = concurrently(
+        reads.sparkSession,
+        lambda: checkpoint(reads.select(insert).where(F.length(insert) >= limits.min_matches).distinct()),
+        lambda: genome.agg(F.sum(F.length("seq"))).first()[0] or 0,
+    )
     sizes = measure(inserts, longest=F.coalesce(F.max(F.length(insert)), F.lit(1)))
-    gaps = seed_gaps(genome.agg(F.sum(F.length("seq"))).first()[0] or 0, limits)
+    gaps = seed_gaps(genome_length, limits)
 
-    queries = broadcast_if_small(_query_seeds(inserts, gaps), 3 * 2 * len(gaps) * sizes.n_bytes)
-    candidates = _target_seeds(genome, gaps, sizes.longest).join(queries, ["gap", "seed"])
+    # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
+    seed_bytes = 2 * len(gaps) * 3 * sizes.n_bytes
+    windows = _windows(genome, sizes.longest)
+    if not fits_broadcast(reads.sparkSession, seed_bytes):
+        windows = _without_surplus_copies(windows, limits)
+    queries = broadcast_if_small(_query_seeds(inserts, gaps), seed_bytes)
+    candidates = _with_seeds(windows, "window", gaps).join(queries, ["gap", "seed"])
 
     length = F.length(insert)
     target = F.left(F.col("window"), length)
@@ -141,16 +150,24 @@ def _query_seeds(inserts: DataFrame, gaps: list[range]) -> DataFrame:
     return _with_seeds(inserts.select("*", F.explode(both_strands).alias("strand", "query")), "query", gaps)
 
 
-def _target_seeds(genome: DataFrame, gaps: list[range], window_length: int) -> DataFrame:
-    """The seeds at every position, each with the ``window`` of bases that an insert there would cover."""
-    tiles = genome_tiles(genome, window_length - 1).repartition(shuffle_width(genome.sparkSession), "tile_no")
+def _windows(genome: DataFrame, window_length: int) -> DataFrame:
+    """Every position, with the ``window`` of bases that the longest insert would cover from there."""
+    tiles = genome_tiles(genome, window_length - 1).repartition(shuffle_width(genome.sparkSession), "seqname", "tile_no")
     offsets = F.sequence(F.lit(1), F.least(F.length("bases"), F.lit(TILE_LENGTH)))
-    windows = tiles.withColumn("offset", F.explode(offsets)).select(
+    return tiles.withColumn("offset", F.explode(offsets)).select(
         "seqname",
         (F.col("tile_no") * TILE_LENGTH + F.col("offset")).alias("start_pos"),
         F.substring("bases", F.col("offset"), window_length).alias("window"),
     )
-    return _with_seeds(windows, "window", gaps)
+
+
+def _without_surplus_copies(windows: DataFrame, limits: AlignmentLimits) -> DataFrame:
+    """Keeps many inserts from each meeting every copy of a repeat. No result changes by this.
+
+    An insert fits all equal windows alike, and one more of them than ``max_loci`` already rules it out.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("window").orderBy("seqname", "start_pos"))
+    return windows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= limits.max_loci + 1).drop("copy_no")
 
 
 def _is_finding_seed(gaps: list[range]) -> Column:

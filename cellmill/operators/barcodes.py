@@ -53,7 +53,7 @@ def find_corrections(reads: DataFrame, whitelist: DataFrame, library: Sequence[s
     there is just one such entry. The work is done once per distinct barcode, not once per read.
     """
     observed = checkpoint(reads.where(F.col("cr").isNotNull()).select(*library, "cr").distinct())
-    vouched = observed.join(whitelist, F.col("cr") == F.col("cb")).drop("cr")
+    vouched = observed.withColumnRenamed("cr", "cb").join(whitelist, "cb", "left_semi")
     candidates = _with_join_keys(observed, "cr").join(_with_join_keys(vouched, "cb"), [*library, "piece_no", "rest"])
     found = (
         candidates.where(mismatches_up_to_one(F.col("cr"), F.col("cb")) >= 0)

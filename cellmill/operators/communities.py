@@ -11,13 +11,14 @@ and an aggregation merges what moved together into the modules of the next pass.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmill.functions.arrays import codes, positions_by_code
 from cellmill.operators.feature_groups import FEATURE, shared_members
 from cellmill.operators.joins import LookupTable, lookup
-from cellmill.workspace import checkpoint
+from cellmill.workspace import checkpoint, store
 
 MEMBERSHIPS_PER_SHARD = 500_000
 MAX_PASSES = 20
@@ -40,7 +41,7 @@ def find_communities(gene_sets: DataFrame, groups: DataFrame, shard_size: int =
         .where(F.col("set_size") > 1)
     )
     for pass_no in range(MAX_PASSES):
-        memberships = checkpoint(memberships)
+        memberships = store(memberships)
         moves = LookupTable(_propose_moves(memberships, shard_size, pass_no), [*_GROUP, "module"])
         if not moves.n_rows:
             break
@@ -71,56 +72,52 @@ def _propose_moves(memberships: DataFrame, shard_size: int, pass_no: int) -> Dat
         lookup(flows, networks.where(F.col("all_exits") > 0), _GROUP, "inner")
         .withColumn("shard", F.pmod(F.xxhash64(F.lit(pass_no), "module"), F.col("n_shards")))
         .groupBy(*_GROUP, "shard")
-        .applyInPandas(_move_within_shard, "round_name string, group_id string, module string, target string")
+        .applyInArrow(_move_within_shard, "round_name string, group_id string, module string, target string")
     )
 
 
-def _move_within_shard(rows: pd.DataFrame) -> pd.DataFrame:
+def _move_within_shard(rows: pa.Table) -> pa.Table:
     """Move each node to the neighbouring module that shortens the description most, until none does."""
-    rows = rows.sort_values(["module", "set_id"], ignore_index=True)
-    node_of_row, names = pd.factorize(rows["module"])
-    rows_of_set = rows.groupby("set_id").indices
-    rows_of_node = rows.groupby(node_of_row).indices
-    set_id, step, n_inside = (rows[column].to_numpy() for column in ("set_id", "step", "n_inside"))
-    node_visits, node_exits = (np.bincount(node_of_row, rows[column]) for column in ("visits", "exits"))
-
-    module, visits, exits = np.arange(len(names)), node_visits.copy(), node_exits.copy()
-    all_exits = rows["all_exits"].iloc[0]
+    rows = rows.sort_by([("module", "ascending"), ("set_id", "ascending")])
+    node_of_row, set_of_row = codes(rows["module"]), codes(rows["set_id"])
+    rows_of_node, rows_of_set = positions_by_code(node_of_row), positions_by_code(set_of_row)
+    step, n_inside = rows["step"].to_numpy(), rows["n_inside"].to_numpy()
+    node_flows = np.column_stack([np.bincount(node_of_row, rows[column]) for column in ("exits", "visits")])
+
+    module, module_flows, all_exits = np.arange(len(node_flows)), node_flows.copy(), rows["all_exits"][0].as_py()
     for _ in range(_MAX_SWEEPS):
         before = module.copy()
-        for node, own_rows in rows_of_node.items():
-            mates = [rows_of_set[set_id[row]] for row in own_rows]
+        for node, own_rows in enumerate(rows_of_node):
+            mates = [rows_of_set[set_no] for set_no in set_of_row[own_rows]]
             reached = np.concatenate(mates)
             weights = np.repeat(step[own_rows] * n_inside[own_rows], list(map(len, mates))) * n_inside[reached]
-            flow = np.bincount(module[node_of_row[reached]], weights * (node_of_row[reached] != node), len(names))
+            flow = np.bincount(module[node_of_row[reached]], weights * (node_of_row[reached] != node), len(module))
+
+            # Flow between the node and a module leaves both of them while they are apart.
             home = module[node]
             targets = np.setdiff1d(np.flatnonzero(flow), home)
-            home_exits = exits[home] - node_exits[node] + 2 * flow[home]
-            target_exits = exits[targets] + node_exits[node] - 2 * flow[targets]
-            new_all_exits = all_exits + 2 * (flow[home] - flow[targets])
-            gain = (
-                (_xlogx(all_exits) - _xlogx(new_all_exits))
-                + (_module_cost(exits[home], visits[home]) - _module_cost(home_exits, visits[home] - node_visits[node]))
-                + _module_cost(exits[targets], visits[targets])
-                - _module_cost(target_exits, visits[targets] + node_visits[node])
-            )
-            if len(targets) and gain.max() > _MIN_GAIN * node_visits[node]:
+            left = module_flows[home] - node_flows[node] + [2 * flow[home], 0]
+            joined = module_flows[targets] + node_flows[node] - np.outer(2 * flow[targets], [1, 0])
+            new_exits = all_exits + 2 * (flow[home] - flow[targets])
+            length_now = _xlogx(all_exits) + _module_cost(module_flows[home]) + _module_cost(module_flows[targets])
+            gain = length_now - (_xlogx(new_exits) + _module_cost(left) + _module_cost(joined))
+            if len(targets) and gain.max() > _MIN_GAIN * node_flows[node].sum():
                 best = gain.argmax()
-                module[node], all_exits = targets[best], new_all_exits[best]
-                exits[[home, targets[best]]] = home_exits, target_exits[best]
-                visits[[home, targets[best]]] += -node_visits[node], node_visits[node]
+                module[node], all_exits = targets[best], new_exits[best]
+                module_flows[home], module_flows[targets[best]] = left, joined[best]
         if np.array_equal(before, module):
             break
 
-    moves = pd.DataFrame({**{key: rows[key].iloc[0] for key in _GROUP}, "module": names})
-    moves["target"] = moves["module"].groupby(module).transform("first")
-    return moves[moves["module"] != moves["target"]]
+    nodes = rows.select([*_GROUP, "module"]).take([own_rows[0] for own_rows in rows_of_node])
+    _, first_nodes, module_no = np.unique(module, return_index=True, return_inverse=True)
+    target = first_nodes[module_no]
+    return nodes.append_column("target", nodes["module"].take(target)).filter(target != np.arange(len(target)))
 
 
-def _module_cost(exits, visits):
-    """A module's part of the map equation, up to terms that no move changes."""
-    return _xlogx(exits + visits) - 2 * _xlogx(exits)
+def _module_cost(flows: np.ndarray) -> np.ndarray:
+    """A module's part of the map equation from its (exits, visits), up to terms that no move changes."""
+    return _xlogx(flows.sum(axis=-1)) - 2 * _xlogx(flows[..., 0])
 
 
-def _xlogx(value):
+def _xlogx(value: np.ndarray) -> np.ndarray:
     return value * np.log(np.maximum(value, 1e-12))

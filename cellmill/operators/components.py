@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.operators.joins import lookup
-from cellmill.workspace import checkpoint
+from cellmill.workspace import checkpoint, store
 
 MAX_EDGES_PER_TASK = 200_000
 
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     while edges.count() > max_edges_per_task:
         moves = checkpoint(_moves(edges, seed=len(passes)))
         passes.append(moves)
-        edges = checkpoint(_shrink(edges, moves))
+        edges = store(_shrink(edges, moves))
 
     schema = edges.toDF("node", "component").schema
     labels = edges.coalesce(1).mapInArrow(_union_find, schema)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmill.functions.arrays import list_offsets, owners, to_lists
+from cellmill.functions.arrays import codes, list_offsets, owners, to_lists
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.umis import count_clusters
 from cellmill.workspace import checkpoint
@@ -143,8 +143,7 @@ def _em_shares(cells: pa.Array) -> pa.Array:
     cell = owners(offsets)
 
     def numbered_per_cell(field: str) -> np.ndarray:
-        names = members.field(field).dictionary_encode().indices.to_numpy()
-        return np.unique(cell << 32 | names, return_inverse=True)[1]
+        return np.unique(cell << 32 | codes(members.field(field)), return_inverse=True)[1]
 
     gene, gene_set = numbered_per_cell("gene_id"), numbered_per_cell("set_id")
     n_molecules, n_unique, counts = (

@@ -90,6 +90,33 @@ def commonest_unknown_indexes(reads: DataFrame, per_lane: int = 10) -> DataFrame
     return best.join(totals, list(LANE)).select(*LANE, "index_rank", "i1", "n_reads", share.alias("unknown_share"))
 
 
+def hopped_molecules(reads: DataFrame, owner_share: float = 0.8) -> DataFrame:
+    """Per library, its raw molecules and those that also turn up in another library of the run.
+
+    The same barcode, UMI and insert hardly arises twice by chance, so this points to reads that took on a
+    wrong index (Griffiths et al. 2018). A molecule is foreign where another library has at least
+    ``owner_share`` of its reads. A window holds at most one row per sample of a sheet.
+    """
+    molecule = Window.partitionBy("run_id", "cr", "ur", "insert_seq")
+    n_reads, most = F.col("count"), F.max("count").over(molecule)
+    flags = {
+        "is_shared": F.count("*").over(molecule) > 1,
+        "is_foreign": (n_reads < most) & (most >= owner_share * F.sum(n_reads).over(molecule)),
+    }
+    return (
+        reads.groupBy(*LIBRARY, "cr", "ur", "insert_seq")
+        .count()
+        .withColumns(flags)
+        .groupBy(*LIBRARY)
+        .agg(
+            F.count("*").alias("n_molecules"),
+            F.count_if("is_shared").alias("n_shared"),
+            F.count_if("is_foreign").alias("n_foreign"),
+            (F.sum(n_reads * F.col("is_foreign").cast("int")) / F.sum(n_reads)).alias("foreign_read_share"),
+        )
+    )
+
+
 def _match(project_id: Column, sample_id: Column, mismatches: Column) -> Column:
     return F.struct(
         project_id.alias("project_id"), sample_id.alias("sample_id"), mismatches.cast("int").alias("index_mismatches")

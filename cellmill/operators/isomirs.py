@@ -89,6 +89,21 @@ def count_variants(sequences: DataFrame, templates: LookupTable) -> DataFrame:
     return counts.withColumn("n_mirna", F.sum("n_isomir").over(Window.partitionBy(*CELL, "mirna_id")))
 
 
+def variant_shares(inserts: DataFrame, templates: LookupTable) -> DataFrame:
+    """Per miRNA, its reads and the share of them with each kind of change; ``inserts`` has ``n_reads`` each."""
+    kinds = {
+        "canonical": "shift5 = 0 and shift3 = 0 and n_substitutions = 0 and addition = ''",
+        "shift5": "shift5 != 0",
+        "shift3": "shift3 != 0",
+        "substitution": "n_substitutions > 0",
+        "addition": "addition != ''",
+    }
+    reads = F.col("n_reads") * F.col("weight")
+    shares = [(F.sum(reads * F.expr(has).cast("int")) / F.sum(reads)).alias(f"{kind}_share") for kind, has in kinds.items()]
+    matched = match_variants(inserts, templates).join(inserts, "insert_seq").groupBy("mirna_id")
+    return matched.agg(F.count_distinct("insert_seq").alias("n_variants"), F.sum(reads).alias("n_reads"), *shares)
+
+
 def _with_join_keys(df: DataFrame, bases: Column) -> DataFrame:
     halves = df.withColumn("half_no", F.explode(F.lit([0, 1])))
     return halves.withColumns({"length": F.length(bases), "half": piece(bases, F.col("half_no"), 2)})

@@ -16,9 +16,9 @@ from cellmill.operators.annotation import (
     union_annotations,
 )
 from cellmill.operators.intervals import INTERVAL, mask_overlaps, overlap_anti
-from cellmill.plans.catalogues import GTF_CATALOGUE, quarantine_lines
-from cellmill.plans.inputs import Inputs
-from cellmill.sources.features import parse_gff3, parse_gtf, write_gtf
+from cellmill.plans.catalogues import quarantine_lines
+from cellmill.plans.inputs import GTF_CATALOGUE, Inputs
+from cellmill.sources.features import parse_gff3, write_gtf
 from cellmill.sources.folders import write_delimited
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -105,7 +105,7 @@ def _combined_rows(inputs: Inputs) -> DataFrame:
 def _general_and_rrna(inputs: Inputs) -> list[DataFrame]:
     return concurrently(
         inputs.spark,
-        lambda: checkpoint(catalogues.gencode_genes(parse_gtf(inputs.catalogue(GTF_CATALOGUE)))),
+        lambda: checkpoint(catalogues.gencode_genes(inputs.general_features())),
         lambda: checkpoint(catalogues.refseq_rrna_genes(parse_gff3(inputs.catalogue("refseq")))),
     )
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.operators.demux import READ_SEGMENTS, SAMPLE, demultiplex, lane_statistics, read_yield
-from cellmill.operators.joins import LookupTable, broadcast_if_small, lookup
+from cellmill.operators.demux import LANE, READ_SEGMENTS, SAMPLE, demultiplex, lane_statistics, read_yield
+from cellmill.operators.joins import broadcast_if_small, lookup
 from cellmill.operators.runs import check_demux_runs
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.basecalls import TILE, cycle_profile, decode_clusters, tile_status, unsound_tiles
@@ -69,7 +72,7 @@ def demux_module(files: DataFrame, runs: DataFrame, manifest: DataFrame, out: st
 
     def publish_statistics(reads: DataFrame) -> None:
         statistics = lane_statistics(reads.withColumns(read_yield()))
-        write_delimited(statistics, f"{out}/lane_statistics", order=["run_id", "lane", "project_id", "sample_id"])
+        write_delimited(statistics, f"{out}/lane_statistics", order=[*LANE, "project_id", "sample_id"])
 
     def publish_fastq(reads: DataFrame) -> None:
         wanted = lookup(reads, accepted.where("write_fastq").select("run_id"), ["run_id"], "left_semi")
@@ -92,29 +95,46 @@ def load_demultiplexed(spark: SparkSession, out: str) -> DataFrame:
     return read_parquet(spark, f"{out}/reads", READS_SCHEMA, SAMPLE)
 
 
-def resume_demux(files: DataFrame, runs: DataFrame, manifest: DataFrame, store_dir: str, start_no: int) -> bool:
-    """Demultiplex the sound tiles that the store does not have yet, and tell whether there were any.
+def resume_demux(
+    files: DataFrame,
+    runs: DataFrame,
+    manifest: DataFrame,
+    store_dir: str,
+    start_no: int,
+    tiles_per_commit: int = 5000,
+) -> int:
+    """Demultiplex the sound tiles that the store does not have yet, and return how many there were.
 
-    The reads and the list of their tiles are committed together, so a start that is stopped leaves
-    nothing that counts. Unsound tiles stay open for a later start. ``start_no`` is kept with the reads.
+    Reads are committed together with the list of their tiles, a few lanes at a time, so a stop loses only
+    the lanes in hand and leaves nothing half done that counts. Unsound tiles stay open for a later start.
+    ``start_no`` is kept with the reads.
     """
     ledger = Ledger(files.sparkSession, store_dir)
     accepted = checkpoint(check_demux_runs(runs, manifest).where("status = 'ok'"))
-    finished = ledger.read("tiles", _FINISHED_TILES_SCHEMA)
-    open_files = files.join(broadcast_if_small(finished), list(TILE), "left_anti")
-    pending = LookupTable(tile_status(open_files, accepted).where("is_ready").select(*TILE), TILE)
-    if not pending.n_rows:
-        return False
-
-    def write(commit: Commit) -> None:
-        reads = demultiplex(decode_clusters(pending.join_to(files, "left_semi"), accepted), accepted)
+    open_files = files.join(broadcast_if_small(ledger.read("tiles", _FINISHED_TILES_SCHEMA)), list(TILE), "left_anti")
+    pending = checkpoint(tile_status(open_files, accepted).where("is_ready").select(*TILE))
+
+    def write(is_in_hand: Column, commit: Commit) -> None:
+        reads = demultiplex(decode_clusters(open_files.where(is_in_hand), accepted), accepted)
         write_parquet(reads.withColumn("stored_by", F.lit(start_no)), f"{commit.path}/reads")
-        write_parquet(pending.table, f"{commit.path}/tiles")
+        write_parquet(pending.where(is_in_hand), f"{commit.path}/tiles")
 
-    ledger.commit("tiles", write)
-    return True
+    n_tiles, instalments = 0, defaultdict(list)
+    for run_id, lane, n_in_lane in sorted(pending.groupBy(*LANE).count().collect()):
+        instalments[n_tiles // tiles_per_commit].append((run_id, lane))
+        n_tiles += n_in_lane
+    for lanes in instalments.values():
+        ledger.commit("tiles", partial(write, _is_between_lanes(lanes[0], lanes[-1])))
+    return n_tiles
 
 
 def load_resumed(spark: SparkSession, store_dir: str) -> DataFrame:
     """The reads of all finished starts of ``resume_demux``, each with the start it was ``stored_by``."""
     return Ledger(spark, store_dir).read("reads", f"{READS_SCHEMA}, stored_by int")
+
+
+def _is_between_lanes(first: tuple[str, int], last: tuple[str, int]) -> Column:
+    """Spelled out per column, so that it reaches the scan and other lanes' files are not read."""
+    run_id, lane = map(F.col, LANE)
+    from_first, up_to_last = (run_id > first[0]) | (lane >= first[1]), (run_id < last[0]) | (lane <= last[1])
+    return run_id.between(first[0], last[0]) & from_first & up_to_last

@@ -16,14 +16,12 @@ from cellmill.operators import catalogues
 from cellmill.operators.annotation import union_annotations
 from cellmill.operators.naming import make_unique
 from cellmill.operators.ordering import number_rows
-from cellmill.plans.inputs import Inputs
-from cellmill.sources.features import broken_lines, gtf_line, parse_gff3, parse_gtf, write_gtf
+from cellmill.plans.inputs import GTF_CATALOGUE, Inputs
+from cellmill.sources.features import broken_lines, gtf_line, parse_gff3, write_gtf
 from cellmill.sources.folders import write_parquet
 from cellmill.sources.ledger import KeyedTable, Ledger
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
-GTF_CATALOGUE = "gencode"
-
 _FEATURE_TABLE_SCHEMA = """
     line_no bigint, seqname string, feature_type string, start_pos bigint, end_pos bigint,
     feature_id string, feature_name string, was_changed boolean"""
@@ -38,9 +36,9 @@ def read_gff3_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def read_gtf_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the GTF catalogue into typed features, whose attribute keys may repeat."""
-    lines = Inputs(spark, data_dir).catalogue(GTF_CATALOGUE)
-    quarantine_lines(lines, output_dir(spark, out_dir, "read_gtf_features"))
-    return parse_gtf(lines).withColumn("attrs", gtf_pairs(F.col("attributes"))).drop("catalogue", "attributes")
+    inputs = Inputs(spark, data_dir)
+    quarantine_lines(inputs.catalogue(GTF_CATALOGUE), output_dir(spark, out_dir, "read_gtf_features"))
+    return inputs.general_features().withColumn("attrs", gtf_pairs(F.col("attributes"))).drop("catalogue", "attributes")
 
 
 def make_names_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +62,9 @@ def build_mirgenedb_gtf(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def build_gencode_gtf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut the general catalogue down to the common schema, without unwanted tags and biotypes; gzipped."""
-    lines, out = Inputs(spark, data_dir).catalogue(GTF_CATALOGUE), output_dir(spark, out_dir, "build_gencode_gtf")
-    return _publish(lines, lambda: catalogues.gencode_genes(parse_gtf(lines)), out, compression="gzip")
+    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "build_gencode_gtf")
+    lines = inputs.catalogue(GTF_CATALOGUE)
+    return _publish(lines, lambda: catalogues.gencode_genes(inputs.general_features()), out, compression="gzip")
 
 
 def build_refseq_rrna_gtf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,6 +73,16 @@ def build_refseq_rrna_gtf(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _publish(lines, lambda: catalogues.refseq_rrna_genes(parse_gff3(lines)), out)
 
 
+def refseq_contig_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List which chromosome each accession is moved to, with the number of features that move with it.
+
+    Several accessions on one chromosome are the reason why an rRNA gene can appear there twice.
+    """
+    features = parse_gff3(Inputs(spark, data_dir).catalogue("refseq"))
+    sizes = features.groupBy("seqname").agg(F.count("*").alias("n_features"))
+    return catalogues.contig_map(features).join(sizes, "seqname").withColumnRenamed("seqname", "accession")
+
+
 def build_mature_mirna_gtf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Promote every mature miRNA of both miRNA catalogues to a padded gene, with one GTF per catalogue."""
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "build_mature_mirna_gtf")

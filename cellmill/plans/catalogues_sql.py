@@ -193,6 +193,11 @@ FROM (SELECT *, {_ALL_LEVELS} FROM refseq WHERE source_name = 'BestRefSeq' AND k
 JOIN (SELECT DISTINCT seqname, on_chromosome AS chromosome FROM refseq WHERE chromosome <> 'Unknown') USING (seqname)
 """
 
+REFSEQ_CONTIG_MAP_SQL = f"""
+SELECT DISTINCT seqname AS accession, chromosome, count(*) OVER (PARTITION BY seqname) AS n_features
+FROM ({gff3_catalogue("refseq", chromosome="chromosome")}) QUALIFY chromosome <> 'Unknown'
+"""
+
 BUILD_DASHR_GTF_SQL = f"""
 SELECT row_number() OVER (ORDER BY part, line_no, list_position(['gene', 'transcript', 'exon'], feature_type))
            AS sort_no,

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.operators.barcodes import extract_tags
 from cellmill.operators.demux import (
     LANE,
+    LIBRARY,
     READ_SEGMENTS,
     SAMPLE,
     commonest_unknown_indexes,
     demultiplex,
+    hopped_molecules,
     lane_statistics,
     read_yield,
 )
+from cellmill.operators.trimming import trim_and_filter
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.fastq import count_written_fastq, write_fastq
 from cellmill.workspace import output_dir
@@ -39,6 +43,12 @@ def top_unknown_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return commonest_unknown_indexes(reads.select("read_id", *LANE, "i1", "index_mismatches").distinct())
 
 
+def index_hopping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each library's molecules that also appear in another library of its run, a sign of swapped indexes."""
+    reads = extract_tags(trim_and_filter(Inputs(spark, data_dir).library_reads())).where("umi_status = 'ok'")
+    return hopped_molecules(reads.select("read_id", *LIBRARY, "cr", "ur", "insert_seq").distinct())
+
+
 def write_sample_fastq(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish gzipped ``fastq`` by run, project, sample and segment, for the runs that ask for it.
 

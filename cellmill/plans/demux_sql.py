@@ -45,6 +45,24 @@ FROM ({DEMULTIPLEXED_SQL}) WHERE index_mismatches IS NULL AND i1 IS NOT NULL
 GROUP BY run_id, lane, i1 QUALIFY index_rank <= 10
 """
 
+INDEX_HOPPING_REPORT_SQL = f"""
+WITH molecules AS MATERIALIZED (
+    SELECT run_id, sample_id, (r1 || r2)[:24] AS tags, regexp_replace(r3[5:], 'A{{8}}.*$|A{{3,7}}$', '') AS insert_seq,
+           count(*) AS n
+    FROM ({LIBRARY_READS_SQL})
+    WHERE length(insert_seq) >= 15 AND regexp_full_match(tags[17:], '[ACGT]{{8}}') AND tags[17:] <> repeat(tags[17], 8)
+    GROUP BY ALL
+), compared AS (
+    SELECT run_id, own.sample_id, own.n, count(*) > 1 AS is_shared,
+           max(other.n) > own.n AND 5 * max(other.n) >= 4 * sum(other.n) AS is_foreign
+    FROM molecules own JOIN molecules other USING (run_id, tags, insert_seq)
+    GROUP BY run_id, own.sample_id, tags, insert_seq, own.n
+)
+SELECT run_id, sample_id, count(*) AS n_molecules, count(*) FILTER (is_shared) AS n_shared,
+       count(*) FILTER (is_foreign) AS n_foreign, coalesce(sum(n) FILTER (is_foreign), 0) / sum(n) AS foreign_read_share
+FROM compared GROUP BY ALL
+"""
+
 WRITE_SAMPLE_FASTQ_SQL = f"""
 SELECT run_id, project_id, sample_id, segment, count(*) AS n_records, coalesce(sum(n_bases), 0)::BIGINT AS n_bases
 FROM (

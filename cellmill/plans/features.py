@@ -10,7 +10,7 @@ from cellmill.operators.communities import find_communities
 from cellmill.operators.feature_groups import count_groups, distinct_gene_sets, group_genes
 from cellmill.operators.genes import all_placements, assign_by_priority, weighted_genes
 from cellmill.operators.hits import as_sequenced
-from cellmill.operators.isomirs import build_templates, count_variants
+from cellmill.operators.isomirs import count_variants
 from cellmill.operators.umis import deduplicate, read_positions
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.folders import write_delimited
@@ -70,9 +70,7 @@ def count_isomir_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "count_isomir_matrix")
     kept = deduplicate(read_positions(inputs.table("sam_alignments"), carry=["seq"])).where(F.col("seq").isNotNull())
     per_insert = kept.groupBy(*CELL, as_sequenced()["seq"].alias("insert_seq")).agg(F.count("*").alias("n_molecules"))
-    sequences, templates = concurrently(
-        spark, lambda: checkpoint(per_insert), lambda: build_templates(inputs.table("gene_annotation"), inputs.genome())
-    )
+    sequences, templates = concurrently(spark, lambda: checkpoint(per_insert), inputs.isomir_templates)
     counts = checkpoint(count_variants(sequences, templates))
     variants = counts.withColumn("isomir", F.concat_ws(":", "mirna_id", "insert_seq"))
     mirnas = counts.groupBy(*CELL, "mirna_id").agg(F.max("n_mirna").alias("n_mirna"))

@@ -13,11 +13,17 @@ from cellmill.operators.cells import CELL, barcode_totals, threshold_cells
 from cellmill.operators.counting import count_unique
 from cellmill.operators.demux import accepted_sheets, demultiplex, has_sample
 from cellmill.operators.genes import all_placements, assign_reads, gene_spans
+from cellmill.operators.isomirs import build_templates
+from cellmill.operators.joins import LookupTable
 from cellmill.sources.fasta import parse_fasta
+from cellmill.sources.features import parse_gtf
 from cellmill.sources.sheets import parse_whitelist
 from cellmill.sources.tables import read_table
 from cellmill.workspace import checkpoint
 
+# The general catalogue is GTF; all others are GFF3.
+GTF_CATALOGUE = "gencode"
+
 
 class CalledCounts(NamedTuple):
     """A stored matrix of unique counts, and its barcodes called as cells or not."""
@@ -49,10 +55,23 @@ class Inputs:
         """The alignment targets as stored, positioned pieces."""
         return checkpoint(parse_fasta(self.table("genome_fasta")))
 
+    def isomir_templates(self) -> LookupTable:
+        """The sequences that the annotated mature miRNAs have with their ends shifted."""
+        return build_templates(self.table("gene_annotation"), self.genome())
+
     def catalogue(self, *names: str) -> DataFrame:
         """The lines of the named gene catalogues."""
         return self.table("catalogue_lines").where(F.col("catalogue").isin(*names))
 
+    def general_features(self) -> DataFrame:
+        """The features of the general catalogue.
+
+        Its text compresses so well, and is so costly to parse, that a few file splits can hold minutes of
+        work. Unless there are more splits than cores, the lines are dealt out first.
+        """
+        lines, n_cores = self.catalogue(GTF_CATALOGUE), self.spark.sparkContext.defaultParallelism
+        return parse_gtf(lines.repartition(n_cores, "line_no") if lines.rdd.getNumPartitions() <= n_cores else lines)
+
     def sheets(self) -> DataFrame:
         """The sample sheets that pass validation."""
         return accepted_sheets(self.table("sample_manifest"), self.table("sequencing_runs"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellmill.operators.alignment import HIT_COLUMNS, accepted, align_inserts, mapping_statistics, unmapped
 from cellmill.operators.barcodes import extract_tags
 from cellmill.operators.demux import LIBRARY
-from cellmill.operators.isomirs import build_templates, match_variants
+from cellmill.operators.isomirs import match_variants, variant_shares
 from cellmill.operators.joins import lookup
 from cellmill.operators.tagging import tag_alignments
 from cellmill.operators.trimming import trim, trim_and_filter
@@ -64,8 +64,17 @@ def alignment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_isomirs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each distinct trimmed sequence as a variant of a mature miRNA: shifts, substitution and addition."""
     inputs = Inputs(spark, data_dir)
-    templates = build_templates(inputs.table("gene_annotation"), inputs.genome())
-    return match_variants(trim_and_filter(inputs.raw_reads()), templates)
+    return match_variants(trim_and_filter(inputs.raw_reads()), inputs.isomir_templates())
+
+
+def isomir_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each miRNA how much of it is canonical, shifted at either end, substituted or extended.
+
+    A shifted 5' end changes which genes a miRNA silences, and often means that the annotation is off.
+    """
+    inputs = Inputs(spark, data_dir)
+    inserts = trim_and_filter(inputs.raw_reads()).groupBy("insert_seq").agg(F.count_distinct("read_id").alias("n_reads"))
+    return variant_shares(*concurrently(spark, lambda: checkpoint(inserts), inputs.isomir_templates))
 
 
 def align_and_tag_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

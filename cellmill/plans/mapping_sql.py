@@ -116,6 +116,17 @@ FROM ({with_inserts(LIBRARY_READS_SQL)}) LEFT JOIN ({_LOCUS_COUNTS_SQL}) USING (
 
 ANNOTATE_ISOMIRS_SQL = variant_matches(TRIM_CDNA_READS_SQL)
 
+ISOMIR_TYPE_PROFILE_SQL = f"""
+SELECT mirna_id, count(DISTINCT insert_seq) AS n_variants, sum(weight) AS n_reads,
+       sum(weight * (abs(shift5) + abs(shift3) + n_substitutions + length(addition) = 0)::INT) / n_reads
+           AS canonical_share,
+       sum(weight * (shift5 <> 0)::INT) / n_reads AS shift5_share,
+       sum(weight * (shift3 <> 0)::INT) / n_reads AS shift3_share,
+       sum(weight * n_substitutions) / n_reads AS substitution_share,
+       sum(weight * (addition <> '')::INT) / n_reads AS addition_share
+FROM ({TRIM_CDNA_READS_SQL}) JOIN ({ANNOTATE_ISOMIRS_SQL}) USING (insert_seq) GROUP BY mirna_id
+"""
+
 ALIGN_AND_TAG_READS_SQL = f"""
 WITH kept AS MATERIALIZED ({corrected(trimmed(LIBRARY_READS_SQL))}),
 hits AS MATERIALIZED (FROM ({best_matches("FROM kept")}) WHERE nh <= 50),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def cell_principal_components(
     out = output_dir(spark, out_dir, "cell_principal_components")
     profiles = Profiles(only_cells(*Inputs(spark, data_dir).called_counts()))
     axes = fit_axes(profiles, n_components)
-    variances = spark.createDataFrame(enumerate(axes.variances.tolist(), 1), "component int, variance double")
+    variances = spark.createDataFrame(pa.table({"component": np.arange(n_components) + 1, "variance": axes.variances}))
     explained = variances.withColumn("share", F.try_divide("variance", F.lit(axes.total_variance)))
     concurrently(
         spark,

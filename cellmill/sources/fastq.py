@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.functions.text import rest_from, upper_ascii
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.joins import shuffle_width
 from cellmill.protocol import UNDETERMINED
-from cellmill.sources.folders import read_text, with_folder_names, write_text
+from cellmill.sources.folders import read_text, save_text, with_folder_names, with_real_names, write_text
 from cellmill.sources.lines import read_lines
 
 # RUN/PROJECT/SAMPLE_S2_R1_001.fastq.gz, or the same without a project folder.
@@ -100,14 +100,12 @@ def write_fastq(
         F.struct(F.lit(segment).alias("segment"), fastq_record("_name", *pair).alias("value"))
         for segment, pair in segments.items()
     ]
-    (
+    lines = (
         named.repartitionByRange(shuffle_width(reads.sparkSession), *folders, "_name")
         .select(*folders, "_name", F.inline(F.array(*records)))
         .sortWithinPartitions(*folders, "segment", "_name")
-        .drop("_name")
-        .write.partitionBy(*folders, "segment")
-        .text(path, compression="gzip")
     )
+    save_text(lines.drop("_name"), path, [*folders, "segment"], "gzip")
 
 
 def count_written_fastq(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
@@ -119,7 +117,7 @@ def count_written_fastq(spark: SparkSession, path: str, folders: Sequence[str])
     keys = [*folders, "segment"]
     lines = read_text(spark, path, keys).withColumn("line_in_task", F.monotonically_increasing_id())
     bases = lines.where(F.col("line_in_task") % len(_RECORD_LINES) == _RECORD_LINES.index("bases"))
-    return bases.groupBy(*keys).agg(F.count("*").alias("n_records"), F.sum(F.length("line_text")).alias("n_bases"))
+    return with_real_names(_tally(bases.groupBy(*keys), "line_text"), folders)
 
 
 def write_cell_fastq(reads: DataFrame, path: str) -> None:
@@ -133,4 +131,8 @@ def count_cell_fastq(spark: SparkSession, path: str) -> DataFrame:
     lines = read_text(spark, path, ["sample_id"]).withColumn("line_no", F.monotonically_increasing_id() + 1)
     records = valid_records(assemble_records(lines, file="sample_id"))
     cells = records.groupBy("sample_id", rest_from(F.col("read_comment"), len(_CELL_COMMENT) + 1).alias("cb"))
-    return cells.agg(F.count("*").alias("n_records"), F.sum(F.length("seq")).alias("n_bases"))
+    return with_real_names(_tally(cells, "seq"), ["sample_id"])
+
+
+def _tally(records: GroupedData, bases: str) -> DataFrame:
+    return records.agg(F.count("*").alias("n_records"), F.sum(F.length(bases)).alias("n_bases"))

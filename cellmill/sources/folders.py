@@ -26,26 +26,9 @@ def with_real_names(df: DataFrame, folders: Sequence[str]) -> DataFrame:
     return df.withColumns({name: from_folder_name(F.col(name)) for name in folders})
 
 
-def gather(df: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together. Spark splits the large folders and merges the small ones."""
-    return df.hint("rebalance", *folders)
-
-
-def arrange(df: DataFrame, folders: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Lay rows out for writing: sorted across parts if there is an ``order``, otherwise just gathered."""
-    named = with_folder_names(df, folders)
-    if not folders:
-        return named.orderBy(*order) if order else named
-    if not order:
-        return gather(named, folders)
-    # A fixed width keeps Spark from handing thousands of small files to a single task.
-    keys = [*folders, *order]
-    return named.repartitionByRange(shuffle_width(df.sparkSession), *keys).sortWithinPartitions(*keys)
-
-
 def write_parquet(df: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[Column | str] = ()) -> None:
     """Write a Parquet table with one level of folders per ``folders`` column."""
-    arrange(df, folders, order).write.partitionBy(*folders).parquet(path)
+    _arrange(df, folders, order).write.partitionBy(*folders).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -63,16 +46,23 @@ def write_text(
     compression: str | None = None,
 ) -> None:
     """Write one ``line`` per row. Without ``folders`` and ``order``, the rows keep the order they have."""
-    lines = arrange(df, folders, order).select(*folders, line.alias("value"))
-    lines.write.partitionBy(*folders).text(path, compression=compression)
+    save_text(_arrange(df, folders, order, [line]), path, folders, compression)
+
+
+def save_text(lines: DataFrame, path: str, folders: Sequence[str], compression: str | None) -> None:
+    """Write lines that are already laid out. Beyond level 4, gzip takes far longer on bases and gains little."""
+    lines.write.option("zlib.compress.level", "FOUR").partitionBy(*folders).text(path, compression=compression)
 
 
 def read_text(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
-    """Read what ``write_text`` wrote as ``line_text``. Only a line feed ends a line."""
+    """Read what ``write_text`` wrote as ``line_text``. Only a line feed ends a line.
+
+    Lines are many, so the ``folders`` stay encoded; apply ``with_real_names`` to what is made of them.
+    """
     schema = ", ".join(f"{name} string" for name in ("line_text", *folders))
     lines = spark.read.schema(schema).text(path, lineSep="\n")
     # Without any file, Spark would look for the folder columns inside the text.
-    return with_real_names(lines if lines.inputFiles() else lines.limit(0), folders)
+    return lines if lines.inputFiles() else lines.limit(0)
 
 
 def write_delimited(
@@ -83,7 +73,25 @@ def write_delimited(
     order: Sequence[Column | str] = (),
 ) -> None:
     """Write a report as delimited text with a header, quoted the way spreadsheets expect."""
-    laid_out = arrange(df, folders, order) if folders or order else gather(df, ())
+    laid_out = _arrange(df, folders, order) if folders or order else df.hint("rebalance")
     laid_out.write.partitionBy(*folders).csv(
         path, sep=separator, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def _arrange(
+    df: DataFrame, folders: Sequence[str], order: Sequence[Column | str], content: Sequence[Column] = ()
+) -> DataFrame:
+    """The folder names and the ``content``, by default all other columns, laid out in the parts to be written."""
+    names = {f"_{name}_folder": to_folder_name(F.col(name)) for name in folders}
+    rows = df.withColumns(names)
+    if folders and order:
+        # A fixed width keeps Spark from handing thousands of small files to a single task.
+        rows = rows.repartitionByRange(shuffle_width(df.sparkSession), *names, *order).sortWithinPartitions(*names, *order)
+    elif folders:
+        # Spark splits the large folders over several tasks and merges the small ones.
+        rows = rows.hint("rebalance", *names)
+    elif order:
+        rows = rows.orderBy(*order)
+    labels = [F.col(name).alias(folder) for name, folder in zip(names, folders)]
+    return rows.select(*labels, *(content or [column for column in df.columns if column not in folders]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.ordering import close_gaps
-from cellmill.sources.folders import read_text
+from cellmill.sources.folders import read_text, with_real_names
 from cellmill.workspace import checkpoint
 
 
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_part_lines(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
     """The lines that ``write_text`` wrote, with ``line_no`` running through the parts of each folder."""
-    return _numbered(read_text(spark, path, folders), folders)
+    return with_real_names(_numbered(read_text(spark, path, folders), folders), folders)
 
 
 def _numbered(scan: DataFrame, file: Sequence[str]) -> DataFrame:

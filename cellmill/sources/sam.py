@@ -5,7 +5,6 @@ A record has the columns of the ``sam_alignments`` table. In SAM its sample is t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,16 +33,12 @@ TAGS = {
 }
 
 
-def write_sam(records: DataFrame, path: str, group_by: Sequence[str] = ()) -> None:
-    """Write SAM text per sample, with the records of a read together and null tags left out.
-
-    ``group_by`` names columns by which the reads are ordered first, such as the cell barcode.
-    """
-    order = [*group_by, "read_id", "hit_no"]
+def write_sam(records: DataFrame, path: str) -> None:
+    """Write stored records as SAM text per sample, with those of a read together and null tags left out."""
     header = F.concat(F.lit("@HD\tVN:1.6\tGO:query\n@RG\tID:"), escape_separators(F.col("sample_id")))
-    headers = records.select("sample_id").distinct().withColumn("line", header)
-    lines = records.select("sample_id", *order, _sam_line().alias("line")).unionByName(headers, True)
-    write_text(lines, path, F.col("line"), ["sample_id"], order)
+    with_headers = records.unionByName(records.select("sample_id").distinct(), allowMissingColumns=True)
+    line = F.when(F.col("read_id").isNull(), header).otherwise(_sam_line())
+    write_text(with_headers, path, line, ["sample_id"], ["read_id", "hit_no"])
 
 
 def read_sam(spark: SparkSession, paths: str | list[str]) -> DataFrame:

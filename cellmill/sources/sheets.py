@@ -95,13 +95,13 @@ def write_sample_sheets(sheets: DataFrame, path: str) -> None:
 
 
 def read_whitelist(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_whitelist`` over a plain or gzipped file."""
-    return parse_whitelist(spark.read.text(path).toDF("line_text"))
+    """The distinct barcodes of a plain or gzipped whitelist file."""
+    return parse_whitelist(spark.read.text(path).toDF("line_text")).distinct()
 
 
 def parse_whitelist(lines: DataFrame) -> DataFrame:
-    """The allowed cell barcodes as ``cb``, without padding, blank lines or repeats."""
-    return lines.select(strip_blanks(F.col("line_text")).alias("cb")).where(F.col("cb") != "").distinct()
+    """The allowed cell barcodes as ``cb``, without padding or blank lines. Repeats do no harm and stay."""
+    return lines.select(strip_blanks(F.col("line_text")).alias("cb")).where(F.col("cb") != "")
 
 
 def _row_in_sheet() -> Column:

@@ -33,6 +33,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes that
+    number has millions of digits and planning stalls, whereas a written table has its true size.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, None, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir``, or a new folder for ``job`` in the shared folder if the caller named none."""
     return out_dir or f"{shared_dir(spark).rstrip('/')}/cellmill/{job}-{uuid.uuid4().hex[:12]}"

@@ -44,6 +44,7 @@ SQL_OF_JOB = {
     demux.demultiplex_reads: demux_sql.DEMULTIPLEX_READS_SQL,
     demux.demux_stats: demux_sql.DEMUX_STATS_SQL,
     demux.top_unknown_indexes: demux_sql.TOP_UNKNOWN_INDEXES_SQL,
+    demux.index_hopping_report: demux_sql.INDEX_HOPPING_REPORT_SQL,
     demux.write_sample_fastq: demux_sql.WRITE_SAMPLE_FASTQ_SQL,
     reads.extract_barcodes: reads_sql.EXTRACT_BARCODES_SQL,
     reads.correct_barcodes: reads_sql.CORRECT_BARCODES_SQL,
@@ -59,6 +60,7 @@ SQL_OF_JOB = {
     mapping.unmapped_reads: mapping_sql.UNMAPPED_READS_SQL,
     mapping.alignment_stats: mapping_sql.ALIGNMENT_STATS_SQL,
     mapping.annotate_isomirs: mapping_sql.ANNOTATE_ISOMIRS_SQL,
+    mapping.isomir_type_profile: mapping_sql.ISOMIR_TYPE_PROFILE_SQL,
     mapping.align_and_tag_reads: mapping_sql.ALIGN_AND_TAG_READS_SQL,
     quantify.quantify_reads: quantify_sql.QUANTIFY_READS_SQL,
     quantify.quantify_fastq: quantify_sql.QUANTIFY_FASTQ_SQL,
@@ -104,6 +106,7 @@ SQL_OF_JOB = {
     catalogues.build_mirgenedb_gtf: catalogues_sql.BUILD_MIRGENEDB_GTF_SQL,
     catalogues.build_gencode_gtf: catalogues_sql.BUILD_GENCODE_GTF_SQL,
     catalogues.build_refseq_rrna_gtf: catalogues_sql.BUILD_REFSEQ_RRNA_GTF_SQL,
+    catalogues.refseq_contig_map: catalogues_sql.REFSEQ_CONTIG_MAP_SQL,
     catalogues.build_mature_mirna_gtf: catalogues_sql.BUILD_MATURE_MIRNA_GTF_SQL,
     catalogues.trna_fragment_genes: catalogues_sql.TRNA_FRAGMENT_GENES_SQL,
     catalogues.pirna_genes: catalogues_sql.PIRNA_GENES_SQL,

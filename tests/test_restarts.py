@@ -62,7 +62,8 @@ def test_demultiplexing_resumes_after_a_stop_and_picks_up_late_files(spark, awkw
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(basecalls, "write_parquet", stop_after(basecalls.write_parquet))
         basecalls.resume_demux(files, *settings, start_no=2)
-    assert basecalls.resume_demux(files, *settings, start_no=3)
+    assert basecalls.resume_demux(files, *settings, start_no=3, tiles_per_commit=3) == 4
+    assert len(Ledger(spark, store).commits()) == 3
     before = sorted(tmp_path.rglob("*"))
     assert not basecalls.resume_demux(files, *settings, start_no=4)
     assert sorted(tmp_path.rglob("*")) == before
