@@ -57,7 +57,8 @@ def gtf_attribute(tokens: Column, key: str) -> Column:
 def gtf_has_any(tokens: Column, key: str, values: Sequence[str]) -> Column:
     """Whether any occurrence of a key in ``gtf_tokens`` has one of the values."""
     text = F.array_join(tokens, "\t")
-    return reduce(or_, (text.contains(f"\n{key}\t{value}\t") for value in values), F.lit(False))
+    follows_key = reduce(or_, (text.contains(f"\n{key}\t{value}\t") for value in values), F.lit(False))
+    return F.arrays_overlap(tokens, F.lit(list(values))) & follows_key
 
 
 def gtf_pairs(tokens: Column) -> Column:

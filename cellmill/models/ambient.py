@@ -63,9 +63,9 @@ def _ambient_profile(molecules: DataFrame) -> DataFrame:
     return (
         molecules.groupBy("sample_id", "gene_id")
         .agg((ambient + PSEUDOCOUNT).alias("n"))
-        .withColumns({"share": share_within("n", ["sample_id"]), "top": F.max("n").over(Window.partitionBy("sample_id"))})
+        .withColumn("top", F.max("n").over(Window.partitionBy("sample_id")))
         .where(F.col("top") > PSEUDOCOUNT)
-        .select("sample_id", "gene_id", "share")
+        .select("sample_id", "gene_id", share_within("n", ["sample_id"]).alias("share"))
     )
 
 
@@ -92,7 +92,11 @@ def _with_p_values(candidates: DataFrame, profile: DataFrame, n_simulations: int
 def _count_up_to(sorted_fits: Column, limit: Column) -> Column:
     """How many of one task's simulated fits are at most ``limit``, by binary search."""
     steps = F.lit([2**power for power in reversed(range(_SIMULATIONS_PER_TASK.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(sorted_fits, n + step - 1) <= limit, n + step).otherwise(n))
+
+    def advance(n: Column, step: Column) -> Column:
+        return F.when(F.get(sorted_fits, n + step - 1) <= limit, n + step).otherwise(n)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _with_q_values(tested: DataFrame) -> DataFrame:

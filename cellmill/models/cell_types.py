@@ -30,7 +30,12 @@ class CellTypeModel:
         n_molecules = F.sum("n_molecules").alias("n_molecules")
         types = training.groupBy("cell_type").agg(F.count_distinct(*CELL).alias("n_cells"), n_molecules)
         by_type = F.map_from_entries(F.collect_list(F.struct("cell_type", "n_molecules")))
-        genes = training.groupBy("gene_id", "cell_type").agg(n_molecules).groupBy("gene_id").agg(by_type.alias("by_type"))
+        genes = (
+            training.groupBy("gene_id", "cell_type")
+            .agg(n_molecules)
+            .groupBy("gene_id")
+            .agg(by_type.alias("by_type"))
+        )
         return cls(types, genes)
 
     @classmethod
@@ -57,11 +62,9 @@ class CellTypeModel:
             return counts.select(*CELL).distinct().withColumns(unknown)
 
         pseudocounts = smoothing * self.genes.count()
-        log_shares = [
-            F.log((F.coalesce(F.col("by_type")[kind.cell_type], F.lit(0)) + smoothing) / (kind.n_molecules + pseudocounts))
-            for kind in types
-        ]
-        evidence = lookup(counts, self.genes.select("gene_id", F.array(*log_shares).alias("log_shares")), ["gene_id"])
+        seen = [F.coalesce(F.col("by_type")[kind.cell_type], F.lit(0)) + smoothing for kind in types]
+        log_shares = F.array(*(F.log(n / (kind.n_molecules + pseudocounts)) for n, kind in zip(seen, types)))
+        evidence = lookup(counts, self.genes.select("gene_id", log_shares.alias("log_shares")), ["gene_id"])
         scores = [
             F.coalesce(F.sum(F.col("n_molecules") * F.get("log_shares", index)), F.lit(0.0)) + math.log(kind.n_cells)
             for index, kind in enumerate(types)

@@ -76,7 +76,8 @@ class Profiles:
         """Up to ``n_profiles`` different profiles, picked by hash so that row order plays no role."""
         distinct = self.cells.select("genes", "values").distinct()
         drawn = distinct.orderBy(F.xxhash64(F.lit(seed), "genes", "values")).limit(n_profiles).toArrow()
-        return np.vstack([np.empty((0, self.n_genes)), *(c for _, c in _dense_chunks(drawn.to_batches(), self.n_genes))])
+        chunks = [chunk for _, chunk in _dense_chunks(drawn.to_batches(), self.n_genes)]
+        return np.vstack(chunks) if chunks else np.empty((0, self.n_genes))
 
     def per_gene(self, **columns: np.ndarray) -> DataFrame:
         """Parts of a model as a table by ``gene_id``; a matrix becomes an array column."""

@@ -152,7 +152,8 @@ def _query_seeds(inserts: DataFrame, gaps: list[range]) -> DataFrame:
 
 def _windows(genome: DataFrame, window_length: int) -> DataFrame:
     """Every position, with the ``window`` of bases that the longest insert would cover from there."""
-    tiles = genome_tiles(genome, window_length - 1).repartition(shuffle_width(genome.sparkSession), "seqname", "tile_no")
+    n_tasks = shuffle_width(genome.sparkSession)
+    tiles = genome_tiles(genome, window_length - 1).repartition(n_tasks, "seqname", "tile_no")
     offsets = F.sequence(F.lit(1), F.least(F.length("bases"), F.lit(TILE_LENGTH)))
     return tiles.withColumn("offset", F.explode(offsets)).select(
         "seqname",

@@ -41,12 +41,12 @@ def host_genes(annotation: DataFrame) -> DataFrame:
     Long genes and exons are looked up in the same join; an exon only marks its gene's pairs ``in_exon``.
     """
     is_small, kind = is_small_biotype(F.col("gene_biotype")), F.col("feature_type")
-    host_gene_id = F.col("gene_id").alias("host_gene_id")
     small = annotation.where((kind == "gene") & is_small).selectExpr(
         *INTERVAL, "sort_no as small_no", "gene_id as small_gene_id", "gene_biotype as small_biotype"
     )
-    hosts = annotation.where((kind == "gene") & ~is_small).select(*INTERVAL, host_gene_id, F.col("sort_no").alias("host_no"))
-    exons = annotation.where((kind == "exon") & F.col("gene_id").isNotNull()).select(*INTERVAL, host_gene_id).distinct()
+    others = annotation.withColumnsRenamed({"sort_no": "host_no", "gene_id": "host_gene_id"})
+    hosts = others.where((kind == "gene") & ~is_small).select(*INTERVAL, "host_gene_id", "host_no")
+    exons = others.where(kind == "exon").select(*INTERVAL, "host_gene_id").distinct()
     host_exons = exons.join(hosts, "host_gene_id", "left_semi")
 
     in_exon = F.bool_or(F.col("host_no").isNull()).over(Window.partitionBy("small_no", "host_gene_id"))
@@ -66,8 +66,9 @@ def faulty_genes(annotation: DataFrame) -> DataFrame:
     """
     track = ["gene_id", "seqname", "strand"]
     is_part = F.col("is_part")
-    places = annotation.groupBy(*track, "start_pos", "end_pos", (F.col("feature_type") != "gene").alias("is_part")).count()
-    swept = running(checkpoint(places), track, ["start_pos", "is_part"], maxima={"reach": F.when(~is_part, F.col("end_pos"))})
+    flagged = annotation.withColumn("is_part", F.col("feature_type") != "gene")
+    places = checkpoint(flagged.groupBy(*track, "start_pos", "end_pos", is_part).count())
+    swept = running(places, track, ["start_pos", "is_part"], maxima={"reach": F.when(~is_part, F.col("end_pos"))})
     is_stray = is_part & ~F.coalesce(F.col("reach") >= F.col("end_pos"), F.lit(False))
     kinds = {"n_gene_rows": ~is_part, "n_child_rows": is_part, "n_stray_rows": is_stray}
     return (
@@ -96,8 +97,7 @@ def closest_partners(features: DataFrame, others: DataFrame) -> DataFrame:
         (F.col("other_end") - F.col("end_pos")).alias("end_shift"),
     )
     best = overlap_join(features, places).groupBy("line_no").agg(F.min(candidate).alias("best"))
-    agreement = F.expr(
-        "case when partner_line_no is null then 'absent' when start_shift = 0 and end_shift = 0 then 'same' else 'shifted' end"
-    )
+    is_same = F.expr("start_shift = 0 and end_shift = 0")
+    agreement = F.when(is_same, "same").when(~is_same, "shifted").otherwise("absent")
     paired = features.join(best, "line_no", "left").select(*features.columns, "best.*").drop("rank")
     return paired.withColumn("agreement", agreement)

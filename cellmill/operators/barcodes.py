@@ -58,7 +58,9 @@ def find_corrections(reads: DataFrame, whitelist: DataFrame, library: Sequence[s
     found = (
         candidates.where(mismatches_up_to_one(F.col("cr"), F.col("cb")) >= 0)
         .groupBy(*library, "cr")
-        .agg(F.bool_or(F.col("cr") == F.col("cb")).alias("is_exact"), F.min("cb").alias("cb"), F.max("cb").alias("last"))
+        .agg(
+            F.bool_or(F.col("cr") == F.col("cb")).alias("is_exact"), F.min("cb").alias("cb"), F.max("cb").alias("last")
+        )
     )
     is_exact, is_clear = F.col("is_exact"), F.col("cb") == F.col("last")
     corrections = found.select(

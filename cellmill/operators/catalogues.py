@@ -22,7 +22,15 @@ from cellmill.sources.features import FIXED_FIELDS
 from cellmill.workspace import checkpoint
 
 LEVELS = ("gene", "transcript", "exon")
-ID_COLUMNS = ("gene_id", "gene_name", "gene_biotype", "transcript_id", "transcript_name", "transcript_biotype", "exon_id")
+ID_COLUMNS = (
+    "gene_id",
+    "gene_name",
+    "gene_biotype",
+    "transcript_id",
+    "transcript_name",
+    "transcript_biotype",
+    "exon_id",
+)
 
 # The source names under which the reshaped catalogues appear.
 MIRBASE_SOURCE = "mirbase_v22.1"
@@ -163,7 +171,9 @@ def gencode_genes(
 ) -> DataFrame:
     """The general catalogue in the common schema. Each line is judged alone, and by every one of its tags."""
     attributes = F.col("attributes")
-    rows = features.withColumns({name: gtf_attribute(attributes, name.replace("_biotype", "_type")) for name in ID_COLUMNS})
+    rows = features.withColumns(
+        {name: gtf_attribute(attributes, name.replace("_biotype", "_type")) for name in ID_COLUMNS}
+    )
     is_wanted = F.col("gene_biotype").isNull() | ~F.col("gene_biotype").isin(*excluded_biotypes)
     return _as_annotation(rows.where(is_wanted & ~gtf_has_any(attributes, "tag", excluded_tags)))
 

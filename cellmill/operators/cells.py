@@ -33,7 +33,8 @@ def threshold_cells(totals: DataFrame, calling: CellCalling = CellCalling()) ->
     rank = F.row_number().over(Window.partitionBy("sample_id").orderBy(F.desc("n_umis")))
     best = totals.withColumn("rank", rank).where(F.col("rank") <= calling.trusted_rank)
     min_umis = F.greatest(F.round(F.min("n_umis") / calling.ratio).cast("long"), F.lit(1))
-    called = join_summary(totals, best.groupBy("sample_id").agg(min_umis.alias("min_umis")), ["sample_id"], spread_by="cb")
+    thresholds = best.groupBy("sample_id").agg(min_umis.alias("min_umis"))
+    called = join_summary(totals, thresholds, ["sample_id"], spread_by="cb")
     return called.withColumn("is_cell", F.col("n_umis") >= F.col("min_umis"))
 
 

@@ -45,7 +45,8 @@ def count_unique(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
 
 def resolve_multi_gene(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
     """One molecule per cell and UMI whose reads all fit several genes, with the genes they agree on."""
-    molecules = with_costly_columns(_gene_sets_per_umi(reads, cell).where("size(sole_genes) = 0"), gene_ids=_agreed_genes())
+    never_unique = _gene_sets_per_umi(reads, cell).where(F.size("sole_genes") == 0)
+    molecules = with_costly_columns(never_unique, gene_ids=_agreed_genes())
     return molecules.where(F.size("gene_ids") > 0).select(*cell, "ur", "gene_ids", "n_reads")
 
 
@@ -128,9 +129,13 @@ def _with_weighted_shares(rows: DataFrame, cell: Sequence[str], modes: Sequence[
         shares = solved.select(*cell, F.inline(F.arrays_zip("member", "EM"))).select(*cell, "member.*", "EM")
 
     def in_proportion_to(weight: str) -> Column:
-        return F.try_divide(F.col("n_molecules") * F.col(weight), F.sum(weight).over(Window.partitionBy(*cell, "set_id")))
+        set_weight = F.sum(weight).over(Window.partitionBy(*cell, "set_id"))
+        return F.try_divide(F.col("n_molecules") * F.col(weight), set_weight)
 
-    once = {"PropUnique": F.coalesce(in_proportion_to("gene_unique"), "Uniform"), "Rescue": in_proportion_to("gene_uniform")}
+    once = {
+        "PropUnique": F.coalesce(in_proportion_to("gene_unique"), "Uniform"),
+        "Rescue": in_proportion_to("gene_uniform"),
+    }
     return shares.withColumns(once).unionByName(weighted.where(F.col("set_id").isNull()), allowMissingColumns=True)
 
 

@@ -22,7 +22,8 @@ READ_SEGMENTS = {"R1": ("r1", "r1_qual"), "R2": ("r2", "r2_qual"), "R3": ("r3",
 
 def accepted_sheets(manifest: DataFrame, runs: DataFrame) -> DataFrame:
     """The ``samples`` and ``barcode_mismatches`` of each run whose sheet passes validation, stored."""
-    return checkpoint(check_sheets(manifest, runs).where("status = 'ok'").select("run_id", "barcode_mismatches", "samples"))
+    accepted = check_sheets(manifest, runs).where("status = 'ok'")
+    return checkpoint(accepted.select("run_id", "barcode_mismatches", "samples"))
 
 
 def demultiplex(reads: DataFrame, sheets: DataFrame, keep_other_runs: bool = False) -> DataFrame:
@@ -37,7 +38,9 @@ def demultiplex(reads: DataFrame, sheets: DataFrame, keep_other_runs: bool = Fal
     """
     sizes = measure(sheets, longest=F.expr("coalesce(max(length(samples[0].index_seq)), 0)"))
     variants = broadcast_if_small(_index_variants(sheets), 4 * sizes.n_bytes * (4 * sizes.longest + 1))
-    run_sheets = sheets.selectExpr("run_id", "barcode_mismatches as _allowed", "if(barcode_mismatches > 1, samples, null) as _rows")
+    run_sheets = sheets.selectExpr(
+        "run_id", "barcode_mismatches as _allowed", "if(barcode_mismatches > 1, samples, null) as _rows"
+    )
 
     def compared(row: Column) -> Column:
         return _match(row["project_id"], row["sample_id"], hamming(row["index_seq"], F.col("i1")))

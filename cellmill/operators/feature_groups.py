@@ -54,7 +54,10 @@ def group_genes(gene_sets: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     of_group = Window.partitionBy("component")
     return _with_component(totals.table, families).select(
-        *FEATURE, "n_reads", F.min("gene_id").over(of_group).alias("group_id"), F.count("*").over(of_group).alias("n_genes")
+        *FEATURE,
+        "n_reads",
+        F.min("gene_id").over(of_group).alias("group_id"),
+        F.count("*").over(of_group).alias("n_genes"),
     )
 
 

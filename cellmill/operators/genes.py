@@ -31,7 +31,9 @@ def gene_property(annotation: DataFrame, column: str) -> DataFrame:
 
 def mature_mirnas(annotation: DataFrame) -> DataFrame:
     """The annotation's rows for mature miRNAs that have an id."""
-    return annotation.where("feature_type = 'transcript' and transcript_biotype = 'miRNA' and transcript_id is not null")
+    return annotation.where(
+        "feature_type = 'transcript' and transcript_biotype = 'miRNA' and transcript_id is not null"
+    )
 
 
 def pad_intervals(intervals: DataFrame, padding: int = MATURE_PADDING) -> DataFrame:
@@ -101,7 +103,11 @@ def assign_by_priority(
 
 def weighted_genes(reads: DataFrame) -> DataFrame:
     """One row per read and ``gene_id``, with an equal share of the read as ``weight``."""
-    return reads.withColumn("weight", 1 / F.size("gene_ids")).withColumn("gene_id", F.explode("gene_ids")).drop("gene_ids")
+    return (
+        reads.withColumn("weight", 1 / F.size("gene_ids"))
+        .withColumn("gene_id", F.explode("gene_ids"))
+        .drop("gene_ids")
+    )
 
 
 def _first_tags() -> Column:

@@ -40,7 +40,8 @@ def fetch_bases(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
     inside = stretches.join(lengths, "seqname").where(F.col("start_pos") <= F.col("_length"))
     tiled = inside.withColumn("tile_no", F.explode(_tile_numbers(F.col("start_pos"), F.least("end_pos", "_length"))))
     tile_start = F.col("tile_no") * TILE_LENGTH + 1
-    part = _slice("bases", tile_start, F.greatest("start_pos", tile_start), F.least("end_pos", tile_start + TILE_LENGTH))
+    first, last = F.greatest("start_pos", tile_start), F.least("end_pos", tile_start + (TILE_LENGTH - 1))
+    part = _slice("bases", tile_start, first, last)
     return (
         tiled.join(genome_tiles(pieces), ["seqname", "tile_no"])
         .groupBy(*stretches.columns)

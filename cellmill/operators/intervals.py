@@ -139,11 +139,12 @@ def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Co
     right_grids = {own: [own, *(-bits for bits in left_homes if bits > own)] for own in _GRID_BITS}
 
     probes = left.selectExpr("*", f"posexplode({_by_home(snug_home, left_grids)}) as (_grid_no, _grid)")
-    index = right.withColumn("_other_grid", F.expr(f"explode({_by_home(right_home, right_grids)})")).withColumn(
-        "_bin",
-        F.expr("explode(sequence(shiftright(start_pos, abs(_other_grid)) - 1, shiftright(end_pos, abs(_other_grid))))"),
+    bins = "sequence(shiftright(start_pos, abs(_other_grid)) - 1, shiftright(end_pos, abs(_other_grid)))"
+    index = (
+        right.selectExpr("*", f"explode({_by_home(right_home, right_grids)}) as _other_grid")
+        .selectExpr("*", f"explode({bins}) as _bin")
+        .withColumnsRenamed(dict(zip(INTERVAL, ("_other_seqname", "other_start", "other_end", "_other_strand"))))
     )
-    index = index.withColumnsRenamed(dict(zip(INTERVAL, ("_other_seqname", "other_start", "other_end", "_other_strand"))))
     overlaps = F.expr(
         """seqname = _other_seqname and _grid = _other_grid and shiftright(start_pos, abs(_grid)) = _bin
         and start_pos <= other_end and other_start <= end_pos and coalesce(strand = _other_strand, true)"""

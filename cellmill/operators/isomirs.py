@@ -40,7 +40,11 @@ def build_templates(annotation: DataFrame, genome: DataFrame) -> LookupTable:
         )
     )
     shifts = F.lit(list(range(-MAX_SHIFT, MAX_SHIFT + 1)))
-    shifted = fetch_bases(matures, genome).withColumn("shift5", F.explode(shifts)).withColumn("shift3", F.explode(shifts))
+    shifted = (
+        fetch_bases(matures, genome)
+        .withColumn("shift5", F.explode(shifts))
+        .withColumn("shift3", F.explode(shifts))
+    )
 
     first = F.expr("mature_start + if(strand = '+', shift5, -shift3) - start_pos + 1")
     last = F.expr("mature_end + if(strand = '+', shift3, -shift5) - start_pos + 1")
@@ -82,7 +86,11 @@ def match_variants(inserts: DataFrame, templates: LookupTable) -> DataFrame:
 
 def count_variants(sequences: DataFrame, templates: LookupTable) -> DataFrame:
     """Turn stored ``n_molecules`` per cell and insert into ``n_isomir`` per variant and ``n_mirna`` per miRNA."""
-    weights = match_variants(sequences, templates).groupBy("insert_seq", "mirna_id").agg(F.sum("weight").alias("weight"))
+    weights = (
+        match_variants(sequences, templates)
+        .groupBy("insert_seq", "mirna_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
     counts = lookup(sequences, weights, ["insert_seq"], "inner").select(
         *CELL, "mirna_id", "insert_seq", (F.col("n_molecules") * F.col("weight")).alias("n_isomir")
     )
@@ -99,7 +107,9 @@ def variant_shares(inserts: DataFrame, templates: LookupTable) -> DataFrame:
         "addition": "addition != ''",
     }
     reads = F.col("n_reads") * F.col("weight")
-    shares = [(F.sum(reads * F.expr(has).cast("int")) / F.sum(reads)).alias(f"{kind}_share") for kind, has in kinds.items()]
+    shares = [
+        (F.sum(reads * F.expr(has).cast("int")) / F.sum(reads)).alias(f"{kind}_share") for kind, has in kinds.items()
+    ]
     matched = match_variants(inserts, templates).join(inserts, "insert_seq").groupBy("mirna_id")
     return matched.agg(F.count_distinct("insert_seq").alias("n_variants"), F.sum(reads).alias("n_reads"), *shares)
 

@@ -81,7 +81,9 @@ class LookupTable:
         return dealt.join(repeated.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join a table with one row per sample or other large group back to the groups' rows.
 
     Such a table is cheap to repeat, so every group is salted by the column ``spread_by`` and nothing has

@@ -11,7 +11,9 @@ from cellmill.operators.demux import READ_SEGMENTS, SAMPLE
 READ = (*SAMPLE, "read_name")
 
 _RECORD = "struct<file_path: string, record_no: bigint, seq: string, qual: string>"
-GATHERED_SCHEMA = ", ".join([*(f"{name} string" for name in READ), *(f"{name}_record {_RECORD}" for name in READ_SEGMENTS)])
+GATHERED_SCHEMA = ", ".join(
+    [*(f"{name} string" for name in READ), *(f"{name}_record {_RECORD}" for name in READ_SEGMENTS)]
+)
 
 
 def gather_segments(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

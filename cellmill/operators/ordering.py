@@ -61,7 +61,9 @@ def running(
 
 def fill_down(df: DataFrame, within: Sequence[str], order: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the latest non-null value at or before the row."""
-    stamped = {name: F.when(value.isNotNull(), F.struct(*order, value.alias("value"))) for name, value in values.items()}
+    stamped = {
+        name: F.when(value.isNotNull(), F.struct(*order, value.alias("value"))) for name, value in values.items()
+    }
     return running(df, within, order, maxima=stamped).withColumns({name: F.col(name)["value"] for name in values})
 
 

@@ -56,14 +56,17 @@ def index_collisions(manifest: DataFrame, runs: DataFrame) -> DataFrame:
 
     An index that is used in several rows appears as a pair with itself.
     """
-    indexes = _compare_indexes(manifest, runs)
-    repeated = indexes.where("n_equal_pairs > 0").selectExpr(
-        "run_id", "row_no", "index_seq", "row_no as other_row_no", "index_seq as other_index_seq", "n_equal_pairs as n_pairs"
-    )
-    close = indexes.withColumn("other", F.explode("close_indexes")).selectExpr(
-        "run_id", "row_no", "index_seq", "other.row_no", "other.index_seq", "n_rows * other.n_rows"
-    )
-    return repeated.union(close)
+    itself = F.struct("index_seq", "row_no", "n_rows")
+    partners = F.explode(F.array_append("close_indexes", itself)).alias("other")
+    pairs = _compare_indexes(manifest, runs).select("*", partners)
+    return pairs.selectExpr(
+        "run_id",
+        "row_no",
+        "index_seq",
+        "other.row_no as other_row_no",
+        "other.index_seq as other_index_seq",
+        "if(index_seq = other.index_seq, n_equal_pairs, n_rows * other.n_rows) as n_pairs",
+    ).where("n_pairs > 0")
 
 
 def check_sheets(manifest: DataFrame, runs: DataFrame) -> DataFrame:

@@ -54,7 +54,11 @@ def summarise_libraries(reads: DataFrame, counts: DataFrame, barcodes: DataFrame
         F.median(F.when(is_cell, F.col("n_genes"))).alias("median_genes"),
         (F.sum(F.when(is_cell, F.col("n_reads"))) / F.sum("n_reads")).alias("reads_in_cells_share"),
     )
-    of_genes = only_cells(counts, barcodes).groupBy("sample_id").agg(F.count_distinct("gene_id").alias("n_genes_detected"))
+    of_genes = (
+        only_cells(counts, barcodes)
+        .groupBy("sample_id")
+        .agg(F.count_distinct("gene_id").alias("n_genes_detected"))
+    )
     return (
         of_reads.join(of_barcodes, "sample_id", "left")
         .join(of_genes, "sample_id", "left")
@@ -100,5 +104,8 @@ def expected_yield(collapsed_umis: DataFrame) -> DataFrame:
         .count()
         .withColumn("depth_percent", F.explode(F.lit(list(DEPTH_PERCENTS))))
         .groupBy("sample_id", "depth_percent")
-        .agg((kept * F.sum(n * k)).alias("expected_reads"), F.sum(n * (1 - F.pow(1 - kept, k))).alias("expected_molecules"))
+        .agg(
+            (kept * F.sum(n * k)).alias("expected_reads"),
+            F.sum(n * (1 - F.pow(1 - kept, k))).alias("expected_molecules"),
+        )
     )

@@ -7,6 +7,7 @@ two run side by side, and the reads themselves just look up both results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,18 @@ from cellmill.protocol import Protocol
 from cellmill.workspace import concurrently
 
 
+class Targets(NamedTuple):
+    """What reads are matched against: the allowed barcodes, a stored ``parse_fasta`` genome, and its genes."""
+
+    whitelist: DataFrame
+    genome: DataFrame
+    annotation: DataFrame
+
+
 def tag_reads(
     reads: DataFrame,
     library: Sequence[str],
-    whitelist: DataFrame,
-    genome: DataFrame,
-    annotation: DataFrame,
+    targets: Targets,
     protocol: Protocol = Protocol(),
     keep_hits: bool = False,
 ) -> DataFrame:
@@ -37,21 +44,21 @@ def tag_reads(
     """
 
     def place_inserts() -> LookupTable:
-        hits = accepted(align_inserts(reads, genome, protocol.alignment), protocol.alignment)
-        inserts = overlap_join(hits, gene_spans(annotation), keep_unmatched=True).groupBy("insert_seq")
+        hits = accepted(align_inserts(reads, targets.genome, protocol.alignment), protocol.alignment)
+        inserts = overlap_join(hits, gene_spans(targets.annotation), keep_unmatched=True).groupBy("insert_seq")
         placed = inserts.agg(gene_set(), F.collect_set(F.struct(*HIT_COLUMNS)).alias("hits"))
         return LookupTable(placed if keep_hits else placed.drop("hits"), ["insert_seq"])
 
-    corrections, places = concurrently(reads.sparkSession, lambda: find_corrections(reads, whitelist, library), place_inserts)
+    corrections, places = concurrently(
+        reads.sparkSession, lambda: find_corrections(reads, targets.whitelist, library), place_inserts
+    )
     return places.join_to(apply_corrections(reads, corrections))
 
 
 def tag_alignments(
     reads: DataFrame,
     library: Sequence[str],
-    whitelist: DataFrame,
-    genome: DataFrame,
-    annotation: DataFrame,
+    targets: Targets,
     protocol: Protocol = Protocol(),
 ) -> DataFrame:
     """One row per hit of each read, or one with ``hi`` and ``nh`` 0 if it has none, all with the read's tags.
@@ -59,11 +66,11 @@ def tag_alignments(
     A read that fits a single gene gets its id ``gx`` and name ``gn``, and the corrected UMI ``ub``.
     """
     cell = [*library, "cb"]
-    tagged = tag_reads(reads, library, whitelist, genome, annotation, protocol, keep_hits=True)
+    tagged = tag_reads(reads, library, targets, protocol, keep_hits=True)
     umis = collapse(single_gene_umis(tagged.where(has_usable_tags(protocol.barcodes)), cell), [*cell, "gene_id"])
 
     with_gene = tagged.withColumn("gene_id", F.when(F.size("gene_ids") == 1, F.get("gene_ids", 0)))
-    named = lookup(with_gene, gene_property(annotation, "gene_name"), ["gene_id"])
+    named = lookup(with_gene, gene_property(targets.annotation, "gene_name"), ["gene_id"])
     return (
         lookup(named, umis.drop("n_reads"), [*cell, "gene_id", "ur"])
         .select("*", F.inline_outer("hits"))

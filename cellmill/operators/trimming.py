@@ -53,5 +53,7 @@ def length_profile(trimmed: DataFrame, rules: Trimming = Trimming()) -> DataFram
 
 def rank_inserts(trimmed: DataFrame) -> DataFrame:
     """The distinct inserts with their numbers of reads and runs, and their ``abundance_rank``."""
-    inserts = trimmed.groupBy("insert_seq").agg(F.count("*").alias("n_reads"), F.count_distinct("run_id").alias("n_runs"))
+    inserts = trimmed.groupBy("insert_seq").agg(
+        F.count("*").alias("n_reads"), F.count_distinct("run_id").alias("n_runs")
+    )
     return number_rows(inserts, "abundance_rank", [F.desc("n_reads"), "insert_seq"])

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.cells import CELL
 from cellmill.operators.genes import gene_spans
-from cellmill.operators.hits import SECONDARY_BIT, as_sequenced, best_hits, decode_records, has_flag, is_hit, passing_hits
+from cellmill.operators.hits import (
+    SECONDARY_BIT,
+    as_sequenced,
+    best_hits,
+    decode_records,
+    has_flag,
+    is_hit,
+    passing_hits,
+)
 from cellmill.operators.intervals import INTERVAL, coverage, label_loci, overlap_anti
 from cellmill.operators.joins import LookupTable
 from cellmill.operators.umis import POSITION, deduplicate, read_positions
@@ -92,7 +100,9 @@ def dedup_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     molecules = checkpoint(deduplicate(positions))
     kept_records = records.distinct().join(molecules, "read_id", "left_semi")
     reads_in = positions.groupBy("sample_id").agg(F.count("*").alias("n_reads_in"))
-    reads_kept = molecules.groupBy("sample_id").agg(F.sum("n_reads").alias("n_usable"), F.count("*").alias("n_reads_kept"))
+    reads_kept = molecules.groupBy("sample_id").agg(
+        F.sum("n_reads").alias("n_usable"), F.count("*").alias("n_reads_kept")
+    )
     statistics = reads_in.join(reads_kept, "sample_id", "left").fillna(0)
     concurrently(
         spark,

@@ -31,7 +31,8 @@ def call_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Call barcodes cells from a tenth of their sample's robust top count, and write ``filtered`` matrices."""
     counts, barcodes = Inputs(spark, data_dir).called_counts()
     path = f"{output_dir(spark, out_dir, 'call_cells')}/filtered"
-    write_matrices(checkpoint(only_cells(counts, barcodes)), path, ["sample_id"], "gene_id", {MATRIX_FILE: "n_molecules"})
+    cell_counts = checkpoint(only_cells(counts, barcodes))
+    write_matrices(cell_counts, path, ["sample_id"], "gene_id", {MATRIX_FILE: "n_molecules"})
     return barcodes.select(*CELL, "n_umis", "min_umis", "is_cell")
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.barcodes import has_usable_tags
 from cellmill.operators.cells import CELL, threshold_cells
-from cellmill.operators.counting import MULTI_GENE_MODES, check_modes, count_matrix, resolve_multi_gene, single_gene_umis
+from cellmill.operators.counting import (
+    MULTI_GENE_MODES,
+    check_modes,
+    count_matrix,
+    resolve_multi_gene,
+    single_gene_umis,
+)
 from cellmill.operators.genes import assign_reads, gene_spans, mirna_spans, placements_of
 from cellmill.operators.hits import best_hits
 from cellmill.operators.umis import collapse
@@ -98,14 +104,18 @@ def quantify_alignments(
 
     unique = counts.where(F.col("n_unique") > 0)
     barcodes = threshold_cells(unique.groupBy(*CELL).agg(F.sum("n_unique").alias("n_umis"))).select(*CELL, "is_cell")
-    called = checkpoint(counts.join(barcodes, list(CELL), "left").fillna(False, ["is_cell"]))
     unique_file = {MATRIX_FILE: "n_unique"}
     all_files = unique_file | {f"matrix-{mode}.mtx": MULTI_GENE_MODES[mode] for mode in modes}
-    concurrently(
-        spark,
-        lambda: write_matrices(counts, f"{out}/raw", _SAMPLE, "gene_id", all_files),
-        lambda: write_matrices(called.where("is_cell and n_unique > 0"), f"{out}/filtered", _SAMPLE, "gene_id", unique_file),
-    )
+
+    def publish_raw() -> None:
+        write_matrices(counts, f"{out}/raw", _SAMPLE, "gene_id", all_files)
+
+    def call_and_publish_cells() -> DataFrame:
+        called = checkpoint(counts.join(barcodes, list(CELL), "left").fillna(False, ["is_cell"]))
+        write_matrices(called.where("is_cell and n_unique > 0"), f"{out}/filtered", _SAMPLE, "gene_id", unique_file)
+        return called
+
+    called, _ = concurrently(spark, call_and_publish_cells, publish_raw)
     return called.select(*CELL, "gene_id", "is_cell", *all_files.values())
 
 
@@ -127,7 +137,8 @@ def count_mirna_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
         return counts
 
     def publish_alignments() -> None:
-        kept = hits.select("read_id", "hit_no").join(reads.select("read_id", F.col("gene_ids").alias("mirna_ids")), "read_id")
+        mirnas = reads.select("read_id", F.col("gene_ids").alias("mirna_ids"))
+        kept = hits.select("read_id", "hit_no").join(mirnas, "read_id")
         write_parquet(records.distinct().join(kept, ["read_id", "hit_no"]), f"{out}/alignments", _SAMPLE)
 
     return concurrently(spark, publish_counts, publish_alignments)[0]

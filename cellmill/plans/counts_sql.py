@@ -50,7 +50,8 @@ FROM ({FIRST_RECORDS_SQL}) LEFT JOIN ({gene_sets(hits, "read_id", genes)}) USING
 
 def collapsed(reads: str, group: str, directional: bool = False) -> str:
     """Each group's distinct UMIs with ``ub``, from the transitive closure of their links."""
-    absorbs, ranking = ("a.n_reads >= 2 * b.n_reads - 1", "n_origin DESC, origin") if directional else ("true", "origin")
+    absorbs = "a.n_reads >= 2 * b.n_reads - 1" if directional else "true"
+    ranking = "n_origin DESC, origin" if directional else "origin"
     return f"""
 WITH RECURSIVE umis AS MATERIALIZED (SELECT {group}, ur, count(*) AS n_reads FROM ({reads}) GROUP BY ALL),
 arrows AS MATERIALIZED (

@@ -47,8 +47,10 @@ def pair_reads(lines: DataFrame, out: str) -> DataFrame:
         write_parquet(orphan_reads(reads), f"{out}/orphan_reads")
         return whole_reads(reads)
 
-    paired, _ = concurrently(lines.sparkSession, pair, lambda: write_parquet(broken_records(records), f"{out}/broken_records"))
-    return paired
+    def quarantine() -> None:
+        write_parquet(broken_records(records), f"{out}/broken_records")
+
+    return concurrently(lines.sparkSession, pair, quarantine)[0]
 
 
 def _delivered_records(lines: DataFrame) -> DataFrame:

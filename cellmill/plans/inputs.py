@@ -15,6 +15,7 @@ from cellmill.operators.demux import accepted_sheets, demultiplex, has_sample
 from cellmill.operators.genes import all_placements, assign_reads, gene_spans
 from cellmill.operators.isomirs import build_templates
 from cellmill.operators.joins import LookupTable
+from cellmill.operators.tagging import Targets
 from cellmill.sources.fasta import parse_fasta
 from cellmill.sources.features import parse_gtf
 from cellmill.sources.sheets import parse_whitelist
@@ -55,6 +56,10 @@ class Inputs:
         """The alignment targets as stored, positioned pieces."""
         return checkpoint(parse_fasta(self.table("genome_fasta")))
 
+    def targets(self) -> Targets:
+        """The whitelist, the genome and its annotation."""
+        return Targets(self.whitelist(), self.genome(), self.table("gene_annotation"))
+
     def isomir_templates(self) -> LookupTable:
         """The sequences that the annotated mature miRNAs have with their ends shifted."""
         return build_templates(self.table("gene_annotation"), self.genome())

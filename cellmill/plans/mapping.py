@@ -33,7 +33,8 @@ def align_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     trimmed = trim_and_filter(inputs.raw_reads()).select("read_id", "insert_seq")
     reads, genome = concurrently(spark, lambda: checkpoint(trimmed.distinct()), inputs.genome)
-    return lookup(reads, accepted(align_inserts(reads, genome)), ["insert_seq"], "inner").select("read_id", *HIT_COLUMNS)
+    hits = accepted(align_inserts(reads, genome))
+    return lookup(reads, hits, ["insert_seq"], "inner").select("read_id", *HIT_COLUMNS)
 
 
 def unmapped_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +74,11 @@ def isomir_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A shifted 5' end changes which genes a miRNA silences, and often means that the annotation is off.
     """
     inputs = Inputs(spark, data_dir)
-    inserts = trim_and_filter(inputs.raw_reads()).groupBy("insert_seq").agg(F.count_distinct("read_id").alias("n_reads"))
+    inserts = (
+        trim_and_filter(inputs.raw_reads())
+        .groupBy("insert_seq")
+        .agg(F.count_distinct("read_id").alias("n_reads"))
+    )
     return variant_shares(*concurrently(spark, lambda: checkpoint(inserts), inputs.isomir_templates))
 
 
@@ -89,8 +94,8 @@ def align_and_tag_reads(spark: SparkSession, data_dir: str, out_dir: str | None
         trimmed = trim_and_filter(inputs.library_reads(), qualities="r3_qual")
         return checkpoint(extract_tags(trimmed.select("read_id", *LIBRARY, *_BASES).distinct()))
 
-    reads, genome = concurrently(spark, trimmed_reads, inputs.genome)
-    rows = checkpoint(tag_alignments(reads, LIBRARY, inputs.whitelist(), genome, inputs.table("gene_annotation")))
+    reads, targets = concurrently(spark, trimmed_reads, inputs.targets)
+    rows = checkpoint(tag_alignments(reads, LIBRARY, targets))
     is_mapped = F.col("nh") > 0
     concurrently(
         spark,

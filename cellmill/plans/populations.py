@@ -46,8 +46,11 @@ def cluster_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None
     clustering = fit_clusters(profiles, n_clusters)
     by_number = np.argsort(clustering.numbers)
     sizes = F.lit(clustering.sizes[by_number].tolist()).cast("array<bigint>")
-    means = profiles.per_gene(means=clustering.means[by_number].T).select("gene_id", F.posexplode("means").alias("at", "mean"))
-    described = means.select((F.col("at") + 1).alias("cluster_no"), F.get(sizes, "at").alias("n_cells"), "gene_id", "mean")
+    described = (
+        profiles.per_gene(means=clustering.means[by_number].T)
+        .select("gene_id", F.posexplode("means").alias("index", "mean"))
+        .select((F.col("index") + 1).alias("cluster_no"), F.get(sizes, "index").alias("n_cells"), "gene_id", "mean")
+    )
     write_parquet(described, f"{output_dir(spark, out_dir, 'cluster_cells')}/cluster_profiles")
     return assign_clusters(profiles, clustering)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import accumulate
 from operator import and_
 
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.barcodes import barcode_read, extract_tags, has_usable_tags
 from cellmill.operators.counting import MULTI_GENE_MODES, check_modes, count_matrix
-from cellmill.operators.demux import LIBRARY, has_sample
-from cellmill.operators.joins import lookup
-from cellmill.operators.runs import with_defaults
-from cellmill.operators.tagging import tag_reads
+from cellmill.operators.demux import LIBRARY, demultiplex, has_sample
+from cellmill.operators.joins import broadcast_if_small
+from cellmill.operators.runs import check_sheets, with_defaults
+from cellmill.operators.tagging import Targets, tag_reads
 from cellmill.operators.trimming import is_long_enough, trim
 from cellmill.plans.basecalls import demux_module, load_demultiplexed
 from cellmill.plans.fastq import pair_reads
@@ -22,7 +21,7 @@ from cellmill.plans.inputs import Inputs
 from cellmill.plans.runs import dispatch_runs
 from cellmill.protocol import UNDETERMINED, Protocol
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
-from cellmill.sources.ledger import Ledger
+from cellmill.sources.ledger import Commit, Ledger
 from cellmill.sources.matrix import MATRIX_FILE, write_matrices
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -38,13 +37,24 @@ def quantify_reads(
     mode: str = "Uniform",
     protocol: Protocol = Protocol(),
 ) -> DataFrame:
-    """From multiplexed reads to molecules per library, cell and gene. ``quantify_module`` lists the output."""
+    """From multiplexed reads to molecules per library, cell and gene.
+
+    Writes what ``quantify_module`` writes, and the runs whose sheet failed validation as ``rejected_runs``.
+    """
+    check_modes([mode])
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_reads")
+    checked = check_sheets(inputs.table("sample_manifest"), inputs.table("sequencing_runs"))
+    sheets, targets = concurrently(spark, lambda: checkpoint(checked), inputs.targets)
 
-    def library_reads() -> DataFrame:
-        return inputs.library_reads().withColumnRenamed("r3", "cdna_seq").select("read_id", *_READ).distinct()
+    def quantify() -> DataFrame:
+        matched = demultiplex(inputs.raw_reads(), sheets.where("status = 'ok'")).where(has_sample())
+        reads = matched.withColumnRenamed("r3", "cdna_seq").select("read_id", *_READ).distinct()
+        return quantify_module(reads, targets, out, mode, protocol)
 
-    return quantify_module(library_reads, inputs, out, mode, protocol)
+    def report_rejected() -> None:
+        write_delimited(sheets.where("status != 'ok'").select("run_id", "status"), f"{out}/rejected_runs")
+
+    return concurrently(spark, quantify, report_rejected)[0]
 
 
 def quantify_fastq(
@@ -58,8 +68,10 @@ def quantify_fastq(
 
     Writes what ``pair_reads`` and ``quantify_module`` write.
     """
+    check_modes([mode])
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_fastq")
-    return quantify_module(lambda: _delivered_reads(inputs.table("fastq_lines"), out), inputs, out, mode, protocol)
+    reads, targets = concurrently(spark, lambda: _delivered_reads(inputs.table("fastq_lines"), out), inputs.targets)
+    return quantify_module(reads, targets, out, mode, protocol)
 
 
 def complete_run(
@@ -77,11 +89,12 @@ def complete_run(
     check_modes([mode])
     inputs, ledger = Inputs(spark, data_dir), Ledger(spark, output_dir(spark, out_dir, "complete_run"))
     runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
-    counted = ledger.commit_once(
-        "quantify",
-        lambda stage: quantify_module(lambda: _demux_stage(ledger, inputs, runs), inputs, stage.path, mode, protocol),
-    )
-    return load_counts(spark, counted.path)
+
+    def quantify(stage: Commit) -> None:
+        reads, targets = concurrently(spark, lambda: _demux_stage(ledger, inputs, runs), inputs.targets)
+        quantify_module(reads, targets, stage.path, mode, protocol)
+
+    return load_counts(spark, ledger.commit_once("quantify", quantify).path)
 
 
 def launch_runs(
@@ -102,22 +115,21 @@ def launch_runs(
     decisions = checkpoint(dispatch_runs(spark, data_dir))
 
     def granted(rows: DataFrame, condition: str) -> DataFrame:
-        return lookup(rows, decisions.where(condition).select("run_id"), ["run_id"], "left_semi")
+        return rows.join(broadcast_if_small(decisions.where(condition).select("run_id")), "run_id", "left_semi")
 
-    def reads_to_count(out: str) -> DataFrame:
+    def quantify(stage: Commit) -> None:
         lines = inputs.table("fastq_lines").withColumn("run_id", F.substring_index("file_path", "/", 1))
-        demultiplexed, delivered = concurrently(
+        demultiplexed, delivered, targets = concurrently(
             spark,
             lambda: _demux_stage(ledger, inputs, granted(inputs.table("sequencing_runs"), "do_demux")),
-            lambda: _delivered_reads(granted(lines, "do_quantify and not do_demux"), out),
+            lambda: _delivered_reads(granted(lines, "do_quantify and not do_demux"), stage.path),
+            inputs.targets,
         )
-        return granted(demultiplexed, "do_quantify").unionByName(delivered)
+        reads = granted(demultiplexed, "do_quantify").unionByName(delivered)
+        quantify_module(reads, targets, stage.path, mode, protocol)
 
-    counted = ledger.commit_once(
-        "quantify", lambda stage: quantify_module(lambda: reads_to_count(stage.path), inputs, stage.path, mode, protocol)
-    )
     yields = (
-        load_counts(spark, counted.path)
+        load_counts(spark, ledger.commit_once("quantify", quantify).path)
         .groupBy(*LIBRARY, "cb")
         .agg(F.round(F.sum("n_total")).cast("long").alias("n_molecules"))
         .groupBy("run_id")
@@ -132,21 +144,19 @@ def launch_runs(
 
 
 def quantify_module(
-    get_reads: Callable[[], DataFrame],
-    inputs: Inputs,
+    reads: DataFrame,
+    targets: Targets,
     out: str,
     mode: str = "Uniform",
     protocol: Protocol = Protocol(),
 ) -> DataFrame:
     """Trim, correct barcodes, align, assign genes and count. ``mode`` says how multi-gene molecules count.
 
-    ``get_reads`` gives one row per read with its library, ``bc_seq`` and ``cdna_seq``, and runs while the
-    genome is loaded. Writes the table ``counts``, each library's ``matrices``, and ``stage_counts``.
+    ``reads`` has one row per read with its library, ``bc_seq`` and ``cdna_seq``. Writes the table
+    ``counts``, each library's ``matrices``, and the reads left after each step as ``stage_counts``.
     """
-    check_modes([mode])
-    spark = inputs.spark
-    reads, genome = concurrently(spark, lambda: checkpoint(_distinct_reads(get_reads(), protocol)), inputs.genome)
-    tagged = tag_reads(reads, LIBRARY, inputs.whitelist(), genome, inputs.table("gene_annotation"), protocol)
+    spark = reads.sparkSession
+    tagged = tag_reads(checkpoint(_distinct_reads(reads, protocol)), LIBRARY, targets, protocol)
 
     def publish_counts() -> None:
         counts = count_matrix(tagged.where(has_usable_tags(protocol.barcodes)), [*LIBRARY, "cb"], [mode])

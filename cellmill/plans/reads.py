@@ -70,7 +70,8 @@ def approx_frequent_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_barcode_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the reads per raw barcode in each run, a preview of its rank curve."""
-    return depth_percentiles(extract_tags(Inputs(spark, data_dir).raw_reads()).select("read_id", "run_id", "cr").distinct())
+    reads = extract_tags(Inputs(spark, data_dir).raw_reads())
+    return depth_percentiles(reads.select("read_id", "run_id", "cr").distinct())
 
 
 def _corrected_reads(inputs: Inputs) -> DataFrame:

@@ -19,7 +19,8 @@ from cellmill.workspace import checkpoint, concurrently, output_dir
 def feature_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each sample's reads that are unmapped or have no, one or several genes, as ``feature_stats``."""
     statistics = checkpoint(outcome_statistics(Inputs(spark, data_dir).assigned_reads()))
-    write_delimited(statistics, f"{output_dir(spark, out_dir, 'feature_stats')}/feature_stats", order=["sample_id", "outcome"])
+    path = f"{output_dir(spark, out_dir, 'feature_stats')}/feature_stats"
+    write_delimited(statistics, path, order=["sample_id", "outcome"])
     return statistics
 
 

@@ -18,6 +18,7 @@ def dispatch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A rejected run gets none and does not hold up the others. ``launch_runs`` acts on this decision.
     """
     inputs = Inputs(spark, data_dir)
+    # A run's id may itself hold a slash, so every leading part of a path can name a run.
     folders = F.expr("transform(sequence(1, size(split(file_path, '/')) - 1), n -> substring_index(file_path, '/', n))")
     files = inputs.table("fastq_lines").select("file_path").distinct().where(F.col("file_path").contains("/"))
     with_data = (

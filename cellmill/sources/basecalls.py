@@ -122,7 +122,7 @@ def decode_clusters(files: DataFrame, runs: DataFrame, clusters_per_block: int =
         .where(F.size("cycles") == F.col("n_cycles") + 1)
         .select(*TILE, (block_no.cast("long") * clusters_per_block + 1).alias("first_cluster"), "cycles.calls")
     )
-    schema = "run_id string, lane int, tile bigint, cluster_no bigint, bases string, qualities string"
+    schema = "run_id string, lane int, tile bigint, cluster_no bigint, bases binary, qualities binary"
     return split_segments(blocks.mapInArrow(_transpose_blocks, schema), layouts)
 
 
@@ -130,8 +130,8 @@ def split_segments(clusters: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut ``bases`` and ``qualities`` into the four segments by the lengths of the cluster's run."""
     columns, start = {}, F.lit(1)
     for segment, length in zip(SEGMENTS, map(F.col, _SEGMENT_LENGTHS)):
-        columns[segment] = F.substring("bases", start, length)
-        columns[f"{segment}_qual"] = F.substring("qualities", start, length)
+        columns[segment] = F.substring("bases", start, length).cast("string")
+        columns[f"{segment}_qual"] = F.substring("qualities", start, length).cast("string")
         start += length
     cut = clusters.join(runs.select("run_id", *_SEGMENT_LENGTHS), "run_id").withColumns(columns)
     return cut.drop("bases", "qualities", *_SEGMENT_LENGTHS)

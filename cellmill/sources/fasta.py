@@ -25,7 +25,8 @@ def parse_fasta(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     is_header = text.startswith(">")
     stripped = lines.select("line_no", strip_blanks(F.col("line_text")).alias("text")).where(text != "")
-    named = fill_down(stripped, [], ["line_no"], {"seqname": F.when(is_header, F.regexp_extract(text, ">([^ \t]*)", 1))})
+    header_name = F.when(is_header, F.regexp_extract(text, ">([^ \t]*)", 1))
+    named = fill_down(stripped, [], ["line_no"], {"seqname": header_name})
     pieces = named.where(~is_header & F.col("seqname").isNotNull())
     placed = running(checkpoint(pieces), ["seqname"], ["line_no"], sums={"end_pos": F.length(text)})
     start_pos = F.col("end_pos") - F.length(text) + 1

@@ -76,9 +76,8 @@ def broken_lines(lines: DataFrame) -> DataFrame:
 def gtf_line() -> Column:
     """An annotation row as a GTF line. Null fields become ``.`` and null attributes are left out."""
     fields = [F.coalesce(F.col(name).cast("string"), F.lit(".")) for name in FIXED_FIELDS]
-    attributes = [
-        F.concat(F.lit(f'{name} "'), name, F.lit('"' if name == GTF_ATTRIBUTES[-1] else '";')) for name in GTF_ATTRIBUTES
-    ]
+    endings = dict.fromkeys(GTF_ATTRIBUTES, '";') | {"exon_id": '"'}
+    attributes = [F.concat(F.lit(f'{name} "'), name, F.lit(ending)) for name, ending in endings.items()]
     return F.concat_ws("\t", *fields, F.concat_ws(" ", *attributes))
 
 

@@ -87,7 +87,8 @@ def _arrange(
     rows = df.withColumns(names)
     if folders and order:
         # A fixed width keeps Spark from handing thousands of small files to a single task.
-        rows = rows.repartitionByRange(shuffle_width(df.sparkSession), *names, *order).sortWithinPartitions(*names, *order)
+        keys = [*names, *order]
+        rows = rows.repartitionByRange(shuffle_width(df.sparkSession), *keys).sortWithinPartitions(*keys)
     elif folders:
         # Spark splits the large folders over several tasks and merges the small ones.
         rows = rows.hint("rebalance", *names)

@@ -41,7 +41,8 @@ class Ledger:
         """The finished changes. Folders that a stopped job left behind are not among them."""
         if not self._file_system.exists(self._markers):
             return []
-        return sorted(self._commit(marker.getPath().getName()) for marker in self._file_system.listStatus(self._markers))
+        markers = self._file_system.listStatus(self._markers)
+        return sorted(self._commit(marker.getPath().getName()) for marker in markers)
 
     def find(self, label: str) -> Commit | None:
         """The finished change with this label, if there is one."""

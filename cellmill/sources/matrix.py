@@ -60,8 +60,9 @@ def write_matrices(
         return F.when(F.col(column) != 0, F.concat_ws(" ", "row", "place", column))
 
     headers = placed.groupBy(*library).agg(*(header(column).alias(column) for column in values.values()))
+    entries = _per_file({name: entry(column) for name, column in values.items()}, "line")
     lines = (
-        placed.select(*library, "place", "row", _per_file({name: entry(column) for name, column in values.items()}, "line"))
+        placed.select(*library, "place", "row", entries)
         .where(F.col("line").isNotNull())
         .unionByName(headers.select(*library, _per_file(values, "line")), allowMissingColumns=True)
         .unionByName(lists.table.withColumn("line", escape_separators(F.col("label"))).drop("label"), True)
@@ -82,16 +83,12 @@ def read_matrices(
     """
     lines = read_part_lines(spark, f"{path}/libraries", [*library, "file"])
 
-    def read_list(source: DataFrame, owner: Sequence[str], file: str, number: str, label: str) -> LookupTable:
-        labels = [F.col("line_no").alias(number), percent_decode(F.col("line_text")).alias(label)]
-        return LookupTable(source.where(F.col("file") == file).select(*owner, *labels), [*owner, number])
-
     def read_features() -> LookupTable:
-        source, owner = (read_part_lines(spark, f"{path}/shared", ["file"]), []) if shared_features else (lines, library)
-        return read_list(source, owner, FEATURES_FILE, "feature_no", "feature")
+        source = read_part_lines(spark, f"{path}/shared", ["file"]) if shared_features else lines
+        return _read_list(source, FEATURES_FILE, "feature_no", "feature")
 
     features, barcodes = concurrently(
-        spark, read_features, lambda: read_list(lines, library, BARCODES_FILE, "barcode_no", "cb")
+        spark, read_features, lambda: _read_list(lines, BARCODES_FILE, "barcode_no", "cb")
     )
     numbers = F.split("line_text", " ")
     entries = lines.where((F.col("file") == name) & (F.col("line_no") > _HEADER_LINES)).select(
@@ -106,7 +103,8 @@ def read_matrices(
 def _number_lists(counts: DataFrame, library: Sequence[str], listed: Mapping[str, str]) -> LookupTable:
     """The ``place`` of each distinct ``label`` in each list. Barcodes are numbered in blocks by first bases."""
     labels = counts.select(*library, _per_file(listed, "label")).distinct()
-    numbered = running(labels, [*library, "file"], ["label"], sums={"place": F.lit(1)}, block_of=F.substring("label", 1, 4))
+    first_bases = F.substring("label", 1, 4)
+    numbered = running(labels, [*library, "file"], ["label"], sums={"place": F.lit(1)}, block_of=first_bases)
     return LookupTable(numbered, [*library, "file", "label"])
 
 
@@ -116,6 +114,12 @@ def _write_shared_list(features: DataFrame, column: str, path: str) -> LookupTab
     return numbered
 
 
+def _read_list(lines: DataFrame, file: str, number: str, label: str) -> LookupTable:
+    owner = lines.drop("file", "line_no", "line_text").columns
+    entries = [F.col("line_no").alias(number), percent_decode(F.col("line_text")).alias(label)]
+    return LookupTable(lines.where(F.col("file") == file).select(*owner, *entries), [*owner, number])
+
+
 def _per_file(columns: Mapping[str, Column | str], name: str) -> Column:
     """One row per file, with that file's column under ``name``."""
     pairs = [part for file, column in columns.items() for part in (F.lit(file), column)]

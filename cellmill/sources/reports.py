@@ -53,7 +53,8 @@ def parse_metrics(lines: DataFrame, reports: DataFrame) -> DataFrame:
 
 def irregular_samples(reports: DataFrame) -> DataFrame:
     """The samples that lack a section or have it more than once, one row per such section."""
-    found = reports.groupBy("sample_id").agg(F.map_from_entries(F.collect_list(F.struct("section", "n_files"))).alias("n"))
+    files_by_section = F.map_from_entries(F.collect_list(F.struct("section", "n_files")))
+    found = reports.groupBy("sample_id").agg(files_by_section.alias("n"))
     expected = found.withColumn("section", F.explode(F.lit(list(SECTION_ENDINGS))))
     n_files = F.coalesce(F.try_element_at("n", "section"), F.lit(0))
     problem = F.when(n_files == 0, "missing").when(n_files > 1, "repeated")

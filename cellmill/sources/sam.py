@@ -120,7 +120,9 @@ def _sam_line() -> Column:
     ]
     place = [or_absent(seqname), or_absent(F.col("start_pos"), "0"), F.lit("255"), or_absent(F.col("cigar"))]
     no_mate = F.lit("*\t0\t0")
-    return F.concat_ws("\t", "read_id", "sam_flag", *place, no_mate, or_absent(F.col("seq")), or_absent(qualities), *tags)
+    return F.concat_ws(
+        "\t", "read_id", "sam_flag", *place, no_mate, or_absent(F.col("seq")), or_absent(qualities), *tags
+    )
 
 
 def _tag_value(tag: str) -> Column:

@@ -30,14 +30,16 @@ _GENES_SCHEMA = "sample_id string, cb string, gene_id string, umis array<struct<
 _BARCODES_SCHEMA = "sample_id string, cb string, n_reads bigint, n_genes bigint, n_raw_umis bigint"
 
 
-def track_cell_counts(records: DataFrame, annotation: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
+def track_cell_counts(
+    records: DataFrame, annotation: DataFrame, store_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each barcode's single-gene reads, genes and raw UMIs current. All tables change in one commit."""
     ledger = Ledger(records.sparkSession, store_dir)
     reads_table = KeyedTable(ledger, "reads", _READS_SCHEMA, ["read_id"])
     genes_table = KeyedTable(ledger, "genes", _GENES_SCHEMA, _GENE)
     barcodes_table = _barcode_table(ledger)
 
-    def merge(batch: DataFrame, commit: Commit) -> None:
+    def merge(commit: Commit, batch: DataFrame) -> None:
         spark = batch.sparkSession
         reads = checkpoint(_update_reads(checkpoint(batch), reads_table))
 
@@ -78,7 +80,8 @@ def _update_reads(sightings: DataFrame, table: KeyedTable) -> DataFrame:
 
     stored = table.read(matching=sightings).withColumn("is_stored", F.lit(True))
     reads = sightings.unionByName(stored, allowMissingColumns=True).groupBy("read_id")
-    return reads.agg(summary(F.col("is_stored")).alias("before"), summary(F.lit(True)).alias("now")).where("before != now")
+    states = reads.agg(summary(F.col("is_stored")).alias("before"), summary(F.lit(True)).alias("now"))
+    return states.where("before != now")
 
 
 def _update_genes(reads: DataFrame, table: KeyedTable) -> DataFrame:
@@ -108,4 +111,8 @@ def _update_genes(reads: DataFrame, table: KeyedTable) -> DataFrame:
 def _update_barcodes(genes: DataFrame, table: KeyedTable) -> DataFrame:
     totals = ("n_reads", "n_genes", "n_raw_umis")
     changes = genes.select(*CELL, *totals)
-    return changes.unionByName(table.read(matching=changes)).groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in totals))
+    return (
+        changes.unionByName(table.read(matching=changes))
+        .groupBy(*CELL)
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )

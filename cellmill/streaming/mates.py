@@ -20,7 +20,7 @@ def pair_mates_stream(lines: DataFrame, store_dir: str, interval: str | None = N
     """
     table = _segment_table(lines.sparkSession, store_dir)
 
-    def merge(batch: DataFrame, commit: Commit) -> None:
+    def merge(commit: Commit, batch: DataFrame) -> None:
         records = checkpoint(label_files(assemble_records(batch)))
         valid = valid_records(records)
         concurrently(

@@ -19,10 +19,13 @@ _READS_SCHEMA = """
     read_id bigint, run_id string, project_id string, sample_id string,
     insert_seq string, insert_qual string, called_at timestamp"""
 
-_YIELD_SCHEMA = "run_id string, hour_start timestamp, n_reads bigint, n_trimmed bigint, cdna_bases bigint, q30_bases bigint"
+_YIELD_SCHEMA = """
+    run_id string, hour_start timestamp, n_reads bigint, n_trimmed bigint, cdna_bases bigint, q30_bases bigint"""
 
 
-def demultiplex_stream(reads: DataFrame, sheets: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
+def demultiplex_stream(
+    reads: DataFrame, sheets: DataFrame, store_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Demultiplex and trim reads by the ``accepted_sheets``, and store each once, by run and project.
 
     Reads of runs without such a sheet are set aside untouched, to be fed in again once it is corrected.
@@ -36,7 +39,7 @@ def demultiplex_stream(reads: DataFrame, sheets: DataFrame, store_dir: str, inte
         .dropDuplicates(["read_id"])
     )
 
-    def append(batch: DataFrame, commit: Commit) -> None:
+    def append(commit: Commit, batch: DataFrame) -> None:
         batch = checkpoint(batch)
         folders = {"run": F.col("run_id"), "project": F.col("project_id")}
         assigned = batch.where(~is_set_aside).drop("untouched").withColumns(folders)
@@ -73,7 +76,7 @@ def track_hourly_yield(reads: DataFrame, store_dir: str, interval: str | None =
         .select("run_id", F.col("window.start").alias("hour_start"), *figures)
     )
     table = _yield_table(reads.sparkSession, store_dir)
-    return start_into_ledger(hours, table.ledger, lambda changed, commit: table.upsert(commit, changed), interval)
+    return start_into_ledger(hours, table.ledger, table.upsert, interval)
 
 
 def load_hourly_yield(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from cellmill.sources.ledger import Commit, Ledger
 def start_into_ledger(
     stream: DataFrame,
     ledger: Ledger,
-    write: Callable[[DataFrame, Commit], object],
+    write: Callable[[Commit, DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a query that turns each micro-batch of new or updated rows into one commit.
@@ -25,7 +25,7 @@ def start_into_ledger(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if ledger.find(label) is None:
-            ledger.commit(label, lambda commit: write(batch, commit))
+            ledger.commit(label, lambda commit: write(commit, batch))
         else:
             # A batch that is replayed after a stop still has to run, or its state would not advance.
             batch.write.format("noop").mode("append").save()

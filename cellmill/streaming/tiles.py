@@ -17,7 +17,7 @@ _SCHEMA = """
 def track_tiles(files: DataFrame, runs: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table of ``tile_status`` current. The state is a few numbers per tile, never file content."""
     table = _tile_table(files.sparkSession, store_dir)
-    return start_into_ledger(tile_status(files, runs), table.ledger, lambda tiles, commit: table.upsert(commit, tiles), interval)
+    return start_into_ledger(tile_status(files, runs), table.ledger, table.upsert, interval)
 
 
 def load_tiles(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -57,7 +57,11 @@ SHEETS = {
     "cased": [("p", "s", "AAAAAAAA")],
     "padded": [("p", "s", "AAAAAAAA")],
     "unlisted": [("p", "s", "AAAAAAAA")],
-    "colliding": [("p", "s", "AAAAAAAA")] * 3 + [("p", "t", "AAACAAAC"), ("p", "u", "CAACAAAC"), ("p", "v", "GGGGGGGG")],
+    "colliding": [("p", "s", "AAAAAAAA")] * 3 + [
+        ("p", "t", "AAACAAAC"),
+        ("p", "u", "CAACAAAC"),
+        ("p", "v", "GGGGGGGG"),
+    ],
     "gappy": [("p", None, "AAAAAAAA"), ("p", "s", None), (None, "t", "AAAAAAAC")],
     "ragged": [("p", "s", "acgt"), ("p", "t", "TTTT"), ("p", "u", ""), ("p", "v", ""), ("p", "w", "ACGT\n")],
 }
@@ -93,8 +97,12 @@ class AwkwardLab(random.Random):
         self.umis = ["ACGTACGT", "CCGTACGT", "CAGTACGT", "CAGTACGA", "TTTTGGGG", "GATTACAG"]
         tables = {
             "sequencing_runs": [(run, *settings, 8, 8, 16, 44, START) for run, settings in RUNS.items()],
-            "sample_manifest": [(run, 7 * at - 9, *row) for run, sheet in SHEETS.items() for at, row in enumerate(sheet)],
-            "barcode_whitelist": [(self.choice(["{}", " {}\t", "{}\r"]).format(cb),) for cb in self.barcodes[2:] * 2 + [""]],
+            "sample_manifest": [
+                (run, 7 * at - 9, *row) for run, sheet in SHEETS.items() for at, row in enumerate(sheet)
+            ],
+            "barcode_whitelist": [
+                (self.choice(["{}", " {}\t", "{}\r"]).format(cb),) for cb in self.barcodes[2:] * 2 + [""]
+            ],
             "genome_fasta": self.fasta(),
             "gene_annotation": self.annotation(),
             "basecall_files": self.repeated(self.basecalls()),
@@ -148,12 +156,16 @@ class AwkwardLab(random.Random):
             start, biotype = self.randint(1, 1300), self.choice(["pre_miRNA", "tRNA", "piRNA", "lncRNA", "TRNA", None])
             place = (start, start + self.choice([0, 25, 25, 60]), self.choice(["+", "-", None]))
             gene = (self.choice("gGé") + str(self.randint(1, 12)), self.choice(["x", "Y", None]), biotype)
-            rows.append((self.choice(list(self.contigs)), self.choice(["gene", "gene", "exon"]), *place, *gene, None, None))
+            rows.append(
+                (self.choice(list(self.contigs)), self.choice(["gene", "gene", "exon"]), *place, *gene, None, None)
+            )
         rows.append(("chr1", "gene", 1000, 10**15, "-", "vast\t100%", None, "protein_coding", None, None))
         self.matures = [(1, 22), (2, 23), (245, 266), (245, 266), (690, 711), (1279, 1300), (1285, 1306), (40, 41)]
         for at, (start, end) in enumerate([*self.matures * 2, (5000, 5021)]):
             strand = "+" if at < len(self.matures) else self.rarely("-", None)
-            rows.append(("chr1", "transcript", start, end, strand, "g1", None, None, self.rarely(f"m{at % 7}", None), "miRNA"))
+            rows.append(
+                ("chr1", "transcript", start, end, strand, "g1", None, None, self.rarely(f"m{at % 7}", None), "miRNA")
+            )
         return [(at, row[0], None, *row[1:9], None, row[9], None) for at, row in enumerate(rows)]
 
     def insert(self) -> str:
@@ -167,7 +179,9 @@ class AwkwardLab(random.Random):
 
     def read(self, run: str) -> list[str]:
         """The segments r1, i1, r2 and r3 at their full lengths."""
-        cb = self.rarely(self.miscall(self.choice(self.barcodes[-5:] + self.barcodes[1:3])), "AC" + self.barcodes[0][2:])
+        cb = self.rarely(
+            self.miscall(self.choice(self.barcodes[-5:] + self.barcodes[1:3])), "AC" + self.barcodes[0][2:]
+        )
         barcode_read = cb + self.rarely(self.choice(self.umis), "GGGGGGGG", "ACGTNCGT", "NNNNNNNN")
         index = (self.choice(SHEETS.get(run, SHEETS["plain"]))[2] or "").strip().upper().ljust(8, "A")
         cdna = self.dna(4) + self.insert() + "A" * self.rarely(12, 7, 8) + self.dna(40)
@@ -189,20 +203,33 @@ class AwkwardLab(random.Random):
         rows = []
         sound = [(run, lane, 40, None) for run in [*list(RUNS)[:-1], "unlisted"] for lane in (1, 3)]
         unsound = [("plain", 2, 5, fault) for fault in ("missing", "null", "cut", "no filter", "long filter")]
-        for tile, (run, lane, size, fault) in enumerate([*sound, *unsound, ("plain", 1, 0, None), ("plain", 4, 200, None)]):
+        for tile, (run, lane, size, fault) in enumerate(
+            [*sound, *unsound, ("plain", 1, 0, None), ("plain", 4, 200, None)]
+        ):
             clusters = ["".join(self.read(run)) for _ in range(size)]
             files = {0: self.randbytes(12) + bytes(self.choices([1, 1, 1, 255, 129, 0, 2, 128], k=size))}
             for cycle in range(76):
-                calls = [0 if read[cycle] == "N" else self.randint(1, 63) * 4 + "ACGT".index(read[cycle]) for read in clusters]
+                calls = [
+                    0 if read[cycle] == "N" else self.randint(1, 63) * 4 + "ACGT".index(read[cycle])
+                    for read in clusters
+                ]
                 files[cycle + 1] = self.randbytes(4) + bytes(calls)
             files |= {77: self.choice([b"", b"abc", b"abcd\x01\x03", None]), -1: b"stray file"}
-            files |= {"null": {9: None}, "cut": {76: files[76][:-1]}, "long filter": {0: files[0] + b"\x01"}}.get(fault, {})
+            files |= {
+                "null": {9: None},
+                "cut": {76: files[76][:-1]},
+                "long filter": {0: files[0] + b"\x01"},
+            }.get(fault, {})
             files.pop({"missing": 5, "no filter": 0}.get(fault), None)
-            rows += [(run, lane, 2**40 + tile, at, content, START + timedelta(minutes=at)) for at, content in files.items()]
+            rows += [
+                (run, lane, 2**40 + tile, at, content, START + timedelta(minutes=at)) for at, content in files.items()
+            ]
         return rows
 
     def fastq(self) -> list[tuple]:
-        files = {path: ["@x", "A", "+", "E"] for path in ["0042/run.log", "x_S1_R1_1.fastq.gz", "idle2//x_S1_R1_1.fastq.gz"]}
+        files = {
+            path: ["@x", "A", "+", "E"] for path in ["0042/run.log", "x_S1_R1_1.fastq.gz", "idle2//x_S1_R1_1.fastq.gz"]
+        }
         stems = ["0042/p/mix_S2_R1_b_S1", "0042/q/mix_S2_R1_b_S2", "0042/prøve/1e5_S3", "0042/Undetermined_S0"]
         for stem in [*stems, "plain/p/s_S1", "0042/a/b/c_S1", "0042/p/_S1"]:
             for _ in range(60):
@@ -210,7 +237,12 @@ class AwkwardLab(random.Random):
                 for segment, bases in zip(["R1", "I1", "R2", "R3"], self.read("plain")):
                     bases = self.rarely(bases, bases.lower(), "")
                     header = self.rarely(name + self.choice(["", " ", " 1:N:0 x"]), name[1:], "@")
-                    record = [header, bases, self.rarely("+", "+again", "-"), self.qualities(len(bases) + self.rarely(0, 1))]
+                    record = [
+                        header,
+                        bases,
+                        self.rarely("+", "+again", "-"),
+                        self.qualities(len(bases) + self.rarely(0, 1)),
+                    ]
                     files.setdefault(f"{stem}_{segment}_00{self.randint(1, 2)}.fastq.gz", []).extend(record)
         numbered = [(path, at, line) for path, lines in files.items() for at, line in enumerate(lines, 1)]
         return [row for row in numbered if self.random() > 0.01]
@@ -221,13 +253,22 @@ class AwkwardLab(random.Random):
             sample = self.choice(["0042"] * 6 + ['pool, "rep\t2"', "prøve", ""])
             cb = self.choice(self.barcodes[:2] * 30 + self.barcodes)
             n_records = self.choice([50, 51]) if read_id % 300 == 0 else self.choice([1, 1, 2, 2, 3])
-            ur, batch_no, family = self.choice(self.umis + [self.dna(8)] * 4), self.choice([-1, 2, 7]), self.randint(0, 12)
+            ur, batch_no, family = self.choice(
+                self.umis + [self.dna(8)] * 4
+            ), self.choice([-1, 2, 7]), self.randint(0, 12)
             for hit_no in self.sample(range(-2, 70), n_records):
                 place = (self.choice(["chr1", "chr1", "chr2"]), 100 * family + self.choice([1, 23, 24, 45]))
                 details = [self.choice([0, 16, 256, 272]), *place, "22M", 0, 22]
                 if n_records < 50:
                     cigars = ["15M", "16M", "19M", "20M", "3S20M", "9M2I9M1D4M", "8M600N9M", "8M99999999999N9M", None]
-                    unusual = [[4, 20], ["*", "chr\t1", None], [None, 2**40], cigars, [1, 1, 1, 2, None], [None, 20, -5]]
+                    unusual = [
+                        [4, 20],
+                        ["*", "chr\t1", None],
+                        [None, 2**40],
+                        cigars,
+                        [1, 1, 1, 2, None],
+                        [None, 20, -5],
+                    ]
                     details = [self.rarely(self.rarely(usual, *odd), *odd) for usual, odd in zip(details, unusual)]
                 seq = self.rarely(self.insert(), "", None)
                 qual = self.rarely(self.qualities(len(seq or "")), "E", None)
@@ -239,7 +280,14 @@ class AwkwardLab(random.Random):
         rows = []
         for catalogue in ("mirbase", "mirgenedb", "dashr", "gencode", "refseq"):
             lines = [self.catalogue_line(catalogue) for _ in range(220)]
-            lines += self.choices(lines, k=20) + ["", " ", "##gff-version 3", "#" + lines[0], "cut\toff", lines[1] + "\t"]
+            lines += self.choices(lines, k=20) + [
+                "",
+                " ",
+                "##gff-version 3",
+                "#" + lines[0],
+                "cut\toff",
+                lines[1] + "\t",
+            ]
             self.shuffle(lines)
             rows += [(catalogue, number, line) for number, line in zip(self.line_numbers(len(lines)), lines)]
         return rows
@@ -252,11 +300,18 @@ class AwkwardLab(random.Random):
         kinds, attributes = {
             "mirbase": (
                 ["miRNA_primary_transcript", "miRNA", "miRNA", "other"],
-                {"ID": name("MI1", "MIMAT1", ""), "Name": name("x-mir", "x-miR-1", "x-let-7", "x-let-7-5p"), "Derives_from": "MI1"},
+                {
+                    "ID": name("MI1", "MIMAT1", ""),
+                    "Name": name("x-mir", "x-miR-1", "x-let-7", "x-let-7-5p"),
+                    "Derives_from": "MI1",
+                },
             ),
             "mirgenedb": (
                 ["pre_miRNA", "miRNA", "miRNA", "other"],
-                {"ID": name("X_pre", "X_5p*"), "Alias": ",".join(name("MI1", "MIMAT1", "a%2Cb") for _ in range(self.randint(1, 3)))},
+                {
+                    "ID": name("X_pre", "X_5p*"),
+                    "Alias": ",".join(name("MI1", "MIMAT1", "a%2Cb") for _ in range(self.randint(1, 3))),
+                },
             ),
             "dashr": (
                 ["piRNA", "piRNA", "tRF5", "tRNA", "tRF3", "snoRNA"],
@@ -284,7 +339,10 @@ class AwkwardLab(random.Random):
             ),
         }[catalogue]
         joiner = " " if catalogue == "gencode" else "="
-        pieces = [self.rarely(f"{key}{joiner}{value}", "", "flag", f"{key} =x", f"x{key}=y") for key, value in attributes.items()]
+        pieces = [
+            self.rarely(f"{key}{joiner}{value}", "", "flag", f"{key} =x", f"x{key}=y")
+            for key, value in attributes.items()
+        ]
         contigs = ["chr1"] * 9 + ["chr01", "chr2", "chr10", "chrX", "chrM", "chr1_alt", "chr" + "9" * 25, "Chr1", "é"]
         start = self.choice([0, 500, 8150, 2**33]) + self.randint(0, 12) * self.choice([1, 30, 900])
         return "\t".join(
@@ -303,7 +361,14 @@ class AwkwardLab(random.Random):
 
     def reports(self) -> list[tuple]:
         rows = []
-        endings = ["_Summary.csv", "_UMIperCellSorted.txt", "_Barcodes.stats", "_Features.stats", "_summary.csv", "_Summary.csv.bak"]
+        endings = [
+            "_Summary.csv",
+            "_UMIperCellSorted.txt",
+            "_Barcodes.stats",
+            "_Features.stats",
+            "_summary.csv",
+            "_Summary.csv.bak",
+        ]
         for stem in ["a/0042", "B/0042", "a/x_Summary.csv", "ø", "a/"]:
             for ending in self.sample(endings, 5):
                 for number in self.line_numbers(12):

@@ -41,7 +41,9 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, joined in name order."""
     parts = sorted(folder.glob("part-*"))
-    content = b"".join(gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes() for part in parts)
+    content = b"".join(
+        gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes() for part in parts
+    )
     return content.decode().split("\n")[:-1]
 
 

@@ -6,7 +6,9 @@ _GENE_STARTS = {"x": 100, "y": 500}
 
 
 def two_genes(spark):
-    genes = [(start, "chr1", None, "gene", start, start + 50, "+", gene, *[None] * 6) for gene, start in _GENE_STARTS.items()]
+    genes = [
+        (start, "chr1", None, "gene", start, start + 50, "+", gene, *[None] * 6) for gene, start in _GENE_STARTS.items()
+    ]
     return spark.createDataFrame(genes, SCHEMAS["gene_annotation"])
 
 

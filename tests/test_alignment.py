@@ -66,7 +66,9 @@ def test_no_hit_is_missed_with_the_seeds_for_any_genome_size(
 
 def test_limits_that_the_seeds_cannot_honour_are_refused(spark, genome):
     with pytest.raises(ValueError, match="one mismatch"):
-        alignment.align_inserts(spark.createDataFrame([("A",)], ["insert_seq"]), genome, AlignmentLimits(max_mismatches=2))
+        alignment.align_inserts(
+            spark.createDataFrame([("A",)], ["insert_seq"]), genome, AlignmentLimits(max_mismatches=2)
+        )
 
 
 def test_short_hits_must_be_exact(spark):
@@ -81,7 +83,9 @@ def test_isomirs_match_trying_every_template(spark, lab, genome):
             low, high = (start + shift5, end + shift3) if strand == "+" else (start - shift3, end - shift5)
             if kind == "transcript" and strand and mirna_id and 1 <= low <= high <= len(lab.contigs[seqname]):
                 stretch = lab.contigs[seqname][low - 1 : high]
-                templates.append((row_no, shift5, shift3, mirna_id, stretch if strand == "+" else reverse_complement(stretch)))
+                templates.append(
+                    (row_no, shift5, shift3, mirna_id, stretch if strand == "+" else reverse_complement(stretch))
+                )
 
     expected = []
     for insert in lab.inserts:

@@ -92,6 +92,8 @@ def test_unknown_modes_are_refused_before_any_work(spark, modes):
 @pytest.mark.parametrize(("calling", "threshold"), [(CellCalling(), 3), (CellCalling(expected_cells=100), 100)])
 def test_the_threshold_ignores_the_top_barcodes_and_rounds_halves_up(spark, calling, threshold):
     sizes = [1000] * 30 + [25, 3, 2]
-    totals = spark.createDataFrame([("s", str(at), n) for at, n in enumerate(sizes)] + [("tiny", "x", 1)], ["sample_id", "cb", "n_umis"])
+    totals = spark.createDataFrame(
+        [("s", str(at), n) for at, n in enumerate(sizes)] + [("tiny", "x", 1)], ["sample_id", "cb", "n_umis"]
+    )
     called = set(rows(threshold_cells(totals, calling), "sample_id", "n_umis", "min_umis", "is_cell"))
     assert called == {("s", n, threshold, n >= threshold) for n in sizes} | {("tiny", 1, 1, True)}

@@ -23,7 +23,7 @@ from cellmill.sources.lines import read_lines
 from cellmill.sources.matrix import MATRIX_FILE, read_matrices, write_matrices
 from cellmill.sources.sam import load_sorted, read_sam, store_sorted, write_sam
 from cellmill.sources.sheets import read_manifest, read_whitelist
-from cellmill.sources.tables import read_table
+from cellmill.sources.tables import SCHEMAS, read_table
 from tests.compare import rows
 
 ODD_NAMES = ["0042", "1e5", "", "~", 'a, "b"', "prøve/試料", "a=b%41+*", "tab\tand\nbreak", "_hidden", "..", "NULL"]
@@ -49,7 +49,10 @@ def test_line_numbers_do_not_depend_on_splits_or_compression(spark_with_tiny_spl
     for name in ("plain a+b%.txt", "deep/packed.gz"):
         put(tmp_path / name, "".join(f"{line}\n" for line in lines))
     assert rows(read_lines(spark_with_tiny_splits, str(tmp_path))) == [
-        (f"file:{tmp_path}/{name}", at, line) for name in ("deep/packed.gz", "plain a+b%.txt") for at, line in enumerate(lines, 1)
+        (f"file:{tmp_path}/{name}", at, line) for name in (
+            "deep/packed.gz",
+            "plain a+b%.txt",
+        ) for at, line in enumerate(lines, 1)
     ]
 
 
@@ -60,7 +63,9 @@ def test_fastq_records_survive_splits_and_quality_lines_like_headers(spark_with_
 
 
 def test_written_fastq_reads_back(spark, tmp_path):
-    reads = spark.createDataFrame([("s", 1, "ACGT", "@EEE"), ("s", 2, "AC", None), ("t", 3, "", "")], ["sample", "id", "b", "q"])
+    reads = spark.createDataFrame(
+        [("s", 1, "ACGT", "@EEE"), ("s", 2, "AC", None), ("t", 3, "", "")], ["sample", "id", "b", "q"]
+    )
     write_fastq(reads, str(tmp_path / "out"), ["sample"], F.col("id"), {"R1": ("b", "q")})
     records = read_fastq(spark, str(tmp_path / "out"))
     assert rows(records, "read_name", "seq", "qual") == [("1", "ACGT", "@EEE"), ("2", "", ""), ("3", "", "")]
@@ -69,7 +74,11 @@ def test_written_fastq_reads_back(spark, tmp_path):
 def test_fasta_pieces_join_up_to_their_contigs(spark_with_tiny_splits, tmp_path):
     path = put(tmp_path / "genome.fa", "stray\n>one first\n" + "acgtn\r\n\n" * 90 + ">two\nGG\n>one\nTT")
     pieces = rows(read_fasta(spark_with_tiny_splits, path), "seqname", "start_pos", "end_pos", "seq")
-    assert pieces == [*(("one", at, at + 4, "ACGTN") for at in range(1, 450, 5)), ("one", 451, 452, "TT"), ("two", 1, 2, "GG")]
+    assert pieces == [
+        *(("one", at, at + 4, "ACGTN") for at in range(1, 450, 5)),
+        ("one", 451, 452, "TT"),
+        ("two", 1, 2, "GG"),
+    ]
 
 
 def test_gff3_values_are_split_before_they_are_decoded(spark):
@@ -82,9 +91,13 @@ def test_gff3_values_are_split_before_they_are_decoded(spark):
 
 
 def test_gtf_text_inside_quotes_is_never_an_attribute(spark, tmp_path):
-    path = put(tmp_path / "genes.gtf", 'chr1\t.\tgene\t1\t2\t.\t+\t.\tnote "x; gene_id y"; tag a; gene_id  "G"; tag "b"')
+    path = put(
+        tmp_path / "genes.gtf", 'chr1\t.\tgene\t1\t2\t.\t+\t.\tnote "x; gene_id y"; tag a; gene_id  "G"; tag "b"'
+    )
     attributes = F.col("attributes")
-    features = read_gtf(spark, path).select(gtf_attribute(attributes, "gene_id"), gtf_attribute(attributes, "G"), gtf_pairs(attributes))
+    features = read_gtf(spark, path).select(
+        gtf_attribute(attributes, "gene_id"), gtf_attribute(attributes, "G"), gtf_pairs(attributes)
+    )
     assert rows(features) == [("G", None, ["note=x; gene_id y", "tag=a", "gene_id=G", "tag=b"])]
 
 
@@ -113,7 +126,10 @@ def test_rrna_on_patches_can_be_left_out(spark, tmp_path):
 
 def test_spreadsheets_are_read_as_text_in_row_order(spark, tmp_path):
     put(tmp_path / "run 1.csv", 'notes,index_seq,sample_id,project_id\n"two\nlines",ACGT,0042,p\n,TTTT,"a, ""b""",\n')
-    assert rows(read_manifest(spark, str(tmp_path))) == [("run 1", 1, "p", "0042", "ACGT"), ("run 1", 2, None, 'a, "b"', "TTTT")]
+    assert rows(read_manifest(spark, str(tmp_path))) == [
+        ("run 1", 1, "p", "0042", "ACGT"),
+        ("run 1", 2, None, 'a, "b"', "TTTT"),
+    ]
 
 
 def test_the_whitelist_is_cleaned(spark, tmp_path):
@@ -126,7 +142,9 @@ def test_a_run_folder_is_decoded_in_blocks_of_any_size(spark, tmp_path, clusters
     put(lane / "s_2_1101.filter", bytes(12) + bytes([1, 0, 3]))
     for cycle, calls in enumerate([[160, 9, 0], [161, 9, 255], [162, 9, 1], [163, 9, 4]], 1):
         put(lane / f"C{cycle}.1/s_2_1101.bcl", bytes([3, 0, 0, 0, *calls]))
-    runs = spark.createDataFrame([("RUN", 1, 1, 1, 1)], "run_id string, r1_cycles int, i1_cycles int, r2_cycles int, r3_cycles int")
+    runs = spark.createDataFrame(
+        [("RUN", 1, 1, 1, 1)], "run_id string, r1_cycles int, i1_cycles int, r2_cycles int, r3_cycles int"
+    )
     assert rows(decode_clusters(read_run_folders(spark, str(tmp_path)), runs, clusters_per_block)) == [
         ("RUN", 2, 1101, 1, "A", "I", "C", "I", "G", "I", "T", "I"),
         ("RUN", 2, 1101, 3, "N", "!", "T", "`", "C", "!", "A", '"'),
@@ -146,7 +164,9 @@ def test_storing_a_sample_again_replaces_it_and_keeps_the_others(spark, awkward_
     store_sorted(records.where("sample_id = '0042' and read_id < 10"), str(tmp_path))
     stored = load_sorted(spark, str(tmp_path))
     assert rows(stored, *records.columns) == rows(records.where("sample_id != '0042' or read_id < 10"))
-    assert stored.groupBy("sample_id").agg(F.expr("max(sort_no) = count(*) as is_dense")).where("not is_dense").isEmpty()
+    assert stored.groupBy("sample_id").agg(
+        F.expr("max(sort_no) = count(*) as is_dense")
+    ).where("not is_dense").isEmpty()
 
 
 def test_any_name_survives_as_a_folder_and_nothing_is_overwritten(spark, tmp_path):
@@ -164,20 +184,34 @@ def test_a_matrix_in_several_parts_reads_back(spark_at_scale, tmp_path):
     counts = spark_at_scale.createDataFrame(entries, ["sample_id", "cb", "gene", "n"])
     write_matrices(counts, str(tmp_path), ["sample_id"], "gene", {MATRIX_FILE: "n"})
     assert len(list(tmp_path.glob(f"libraries/sample_id=big/file={MATRIX_FILE}/part-*"))) > 1
-    assert rows(read_matrices(spark_at_scale, str(tmp_path), ["sample_id"]), "sample_id", "cb", "feature", "value") == entries
+    assert rows(
+        read_matrices(spark_at_scale, str(tmp_path), ["sample_id"]), "sample_id", "cb", "feature", "value"
+    ) == entries
 
 
 def test_every_importer_fills_its_table(spark, tmp_path):
-    header = "run_id,sequencer,run_module,barcode_mismatches,write_fastq,r1_cycles,i1_cycles,r2_cycles,r3_cycles,started_at"
+    header = ",".join(column.split()[0] for column in SCHEMAS["sequencing_runs"].split(","))
     cases = {
-        "sequencing_runs": ("runs.csv", f"{header}\nR,,demux,,true,8,8,16,50,2026-03-01", ("R", None, "demux", None, True)),
+        "sequencing_runs": (
+            "runs.csv",
+            f"{header}\nR,,demux,,true,8,8,16,50,2026-03-01",
+            ("R", None, "demux", None, True),
+        ),
         "sample_manifest": ("R.csv", "project_id,sample_id,index_seq\np,s,AC", ("R", 1, "p", "s", "AC")),
         "barcode_whitelist": ("list.txt", "ACGT", ("ACGT",)),
         "genome_fasta": ("genome.fa.gz", ">chr1", (1, ">chr1")),
-        "gene_annotation": ("a.gtf", '#\nc\t.\tgene\t1\t9\t.\t-\t.\tgene_id "g";', (2, "c", None, "gene", 1, 9, "-", "g")),
+        "gene_annotation": (
+            "a.gtf",
+            '#\nc\t.\tgene\t1\t9\t.\t-\t.\tgene_id "g";',
+            (2, "c", None, "gene", 1, 9, "-", "g"),
+        ),
         "basecall_files": ("R/Data/Intensities/BaseCalls/L001/C7.1/s_1_11.bcl", "x", ("R", 1, 11, 7, b"x")),
         "fastq_lines": ("R/p q/s_S1_R1_001.fastq.gz", "@x", ("R/p q/s_S1_R1_001.fastq.gz", 1, "@x")),
-        "sam_alignments": ("a.sam", "@HD\n5\t16\tc\t7\t255\t2M\t*\t0\t0\tAC\tEE\tRG:Z:s", (5, 1, "s", 1, 16, "c", 7, "2M")),
+        "sam_alignments": (
+            "a.sam",
+            "@HD\n5\t16\tc\t7\t255\t2M\t*\t0\t0\tAC\tEE\tRG:Z:s",
+            (5, 1, "s", 1, 16, "c", 7, "2M"),
+        ),
         "catalogue_lines": ("mirbase.gff3.gz", "#", ("mirbase", 1, "#")),
         "qc_report_lines": ("old/s_Summary.csv", "a,1", ("old/s_Summary.csv", 1, "a,1")),
     }

@@ -60,16 +60,22 @@ def test_components_of_a_long_path_a_star_and_scattered_edges(spark, max_edges_p
 
 def test_groups_match_counting_every_pair(spark):
     draw = random.Random(2)
-    reads = [{f"g{family}.{draw.randint(0, 5)}" for _ in range(draw.randint(1, 4))} for family in range(40) for _ in range(9)]
+    reads = [
+        {f"g{family}.{draw.randint(0, 5)}" for _ in range(draw.randint(1, 4))} for family in range(40) for _ in range(9)
+    ]
     # Only these two share enough, and neither is ever the rarest gene of a read.
     reads += [genes for at in range(6) for genes in [{"a", "b", f"rare{at}"}, {f"rare{at}"}, {f"rare{at}"}]]
 
     n_reads = Counter(gene for genes in reads for gene in genes)
     shared = Counter(pair for genes in reads for pair in combinations(sorted(genes), 2))
     links = [(a, b) for (a, b), n in shared.items() if 2 * n >= min(n_reads[a], n_reads[b])]
-    expected = [(gene, n_reads[gene], min(group), len(group)) for group in components_of(n_reads, links) for gene in group]
+    expected = [
+        (gene, n_reads[gene], min(group), len(group)) for group in components_of(n_reads, links) for gene in group
+    ]
     assert ("b", 6, "a", 2) in expected
-    assert rows(group_genes(gene_sets_of(spark, reads)), "gene_id", "n_reads", "group_id", "n_genes") == sorted(expected)
+    assert rows(
+        group_genes(gene_sets_of(spark, reads)), "gene_id", "n_reads", "group_id", "n_genes"
+    ) == sorted(expected)
 
 
 def test_a_family_too_large_for_all_pairs_is_one_group(spark):
@@ -91,7 +97,9 @@ def chained_families(spark):
 @pytest.mark.parametrize("shard_size", [10**6, 25])
 def test_communities_take_a_chain_of_families_apart(chained_families, shard_size):
     families, reads, gene_sets, groups = chained_families
-    found = rows(find_communities(gene_sets, groups, shard_size), "gene_id", "group_id", "community_id", "community_size")
+    found = rows(
+        find_communities(gene_sets, groups, shard_size), "gene_id", "group_id", "community_id", "community_size"
+    )
     communities = partition((gene, community) for gene, _, community, _ in found)
     assert {group for _, group, *_ in found} == {"a0", "alone"}
     assert {(community, size) for *_, community, size in found} == {(min(c), len(c)) for c in communities}

@@ -30,12 +30,16 @@ def overlap(a, b):
 def test_every_overlap_is_found_exactly_once(any_spark, longest):
     left = random_intervals(1, 300)
     right = [row for row in random_intervals(2, 200) if row[3] - row[2] <= longest]
-    joined = overlap_join(any_spark.createDataFrame(left, f"a int, {PLACE}"), any_spark.createDataFrame(right, f"b int, {PLACE}"))
+    joined = overlap_join(
+        any_spark.createDataFrame(left, f"a int, {PLACE}"), any_spark.createDataFrame(right, f"b int, {PLACE}")
+    )
     assert rows(joined, "a", "b") == [(a[0], b[0]) for a in left for b in right if overlap(a, b)]
 
 
 def test_unmatched_and_unplaced_rows_can_be_kept(any_spark):
-    left = any_spark.createDataFrame([(1, "1", 5, 9, "+"), (2, "1", 50, 2**40, "+"), (3, None, None, None, None)], f"a int, {PLACE}")
+    left = any_spark.createDataFrame(
+        [(1, "1", 5, 9, "+"), (2, "1", 50, 2**40, "+"), (3, None, None, None, None)], f"a int, {PLACE}"
+    )
     right = any_spark.createDataFrame([(7, "1", 9, 20, None)], f"b int, {PLACE}")
     assert rows(overlap_join(left, right, keep_unmatched=True), "a", "b") == [(1, 7), (2, None), (3, None)]
     assert rows(overlap_join(left, right.limit(0), keep_unmatched=True), "a") == [(1,), (2,), (3,)]
@@ -50,7 +54,9 @@ def test_ranges_are_closed_and_an_unknown_strand_matches_both(spark):
 
 
 def test_masking_takes_two_hops_and_no_third(spark):
-    base = spark.createDataFrame([(1, "1", 18, 40, "+"), (2, "1", 35, 60, "+"), (3, "1", 55, 80, "+")], f"a int, {PLACE}")
+    base = spark.createDataFrame(
+        [(1, "1", 18, 40, "+"), (2, "1", 35, 60, "+"), (3, "1", 55, 80, "+")], f"a int, {PLACE}"
+    )
     masked = mask_overlaps(base, spark.createDataFrame([("1", 10, 20, "+")], PLACE), ["a"])
     assert rows(masked, "a", "verdict") == [(1, "direct"), (2, "indirect"), (3, "kept")]
 

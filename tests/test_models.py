@@ -54,13 +54,18 @@ def test_principal_components_have_the_true_variances_and_are_uncorrelated(run,
     np.testing.assert_allclose(scores.corr(), np.eye(10), atol=1e-6)
 
     model = pq.read_table(job.out / "gene_loadings").to_pandas().set_index("gene_id").loc[profiles.columns]
-    np.testing.assert_allclose((profiles - model["mean"]) @ np.vstack(model["loadings"]), scores.loc[profiles.index], atol=1e-9)
+    np.testing.assert_allclose(
+        (profiles - model["mean"]) @ np.vstack(model["loadings"]), scores.loc[profiles.index], atol=1e-9
+    )
     shares = [float(row["share"]) for row in delimited_rows(job.out / "explained_variance")]
     np.testing.assert_allclose(shares, eigenvalues / profiles.var(ddof=0).sum(), rtol=0.002)
 
 
 def between_clusters(points, labels):
-    return sum((labels == label).sum() * ((points[labels == label].mean(0) - points.mean(0)) ** 2).sum() for label in set(labels))
+    return sum(
+        (labels == label).sum() * ((points[labels == label].mean(0) - points.mean(0)) ** 2).sum()
+        for label in set(labels)
+    )
 
 
 def nearest(points, centres):
@@ -104,7 +109,13 @@ def test_held_out_cells_are_typed_far_better_than_by_guessing(run, spark, many_c
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_model_jobs_cope_with_border_cases(run, spark, request, data):
     data_dir = request.getfixturevalue(data)
-    jobs = [cell_principal_components, cluster_cells, classify_cell_types, call_cells_against_ambient, feature_communities]
+    jobs = [
+        cell_principal_components,
+        cluster_cells,
+        classify_cell_types,
+        call_cells_against_ambient,
+        feature_communities,
+    ]
     started = [run.start(job, spark, data_dir) for job in jobs]
     scores, clusters, types, calls, communities = (future.result().result for future in started)
     n_cells = run_sql(data_dir, CELLS_SQL).num_rows
@@ -129,7 +140,10 @@ def test_only_agreed_labels_count_and_a_stored_model_types_new_cells(spark, tmp_
 
     CellTypeModel.fit(counts_of(spark, np.array([[9, 1], [1, 9], [5, 5]])), labels).save(str(tmp_path))
     predicted = CellTypeModel.load(spark, str(tmp_path)).predict(counts_of(spark, np.array([[0, 1, 50], [0, 0, 3]])))
-    assert rows(predicted, "cb", "predicted_type", "confidence") == [("0000", "b", pytest.approx(9.5 / 11)), ("0001", "a", 0.5)]
+    assert rows(predicted, "cb", "predicted_type", "confidence") == [
+        ("0000", "b", pytest.approx(9.5 / 11)),
+        ("0001", "a", 0.5),
+    ]
 
 
 def test_the_mixture_recovers_planted_populations(spark):
@@ -155,7 +169,12 @@ def rescued(spark, matrix):
 def test_small_cells_are_rescued_and_large_empty_droplets_are_not(spark):
     random = np.random.default_rng(2)
     ambient, distinct = random.dirichlet(np.full(40, 0.5), 2)
-    kinds = {"cell": (500, ambient, 40), "empty": (10, ambient, 300), "full": (35, ambient, 150), "small": (35, distinct, 30)}
+    kinds = {
+        "cell": (500, ambient, 40),
+        "empty": (10, ambient, 300),
+        "full": (35, ambient, 150),
+        "small": (35, distinct, 30),
+    }
     result = rescued(spark, np.vstack([random.multinomial(*kind) for kind in kinds.values()]))
     result["kind"] = np.repeat(list(kinds), [n for *_, n in kinds.values()])
     calls = pd.crosstab(result.kind, result.called_by.fillna("none"))

@@ -38,7 +38,9 @@ def test_running_sums_and_maxima_cross_blocks(any_spark):
 
 
 def test_fill_down_skips_blocks_without_a_value(spark):
-    df = spark.createDataFrame(zip(range(0, 6 * BLOCK, BLOCK), [None, "y", None, None, "x", None]), "line long, name string")
+    df = spark.createDataFrame(
+        zip(range(0, 6 * BLOCK, BLOCK), [None, "y", None, None, "x", None]), "line long, name string"
+    )
     filled = fill_down(df, [], ["line"], {"latest": F.col("name")})
     assert [latest for _, latest in rows(filled, "line", "latest")] == [None, "y", "y", "y", "x", "x"]
 
@@ -55,7 +57,14 @@ def test_numbering_splits_a_hot_group(any_spark):
 
 def test_a_suffix_that_exists_is_skipped(spark):
     df = spark.createDataFrame(enumerate(["a", "a", "a_1", None, "a", None]), "line long, name string")
-    assert [name for _, name in rows(make_unique(df, {"name": "_"}, [], ["line"]))] == ["a", "a_2", "a_1", None, "a_3", None]
+    assert [name for _, name in rows(make_unique(df, {"name": "_"}, [], ["line"]))] == [
+        "a",
+        "a_2",
+        "a_1",
+        None,
+        "a_3",
+        None,
+    ]
 
 
 def test_unique_names_match_a_sequential_pass(any_spark):
@@ -63,8 +72,12 @@ def test_unique_names_match_a_sequential_pass(any_spark):
     pool = ["a", "a", "a", "", None, "a.1", "a.2", "a.4", "a.5", "a.01", "a.0", "a.1.1", ".1", "1", "a.", "a.1\n"]
     files = {file: draw.choices(pool, k=draw.randint(1, 25)) for file in range(60)}
     data = [(file, at * BLOCK // 4, name) for file, names in files.items() for at, name in enumerate(names)]
-    unique = make_unique(any_spark.createDataFrame(data, "file int, line long, name string"), {"name": "."}, ["file"], ["line"])
-    assert [name for *_, name in rows(unique)] == [name for names in files.values() for name in unique_names(names, ".")]
+    unique = make_unique(
+        any_spark.createDataFrame(data, "file int, line long, name string"), {"name": "."}, ["file"], ["line"]
+    )
+    assert [name for *_, name in rows(unique)] == [
+        name for names in files.values() for name in unique_names(names, ".")
+    ]
 
 
 def test_one_name_with_more_repeats_and_suffixes_than_a_block_holds(spark):

@@ -73,7 +73,9 @@ def test_validation_names_the_rows_and_pairs_to_correct(finished):
 
 
 def test_unsound_tiles_are_quarantined_with_their_reason(finished):
-    reasons = Counter(row["reason"] for row in delimited_rows(finished(basecalls.decode_basecalls).out / "unsound_tiles"))
+    reasons = Counter(
+        row["reason"] for row in delimited_rows(finished(basecalls.decode_basecalls).out / "unsound_tiles")
+    )
     assert reasons == {"unknown_run": 2, "missing_cycles": 2, "missing_filter": 1, "unequal_sizes": 2}
 
 
@@ -126,7 +128,9 @@ def test_tagged_alignments_are_sorted_with_unmapped_reads_last(finished):
 def test_unmapped_reads_are_written_with_their_barcode_reads(finished):
     job = finished(mapping.unmapped_reads)
     for segment in ("cdna", "bc"):
-        assert sum(len(text_lines(run)) for run in job.out.glob(f"unmapped/*/segment={segment}")) == 4 * job.result.num_rows
+        assert sum(
+            len(text_lines(run)) for run in job.out.glob(f"unmapped/*/segment={segment}")
+        ) == 4 * job.result.num_rows
 
 
 def test_library_matrices_hold_the_returned_counts(finished, spark):
@@ -138,15 +142,24 @@ def test_library_matrices_hold_the_returned_counts(finished, spark):
 
 
 def test_stage_counts_start_with_all_reads_and_only_fall(finished):
-    stages = [[int(n) for n in list(row.values())[2:]] for row in delimited_rows(finished(quantify.quantify_reads).out / "stage_counts")]
+    stages = [
+        [int(n) for n in list(row.values())[2:]]
+        for row in delimited_rows(finished(quantify.quantify_reads).out / "stage_counts")
+    ]
     assert all(library == sorted(library, reverse=True) for library in stages)
-    assert sorted(tuple(library[:2]) for library in stages) == tuples(finished(mapping.alignment_stats).result, "n_raw", "n_input")
+    assert sorted(tuple(library[:2]) for library in stages) == tuples(
+        finished(mapping.alignment_stats).result, "n_raw", "n_input"
+    )
 
 
 def test_each_mode_has_a_matrix_and_cells_a_filtered_one(finished):
     job = finished(counts.quantify_alignments)
     returned = [row for row in job.result.to_pylist() if row["sample_id"] == "0042"]
-    for name, column in [("matrix.mtx", "n_unique"), ("matrix-PropUnique.mtx", "n_prop_unique"), ("matrix-EM.mtx", "n_em")]:
+    for name, column in [
+        ("matrix.mtx", "n_unique"),
+        ("matrix-PropUnique.mtx", "n_prop_unique"),
+        ("matrix-EM.mtx", "n_em"),
+    ]:
         entries = matrix_entries(job.out / "raw/libraries/sample_id=0042", name)
         assert sorted(entries.values()) == sorted(row[column] for row in returned if row[column])
     filtered = matrix_entries(job.out / "filtered/libraries/sample_id=0042")
@@ -170,13 +183,19 @@ def test_branch_matrices_hold_every_molecule(finished, job, folder, column):
 
 def test_filtered_matrices_list_exactly_the_cells(finished, spark):
     job = finished(cells.call_cells)
-    stored = read_matrices(spark, str(job.out / "filtered"), ["sample_id"]).groupBy("sample_id", "cb").agg(F.sum("value"))
+    stored = (
+        read_matrices(spark, str(job.out / "filtered"), ["sample_id"])
+        .groupBy("sample_id", "cb")
+        .agg(F.sum("value"))
+    )
     assert rows(stored) == tuples(job.result.filter(job.result["is_cell"]), "sample_id", "cb", "n_umis")
 
 
 def test_the_rank_curve_is_written_in_rank_order(finished):
     job = finished(cells.barcode_rank)
-    curve = [f"{rank}\t{n}" for sample, rank, n in tuples(job.result, "sample_id", "cb_rank", "n_umis") if sample == "0042"]
+    curve = [
+        f"{rank}\t{n}" for sample, rank, n in tuples(job.result, "sample_id", "cb_rank", "n_umis") if sample == "0042"
+    ]
     assert text_lines(job.out / "umis_per_barcode/sample_id=0042") == curve
 
 
@@ -194,7 +213,9 @@ def test_deduplication_keeps_each_record_of_the_kept_reads_once(finished, awkwar
 def test_the_combined_gtf_is_gzipped_and_in_sort_order(finished):
     job = finished(annotation.build_combined_annotation)
     assert all(part.suffix == ".gz" for part in (job.out / "gtf").glob("part-*"))
-    places = [(fields[0], fields[2], int(fields[3])) for fields in (line.split("\t") for line in text_lines(job.out / "gtf"))]
+    places = [
+        (fields[0], fields[2], int(fields[3])) for fields in (line.split("\t") for line in text_lines(job.out / "gtf"))
+    ]
     assert places == [row[1:] for row in tuples(job.result, "sort_no", "seqname", "feature_type", "start_pos")]
     biotypes = [row["biotype"] for row in delimited_rows(job.out / "biotype_rounds", ",") if row["biotype"]]
     assert biotypes == sorted(biotypes, key=str.lower)
@@ -202,7 +223,7 @@ def test_the_combined_gtf_is_gzipped_and_in_sort_order(finished):
 
 def test_every_catalogue_line_is_parsed_skipped_or_quarantined(finished, awkward_dir):
     job = finished(catalogues.read_gtf_features)
-    content = "SELECT line_no FROM catalogue_lines WHERE catalogue = 'gencode' AND NOT regexp_matches(line_text, '^#|^ *$')"
+    content = "FROM catalogue_lines WHERE catalogue = 'gencode' AND NOT regexp_matches(line_text, '^#|^ *$')"
     broken = parquet_rows(job.out / "broken_lines")
     handled = job.result["line_no"].to_pylist() + [row["line_no"] for row in broken]
     assert sorted(handled) == sorted(run_sql(awkward_dir, content)["line_no"].to_pylist())
@@ -230,7 +251,9 @@ def test_reports_have_a_header_and_every_row(finished, job, folder, separator):
     done = finished(job)
     written = delimited_rows(done.out / folder, separator)
     assert list(written[0]) == done.result.column_names
-    assert sorted((row["sample_id"], int(row["n_reads"])) for row in written) == tuples(done.result, "sample_id", "n_reads")
+    assert sorted((row["sample_id"], int(row["n_reads"])) for row in written) == tuples(
+        done.result, "sample_id", "n_reads"
+    )
 
 
 def test_report_sections_are_written_and_gaps_are_listed(finished):

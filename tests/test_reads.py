@@ -21,8 +21,12 @@ def test_the_tail_is_a_full_run_anywhere_or_a_short_one_at_the_end(spark):
         "AAAAAAAACG": "",
         "CAAACAAAAAAAAAAA": "CAAAC",
     }
-    reads = spark.createDataFrame([("AAAA" + rest, "0123456789abcdefghij"[: len(rest) + 4]) for rest in inserts], ["r3", "q"])
-    for r3, insert, quality, tail_found in rows(trim(reads, qualities="q"), "r3", "insert_seq", "insert_qual", "tail_found"):
+    reads = spark.createDataFrame(
+        [("AAAA" + rest, "0123456789abcdefghij"[: len(rest) + 4]) for rest in inserts], ["r3", "q"]
+    )
+    for r3, insert, quality, tail_found in rows(
+        trim(reads, qualities="q"), "r3", "insert_seq", "insert_qual", "tail_found"
+    ):
         assert (insert, quality, tail_found) == (inserts[r3[4:]], "456789abcdefghij"[: len(insert)], insert != r3[4:])
 
 
@@ -36,7 +40,9 @@ def test_the_barcode_read_can_be_laid_out_differently(spark):
     reads = spark.createDataFrame([("AACC", "1234", "GGGT", "5678")], ["r1", "r1_qual", "r2", "r2_qual"])
     joined = reads.withColumns(barcode_read(["r2", "r1"], reversed_halves=["r2"]))
     tagged = extract_tags(joined, BarcodeLayout(cb_length=4, umi_start=6, umi_length=3))
-    assert rows(tagged, "bc_seq", "bc_qual", "cr", "ur", "umi_status") == [("ACCCAACC", "87651234", "ACCC", "ACC", "ok")]
+    assert rows(tagged, "bc_seq", "bc_qual", "cr", "ur", "umi_status") == [
+        ("ACCCAACC", "87651234", "ACCC", "ACC", "ok")
+    ]
     with pytest.raises(ValueError, match="umi_length"):
         BarcodeLayout(umi_length=30)
 
@@ -60,7 +66,9 @@ def test_a_barcode_is_repaired_only_towards_a_single_entry_seen_in_its_library(a
 
 @pytest.mark.parametrize(("allowed", "found"), [(0, [0]), (1, [0, 1]), (2, [0, 1, 2])])
 def test_an_index_may_have_the_allowed_mismatches(spark, allowed, found):
-    manifest = spark.createDataFrame([("run", 1, "p", "s", "AAAAAA"), ("run", 2, "p", "t", "CCCCCA")], SCHEMAS["sample_manifest"])
+    manifest = spark.createDataFrame(
+        [("run", 1, "p", "s", "AAAAAA"), ("run", 2, "p", "t", "CCCCCA")], SCHEMAS["sample_manifest"]
+    )
     runs = spark.createDataFrame([("run", allowed)], "run_id string, barcode_mismatches int")
     indexes = ["AAAAAA", "AAAAAN", "TAAAAN", "TTTAAA", "AAAAA", None]
     reads = spark.createDataFrame([(run, i1) for run in ("run", "other") for i1 in indexes], ["run_id", "i1"])

@@ -56,7 +56,11 @@ def test_a_top_up_can_join_two_molecules_and_counts_only_once_finished(spark, tm
 
 def test_demultiplexing_resumes_after_a_stop_and_picks_up_late_files(spark, awkward_dir, tmp_path, monkeypatch):
     inputs, store = Inputs(spark, awkward_dir), str(tmp_path)
-    files, settings = inputs.table("basecall_files"), (inputs.table("sequencing_runs"), inputs.table("sample_manifest"), store)
+    files, settings = inputs.table("basecall_files"), (
+        inputs.table("sequencing_runs"),
+        inputs.table("sample_manifest"),
+        store,
+    )
     assert basecalls.resume_demux(files.where("lane != 3 or cycle_no != 7"), *settings, start_no=1)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):

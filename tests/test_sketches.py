@@ -60,5 +60,7 @@ def test_the_bounds_hold_once_the_sketches_overflow(spark):
         "string(id) as ur",
         "'run' as run_id",
     )
-    assert dict(rows(frequent_values(values, "insert_seq", 0.002))) == pytest.approx({"just": 800, "hot": 132_934}, abs=200)
+    assert dict(rows(frequent_values(values, "insert_seq", 0.002))) == pytest.approx(
+        {"just": 800, "hot": 132_934}, abs=200
+    )
     assert rows(estimate_complexity(values))[0][1:] == pytest.approx((265_870, 50_000, 400_000), rel=0.03)

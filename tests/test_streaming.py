@@ -32,15 +32,34 @@ def arrive(tmp_path):
 
 def read(read_id, run="plain", i1="CCCCCCCC", insert="C" * 20, minutes=0):
     r3 = f"NNNN{insert}AAAA"
-    return (read_id, run, 1, 1, "A", "E", i1, None, "A", "E", r3, "#" + "E" * (len(r3) - 1), START + timedelta(minutes=minutes))
+    return (
+        read_id,
+        run,
+        1,
+        1,
+        "A",
+        "E",
+        i1,
+        None,
+        "A",
+        "E",
+        r3,
+        "#" + "E" * (len(r3) - 1),
+        START + timedelta(minutes=minutes),
+    )
 
 
 def test_a_tile_is_ready_once_its_last_file_has_arrived(spark, awkward_dir, arrive, store):
     inputs = Inputs(spark, awkward_dir)
     files = inputs.table("basecall_files").where("lane = 4")
-    for wave, expected in [("cycle_no != 30", (78, False, None, "missing_cycles")), ("cycle_no > 20", (79, True, 200, None))]:
+    for wave, expected in [
+        ("cycle_no != 30", (78, False, None, "missing_cycles")),
+        ("cycle_no > 20", (79, True, 200, None)),
+    ]:
         arrived = files.where(wave).withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b"")))
-        tiles.track_tiles(arrive(spark, "basecall_files", arrived), inputs.table("sequencing_runs"), store).awaitTermination()
+        tiles.track_tiles(
+            arrive(spark, "basecall_files", arrived), inputs.table("sequencing_runs"), store
+        ).awaitTermination()
         assert rows(tiles.load_tiles(spark, store), "n_files", "is_ready", "n_clusters", "reason") == [expected]
 
 
@@ -54,7 +73,11 @@ def test_reads_are_stored_once_even_if_repeated_or_replayed(spark, awkward_dir,
     (tmp_path / "store/_stream/commits/.0.crc").unlink(missing_ok=True)
     reads.demultiplex_stream(arrive(spark, "cluster_reads", [*first, read(5)]), sheets, store).awaitTermination()
 
-    assert rows(reads.load_streamed_reads(spark, store), "read_id", "sample_id") == [(1, "0042"), (2, "Undetermined"), (5, "0042")]
+    assert rows(reads.load_streamed_reads(spark, store), "read_id", "sample_id") == [
+        (1, "0042"),
+        (2, "Undetermined"),
+        (5, "0042"),
+    ]
     assert rows(reads.load_set_aside_reads(spark, store), "read_id", "i1") == [(4, "CCCCCCCC")]
     assert len(list(tmp_path.glob("store/*/reads/run=plain/project=2041"))) == 2
 
