@@ -24,6 +24,11 @@ MEMBERSHIPS_PER_SHARD = 500_000
 MAX_PASSES = 20
 
 _GROUP = ("round_name", "group_id")
+_MODULE = (*_GROUP, "module")
+# A set's step is the flow from any of its genes to each of the others.
+_SET = ("set_id", "set_size", "step")
+_MOVES = "round_name string, group_id string, module string, target string"
+
 _MAX_SWEEPS = 50
 _MIN_GAIN = 1e-9
 
@@ -34,22 +39,28 @@ def find_communities(gene_sets: DataFrame, groups: DataFrame, shard_size: int =
     Every group is a network of its own, so a community never reaches beyond its group.
     """
     genes = checkpoint(groups.withColumn("module", F.col("gene_id")))
-    set_size = F.count("*").over(Window.partitionBy(*_GROUP, "set_id"))
     memberships = (
         lookup(shared_members(gene_sets), genes, FEATURE, "inner")
-        .select(*_GROUP, "module", "set_id", "n_shared", set_size.alias("set_size"), F.lit(1).alias("n_inside"))
+        .withColumn("set_size", F.count("*").over(Window.partitionBy(*_GROUP, "set_id")))
         .where(F.col("set_size") > 1)
+        .withColumn("step", F.expr("n_shared / (set_size - 1)"))
+        .select(*_MODULE, *_SET, F.lit(1).alias("n_inside"), F.col("n_shared").alias("visits"))
     )
     for pass_no in range(MAX_PASSES):
-        memberships = store(memberships)
-        moves = LookupTable(_propose_moves(memberships, shard_size, pass_no), [*_GROUP, "module"])
-        if not moves.n_rows:
+        memberships = store(memberships).withColumn("exits", F.expr("step * n_inside * (set_size - n_inside)"))
+        shards = LookupTable(_deal_modules(memberships, shard_size, pass_no), _MODULE)
+        if not shards.n_rows:
+            break
+        memberships = shards.join_to(memberships, "inner")
+        moves = LookupTable(memberships.groupBy(*_GROUP, "shard").applyInArrow(_move_within_shard, _MOVES), _MODULE)
+
+        # Modules of a split group may not have met yet, and the next pass deals them out anew.
+        if not moves.n_rows and shards.table.where(F.col("shard") > 0).isEmpty():
             break
         genes = checkpoint(_moved(genes, moves))
-        merged = _moved(memberships, moves).groupBy(*_GROUP, "module", "set_id", "n_shared", "set_size")
-        memberships = merged.agg(F.sum("n_inside").alias("n_inside"))
+        memberships = _merged(_moved(memberships, moves))
 
-    of_community = Window.partitionBy(*_GROUP, "module")
+    of_community = Window.partitionBy(*_MODULE)
     return genes.select(
         *groups.columns,
         F.min("gene_id").over(of_community).alias("community_id"),
@@ -61,19 +72,36 @@ def _moved(rows: DataFrame, moves: LookupTable) -> DataFrame:
     return moves.join_to(rows).withColumn("module", F.coalesce("target", "module")).drop("target")
 
 
-def _propose_moves(memberships: DataFrame, shard_size: int, pass_no: int) -> DataFrame:
-    flows = memberships.withColumn("step", F.expr("n_shared / (set_size - 1)")).withColumns(
-        {"visits": F.expr("n_shared * n_inside"), "exits": F.expr("step * n_inside * (set_size - n_inside)")}
-    )
-    networks = flows.groupBy(*_GROUP).agg(
-        F.sum("exits").alias("all_exits"), F.ceil(F.count("*") / shard_size).alias("n_shards")
-    )
+def _merged(memberships: DataFrame) -> DataFrame:
+    """One row per module and set. The sets wholly inside a module lead nowhere and become a single row."""
+    totals = [F.sum(column).alias(column) for column in ("n_inside", "visits")]
+    leads_out = F.col("n_inside") < F.col("set_size")
     return (
-        lookup(flows, networks.where(F.col("all_exits") > 0), _GROUP, "inner")
-        .withColumn("shard", F.pmod(F.xxhash64(F.lit(pass_no), "module"), F.col("n_shards")))
-        .groupBy(*_GROUP, "shard")
-        .applyInArrow(_move_within_shard, "round_name string, group_id string, module string, target string")
+        memberships.groupBy(*_MODULE, *_SET)
+        .agg(*totals)
+        .withColumns({column: F.when(leads_out, F.col(column)).otherwise(0) for column in (*_SET, "n_inside")})
+        .groupBy(*_MODULE, *_SET)
+        .agg(*totals)
+    )
+
+
+def _deal_modules(memberships: DataFrame, shard_size: int, pass_no: int) -> DataFrame:
+    """Give a ``shard`` and its group's ``all_exits`` to each module of the groups that still have several.
+
+    Modules with the same strongest set are a family, which is cut only if it overfills a shard by itself.
+    A gene parted from its family would join a weak neighbour, and merges are not undone.
+    """
+    modules = memberships.groupBy(*_MODULE).agg(
+        F.count("*").alias("size"),
+        F.sum("exits").alias("exits"),
+        F.max(F.struct("exits", "set_id"))["set_id"].alias("strongest_set"),
     )
+    group = Window.partitionBy(*_GROUP)
+    lot = F.xxhash64(F.lit(pass_no), "strongest_set")
+    before_family = F.sum("size").over(group) - F.sum("size").over(group.orderBy(lot))
+    before_module = F.sum("size").over(group) - F.sum("size").over(group.orderBy(lot, "module"))
+    shard = (F.floor(before_family / shard_size) + F.floor((before_module - before_family) / shard_size)).alias("shard")
+    return modules.select(*_MODULE, shard, F.sum("exits").over(group).alias("all_exits")).where("all_exits > 0")
 
 
 def _move_within_shard(rows: pa.Table) -> pa.Table:
@@ -108,7 +136,7 @@ def _move_within_shard(rows: pa.Table) -> pa.Table:
         if np.array_equal(before, module):
             break
 
-    nodes = rows.select([*_GROUP, "module"]).take([own_rows[0] for own_rows in rows_of_node])
+    nodes = rows.select(_MODULE).take([own_rows[0] for own_rows in rows_of_node])
     _, first_nodes, module_no = np.unique(module, return_index=True, return_inverse=True)
     target = first_nodes[module_no]
     return nodes.append_column("target", nodes["module"].take(target)).filter(target != np.arange(len(target)))

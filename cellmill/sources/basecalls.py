@@ -195,13 +195,13 @@ def _transpose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         tiles = batch.select(TILE).take(np.repeat(np.arange(batch.num_rows), n_passing))
         yield (
             tiles.append_column("cluster_no", pa.array(np.concatenate(numbers)))
-            .append_column("bases", _to_strings(offsets, _BASE_OF_BYTE[all_calls]))
-            .append_column("qualities", _to_strings(offsets, (all_calls >> 2) + QUALITY_OFFSET))
+            .append_column("bases", _cut_at(offsets, _BASE_OF_BYTE[all_calls]))
+            .append_column("qualities", _cut_at(offsets, (all_calls >> 2) + QUALITY_OFFSET))
         )
 
 
-def _to_strings(offsets: np.ndarray, characters: np.ndarray) -> pa.Array:
-    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(characters))
+def _cut_at(offsets: np.ndarray, characters: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(characters)])
 
 
 def _tally_calls(files: pa.Array) -> pa.Array:
