@@ -55,7 +55,7 @@ def mirbase_genes(features: DataFrame) -> DataFrame:
 
     accession, name = F.col("feature_id"), F.col("feature_name")
     is_mature = genes.is_mature_accession(accession)
-    return _expand(
+    return expand_levels(
         fill_down(unique, _FILE, ["line_no"], {"gene_name": F.when(~genes.is_mature_name(name), name)}),
         levels=_mirna_levels(MIRBASE_PRECURSOR),
         everywhere={
@@ -89,7 +89,7 @@ def mirgenedb_genes(features: DataFrame) -> DataFrame:
     accession, name = F.col("alias"), F.col("feature_id")
     is_mature, is_precursor = genes.is_mature_accession(accession), genes.is_precursor_name(name)
     parents = {"gene_id": F.when(~is_mature, accession), "gene_name": F.when(is_precursor, name)}
-    return _expand(
+    return expand_levels(
         fill_down(unique, _FILE, order, parents),
         levels=_mirna_levels("pre_miRNA"),
         everywhere={
@@ -107,7 +107,7 @@ def mature_mirna_genes(mirna_genes: DataFrame, padding: int = MATURE_PADDING) ->
     """Each mature miRNA of either miRNA annotation becomes a padded gene of its own."""
     accession, name = F.col("transcript_id"), F.col("transcript_name")
     matures = mirna_genes.where((F.col("feature_type") == "transcript") & accession.isNotNull())
-    return _expand(
+    return expand_levels(
         pad_intervals(matures, padding),
         everywhere={
             "gene_id": accession,
@@ -129,7 +129,7 @@ def trna_genes(features: DataFrame) -> DataFrame:
     # Inside a struct, null ids join like any others.
     parts = checkpoint(parts.withColumn("gene", F.struct(gene_id.alias("id"))))
     spans = parts.groupBy("gene").agg(F.min("start_pos").alias("gene_start"), F.max("end_pos").alias("gene_end"))
-    return _expand(
+    return expand_levels(
         lookup(parts, spans, ["gene"], "inner"),
         levels=F.when(F.col("feature_type") == "tRF5", _levels(*LEVELS)).otherwise(_levels("transcript", "exon")),
         everywhere={**_unscored(DASHR_SOURCE), "gene_id": gene_id, "gene_name": gene_id, "gene_biotype": F.lit("tRNA")},
@@ -147,7 +147,7 @@ def pirna_locus_genes(features: DataFrame, transcript_biotype: str = "tRNA") ->
     loci = select_types(drop_alt_contigs(features), ["piRNA"])
     entries = checkpoint(_with_attributes(loci, feature_id="ID", accession="ncbiAccession"))
     name, accession = F.col("feature_id"), F.col("accession")
-    return _expand(
+    return expand_levels(
         make_unique(entries, {"feature_id": "_", "accession": "_"}, _FILE, ["line_no"]),
         everywhere={
             **_unscored(DASHR_SOURCE),
@@ -189,7 +189,7 @@ def refseq_rrna_genes(features: DataFrame, accession_pattern: str | None = None)
         curated = curated.where(F.col("seqname").rlike(accession_pattern))
     described = _with_attributes(curated, gene_biotype="gene_biotype", xref="Dbxref", gene_name="gene")
     gene_id = genes.xref_id(F.col("xref"))
-    return _expand(
+    return expand_levels(
         map_contigs(described.where(F.col("gene_biotype") == "rRNA"), contig_map(features)),
         everywhere={**_unscored("BestRefSeq"), "gene_id": gene_id},
         below_gene={
@@ -223,6 +223,28 @@ def drop_alt_contigs(features: DataFrame) -> DataFrame:
     return features.where(~F.col("seqname").contains("_"))
 
 
+def expand_levels(
+    entries: DataFrame,
+    *,
+    everywhere: Mapping[str, Column],
+    exon_id: Column,
+    levels: Column | None = None,
+    on_gene: Mapping[str, Column] | None = None,
+    below_gene: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Copy each entry once per level, by default all three, and fill in the columns that each level has."""
+    level = F.col("_level")
+    columns = {
+        **everywhere,
+        **{name: F.when(level == "gene", value).otherwise(F.col(name)) for name, value in (on_gene or {}).items()},
+        **{name: F.when(level != "gene", value) for name, value in (below_gene or {}).items()},
+        "exon_id": F.when(level == "exon", exon_id),
+        "feature_type": level,
+    }
+    copies = entries.withColumn("_level", F.explode(_levels(*LEVELS) if levels is None else levels))
+    return _as_annotation(copies.withColumns(columns))
+
+
 def source_order(annotation: DataFrame) -> list[Column]:
     """Sort keys that put reshaped rows back in the order of their lines, genes before their parts."""
     place = [F.col(column) for column in _PLACE_IN_FILE if column in annotation.columns]
@@ -248,27 +270,5 @@ def _unscored(source_name: str) -> dict[str, Column]:
     return {"source_name": F.lit(source_name), "score": F.lit(None).cast("double"), "phase": F.lit(None).cast("int")}
 
 
-def _expand(
-    entries: DataFrame,
-    *,
-    everywhere: Mapping[str, Column],
-    exon_id: Column,
-    levels: Column | None = None,
-    on_gene: Mapping[str, Column] | None = None,
-    below_gene: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Copy each entry once per level, by default all three, and fill in the columns that each level has."""
-    level = F.col("_level")
-    columns = {
-        **everywhere,
-        **{name: F.when(level == "gene", value).otherwise(F.col(name)) for name, value in (on_gene or {}).items()},
-        **{name: F.when(level != "gene", value) for name, value in (below_gene or {}).items()},
-        "exon_id": F.when(level == "exon", exon_id),
-        "feature_type": level,
-    }
-    copies = entries.withColumn("_level", F.explode(_levels(*LEVELS) if levels is None else levels))
-    return _as_annotation(copies.withColumns(columns))
-
-
 def _as_annotation(rows: DataFrame) -> DataFrame:
     return rows.select(*(column for column in _PLACE_IN_FILE if column in rows.columns), *FIXED_FIELDS, *ID_COLUMNS)

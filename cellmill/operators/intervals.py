@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.operators.joins import broadcast_if_small, fits_broadcast, lookup, measure
+from cellmill.operators.joins import broadcast_if_small, fits_broadcast, measure
 from cellmill.operators.ordering import running
 from cellmill.workspace import checkpoint
 
 INTERVAL = ("seqname", "start_pos", "end_pos", "strand")
 
 # The bin widths of the grids, as powers of two. The widest holds any contig in a single bin.
-_GRID_BITS = (7, 11, 15, 20, 26, 62)
+_GRID_BITS = (7, 13, 19, 26, 62)
 _MAX_BINS_WHEN_BROADCAST = 1024
 
 
@@ -27,7 +27,8 @@ def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False
 
     With ``keep_unmatched`` every left row appears at least once, with nulls on the right. Such a row
     can also accompany real matches, which suits the aggregation that usually follows.
-    ``right`` is measured first, so it should be the smaller side and stored or cheap.
+    ``right`` is measured first, so it should be the smaller side and stored or cheap. If it is too large
+    to broadcast, both sides are shuffled by bin, and Spark's skew join splits the bins of busy loci.
     """
     probes, index, overlaps = _binned(left, right)
     if keep_unmatched:
@@ -38,7 +39,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False
 
 
 def flag_overlaps(left: DataFrame, right: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``: whether the row overlaps any row of ``right``. ``key`` identifies a left row."""
+    """Add ``flag``: whether the row overlaps any row of ``right``. ``key`` names a left row, without nulls."""
     places = left.select(*key, *(column for column in INTERVAL if column not in key))
     probes, index, overlaps = _binned(places, checkpoint(right.select(*INTERVAL).distinct()))
     matched = probes.join(index, overlaps, "left_semi").select(*key).distinct().withColumn(flag, F.lit(True))
@@ -95,15 +96,11 @@ def coverage(intervals: DataFrame, track: Sequence[str]) -> DataFrame:
 
 
 def label_loci(intervals: DataFrame, track: Sequence[str]) -> DataFrame:
-    """Add ``locus_start``, which intervals share if a chain of shared positions joins them.
-
-    ``intervals`` is read twice, so it should be stored.
-    """
-    starts = checkpoint(intervals.groupBy(*track, "start_pos").agg(F.max("end_pos").alias("end_pos")))
-    reached = running(starts, track, ["start_pos"], maxima={"reach": F.col("end_pos")}, include_current=False)
+    """Add ``locus_start``, which distinct intervals share if a chain of shared positions joins them."""
+    order = ["start_pos", "end_pos"]
+    reached = running(checkpoint(intervals), track, order, maxima={"reach": F.col("end_pos")}, include_current=False)
     opening = F.when(F.col("reach").isNull() | (F.col("reach") < F.col("start_pos")), F.col("start_pos"))
-    loci = running(checkpoint(reached), track, ["start_pos"], maxima={"locus_start": opening})
-    return lookup(intervals, loci.select(*track, "start_pos", "locus_start"), [*track, "start_pos"], "inner")
+    return running(checkpoint(reached), track, order, maxima={"locus_start": opening}).drop("reach")
 
 
 def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
@@ -114,34 +111,11 @@ def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Co
     which an overlapping interval can start. The grid's sign says whose home it is, so that two short
     intervals never meet in a wide bin.
     """
-    # While it stays small, the right side is listed on finer grids, which saves the left side lookups.
-    snug_home, fine_home = _home(max_bins=1), _home(max_bins=_MAX_BINS_WHEN_BROADCAST)
-    sizes = measure(
-        right,
-        snug_homes=F.expr(f"collect_set({snug_home})"),
-        fine_homes=F.expr(f"collect_set({fine_home})"),
-        fine_bins=F.expr(f"coalesce(avg(shiftright(end_pos - start_pos, {fine_home})), 0)"),
-    )
-    snug_bytes = 3 * len(_GRID_BITS) * sizes.n_bytes
-    if fits_broadcast(left.sparkSession, snug_bytes + sizes.fine_bins * sizes.n_bytes):
-        right_home, right_homes = fine_home, sizes.fine_homes
-    else:
-        right_home, right_homes = snug_home, sizes.snug_homes
-    if fits_broadcast(left.sparkSession, snug_bytes):
-        left_homes = _GRID_BITS
-    else:
-        left_homes = left.selectExpr(f"collect_set({snug_home})").first()[0]
-
-    left_grids = {own: [bits for bits in right_homes if bits >= own] for own in _GRID_BITS}
-    for own, grids in left_grids.items():
-        if not grids or min(right_homes) < own:
-            grids.append(-own)
-    right_grids = {own: [own, *(-bits for bits in left_homes if bits > own)] for own in _GRID_BITS}
-
-    probes = left.selectExpr("*", f"posexplode({_by_home(snug_home, left_grids)}) as (_grid_no, _grid)")
+    left_grids, right_grids, index_bytes = _choose_grids(left, right)
+    probes = left.selectExpr("*", f"posexplode({left_grids}) as (_grid_no, _grid)")
     bins = "sequence(shiftright(start_pos, abs(_other_grid)) - 1, shiftright(end_pos, abs(_other_grid)))"
     index = (
-        right.selectExpr("*", f"explode({_by_home(right_home, right_grids)}) as _other_grid")
+        right.selectExpr("*", f"explode({right_grids}) as _other_grid")
         .selectExpr("*", f"explode({bins}) as _bin")
         .withColumnsRenamed(dict(zip(INTERVAL, ("_other_seqname", "other_start", "other_end", "_other_strand"))))
     )
@@ -149,7 +123,37 @@ def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Co
         """seqname = _other_seqname and _grid = _other_grid and shiftright(start_pos, abs(_grid)) = _bin
         and start_pos <= other_end and other_start <= end_pos and coalesce(strand = _other_strand, true)"""
     )
-    return probes, broadcast_if_small(index, snug_bytes), overlaps
+    return probes, broadcast_if_small(index, index_bytes), overlaps
+
+
+def _choose_grids(left: DataFrame, right: DataFrame) -> tuple[str, str, int]:
+    """SQL for the grids on which each side is listed, and the size that the right side then has.
+
+    A side is listed only on grids where the other has something to meet. While it stays small, the right
+    side takes finer homes than it needs, so that most left rows get by with a single lookup.
+    """
+    spark, snug, fine = left.sparkSession, _home(max_bins=1), _home(max_bins=_MAX_BINS_WHEN_BROADCAST)
+
+    def right_grids(home: str, left_homes: Sequence[int]) -> str:
+        return _by_home(home, {own: [own, *(-bits for bits in left_homes if bits > own)] for own in _GRID_BITS})
+
+    def listing(home: str) -> Column:
+        n_bins = f"shiftright(end_pos - start_pos, {home}) + 1 + 2 * size({right_grids(home, _GRID_BITS)})"
+        return F.expr(f"struct(collect_set({home}) as homes, coalesce(ceil(avg({n_bins})), 0) as copies)")
+
+    sizes = measure(right, snug=listing(snug), fine=listing(fine))
+    fine_fits = fits_broadcast(spark, sizes.n_bytes * sizes.fine.copies)
+    right_home, (right_homes, copies) = (fine, sizes.fine) if fine_fits else (snug, sizes.snug)
+    left_homes = _GRID_BITS
+    if not fits_broadcast(spark, sizes.n_bytes * copies):
+        left_homes = left.selectExpr(f"collect_set({snug})").first()[0]
+        copies = min(copies, 3 * len({_GRID_BITS[0], *left_homes}))
+
+    left_grids = {own: [bits for bits in right_homes if bits >= own] for own in _GRID_BITS}
+    for own, grids in left_grids.items():
+        if not grids or min(right_homes) < own:
+            grids.append(-own)
+    return _by_home(snug, left_grids), right_grids(right_home, left_homes), sizes.n_bytes * copies
 
 
 def _home(max_bins: int) -> str:

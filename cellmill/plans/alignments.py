@@ -17,7 +17,7 @@ from cellmill.operators.hits import (
     passing_hits,
 )
 from cellmill.operators.intervals import INTERVAL, coverage, label_loci, overlap_anti
-from cellmill.operators.joins import LookupTable
+from cellmill.operators.joins import LookupTable, lookup
 from cellmill.operators.umis import POSITION, deduplicate, read_positions
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.fastq import count_cell_fastq, write_cell_fastq
@@ -72,11 +72,12 @@ def strand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unannotated_loci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where best hits pile up outside every annotated gene, as candidates for missing small RNAs."""
     inputs, track = Inputs(spark, data_dir), ["seqname", "strand"]
-    hits = checkpoint(best_hits(inputs.table("sam_alignments")).drop("hi", "score"))
-    outside = checkpoint(overlap_anti(hits, gene_spans(inputs.table("gene_annotation")), ["read_id", "hit_no"]))
+    hits = checkpoint(best_hits(inputs.table("sam_alignments")).drop("hit_no", "hi", "score"))
+    places = checkpoint(hits.select(*INTERVAL).distinct())
+    outside = overlap_anti(places, gene_spans(inputs.table("gene_annotation")), INTERVAL)
     locus = [*track, "locus_start"]
     return (
-        label_loci(outside, track)
+        lookup(hits, label_loci(outside, track), INTERVAL, "inner")
         .groupBy(*locus, "sample_id", "read_id", "nh")
         .agg(F.max("end_pos").alias("end_pos"))
         .groupBy(*locus)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from itertools import accumulate
 from operator import and_
 
@@ -84,7 +85,8 @@ def complete_run(
     """The complete module: from base calls and spreadsheets to molecules per library, cell and gene.
 
     ``demux_module`` and ``quantify_module`` each commit a folder to a ledger in ``out_dir``. Started again
-    with the same ``out_dir``, the job reuses the stages that had finished.
+    with the same ``out_dir``, the job reuses the stages that had finished; with another ``mode`` or
+    ``protocol`` it counts the stored reads anew.
     """
     check_modes([mode])
     inputs, ledger = Inputs(spark, data_dir), Ledger(spark, output_dir(spark, out_dir, "complete_run"))
@@ -94,7 +96,7 @@ def complete_run(
         reads, targets = concurrently(spark, lambda: _demux_stage(ledger, inputs, runs), inputs.targets)
         quantify_module(reads, targets, stage.path, mode, protocol)
 
-    return load_counts(spark, ledger.commit_once("quantify", quantify).path)
+    return load_counts(spark, ledger.commit_once(_quantify_label(mode, protocol), quantify).path)
 
 
 def launch_runs(
@@ -129,7 +131,7 @@ def launch_runs(
         quantify_module(reads, targets, stage.path, mode, protocol)
 
     yields = (
-        load_counts(spark, ledger.commit_once("quantify", quantify).path)
+        load_counts(spark, ledger.commit_once(_quantify_label(mode, protocol), quantify).path)
         .groupBy(*LIBRARY, "cb")
         .agg(F.round(F.sum("n_total")).cast("long").alias("n_molecules"))
         .groupBy("run_id")
@@ -176,6 +178,10 @@ def load_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_parquet(spark, f"{out}/counts", COUNTS_SCHEMA)
 
 
+def _quantify_label(mode: str, protocol: Protocol) -> str:
+    return f"quantify-{mode}-{zlib.crc32(repr(protocol).encode()):08x}"
+
+
 def _demux_stage(ledger: Ledger, inputs: Inputs, runs: DataFrame) -> DataFrame:
     files, manifest = inputs.table("basecall_files"), inputs.table("sample_manifest")
     stage = ledger.commit_once("demux", lambda stage: demux_module(files, runs, manifest, stage.path))

@@ -16,6 +16,7 @@ from cellmill.functions.text import rest_from
 from cellmill.sources.basecalls import read_run_folders
 from cellmill.sources.features import GTF_ATTRIBUTES, read_gtf
 from cellmill.sources.lines import read_lines
+from cellmill.sources.paths import qualified
 from cellmill.sources.sam import read_sam
 from cellmill.sources.sheets import read_manifest
 from cellmill.sources.tables import SCHEMAS
@@ -36,8 +37,7 @@ def _catalogue_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _lines_below(spark: SparkSession, folder: str) -> DataFrame:
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/") + "/"
+    prefix = f"{qualified(spark, folder)}/"
     return read_lines(spark, folder).withColumn("file_path", rest_from(F.col("file_path"), len(prefix) + 1))
 
 

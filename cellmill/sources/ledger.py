@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.operators.joins import broadcast_if_small, measure, replace_rows
+from cellmill.sources.paths import create_empty_file, list_names
+
+_MARKERS = "_commits"
 
 
 @dataclass(frozen=True, order=True)
@@ -28,32 +31,27 @@ class Commit:
 
 
 class Ledger:
-    """The finished changes under ``path``, in order."""
+    """The ``commits`` under ``path`` in order: those finished when it was opened, and those it has made since.
+
+    Folders that a stopped job left behind are not among them.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._hadoop_path(f"{self.path}/_commits")
-        self._file_system = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def commits(self) -> list[Commit]:
-        """The finished changes. Folders that a stopped job left behind are not among them."""
-        if not self._file_system.exists(self._markers):
-            return []
-        markers = self._file_system.listStatus(self._markers)
-        return sorted(self._commit(marker.getPath().getName()) for marker in markers)
+        self.commits = sorted(map(self._parse, list_names(spark, f"{self.path}/{_MARKERS}")))
 
     def find(self, label: str) -> Commit | None:
         """The finished change with this label, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        return next((commit for commit in self.commits if commit.label == label), None)
 
     def commit(self, label: str, write: Callable[[Commit], object]) -> Commit:
         """Let ``write`` fill a new folder, and record it as finished only if that succeeds."""
-        name = f"{len(self.commits()) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"
-        commit = self._commit(name)
+        name = f"{len(self.commits) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"
+        commit = self._parse(name)
         write(commit)
-        self._file_system.create(self._hadoop_path(self._markers, name), False).close()
+        create_empty_file(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        self.commits.append(commit)
         return commit
 
     def commit_once(self, label: str, write: Callable[[Commit], object]) -> Commit:
@@ -62,10 +60,10 @@ class Ledger:
 
     def read(self, table: str, schema: StructType | str, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of a Parquet table in the given commits, by default in all of them."""
-        paths = [f"{commit.path}/{table}" for commit in (self.commits() if commits is None else commits)]
+        paths = [f"{commit.path}/{table}" for commit in (self.commits if commits is None else commits)]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _commit(self, name: str) -> Commit:
+    def _parse(self, name: str) -> Commit:
         number, _, label = name.split(".", 2)
         return Commit(int(number), label, f"{self.path}/{name}")
 
@@ -92,7 +90,7 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
-        commits = self.ledger.commits()
+        commits = self.ledger.commits
         last_snapshot = len(commits) - len(commits) % self.snapshot_every
         live = [commit for commit in commits if commit.number >= last_snapshot]
         versions = self.ledger.read(self.name, f"{self.schema}, _commit int", live)

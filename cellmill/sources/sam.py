@@ -90,7 +90,7 @@ def store_sorted(records: DataFrame, path: str) -> None:
 def load_sorted(spark: SparkSession, path: str) -> DataFrame:
     """Each sample's newest stored records, with their position in the stored order as ``sort_no``."""
     ledger = Ledger(spark, path)
-    commits = ledger.commits()
+    commits = ledger.commits
     if not commits:
         raise FileNotFoundError(f"No alignments are stored under {path}")
     place = {"_part": F.col("_metadata.file_name"), "sort_no": F.col("_metadata.row_index")}

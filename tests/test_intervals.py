@@ -14,7 +14,7 @@ PLACE = "seqname string, start_pos long, end_pos long, strand string"
 def random_intervals(seed, size):
     """Intervals of every order of magnitude, many of which start or end right at the edge of a bin."""
     draw = random.Random(seed)
-    edges = [2**bits + nudge for bits in (0, 5, 7, 11, 15, 17, 20, 26, 40, 59) for nudge in (-1, 0, 1)]
+    edges = [2**bits + nudge for bits in (0, 5, 7, 13, 17, 19, 23, 26, 40, 59) for nudge in (-1, 0, 1)]
     starts = [draw.choice([-2, *edges]) for _ in range(size)]
     return [
         (at, draw.choice("12"), start, start + draw.choice(edges), draw.choice(["+", "-", None]))

@@ -67,7 +67,7 @@ def test_demultiplexing_resumes_after_a_stop_and_picks_up_late_files(spark, awkw
         patch.setattr(basecalls, "write_parquet", stop_after(basecalls.write_parquet))
         basecalls.resume_demux(files, *settings, start_no=2)
     assert basecalls.resume_demux(files, *settings, start_no=3, tiles_per_commit=3) == 4
-    assert len(Ledger(spark, store).commits()) == 3
+    assert len(Ledger(spark, store).commits) == 3
     before = sorted(tmp_path.rglob("*"))
     assert not basecalls.resume_demux(files, *settings, start_no=4)
     assert sorted(tmp_path.rglob("*")) == before
@@ -86,4 +86,6 @@ def test_a_restarted_complete_run_reuses_the_finished_stage(spark, awkward_dir,
     expected = run_sql(awkward_dir, COMPLETE_RUN_SQL)
     for _ in range(2):
         assert_same_rows(quantify.complete_run(spark, awkward_dir, str(tmp_path)).toArrow(), expected)
-    assert [commit.label for commit in Ledger(spark, str(tmp_path)).commits()] == ["demux", "quantify"]
+    quantify.complete_run(spark, awkward_dir, str(tmp_path), mode="EM")
+    stages = [commit.label.split("-")[:2] for commit in Ledger(spark, str(tmp_path)).commits]
+    assert stages == [["demux"], ["quantify", "Uniform"], ["quantify", "EM"]]
