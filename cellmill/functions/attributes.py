@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.text import percent_decode, rest_from
 
-# Group 1 is the key and group 2 the value, which is either in quotes or bare.
-_GTF_ATTRIBUTE = r'(?<![A-Za-z0-9_])([A-Za-z0-9_]++) ++"?+((?<=")[^"]*+(?=")|(?<= )[^ ";]++)'
+# A key, then a value that is either in quotes or bare.
+_GTF_ATTRIBUTE = r'(?<!\w)(\w++) ++(?:"([^"]*+)"|([^ ";]++))[; ]*+'
 
 
 def gff3_attribute(attributes: Column, key: str) -> Column:
@@ -46,7 +46,7 @@ def gtf_tokens(attributes: Column) -> Column:
 
     Keys carry a leading line feed, which no line holds, so a value or stray text is never taken for one.
     """
-    return F.split(F.regexp_replace(attributes, _GTF_ATTRIBUTE, "\t\n$1\t$2\t"), "\t")
+    return F.split(F.regexp_replace(attributes, _GTF_ATTRIBUTE, "\t\n$1\t$2$3\t"), "\t")
 
 
 def gtf_attribute(tokens: Column, key: str) -> Column:

@@ -79,11 +79,14 @@ def rank_in(value: Column, ordered_values: Sequence[str]) -> Column:
     return F.when(position > 0, position).otherwise(len(ordered_values) + 1)
 
 
-def contig_order(seqname: Column) -> list[Column]:
-    """Sort keys for chr1, chr2, ... chr10, then X, Y and M, then all other contigs by name.
+def contig_sort_key(seqname: Column) -> Column:
+    """Text that sorts as chr1, chr2, ... chr10, then X, Y and M, then all other contigs by name.
 
-    Numbers are compared as text of equal length, so that none is too long.
+    A number is preceded by its count of digits, so that none is too long to compare.
     """
-    is_numbered = matches(seqname, "chr[0-9]+")
-    number = F.when(is_numbered, F.ltrim(rest_from(seqname, 4), F.lit("0")))
-    return [F.length(number).asc_nulls_last(), number, rank_in(seqname, NAMED_CHROMOSOMES), seqname]
+    number = F.ltrim(rest_from(seqname, 4), F.lit("0"))
+    by_number = F.concat(F.lit("0"), F.lpad(F.length(number), 9, "0"), number)
+    place = F.when(matches(seqname, "chr[0-9]+"), by_number).otherwise(
+        rank_in(seqname, NAMED_CHROMOSOMES).cast("string")
+    )
+    return F.concat(place, seqname)

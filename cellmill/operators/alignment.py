@@ -17,7 +17,7 @@ from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.genome import TILE_LENGTH, UNKNOWN_BASE, genome_tiles
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
-from cellmill.operators.joins import LookupTable, broadcast_if_small, fits_broadcast, measure, shuffle_width
+from cellmill.operators.joins import LookupTable, broadcast_if_small, fits_broadcast, measure
 from cellmill.operators.trimming import is_long_enough
 from cellmill.protocol import AlignmentLimits, Protocol
 from cellmill.workspace import checkpoint, concurrently
@@ -152,8 +152,7 @@ def _query_seeds(inserts: DataFrame, gaps: list[range]) -> DataFrame:
 
 def _windows(genome: DataFrame, window_length: int) -> DataFrame:
     """Every position, with the ``window`` of bases that the longest insert would cover from there."""
-    n_tasks = shuffle_width(genome.sparkSession)
-    tiles = genome_tiles(genome, window_length - 1).repartition(n_tasks, "seqname", "tile_no")
+    tiles = genome_tiles(genome, window_length - 1)
     offsets = F.sequence(F.lit(1), F.least(F.length("bases"), F.lit(TILE_LENGTH)))
     return tiles.withColumn("offset", F.explode(offsets)).select(
         "seqname",

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmill.functions.genes import SMALL_BIOTYPES, contig_order, is_small_biotype, rank_in
+from cellmill.functions.genes import SMALL_BIOTYPES, contig_sort_key, is_small_biotype, rank_in
 from cellmill.operators.catalogues import LEVELS
 from cellmill.operators.intervals import INTERVAL, overlap_join, shared_bases
 from cellmill.operators.ordering import number_rows, running
@@ -23,9 +23,11 @@ def union_annotations(parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def sort_genomic(annotation: DataFrame, origins: Sequence[str]) -> DataFrame:
     """Sort by contig in natural order, strand and position, and number the rows as ``sort_no``."""
-    place = [*contig_order(F.col("seqname")), F.col("strand").asc_nulls_last(), "start_pos", "end_pos"]
+    # A sort evaluates its keys in every comparison, so the costly one is made a column first.
+    keyed = annotation.withColumn("contig", contig_sort_key(F.col("seqname")))
+    place = ["contig", F.col("strand").asc_nulls_last(), "start_pos", "end_pos"]
     ties = [rank_in(F.col("origin"), origins), "line_no", rank_in(F.col("feature_type"), LEVELS)]
-    return number_rows(annotation, "sort_no", [*place, *ties]).select("sort_no", *annotation.columns)
+    return number_rows(keyed, "sort_no", [*place, *ties]).select("sort_no", *annotation.columns)
 
 
 def biotype_rounds(annotation: DataFrame, small_biotypes: Sequence[str] = SMALL_BIOTYPES) -> DataFrame:

@@ -45,7 +45,7 @@ def count_unique(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
 
 def resolve_multi_gene(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
     """One molecule per cell and UMI whose reads all fit several genes, with the genes they agree on."""
-    never_unique = _gene_sets_per_umi(reads, cell).where(F.size("sole_genes") == 0)
+    never_unique = _gene_sets_per_umi(reads, cell).where("not is_unique")
     molecules = with_costly_columns(never_unique, gene_ids=_agreed_genes())
     return molecules.where(F.size("gene_ids") > 0).select(*cell, "ur", "gene_ids", "n_reads")
 
@@ -60,18 +60,18 @@ def count_matrix(reads: DataFrame, cell: Sequence[str], modes: Sequence[str] = (
     """
     check_modes(modes)
     is_unique, n_molecules = F.col("is_unique"), F.col("n_molecules")
-    counted_for = F.when(is_unique, F.col("sole_genes")).otherwise(F.array(_agreed_genes()))
+    sole_genes = F.filter("gene_sets", lambda genes: F.size(genes) == 1)
+    counted_for = F.when(is_unique, sole_genes).otherwise(F.array(_agreed_genes()))
 
     # Molecules with the same genes are shared alike. Their first UMI serves as the name of the gene set.
-    gene_sets = (
+    kinds = (
         _gene_sets_per_umi(reads, cell)
-        .withColumn("is_unique", F.size("sole_genes") > 0)
         .select(*cell, "ur", is_unique, F.explode(counted_for).alias("gene_ids"))
         .groupBy(*cell, is_unique, "gene_ids")
         .agg(F.sort_array(F.collect_list("ur")).alias("umis"))
         .withColumn("n_molecules", F.when(is_unique, count_clusters(F.col("umis"))).otherwise(F.size("umis")))
     )
-    rows = gene_sets.select(
+    rows = kinds.select(
         *cell,
         n_molecules,
         F.when(is_unique, n_molecules).alias("n_unique"),
@@ -95,20 +95,21 @@ def check_modes(modes: Sequence[str]) -> None:
 
 def _gene_sets_per_umi(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
     """The distinct gene sets seen with each UMI of a cell; more reads of a molecule do not add to them."""
-    genes, n_genes = F.col("gene_ids"), F.size("gene_ids")
+    n_genes = F.size("gene_ids")
     return (
         reads.where(n_genes > 0)
         .groupBy("ur", *cell)
         .agg(
-            F.collect_set(F.when(n_genes == 1, genes)).alias("sole_genes"),
-            F.collect_set(F.when(n_genes > 1, genes)).alias("shared_genes"),
+            F.collect_set("gene_ids").alias("gene_sets"),
+            F.bool_or(n_genes == 1).alias("is_unique"),
             F.count("*").alias("n_reads"),
         )
     )
 
 
 def _agreed_genes() -> Column:
-    return F.aggregate("shared_genes", F.get("shared_genes", 0), lambda agreed, genes: F.array_intersect(agreed, genes))
+    others = F.slice("gene_sets", 2, F.size("gene_sets"))
+    return F.aggregate(others, F.get("gene_sets", 0), lambda agreed, genes: F.array_intersect(agreed, genes))
 
 
 def _with_weighted_shares(rows: DataFrame, cell: Sequence[str], modes: Sequence[str]) -> DataFrame:

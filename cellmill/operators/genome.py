@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmill.operators.joins import shuffle_width
+
 TILE_LENGTH = 256
 
 # Stands for every target character other than A, C, G and T. No read holds it, so it never matches.
@@ -14,7 +16,8 @@ UNKNOWN_BASE = "."
 def genome_tiles(pieces: DataFrame, overhang: int = 0) -> DataFrame:
     """The contigs in tiles: ``seqname``, ``tile_no`` from 0, and ``bases``.
 
-    Each tile also holds the next ``overhang`` bases, so that a match can be checked inside one tile.
+    Each tile also holds the next ``overhang`` bases, so that a match can be checked inside one tile. Tiles
+    are small for the work that follows from them, so they are kept spread over all tasks.
     """
     tile_start = F.col("tile_no") * TILE_LENGTH + 1
     first = F.greatest("start_pos", tile_start)
@@ -26,8 +29,12 @@ def genome_tiles(pieces: DataFrame, overhang: int = 0) -> DataFrame:
     return (
         pieces.withColumn("seq", as_bytes)
         .withColumn("tile_no", F.explode(tile_numbers))
+        .select(
+            "seqname", "tile_no", first.alias("first"), _slice("seq", F.col("start_pos"), first, last).alias("part")
+        )
+        .repartition(shuffle_width(pieces.sparkSession), "seqname", "tile_no")
         .groupBy("seqname", "tile_no")
-        .agg(_joined_in_order(first, _slice("seq", F.col("start_pos"), first, last).cast("string")).alias("bases"))
+        .agg(_joined_in_order(F.col("first"), F.col("part").cast("string")).alias("bases"))
     )
 
 

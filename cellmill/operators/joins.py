@@ -6,6 +6,7 @@ here measure a table before they broadcast it, and shuffle it when it turns out
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -71,15 +72,22 @@ class LookupTable:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        fingerprint = F.xxhash64(*self.on)
-        sampled = rows.select(fingerprint.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-        commonest = sampled.groupBy("key").count().where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)
-        is_hot = fingerprint.isin([row.key for row in commonest])
-        n_salts = F.when(is_hot, max(_SALTS, shuffle_width(rows.sparkSession))).otherwise(1)
+        n_salts = self._salts_needed(rows)
         dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return dealt.join(repeated.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
+    def _salts_needed(self, rows: DataFrame) -> Column:
+        """Enough for the commonest key to reach every task, fewer for the next ones, and 1 for the rest."""
+        fingerprint = F.xxhash64(*self.on)
+        sampled = rows.select(fingerprint.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
+        counts = dict(sampled.groupBy("key").count().where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS))
+        if not counts:
+            return F.lit(1)
+        salts_per_row = max(_SALTS, shuffle_width(rows.sparkSession)) / max(counts.values())
+        salts = ", ".join(f"{key}L, {math.ceil(count * salts_per_row)}" for key, count in counts.items())
+        return F.when(fingerprint.isin(*counts), F.expr(f"map({salts})")[fingerprint]).otherwise(1)
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"

@@ -47,7 +47,7 @@ def count_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "count_feature_matrix")
     kept = deduplicate(read_positions(inputs.table("sam_alignments")))
-    assigned = _prioritised_reads(inputs).join(kept, "read_id", "left_semi")
+    assigned = _prioritised_reads(inputs).drop(*CELL).join(kept, "read_id")
     reads = checkpoint(assigned.select(*CELL, "round_name", "gene_ids"))
     groups = checkpoint(group_genes(distinct_gene_sets(reads)))
 

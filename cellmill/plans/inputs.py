@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,8 +19,9 @@ from cellmill.operators.joins import LookupTable
 from cellmill.operators.tagging import Targets
 from cellmill.sources.fasta import parse_fasta
 from cellmill.sources.features import parse_gtf
+from cellmill.sources.paths import list_names
 from cellmill.sources.sheets import parse_whitelist
-from cellmill.sources.tables import read_table
+from cellmill.sources.tables import SCHEMAS, empty_table, read_table
 from cellmill.workspace import checkpoint
 
 # The general catalogue is GTF; all others are GFF3.
@@ -39,13 +41,17 @@ class Inputs:
 
     Reads and alignment records can be delivered twice, as exact copies. They are returned as they are,
     and each job drops the copies where its rows are narrowest, or does without if they do no harm.
+    The ``optional`` tables count as empty if they do not exist.
     """
 
     spark: SparkSession
     data_dir: str
+    optional: Sequence[str] = ()
 
     def table(self, name: str) -> DataFrame:
         """One input table."""
+        if name in self.optional and f"{name}.parquet" not in list_names(self.spark, self.data_dir):
+            return empty_table(self.spark, SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name)
 
     def whitelist(self) -> DataFrame:

@@ -19,7 +19,7 @@ from cellmill.operators.trimming import is_long_enough, trim
 from cellmill.plans.basecalls import demux_module, load_demultiplexed
 from cellmill.plans.fastq import pair_reads
 from cellmill.plans.inputs import Inputs
-from cellmill.plans.runs import dispatch_runs
+from cellmill.plans.runs import RUN_TABLES, dispatch_runs
 from cellmill.protocol import UNDETERMINED, Protocol
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
 from cellmill.sources.ledger import Commit, Ledger
@@ -91,12 +91,11 @@ def complete_run(
     check_modes([mode])
     inputs, ledger = Inputs(spark, data_dir), Ledger(spark, output_dir(spark, out_dir, "complete_run"))
     runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
-
-    def quantify(stage: Commit) -> None:
+    label = _quantify_label(mode, protocol)
+    if ledger.find(label) is None:
         reads, targets = concurrently(spark, lambda: _demux_stage(ledger, inputs, runs), inputs.targets)
-        quantify_module(reads, targets, stage.path, mode, protocol)
-
-    return load_counts(spark, ledger.commit_once(_quantify_label(mode, protocol), quantify).path)
+        ledger.commit(label, lambda stage: quantify_module(reads, targets, stage.path, mode, protocol))
+    return load_counts(spark, ledger.find(label).path)
 
 
 def launch_runs(
@@ -113,20 +112,19 @@ def launch_runs(
     Returns each run's decision with the libraries, barcodes and molecules that came of it.
     """
     check_modes([mode])
-    inputs, ledger = Inputs(spark, data_dir), Ledger(spark, output_dir(spark, out_dir, "launch_runs"))
+    inputs = Inputs(spark, data_dir, optional=RUN_TABLES)
+    ledger = Ledger(spark, output_dir(spark, out_dir, "launch_runs"))
     decisions = checkpoint(dispatch_runs(spark, data_dir))
 
     def granted(rows: DataFrame, condition: str) -> DataFrame:
         return rows.join(broadcast_if_small(decisions.where(condition).select("run_id")), "run_id", "left_semi")
 
+    demultiplexed = _demux_stage(ledger, inputs, granted(inputs.table("sequencing_runs"), "do_demux"))
+
     def quantify(stage: Commit) -> None:
         lines = inputs.table("fastq_lines").withColumn("run_id", F.substring_index("file_path", "/", 1))
-        demultiplexed, delivered, targets = concurrently(
-            spark,
-            lambda: _demux_stage(ledger, inputs, granted(inputs.table("sequencing_runs"), "do_demux")),
-            lambda: _delivered_reads(granted(lines, "do_quantify and not do_demux"), stage.path),
-            inputs.targets,
-        )
+        lines = granted(lines, "do_quantify and not do_demux")
+        delivered, targets = concurrently(spark, lambda: _delivered_reads(lines, stage.path), inputs.targets)
         reads = granted(demultiplexed, "do_quantify").unionByName(delivered)
         quantify_module(reads, targets, stage.path, mode, protocol)
 

@@ -11,13 +11,16 @@ from cellmill.sources.folders import write_delimited
 from cellmill.sources.sheets import is_incomplete, standard_sheets, write_sample_sheets
 from cellmill.workspace import concurrently, output_dir
 
+# Which of these a lab has depends on the modules that it uses.
+RUN_TABLES = ("sample_manifest", "basecall_files", "cluster_reads", "fastq_lines")
+
 
 def dispatch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every run's parameters and inputs, fill in defaults, and decide which modules it gets.
 
     A rejected run gets none and does not hold up the others. ``launch_runs`` acts on this decision.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, optional=RUN_TABLES)
     # A run's id may itself hold a slash, so every leading part of a path can name a run.
     folders = F.expr("transform(sequence(1, size(split(file_path, '/')) - 1), n -> substring_index(file_path, '/', n))")
     files = inputs.table("fastq_lines").select("file_path").distinct().where(F.col("file_path").contains("/"))

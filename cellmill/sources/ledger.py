@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellmill.operators.joins import broadcast_if_small, measure, replace_rows
 from cellmill.sources.paths import create_empty_file, list_names
+from cellmill.sources.tables import empty_table
 
 _MARKERS = "_commits"
 
@@ -50,6 +50,8 @@ class Ledger:
         name = f"{len(self.commits) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"
         commit = self._parse(name)
         write(commit)
+        if len(self.commits) >= commit.number:
+            raise RuntimeError(f"Another change was committed to {self.path} while {label!r} was being written.")
         create_empty_file(self.spark, f"{self.path}/{_MARKERS}/{name}")
         self.commits.append(commit)
         return commit
@@ -58,9 +60,11 @@ class Ledger:
         """The finished change with this label, which is made now if there is none."""
         return self.find(label) or self.commit(label, write)
 
-    def read(self, table: str, schema: StructType | str, commits: Sequence[Commit] | None = None) -> DataFrame:
+    def read(self, table: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of a Parquet table in the given commits, by default in all of them."""
         paths = [f"{commit.path}/{table}" for commit in (self.commits if commits is None else commits)]
+        if not paths:
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _parse(self, name: str) -> Commit:

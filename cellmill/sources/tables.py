@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets Spark drop the joins and unions with them from its plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def watch_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the rows of an input table from the Parquet files that appear under ``landing_dir``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)

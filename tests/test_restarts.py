@@ -38,6 +38,13 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert not any("/00000001." in path for path in table.read().inputFiles())
 
 
+def test_changes_to_a_ledger_cannot_overlap(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="Another change"):
+        ledger.commit("outer", lambda _: ledger.commit("inner", lambda _: None))
+    assert [commit.label for commit in Ledger(spark, str(tmp_path)).commits] == ["inner"]
+
+
 def test_a_top_up_can_join_two_molecules_and_counts_only_once_finished(spark, tmp_path, monkeypatch):
     store, annotation = str(tmp_path), two_genes(spark)
     first = alignment_records(spark, [(1, 1, "x", "AAAAAACC"), (2, 1, "x", "AAAAAAGG"), (3, 1, "y", "AAAAAAGG")])
