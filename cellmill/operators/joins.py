@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmill.workspace import checkpoint
+from cellmill.workspace import checkpoint, is_single_machine
 
 BROADCAST_LIMIT_SETTING = "spark.cellmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -103,8 +103,9 @@ def join_summary(
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that Spark is not to narrow. One machine needs no more than its cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
 
 
 def replace_rows(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def index_collisions(manifest: DataFrame, runs: DataFrame) -> DataFrame:
         "index_seq",
         "other.row_no as other_row_no",
         "other.index_seq as other_index_seq",
-        "if(index_seq = other.index_seq, n_equal_pairs, n_rows * other.n_rows) as n_pairs",
+        "if(index_seq <=> other.index_seq, n_equal_pairs, n_rows * other.n_rows) as n_pairs",
     ).where("n_pairs > 0")
 
 

@@ -20,7 +20,8 @@ def parse_fasta(lines: DataFrame) -> DataFrame:
     """One row per line of bases: ``line_no``, ``seqname``, ``start_pos``, ``end_pos`` and upper-case ``seq``.
 
     A contig is never put together in one place. A name that comes twice continues its contig, and
-    bases before the first header are dropped.
+    bases before the first header are dropped. Spark warns here of a window without partitions; that window
+    sees one header per block of lines and none of the bases.
     """
     text = F.col("text")
     is_header = text.startswith(">")

@@ -90,7 +90,8 @@ class KeyedTable:
         """Insert or replace ``rows``, one per key, as part of an unfinished commit."""
         if commit.number % self.snapshot_every == 0:
             rows = replace_rows(self.read(), rows, self.key)
-        rows.withColumn("_commit", F.lit(commit.number)).write.parquet(f"{commit.path}/{self.name}")
+        stamped = rows.withColumn("_commit", F.lit(commit.number))
+        stamped.sortWithinPartitions(self.key[0]).write.parquet(f"{commit.path}/{self.name}")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
@@ -108,7 +109,7 @@ class KeyedTable:
 
 
 def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi-join whose range on the leading key lets Parquet skip the files of other runs or samples."""
+    """A semi-join whose range on the leading key lets Parquet skip the pages of other runs or samples."""
     leading = F.col(keys.columns[0])
     sizes = measure(keys, lowest=F.min(leading), highest=F.max(leading))
     nearby = rows.where(leading.between(sizes.lowest, sizes.highest))

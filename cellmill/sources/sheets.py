@@ -88,7 +88,7 @@ def standard_sheets(manifest: DataFrame) -> DataFrame:
 
 
 def write_sample_sheets(sheets: DataFrame, path: str) -> None:
-    """Write the lines of ``standard_sheets`` as one CSV file per run."""
+    """Write the lines of ``standard_sheets`` as one CSV file per run; a hand-filled sheet is never large."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     files = sheets.groupBy("run_id").agg(F.array_join(in_order, "\n").alias("content"))
     write_text(files, path, F.col("content"), ["run_id"], order=["run_id"])

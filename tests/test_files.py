@@ -5,6 +5,7 @@ All file contents are made up, and the damaged ones are damaged on purpose.
 
 import gzip
 import random
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cellmill.cli import find_jobs, main
 from cellmill.functions.attributes import gff3_attribute, gff3_pairs, gff3_values, gtf_attribute, gtf_pairs
 from cellmill.operators.catalogues import ID_COLUMNS, refseq_rrna_genes, source_order, trna_genes
+from cellmill.plans.runs import dispatch_runs
 from cellmill.sources.basecalls import decode_clusters, read_run_folders
 from cellmill.sources.fasta import read_fasta
 from cellmill.sources.fastq import read_fastq, write_fastq
@@ -223,6 +225,13 @@ def test_every_importer_fills_its_table(spark, tmp_path):
         assert row[: len(expected)] == expected
 
 
+def test_dispatching_needs_only_the_tables_that_a_lab_has(spark, awkward_dir, tmp_path):
+    for table in ("sequencing_runs", "fastq_lines"):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path)
+    decisions = dispatch_runs(spark, str(tmp_path)).where("status != 'no_input'")
+    assert rows(decisions, "run_id", "status") == [("0042", "ok"), ("plain", "no_sheet")]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(find_jobs()) > 80

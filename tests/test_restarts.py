@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cellmill.plans import basecalls, quantify
 from cellmill.plans.basecalls_sql import DEMUX_RUN_SQL
+from cellmill.plans.catalogues import merge_edits, precursor_edits, store_named_features
 from cellmill.plans.inputs import Inputs
 from cellmill.plans.quantify_sql import COMPLETE_RUN_SQL
 from cellmill.plans.topups import load_merged_counts, merge_delivery
+from cellmill.sources.features import parse_gff3
 from cellmill.sources.ledger import KeyedTable, Ledger
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.records import alignment_records, two_genes
@@ -45,6 +47,16 @@ def test_changes_to_a_ledger_cannot_overlap(spark, tmp_path):
     assert [commit.label for commit in Ledger(spark, str(tmp_path)).commits] == ["inner"]
 
 
+def test_renamed_precursors_replace_their_originals_however_often_they_are_merged(spark, tmp_path):
+    kinds = ["miRNA_primary_transcript", "miRNA", "miRNA_primary_transcript"]
+    lines = [(at, f"chr1\t.\t{kind}\t1\t9\t.\t+\t.\tID=a;Name=b") for at, kind in enumerate(kinds)]
+    table = store_named_features(parse_gff3(spark.createDataFrame(lines, ["line_no", "line_text"])), str(tmp_path))
+    for _ in range(2):
+        merge_edits(table, precursor_edits(table.read()))
+        stored = rows(table.read(), "line_no", "feature_id", "feature_name", "was_changed")
+        assert stored == [(0, "a", "b", False), (1, "a", "b", False), (2, "a_1", "b-1", True)]
+
+
 def test_a_top_up_can_join_two_molecules_and_counts_only_once_finished(spark, tmp_path, monkeypatch):
     store, annotation = str(tmp_path), two_genes(spark)
     first = alignment_records(spark, [(1, 1, "x", "AAAAAACC"), (2, 1, "x", "AAAAAAGG"), (3, 1, "y", "AAAAAAGG")])
