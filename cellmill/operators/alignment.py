@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
-from cellmill.operators.genome import TILE_LENGTH, UNKNOWN_BASE, genome_tiles
+from cellmill.operators.genome import TILE_LENGTH, UNKNOWN_BASE, genome_length, genome_tiles, has_abundant_repeats
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
-from cellmill.operators.joins import LookupTable, broadcast_if_small, fits_broadcast, measure
+from cellmill.operators.joins import LookupTable, broadcast_if_small, measure
 from cellmill.operators.trimming import is_long_enough
 from cellmill.protocol import AlignmentLimits, Protocol
 from cellmill.workspace import checkpoint, concurrently
@@ -35,18 +35,19 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
     if limits.max_mismatches > 1:
         raise ValueError("The seeds find hits with at most one mismatch.")
     insert = F.col("insert_seq")
-    inserts, genome_length = concurrently(
+    inserts, n_bases, is_repetitive = concurrently(
         reads.sparkSession,
         lambda: checkpoint(reads.select(insert).where(F.length(insert) >= limits.min_matches).distinct()),
-        lambda: genome.agg(F.sum(F.length("seq"))).first()[0] or 0,
+        lambda: genome_length(genome),
+        lambda: has_abundant_repeats(genome),
     )
     sizes = measure(inserts, longest=F.coalesce(F.max(F.length(insert)), F.lit(1)))
-    gaps = seed_gaps(genome_length, limits)
+    gaps = seed_gaps(n_bases, limits)
 
     # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
     seed_bytes = 2 * len(gaps) * 3 * sizes.n_bytes
     windows = _windows(genome, sizes.longest)
-    if not fits_broadcast(reads.sparkSession, seed_bytes):
+    if is_repetitive:
         windows = _without_surplus_copies(windows, limits)
     queries = broadcast_if_small(_query_seeds(inserts, gaps), seed_bytes)
     candidates = _with_seeds(windows, "window", gaps).join(queries, ["gap", "seed"])
@@ -116,8 +117,8 @@ def mapping_statistics(
     )
 
 
-def seed_gaps(genome_length: int, limits: AlignmentLimits = AlignmentLimits()) -> list[range]:
-    """The blocks of the seed span, as 0-based positions.
+def seed_gaps(n_bases: int, limits: AlignmentLimits = AlignmentLimits()) -> list[range]:
+    """The blocks of the seed span, as 0-based positions, for a genome of ``n_bases``.
 
     More blocks mean more seeds but longer ones. This takes the fewest that expect no more than one
     chance match per seed: two blocks for a megabase of targets, five for a mammalian genome.
@@ -129,7 +130,7 @@ def seed_gaps(genome_length: int, limits: AlignmentLimits = AlignmentLimits()) -
         if bounds[-2] > limits.min_matches:
             break
         gaps = [range(start, stop) for start, stop in zip(bounds, bounds[1:])]
-        if 4 ** (span - max(map(len, gaps))) >= genome_length:
+        if 4 ** (span - max(map(len, gaps))) >= n_bases:
             break
     return gaps
 

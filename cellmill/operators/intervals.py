@@ -25,8 +25,9 @@ _MAX_BINS_WHEN_BROADCAST = 1024
 def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """One row per overlapping pair; ``right``'s range comes back as ``other_start`` and ``other_end``.
 
-    With ``keep_unmatched`` every left row appears at least once, with nulls on the right. Such a row
-    can also accompany real matches, which suits the aggregation that usually follows.
+    Equal rows of ``right`` count once. With ``keep_unmatched`` every left row appears at least once, with
+    nulls on the right; such a row can also accompany real matches, which suits an aggregation.
+
     ``right`` is measured first, so it should be the smaller side and stored or cheap. If it is too large
     to broadcast, both sides are shuffled by bin, and Spark's skew join splits the bins of busy loci.
     """
@@ -41,7 +42,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False
 def flag_overlaps(left: DataFrame, right: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether the row overlaps any row of ``right``. ``key`` names a left row, without nulls."""
     places = left.select(*key, *(column for column in INTERVAL if column not in key))
-    probes, index, overlaps = _binned(places, checkpoint(right.select(*INTERVAL).distinct()))
+    probes, index, overlaps = _binned(places, right.select(*INTERVAL))
     matched = probes.join(index, overlaps, "left_semi").select(*key).distinct().withColumn(flag, F.lit(True))
     return left.join(matched, list(key), "left").select(*left.columns, F.col(flag).isNotNull().alias(flag))
 
@@ -115,7 +116,8 @@ def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Co
     probes = left.selectExpr("*", f"posexplode({left_grids}) as (_grid_no, _grid)")
     bins = "sequence(shiftright(start_pos, abs(_other_grid)) - 1, shiftright(end_pos, abs(_other_grid)))"
     index = (
-        right.selectExpr("*", f"explode({right_grids}) as _other_grid")
+        right.distinct()
+        .selectExpr("*", f"explode({right_grids}) as _other_grid")
         .selectExpr("*", f"explode({bins}) as _bin")
         .withColumnsRenamed(dict(zip(INTERVAL, ("_other_seqname", "other_start", "other_end", "_other_strand"))))
     )

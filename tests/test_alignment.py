@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmill.operators import alignment
+from cellmill.operators.genome import has_abundant_repeats
 from cellmill.operators.hits import within_limits
 from cellmill.operators.isomirs import build_templates, match_variants
 from cellmill.protocol import AlignmentLimits
@@ -64,6 +65,17 @@ def test_no_hit_is_missed_with_the_seeds_for_any_genome_size(
     assert {1, 2, 50} <= {nh for _, _, nh, *_ in expected_hits}
 
 
+def test_an_abundant_repeat_is_thinned_out_without_changing_any_hit(spark, lab, genome, expected_hits):
+    tandem = spark.range(1).selectExpr("0L", "'tandem'", "1L", "80000L", "repeat('ACGTTGCA', 10000)")
+    with_repeat = checkpoint(genome.union(tandem))
+    assert has_abundant_repeats(with_repeat) and not has_abundant_repeats(genome)
+
+    reads = spark.createDataFrame([(insert,) for insert in [*lab.inserts, "ACGTTGCA" * 3]], ["insert_seq"])
+    hits = checkpoint(alignment.align_inserts(reads, with_repeat))
+    assert rows(alignment.accepted(hits)) == expected_hits
+    assert ("ACGTTGCA" * 3, "too_many_loci") in rows(alignment.unmapped(reads, hits))
+
+
 def test_limits_that_the_seeds_cannot_honour_are_refused(spark, genome):
     with pytest.raises(ValueError, match="one mismatch"):
         alignment.align_inserts(
