@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
-from cellmill.operators.genome import TILE_LENGTH, UNKNOWN_BASE, genome_length, genome_tiles, has_abundant_repeats
+from cellmill.operators.genome import (
+    TILE_LENGTH,
+    UNKNOWN_BASE,
+    fetch_bases,
+    genome_length,
+    genome_tiles,
+    has_abundant_repeats,
+)
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
-from cellmill.operators.joins import LookupTable, broadcast_if_small, measure
+from cellmill.operators.joins import broadcast_if_small, lookup, measure
 from cellmill.operators.trimming import is_long_enough
 from cellmill.protocol import AlignmentLimits, Protocol
 from cellmill.workspace import checkpoint, concurrently
 
 HIT_COLUMNS = ("hi", "nh", "seqname", "start_pos", "end_pos", "strand", "nm", "score")
 
+# Every position carries the bases that follow it, up to so many. Longer inserts fetch theirs afterwards.
+MAX_WINDOW = 150
+
 
 def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
     """The best hits of each distinct ``insert_seq`` on either strand of a stored ``parse_fasta`` genome.
@@ -34,38 +44,32 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
     """
     if limits.max_mismatches > 1:
         raise ValueError("The seeds find hits with at most one mismatch.")
-    insert = F.col("insert_seq")
+    length = F.length("insert_seq")
     inserts, n_bases, is_repetitive = concurrently(
         reads.sparkSession,
-        lambda: checkpoint(reads.select(insert).where(F.length(insert) >= limits.min_matches).distinct()),
+        lambda: checkpoint(reads.select("insert_seq").where(length >= limits.min_matches).distinct()),
         lambda: genome_length(genome),
         lambda: has_abundant_repeats(genome),
     )
-    sizes = measure(inserts, longest=F.coalesce(F.max(F.length(insert)), F.lit(1)))
+    sizes = measure(inserts, longest=F.coalesce(F.max(length), F.lit(1)))
     gaps = seed_gaps(n_bases, limits)
 
-    # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
-    seed_bytes = 2 * len(gaps) * 3 * sizes.n_bytes
-    windows = _windows(genome, sizes.longest)
-    if is_repetitive:
-        windows = _without_surplus_copies(windows, limits)
-    queries = broadcast_if_small(_query_seeds(inserts, gaps), seed_bytes)
-    candidates = _with_seeds(windows, "window", gaps).join(queries, ["gap", "seed"])
-
-    length = F.length(insert)
-    target = F.left(F.col("window"), length)
-    fitting = candidates.where((F.length("window") >= length) & _is_finding_seed(gaps))
-    checked = with_costly_columns(fitting, nm=mismatches_up_to_one(F.col("query"), target))
-    hits = checked.where((F.col("nm") >= 0) & within_limits(length, F.col("nm"), limits)).select(
-        insert,
-        "seqname",
-        "start_pos",
-        (F.col("start_pos") + length - 1).alias("end_pos"),
-        "strand",
-        "nm",
-        ungapped_score(length, F.col("nm")).alias("score"),
-    )
-    return rank_hits(hits, "insert_seq", ["seqname", "start_pos", "strand"], limits).select(insert, *HIT_COLUMNS)
+    def find(chosen: Column, windows: DataFrame) -> DataFrame:
+        # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
+        queries = broadcast_if_small(_query_seeds(inserts.where(chosen), gaps), 2 * len(gaps) * 3 * sizes.n_bytes)
+        seeded = _with_seeds(windows, "window", gaps).join(queries, ["gap", "seed"]).where(_is_finding_seed(gaps))
+        return seeded.withColumn("end_pos", F.col("start_pos") + length - 1)
+
+    windows = _windows(genome, min(sizes.longest, MAX_WINDOW))
+    candidates = find(length <= MAX_WINDOW, _without_surplus_copies(windows, limits) if is_repetitive else windows)
+    if sizes.longest > MAX_WINDOW:
+        candidates = candidates.unionByName(_with_whole_windows(find(length > MAX_WINDOW, windows), genome))
+
+    nm = mismatches_up_to_one(F.col("query"), F.left(F.col("window"), length))
+    checked = with_costly_columns(candidates.where(F.length("window") >= length), nm=nm)
+    passing = checked.where((F.col("nm") >= 0) & within_limits(length, F.col("nm"), limits))
+    hits = passing.withColumn("score", ungapped_score(length, F.col("nm")))
+    return rank_hits(hits, "insert_seq", ["seqname", "start_pos", "strand"], limits).select("insert_seq", *HIT_COLUMNS)
 
 
 def accepted(hits: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
@@ -75,7 +79,7 @@ def accepted(hits: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> Da
 
 def with_locus_counts(reads: DataFrame, hits: DataFrame) -> DataFrame:
     """Add ``nh`` from ``align_inserts`` to the reads; it is null without a hit."""
-    return LookupTable(hits.where(F.col("hi") == 1).select("insert_seq", "nh"), ["insert_seq"]).join_to(reads)
+    return lookup(reads, hits.where(F.col("hi") == 1).select("insert_seq", "nh"), ["insert_seq"])
 
 
 def unmapped(reads: DataFrame, hits: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
@@ -152,7 +156,7 @@ def _query_seeds(inserts: DataFrame, gaps: list[range]) -> DataFrame:
 
 
 def _windows(genome: DataFrame, window_length: int) -> DataFrame:
-    """Every position, with the ``window`` of bases that the longest insert would cover from there."""
+    """Every position, with the ``window`` of bases that starts there."""
     tiles = genome_tiles(genome, window_length - 1)
     offsets = F.sequence(F.lit(1), F.least(F.length("bases"), F.lit(TILE_LENGTH)))
     return tiles.withColumn("offset", F.explode(offsets)).select(
@@ -162,6 +166,13 @@ def _windows(genome: DataFrame, window_length: int) -> DataFrame:
     )
 
 
+def _with_whole_windows(candidates: DataFrame, genome: DataFrame) -> DataFrame:
+    """Extend ``window`` to the whole length of a long insert, wherever it has not ruled the insert out."""
+    window = F.col("window")
+    hopeful = candidates.where(mismatches_up_to_one(F.left(F.col("query"), F.length(window)), window) >= 0)
+    return fetch_bases(hopeful.drop("window"), genome).withColumnRenamed("bases", "window")
+
+
 def _without_surplus_copies(windows: DataFrame, limits: AlignmentLimits) -> DataFrame:
     """Keeps many inserts from each meeting every copy of a repeat. No result changes by this.
 

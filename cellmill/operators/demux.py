@@ -37,6 +37,8 @@ def demultiplex(reads: DataFrame, sheets: DataFrame, keep_other_runs: bool = Fal
     read. Only what is left in runs that allow more mismatches is compared with the run's sheet.
     """
     sizes = measure(sheets, longest=F.expr("coalesce(max(length(samples[0].index_seq)), 0)"))
+
+    # As a row of its own, a sample takes up to four times the space that it has in its sheet.
     variants = broadcast_if_small(_index_variants(sheets), 4 * sizes.n_bytes * (4 * sizes.longest + 1))
     run_sheets = sheets.selectExpr(
         "run_id", "barcode_mismatches as _allowed", "if(barcode_mismatches > 1, samples, null) as _rows"
@@ -48,10 +50,10 @@ def demultiplex(reads: DataFrame, sheets: DataFrame, keep_other_runs: bool = Fal
     close_rows = F.filter(F.transform("_rows", compared), lambda match: match["index_mismatches"] <= F.col("_allowed"))
     no_match = _match(F.lit(UNDETERMINED), F.lit(UNDETERMINED), F.lit(None))
     match = F.coalesce("_listed", F.get(close_rows, 0), F.when(F.col("_allowed").isNotNull(), no_match))
-    joined = reads.join(broadcast_if_small(run_sheets, sizes.n_bytes), "run_id", "left" if keep_other_runs else "inner")
-    return with_costly_columns(joined.join(variants, ["run_id", "i1"], "left"), _match=match).select(
-        *reads.columns, "_match.*"
-    )
+    how = "left" if keep_other_runs else "inner"
+    in_runs = reads.join(broadcast_if_small(run_sheets, sizes.n_bytes), "run_id", how)
+    matched = with_costly_columns(in_runs.join(variants, ["run_id", "i1"], "left"), _match=match)
+    return matched.select(*reads.columns, "_match.*")
 
 
 def has_sample() -> Column:

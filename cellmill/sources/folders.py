@@ -1,7 +1,8 @@
 """Writing tables and text into one folder per run, project or sample, and reading them back.
 
 No folder depends on a single task: a large one is written as several part files, and where order
-matters, the parts in name order are the file. Nothing is overwritten; a path in use is an error.
+matters, the parts in the order of their numbers are the file. Nothing is overwritten; a path in use is
+an error.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ def with_real_names(df: DataFrame, folders: Sequence[str]) -> DataFrame:
     return df.withColumns({name: from_folder_name(F.col(name)) for name in folders})
 
 
+def part_of_row() -> Column:
+    """The part file that a row is read from, in a form that sorts part-100000 after part-99999."""
+    name = F.col("_metadata.file_name")
+    return F.struct(F.length(name).alias("length"), name.alias("name"))
+
+
 def write_parquet(df: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[Column | str] = ()) -> None:
     """Write a Parquet table with one level of folders per ``folders`` column."""
     _arrange(df, folders, order).write.partitionBy(*folders).parquet(path)

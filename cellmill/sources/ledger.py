@@ -1,8 +1,8 @@
 """Outputs that change over time and must survive a stop at any moment.
 
 Every change is written to a folder of its own and counts only once an empty marker file names it.
-Nothing is renamed, overwritten or removed, so this is safe on object stores, and readers always see
-whole changes. A ledger has one writer at a time.
+No change is ever moved, overwritten or removed, so this is safe on object stores, and readers always
+see whole changes. A ledger has one writer at a time.
 """
 
 from __future__ import annotations

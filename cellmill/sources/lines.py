@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.ordering import close_gaps
-from cellmill.sources.folders import read_text, with_real_names
+from cellmill.sources.folders import part_of_row, read_text, with_real_names
 from cellmill.workspace import checkpoint
 
 
@@ -33,7 +33,7 @@ def _numbered(scan: DataFrame, file: Sequence[str]) -> DataFrame:
         *file,
         F.monotonically_increasing_id().alias("line_no"),
         "line_text",
-        F.col("_metadata.file_name").alias("_part"),
+        part_of_row().alias("_part"),
         F.col("_metadata.file_block_start").alias("_split"),
     )
     return close_gaps(checkpoint(placed), "line_no", file, ["_part", "_split"]).drop("_part", "_split")

@@ -1,6 +1,6 @@
 """Count matrices as Matrix Market files with their feature and barcode lists, one set per library.
 
-Each file is a folder ``file=NAME`` whose parts, joined in name order, are its text.
+Each file is a folder ``file=NAME`` whose parts, joined in order, are its text.
 """
 
 from __future__ import annotations

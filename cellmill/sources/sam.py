@@ -16,7 +16,7 @@ from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.hits import is_hit
 from cellmill.operators.joins import lookup
 from cellmill.operators.ordering import close_gaps
-from cellmill.sources.folders import read_parquet, write_parquet, write_text
+from cellmill.sources.folders import part_of_row, read_parquet, write_parquet, write_text
 from cellmill.sources.ledger import Commit, Ledger
 from cellmill.sources.tables import SCHEMAS
 from cellmill.workspace import concurrently
@@ -93,7 +93,7 @@ def load_sorted(spark: SparkSession, path: str) -> DataFrame:
     commits = ledger.commits
     if not commits:
         raise FileNotFoundError(f"No alignments are stored under {path}")
-    place = {"_part": F.col("_metadata.file_name"), "sort_no": F.col("_metadata.row_index")}
+    place = {"_part": part_of_row(), "sort_no": F.col("_metadata.row_index")}
     versions = [
         read_parquet(spark, f"{commit.path}/records", SCHEMAS["sam_alignments"], ["sample_id"]).withColumns(
             {**place, "_commit": F.lit(commit.number)}

@@ -215,11 +215,8 @@ class AwkwardLab(random.Random):
                 ]
                 files[cycle + 1] = self.randbytes(4) + bytes(calls)
             files |= {77: self.choice([b"", b"abc", b"abcd\x01\x03", None]), -1: b"stray file"}
-            files |= {
-                "null": {9: None},
-                "cut": {76: files[76][:-1]},
-                "long filter": {0: files[0] + b"\x01"},
-            }.get(fault, {})
+            damage = {"null": {9: None}, "cut": {76: files[76][:-1]}, "long filter": {0: files[0] + b"\x01"}}
+            files |= damage.get(fault, {})
             files.pop({"missing": 5, "no filter": 0}.get(fault), None)
             rows += [
                 (run, lane, 2**40 + tile, at, content, START + timedelta(minutes=at)) for at, content in files.items()
@@ -253,9 +250,8 @@ class AwkwardLab(random.Random):
             sample = self.choice(["0042"] * 6 + ['pool, "rep\t2"', "prøve", ""])
             cb = self.choice(self.barcodes[:2] * 30 + self.barcodes)
             n_records = self.choice([50, 51]) if read_id % 300 == 0 else self.choice([1, 1, 2, 2, 3])
-            ur, batch_no, family = self.choice(
-                self.umis + [self.dna(8)] * 4
-            ), self.choice([-1, 2, 7]), self.randint(0, 12)
+            ur = self.choice(self.umis + [self.dna(8)] * 4)
+            batch_no, family = self.choice([-1, 2, 7]), self.randint(0, 12)
             for hit_no in self.sample(range(-2, 70), n_records):
                 place = (self.choice(["chr1", "chr1", "chr2"]), 100 * family + self.choice([1, 23, 24, 45]))
                 details = [self.choice([0, 16, 256, 272]), *place, "22M", 0, 22]

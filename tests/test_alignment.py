@@ -21,7 +21,10 @@ from tests.compare import rows
 def lab():
     lab = AwkwardLab(7)
     lab.rows = lab.tables()
-    lab.inserts = sorted({lab.insert() for _ in range(250)} | {lab.contigs["chr1"][200:520], lab.contigs["chr1"][-16:]})
+    first = lab.contigs["chr1"]
+    long_ones = [first[200:350], first[200:351], first[200:520], reverse_complement(first[900:]), first[900:] + "A"]
+    long_ones += [first[200:519] + "N", "N" + first[201:519] + "N"]
+    lab.inserts = sorted({*(lab.insert() for _ in range(250)), *long_ones, first[-16:]})
     return lab
 
 

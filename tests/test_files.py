@@ -48,14 +48,10 @@ def spark_with_tiny_splits(spark):
 
 def test_line_numbers_do_not_depend_on_splits_or_compression(spark_with_tiny_splits, tmp_path):
     lines = random.Random(1).choices(["", " x ", "ø\r", "a\rb", "long" * 200, "#"], [9, 9, 9, 9, 0.5, 9], k=300)
-    for name in ("plain a+b%.txt", "deep/packed.gz"):
-        put(tmp_path / name, "".join(f"{line}\n" for line in lines))
-    assert rows(read_lines(spark_with_tiny_splits, str(tmp_path))) == [
-        (f"file:{tmp_path}/{name}", at, line) for name in (
-            "deep/packed.gz",
-            "plain a+b%.txt",
-        ) for at, line in enumerate(lines, 1)
-    ]
+    names = ["deep/packed.gz", "plain a+b%.txt"]
+    paths = [put(tmp_path / name, "".join(f"{line}\n" for line in lines)) for name in names]
+    expected = [(f"file:{path}", at, line) for path in paths for at, line in enumerate(lines, 1)]
+    assert rows(read_lines(spark_with_tiny_splits, str(tmp_path))) == expected
 
 
 def test_fastq_records_survive_splits_and_quality_lines_like_headers(spark_with_tiny_splits, tmp_path):
@@ -166,9 +162,8 @@ def test_storing_a_sample_again_replaces_it_and_keeps_the_others(spark, awkward_
     store_sorted(records.where("sample_id = '0042' and read_id < 10"), str(tmp_path))
     stored = load_sorted(spark, str(tmp_path))
     assert rows(stored, *records.columns) == rows(records.where("sample_id != '0042' or read_id < 10"))
-    assert stored.groupBy("sample_id").agg(
-        F.expr("max(sort_no) = count(*) as is_dense")
-    ).where("not is_dense").isEmpty()
+    numbering = stored.groupBy("sample_id").agg(F.expr("max(sort_no) = count(*) as is_dense"))
+    assert numbering.where("not is_dense").isEmpty()
 
 
 def test_any_name_survives_as_a_folder_and_nothing_is_overwritten(spark, tmp_path):
@@ -186,9 +181,8 @@ def test_a_matrix_in_several_parts_reads_back(spark_at_scale, tmp_path):
     counts = spark_at_scale.createDataFrame(entries, ["sample_id", "cb", "gene", "n"])
     write_matrices(counts, str(tmp_path), ["sample_id"], "gene", {MATRIX_FILE: "n"})
     assert len(list(tmp_path.glob(f"libraries/sample_id=big/file={MATRIX_FILE}/part-*"))) > 1
-    assert rows(
-        read_matrices(spark_at_scale, str(tmp_path), ["sample_id"]), "sample_id", "cb", "feature", "value"
-    ) == entries
+    stored = read_matrices(spark_at_scale, str(tmp_path), ["sample_id"])
+    assert rows(stored, "sample_id", "cb", "feature", "value") == entries
 
 
 def test_every_importer_fills_its_table(spark, tmp_path):

@@ -73,9 +73,8 @@ def test_groups_match_counting_every_pair(spark):
         (gene, n_reads[gene], min(group), len(group)) for group in components_of(n_reads, links) for gene in group
     ]
     assert ("b", 6, "a", 2) in expected
-    assert rows(
-        group_genes(gene_sets_of(spark, reads)), "gene_id", "n_reads", "group_id", "n_genes"
-    ) == sorted(expected)
+    groups = group_genes(gene_sets_of(spark, reads))
+    assert rows(groups, "gene_id", "n_reads", "group_id", "n_genes") == sorted(expected)
 
 
 def test_a_family_too_large_for_all_pairs_is_one_group(spark):

@@ -128,9 +128,8 @@ def test_tagged_alignments_are_sorted_with_unmapped_reads_last(finished):
 def test_unmapped_reads_are_written_with_their_barcode_reads(finished):
     job = finished(mapping.unmapped_reads)
     for segment in ("cdna", "bc"):
-        assert sum(
-            len(text_lines(run)) for run in job.out.glob(f"unmapped/*/segment={segment}")
-        ) == 4 * job.result.num_rows
+        n_lines = sum(len(text_lines(run)) for run in job.out.glob(f"unmapped/*/segment={segment}"))
+        assert n_lines == 4 * job.result.num_rows
 
 
 def test_library_matrices_hold_the_returned_counts(finished, spark):

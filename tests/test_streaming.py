@@ -57,9 +57,8 @@ def test_a_tile_is_ready_once_its_last_file_has_arrived(spark, awkward_dir, arri
         ("cycle_no > 20", (79, True, 200, None)),
     ]:
         arrived = files.where(wave).withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b"")))
-        tiles.track_tiles(
-            arrive(spark, "basecall_files", arrived), inputs.table("sequencing_runs"), store
-        ).awaitTermination()
+        stream = arrive(spark, "basecall_files", arrived)
+        tiles.track_tiles(stream, inputs.table("sequencing_runs"), store).awaitTermination()
         assert rows(tiles.load_tiles(spark, store), "n_files", "is_ready", "n_clusters", "reason") == [expected]
 
 
