@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.cells import CELL
 from cellmill.operators.columns import share_within
-from cellmill.operators.joins import lookup
+from cellmill.operators.joins import join_summary, lookup
 from cellmill.workspace import checkpoint
 
 # Added to every gene's ambient count, so that a gene not seen in empty droplets is unlikely, not impossible.
@@ -28,19 +28,16 @@ _TIE_TOLERANCE = 1e-6
 def rescue_cells(
     counts: DataFrame,
     barcodes: DataFrame,
-    ambient_share: float = 0.5,
     n_simulations: int = 10_000,
     false_discovery_rate: float = 0.01,
 ) -> DataFrame:
     """Test the barcodes of ``threshold_cells`` that are no cells, and say how each was ``called_by``.
 
-    Barcodes with up to ``ambient_share`` of their sample's ``min_umis`` are taken to be empty. Those between
-    them and the threshold get a simulated ``p_value`` and a Benjamini-Hochberg ``q_value``, and become
-    cells at the given false discovery rate. ``counts`` should be stored.
+    Those that are larger than a sample's empty droplets get a simulated ``p_value`` and a Benjamini-Hochberg
+    ``q_value``, and become cells at the given false discovery rate. ``counts`` should be stored.
     """
     barcodes = checkpoint(barcodes)
-    is_ambient = ~F.col("is_cell") & (F.col("n_umis") <= ambient_share * F.col("min_umis"))
-    roles = barcodes.select(*CELL, "n_umis", is_ambient.alias("is_ambient"), "is_cell")
+    roles = _mark_ambient(barcodes).select(*CELL, "n_umis", "is_ambient", "is_cell")
     molecules = counts.select(*CELL, "gene_id", "n_molecules").join(roles, list(CELL))
     profile = checkpoint(_ambient_profile(molecules))
 
@@ -57,6 +54,17 @@ def rescue_cells(
     )
 
 
+def _mark_ambient(barcodes: DataFrame) -> DataFrame:
+    """Add ``is_ambient`` for the barcodes that are surely empty.
+
+    Most barcodes below the threshold are empty, so their median is the size of an empty droplet. Those
+    with up to three times as many molecules count as ambient, unless they come close to being cells.
+    """
+    typical = barcodes.where("not is_cell").groupBy("sample_id").agg(F.median("n_umis").alias("typical_umis"))
+    sized = join_summary(barcodes, typical, ["sample_id"], spread_by="cb")
+    return sized.withColumn("is_ambient", F.expr("n_umis <= least(3 * typical_umis, min_umis / 2)"))
+
+
 def _ambient_profile(molecules: DataFrame) -> DataFrame:
     """Each gene's ``share`` of the ambient RNA, in the samples that have any."""
     ambient = F.sum(F.when(F.col("is_ambient"), F.col("n_molecules")).otherwise(0))

@@ -166,11 +166,12 @@ def rescued(spark, matrix):
     return rescue_cells(counts, barcodes).toPandas().sort_values("cb")
 
 
-def test_small_cells_are_rescued_and_large_empty_droplets_are_not(spark):
+@pytest.mark.parametrize("cell_size", [500, 5000])
+def test_small_cells_are_rescued_and_large_empty_droplets_are_not(spark, cell_size):
     random = np.random.default_rng(2)
     ambient, distinct = random.dirichlet(np.full(40, 0.5), 2)
     kinds = {
-        "cell": (500, ambient, 40),
+        "cell": (cell_size, ambient, 40),
         "empty": (10, ambient, 300),
         "full": (35, ambient, 150),
         "small": (35, distinct, 30),
