@@ -38,17 +38,9 @@ def group_genes(gene_sets: DataFrame, threshold: float = 0.5) -> DataFrame:
     totals = LookupTable(genes.agg(F.sum("n_shared").alias("n_reads")).withColumn("node", node), FEATURE)
     members = totals.join_to(shared_members(gene_sets), "inner")
 
-    with_rarest = _rarest_first(members).select("n_shared", F.get("genes", 0).alias("a"), F.explode("genes").alias("b"))
-    sure_links = checkpoint(_links(with_rarest.where("a != b"), threshold))
+    sure_links = checkpoint(_links_to_rarest(members, threshold))
     families = LookupTable(connected_components(sure_links), ["node"])
-
-    open_sets = _rarest_first(_with_component(members, families), "component")
-    open_sets = checkpoint(open_sets.where(F.size(F.array_distinct("genes.component")) > 1))
-    open_members = open_sets.withColumn("a", F.explode("genes"))
-    able = open_members.groupBy("a").agg(F.sum("n_shared").alias("n_shared")).where(_is_enough(threshold))
-    partners = F.expr("filter(genes, b -> b > a and b.component != a.component)")
-    across = lookup(open_members, able.select("a"), ["a"], "left_semi").withColumn("b", F.explode(partners))
-    other_links = checkpoint(_links(across, threshold))
+    other_links = checkpoint(_links_between_families(_with_component(members, families), threshold))
     if not other_links.isEmpty():
         families = LookupTable(connected_components(sure_links.union(other_links)), ["node"])
 
@@ -67,6 +59,22 @@ def count_groups(reads: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.groupBy(*CELL, "round_name", "group_id", "n_genes").agg(F.sum("weight").alias("n_molecules"))
 
 
+def _links_to_rarest(members: DataFrame, threshold: float) -> DataFrame:
+    """The links that hold already by the sets in which one of the two genes is the rarest."""
+    pairs = _rarest_first(members).select("n_shared", F.get("genes", 0).alias("a"), F.explode("genes").alias("b"))
+    return _links(pairs.where("a != b"), threshold)
+
+
+def _links_between_families(members: DataFrame, threshold: float) -> DataFrame:
+    """All links between genes of different components. Only sets that span components can hold both."""
+    sets = _rarest_first(members, "component").where(F.size(F.array_distinct("genes.component")) > 1)
+    spanning = checkpoint(sets).withColumn("a", F.explode("genes"))
+    able = spanning.groupBy("a").agg(F.sum("n_shared").alias("n_shared")).where(_is_enough(threshold))
+    partners = F.expr("filter(genes, b -> b > a and b.component != a.component)")
+    pairs = lookup(spanning, able.select("a"), ["a"], "left_semi").withColumn("b", F.explode(partners))
+    return _links(pairs, threshold)
+
+
 def _rarest_first(members: DataFrame, *extra: str) -> DataFrame:
     genes = F.sort_array(F.collect_list(F.struct("n_reads", "node", *extra)))
     return members.groupBy("set_id", "n_shared").agg(genes.alias("genes"))

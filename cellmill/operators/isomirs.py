@@ -78,7 +78,12 @@ def match_variants(inserts: DataFrame, templates: LookupTable) -> DataFrame:
     found_once = matches.where("n_substitutions = 1 or n_substitutions = 0 and half_no = 0")
     best = found_once.withColumn("rank", rank).where(F.col("rank") == 1)
     return best.select(
-        *("insert_seq", "mature_row", "shift5", "shift3", "mirna_id", "n_substitutions"),
+        "insert_seq",
+        "mature_row",
+        "shift5",
+        "shift3",
+        "mirna_id",
+        "n_substitutions",
         rest_from(insert, F.col("length") + 1).alias("addition"),
         (1 / F.count("*").over(of_insert)).alias("weight"),
     )

@@ -64,8 +64,17 @@ def summarise_libraries(reads: DataFrame, counts: DataFrame, barcodes: DataFrame
         .join(of_genes, "sample_id", "left")
         .fillna(0, ["n_gene_reads", "n_molecules", "n_cells", "n_genes_detected"])
         .select(
-            *("sample_id", "n_reads", "valid_share", "n_gene_reads", "n_molecules", "saturation"),
-            *("n_cells", "n_genes_detected", "median_umis", "median_genes", "reads_in_cells_share"),
+            "sample_id",
+            "n_reads",
+            "valid_share",
+            "n_gene_reads",
+            "n_molecules",
+            "saturation",
+            "n_cells",
+            "n_genes_detected",
+            "median_umis",
+            "median_genes",
+            "reads_in_cells_share",
         )
     )
 

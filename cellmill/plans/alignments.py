@@ -34,10 +34,18 @@ def read_sam_alignments(spark: SparkSession, data_dir: str, out_dir: str | None
     loaded = checkpoint(read_sam(spark, path).drop("seq", "qual"))
     firsts = loaded.groupBy("read_id").agg(F.min("hit_no").alias("hit_no"), F.lit(True).alias("is_first"))
     return decode_records(loaded.join(firsts, ["read_id", "hit_no"], "left")).select(
-        *("read_id", "hit_no", "sample_id", "is_hit"),
+        "read_id",
+        "hit_no",
+        "sample_id",
+        "is_hit",
         F.col("is_first").isNotNull().alias("is_first"),
         has_flag(SECONDARY_BIT).alias("is_secondary"),
-        *(*INTERVAL, "cigar", "nm", "score", "cb", "ur"),
+        *INTERVAL,
+        "cigar",
+        "nm",
+        "score",
+        "cb",
+        "ur",
     )
 
 

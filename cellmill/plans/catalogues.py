@@ -131,7 +131,11 @@ def store_named_features(features: DataFrame, store_dir: str) -> KeyedTable:
     """Store one catalogue's features with their ids and names as a table keyed by ``line_no``."""
     table = KeyedTable(Ledger(features.sparkSession, store_dir), "features", _FEATURE_TABLE_SCHEMA, ["line_no"])
     rows = features.select(
-        *("line_no", "seqname", "feature_type", "start_pos", "end_pos"),
+        "line_no",
+        "seqname",
+        "feature_type",
+        "start_pos",
+        "end_pos",
         gff3_attribute(F.col("attributes"), "ID").alias("feature_id"),
         gff3_attribute(F.col("attributes"), "Name").alias("feature_name"),
         F.lit(False).alias("was_changed"),

@@ -103,6 +103,23 @@ def align_and_tag_reads(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: write_fastq(rows.where(~is_mapped), f"{out}/unmapped", LIBRARY, F.col("read_id"), _UNMAPPED_SEGMENTS),
     )
     return rows.select(
-        *("read_id", "hi", *LIBRARY, "seqname", "start_pos", "end_pos", "strand", "nh", "nm", "score"),
-        *("bc_seq", "bc_qual", "cr", "ur", "cb", "cb_status", "gx", "gn", "ub"),
+        "read_id",
+        "hi",
+        *LIBRARY,
+        "seqname",
+        "start_pos",
+        "end_pos",
+        "strand",
+        "nh",
+        "nm",
+        "score",
+        "bc_seq",
+        "bc_qual",
+        "cr",
+        "ur",
+        "cb",
+        "cb_status",
+        "gx",
+        "gn",
+        "ub",
     )

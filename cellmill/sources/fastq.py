@@ -89,7 +89,7 @@ def write_fastq(
     name: Column,
     segments: Mapping[str, tuple[str, str]],
 ) -> None:
-    """Write gzipped FASTQ by ``folders`` and then by segment.
+    """Write gzipped FASTQ by ``folders`` and then by segment. ``name`` is unique within a folder.
 
     ``segments`` maps a segment's name to its columns of bases and qualities. A read stays one row until
     after the shuffle, so parts with the same number hold the same reads in the same order.
@@ -122,7 +122,9 @@ def count_written_fastq(spark: SparkSession, path: str, folders: Sequence[str])
 
 def write_cell_fastq(reads: DataFrame, path: str) -> None:
     """Write ``seq`` and ``qual`` as gzipped FASTQ per sample, cell after cell, with ``cb`` in the comment."""
-    record = fastq_record(F.concat_ws(f" {_CELL_COMMENT}", "read_id", "cb"), "seq", "qual")
+    # An outside aligner's qualities are unchecked, and a line break among them would shift every later record.
+    printable = F.regexp_replace("qual", "[^!-~]", "!")
+    record = fastq_record(F.concat_ws(f" {_CELL_COMMENT}", "read_id", "cb"), "seq", printable)
     write_text(reads, path, record, ["sample_id"], ["cb", "read_id"], compression="gzip")
 
 

@@ -2,7 +2,7 @@
 
 A read's records may come in different batches, so a later hit can give a counted read a second gene,
 or an earlier record other tags. Each batch therefore withdraws what its reads had contributed and adds
-what they contribute now. The changes pass from reads to UMIs to genes to barcodes, and at each level
+what they contribute now. The changes pass from reads to a cell's genes to barcodes, and at each level
 only the touched keys are read and written.
 """
 
