@@ -89,8 +89,8 @@ def unmapped(reads: DataFrame, hits: DataFrame, limits: AlignmentLimits = Alignm
         .when(F.col("nh").isNull(), "no_match")
         .when(F.col("nh") > limits.max_loci, "too_many_loci")
     )
-    judged = with_locus_counts(reads, hits).select(*reads.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    marked = with_locus_counts(reads, hits).select(*reads.columns, reason.alias("reason"))
+    return marked.where(F.col("reason").isNotNull())
 
 
 def mapping_statistics(

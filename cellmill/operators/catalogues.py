@@ -169,7 +169,7 @@ def gencode_genes(
     excluded_tags: Sequence[str] = EXCLUDED_TAGS,
     excluded_biotypes: Sequence[str] = EXCLUDED_BIOTYPES,
 ) -> DataFrame:
-    """The general catalogue in the common schema. Each line is judged alone, and by every one of its tags."""
+    """The general catalogue in the common schema. Each line is kept or dropped alone, by every one of its tags."""
     attributes = F.col("attributes")
     rows = features.withColumns(
         {name: gtf_attribute(attributes, name.replace("_biotype", "_type")) for name in ID_COLUMNS}

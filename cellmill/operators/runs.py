@@ -105,8 +105,8 @@ def faulty_rows(manifest: DataFrame) -> DataFrame:
         .when(_is_malformed(index), "malformed_index")
         .when(F.length(index) != F.col("usual_length"), "unusual_index_length")
     )
-    judged = manifest.join(usual, "run_id").select(*manifest.columns, fault.alias("fault"))
-    return judged.where(F.col("fault").isNotNull())
+    marked = manifest.join(usual, "run_id").select(*manifest.columns, fault.alias("fault"))
+    return marked.where(F.col("fault").isNotNull())
 
 
 def check_demux_runs(runs: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Per-sample and per-cell figures for judging and comparing libraries."""
+"""Per-sample and per-cell figures for assessing and comparing libraries."""
 
 from __future__ import annotations
 

@@ -67,7 +67,7 @@ FROM touching pair WHERE feature_type = 'gene' AND NOT is_small
 
 AUDIT_GENE_IDS_SQL = f"""
 WITH combined AS MATERIALIZED ({BUILD_COMBINED_ANNOTATION_SQL}),
-judged AS (
+marked AS (
     SELECT *, NOT EXISTS (
         FROM combined gene WHERE gene.feature_type = 'gene' AND gene.gene_id IS NOT DISTINCT FROM child.gene_id
          AND gene.seqname = child.seqname AND gene.strand IS NOT DISTINCT FROM child.strand
@@ -78,7 +78,7 @@ judged AS (
 SELECT gene_id, count(*) FILTER (feature_type = 'gene') AS n_gene_rows,
        count(*) FILTER (feature_type <> 'gene') AS n_child_rows, count(DISTINCT seqname) AS n_contigs,
        count(*) FILTER (is_stray) AS n_stray_rows
-FROM judged GROUP BY gene_id HAVING gene_id IS NULL OR n_gene_rows <> 1 OR n_stray_rows > 0
+FROM marked GROUP BY gene_id HAVING gene_id IS NULL OR n_gene_rows <> 1 OR n_stray_rows > 0
 """
 
 COMPARE_MIRNA_CATALOGUES_SQL = f"""

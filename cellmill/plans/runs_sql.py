@@ -5,7 +5,7 @@ WITH settings AS (
     SELECT run_id, coalesce(sequencer, 'nextseq') AS sequencer, coalesce(run_module, 'complete') AS run_module,
            coalesce(barcode_mismatches, 1) AS barcode_mismatches, coalesce(write_fastq, false) AS write_fastq
     FROM sequencing_runs
-), judged AS (
+), marked AS (
     SELECT *, CASE
         WHEN run_id NOT IN (SELECT run_id FROM basecall_files UNION SELECT run_id FROM cluster_reads)
             AND NOT EXISTS (FROM (SELECT DISTINCT file_path FROM fastq_lines)
@@ -17,7 +17,7 @@ WITH settings AS (
     FROM settings
 )
 SELECT *, status = 'ok' AND run_module <> 'fastq' AS do_demux, status = 'ok' AND run_module <> 'demux' AS do_quantify
-FROM judged
+FROM marked
 """
 
 VALIDATE_MANIFEST_SQL = """

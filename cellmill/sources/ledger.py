@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellmill.operators.joins import broadcast_if_small, measure, replace_rows
 from cellmill.sources.paths import create_empty_file, list_names
 from cellmill.sources.tables import empty_table
+from cellmill.workspace import checkpoint
 
 _MARKERS = "_commits"
 
@@ -89,7 +90,7 @@ class KeyedTable:
     def upsert(self, commit: Commit, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, as part of an unfinished commit."""
         if commit.number % self.snapshot_every == 0:
-            rows = replace_rows(self.read(), rows, self.key)
+            rows = replace_rows(self.read(), checkpoint(rows), self.key)
         stamped = rows.withColumn("_commit", F.lit(commit.number))
         stamped.sortWithinPartitions(self.key[0]).write.parquet(f"{commit.path}/{self.name}")
 

@@ -6,6 +6,7 @@ All file contents are made up, and the damaged ones are damaged on purpose.
 import gzip
 import random
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -233,3 +234,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
     assert ("idle", "no_input") in rows(spark.read.parquet(str(tmp_path / "result")), "run_id", "status")
     with pytest.raises(SystemExit):
         main(["run", "dispatch_runs", awkward_dir, "--mode", "EM"])
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name in find_jobs() if f"| `{name}` |" not in documented] == []

@@ -12,6 +12,8 @@ from tests.awkward import START
 from tests.compare import rows
 from tests.records import alignment_records, two_genes
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @pytest.fixture
 def store(tmp_path):
@@ -91,6 +93,22 @@ def test_a_late_read_updates_its_own_utc_hour(spark_at_scale, arrive, store):
     ]
 
 
+def test_a_running_stream_stays_right_across_a_snapshot_of_its_table(spark, store, tmp_path):
+    session, landing = spark.newSession(), tmp_path / "landing"
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    arriving = session.createDataFrame([read(n, minutes=10 * n) for n in range(18)], SCHEMAS["cluster_reads"])
+    arriving.write.option("maxRecordsPerFile", 1).parquet(str(landing))
+
+    stream = watch_table(session, str(landing), "cluster_reads", files_per_batch=1)
+    query = reads.track_hourly_yield(stream, store, interval="10 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    hours = reads.load_hourly_yield(spark, store)
+    assert rows(hours, "n_reads") == [(6,)] * 3
+    assert not any("/00000015." in path for path in hours.inputFiles())
+
+
 def test_segments_wait_for_their_mates_across_restarts(spark, arrive, store):
     def file(segment, chunk, *lines):
         return [(f"run/p/s_S1_{segment}_{chunk}.fastq.gz", at, line) for at, line in enumerate(lines, 1)]
