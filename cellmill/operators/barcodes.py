@@ -17,11 +17,9 @@ from cellmill.workspace import checkpoint
 _BARCODE_PIECES = 4
 
 
-def barcode_read(halves: Sequence[str] = ("r1", "r2"), reversed_halves: Sequence[str] = ()) -> dict[str, Column]:
-    """``bc_seq`` and ``bc_qual``: the halves joined in order, each null if a half is.
-
-    Name in ``reversed_halves`` the segments that a sequencer reads from the other strand.
-    """
+def barcode_read(layout: BarcodeLayout = BarcodeLayout()) -> dict[str, Column]:
+    """``bc_seq`` and ``bc_qual``: the halves joined in order, each null if a half is."""
+    halves, reversed_halves = layout.halves, layout.reversed_halves
     bases = [reverse_complement(F.col(half)) if half in reversed_halves else F.col(half) for half in halves]
     qualities = [F.reverse(f"{half}_qual") if half in reversed_halves else F.col(f"{half}_qual") for half in halves]
     return {"bc_seq": F.concat(*bases), "bc_qual": F.concat(*qualities)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.barcodes import barcode_read
 from cellmill.operators.demux import READ_SEGMENTS, SAMPLE
+from cellmill.protocol import BarcodeLayout
 
 READ = (*SAMPLE, "read_name")
 
@@ -30,7 +31,7 @@ def gather_segments(records: DataFrame, earlier: DataFrame | None = None) -> Dat
     return spread.groupBy(*READ).agg(*(F.min(slot).alias(slot) for slot in slots))
 
 
-def join_mates(gathered: DataFrame) -> DataFrame:
+def join_mates(gathered: DataFrame, layout: BarcodeLayout = BarcodeLayout()) -> DataFrame:
     """Each read's ``missing_segments`` and, where there are none, its barcode read and cDNA read."""
     is_whole = F.expr(" and ".join(f"{segment}_record is not null" for segment in READ_SEGMENTS))
     absent = [F.when(F.col(f"{segment}_record").isNull(), segment) for segment in READ_SEGMENTS]
@@ -38,7 +39,7 @@ def join_mates(gathered: DataFrame) -> DataFrame:
     for segment, (bases, qualities) in READ_SEGMENTS.items():
         columns[bases] = F.when(is_whole, F.col(f"{segment}_record.seq"))
         columns[qualities] = F.when(is_whole, F.col(f"{segment}_record.qual"))
-    joined = {**barcode_read(), "cdna_seq": F.col("r3"), "cdna_qual": F.col("r3_qual")}
+    joined = {**barcode_read(layout), "cdna_seq": F.col("r3"), "cdna_qual": F.col("r3_qual")}
     return gathered.withColumns(columns).withColumns(joined).select(*READ, "missing_segments", *joined)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellmill.operators.demux import SAMPLE
 from cellmill.operators.mates import gather_segments, join_mates, orphan_reads, whole_reads
 from cellmill.plans.inputs import Inputs
+from cellmill.protocol import BarcodeLayout
 from cellmill.sources.fastq import assemble_records, broken_records, label_files, valid_records, write_fastq
 from cellmill.sources.folders import write_parquet
 from cellmill.workspace import checkpoint, concurrently, output_dir
@@ -38,12 +39,12 @@ def merge_fastq_mates(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reads
 
 
-def pair_reads(lines: DataFrame, out: str) -> DataFrame:
+def pair_reads(lines: DataFrame, out: str, layout: BarcodeLayout = BarcodeLayout()) -> DataFrame:
     """The whole reads in delivered lines. The rest is written as ``broken_records`` and ``orphan_reads``."""
     records = checkpoint(_delivered_records(lines))
 
     def pair() -> DataFrame:
-        reads = checkpoint(join_mates(gather_segments(valid_records(records))))
+        reads = checkpoint(join_mates(gather_segments(valid_records(records)), layout))
         write_parquet(orphan_reads(reads), f"{out}/orphan_reads")
         return whole_reads(reads)
 

@@ -48,8 +48,8 @@ def quantify_reads(
     sheets, targets = concurrently(spark, lambda: checkpoint(checked), inputs.targets)
 
     def quantify() -> DataFrame:
-        matched = demultiplex(inputs.raw_reads(), sheets.where("status = 'ok'")).where(has_sample())
-        reads = matched.withColumnRenamed("r3", "cdna_seq").select("read_id", *_READ).distinct()
+        demultiplexed = demultiplex(inputs.table("cluster_reads"), sheets.where("status = 'ok'"))
+        reads = _library_reads(demultiplexed, protocol).select("read_id", *_READ).distinct()
         return quantify_module(reads, targets, out, mode, protocol)
 
     def report_rejected() -> None:
@@ -71,7 +71,8 @@ def quantify_fastq(
     """
     check_modes([mode])
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_fastq")
-    reads, targets = concurrently(spark, lambda: _delivered_reads(inputs.table("fastq_lines"), out), inputs.targets)
+    lines = inputs.table("fastq_lines")
+    reads, targets = concurrently(spark, lambda: _delivered_reads(lines, out, protocol), inputs.targets)
     return quantify_module(reads, targets, out, mode, protocol)
 
 
@@ -93,7 +94,8 @@ def complete_run(
     runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
     label = _quantify_label(mode, protocol)
     if ledger.find(label) is None:
-        reads, targets = concurrently(spark, lambda: _demux_stage(ledger, inputs, runs), inputs.targets)
+        demultiplexed, targets = concurrently(spark, lambda: _demux_stage(ledger, inputs, runs), inputs.targets)
+        reads = _library_reads(demultiplexed, protocol)
         ledger.commit(label, lambda stage: quantify_module(reads, targets, stage.path, mode, protocol))
     return load_counts(spark, ledger.find(label).path)
 
@@ -124,9 +126,9 @@ def launch_runs(
     def quantify(stage: Commit) -> None:
         lines = inputs.table("fastq_lines").withColumn("run_id", F.substring_index("file_path", "/", 1))
         lines = granted(lines, "do_quantify and not do_demux")
-        delivered, targets = concurrently(spark, lambda: _delivered_reads(lines, stage.path), inputs.targets)
-        reads = granted(demultiplexed, "do_quantify").unionByName(delivered)
-        quantify_module(reads, targets, stage.path, mode, protocol)
+        delivered, targets = concurrently(spark, lambda: _delivered_reads(lines, stage.path, protocol), inputs.targets)
+        sequenced = _library_reads(granted(demultiplexed, "do_quantify"), protocol).select(*_READ)
+        quantify_module(sequenced.unionByName(delivered), targets, stage.path, mode, protocol)
 
     yields = (
         load_counts(spark, ledger.commit_once(_quantify_label(mode, protocol), quantify).path)
@@ -183,12 +185,15 @@ def _quantify_label(mode: str, protocol: Protocol) -> str:
 def _demux_stage(ledger: Ledger, inputs: Inputs, runs: DataFrame) -> DataFrame:
     files, manifest = inputs.table("basecall_files"), inputs.table("sample_manifest")
     stage = ledger.commit_once("demux", lambda stage: demux_module(files, runs, manifest, stage.path))
-    reads = load_demultiplexed(inputs.spark, stage.path).where(has_sample())
-    return reads.withColumns({**barcode_read(), "cdna_seq": F.col("r3")}).select(*_READ)
+    return load_demultiplexed(inputs.spark, stage.path)
 
 
-def _delivered_reads(lines: DataFrame, out: str) -> DataFrame:
-    return pair_reads(lines, out).where(F.col("project_id") != UNDETERMINED).select(*_READ)
+def _library_reads(demultiplexed: DataFrame, protocol: Protocol) -> DataFrame:
+    return demultiplexed.where(has_sample()).withColumns({**barcode_read(protocol.barcodes), "cdna_seq": F.col("r3")})
+
+
+def _delivered_reads(lines: DataFrame, out: str, protocol: Protocol) -> DataFrame:
+    return pair_reads(lines, out, protocol.barcodes).where(F.col("project_id") != UNDETERMINED).select(*_READ)
 
 
 def _distinct_reads(reads: DataFrame, protocol: Protocol) -> DataFrame:

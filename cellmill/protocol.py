@@ -22,8 +22,13 @@ class Trimming:
 
 @dataclass(frozen=True)
 class BarcodeLayout:
-    """Where the cell barcode and the UMI lie in the barcode read; positions count from 1."""
+    """How the barcode read is put together, and where in it the cell barcode and the UMI lie, from 1.
 
+    ``reversed_halves`` are the segments that the sequencer reads from the other strand.
+    """
+
+    halves: tuple[str, ...] = ("r1", "r2")
+    reversed_halves: tuple[str, ...] = ()
     cb_length: int = 16
     umi_start: int = 17
     umi_length: int = 8

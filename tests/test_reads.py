@@ -7,9 +7,12 @@ from cellmill.operators.barcodes import barcode_read, correct, extract_tags
 from cellmill.operators.demux import accepted_sheets, demultiplex
 from cellmill.operators.runs import check_sheets
 from cellmill.operators.trimming import trim, trim_and_filter
-from cellmill.protocol import BarcodeLayout, Trimming
+from cellmill.plans.quantify import quantify_reads
+from cellmill.plans.quantify_sql import QUANTIFY_READS_SQL
+from cellmill.protocol import BarcodeLayout, Protocol, Trimming
 from cellmill.sources.tables import SCHEMAS
-from tests.compare import rows
+from tests.awkward import AwkwardLab, reverse_complement, write_tables
+from tests.compare import assert_same_rows, rows, run_sql
 
 
 def test_the_tail_is_a_full_run_anywhere_or_a_short_one_at_the_end(spark):
@@ -38,8 +41,8 @@ def test_short_inserts_are_dropped_by_the_given_rules(spark):
 
 def test_the_barcode_read_can_be_laid_out_differently(spark):
     reads = spark.createDataFrame([("AACC", "1234", "GGGT", "5678")], ["r1", "r1_qual", "r2", "r2_qual"])
-    joined = reads.withColumns(barcode_read(["r2", "r1"], reversed_halves=["r2"]))
-    tagged = extract_tags(joined, BarcodeLayout(cb_length=4, umi_start=6, umi_length=3))
+    layout = BarcodeLayout(halves=("r2", "r1"), reversed_halves=("r2",), cb_length=4, umi_start=6, umi_length=3)
+    tagged = extract_tags(reads.withColumns(barcode_read(layout)), layout)
     assert rows(tagged, "bc_seq", "bc_qual", "cr", "ur", "umi_status") == [
         ("ACCCAACC", "87651234", "ACCC", "ACC", "ok")
     ]
@@ -77,3 +80,15 @@ def test_an_index_may_have_the_allowed_mismatches(spark, allowed, found):
 
     too_lenient = check_sheets(manifest, runs.withColumn("barcode_mismatches", F.lit(3)))
     assert rows(too_lenient, "n_collisions", "status") == [(1, "index_collision")]
+
+
+def test_another_protocol_gives_the_same_counts_for_reads_laid_out_to_match(spark, awkward_dir, tmp_path):
+    def relaid(read):
+        *before, r2, r2_qual, r3, r3_qual, called_at = read
+        return (*before, r2 and reverse_complement(r2), r2_qual, r3 and "GG" + r3, r3_qual, called_at)
+
+    tables = AwkwardLab(1).tables()
+    data_dir = write_tables(tmp_path, tables | {"cluster_reads": list(map(relaid, tables["cluster_reads"]))})
+    protocol = Protocol(Trimming(leading_bases=6), BarcodeLayout(reversed_halves=("r2",)))
+    counts = quantify_reads(spark, data_dir, protocol=protocol)
+    assert_same_rows(counts.toArrow(), run_sql(awkward_dir, QUANTIFY_READS_SQL))
