@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
-from cellmill.operators.genome import (
-    TILE_LENGTH,
-    UNKNOWN_BASE,
-    fetch_bases,
-    genome_length,
-    genome_tiles,
-    has_abundant_repeats,
-)
+from cellmill.operators.genome import TILE_LENGTH, fetch_bases, genome_length, genome_tiles, has_abundant_repeats
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
 from cellmill.operators.joins import broadcast_if_small, lookup, measure
 from cellmill.operators.trimming import is_long_enough
@@ -58,7 +51,8 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
         # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
         queries = broadcast_if_small(_query_seeds(inserts.where(chosen), gaps), 2 * len(gaps) * 3 * sizes.n_bytes)
         seeded = _with_seeds(windows, "window", gaps).join(queries, ["gap", "seed"]).where(_is_finding_seed(gaps))
-        return seeded.withColumn("end_pos", F.col("start_pos") + length - 1)
+        as_text = {column: F.col(column).cast("string") for column in ("query", "window")}
+        return seeded.withColumns({**as_text, "end_pos": F.col("start_pos") + length - 1})
 
     windows = _windows(genome, min(sizes.longest, MAX_WINDOW))
     candidates = find(length <= MAX_WINDOW, _without_surplus_copies(windows, limits) if is_repetitive else windows)
@@ -140,29 +134,32 @@ def seed_gaps(n_bases: int, limits: AlignmentLimits = AlignmentLimits()) -> list
 
 
 def _with_seeds(df: DataFrame, bases: str, gaps: list[range]) -> DataFrame:
-    """One row per seed of ``bases``, with the number of its ``gap``."""
+    """One row per seed, with the number of its ``gap``. The ``bases`` are bytes, which are cheaper to cut than text."""
     span = gaps[-1].stop
     fills_span = F.length(bases) >= span
     head = F.substring(bases, 1, span)
-    seeds = [F.when(fills_span, F.overlay(head, F.lit(""), gap.start + 1, len(gap))) for gap in gaps[:-1]]
-    seeded = df.select("*", F.posexplode(F.array(*seeds, F.substring(bases, 1, gaps[-1].start))).alias("gap", "seed"))
-    return seeded.where(~F.col("seed").contains(UNKNOWN_BASE) & ~F.col("seed").contains("N"))
+    seeds = [F.when(fills_span, F.overlay(head, F.lit(b""), gap.start + 1, len(gap))) for gap in gaps[:-1]]
+    return df.select("*", F.posexplode(F.array(*seeds, F.substring(bases, 1, gaps[-1].start))).alias("gap", "seed"))
 
 
 def _query_seeds(inserts: DataFrame, gaps: list[range]) -> DataFrame:
     called = F.regexp_replace("insert_seq", "[^ACGT]", "N")
     both_strands = F.create_map(F.lit("+"), called, F.lit("-"), reverse_complement(called))
-    return _with_seeds(inserts.select("*", F.explode(both_strands).alias("strand", "query")), "query", gaps)
+    queries = inserts.select("*", F.explode(both_strands.cast("map<string, binary>")).alias("strand", "query"))
+    return _with_seeds(queries, "query", gaps)
 
 
 def _windows(genome: DataFrame, window_length: int) -> DataFrame:
-    """Every position, with the ``window`` of bases that starts there."""
-    tiles = genome_tiles(genome, window_length - 1)
-    offsets = F.sequence(F.lit(1), F.least(F.length("bases"), F.lit(TILE_LENGTH)))
-    return tiles.withColumn("offset", F.explode(offsets)).select(
-        "seqname",
-        (F.col("tile_no") * TILE_LENGTH + F.col("offset")).alias("start_pos"),
-        F.substring("bases", F.col("offset"), window_length).alias("window"),
+    """Every position outside the assembly's long gaps, with the ``window`` of bases that starts there."""
+    tiles = genome_tiles(genome, window_length - 1).where(F.col("bases").rlike("[ACGT]"))
+    return (
+        tiles.withColumn("bases", F.col("bases").cast("binary"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), F.least(F.length("bases"), F.lit(TILE_LENGTH)))))
+        .select(
+            "seqname",
+            (F.col("tile_no") * TILE_LENGTH + F.col("offset")).alias("start_pos"),
+            F.substring("bases", F.col("offset"), window_length).alias("window"),
+        )
     )
 
 
