@@ -3,50 +3,52 @@
 from __future__ import annotations
 
 import json
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from cellmill.llm import ragged
 from cellmill.llm.texts import Texts
 from cellmill.llm.vocabularies import WordMemo
 
+# How byte-level tokenizers split a text before merging, and the bytes that stand for themselves in their files.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 _BYTES_PER_CALL = 2**12
 
 
 class Encoder:
-    """Gives the ids that a tokenizer gives, but encodes each distinct word only once where that is the same.
+    """Gives the ids of the tokenizer whose JSON is ``definition``, without adding special tokens.
+
+    A plain byte-level tokenizer never joins a space to a visible character before it. Texts are then cut at
+    such spaces, and each distinct word is encoded once. Words in Latin script go through tiktoken with the same
+    merges, which is several times faster. Any other tokenizer gets whole texts.
 
-    ``definition`` is the tokenizer's JSON. A plain byte-level tokenizer never joins a space to a visible character
-    before it, so a text may be cut at such spaces. Other tokenizers get whole texts.
+    The libraries are loaded on first use, so an encoder that has not been used can be sent to the tasks.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         settings = json.loads(definition)
-        self._memo = None
-        if _splits_at_spaces(settings):
-            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-            sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
-            self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-            self._memo = WordMemo(self._encode_words)
-
-    def n_ids(self) -> int:
-        """One more than the largest id."""
-        return max(self._tokenizer.get_vocab().values()) + 1
+        self._definition, self._memo = definition, WordMemo()
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._ranks = _merge_ranks(settings["model"]) if _is_plain_byte_level(settings) else None
+        self.n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         texts = Texts.of(column)
-        if self._memo is None:
-            return self._encode_each(texts)
+        if self._ranks is None:
+            encoded = [self._encode_whole(text) for text in _strings(texts)]
+            return np.concatenate(encoded), ragged.bounds_of([len(ids) for ids in encoded])
         is_cut = np.append((texts.array == ord(" ")) & np.roll(_ends_visible(texts.array), 1), True)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._memo(Texts(texts.data, cuts).to_arrow())
+        ids = self._memo.apply(self._encode_words, Texts(texts.data, cuts).to_arrow())
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)].astype(np.int64)
 
     def _encode_words(self, column: pa.Array) -> pa.ListArray:
@@ -55,18 +57,45 @@ class Encoder:
         seams = words.bounds[1:-1]
         is_safe = (words.array[seams] == ord(" ")) & _ends_visible(words.array)[seams - 1]
         apart = seams[~is_safe | ragged.is_first(seams // _BYTES_PER_CALL)]
-        ids, _ = self._encode_each(Texts(words.data, np.concatenate([[0], apart, words.bounds[-1:]])))
-        return ragged.to_lists(np.searchsorted(ragged.bounds_of(self._token_bytes[ids]), words.bounds), ids)
-
-    def _encode_each(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.to_arrow().cast(pa.large_string()).to_pylist()
+        runs = _strings(Texts(words.data, np.concatenate([[0], apart, words.bounds[-1:]])))
+        ids = np.concatenate([self._encode_run(run) for run in runs])
+        return ragged.to_lists(np.searchsorted(ragged.bounds_of(self._token_sizes[ids]), words.bounds), ids)
+
+    def _encode_run(self, text: str) -> np.ndarray:
+        # The libraries may follow different versions of Unicode, and tiktoken is slow on a very long word.
+        is_ordinary = len(text) <= 2 * _BYTES_PER_CALL and not re.search("[^\0-˿]", text)
+        if is_ordinary and not any(token in text for token in self._added):
+            return self._merger.encode_to_numpy(text, disallowed_special=())
+        return self._encode_whole(text)
+
+    def _encode_whole(self, text: str) -> np.ndarray:
         # One text per call keeps the library to the task's own core.
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        tokens = self._ranks | {token.encode(): number for token, number in self._added.items()}
+        sizes = np.zeros(self.n_ids, np.int64)
+        sizes[list(tokens.values())] = [len(token) for token in tokens]
+        return sizes
 
-def _splits_at_spaces(settings: dict) -> bool:
+
+def _strings(texts: Texts) -> list[str]:
+    return texts.to_arrow().cast(pa.large_string()).to_pylist()
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
@@ -79,6 +108,17 @@ def _splits_at_spaces(settings: dict) -> bool:
     )
 
 
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of each byte and merged token, provided that ids rise in the order of the merges and can rank them."""
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, start=256))
+    tokens = [*map(chr, byte_of), *("".join(merge).replace(" ", "") for merge in model["merges"])]
+    ids = [model["vocab"].get(token) for token in tokens]
+    if None in ids or np.any(np.diff(ids[256:]) <= 0):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): number for token, number in zip(tokens, ids)}
+
+
 def _ends_visible(data: np.ndarray) -> np.ndarray:
     """Whether a byte ends a character that is certainly not white space: printable ASCII, or U+00C0 to U+07FF."""
     visible = (data > 0x20) & (data < 0x7F)

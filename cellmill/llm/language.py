@@ -119,11 +119,11 @@ class LanguageModel:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
         tables = docs.sparkSession.sparkContext.broadcast((self.trie, self.log_probabilities))
         names, log_priors = pa.array([*self.languages, UNDETERMINED]), self.log_priors
-        score_words = WordMemo(partial(_score_words, tables=tables))
+        memo, score_words = WordMemo(), partial(_score_words, tables=tables)
 
         def predict(column: pa.Array) -> pa.Array:
             words, bounds = _words_of(column)
-            per_word = score_words(words).flatten().to_numpy().reshape(-1, len(log_priors))
+            per_word = memo.apply(score_words, words).flatten().to_numpy().reshape(-1, len(log_priors))
             scores = ragged.sums(per_word, bounds, np.float64) + log_priors
             posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
             has_letter = np.array(pc.match_substring_regex(column, r"\p{L}").fill_null(False))

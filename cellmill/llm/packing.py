@@ -45,14 +45,12 @@ def pack_documents(
     same point of the curve go by id. Rows without an id are left out, rows that share an id count once (with the
     greatest text), other columns are ignored, and no rows give no rows.
     """
-    definition = tokenizer_file(tokenizer_path, "byte_bpe_50k.json").read_text(encoding="utf-8")
-    n_ids = max(end_id + 1, Encoder(definition).n_ids())
+    encoder = Encoder(tokenizer_file(tokenizer_path, "byte_bpe_50k.json").read_text(encoding="utf-8"))
+    n_ids = max(end_id + 1, encoder.n_ids)
     stored_type = np.min_scalar_type(n_ids - 1)
-    shared_definition = docs.sparkSession.sparkContext.broadcast(definition)
     projection = np.random.default_rng(seed).normal(size=(_HASHED_DIMENSIONS, n_dimensions))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(shared_definition.value)
         dimension_of_id = (mix(np.arange(n_ids, dtype=np.uint64)) % _HASHED_DIMENSIONS).astype(np.int32)
         for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"], MEMO_CHUNK_BYTES)):
             ids, bounds = encoder.encode(chunk["text"])

@@ -26,18 +26,18 @@ class WordMemo:
     It keeps the first million words that it meets, which include the common ones, and works out the rest anew.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
-        self._compute = compute
+    def __init__(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._values: list[pa.Array] = []
 
-    def __call__(self, words: pa.LargeBinaryArray) -> pa.Array:
+    def apply(self, compute: Callable[[pa.Array], pa.Array], words: pa.LargeBinaryArray) -> pa.Array:
+        """The value of each word. ``compute`` must be the same function in every call."""
         encoded = words.dictionary_encode()
         slots = np.array(pc.index_in(encoded.dictionary, self._words).fill_null(-1))
         unknown = np.flatnonzero(slots < 0)
         slots[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = encoded.dictionary.take(unknown)
-        values = pa.concat_arrays([*self._values, self._compute(new_words)])
+        values = pa.concat_arrays([*self._values, compute(new_words)])
         if len(self._words) < _MEMO_WORDS:
             self._words, self._values = pa.concat_arrays([self._words, new_words]), [values]
         return values.take(slots[encoded.indices.to_numpy()])
