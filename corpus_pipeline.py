@@ -69,5 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen ids are nearly as many as the documents, so they are never broadcast."""
     rows, ids = one_row_per_id(docs), settle(chosen.select("doc_id"))
-    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_semi")
+    return rows.join(ids.hint("merge"), rows["doc_id"] == ids["doc_id"], "left_semi")
