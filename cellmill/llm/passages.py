@@ -144,9 +144,12 @@ def _winnow(symbols: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.nda
 
 
 def _per_document(rows: DataFrame, name: str) -> DataFrame:
-    """The other columns as one sorted list per document, which is never longer than its text."""
+    """The other columns as one sorted list per document, which is never longer than its text.
+
+    These lists grow with the corpus, and far outweigh the Parquet that Spark would judge a broadcast by.
+    """
     listed = F.sort_array(F.collect_list(F.struct(*rows.drop("doc_id").columns)))
-    return rows.repartition("doc_id").groupBy("doc_id").agg(listed.alias(name))
+    return rows.repartition("doc_id").groupBy("doc_id").agg(listed.alias(name)).hint("merge")
 
 
 def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
