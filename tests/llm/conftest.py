@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
 TABLES = ("documents", "labels", "benchmark")
 
+NEED_TOKENIZERS = ["test_jobs.py", "test_language.py", "test_packing.py", "test_pipeline.py"]
+collect_ignore = [] if "TOKENIZER_DIR" in os.environ else NEED_TOKENIZERS
+
 
 @pytest.fixture(scope="session")
 def empty_corpus_dir(tmp_path_factory: pytest.TempPathFactory, sample_dir: str) -> str:
