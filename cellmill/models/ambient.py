@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from cellmill.operators.cells import CELL
 from cellmill.operators.columns import share_within
 from cellmill.operators.joins import join_summary, lookup
-from cellmill.workspace import checkpoint
+from cellmill.workspace import checkpoint, store
 
 # Added to every gene's ambient count, so that a gene not seen in empty droplets is unlikely, not impossible.
 PSEUDOCOUNT = 0.5
 
 _SIMULATIONS_PER_TASK = 1000
 _TIE_TOLERANCE = 1e-6
+# So many simulated droplets as unlikely as a barcode pin its p-value down (Besag and Clifford 1991).
+_ENOUGH_AS_UNLIKELY = 10
 
 
 def rescue_cells(
@@ -34,8 +36,11 @@ def rescue_cells(
     """Test the barcodes of ``threshold_cells`` that are no cells, and say how each was ``called_by``.
 
     Those that are larger than a sample's empty droplets get a simulated ``p_value`` and a Benjamini-Hochberg
-    ``q_value``, and become cells at the given false discovery rate. ``counts`` should be stored.
+    ``q_value``, and become cells at the given false discovery rate. Each gets ``n_simulations``, and more
+    for as long as its p-value is too small for them to resolve. ``counts`` should be stored.
     """
+    if n_simulations < 1 or false_discovery_rate <= 0:
+        raise ValueError("The number of simulations and the false discovery rate must be positive.")
     barcodes = checkpoint(barcodes)
     roles = _mark_ambient(barcodes).select(*CELL, "n_umis", "is_ambient", "is_cell")
     molecules = counts.select(*CELL, "gene_id", "n_molecules").join(roles, list(CELL))
@@ -44,11 +49,12 @@ def rescue_cells(
     n = F.col("n_molecules")
     fit = F.sum(n * F.log("share") - _log_factorial(n)).alias("fit")
     candidates = lookup(molecules.where("not is_cell and not is_ambient"), profile, ["sample_id", "gene_id"], "inner")
-    tested = _with_p_values(checkpoint(candidates.groupBy(*CELL, "n_umis").agg(fit)), profile, n_simulations)
+    fits = checkpoint(candidates.groupBy(*CELL, "n_umis").agg(fit))
+    tested = _test_until_decided(fits, profile, n_simulations, false_discovery_rate)
 
     called_by = F.when(F.col("is_cell"), "count").when(F.col("q_value") <= false_discovery_rate, "profile")
     return (
-        barcodes.join(_with_q_values(checkpoint(tested)), list(CELL), "left")
+        barcodes.join(tested.select(*CELL, "p_value", "q_value"), list(CELL), "left")
         .select(*CELL, "n_umis", "p_value", "q_value", called_by.alias("called_by"))
         .withColumn("is_cell", F.col("called_by").isNotNull())
     )
@@ -81,20 +87,37 @@ def _log_factorial(n: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0), lambda total, factor: total + F.log(factor))
 
 
-def _with_p_values(candidates: DataFrame, profile: DataFrame, n_simulations: int) -> DataFrame:
-    """Compare each candidate's ``fit`` with that of simulated empty droplets of the same size."""
+def _test_until_decided(fits: DataFrame, profile: DataFrame, n_simulations: int, rate: float) -> DataFrame:
+    """Add ``p_value`` and ``q_value``, simulating four times as much while a barcode may only lack simulations.
+
+    That ends by itself: with enough of them, a p-value that stays at the floor is significant at any ``rate``.
+    """
+    tallies = undecided = fits.withColumns({"n_as_unlikely": F.lit(0), "n_simulated": F.lit(0)})
+    batches = range(-(-n_simulations // _SIMULATIONS_PER_TASK))
+    while True:
+        more = _compare_with_simulations(undecided.select(*fits.columns), profile, batches)
+        sums = [F.sum(name).alias(name) for name in ("n_as_unlikely", "n_simulated")]
+        tallies = store(tallies.unionByName(more).groupBy(*fits.columns).agg(*sums))
+        tested = _with_q_values(tallies.withColumn("p_value", F.expr("(n_as_unlikely + 1) / (n_simulated + 1)")))
+        undecided = store(tested.where((F.col("n_as_unlikely") < _ENOUGH_AS_UNLIKELY) & (F.col("q_value") > rate)))
+        if undecided.isEmpty():
+            return tested
+        batches = range(batches.stop, 4 * batches.stop)
+
+
+def _compare_with_simulations(candidates: DataFrame, profile: DataFrame, batches: range) -> DataFrame:
+    """Per candidate and batch, how many simulated empty droplets of its size ``fit`` no better than it does."""
     sizes = candidates.groupBy("sample_id").agg(F.collect_set("n_umis").alias("sizes"))
     shares = profile.groupBy("sample_id").agg(F.sort_array(F.collect_list("share")).alias("shares"))
-    batches = F.sequence(F.lit(1), F.lit(-(-n_simulations // _SIMULATIONS_PER_TASK)))
     simulated = (
         sizes.join(shares, "sample_id")
-        .withColumn("batch", F.explode(batches))
+        .withColumn("batch", F.explode(F.sequence(F.lit(batches.start + 1), F.lit(batches.stop))))
         .groupBy("sample_id", "batch")
         .applyInArrow(_simulate, "sample_id string, n_umis bigint, fits array<double>")
     )
     as_unlikely = _count_up_to(F.col("fits"), F.col("fit") + _TIE_TOLERANCE)
-    p_value = (F.sum(as_unlikely) + 1) / (F.sum(F.size("fits")) + 1)
-    return lookup(candidates, simulated, ["sample_id", "n_umis"], "inner").groupBy(*CELL).agg(p_value.alias("p_value"))
+    compared = lookup(candidates, simulated, ["sample_id", "n_umis"], "inner")
+    return compared.select(*candidates.columns, as_unlikely.alias("n_as_unlikely"), F.size("fits").alias("n_simulated"))
 
 
 def _count_up_to(sorted_fits: Column, limit: Column) -> Column:

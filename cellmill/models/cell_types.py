@@ -1,20 +1,16 @@
-"""Predicting cell types by multinomial naive Bayes, where both fitting and predicting are one aggregation."""
+"""Predicting cell types by multinomial naive Bayes, where fitting and predicting are joins and aggregations."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmill.operators.cells import CELL
-from cellmill.operators.joins import lookup
+from cellmill.operators.joins import LookupTable, with_each
 from cellmill.workspace import checkpoint
 
-# A model has one number per gene and type, and its list of types is collected.
-MAX_TYPES = 1000
-
 
 @dataclass(frozen=True)
 class CellTypeModel:
@@ -54,25 +50,32 @@ class CellTypeModel:
 
         Genes that no training cell has say nothing about the type and are ignored.
         """
-        types = self.types.orderBy("cell_type").take(MAX_TYPES + 1)
-        if len(types) > MAX_TYPES:
-            raise ValueError(f"Models support up to {MAX_TYPES} cell types.")
-        if not types:
+        if self.types.isEmpty():
             unknown = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
             return counts.select(*CELL).distinct().withColumns(unknown)
 
-        pseudocounts = smoothing * self.genes.count()
-        seen = [F.coalesce(F.col("by_type")[kind.cell_type], F.lit(0)) + smoothing for kind in types]
-        log_shares = F.array(*(F.log(n / (kind.n_molecules + pseudocounts)) for n, kind in zip(seen, types)))
-        evidence = lookup(counts, self.genes.select("gene_id", log_shares.alias("log_shares")), ["gene_id"])
-        scores = [
-            F.coalesce(F.sum(F.col("n_molecules") * F.get("log_shares", index)), F.lit(0.0)) + math.log(kind.n_cells)
-            for index, kind in enumerate(types)
-        ]
-        scored = evidence.groupBy(*CELL).agg(F.array(*scores).alias("scores")).withColumn("top", F.array_max("scores"))
-        winner = F.get(F.lit([kind.cell_type for kind in types]), F.expr("int(array_position(scores, top)) - 1"))
-        odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("top")))
-        return scored.select(*CELL, winner.alias("predicted_type"), (1 / odds).alias("confidence"))
+        # A type's score is that of never having seen any of the cell's genes, plus a bonus for each that it has.
+        genes = LookupTable(self.genes, ["gene_id"])
+        evidence = checkpoint(genes.join_to(counts).select(*CELL, "n_molecules", "by_type"))
+        bonuses = (
+            evidence.select("*", F.explode("by_type").alias("cell_type", "n_seen"))
+            .groupBy(*CELL, "cell_type")
+            .agg(F.sum(F.col("n_molecules") * F.log1p(F.col("n_seen") / smoothing)).alias("bonus"))
+        )
+        n_known = F.sum(F.when(F.col("by_type").isNotNull(), F.col("n_molecules")).otherwise(0))
+        choices = with_each(evidence.groupBy(*CELL).agg(n_known.alias("n_known")), self.types)
+        unseen = F.log(smoothing / (F.col("n_molecules") + smoothing * genes.n_rows))
+        score = F.log("n_cells") + F.col("n_known") * unseen + F.coalesce("bonus", F.lit(0.0))
+        shortfall = F.max(score).over(Window.partitionBy(*CELL)) - score
+        return (
+            choices.join(bonuses, [*CELL, "cell_type"], "left")
+            .withColumn("shortfall", shortfall)
+            .groupBy(*CELL)
+            .agg(
+                F.min_by("cell_type", F.struct("shortfall", "cell_type")).alias("predicted_type"),
+                (1 / F.sum(F.exp(-F.col("shortfall")))).alias("confidence"),
+            )
+        )
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:

@@ -7,81 +7,101 @@ Running the starts side by side costs wider rows instead of as many separate fit
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.models.profiles import Profiles
+from cellmill.models.profiles import GeneVectors, Profiles, as_literal
 from cellmill.operators.cells import CELL
+from cellmill.sources.tables import empty_table
+from cellmill.workspace import store
 
-_MAX_PASSES = 50
 _SETTLED_SHARE = 0.01
+_CELL_SCHEMA = "sample_id string, cb string"
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The ``centres`` that assign cells, and the ``sizes`` and ``means`` of the clusters they give."""
+    """Each of the ``cells`` with its ``cluster_no``, and the clusters' ``means`` by gene with their ``n_cells``."""
 
-    centres: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-
-    @property
-    def spread(self) -> float:
-        """Rises by exactly as much as the sum of squares within the clusters falls."""
-        return float(self.sizes @ (self.means**2).sum(axis=1))
-
-    @property
-    def numbers(self) -> np.ndarray:
-        """Each cluster's number, from 1 by falling size."""
-        return np.argsort(np.argsort(-self.sizes, kind="stable")) + 1
+    cells: DataFrame
+    means: DataFrame
 
 
 def fit_clusters(profiles: Profiles, n_clusters: int = 5, n_starts: int = 12, seed: int = 0) -> Clustering:
-    """The best clustering without an empty cluster; there are fewer if fewer profiles differ.
+    """Non-empty clusters, numbered from 1 by falling size; there are fewer if fewer profiles differ.
 
-    The passes end once the best start moves no more than one cell in a hundred.
+    The passes go on until the best start moves no more than one cell in a hundred. Should every start lose
+    a cluster, new starts are drawn.
     """
-    seeds = profiles.draw_distinct(n_clusters * n_starts, seed)
-    n_clusters = min(n_clusters, len(seeds))
-    best = Clustering(seeds[:0], np.empty(0), seeds[:0])
-    if not n_clusters:
-        return best
-    n_starts = len(seeds) // n_clusters
-    centres = previous = seeds[: n_starts * n_clusters].reshape(n_starts, n_clusters, -1)
-
-    best_start = 0
-    for pass_no in range(_MAX_PASSES):
-        sums, totals = profiles.weighted_sums(_memberships, (centres, previous), n_starts * (n_clusters + 1))
-        sizes, n_moved = totals[:-n_starts].reshape(n_starts, n_clusters), totals[-n_starts:]
-        means = sums.T[:-n_starts].reshape(centres.shape) / np.maximum(sizes, 1)[..., None]
-        for start in np.flatnonzero(sizes.all(axis=1)):
-            found = Clustering(centres[start], sizes[start], means[start])
-            if found.spread > best.spread:
-                best, best_start = found, start
-        if pass_no and n_moved[best_start] <= _SETTLED_SHARE * best.sizes.sum():
-            break
-        centres, previous = np.where(sizes[..., None] > 0, means, centres), centres
-    return best
-
-
-def assign_clusters(profiles: Profiles, clustering: Clustering) -> DataFrame:
-    """Each cell's ``cluster_no``."""
-    numbers = clustering.numbers
-    numbered = profiles.evaluate(lambda chunk, centres: numbers[_nearest(chunk, centres[None])], clustering.centres)
-    return numbered.select(*CELL, F.get("result", 0).cast("int").alias("cluster_no"))
-
-
-def _nearest(chunk: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per cell and start, the index of the closest centre."""
-    flat = centres.reshape(-1, centres.shape[-1])
-    closeness = 2 * chunk @ flat.T - (flat**2).sum(axis=1)
-    return closeness.round(12).reshape(len(chunk), *centres.shape[:2]).argmax(axis=2)
-
-
-def _memberships(chunk: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Per cell, a 1 for its cluster in each start, followed by a 1 for each start in which it moved."""
-    centres, previous = model
-    nearest = _nearest(chunk, centres)
-    return np.hstack([np.eye(centres.shape[1])[nearest].reshape(len(chunk), -1), nearest != _nearest(chunk, previous)])
+    for attempt in count(seed):
+        seeds = profiles.draw_distinct(n_clusters * n_starts, attempt)
+        if not seeds:
+            schemas = (f"{_CELL_SCHEMA}, cluster_no int", "cluster_no int, n_cells bigint, gene_id string, mean double")
+            return Clustering(*(empty_table(profiles.entries.sparkSession, schema) for schema in schemas))
+        if clustering := _settle(profiles, seeds, min(n_clusters, len(seeds))):
+            return clustering
+
+
+def _settle(profiles: Profiles, seeds: list[tuple], n_clusters: int) -> Clustering | None:
+    """Lloyd's iteration. Cluster c of start s is column ``s * n_clusters + c``, and a cell is in one per start."""
+    shape = (len(seeds) // n_clusters, n_clusters)
+    width = shape[0] * n_clusters
+    founders = [(*cell, [column]) for column, cell in enumerate(seeds[:width])]
+    members, sizes = profiles.entries.sparkSession.createDataFrame(founders, f"{_CELL_SCHEMA}, columns array<int>"), 1
+    one_hot = F.expr(f"transform(sequence(0, {width - 1}), c -> double(array_contains(columns, c))) as vector")
+
+    for pass_no in count():
+        sums = GeneVectors(profiles.transposed_times(members.select(*CELL, one_hot), width), width)
+        shares = np.ones(width) / np.maximum(sizes, 1)
+        nearest = _nearest(2 * shares, sums.squared_lengths * shares**2, shape)
+        moved = store(profiles.times(sums).select(*CELL, nearest.alias("columns")))
+        new_sizes, n_arrived = _tally(moved, members, width)
+        if pass_no:
+            # This rises by exactly as much as the sum of squares within the clusters falls.
+            spreads = (sums.squared_lengths * shares).reshape(shape).sum(axis=1) * sizes.reshape(shape).all(axis=1)
+            if not spreads.any():
+                return None
+            best = int(spreads.round(6).argmax())
+            if n_arrived.reshape(shape)[best].sum() <= _SETTLED_SHARE * sizes.reshape(shape)[best].sum():
+                return _numbered(members, sums, best, sizes.reshape(shape)[best])
+        members, sizes = moved, new_sizes
+
+
+def _nearest(factors: np.ndarray, offsets: np.ndarray, shape: tuple[int, int]) -> Column:
+    """Per start, the column whose mean is closest, from a cell's dot products with the summed profiles."""
+    n_starts, n_clusters = shape
+
+    def distance(column: Column) -> Column:
+        excess = F.get(as_literal(offsets), column) - F.get(as_literal(factors), column) * F.get("vector", column)
+        return F.struct(F.rint(1e12 * excess).alias("excess"), column.alias("column"))
+
+    def closest(first: Column) -> Column:
+        return F.array_min(F.transform(F.sequence(first, first + n_clusters - 1), distance))["column"]
+
+    return F.transform(F.lit(list(range(0, n_starts * n_clusters, n_clusters))), closest)
+
+
+def _tally(members: DataFrame, earlier: DataFrame, width: int) -> np.ndarray:
+    """Per column, its cells and how many of them are new to it."""
+    places = members.join(earlier.toDF(*CELL, "earlier"), list(CELL), "left").withColumn("column", F.explode("columns"))
+    is_new = ~F.array_contains("earlier", F.col("column"))
+    tallies = np.zeros((2, width), np.int64)
+    for column, *counts in places.groupBy("column").agg(F.count("*"), F.count_if(is_new)).collect():
+        tallies[:, column] = counts
+    return tallies
+
+
+def _numbered(members: DataFrame, sums: GeneVectors, start: int, sizes: np.ndarray) -> Clustering:
+    by_size = np.argsort(-sizes, kind="stable")
+    columns, n_cells = F.lit((start * len(sizes) + by_size).tolist()), F.get(F.lit(sizes[by_size].tolist()), "rank")
+    cells = members.select(*CELL, F.array_position(columns, F.get("columns", start)).cast("int").alias("cluster_no"))
+    means = sums.table.select("*", F.posexplode(columns).alias("rank", "column")).select(
+        (F.col("rank") + 1).alias("cluster_no"),
+        n_cells.cast("long").alias("n_cells"),
+        "gene_id",
+        (F.get("vector", "column") / n_cells).alias("mean"),
+    )
+    return Clustering(cells, means)

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import warnings
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.models.profiles import Profiles
+from cellmill.models.profiles import GeneVectors, Profiles, as_literal, column_products, times_matrix
 from cellmill.operators.cells import CELL
+from cellmill.workspace import store
 
-_DIRECTIONS_PER_PASS = 64
-_MAX_PASSES = 60
+_DIRECTIONS_PER_PASS = 48
 _RESIDUAL_TOLERANCE = 0.005
-_ZERO_VARIANCE = 1e-12
+_ZERO_VARIANCE = 1e-10
+_DEPENDENT = 1e-8
 
 
 @dataclass(frozen=True)
 class PrincipalAxes:
-    """Gene means, unit axes as the columns of ``loadings``, and the variance along each."""
+    """Each gene's ``mean`` and its ``loadings`` on the unit axes, and the variance along each axis."""
 
-    means: np.ndarray
-    loadings: np.ndarray
+    genes: DataFrame
     variances: np.ndarray
     total_variance: float
 
@@ -31,57 +30,68 @@ class PrincipalAxes:
 def fit_axes(profiles: Profiles, n_components: int = 10, seed: int = 0) -> PrincipalAxes:
     """The leading axes by a restarted block Krylov iteration. Axes beyond the rank are zero.
 
-    Each pass over the cells multiplies a block of directions by the covariance. The next block is what
-    the best axes so far still get wrong, and the iteration ends when that is negligible.
+    Each pass over the cells multiplies a block of directions by the covariance. The next block is what the best
+    axes so far still get wrong, and the iteration ends when that is negligible. All vectors are columns of one
+    table by gene, and are combined by coefficients that follow from the dot products of those columns.
     """
-    sums, (n_cells,) = profiles.weighted_sums(lambda chunk, _: np.ones((len(chunk), 1)), None, 1)
-    means = sums[:, 0] / max(n_cells, 1)
+    n_cells = max(profiles.entries.select(*CELL).distinct().count(), 1)
     width = max(_DIRECTIONS_PER_PASS, 2 * n_components)
-
-    basis = image = np.empty((profiles.n_genes, 0))
-    variances = np.empty(0)
-    errors = np.random.default_rng(seed).normal(size=(profiles.n_genes, width))
-    for _ in range(_MAX_PASSES):
-        directions = _new_directions(errors, basis)
-        if not directions.size:
-            break
-        products, _ = profiles.weighted_sums(_project, (means, directions), directions.shape[1])
-        basis, image = np.hstack([basis, directions]), np.hstack([image, products / n_cells])
-        variances, rotation = np.linalg.eigh(basis.T @ image)
-        variances, rotation = variances[::-1][: 3 * width], rotation[:, ::-1][:, : 3 * width]
-        basis, image = basis @ rotation, image @ rotation
-        errors = (image - basis * variances)[:, :width]
-        sizes = np.linalg.norm(errors[:, :n_components], axis=0)
-        if np.all(sizes <= _RESIDUAL_TOLERANCE * variances[:n_components] + _ZERO_VARIANCE):
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.xxhash64(F.lit(seed), "gene_id", i) / 2.0**63)
+    table = store(profiles.entries.groupBy("gene_id").agg(F.array(F.sum("level") / n_cells).alias("vector")))
+    directions = GeneVectors(table.select("gene_id", drawn.alias("vector")), width)
+
+    carried, n_axes, explained = F.col("vector"), 0, -np.inf
+    while True:
+        products = profiles.transposed_times(profiles.times(directions), width).toDF("gene_id", "products")
+        joined = table.join(directions.table.toDF("gene_id", "directions"), "gene_id").join(products, "gene_id")
+        table = store(joined.select("gene_id", F.concat(carried, "directions", "products").alias("vector")))
+        gram = column_products(table, 1 + 2 * (n_axes + width))
+        variances, axes, images = _best_axes(gram, n_axes, n_cells, min(n_axes + width, 3 * width))
+
+        errors = (images - axes * variances)[:, :width]
+        directions = GeneVectors(table.select("gene_id", times_matrix("vector", errors).alias("vector")), width)
+        leading = variances[:n_components]
+        if np.all(np.sqrt(directions.squared_lengths[:n_components]) <= _RESIDUAL_TOLERANCE * leading + _ZERO_VARIANCE):
             break
-    else:
-        warnings.warn(f"The principal axes had not settled after {_MAX_PASSES} passes.", stacklevel=2)
-
-    rank = min(n_components, np.count_nonzero(variances > _ZERO_VARIANCE))
-    padding = n_components - rank
+        if leading.sum() <= explained:
+            raise ArithmeticError("The principal axes have stopped improving without settling.")
+        carried = F.concat(F.slice("vector", 1, 1), times_matrix("vector", np.hstack([axes, images])))
+        n_axes, explained = len(variances), leading.sum()
+
+    is_real = leading > _ZERO_VARIANCE
+    loadings = times_matrix("vector", axes[:, :n_components] * is_real)
+    genes = store(table.select("gene_id", F.get("vector", 0).alias("mean"), loadings.alias("loadings")))
     # Every profile has length 1, so the total variance follows from the mean alone.
-    total_variance = float(1 - means @ means) if n_cells else 0.0
-    return PrincipalAxes(
-        means, np.pad(basis[:, :rank], [(0, 0), (0, padding)]), np.pad(variances[:rank], (0, padding)), total_variance
-    )
+    return PrincipalAxes(genes, leading * is_real, float(1 - gram[0, 0]) if gram[0, 0] else 0.0)
 
 
 def project(profiles: Profiles, axes: PrincipalAxes) -> DataFrame:
     """Each cell's ``pc_score`` on every ``component``, counted from 1."""
-    scores = profiles.evaluate(_project, (axes.means, axes.loadings))
-    by_component = scores.select(*CELL, F.posexplode("result").alias("component", "pc_score"))
+    width = len(axes.variances)
+    of_mean = axes.genes.agg(*(F.sum(F.col("mean") * F.get("loadings", axis)) for axis in range(width))).first()
+    uncentred = profiles.times(GeneVectors(axes.genes.select("gene_id", F.col("loadings").alias("vector")), width))
+    scores = F.zip_with("vector", as_literal(np.nan_to_num(np.array(list(of_mean), float))), lambda a, b: a - b)
+    by_component = uncentred.select(*CELL, F.posexplode(scores).alias("component", "pc_score"))
     return by_component.withColumn("component", F.col("component") + 1)
 
 
-def _project(chunk: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    means, directions = model
-    return chunk @ directions - means @ directions
+def _best_axes(gram: np.ndarray, n_axes: int, n_cells: int, n_kept: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``n_kept`` best axes among the old ones and the new directions: variances, axes and their images.
 
-
-def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis for what the candidates add to ``basis``; twice, against rounding."""
-    for _ in range(2):
-        if candidates.size:
-            vectors, lengths, _ = np.linalg.svd(candidates - basis @ (basis.T @ candidates), full_matrices=False)
-            candidates = vectors[:, lengths > _ZERO_VARIANCE]
-    return candidates
+    ``gram`` is for the columns mean, old axes, their images, directions and their uncentred products. Axes and
+    images come back as coefficients of those columns, padded with zeros.
+    """
+    width = (len(gram) - 1) // 2 - n_axes
+    mean, old, old_images, new, products = np.hsplit(np.eye(len(gram)), np.cumsum([1, n_axes, n_axes, width]))
+    basis, images = np.hstack([old, new]), np.hstack([old_images, products / n_cells - mean @ (mean.T @ gram @ new)])
+
+    overlaps = basis.T @ gram @ basis
+    lengths = np.sqrt(np.diag(overlaps))
+    scales = (lengths > _ZERO_VARIANCE) / np.maximum(lengths, _ZERO_VARIANCE)
+    weights, rotation = np.linalg.eigh(overlaps * np.outer(scales, scales))
+    orthonormal = scales[:, None] * rotation[:, weights > _DEPENDENT] / np.sqrt(weights[weights > _DEPENDENT])
+
+    variances, rotation = np.linalg.eigh(orthonormal.T @ (basis.T @ gram @ images) @ orthonormal)
+    best_first = np.eye(len(variances), n_kept)[::-1]
+    chosen = orthonormal @ rotation @ best_first
+    return np.maximum(variances @ best_first, 0), basis @ chosen, images @ chosen

@@ -1,100 +1,108 @@
-"""Cells as sparse expression profiles, with the two distributed operations that the models need."""
+"""Cells as a sparse matrix of expression profiles, with the products that the models need.
+
+Whatever has a row per gene or per cell is a table with an array column ``vector``, so a model grows with the
+annotation without ever being collected. Only matrices as wide and high as those vectors are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.functions.arrays import list_offsets, owners, to_lists
+from cellmill.functions.arrays import to_lists
 from cellmill.operators.cells import CELL
+from cellmill.operators.columns import share_within
 from cellmill.operators.joins import LookupTable
-from cellmill.operators.ordering import number_rows
 from cellmill.workspace import checkpoint
 
-# A model holds a few hundred numbers per gene and is broadcast. No annotation comes near this limit.
-MAX_GENES = 250_000
 
-_DENSE_VALUES_PER_CHUNK = 2**22
+class GeneVectors(LookupTable):
+    """A stored matrix of genes by ``width`` columns, and the ``squared_lengths`` of those columns."""
 
-# Takes a dense cells by genes chunk and a model, and gives one row of numbers per cell.
-CellFunction = Callable[[np.ndarray, object], np.ndarray]
+    def __init__(self, table: DataFrame, width: int) -> None:
+        super().__init__(table, ["gene_id"], squares=_per_column("sum(vector[{0}] * vector[{0}])", width))
+        self.width = width
+        self.squared_lengths = np.nan_to_num(np.array(self.figures.squares, float))
 
 
 class Profiles:
     """Each cell's ``sqrt(n_molecules / n_umis)`` per gene, which evens out depth and counting noise.
 
-    The cells stay distributed. Only models, with one row per gene, are broadcast or collected.
+    Only the ``entries`` above zero exist, and a product costs in proportion to them.
     """
 
     def __init__(self, cell_counts: DataFrame) -> None:
-        cell_counts = checkpoint(cell_counts.select(*CELL, "gene_id", "n_molecules"))
-        numbered = number_rows(cell_counts.select("gene_id").distinct(), "gene_no", ["gene_id"])
-        genes = LookupTable(numbered.withColumn("gene_no", F.col("gene_no") - 1), ["gene_id"])
-        self.genes, self.n_genes = genes.table, genes.n_rows
-        if self.n_genes > MAX_GENES:
-            raise ValueError(f"Models support up to {MAX_GENES} genes, not {self.n_genes}.")
-
-        entries = F.sort_array(F.collect_list(F.struct("gene_no", "n_molecules"))).alias("entries")
-        cells = genes.join_to(cell_counts, "inner").groupBy(*CELL).agg(entries, F.sum("n_molecules").alias("n_umis"))
-        values = F.transform("entries.n_molecules", lambda n: F.sqrt(n / F.col("n_umis")))
-        self.cells = checkpoint(cells.select(*CELL, F.col("entries.gene_no").alias("genes"), values.alias("values")))
-
-    def weighted_sums(self, weigh: CellFunction, model: object, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For ``width`` weights per cell: the weighted sums of the profiles, and the sums of the weights."""
-        n_genes, shared = self.n_genes, self.cells.sparkSession.sparkContext.broadcast(model)
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((n_genes + 1, width))
-            for _, chunk in _dense_chunks(batches, n_genes):
-                weights = weigh(chunk, shared.value)
-                sums += np.vstack([chunk.T @ weights, weights.sum(axis=0)])
-            yield pa.record_batch({"row": np.arange(n_genes + 1), "sums": _rows_as_lists(sums)})
-
-        partial = self.cells.select("genes", "values").mapInArrow(sum_partition, "row bigint, sums array<double>")
-        added = F.expr(f"array({', '.join(f'sum(sums[{column}])' for column in range(width))})")
-        rows = partial.groupBy("row").agg(added.alias("sums")).toArrow()
-        shared.destroy()
-        sums = np.zeros((n_genes + 1, width))
-        sums[rows["row"].to_numpy()] = rows["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        return sums[:-1], sums[-1]
-
-    def evaluate(self, function: CellFunction, model: object) -> DataFrame:
-        """Each cell with the numbers that ``function`` gives it, as the array ``result``."""
-        n_genes, shared = self.n_genes, self.cells.sparkSession.sparkContext.broadcast(model)
-
-        def evaluate_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cells, chunk in _dense_chunks(batches, n_genes):
-                yield cells.select(CELL).append_column("result", _rows_as_lists(function(chunk, shared.value)))
-
-        return self.cells.mapInArrow(evaluate_partition, "sample_id string, cb string, result array<double>")
-
-    def draw_distinct(self, n_profiles: int, seed: int) -> np.ndarray:
-        """Up to ``n_profiles`` different profiles, picked by hash so that row order plays no role."""
-        distinct = self.cells.select("genes", "values").distinct()
-        drawn = distinct.orderBy(F.xxhash64(F.lit(seed), "genes", "values")).limit(n_profiles).toArrow()
-        chunks = [chunk for _, chunk in _dense_chunks(drawn.to_batches(), self.n_genes)]
-        return np.vstack(chunks) if chunks else np.empty((0, self.n_genes))
-
-    def per_gene(self, **columns: np.ndarray) -> DataFrame:
-        """Parts of a model as a table by ``gene_id``; a matrix becomes an array column."""
-        arrays = {name: _rows_as_lists(value) if value.ndim > 1 else value for name, value in columns.items()}
-        table = self.cells.sparkSession.createDataFrame(pa.table({"gene_no": np.arange(self.n_genes), **arrays}))
-        return self.genes.join(table, "gene_no").drop("gene_no")
-
-
-def _dense_chunks(batches: Iterator[pa.RecordBatch], n_genes: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    chunk_rows = max(1, _DENSE_VALUES_PER_CHUNK // max(n_genes, 1))
-    for batch in batches:
-        for start in range(0, batch.num_rows, chunk_rows):
-            cells = batch.slice(start, chunk_rows)
-            dense = np.zeros((cells.num_rows, n_genes))
-            dense[owners(list_offsets(cells["genes"])), cells["genes"].flatten()] = cells["values"].flatten()
-            yield cells, dense
-
-
-def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
-    return to_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.astype(float).ravel())
+        level = F.sqrt(share_within("n_molecules", CELL)).alias("level")
+        self.entries = checkpoint(cell_counts.select(*CELL, "gene_id", level))
+
+    def times(self, genes: GeneVectors) -> DataFrame:
+        """Per cell, the dot products of its profile with the columns. Genes that the matrix lacks count as zero."""
+        return _weighted_sums(genes.join_to(self.entries), CELL, genes.width)
+
+    def transposed_times(self, cells: DataFrame, width: int) -> DataFrame:
+        """Per gene that the given cells have, the sums of its levels weighted by their ``vector``."""
+        return _weighted_sums(self.entries.join(cells, list(CELL)), ["gene_id"], width)
+
+    def draw_distinct(self, n_cells: int, seed: int) -> list[tuple]:
+        """Up to ``n_cells`` cells with different profiles, picked by hash so that row order plays no role."""
+        lots = self.entries.groupBy(*CELL).agg(F.bit_xor(F.xxhash64(F.lit(seed), "gene_id", "level")).alias("lot"))
+        drawn = lots.groupBy("lot").agg(F.min(F.struct(*CELL)).alias("cell")).orderBy("lot").take(n_cells)
+        return [tuple(row.cell) for row in drawn]
+
+
+def times_matrix(vector: Column | str, matrix: np.ndarray) -> Column:
+    """Each row's vector multiplied by a small matrix."""
+
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return _as_lists(_as_matrix(vectors, len(matrix)) @ matrix)
+
+    return F.arrow_udf(multiply, "array<double>")(vector)
+
+
+def column_products(table: DataFrame, width: int) -> np.ndarray:
+    """The dot product of every two columns of a table's ``vector``."""
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            rows = _as_matrix(batch["vector"], width)
+            products += rows.T @ rows
+        yield pa.record_batch({"row": np.arange(width), "vector": _as_lists(products)})
+
+    def per_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            np.add.at(sums, batch["row"].to_numpy(), _as_matrix(batch["vector"], width))
+        own = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"row": own, "vector": _as_lists(sums[own])})
+
+    schema = "row bigint, vector array<double>"
+    rows = table.select("vector").mapInArrow(per_partition, schema).repartition("row").mapInArrow(per_row, schema)
+    collected, result = rows.toArrow(), np.zeros((width, width))
+    result[collected["row"].to_numpy()] = _as_matrix(collected["vector"].combine_chunks(), width)
+    return result
+
+
+def as_literal(values: np.ndarray) -> Column:
+    """Numbers as one array constant. Unlike an array of constants, it leaves the generated code as it is."""
+    return F.from_json(F.lit(str(values.astype(float).tolist())), "array<double>")
+
+
+def _weighted_sums(entries: DataFrame, key: Sequence[str], width: int) -> DataFrame:
+    return entries.groupBy(*key).agg(_per_column("coalesce(sum(level * vector[{0}]), 0)", width).alias("vector"))
+
+
+def _per_column(aggregate: str, width: int) -> Column:
+    return F.expr(f"array({', '.join(map(aggregate.format, range(width)))})")
+
+
+def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, width)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return to_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -2,70 +2,116 @@
 
 A random walker steps from a gene to one of its shared reads and on to another gene of that read.
 Communities are the modules in which its path has the shortest description. The graph is held as
-memberships of genes in gene sets, from which all flows follow, so gene pairs are never listed.
+memberships of modules in gene sets, from which all flows follow, so gene pairs are never listed.
 
-Spark alternates two steps: tasks move modules to their best neighbour within shards of bounded size,
-and an aggregation merges what moved together into the modules of the next pass.
+Every gene starts as a module. Each pass is the same few joins and aggregations for groups of any size: modules
+weigh joining their neighbours, the best moves that do not contradict each other are made, and memberships are
+merged. The passes end when no move shortens a description.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmill.functions.arrays import codes, positions_by_code
 from cellmill.operators.feature_groups import FEATURE, shared_members
 from cellmill.operators.joins import LookupTable, lookup
-from cellmill.workspace import checkpoint, store
-
-MEMBERSHIPS_PER_SHARD = 500_000
-MAX_PASSES = 20
+from cellmill.workspace import checkpoint, concurrently, store
 
 _GROUP = ("round_name", "group_id")
 _MODULE = (*_GROUP, "module")
 # A set's step is the flow from any of its genes to each of the others.
 _SET = ("set_id", "set_size", "step")
-_MOVES = "round_name string, group_id string, module string, target string"
 
-_MAX_SWEEPS = 50
-_MIN_GAIN = 1e-9
+# Flows are whole multiples of this, so their sums are exact in any order.
+_FLOW_UNIT = 2.0**-20
+_GAIN_DIGITS = 6
 
 
-def find_communities(gene_sets: DataFrame, groups: DataFrame, shard_size: int = MEMBERSHIPS_PER_SHARD) -> DataFrame:
+def find_communities(gene_sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``community_id``, the community's smallest gene, and ``community_size`` to ``group_genes``.
 
-    Every group is a network of its own, so a community never reaches beyond its group.
+    Every group is a network of its own, so a community never reaches beyond its group. The result does not
+    depend on how the rows are partitioned.
     """
     genes = checkpoint(groups.withColumn("module", F.col("gene_id")))
-    memberships = (
+    n_others = F.col("set_size") - 1
+    memberships = store(
         lookup(shared_members(gene_sets), genes, FEATURE, "inner")
         .withColumn("set_size", F.count("*").over(Window.partitionBy(*_GROUP, "set_id")))
-        .where(F.col("set_size") > 1)
-        .withColumn("step", F.expr("n_shared / (set_size - 1)"))
-        .select(*_MODULE, *_SET, F.lit(1).alias("n_inside"), F.col("n_shared").alias("visits"))
+        .where(n_others > 0)
+        .withColumn("step", F.ceil(F.col("n_shared") / n_others / _FLOW_UNIT) * _FLOW_UNIT)
+        .select(*_MODULE, *_SET, F.lit(1).alias("n_inside"), (F.col("step") * n_others).alias("visits"))
     )
-    for pass_no in range(MAX_PASSES):
-        memberships = store(memberships).withColumn("exits", F.expr("step * n_inside * (set_size - n_inside)"))
-        shards = LookupTable(_deal_modules(memberships, shard_size, pass_no), _MODULE)
-        if not shards.n_rows:
-            break
-        memberships = shards.join_to(memberships, "inner")
-        moves = LookupTable(memberships.groupBy(*_GROUP, "shard").applyInArrow(_move_within_shard, _MOVES), _MODULE)
-
-        # Modules of a split group may not have met yet, and the next pass deals them out anew.
-        if not moves.n_rows and shards.table.where(F.col("shard") > 0).isEmpty():
-            break
-        genes = checkpoint(_moved(genes, moves))
-        memberships = _merged(_moved(memberships, moves))
-
-    of_community = Window.partitionBy(*_MODULE)
-    return genes.select(
-        *groups.columns,
-        F.min("gene_id").over(of_community).alias("community_id"),
-        F.count("*").over(of_community).alias("community_size"),
+    while (moves := LookupTable(_compatible(_best_moves(memberships)), _MODULE)).n_rows:
+        genes, memberships = concurrently(
+            groups.sparkSession,
+            lambda: store(_moved(genes, moves)),
+            lambda: store(_merged(_moved(memberships, moves))),
+        )
+
+    named = genes.groupBy(*_MODULE).agg(F.min("gene_id").alias("community_id"), F.count("*").alias("community_size"))
+    return lookup(genes, named, _MODULE, "inner").select(*groups.columns, "community_id", "community_size")
+
+
+def _best_moves(memberships: DataFrame) -> DataFrame:
+    """For each module that can shorten the description by joining a neighbour: the best ``target`` and its ``merit``.
+
+    In each of its sets a module looks at the other module that holds most of the set, so a set costs one row
+    per module. Flow through sets that a third module leads is left out until that one has merged.
+    """
+    exits = F.sum(F.expr("step * n_inside * (set_size - n_inside)"))
+    flows = F.struct(exits.alias("exits"), F.sum("visits").alias("visits"))
+    modules, networks = concurrently(
+        memberships.sparkSession,
+        lambda: LookupTable(memberships.groupBy(*_MODULE).agg(flows.alias("own")), _MODULE),
+        lambda: LookupTable(memberships.groupBy(*_GROUP).agg(exits.alias("all_exits")), _GROUP),
     )
+    described = networks.join_to(modules.join_to(memberships.where("n_inside < set_size"), "inner"), "inner")
+
+    # Among equals the quietest module leads, since a busy one mostly belongs elsewhere.
+    in_order = Window.partitionBy(*_GROUP, "set_id").orderBy(F.desc("n_inside"), "own.visits", "module")
+    whole_set = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, second = (F.nth_value(F.struct("module", "n_inside", "own"), n).over(whole_set) for n in (1, 2))
+    neighbours = (
+        described.withColumn("other", F.when(F.row_number().over(in_order) == 1, second).otherwise(first))
+        .groupBy(*_MODULE, "own", "all_exits", F.col("other.module").alias("target"), F.col("other.own").alias("its"))
+        .agg(F.sum(F.expr("step * n_inside * other.n_inside")).alias("flow"))
+    )
+    tie_break = F.xxhash64(F.least("module", "target"), F.greatest("module", "target"))
+    merit = F.struct(F.round(_gain(), _GAIN_DIGITS).alias("gain"), tie_break.alias("lot"), "target")
+    best = neighbours.groupBy(*_MODULE).agg(F.max(merit).alias("merit")).where("merit.gain > 0")
+    return store(best.withColumn("target", F.col("merit.target")))
+
+
+def _gain() -> Column:
+    """How much shorter the description gets. Flow between two modules leaves both of them while they are apart."""
+
+    def x_log_x(value: Column) -> Column:
+        return F.when(value > 0, value * F.log(value)).otherwise(0.0)
+
+    def cost(exits: Column, visits: Column) -> Column:
+        return x_log_x(exits + visits) - 2 * x_log_x(exits)
+
+    own, its, all_exits, saved = F.col("own"), F.col("its"), F.col("all_exits"), 2 * F.col("flow")
+    apart = x_log_x(all_exits) + cost(own.exits, own.visits) + cost(its.exits, its.visits)
+    return apart - x_log_x(all_exits - saved) - cost(own.exits + its.exits - saved, own.visits + its.visits)
+
+
+def _compatible(moves: DataFrame) -> DataFrame:
+    """Moves in which no module both leaves and is joined.
+
+    A module takes the part that it has in its best move, so the best of all moves is always made. Of two modules
+    that choose each other, the one that more others want stays.
+    """
+    to_target = [*_GROUP, "target"]
+    ranked = lookup(moves, moves.groupBy(*to_target).count(), to_target, "inner")
+    priority = F.struct("merit.gain", "merit.lot", "count", "target")
+    parts = ranked.withColumn("party", F.explode(F.array("module", "target"))).groupBy(*_GROUP, "party")
+    staying = parts.agg(F.max(priority)["target"].alias("target")).where("party = target").drop("party")
+    hosts = LookupTable(staying, to_target)
+    leaving = moves.join(hosts.table.withColumnRenamed("target", "module"), list(_MODULE), "left_anti")
+    return hosts.join_to(leaving, "left_semi").drop("merit")
 
 
 def _moved(rows: DataFrame, moves: LookupTable) -> DataFrame:
@@ -83,69 +129,3 @@ def _merged(memberships: DataFrame) -> DataFrame:
         .groupBy(*_MODULE, *_SET)
         .agg(*totals)
     )
-
-
-def _deal_modules(memberships: DataFrame, shard_size: int, pass_no: int) -> DataFrame:
-    """Give a ``shard`` and its group's ``all_exits`` to each module of the groups that still have several.
-
-    Modules with the same strongest set are a family, which is cut only if it overfills a shard by itself.
-    A gene parted from its family would join a weak neighbour, and merges are not undone.
-    """
-    modules = memberships.groupBy(*_MODULE).agg(
-        F.count("*").alias("size"),
-        F.sum("exits").alias("exits"),
-        F.max(F.struct("exits", "set_id"))["set_id"].alias("strongest_set"),
-    )
-    group = Window.partitionBy(*_GROUP)
-    lot = F.xxhash64(F.lit(pass_no), "strongest_set")
-    before_family = F.sum("size").over(group) - F.sum("size").over(group.orderBy(lot))
-    before_module = F.sum("size").over(group) - F.sum("size").over(group.orderBy(lot, "module"))
-    shard = (F.floor(before_family / shard_size) + F.floor((before_module - before_family) / shard_size)).alias("shard")
-    return modules.select(*_MODULE, shard, F.sum("exits").over(group).alias("all_exits")).where("all_exits > 0")
-
-
-def _move_within_shard(rows: pa.Table) -> pa.Table:
-    """Move each node to the neighbouring module that shortens the description most, until none does."""
-    rows = rows.sort_by([("module", "ascending"), ("set_id", "ascending")])
-    node_of_row, set_of_row = codes(rows["module"]), codes(rows["set_id"])
-    rows_of_node, rows_of_set = positions_by_code(node_of_row), positions_by_code(set_of_row)
-    step, n_inside = rows["step"].to_numpy(), rows["n_inside"].to_numpy()
-    node_flows = np.column_stack([np.bincount(node_of_row, rows[column]) for column in ("exits", "visits")])
-
-    module, module_flows, all_exits = np.arange(len(node_flows)), node_flows.copy(), rows["all_exits"][0].as_py()
-    for _ in range(_MAX_SWEEPS):
-        before = module.copy()
-        for node, own_rows in enumerate(rows_of_node):
-            mates = [rows_of_set[set_no] for set_no in set_of_row[own_rows]]
-            reached = np.concatenate(mates)
-            weights = np.repeat(step[own_rows] * n_inside[own_rows], list(map(len, mates))) * n_inside[reached]
-            flow = np.bincount(module[node_of_row[reached]], weights * (node_of_row[reached] != node), len(module))
-
-            # Flow between the node and a module leaves both of them while they are apart.
-            home = module[node]
-            targets = np.setdiff1d(np.flatnonzero(flow), home)
-            left = module_flows[home] - node_flows[node] + [2 * flow[home], 0]
-            joined = module_flows[targets] + node_flows[node] - np.outer(2 * flow[targets], [1, 0])
-            new_exits = all_exits + 2 * (flow[home] - flow[targets])
-            length_now = _xlogx(all_exits) + _module_cost(module_flows[home]) + _module_cost(module_flows[targets])
-            gain = length_now - (_xlogx(new_exits) + _module_cost(left) + _module_cost(joined))
-            if len(targets) and gain.max() > _MIN_GAIN * node_flows[node].sum():
-                best = gain.argmax()
-                module[node], all_exits = targets[best], new_exits[best]
-                module_flows[home], module_flows[targets[best]] = left, joined[best]
-        if np.array_equal(before, module):
-            break
-
-    nodes = rows.select(_MODULE).take([own_rows[0] for own_rows in rows_of_node])
-    _, first_nodes, module_no = np.unique(module, return_index=True, return_inverse=True)
-    target = first_nodes[module_no]
-    return nodes.append_column("target", nodes["module"].take(target)).filter(target != np.arange(len(target)))
-
-
-def _module_cost(flows: np.ndarray) -> np.ndarray:
-    """A module's part of the map equation from its (exits, visits), up to terms that no move changes."""
-    return _xlogx(flows.sum(axis=-1)) - 2 * _xlogx(flows[..., 0])
-
-
-def _xlogx(value: np.ndarray) -> np.ndarray:
-    return value * np.log(np.maximum(value, 1e-12))

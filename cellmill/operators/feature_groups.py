@@ -44,13 +44,9 @@ def group_genes(gene_sets: DataFrame, threshold: float = 0.5) -> DataFrame:
     if not other_links.isEmpty():
         families = LookupTable(connected_components(sure_links.union(other_links)), ["node"])
 
-    of_group = Window.partitionBy("component")
-    return _with_component(totals.table, families).select(
-        *FEATURE,
-        "n_reads",
-        F.min("gene_id").over(of_group).alias("group_id"),
-        F.count("*").over(of_group).alias("n_genes"),
-    )
+    genes = _with_component(totals.table, families)
+    named = genes.groupBy("component").agg(F.min("gene_id").alias("group_id"), F.count("*").alias("n_genes"))
+    return lookup(genes, named, ["component"], "inner").select(*FEATURE, "n_reads", "group_id", "n_genes")
 
 
 def count_groups(reads: DataFrame, groups: DataFrame) -> DataFrame:
@@ -61,23 +57,39 @@ def count_groups(reads: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _links_to_rarest(members: DataFrame, threshold: float) -> DataFrame:
     """The links that hold already by the sets in which one of the two genes is the rarest."""
-    pairs = _rarest_first(members).select("n_shared", F.get("genes", 0).alias("a"), F.explode("genes").alias("b"))
-    return _links(pairs.where("a != b"), threshold)
+    genes = members.select("set_id", "n_shared", F.struct("n_reads", "node").alias("b"))
+    return _links(genes.withColumn("a", F.min("b").over(Window.partitionBy("set_id"))).where("a != b"), threshold)
 
 
 def _links_between_families(members: DataFrame, threshold: float) -> DataFrame:
-    """All links between genes of different components. Only sets that span components can hold both."""
-    sets = _rarest_first(members, "component").where(F.size(F.array_distinct("genes.component")) > 1)
-    spanning = checkpoint(sets).withColumn("a", F.explode("genes"))
-    able = spanning.groupBy("a").agg(F.sum("n_shared").alias("n_shared")).where(_is_enough(threshold))
-    partners = F.expr("filter(genes, b -> b > a and b.component != a.component)")
-    pairs = lookup(spanning, able.select("a"), ["a"], "left_semi").withColumn("b", F.explode(partners))
-    return _links(pairs, threshold)
-
-
-def _rarest_first(members: DataFrame, *extra: str) -> DataFrame:
-    genes = F.sort_array(F.collect_list(F.struct("n_reads", "node", *extra)))
-    return members.groupBy("set_id", "n_shared").agg(genes.alias("genes"))
+    """Enough links between genes of different components to join all that any would. Only spanning sets hold them.
+
+    A gene's largest sets are not searched for partners as long as they could not make a link between them; they
+    are only checked for the partners found elsewhere. Of genes with the same sets, the rarest searches for all.
+    """
+    of_set = Window.partitionBy("set_id")
+    is_spanning = F.min("component").over(of_set) != F.max("component").over(of_set)
+    sized = members.withColumns({"set_size": F.count("*").over(of_set), "is_spanning": is_spanning})
+    gene = F.struct("n_reads", "node", "component")
+    spanning = checkpoint(sized.where("is_spanning").select("set_id", "set_size", "n_shared", gene.alias("a")))
+
+    by_size = spanning.groupBy("a", "set_size").agg(
+        F.sum("n_shared").alias("n_shared"), F.bit_xor(F.xxhash64("set_id")).alias("sets")
+    )
+    from_largest = Window.partitionBy("a").orderBy(F.desc("set_size"))
+    searchers = (
+        by_size.withColumn("n_shared", F.sum("n_shared").over(from_largest))
+        .groupBy("a")
+        .agg(F.max(F.when(_is_enough(threshold), F.col("set_size"))).alias("reach"), F.bit_xor("sets").alias("sets"))
+        .where("reach is not null")
+        .groupBy("sets")
+        .agg(F.min("a").alias("a"), F.max("reach").alias("reach"))
+    )
+    own, others = lookup(spanning, searchers, ["a"], "inner"), spanning.select("set_id", F.col("a").alias("b"))
+    found = own.where("set_size <= reach").join(others, "set_id").where("b > a and b.component != a.component")
+    searched = checkpoint(found.groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared")))
+    checked = searched.drop("n_shared").join(own.where("set_size > reach"), "a").join(others, ["set_id", "b"])
+    return _links(searched.union(checked.select(*searched.columns)), threshold)
 
 
 def _is_enough(threshold: float) -> Column:

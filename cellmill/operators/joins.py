@@ -55,13 +55,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 class LookupTable:
-    """A table that has been computed once and measured, ready to be joined to skewed rows."""
+    """A table that has been computed once and measured, ready to be joined to skewed rows.
 
-    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+    Any other aggregates are taken in the same pass and kept as ``figures``.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], **aggregates: Column) -> None:
         self.on = list(on)
         self.table = checkpoint(table)
-        n_bytes, self.n_rows = measure(self.table, n_rows=F.count("*"))
-        self.is_small = fits_broadcast(table.sparkSession, n_bytes)
+        self.figures = measure(self.table, n_rows=F.count("*"), **aggregates)
+        self.n_rows = self.figures.n_rows
+        self.is_small = fits_broadcast(table.sparkSession, self.figures.n_bytes)
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` with the table.
@@ -90,7 +94,7 @@ class LookupTable:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join a table with one row per sample or other large group back to the groups' rows.
 
@@ -102,6 +106,11 @@ def join_summary(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:
+    """Every row once for each of a few ``options``, such as the cell types that it is to be scored for."""
+    return join_summary(rows, options, [], spread_by=F.struct(*rows.columns))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a shuffle that Spark is not to narrow. One machine needs no more than its cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.models.cell_types import CellTypeModel, agreed_labels
-from cellmill.models.kmeans import assign_clusters, fit_clusters
+from cellmill.models.kmeans import fit_clusters
+from cellmill.models.markers import rank_sum_tests
 from cellmill.models.pca import fit_axes, project
 from cellmill.models.profiles import Profiles
 from cellmill.operators.cells import CELL, only_cells
@@ -31,7 +32,7 @@ def cell_principal_components(
     explained = variances.withColumn("share", F.try_divide("variance", F.lit(axes.total_variance)))
     concurrently(
         spark,
-        lambda: write_parquet(profiles.per_gene(mean=axes.means, loadings=axes.loadings), f"{out}/gene_loadings"),
+        lambda: write_parquet(axes.genes, f"{out}/gene_loadings"),
         lambda: write_delimited(explained, f"{out}/explained_variance", order=["component"]),
     )
     return project(profiles, axes)
@@ -42,17 +43,15 @@ def cluster_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes ``cluster_profiles``: each cluster's number of cells and its mean for every gene.
     """
-    profiles = Profiles(only_cells(*Inputs(spark, data_dir).called_counts()))
-    clustering = fit_clusters(profiles, n_clusters)
-    by_number = np.argsort(clustering.numbers)
-    sizes = F.lit(clustering.sizes[by_number].tolist()).cast("array<bigint>")
-    described = (
-        profiles.per_gene(means=clustering.means[by_number].T)
-        .select("gene_id", F.posexplode("means").alias("index", "mean"))
-        .select((F.col("index") + 1).alias("cluster_no"), F.get(sizes, "index").alias("n_cells"), "gene_id", "mean")
-    )
-    write_parquet(described, f"{output_dir(spark, out_dir, 'cluster_cells')}/cluster_profiles")
-    return assign_clusters(profiles, clustering)
+    clustering = fit_clusters(Profiles(only_cells(*Inputs(spark, data_dir).called_counts())), n_clusters)
+    write_parquet(clustering.means, f"{output_dir(spark, out_dir, 'cluster_cells')}/cluster_profiles")
+    return clustering.cells
+
+
+def find_marker_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the small RNAs that mark each cell type, by a rank-sum test against all other labelled cells."""
+    inputs = Inputs(spark, data_dir)
+    return rank_sum_tests(only_cells(*inputs.called_counts()), agreed_labels(inputs.table("cell_labels")))
 
 
 def classify_cell_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

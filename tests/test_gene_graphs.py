@@ -9,7 +9,7 @@ import pytest
 
 from cellmill.operators.communities import find_communities
 from cellmill.operators.components import connected_components
-from cellmill.operators.feature_groups import distinct_gene_sets, group_genes
+from cellmill.operators.feature_groups import FEATURE, distinct_gene_sets, group_genes
 from cellmill.workspace import checkpoint
 from tests.compare import rows
 
@@ -83,6 +83,15 @@ def test_a_family_too_large_for_all_pairs_is_one_group(spark):
     assert rows(groups.select("group_id", "n_genes").distinct()) == [("copy00000", len(family))]
 
 
+def test_huge_sets_that_span_families_are_not_expanded_into_pairs(spark):
+    couples = [[f"{side}{n:05}" for side in "ab"] for n in range(15_000)]
+    everything, twins = [gene for couple in couples for gene in couple], [f"twin{n:05}" for n in range(10_000)]
+    # The twins link only by both of their shared reads together, each of which has a rarer gene that does not link.
+    reads = [*couples, *couples, everything, [*twins, "x"], [*twins, "y"], *[[gene] for gene in [*twins, "x", "y"]] * 2]
+    sizes = group_genes(gene_sets_of(spark, reads)).groupBy("n_genes").count()
+    assert rows(sizes) == [(1, 2), (2, len(everything)), (len(twins), len(twins))]
+
+
 @pytest.fixture(scope="module")
 def chained_families(spark):
     """Three families of four genes, chained into one group by two rare genes."""
@@ -93,12 +102,9 @@ def chained_families(spark):
     return families, reads, gene_sets, checkpoint(group_genes(gene_sets))
 
 
-@pytest.mark.parametrize("shard_size", [10**6, 25])
-def test_communities_take_a_chain_of_families_apart(chained_families, shard_size):
+def test_communities_take_a_chain_of_families_apart(chained_families):
     families, reads, gene_sets, groups = chained_families
-    found = rows(
-        find_communities(gene_sets, groups, shard_size), "gene_id", "group_id", "community_id", "community_size"
-    )
+    found = rows(find_communities(gene_sets, groups), "gene_id", "group_id", "community_id", "community_size")
     communities = partition((gene, community) for gene, _, community, _ in found)
     assert {group for _, group, *_ in found} == {"a0", "alone"}
     assert {(community, size) for *_, community, size in found} == {(min(c), len(c)) for c in communities}
@@ -110,3 +116,18 @@ def test_communities_take_a_chain_of_families_apart(chained_families, shard_size
     assert communities in options[:-1]
     shortest = min(description_length(reads, option) for option in options)
     assert description_length(reads, communities) == pytest.approx(shortest)
+
+
+def test_communities_do_not_depend_on_the_partitioning(spark, spark_at_scale):
+    draw, genes = random.Random(3), [f"g{n:02}" for n in range(60)]
+    reads = [genes[at : at + 2] for at in range(59) for _ in range(draw.choice([1, 3, 3, 8]))]
+
+    def communities(session):
+        groups = session.createDataFrame([("small", gene, "g00") for gene in genes], [*FEATURE, "group_id"])
+        gene_sets = gene_sets_of(session, draw.sample(reads, len(reads)))
+        return partition(rows(find_communities(gene_sets, groups), "gene_id", "community_id"))
+
+    found = communities(spark)
+    assert found == communities(spark_at_scale)
+    merged = [found - {a, b} | {a | b} for a, b in combinations(found, 2)]
+    assert description_length(reads, found) < min(description_length(reads, modules) for modules in merged)
