@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
-from cellmill.operators.genome import TILE_LENGTH, fetch_bases, genome_length, genome_tiles, has_abundant_repeats
+from cellmill.operators.genome import TILE_LENGTH, fetch_bases, genome_length, genome_tiles
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
 from cellmill.operators.joins import broadcast_if_small, lookup, measure
 from cellmill.operators.trimming import is_long_enough
@@ -38,27 +38,12 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
     if limits.max_mismatches > 1:
         raise ValueError("The seeds find hits with at most one mismatch.")
     length = F.length("insert_seq")
-    inserts, n_bases, is_repetitive = concurrently(
+    inserts, n_bases = concurrently(
         reads.sparkSession,
         lambda: checkpoint(reads.select("insert_seq").where(length >= limits.min_matches).distinct()),
         lambda: genome_length(genome),
-        lambda: has_abundant_repeats(genome),
     )
-    sizes = measure(inserts, longest=F.coalesce(F.max(length), F.lit(1)))
-    gaps = seed_gaps(n_bases, limits)
-
-    def find(chosen: Column, windows: DataFrame) -> DataFrame:
-        # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
-        queries = broadcast_if_small(_query_seeds(inserts.where(chosen), gaps), 2 * len(gaps) * 3 * sizes.n_bytes)
-        seeded = _with_seeds(windows, "window", gaps).join(queries, ["gap", "seed"]).where(_is_finding_seed(gaps))
-        as_text = {column: F.col(column).cast("string") for column in ("query", "window")}
-        return seeded.withColumns({**as_text, "end_pos": F.col("start_pos") + length - 1})
-
-    windows = _windows(genome, min(sizes.longest, MAX_WINDOW))
-    candidates = find(length <= MAX_WINDOW, _without_surplus_copies(windows, limits) if is_repetitive else windows)
-    if sizes.longest > MAX_WINDOW:
-        candidates = candidates.unionByName(_with_whole_windows(find(length > MAX_WINDOW, windows), genome))
-
+    candidates = candidate_places(inserts, genome, seed_gaps(n_bases, limits), limits)
     nm = mismatches_up_to_one(F.col("query"), F.left(F.col("window"), length))
     checked = with_costly_columns(candidates.where(F.length("window") >= length), nm=nm)
     passing = checked.where((F.col("nm") >= 0) & within_limits(length, F.col("nm"), limits))
@@ -66,6 +51,35 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
     return rank_hits(hits, "insert_seq", ["seqname", "start_pos", "strand"], limits).select("insert_seq", *HIT_COLUMNS)
 
 
+def candidate_places(inserts: DataFrame, genome: DataFrame, gaps: list[range], limits: AlignmentLimits) -> DataFrame:
+    """Each stored insert with the places that share a seed with it, as its ``query`` and their ``window``.
+
+    A place is first matched only with the lengths of the inserts that want its seed. An insert fits all equal
+    windows of its length alike, and one more of them than ``max_loci`` already rules it out. So no more are kept,
+    and inserts do not each meet every copy of a repeat.
+    """
+    length = F.length("insert_seq")
+    sizes = measure(inserts, longest=F.coalesce(F.max(length), F.lit(1)))
+    # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
+    n_bytes = 2 * len(gaps) * 3 * sizes.n_bytes
+    queries = _query_seeds(inserts, gaps).withColumn("size", length)
+    seeded = _with_seeds(_windows(genome, min(sizes.longest, MAX_WINDOW)), "window", gaps)
+
+    wanted = broadcast_if_small(queries.select("gap", "seed", "size").distinct(), n_bytes)
+    places = seeded.join(wanted, ["gap", "seed"]).withColumn("window", F.substring("window", 1, F.col("size")))
+    # The window of a longer insert is only its beginning, so none of its places is a copy of another.
+    is_unique = F.when(F.col("size") > MAX_WINDOW, F.struct("seqname", "start_pos"))
+    copies = Window.partitionBy("gap", "size", "window", is_unique).orderBy("seqname", "start_pos")
+    thinned = places.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= limits.max_loci + 1)
+
+    met = thinned.join(broadcast_if_small(queries, n_bytes), ["gap", "seed", "size"]).where(_is_finding_seed(gaps))
+    as_text = {column: F.col(column).cast("string") for column in ("query", "window")}
+    met = met.withColumns({**as_text, "end_pos": F.col("start_pos") + length - 1})
+    if sizes.longest <= MAX_WINDOW:
+        return met
+    return met.where(length <= MAX_WINDOW).unionByName(_with_whole_windows(met.where(length > MAX_WINDOW), genome))
+
+
 def accepted(hits: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
     """The rows of ``align_inserts`` without the inserts that map to too many places."""
     return hits.where(F.col("nh") <= limits.max_loci)
@@ -170,15 +184,6 @@ def _with_whole_windows(candidates: DataFrame, genome: DataFrame) -> DataFrame:
     return fetch_bases(hopeful.drop("window"), genome).withColumnRenamed("bases", "window")
 
 
-def _without_surplus_copies(windows: DataFrame, limits: AlignmentLimits) -> DataFrame:
-    """Keeps many inserts from each meeting every copy of a repeat. No result changes by this.
-
-    An insert fits all equal windows alike, and one more of them than ``max_loci`` already rules it out.
-    """
-    copy_no = F.row_number().over(Window.partitionBy("window").orderBy("seqname", "start_pos"))
-    return windows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= limits.max_loci + 1).drop("copy_no")
-
-
 def _is_finding_seed(gaps: list[range]) -> Column:
     """Picks one of the seeds that find a hit: the one around its mismatch, or else the last."""
     span = gaps[-1].stop

@@ -43,12 +43,6 @@ def genome_length(pieces: DataFrame) -> int:
     return pieces.agg(F.sum(F.length("seq"))).first()[0] or 0
 
 
-def has_abundant_repeats(pieces: DataFrame) -> bool:
-    """Whether some stretch occurs many hundreds of times, going by 16 bases from every line or tile."""
-    probes = F.regexp_extract_all("seq", F.lit(f"([ACGT]{{16}}).{{0,{TILE_LENGTH - 17}}}"), 1)
-    return not pieces.select(F.explode(probes).alias("probe")).groupBy("probe").count().where("count > 10").isEmpty()
-
-
 def fetch_bases(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add the plus-strand ``bases`` from ``start_pos`` to ``end_pos`` to distinct stretches.
 

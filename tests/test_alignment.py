@@ -1,12 +1,12 @@
 """The seed joins for alignment and isomiRs against trying every position."""
 
+import random
 from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellmill.operators import alignment
-from cellmill.operators.genome import has_abundant_repeats
 from cellmill.operators.hits import within_limits
 from cellmill.operators.isomirs import build_templates, match_variants
 from cellmill.protocol import AlignmentLimits
@@ -71,7 +71,6 @@ def test_no_hit_is_missed_with_the_seeds_for_any_genome_size(
 def test_an_abundant_repeat_is_thinned_out_without_changing_any_hit(spark, lab, genome, expected_hits):
     tandem = spark.range(1).selectExpr("0L", "'tandem'", "1L", "80000L", "repeat('ACGTTGCA', 10000)")
     with_repeat = checkpoint(genome.union(tandem))
-    assert has_abundant_repeats(with_repeat) and not has_abundant_repeats(genome)
 
     reads = spark.createDataFrame([(insert,) for insert in [*lab.inserts, "ACGTTGCA" * 3]], ["insert_seq"])
     hits = checkpoint(alignment.align_inserts(reads, with_repeat))
@@ -79,6 +78,25 @@ def test_an_abundant_repeat_is_thinned_out_without_changing_any_hit(spark, lab,
     assert ("ACGTTGCA" * 3, "too_many_loci") in rows(alignment.unmapped(reads, hits))
 
 
+def test_candidates_do_not_grow_with_the_copies_of_an_interspersed_repeat(spark):
+    draw = random.Random(1)
+
+    def bases(length):
+        return "".join(draw.choices("ACGT", k=length))
+
+    element, long_insert = bases(30), bases(140)
+    inserts = {element[start : start + length] for length in range(16, 27) for start in range(31 - length)}
+    inserts = spark.createDataFrame([(insert,) for insert in [*inserts, long_insert]], ["insert_seq"])
+
+    def candidates(n_copies):
+        lines = [">chr1", long_insert, *(element + bases(40) for _ in range(n_copies))]
+        genome = checkpoint(parse_fasta(spark.createDataFrame(list(enumerate(lines)), SCHEMAS["genome_fasta"])))
+        places = alignment.candidate_places(inserts, genome, alignment.seed_gaps(3 * 10**9), AlignmentLimits())
+        return {count for _, count in rows(places.groupBy("insert_seq").count())}
+
+    assert candidates(100) == candidates(3000) == {1, 51}
+
+
 def test_limits_that_the_seeds_cannot_honour_are_refused(spark, genome):
     with pytest.raises(ValueError, match="one mismatch"):
         alignment.align_inserts(
