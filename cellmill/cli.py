@@ -17,11 +17,14 @@ from cellmill.sources.ingest import IMPORTERS, import_table
 
 Job = Callable[..., DataFrame]
 
+_JOB_OPTIONS = ("out_dir", "mode", "modes", "index_fastq")
+
 
 def find_jobs() -> dict[str, Job]:
     """The functions of ``cellmill.plans`` that take ``(spark, data_dir)``, by name."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    for found in (module for module in modules if not module.name.endswith("_sql")):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
             required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
             if required == ["spark", "data_dir"]:
@@ -41,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         import_table(build_session(), arguments.table, arguments.path, arguments.data_dir)
     else:
         job = jobs[arguments.job]
-        options = {name: value for name in ("out_dir", "mode", "modes") if (value := getattr(arguments, name))}
+        options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
         if unknown := options.keys() - inspect.signature(job).parameters.keys():
             parser.error(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
         result = job(build_session(), arguments.data_dir, **options)
@@ -71,6 +74,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     running.add_argument("data_dir", help="the folder of input tables")
     running.add_argument("--out-dir", help="where the job publishes its files")
     running.add_argument("--result", help="store the job's result here as Parquet, instead of showing its first rows")
-    running.add_argument("--mode", choices=MULTI_GENE_MODES, help="how multi-gene molecules are shared")
+    running.add_argument("--mode", choices=MULTI_GENE_MODES, nargs="+", help="how multi-gene molecules are shared")
     running.add_argument("--modes", choices=MULTI_GENE_MODES, nargs="+", help="the same, for quantify_alignments")
+    running.add_argument("--index-fastq", action="store_true", help="write FASTQ of the index read too")
     return parser

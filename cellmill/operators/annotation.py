@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.functions.genes import SMALL_BIOTYPES, contig_sort_key, is_small_biotype, rank_in
 from cellmill.operators.catalogues import LEVELS
+from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.intervals import INTERVAL, overlap_join, shared_bases
 from cellmill.operators.ordering import number_rows, running
 from cellmill.workspace import checkpoint
@@ -37,6 +38,45 @@ def biotype_rounds(annotation: DataFrame, small_biotypes: Sequence[str] = SMALL_
     return tally.select("biotype", counted_in.alias("assignation_round"), "n_rows")
 
 
+def transcript_models(annotation: DataFrame) -> DataFrame:
+    """One row per transcript of a numbered annotation that has exons, with these merged into blocks.
+
+    A transcript is an id within a gene, contig and strand. Positions become 0-based and half-open, and without
+    coding rows both ends of the coding part are the transcript's end.
+    """
+
+    def of_kind(kind: str, value: Column) -> Column:
+        return F.when(F.col("feature_type") == kind, value)
+
+    start, end = F.col("start_pos") - 1, F.col("end_pos")
+    parts = annotation.where("transcript_id is not null and feature_type in ('exon', 'CDS')")
+    transcripts = parts.groupBy("gene_id", "transcript_id", "seqname", "strand").agg(
+        F.min(of_kind("exon", F.struct("sort_no", "gene_name"))).alias("first"),
+        F.collect_set(of_kind("exon", F.struct(start.alias("start"), end.alias("end")))).alias("exons"),
+        F.min(of_kind("CDS", start)).alias("cds_start"),
+        F.max(of_kind("CDS", end)).alias("cds_end"),
+    )
+    # With starts and ends sorted apart, a gap lies wherever a start is beyond the end before it.
+    edges = with_costly_columns(
+        transcripts.where("first is not null"), starts=F.sort_array("exons.start"), ends=F.sort_array("exons.end")
+    )
+    blocks = with_costly_columns(
+        edges,
+        exon_starts=F.expr("filter(starts, (edge, at) -> coalesce(edge > get(ends, at - 1), true))"),
+        exon_ends=F.expr("filter(ends, (edge, at) -> coalesce(edge < get(starts, at + 1), true))"),
+    )
+    tx_end = F.array_max("ends")
+    return blocks.select(
+        *("first.sort_no", "gene_id", "first.gene_name", "transcript_id", "seqname", "strand"),
+        F.array_min("starts").alias("tx_start"),
+        tx_end.alias("tx_end"),
+        *(F.coalesce(name, tx_end).alias(name) for name in ("cds_start", "cds_end")),
+        F.size("exon_starts").alias("n_blocks"),
+        "exon_starts",
+        "exon_ends",
+    )
+
+
 def host_genes(annotation: DataFrame) -> DataFrame:
     """The overlapping pairs of a small and a long gene in a stored, numbered annotation.
 

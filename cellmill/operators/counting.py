@@ -35,10 +35,14 @@ def single_gene_umis(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
     return single_gene_reads(reads).groupBy(*cell, "gene_id", "ur").agg(F.count("*").alias("n_reads"))
 
 
-def count_unique(reads: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """``n_reads``, ``n_raw_umis`` and ``n_molecules`` per cell and gene, from the reads that fit one gene."""
+def count_unique(reads: DataFrame, cell: Sequence[str], copies: str | None = None) -> DataFrame:
+    """``n_reads``, ``n_raw_umis`` and ``n_molecules`` per cell and gene, from the reads that fit one gene.
+
+    If equal reads have been folded into one row, ``copies`` is the column with their number.
+    """
+    n_reads = F.sum(copies) if copies else F.count("*")
     umis = F.sort_array(F.collect_set("ur")).alias("umis")
-    genes = single_gene_reads(reads).groupBy(*cell, "gene_id").agg(F.count("*").alias("n_reads"), umis)
+    genes = single_gene_reads(reads).groupBy(*cell, "gene_id").agg(n_reads.alias("n_reads"), umis)
     counts = {"n_raw_umis": F.size("umis").cast("long"), "n_molecules": count_clusters(F.col("umis"))}
     return genes.withColumns(counts).drop("umis")
 

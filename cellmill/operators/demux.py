@@ -18,6 +18,7 @@ LANE = ("run_id", "lane")
 
 # The segments that are delivered, with their columns of bases and qualities.
 READ_SEGMENTS = {"R1": ("r1", "r1_qual"), "R2": ("r2", "r2_qual"), "R3": ("r3", "r3_qual")}
+INDEX_SEGMENT = {"I1": ("i1", "i1_qual")}
 
 
 def accepted_sheets(manifest: DataFrame, runs: DataFrame) -> DataFrame:

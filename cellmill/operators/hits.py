@@ -63,6 +63,29 @@ def as_sequenced() -> dict[str, Column]:
     }
 
 
+def as_records(tagged: DataFrame) -> DataFrame:
+    """The rows of ``tag_alignments`` with the columns of ``sam_alignments``, as another aligner would give them."""
+    is_mapped, is_first, is_reversed = F.col("nh") > 0, F.col("hi") <= 1, F.col("strand").eqNullSafe("-")
+    bits = {UNMAPPED_BIT: ~is_mapped, MINUS_STRAND_BIT: is_reversed, SECONDARY_BIT: ~is_first}
+    bases = {"seq": F.when(is_first, F.col("insert_seq")), "qual": F.when(is_first, F.col("insert_qual"))}
+    # Turning bases to the plus strand is the same as turning them back.
+    return (
+        tagged.withColumns(bases)
+        .withColumns(as_sequenced())
+        .select(
+            "read_id",
+            F.col("hi").alias("hit_no"),
+            "sample_id",
+            F.lit(1).alias("batch_no"),
+            sum(F.when(is_set, bit).otherwise(0) for bit, is_set in bits.items()).alias("sam_flag"),
+            "seqname",
+            "start_pos",
+            F.when(is_mapped, F.concat(F.length("insert_seq").cast("string"), F.lit("M"))).alias("cigar"),
+            *("nm", "score", "seq", "qual", "cb", "ur"),
+        )
+    )
+
+
 def within_limits(length: Column, mismatches: Column, limits: AlignmentLimits = AlignmentLimits()) -> Column:
     """Whether an ungapped hit has few enough mismatches, in number and in share, and enough matches."""
     return (

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.operators.joins import broadcast_if_small, fits_broadcast, measure
+from cellmill.operators.joins import broadcast_if_small, fits_broadcast, lookup, measure
 from cellmill.operators.ordering import running
 from cellmill.workspace import checkpoint
 
@@ -42,8 +42,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False
 def flag_overlaps(left: DataFrame, right: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether the row overlaps any row of ``right``. ``key`` names a left row, without nulls."""
     places = left.select(*key, *(column for column in INTERVAL if column not in key))
-    probes, index, overlaps = _binned(places, right.select(*INTERVAL))
-    matched = probes.join(index, overlaps, "left_semi").select(*key).distinct().withColumn(flag, F.lit(True))
+    matched = _overlapping(places, right).select(*key, F.lit(True).alias(flag))
     return left.join(matched, list(key), "left").select(*left.columns, F.col(flag).isNotNull().alias(flag))
 
 
@@ -61,11 +60,14 @@ def mask_overlaps(base: DataFrame, preferred: DataFrame, key: Sequence[str]) ->
     """Add ``verdict``: 'direct' on top of a preferred row, 'indirect' on top of a direct one, or 'kept'.
 
     The second hop removes the other parts of a displaced gene along with it. There is no third.
+    Both work on keys and intervals alone. ``base`` is read three times, so it should be stored.
     """
-    first_hop = checkpoint(flag_overlaps(base, preferred, key, "_direct"))
-    second_hop = flag_overlaps(first_hop, first_hop.where("_direct"), key, "_indirect")
-    verdict = F.when(F.col("_direct"), "direct").when(F.col("_indirect"), "indirect").otherwise("kept")
-    return second_hop.select(*base.columns, verdict.alias("verdict"))
+    places = base.select(*key, *(column for column in INTERVAL if column not in key))
+    direct = checkpoint(_overlapping(places, preferred))
+    hops = direct.select(*key, F.lit("direct").alias("verdict"))
+    hops = hops.union(_overlapping(places, direct).select(*key, F.lit("indirect")))
+    masked = lookup(base, hops.groupBy(*key).agg(F.min("verdict").alias("verdict")), key)
+    return masked.select(*base.columns, F.coalesce("verdict", F.lit("kept")).alias("verdict"))
 
 
 def shared_bases() -> Column:
@@ -104,6 +106,11 @@ def label_loci(intervals: DataFrame, track: Sequence[str]) -> DataFrame:
     return running(checkpoint(reached), track, order, maxima={"locus_start": opening}).drop("reach")
 
 
+def _overlapping(places: DataFrame, others: DataFrame) -> DataFrame:
+    probes, index, overlaps = _binned(places, others.select(*INTERVAL))
+    return probes.join(index, overlaps, "left_semi").select(*places.columns).distinct()
+
+
 def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
     """Both sides keyed by grid and bin, and the equi-join condition that finds each overlap exactly once.
 

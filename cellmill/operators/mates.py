@@ -17,18 +17,20 @@ GATHERED_SCHEMA = ", ".join(
 )
 
 
-def gather_segments(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def gather_segments(records: DataFrame) -> DataFrame:
     """One row per read with the first of its labelled FASTQ records in each segment.
 
     This is one aggregation instead of two joins, and repeated records collapse before the shuffle.
-    ``earlier`` results are merged in, so records may come in any number of instalments.
     """
     record = F.struct("file_path", "record_no", "seq", "qual")
     slots = {f"{segment}_record": F.when(F.col("segment") == segment, record) for segment in READ_SEGMENTS}
-    spread = records.withColumns(slots).select(*READ, *slots)
-    if earlier is not None:
-        spread = spread.unionByName(earlier)
-    return spread.groupBy(*READ).agg(*(F.min(slot).alias(slot) for slot in slots))
+    return merge_gathered(records.withColumns(slots))
+
+
+def merge_gathered(instalments: DataFrame) -> DataFrame:
+    """What ``gather_segments`` would give for all the records behind several of its results."""
+    slots = [f"{segment}_record" for segment in READ_SEGMENTS]
+    return instalments.groupBy(*READ).agg(*(F.min(slot).alias(slot) for slot in slots))
 
 
 def join_mates(gathered: DataFrame, layout: BarcodeLayout = BarcodeLayout()) -> DataFrame:

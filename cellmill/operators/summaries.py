@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from cellmill.operators.cells import CELL, only_cells
 from cellmill.operators.columns import share_within
 from cellmill.operators.genes import gene_property
 from cellmill.operators.joins import lookup
+from cellmill.protocol import BarcodeLayout
 
 OUTCOMES = ("unmapped", "no_gene", "one_gene", "several_genes")
+TAG_OUTCOMES = ("exact", "corrected", "ambiguous", "no_match", "too_short", "has_n", "homopolymer")
 DEPTH_PERCENTS = tuple(range(10, 101, 10))
 
 
@@ -36,15 +40,17 @@ def outcome_statistics(reads: DataFrame) -> DataFrame:
     )
 
 
-def summarise_libraries(reads: DataFrame, counts: DataFrame, barcodes: DataFrame) -> DataFrame:
+def summarise_libraries(
+    reads: DataFrame, counts: DataFrame, barcodes: DataFrame, layout: BarcodeLayout = BarcodeLayout()
+) -> DataFrame:
     """One row of key figures per sample, from its assigned reads, unique counts and called barcodes.
 
-    The medians are exact. They keep one counter per distinct value, of which there are few.
+    A row of ``reads`` stands for ``n_reads`` equal ones. The medians are exact. They keep one counter
+    per distinct value, of which there are few.
     """
     is_cell = F.col("is_cell")
-    of_reads = reads.groupBy("sample_id").agg(
-        F.count("*").alias("n_reads"), F.avg(has_usable_tags().cast("int")).alias("valid_share")
-    )
+    n_reads, n_valid = F.sum("n_reads"), F.sum(F.col("n_reads") * has_usable_tags(layout).cast("int"))
+    of_reads = reads.groupBy("sample_id").agg(n_reads.alias("n_reads"), (n_valid / n_reads).alias("valid_share"))
     of_barcodes = barcodes.groupBy("sample_id").agg(
         F.sum("n_reads").alias("n_gene_reads"),
         F.sum("n_umis").alias("n_molecules"),
@@ -79,6 +85,40 @@ def summarise_libraries(reads: DataFrame, counts: DataFrame, barcodes: DataFrame
     )
 
 
+def report_metrics(reads: DataFrame, summary: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each sample's ``section``, ``line_no``, ``metric`` and ``value`` (as text) in its four quality reports.
+
+    ``reads`` are rows of ``tag_reads`` with ``n_reads``, ``summary`` is from ``summarise_libraries`` and ``ranked``
+    from ``rank_barcodes``. A read with a barcode counts under the fault of its UMI, if that has one.
+    """
+
+    def listed(section: str, values: Mapping[str, Column]) -> list[Column]:
+        return [
+            F.struct(
+                F.lit(section).alias("section"),
+                F.lit(line_no).cast("long").alias("line_no"),
+                F.lit(metric).alias("metric"),
+                value.cast("string").alias("value"),
+            )
+            for line_no, (metric, value) in enumerate(values.items(), 1)
+        ]
+
+    def tallies(outcome: Column, names: Sequence[str]) -> dict[str, Column]:
+        return {name: F.sum(F.when(outcome == name, F.col("n_reads")).otherwise(0)) for name in names}
+
+    by_tags = F.expr("if(cb is not null and umi_status != 'ok', umi_status, cb_status)")
+    by_genes = F.get(F.lit(list(OUTCOMES)), F.expr("if(gene_ids is null, 0, least(size(gene_ids), 2) + 1)"))
+    counted = [*listed("barcode", tallies(by_tags, TAG_OUTCOMES)), *listed("feature", tallies(by_genes, OUTCOMES))]
+    figures = listed("summary", {name: F.col(name) for name in summary.drop("sample_id").columns})
+    return (
+        reads.groupBy("sample_id")
+        .agg(F.array(*counted).alias("lines"))
+        .union(summary.select("sample_id", F.array(*figures)))
+        .select("sample_id", F.inline("lines"))
+        .union(ranked.selectExpr("sample_id", "'umi'", "cb_rank", "string(cb_rank)", "string(n_umis)"))
+    )
+
+
 def biotype_profile(cell_counts: DataFrame, annotation: DataFrame) -> DataFrame:
     """Each cell's molecules and genes by ``biotype``, with their share of the cell."""
     typed = lookup(cell_counts, gene_property(annotation, "gene_biotype"), ["gene_id"])

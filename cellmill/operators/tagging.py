@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.operators.alignment import HIT_COLUMNS, accepted, align_inserts
@@ -37,14 +37,17 @@ def tag_reads(
     targets: Targets,
     protocol: Protocol = Protocol(),
     keep_hits: bool = False,
+    align_only: Column | None = None,
 ) -> DataFrame:
     """Add ``cb``, ``cb_status`` and ``gene_ids`` to stored reads that have ``cr`` and ``insert_seq``.
 
     ``gene_ids`` is null without an accepted alignment, as is the array ``hits`` that ``keep_hits`` adds.
+    Given ``align_only``, they may also be null for the reads that do not meet that condition.
     """
 
     def place_inserts() -> LookupTable:
-        hits = accepted(align_inserts(reads, targets.genome, protocol.alignment), protocol.alignment)
+        wanted = reads if align_only is None else reads.where(align_only)
+        hits = accepted(align_inserts(wanted, targets.genome, protocol.alignment), protocol.alignment)
         inserts = overlap_join(hits, gene_spans(targets.annotation), keep_unmatched=True).groupBy("insert_seq")
         placed = inserts.agg(gene_set(), F.collect_set(F.struct(*HIT_COLUMNS)).alias("hits"))
         return LookupTable(placed if keep_hits else placed.drop("hits"), ["insert_seq"])

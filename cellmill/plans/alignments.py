@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.functions.text import UNPRINTABLE
 from cellmill.operators.cells import CELL
 from cellmill.operators.genes import gene_spans
 from cellmill.operators.hits import (
@@ -17,7 +18,9 @@ from cellmill.operators.hits import (
     passing_hits,
 )
 from cellmill.operators.intervals import INTERVAL, coverage, label_loci, overlap_anti
-from cellmill.operators.joins import LookupTable, lookup
+from cellmill.operators.joins import lookup
+from cellmill.operators.libraries import library_columns, unpack_library
+from cellmill.operators.regions import region_metrics
 from cellmill.operators.umis import POSITION, deduplicate, read_positions
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.fastq import count_cell_fastq, write_cell_fastq
@@ -28,10 +31,14 @@ from cellmill.workspace import checkpoint, concurrently, output_dir
 
 
 def read_sam_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the records as SAM text per sample, under ``sam``, load that text, and decode flags and cigars."""
-    path = f"{output_dir(spark, out_dir, 'read_sam_alignments')}/sam"
-    write_sam(checkpoint(Inputs(spark, data_dir).table("sam_alignments").distinct()), path)
-    loaded = checkpoint(read_sam(spark, path).drop("seq", "qual"))
+    """Export the records as SAM text per sample, under ``sam``, load that text, and decode flags and cigars.
+
+    Records whose qualities SAM cannot hold are exported without them, and kept whole as ``unprintable_qualities``.
+    """
+    out = output_dir(spark, out_dir, "read_sam_alignments")
+    records = checkpoint(Inputs(spark, data_dir).table("sam_alignments").distinct())
+    concurrently(spark, lambda: write_sam(records, f"{out}/sam"), lambda: _quarantine_qualities(records, out))
+    loaded = checkpoint(read_sam(spark, f"{out}/sam").drop("seq", "qual"))
     firsts = loaded.groupBy("read_id").agg(F.min("hit_no").alias("hit_no"), F.lit(True).alias("is_first"))
     return decode_records(loaded.join(firsts, ["read_id", "hit_no"], "left")).select(
         "read_id",
@@ -77,6 +84,12 @@ def strand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(best_hits(Inputs(spark, data_dir).table("sam_alignments")), ["sample_id", "seqname", "strand"])
 
 
+def rna_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the bases of each read's first best hit among ribosomal, exonic, intronic and intergenic regions."""
+    inputs = Inputs(spark, data_dir)
+    return region_metrics(best_hits(inputs.table("sam_alignments")).where("hi = 1"), inputs.table("gene_annotation"))
+
+
 def unannotated_loci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where best hits pile up outside every annotated gene, as candidates for missing small RNAs."""
     inputs, track = Inputs(spark, data_dir), ["seqname", "strand"]
@@ -129,22 +142,33 @@ def split_reads_by_cell(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "split_reads_by_cell")
     records = inputs.table("sam_alignments")
-    molecules, cells = concurrently(
-        spark,
-        lambda: checkpoint(deduplicate(read_positions(records, carry=["seq", "qual"]))),
-        lambda: LookupTable(inputs.called_counts().barcodes.where("is_cell").select(*CELL), CELL),
+    molecules, called = concurrently(
+        spark, lambda: checkpoint(deduplicate(read_positions(records, carry=["seq", "qual"]))), inputs.called_counts
     )
-    kept = cells.join_to(molecules, "left_semi")
+    publish_cells(records, molecules, called.barcodes, out)
+
+    stored = read_parquet(spark, f"{out}/alignments", SCHEMAS["sam_alignments"], ["sample_id"])
+    of_hits = stored.groupBy(*CELL).agg(F.count_distinct("read_id").alias("n_reads"), F.count("*").alias("n_hits"))
+    of_fastq = count_cell_fastq(spark, f"{out}/fastq").withColumnRenamed("n_records", "n_fastq_records")
+    return of_hits.join(of_fastq, list(CELL), "left").fillna(0)
 
-    def publish_alignments() -> DataFrame:
-        hits = records.where(is_hit()).drop("cb").distinct().join(kept.select("read_id", "cb"), "read_id")
-        write_parquet(checkpoint(hits), f"{out}/alignments", ["sample_id"], ["cb", "read_id", "hit_no"])
-        stored = read_parquet(spark, f"{out}/alignments", SCHEMAS["sam_alignments"], ["sample_id"])
-        return stored.groupBy(*CELL).agg(F.count_distinct("read_id").alias("n_reads"), F.count("*").alias("n_hits"))
 
-    def publish_fastq() -> DataFrame:
-        write_cell_fastq(kept.where(F.length("seq") == F.length("qual")).withColumns(as_sequenced()), f"{out}/fastq")
-        return count_cell_fastq(spark, f"{out}/fastq").withColumnRenamed("n_records", "n_fastq_records")
+def publish_cells(records: DataFrame, molecules: DataFrame, barcodes: DataFrame, out: str) -> None:
+    """Write the files of ``split_reads_by_cell`` for stored ``molecules`` and called ``barcodes``.
+
+    Reads whose qualities FASTQ cannot hold are listed with the original ones as ``unprintable_qualities``.
+    """
+    library = library_columns(records)
+    kept = lookup(molecules, barcodes.where("is_cell").select(*CELL), CELL, "left_semi")
+    hits = unpack_library(records.where(is_hit()).drop("cb").distinct().join(kept.select("read_id", "cb"), "read_id"))
+    reads = unpack_library(kept.where(F.length("seq") == F.length("qual")).withColumns(as_sequenced()))
+    concurrently(
+        records.sparkSession,
+        lambda: write_parquet(checkpoint(hits), f"{out}/alignments", library, ["cb", "read_id", "hit_no"]),
+        lambda: write_cell_fastq(reads, f"{out}/fastq", library),
+        lambda: _quarantine_qualities(reads, out),
+    )
+
 
-    of_alignments, of_fastq = concurrently(spark, publish_alignments, publish_fastq)
-    return of_alignments.join(of_fastq, list(CELL), "left").fillna(0)
+def _quarantine_qualities(records: DataFrame, out: str) -> None:
+    write_parquet(records.where(F.col("qual").rlike(UNPRINTABLE)), f"{out}/unprintable_qualities")

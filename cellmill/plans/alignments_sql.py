@@ -45,6 +45,26 @@ FROM (SELECT *, place - row_number() OVER (PARTITION BY sample_id, seqname, stra
 GROUP BY sample_id, seqname, strand, depth, stretch
 """
 
+RNA_REGION_METRICS_SQL = f"""
+WITH bases AS MATERIALIZED (
+    SELECT sample_id, seqname, strand, place, count(*) AS n
+    FROM (SELECT *, unnest(range(start_pos, end_pos + 1)) AS place FROM ({BEST_HITS_SQL}) WHERE hi = 1) GROUP BY ALL
+), covered AS (
+    SELECT base.seqname, base.strand, place,
+           CASE WHEN feature_type = 'exon' THEN 2 WHEN gene_biotype IN ('rRNA', 'Mt_rRNA') THEN 1 ELSE 3 END AS kind,
+           bool_and(coalesce(gene.strand <> base.strand, false)) AS is_antisense
+    FROM (SELECT DISTINCT seqname, strand, place FROM bases) base
+    JOIN gene_annotation gene ON base.seqname = gene.seqname AND place BETWEEN start_pos AND end_pos
+    WHERE feature_type IN ('gene', 'exon') GROUP BY ALL
+), decided AS (FROM covered QUALIFY kind = min(kind) OVER (PARTITION BY seqname, strand, place))
+SELECT sample_id, ['ribosomal', 'exonic', 'intronic', 'intergenic'][region_no] AS region,
+       sum(n * (coalesce(kind, 4) = region_no)::INT)::BIGINT AS n_bases,
+       coalesce(sum(n) FILTER (kind = region_no AND is_antisense), 0)::BIGINT AS n_antisense_bases,
+       n_bases / sum(n) AS base_share
+FROM (FROM bases LEFT JOIN decided USING (seqname, strand, place)), range(1, 5) regions(region_no)
+GROUP BY sample_id, region_no
+"""
+
 UNANNOTATED_LOCI_SQL = f"""
 WITH outside AS (
     SELECT *, coalesce(start_pos > max(end_pos) OVER (PARTITION BY seqname, strand ORDER BY start_pos

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.functions.attributes import gff3_attribute
+from cellmill.functions.text import escape_separators, suffixed
 from cellmill.operators import catalogues
 from cellmill.operators.annotation import (
     biotype_rounds,
@@ -13,13 +14,14 @@ from cellmill.operators.annotation import (
     faulty_genes,
     host_genes,
     sort_genomic,
+    transcript_models,
     union_annotations,
 )
-from cellmill.operators.intervals import INTERVAL, mask_overlaps, overlap_anti
+from cellmill.operators.intervals import INTERVAL, mask_overlaps, overlap_anti, overlap_join
 from cellmill.plans.catalogues import quarantine_lines
 from cellmill.plans.inputs import GTF_CATALOGUE, Inputs
 from cellmill.sources.features import parse_gff3, write_gtf
-from cellmill.sources.folders import write_delimited
+from cellmill.sources.folders import write_delimited, write_text
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
 # The parts of the combined annotation, in the order that breaks ties between rows at one place.
@@ -52,6 +54,25 @@ def build_biotype_rounds(spark: SparkSession, data_dir: str, out_dir: str | None
     return biotypes
 
 
+def export_transcript_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold the combined annotation into one line per transcript with its exon blocks, for genome browsers.
+
+    Writes ``transcript_models`` as tab-separated text in the refFlat layout, with '.' for what is missing.
+    """
+    models = checkpoint(transcript_models(sort_genomic(_combined_rows(Inputs(spark, data_dir)), ORIGINS)))
+    names = [F.coalesce("gene_name", "gene_id"), *map(F.col, ("transcript_id", "seqname", "strand"))]
+    edges = [F.col(name).cast("array<string>") for name in ("exon_starts", "exon_ends")]
+    line = F.concat_ws(
+        "\t",
+        *(F.coalesce(escape_separators(name), F.lit(".")) for name in names),
+        *("tx_start", "tx_end", "cds_start", "cds_end", "n_blocks"),
+        *(suffixed(F.array_join(positions, ","), ",") for positions in edges),
+    )
+    out = output_dir(spark, out_dir, "export_transcript_models")
+    write_text(models, f"{out}/transcript_models", line, order=["sort_no"])
+    return models
+
+
 def mask_rrna_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which general rows give way to curated rRNA: those on top of it, and those on top of these."""
     return _masked(*_general_and_rrna(Inputs(spark, data_dir))).select(*_ROW, "verdict")
@@ -60,7 +81,9 @@ def mask_rrna_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rrna_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the curated rRNA rows that the general annotation lacks altogether."""
     general, rrna = _general_and_rrna(Inputs(spark, data_dir))
-    return overlap_anti(rrna, general, ["line_no", "seqname"]).select(*_ROW, "gene_name")
+    # The few curated rows are indexed first, which leaves only their neighbours to be indexed in turn.
+    nearby = checkpoint(overlap_join(general.select(*INTERVAL), rrna.select(*INTERVAL)).select(*INTERVAL).distinct())
+    return overlap_anti(rrna, nearby, ["line_no", "seqname"]).select(*_ROW, "gene_name")
 
 
 def small_rna_host_genes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +113,7 @@ def _combined_rows(inputs: Inputs) -> DataFrame:
 
     def kept_general_and_rrna() -> tuple[DataFrame, DataFrame]:
         general, rrna = _general_and_rrna(inputs)
-        return checkpoint(_masked(general, rrna).where("verdict = 'kept'").drop("verdict")), rrna
+        return _masked(general, rrna).where("verdict = 'kept'").drop("verdict"), rrna
 
     *small_parts, long_parts = concurrently(
         inputs.spark,

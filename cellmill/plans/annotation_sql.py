@@ -90,3 +90,27 @@ FROM (FROM ({gff3_catalogue("mirbase", id="ID")}) WHERE feature_type = 'miRNA')
 LEFT JOIN (FROM ({gff3_catalogue("mirgenedb", id="ID")}) WHERE feature_type = 'miRNA') b ON {_A_OVERLAPS_B}
 QUALIFY 1 = row_number() OVER (PARTITION BY a.line_no ORDER BY {_SHARED_BASES} DESC, b.line_no)
 """
+
+EXPORT_TRANSCRIPT_MODELS_SQL = f"""
+WITH parts AS MATERIALIZED (
+    SELECT *, min(sort_no) FILTER (feature_type = 'exon') OVER transcript AS model,
+           min(start_pos - 1) FILTER (feature_type = 'CDS') OVER transcript AS coding_start,
+           max(end_pos) FILTER (feature_type = 'CDS') OVER transcript AS coding_end
+    FROM ({BUILD_COMBINED_ANNOTATION_SQL}) WHERE transcript_id IS NOT NULL
+    WINDOW transcript AS (PARTITION BY gene_id, transcript_id, seqname, strand)
+), exons AS (
+    SELECT *, coalesce(start_pos - 1 > max(end_pos) OVER (PARTITION BY model ORDER BY start_pos
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens_block
+    FROM parts WHERE feature_type = 'exon'
+), blocks AS (
+    SELECT model, min(start_pos) - 1 AS low, max(end_pos) AS high
+    FROM (SELECT *, sum(opens_block::INT) OVER (PARTITION BY model ORDER BY start_pos) AS block FROM exons)
+    GROUP BY model, block
+)
+SELECT sort_no, gene_id, gene_name, transcript_id, seqname, strand, lows[1] AS tx_start, highs[-1] AS tx_end,
+       coalesce(coding_start, tx_end) AS cds_start, coalesce(coding_end, tx_end) AS cds_end,
+       len(lows)::INT AS n_blocks, lows AS exon_starts, highs AS exon_ends
+FROM parts JOIN (
+    SELECT model AS sort_no, list(low ORDER BY low) AS lows, list(high ORDER BY low) AS highs FROM blocks GROUP BY ALL
+) USING (sort_no)
+"""

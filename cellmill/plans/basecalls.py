@@ -8,11 +8,26 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.operators.demux import LANE, READ_SEGMENTS, SAMPLE, demultiplex, lane_statistics, read_yield
+from cellmill.operators.demux import (
+    INDEX_SEGMENT,
+    LANE,
+    READ_SEGMENTS,
+    SAMPLE,
+    demultiplex,
+    lane_statistics,
+    read_yield,
+)
 from cellmill.operators.joins import broadcast_if_small, lookup
 from cellmill.operators.runs import check_demux_runs
 from cellmill.plans.inputs import Inputs
-from cellmill.sources.basecalls import TILE, cycle_profile, decode_clusters, tile_status, unsound_tiles
+from cellmill.sources.basecalls import (
+    TILE,
+    cycle_profile,
+    decode_clusters,
+    files_without_reads,
+    tile_status,
+    unsound_tiles,
+)
 from cellmill.sources.fastq import write_fastq
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
 from cellmill.sources.ledger import Commit, Ledger
@@ -43,22 +58,22 @@ def cycle_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle_profile(Inputs(spark, data_dir).table("basecall_files"))
 
 
-def demux_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def demux_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, index_fastq: bool = False) -> DataFrame:
     """The demux module: base calls and spreadsheets in, reads per project and sample out.
 
     See ``demux_module`` for what is written.
     """
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "demux_run")
-    demux_module(inputs.table("basecall_files"), inputs.table("sequencing_runs"), inputs.table("sample_manifest"), out)
+    demux_module(*map(inputs.table, ("basecall_files", "sequencing_runs", "sample_manifest")), out, index_fastq)
     return load_demultiplexed(spark, out)
 
 
-def demux_module(files: DataFrame, runs: DataFrame, manifest: DataFrame, out: str) -> None:
+def demux_module(files: DataFrame, runs: DataFrame, manifest: DataFrame, out: str, index_fastq: bool = False) -> None:
     """Demultiplex the runs whose parameters and sheets allow it.
 
     Writes ``reads`` by run, project and sample, where undetermined reads have folders of their own,
     ``lane_statistics``, ``sample_sheets``, ``fastq`` for the runs that ask for it, and what was left
-    out as ``rejected_runs`` and ``unsound_tiles``.
+    out as ``rejected_runs`` and ``unsound_tiles``. With ``index_fastq``, the index read gets FASTQ too.
     """
     spark = files.sparkSession
     checked = checkpoint(check_demux_runs(runs, manifest))
@@ -68,7 +83,7 @@ def demux_module(files: DataFrame, runs: DataFrame, manifest: DataFrame, out: st
     def publish_reads() -> None:
         write_parquet(demultiplex(decode_clusters(files, accepted), accepted), f"{out}/reads", SAMPLE)
         reads = load_demultiplexed(spark, out)
-        concurrently(spark, lambda: publish_statistics(reads), lambda: publish_fastq(reads))
+        concurrently(spark, lambda: publish_statistics(reads), lambda: publish_fastq(reads), lambda: quarantine(reads))
 
     def publish_statistics(reads: DataFrame) -> None:
         statistics = lane_statistics(reads.withColumns(read_yield()))
@@ -76,15 +91,16 @@ def demux_module(files: DataFrame, runs: DataFrame, manifest: DataFrame, out: st
 
     def publish_fastq(reads: DataFrame) -> None:
         wanted = lookup(reads, accepted.where("write_fastq").select("run_id"), ["run_id"], "left_semi")
-        write_fastq(wanted, f"{out}/fastq", SAMPLE, F.concat_ws(":", *TILE, "cluster_no"), READ_SEGMENTS)
+        segments = READ_SEGMENTS | INDEX_SEGMENT if index_fastq else READ_SEGMENTS
+        write_fastq(wanted, f"{out}/fastq", SAMPLE, F.concat_ws(":", *TILE, "cluster_no"), segments)
 
-    def quarantine_tiles() -> None:
-        write_delimited(unsound_tiles(files, runs).join(accepted, "run_id", "left_semi"), f"{out}/unsound_tiles")
+    def quarantine(reads: DataFrame) -> None:
+        handled = files.join(broadcast_if_small(accepted.select("run_id")), "run_id", "left_semi")
+        write_delimited(unsound_tiles(files_without_reads(handled, reads), runs), f"{out}/unsound_tiles")
 
     concurrently(
         spark,
         publish_reads,
-        quarantine_tiles,
         lambda: write_delimited(rejected, f"{out}/rejected_runs"),
         lambda: write_sample_sheets(sheets, f"{out}/sample_sheets"),
     )

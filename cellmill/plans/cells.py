@@ -10,7 +10,7 @@ from cellmill.models.mixture import fit_mixture, with_cell_probability
 from cellmill.operators.cells import CELL, barcode_totals, only_cells, rank_barcodes, threshold_cells
 from cellmill.operators.summaries import biotype_profile, pseudobulk
 from cellmill.plans.counts import count_multi_uniform
-from cellmill.plans.inputs import Inputs
+from cellmill.plans.inputs import DEEP_TABLES, Inputs
 from cellmill.sources.folders import write_parquet, write_text
 from cellmill.sources.matrix import MATRIX_FILE, write_matrices
 from cellmill.workspace import checkpoint, output_dir
@@ -36,9 +36,16 @@ def call_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return barcodes.select(*CELL, "n_umis", "min_umis", "is_cell")
 
 
-def call_cells_against_ambient(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_cells_against_ambient(
+    spark: SparkSession, data_dir: str, n_simulations: int = 10_000, false_discovery_rate: float = 0.01
+) -> DataFrame:
     """Rescue small cells below the count threshold whose genes differ significantly from ambient RNA."""
-    return rescue_cells(*Inputs(spark, data_dir).called_counts())
+    return rescue_cells(*Inputs(spark, data_dir).called_counts(), n_simulations, false_discovery_rate)
+
+
+def deep_cells_against_ambient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescue small cells in the deep libraries, where they lie well above the empty droplets."""
+    return rescue_cells(*Inputs(spark, data_dir, stored_as=DEEP_TABLES).called_counts())
 
 
 def fit_droplet_mixture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from cellmill.operators.counting import (
 )
 from cellmill.operators.genes import assign_reads, gene_spans, mirna_spans, placements_of
 from cellmill.operators.hits import best_hits
+from cellmill.operators.libraries import library_columns, unpack_library
 from cellmill.operators.umis import collapse
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.folders import write_parquet
@@ -125,23 +126,28 @@ def count_mirna_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the best ``alignments`` of the reads that reach a miRNA, and each sample's ``matrices``.
     """
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "count_mirna_matrix")
-    records = inputs.table("sam_alignments")
-    hits = checkpoint(best_hits(records))
-    assigned = assign_reads(placements_of(hits, records), mirna_spans(inputs.table("gene_annotation")))
+    return mirna_branch(inputs.table("sam_alignments"), inputs.table("gene_annotation"), out)
+
+
+def mirna_branch(records: DataFrame, annotation: DataFrame, out: str) -> DataFrame:
+    """The work of ``count_mirna_matrix`` on any alignment records."""
+    library, hits = library_columns(records), checkpoint(best_hits(records))
+    assigned = assign_reads(placements_of(hits, records), mirna_spans(annotation))
     reads = checkpoint(assigned.where(F.size("gene_ids") > 0).select("read_id", *CELL, "ur", "gene_ids"))
 
     def publish_counts() -> DataFrame:
         counts = count_matrix(reads.where(has_usable_tags()), CELL)
         counts = checkpoint(counts.withColumnsRenamed({"gene_id": "mirna_id", MULTI_GENE_MODES["Uniform"]: "n_total"}))
-        write_matrices(counts, f"{out}/matrices", _SAMPLE, "mirna_id", {MATRIX_FILE: "n_total"})
+        write_matrices(unpack_library(counts), f"{out}/matrices", library, "mirna_id", {MATRIX_FILE: "n_total"})
         return counts
 
     def publish_alignments() -> None:
         mirnas = reads.select("read_id", F.col("gene_ids").alias("mirna_ids"))
         kept = hits.select("read_id", "hit_no").join(mirnas, "read_id")
-        write_parquet(records.distinct().join(kept, ["read_id", "hit_no"]), f"{out}/alignments", _SAMPLE)
+        best = records.distinct().join(kept, ["read_id", "hit_no"])
+        write_parquet(unpack_library(best), f"{out}/alignments", library)
 
-    return concurrently(spark, publish_counts, publish_alignments)[0]
+    return concurrently(records.sparkSession, publish_counts, publish_alignments)[0]
 
 
 def _count_in_mode(reads: DataFrame, mode: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.barcodes import extract_tags
 from cellmill.operators.demux import (
+    INDEX_SEGMENT,
     LANE,
     LIBRARY,
     READ_SEGMENTS,
@@ -49,14 +50,17 @@ def index_hopping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hopped_molecules(reads.select("read_id", *LIBRARY, "cr", "ur", "insert_seq").distinct())
 
 
-def write_sample_fastq(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_sample_fastq(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_fastq: bool = False
+) -> DataFrame:
     """Publish gzipped ``fastq`` by run, project, sample and segment, for the runs that ask for it.
 
-    Returns the records and bases found in the written files.
+    With ``index_fastq``, the index read is among the segments. Returns the records and bases in the written files.
     """
     inputs, path = Inputs(spark, data_dir), f"{output_dir(spark, out_dir, 'write_sample_fastq')}/fastq"
     sheets = inputs.sheets().join(inputs.table("sequencing_runs").where("write_fastq"), "run_id", "left_semi")
-    segment_columns = [column for pair in READ_SEGMENTS.values() for column in pair]
+    segments = READ_SEGMENTS | INDEX_SEGMENT if index_fastq else READ_SEGMENTS
+    segment_columns = [column for pair in segments.values() for column in pair]
     reads = demultiplex(inputs.raw_reads(), sheets).select("read_id", *SAMPLE, *segment_columns).distinct()
-    write_fastq(reads, path, SAMPLE, F.col("read_id"), READ_SEGMENTS)
+    write_fastq(reads, path, SAMPLE, F.col("read_id"), segments)
     return count_written_fastq(spark, path, SAMPLE)

@@ -9,7 +9,7 @@ from cellmill.operators.demux import SAMPLE
 from cellmill.operators.mates import gather_segments, join_mates, orphan_reads, whole_reads
 from cellmill.plans.inputs import Inputs
 from cellmill.protocol import BarcodeLayout
-from cellmill.sources.fastq import assemble_records, broken_records, label_files, valid_records, write_fastq
+from cellmill.sources.fastq import broken_records, delivered_records, label_files, valid_records, write_fastq
 from cellmill.sources.folders import write_parquet
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -22,7 +22,7 @@ def label_fastq_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_fastq_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the read files' lines into records, and set the invalid ones aside as ``broken_records``."""
-    records = checkpoint(_delivered_records(Inputs(spark, data_dir).table("fastq_lines")).drop(*SAMPLE, "segment"))
+    records = checkpoint(delivered_records(Inputs(spark, data_dir).table("fastq_lines")).drop(*SAMPLE, "segment"))
     write_parquet(broken_records(records), f"{output_dir(spark, out_dir, 'read_fastq_records')}/broken_records")
     return valid_records(records)
 
@@ -41,7 +41,7 @@ def merge_fastq_mates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def pair_reads(lines: DataFrame, out: str, layout: BarcodeLayout = BarcodeLayout()) -> DataFrame:
     """The whole reads in delivered lines. The rest is written as ``broken_records`` and ``orphan_reads``."""
-    records = checkpoint(_delivered_records(lines))
+    records = checkpoint(delivered_records(lines))
 
     def pair() -> DataFrame:
         reads = checkpoint(join_mates(gather_segments(valid_records(records)), layout))
@@ -52,7 +52,3 @@ def pair_reads(lines: DataFrame, out: str, layout: BarcodeLayout = BarcodeLayout
         write_parquet(broken_records(records), f"{out}/broken_records")
 
     return concurrently(lines.sparkSession, pair, quarantine)[0]
-
-
-def _delivered_records(lines: DataFrame) -> DataFrame:
-    return label_files(assemble_records(lines))

@@ -11,14 +11,14 @@ from cellmill.operators.feature_groups import count_groups, distinct_gene_sets,
 from cellmill.operators.genes import all_placements, assign_by_priority, weighted_genes
 from cellmill.operators.hits import as_sequenced
 from cellmill.operators.isomirs import count_variants
+from cellmill.operators.joins import LookupTable
+from cellmill.operators.libraries import library_columns, unpack_library
 from cellmill.operators.umis import deduplicate, read_positions
-from cellmill.plans.inputs import Inputs
+from cellmill.plans.inputs import DEEP_TABLES, Inputs
 from cellmill.sources.folders import write_delimited
 from cellmill.sources.matrix import MATRIX_FILE, write_matrices
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
-_SAMPLE = ("sample_id",)
-
 
 def assign_by_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign reads by priority: small RNAs first, then the exons, then the introns of long genes."""
@@ -36,8 +36,12 @@ def feature_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This undoes chains, where a single link joins two gene families that have little else in common.
     """
-    gene_sets = distinct_gene_sets(_prioritised_reads(Inputs(spark, data_dir)))
-    return find_communities(gene_sets, group_genes(gene_sets).drop("n_genes"))
+    return _communities(Inputs(spark, data_dir))
+
+
+def deep_feature_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the communities of ``feature_communities`` in the deep libraries, where long chains of families form."""
+    return _communities(Inputs(spark, data_dir, stored_as=DEEP_TABLES))
 
 
 def count_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,21 +50,26 @@ def count_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes each sample's ``matrices``, whose features are ``round:group``, and the ``group_members``.
     """
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "count_feature_matrix")
-    kept = deduplicate(read_positions(inputs.table("sam_alignments")))
-    assigned = _prioritised_reads(inputs).drop(*CELL).join(kept, "read_id")
+    records = inputs.table("sam_alignments")
+    return feature_branch(records, deduplicate(read_positions(records)), inputs.table("gene_annotation"), out)
+
+
+def feature_branch(records: DataFrame, molecules: DataFrame, annotation: DataFrame, out: str) -> DataFrame:
+    """The work of ``count_feature_matrix`` on any alignment records and what ``deduplicate`` keeps of them."""
+    assigned = assign_by_priority(all_placements(records), annotation).drop(*CELL).join(molecules, "read_id")
     reads = checkpoint(assigned.select(*CELL, "round_name", "gene_ids"))
     groups = checkpoint(group_genes(distinct_gene_sets(reads)))
 
     def publish_counts() -> DataFrame:
         counts = checkpoint(count_groups(reads, groups))
-        named = counts.withColumn("feature", F.concat_ws(":", "round_name", "group_id"))
-        write_matrices(named, f"{out}/matrices", _SAMPLE, "feature", {MATRIX_FILE: "n_molecules"})
+        named = unpack_library(counts).withColumn("feature", F.concat_ws(":", "round_name", "group_id"))
+        write_matrices(named, f"{out}/matrices", library_columns(counts), "feature", {MATRIX_FILE: "n_molecules"})
         return counts
 
     def publish_members() -> None:
         write_delimited(groups, f"{out}/group_members", order=["round_name", "group_id", "gene_id"])
 
-    return concurrently(spark, publish_counts, publish_members)[0]
+    return concurrently(records.sparkSession, publish_counts, publish_members)[0]
 
 
 def count_isomir_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,19 +78,29 @@ def count_isomir_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes each sample's ``isomir_matrices``, whose features are ``mirna:sequence``, and ``mirna_matrices``.
     """
     inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "count_isomir_matrix")
-    kept = deduplicate(read_positions(inputs.table("sam_alignments"), carry=["seq"])).where(F.col("seq").isNotNull())
-    per_insert = kept.groupBy(*CELL, as_sequenced()["seq"].alias("insert_seq")).agg(F.count("*").alias("n_molecules"))
-    sequences, templates = concurrently(spark, lambda: checkpoint(per_insert), inputs.isomir_templates)
-    counts = checkpoint(count_variants(sequences, templates))
-    variants = counts.withColumn("isomir", F.concat_ws(":", "mirna_id", "insert_seq"))
-    mirnas = counts.groupBy(*CELL, "mirna_id").agg(F.max("n_mirna").alias("n_mirna"))
+    molecules = deduplicate(read_positions(inputs.table("sam_alignments"), carry=["seq"]))
+    return isomir_branch(molecules, inputs.isomir_templates(), out)
+
+
+def isomir_branch(molecules: DataFrame, templates: LookupTable, out: str) -> DataFrame:
+    """The work of ``count_isomir_matrix`` on any deduplicated reads that carry their ``seq``."""
+    per_insert = molecules.where(F.col("seq").isNotNull()).groupBy(*CELL, as_sequenced()["seq"].alias("insert_seq"))
+    counts = checkpoint(count_variants(checkpoint(per_insert.agg(F.count("*").alias("n_molecules"))), templates))
+    library = library_columns(counts)
+    variants = unpack_library(counts).withColumn("isomir", F.concat_ws(":", "mirna_id", "insert_seq"))
+    mirnas = unpack_library(counts.groupBy(*CELL, "mirna_id").agg(F.max("n_mirna").alias("n_mirna")))
     concurrently(
-        spark,
-        lambda: write_matrices(variants, f"{out}/isomir_matrices", _SAMPLE, "isomir", {MATRIX_FILE: "n_isomir"}),
-        lambda: write_matrices(mirnas, f"{out}/mirna_matrices", _SAMPLE, "mirna_id", {MATRIX_FILE: "n_mirna"}),
+        molecules.sparkSession,
+        lambda: write_matrices(variants, f"{out}/isomir_matrices", library, "isomir", {MATRIX_FILE: "n_isomir"}),
+        lambda: write_matrices(mirnas, f"{out}/mirna_matrices", library, "mirna_id", {MATRIX_FILE: "n_mirna"}),
     )
     return counts
 
 
+def _communities(inputs: Inputs) -> DataFrame:
+    gene_sets = distinct_gene_sets(_prioritised_reads(inputs))
+    return find_communities(gene_sets, group_genes(gene_sets).drop("n_genes"))
+
+
 def _prioritised_reads(inputs: Inputs) -> DataFrame:
     return assign_by_priority(all_placements(inputs.table("sam_alignments")), inputs.table("gene_annotation"))

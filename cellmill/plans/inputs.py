@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ from cellmill.workspace import checkpoint
 # The general catalogue is GTF; all others are GFF3.
 GTF_CATALOGUE = "gencode"
 
+# Deeply sequenced libraries are aligned to another assembly, so they are kept apart with its annotation.
+DEEP_TABLES = {"sam_alignments": "deep_alignments", "gene_annotation": "deep_annotation"}
+
 
 class CalledCounts(NamedTuple):
     """A stored matrix of unique counts, and its barcodes called as cells or not."""
@@ -41,18 +45,25 @@ class Inputs:
 
     Reads and alignment records can be delivered twice, as exact copies. They are returned as they are,
     and each job drops the copies where its rows are narrowest, or does without if they do no harm.
-    The ``optional`` tables count as empty if they do not exist.
+    The ``optional`` tables count as empty if they do not exist, and those in ``stored_as`` lie under other names.
     """
 
     spark: SparkSession
     data_dir: str
     optional: Sequence[str] = ()
+    stored_as: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """One input table."""
         if name in self.optional and f"{name}.parquet" not in list_names(self.spark, self.data_dir):
             return empty_table(self.spark, SCHEMAS[name])
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name, self.stored_as.get(name))
+
+    def fingerprint(self, *names: str) -> tuple[int, int | None]:
+        """A value that changes whenever a file of these tables is added, removed or rewritten. No column is read."""
+        stamp = [f"_metadata.file_{part}" for part in ("name", "size", "modification_time")]
+        files = (self.table(name).select(F.xxhash64(F.lit(name), *stamp).alias("file")) for name in names)
+        return tuple(reduce(DataFrame.union, files).distinct().agg(F.count("*"), F.bit_xor("file")).first())
 
     def whitelist(self) -> DataFrame:
         """The allowed cell barcodes."""

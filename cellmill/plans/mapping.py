@@ -10,7 +10,7 @@ from cellmill.operators.barcodes import extract_tags
 from cellmill.operators.demux import LIBRARY
 from cellmill.operators.isomirs import match_variants, variant_shares
 from cellmill.operators.joins import lookup
-from cellmill.operators.tagging import tag_alignments
+from cellmill.operators.tagging import Targets, tag_alignments
 from cellmill.operators.trimming import trim, trim_and_filter
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.fasta import parse_fasta
@@ -85,23 +85,12 @@ def isomir_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_and_tag_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align each library's reads and tag every hit with barcode, UMI and gene, keeping unmapped reads.
 
-    Writes ``alignments`` per library by contig and position, with bases and qualities and with unmapped
-    reads last, and those reads again as FASTQ under ``unmapped``.
+    See ``publish_alignments`` for what is written.
     """
-    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "align_and_tag_reads")
-
-    def trimmed_reads() -> DataFrame:
-        trimmed = trim_and_filter(inputs.library_reads(), qualities="r3_qual")
-        return checkpoint(extract_tags(trimmed.select("read_id", *LIBRARY, *_BASES).distinct()))
-
-    reads, targets = concurrently(spark, trimmed_reads, inputs.targets)
-    rows = checkpoint(tag_alignments(reads, LIBRARY, targets))
-    is_mapped = F.col("nh") > 0
-    concurrently(
-        spark,
-        lambda: write_parquet(rows, f"{out}/alignments", LIBRARY, [*coordinate_order(is_mapped), "read_id", "hi"]),
-        lambda: write_fastq(rows.where(~is_mapped), f"{out}/unmapped", LIBRARY, F.col("read_id"), _UNMAPPED_SEGMENTS),
-    )
+    inputs = Inputs(spark, data_dir)
+    reads, targets = concurrently(spark, inputs.library_reads, inputs.targets)
+    rows = tag_library_reads(reads.withColumnsRenamed({"r3": "cdna_seq", "r3_qual": "cdna_qual"}), targets)
+    publish_alignments(rows, output_dir(spark, out_dir, "align_and_tag_reads"))
     return rows.select(
         "read_id",
         "hi",
@@ -123,3 +112,23 @@ def align_and_tag_reads(spark: SparkSession, data_dir: str, out_dir: str | None
         "gn",
         "ub",
     )
+
+
+def tag_library_reads(reads: DataFrame, targets: Targets) -> DataFrame:
+    """The stored ``tag_alignments`` of reads with an id, a library, and the bases and qualities 'bc' and 'cdna'."""
+    trimmed = trim_and_filter(reads, bases="cdna_seq", qualities="cdna_qual")
+    distinct = checkpoint(extract_tags(trimmed.select("read_id", *LIBRARY, *_BASES).distinct()))
+    return checkpoint(tag_alignments(distinct, LIBRARY, targets))
+
+
+def publish_alignments(rows: DataFrame, out: str) -> None:
+    """Write ``alignments`` per library by contig and position, with bases and qualities.
+
+    Unmapped reads come last, and again as FASTQ under ``unmapped``.
+    """
+    is_mapped = F.col("nh") > 0
+    concurrently(
+        rows.sparkSession,
+        lambda: write_parquet(rows, f"{out}/alignments", LIBRARY, [*coordinate_order(is_mapped), "read_id", "hi"]),
+        lambda: write_fastq(rows.where(~is_mapped), f"{out}/unmapped", LIBRARY, F.col("read_id"), _UNMAPPED_SEGMENTS),
+    )

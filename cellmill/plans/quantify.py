@@ -1,8 +1,14 @@
-"""The end-to-end jobs: from base calls, multiplexed reads or FASTQ files to cell by gene matrices."""
+"""The end-to-end jobs: from base calls, multiplexed reads or FASTQ files to cell by gene matrices.
+
+``mode`` says how multi-gene molecules are shared. Several modes may be given: the first fills ``n_total``, and
+each further one adds a column and a matrix file of its own.
+"""
 
 from __future__ import annotations
 
-import zlib
+import hashlib
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
 from operator import and_
 
@@ -11,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.barcodes import barcode_read, extract_tags, has_usable_tags
 from cellmill.operators.counting import MULTI_GENE_MODES, check_modes, count_matrix
-from cellmill.operators.demux import LIBRARY, demultiplex, has_sample
+from cellmill.operators.demux import LANE, LIBRARY, SAMPLE, demultiplex, has_sample, lane_statistics, read_yield
 from cellmill.operators.joins import broadcast_if_small
 from cellmill.operators.runs import check_sheets, with_defaults
 from cellmill.operators.tagging import Targets, tag_reads
@@ -19,119 +25,152 @@ from cellmill.operators.trimming import is_long_enough, trim
 from cellmill.plans.basecalls import demux_module, load_demultiplexed
 from cellmill.plans.fastq import pair_reads
 from cellmill.plans.inputs import Inputs
-from cellmill.plans.runs import RUN_TABLES, dispatch_runs
+from cellmill.plans.reports import publish_reports
+from cellmill.plans.runs import RUN_TABLES, dispatch_runs, raw_inputs
 from cellmill.protocol import UNDETERMINED, Protocol
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
 from cellmill.sources.ledger import Commit, Ledger
 from cellmill.sources.matrix import MATRIX_FILE, write_matrices
+from cellmill.sources.reports import read_reports
+from cellmill.sources.tables import SCHEMAS
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
-COUNTS_SCHEMA = "run_id string, sample_id string, cb string, gene_id string, n_unique bigint, n_total double"
-
 _READ = (*LIBRARY, "bc_seq", "cdna_seq")
+_SHEET_TABLES = ("sequencing_runs", "sample_manifest")
+_TARGET_TABLES = ("barcode_whitelist", "genome_fasta", "gene_annotation")
+_SORTED_OUT_SCHEMA = f"{SCHEMAS['cluster_reads']}, project_id string, sample_id string, index_mismatches int"
+
+Modes = str | Sequence[str]
 
 
 def quantify_reads(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    mode: str = "Uniform",
+    mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
+    reports: bool = False,
 ) -> DataFrame:
     """From multiplexed reads to molecules per library, cell and gene.
 
     Writes what ``quantify_module`` writes, and the runs whose sheet failed validation as ``rejected_runs``.
     """
-    check_modes([mode])
-    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_reads")
-    checked = check_sheets(inputs.table("sample_manifest"), inputs.table("sequencing_runs"))
-    sheets, targets = concurrently(spark, lambda: checkpoint(checked), inputs.targets)
+    modes, out = _checked(mode), output_dir(spark, out_dir, "quantify_reads")
 
-    def quantify() -> DataFrame:
-        demultiplexed = demultiplex(inputs.table("cluster_reads"), sheets.where("status = 'ok'"))
-        reads = _library_reads(demultiplexed, protocol).select("read_id", *_READ).distinct()
-        return quantify_module(reads, targets, out, mode, protocol)
+    def quantify(reads: DataFrame, targets: Targets) -> DataFrame:
+        return quantify_module(reads.select("read_id", *_READ).distinct(), targets, out, modes, protocol, reports)
 
-    def report_rejected() -> None:
-        write_delimited(sheets.where("status != 'ok'").select("run_id", "status"), f"{out}/rejected_runs")
+    return with_multiplexed_reads(Inputs(spark, data_dir), out, protocol, quantify)
+
+
+def write_qc_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, protocol: Protocol = Protocol()
+) -> DataFrame:
+    """From multiplexed reads to each library's four quality reports and cell-filtered matrix.
 
-    return concurrently(spark, quantify, report_rejected)[0]
+    Writes what ``quantify_reads`` writes with ``reports``, and returns the metrics as read from those files.
+    """
+    out = output_dir(spark, out_dir, "write_qc_reports")
+    quantify_reads(spark, data_dir, out, protocol=protocol, reports=True)
+    return read_reports(spark, f"{out}/reports")
 
 
 def quantify_fastq(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    mode: str = "Uniform",
+    mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
 ) -> DataFrame:
     """The fastq module: from delivered files to molecules per library, cell and gene, with no sample sheet.
 
     Writes what ``pair_reads`` and ``quantify_module`` write.
     """
-    check_modes([mode])
-    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_fastq")
+    modes, inputs, out = _checked(mode), Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_fastq")
     lines = inputs.table("fastq_lines")
-    reads, targets = concurrently(spark, lambda: _delivered_reads(lines, out, protocol), inputs.targets)
-    return quantify_module(reads, targets, out, mode, protocol)
+    reads, targets = concurrently(spark, lambda: delivered_reads(lines, out, protocol), inputs.targets)
+    return quantify_module(reads, targets, out, modes, protocol)
 
 
 def complete_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    mode: str = "Uniform",
+    mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
 ) -> DataFrame:
     """The complete module: from base calls and spreadsheets to molecules per library, cell and gene.
 
-    ``demux_module`` and ``quantify_module`` each commit a folder to a ledger in ``out_dir``. Started again
-    with the same ``out_dir``, the job reuses the stages that had finished; with another ``mode`` or
-    ``protocol`` it counts the stored reads anew.
+    ``demux_module`` and ``quantify_module`` each commit a folder to a ledger in ``out_dir``. Started again with
+    the same ``out_dir``, the job reuses a finished stage if the files of its input tables and its settings are
+    unchanged, and otherwise does it anew. So a restart always gives what a fresh run would.
     """
-    check_modes([mode])
-    inputs, ledger = Inputs(spark, data_dir), Ledger(spark, output_dir(spark, out_dir, "complete_run"))
-    runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
-    label = _quantify_label(mode, protocol)
-    if ledger.find(label) is None:
-        demultiplexed, targets = concurrently(spark, lambda: _demux_stage(ledger, inputs, runs), inputs.targets)
-        reads = _library_reads(demultiplexed, protocol)
-        ledger.commit(label, lambda stage: quantify_module(reads, targets, stage.path, mode, protocol))
-    return load_counts(spark, ledger.find(label).path)
+    modes, inputs = _checked(mode), Inputs(spark, data_dir)
+    ledger = Ledger(spark, output_dir(spark, out_dir, "complete_run"))
+
+    def demux(stage: Commit) -> None:
+        runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
+        demux_module(inputs.table("basecall_files"), runs, inputs.table("sample_manifest"), stage.path)
+
+    demuxed = ledger.commit_once(_label("demux", inputs.fingerprint(*_SHEET_TABLES, "basecall_files")), demux)
+
+    def quantify(stage: Commit) -> None:
+        reads = library_reads(load_demultiplexed(spark, demuxed.path), protocol)
+        quantify_module(reads, inputs.targets(), stage.path, modes, protocol)
+
+    label = _label(f"quantify-{'-'.join(modes)}", demuxed.label, inputs.fingerprint(*_TARGET_TABLES), protocol)
+    return load_counts(spark, ledger.commit_once(label, quantify).path, modes)
 
 
 def launch_runs(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    mode: str = "Uniform",
+    mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
 ) -> DataFrame:
-    """The single entry point: run for every run the module that ``dispatch_runs`` grants it.
+    """The single entry point: run for every run the module that ``dispatch_runs`` grants it, on all its data.
+
+    Multiplexed reads are demultiplexed for every granted run, and base calls for 'complete' and 'demux' runs.
+    For 'complete' and 'fastq' runs these reads and any delivered files are then counted together. Stages are
+    reused as in ``complete_run``.
 
-    Base calls are demultiplexed for 'complete' and 'demux' runs. The reads of 'complete' runs and the
-    delivered files of 'fastq' runs are then counted together. Stages are reused as in ``complete_run``.
-    Returns each run's decision with the libraries, barcodes and molecules that came of it.
+    Returns each run's libraries, barcodes and molecules. Its ``status`` is 'ok' only if nothing was left out.
+    Otherwise it is the reason of ``dispatch_runs``, or 'rejected_sheet' (see ``sheet_status``), or 'unused_input'
+    for data that the run's module cannot take. ``unused_inputs`` names the tables whose rows were not processed.
     """
-    check_modes([mode])
-    inputs = Inputs(spark, data_dir, optional=RUN_TABLES)
+    modes, inputs = _checked(mode), Inputs(spark, data_dir, optional=RUN_TABLES)
     ledger = Ledger(spark, output_dir(spark, out_dir, "launch_runs"))
-    decisions = checkpoint(dispatch_runs(spark, data_dir))
-
-    def granted(rows: DataFrame, condition: str) -> DataFrame:
-        return rows.join(broadcast_if_small(decisions.where(condition).select("run_id")), "run_id", "left_semi")
+    demux_label = _label("demux", inputs.fingerprint(*_SHEET_TABLES, "basecall_files", "cluster_reads"))
+    counted_from = (demux_label, inputs.fingerprint(*_TARGET_TABLES, "fastq_lines"), protocol)
+    sheets = checkpoint(check_sheets(inputs.table("sample_manifest"), inputs.table("sequencing_runs")))
+    plan = checkpoint(_launch_plan(dispatch_runs(spark, data_dir), sheets, raw_inputs(inputs)))
+
+    def of_runs(rows: DataFrame, condition: str) -> DataFrame:
+        return rows.join(broadcast_if_small(plan.where(condition).select("run_id")), "run_id", "left_semi")
+
+    def demux(stage: Commit) -> None:
+        files, runs = inputs.table("basecall_files"), of_runs(inputs.table("sequencing_runs"), "do_demux")
+        accepted = of_runs(sheets.where("status = 'ok'"), "do_demux or do_quantify")
+        concurrently(
+            spark,
+            lambda: demux_module(files, runs, inputs.table("sample_manifest"), stage.path),
+            lambda: _sort_out(inputs.table("cluster_reads"), accepted, stage.path),
+        )
 
-    demultiplexed = _demux_stage(ledger, inputs, granted(inputs.table("sequencing_runs"), "do_demux"))
+    demuxed = ledger.commit_once(demux_label, demux)
 
     def quantify(stage: Commit) -> None:
         lines = inputs.table("fastq_lines").withColumn("run_id", F.substring_index("file_path", "/", 1))
-        lines = granted(lines, "do_quantify and not do_demux")
-        delivered, targets = concurrently(spark, lambda: _delivered_reads(lines, stage.path, protocol), inputs.targets)
-        sequenced = _library_reads(granted(demultiplexed, "do_quantify"), protocol).select(*_READ)
-        quantify_module(sequenced.unionByName(delivered), targets, stage.path, mode, protocol)
+        lines = of_runs(lines, "do_quantify")
+        delivered, targets = concurrently(spark, lambda: delivered_reads(lines, stage.path, protocol), inputs.targets)
+        decoded = library_reads(load_demultiplexed(spark, demuxed.path), protocol)
+        sorted_out = library_reads(_load_sorted_out(spark, demuxed.path), protocol)
+        reads = reduce(DataFrame.union, (part.select(*_READ) for part in (decoded, sorted_out, delivered)))
+        quantify_module(of_runs(reads, "do_quantify"), targets, stage.path, modes, protocol)
 
     yields = (
-        load_counts(spark, ledger.commit_once(_quantify_label(mode, protocol), quantify).path)
+        load_counts(spark, ledger.commit_once(_label(f"quantify-{'-'.join(modes)}", *counted_from), quantify).path)
         .groupBy(*LIBRARY, "cb")
         .agg(F.round(F.sum("n_total")).cast("long").alias("n_molecules"))
         .groupBy("run_id")
@@ -141,66 +180,121 @@ def launch_runs(
             F.sum("n_molecules").alias("n_molecules"),
         )
     )
-    outcome = decisions.select("run_id", "run_module", "status", "do_demux", "do_quantify")
-    return outcome.join(yields, "run_id", "left").fillna(0)
+    return plan.join(yields, "run_id", "left").fillna(0)
 
 
 def quantify_module(
     reads: DataFrame,
     targets: Targets,
     out: str,
-    mode: str = "Uniform",
+    mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
+    reports: bool = True,
 ) -> DataFrame:
-    """Trim, correct barcodes, align, assign genes and count. ``mode`` says how multi-gene molecules count.
+    """Trim, correct barcodes, align, assign genes and count.
 
-    ``reads`` has one row per read with its library, ``bc_seq`` and ``cdna_seq``. Writes the table
-    ``counts``, each library's ``matrices``, and the reads left after each step as ``stage_counts``.
+    ``reads`` has one row per read with its library, ``bc_seq`` and ``cdna_seq``. Writes the table ``counts``, each
+    library's ``matrices``, the reads left after each step as ``stage_counts`` and, with ``reports``, what
+    ``publish_reports`` writes. Only the reports need the alignments of reads whose UMI is unusable.
     """
-    spark = reads.sparkSession
-    tagged = tag_reads(checkpoint(_distinct_reads(reads, protocol)), LIBRARY, targets, protocol)
+    spark, (first, *others) = reads.sparkSession, _checked(mode)
+    wanted = F.lit(reports) | (F.col("umi_status") == "ok")
+    tagged = tag_reads(checkpoint(_distinct_reads(reads, protocol)), LIBRARY, targets, protocol, align_only=wanted)
+    tagged = checkpoint(tagged.drop("cr", "insert_seq"))
 
     def publish_counts() -> None:
-        counts = count_matrix(tagged.where(has_usable_tags(protocol.barcodes)), [*LIBRARY, "cb"], [mode])
-        write_parquet(counts.withColumnRenamed(MULTI_GENE_MODES[mode], "n_total"), f"{out}/counts")
-        write_matrices(load_counts(spark, out), f"{out}/matrices", LIBRARY, "gene_id", {MATRIX_FILE: "n_total"})
-
-    concurrently(
-        spark,
-        publish_counts,
-        lambda: write_delimited(_stage_counts(tagged, protocol), f"{out}/stage_counts", order=LIBRARY),
-    )
-    return load_counts(spark, out)
+        counts = count_matrix(tagged.where(has_usable_tags(protocol.barcodes)), [*LIBRARY, "cb"], [first, *others])
+        write_parquet(counts.withColumnRenamed(MULTI_GENE_MODES[first], "n_total"), f"{out}/counts")
+        files = {MATRIX_FILE: "n_total"} | {f"matrix-{other}.mtx": MULTI_GENE_MODES[other] for other in others}
+        write_matrices(load_counts(spark, out, mode), f"{out}/matrices", LIBRARY, "gene_id", files)
 
+    def publish_figures() -> None:
+        write_delimited(_stage_counts(tagged, protocol), f"{out}/stage_counts", order=LIBRARY)
+        if reports:
+            publish_reports(tagged.where(F.col("umi_status").isNotNull()), out, protocol.barcodes)
 
-def load_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The counts that ``quantify_module`` wrote."""
-    return read_parquet(spark, f"{out}/counts", COUNTS_SCHEMA)
+    concurrently(spark, publish_counts, publish_figures)
+    return load_counts(spark, out, mode)
 
 
-def _quantify_label(mode: str, protocol: Protocol) -> str:
-    return f"quantify-{mode}-{zlib.crc32(repr(protocol).encode()):08x}"
+def load_counts(spark: SparkSession, out: str, mode: Modes = "Uniform") -> DataFrame:
+    """The counts that ``quantify_module`` wrote in that ``mode``."""
+    totals = ["n_total", *(MULTI_GENE_MODES[other] for other in _checked(mode)[1:])]
+    schema = "run_id string, sample_id string, cb string, gene_id string, n_unique bigint"
+    return read_parquet(spark, f"{out}/counts", ", ".join([schema, *(f"{total} double" for total in totals)]))
 
 
-def _demux_stage(ledger: Ledger, inputs: Inputs, runs: DataFrame) -> DataFrame:
-    files, manifest = inputs.table("basecall_files"), inputs.table("sample_manifest")
-    stage = ledger.commit_once("demux", lambda stage: demux_module(files, runs, manifest, stage.path))
-    return load_demultiplexed(inputs.spark, stage.path)
+def with_multiplexed_reads(
+    inputs: Inputs, out: str, protocol: Protocol, process: Callable[[DataFrame, Targets], DataFrame]
+) -> DataFrame:
+    """Let ``process`` have the ``library_reads`` of the runs with a valid sheet, and write the ``rejected_runs``."""
+    checked = check_sheets(inputs.table("sample_manifest"), inputs.table("sequencing_runs"))
+    sheets, targets = concurrently(inputs.spark, lambda: checkpoint(checked), inputs.targets)
+
+    def process_accepted() -> DataFrame:
+        demultiplexed = demultiplex(inputs.table("cluster_reads"), sheets.where("status = 'ok'"))
+        return process(library_reads(demultiplexed, protocol), targets)
+
+    def report_rejected() -> None:
+        write_delimited(sheets.where("status != 'ok'").select("run_id", "status"), f"{out}/rejected_runs")
+
+    return concurrently(inputs.spark, process_accepted, report_rejected)[0]
+
+
+def library_reads(demultiplexed: DataFrame, protocol: Protocol) -> DataFrame:
+    """The reads that belong to a sample, with their barcode read and their cDNA read."""
+    cdna = {"cdna_seq": F.col("r3"), "cdna_qual": F.col("r3_qual")}
+    return demultiplexed.where(has_sample()).withColumns(barcode_read(protocol.barcodes) | cdna)
+
+
+def delivered_reads(lines: DataFrame, out: str, protocol: Protocol) -> DataFrame:
+    """The same for delivered FASTQ lines, writing what ``pair_reads`` writes."""
+    return pair_reads(lines, out, protocol.barcodes).where(F.col("project_id") != UNDETERMINED)
+
+
+def _checked(mode: Modes) -> list[str]:
+    modes = [mode] if isinstance(mode, str) else list(mode)
+    check_modes(modes)
+    return modes
+
+
+def _label(stage: str, *depends_on: object) -> str:
+    return f"{stage}-{hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]}"
+
+
+def _launch_plan(decisions: DataFrame, sheets: DataFrame, inputs: DataFrame) -> DataFrame:
+    """The decisions of ``dispatch_runs``, with what each run's sheet and module leave of its ``raw_inputs``."""
+    is_used = F.expr("""case input
+        when 'basecall_files' then do_demux and sheet_status <=> 'ok'
+        when 'cluster_reads' then (do_demux or do_quantify) and sheet_status <=> 'ok'
+        else do_quantify end""")
+    status = F.expr("""case when status != 'ok' then status when sheet_status != 'ok' then 'rejected_sheet'
+        when size(unused_inputs) > 0 then 'unused_input' else 'ok' end""")
+    return (
+        decisions.join(sheets.select("run_id", F.col("status").alias("sheet_status")), "run_id", "left")
+        .join(inputs, "run_id", "left")
+        .groupBy("run_id", "run_module", "status", "sheet_status", "do_demux", "do_quantify")
+        .agg(F.sort_array(F.collect_set(F.when(~is_used, F.col("input")))).alias("unused_inputs"))
+        .withColumn("status", status)
+    )
 
 
-def _library_reads(demultiplexed: DataFrame, protocol: Protocol) -> DataFrame:
-    return demultiplexed.where(has_sample()).withColumns({**barcode_read(protocol.barcodes), "cdna_seq": F.col("r3")})
+def _sort_out(multiplexed: DataFrame, sheets: DataFrame, out: str) -> None:
+    """Store multiplexed reads by sample as ``cluster_reads``, with their ``cluster_lane_statistics``."""
+    write_parquet(demultiplex(multiplexed, sheets).distinct(), f"{out}/cluster_reads", SAMPLE)
+    statistics = lane_statistics(_load_sorted_out(multiplexed.sparkSession, out).withColumns(read_yield()))
+    write_delimited(statistics, f"{out}/cluster_lane_statistics", order=[*LANE, "project_id", "sample_id"])
 
 
-def _delivered_reads(lines: DataFrame, out: str, protocol: Protocol) -> DataFrame:
-    return pair_reads(lines, out, protocol.barcodes).where(F.col("project_id") != UNDETERMINED).select(*_READ)
+def _load_sorted_out(spark: SparkSession, out: str) -> DataFrame:
+    return read_parquet(spark, f"{out}/cluster_reads", _SORTED_OUT_SCHEMA, SAMPLE)
 
 
 def _distinct_reads(reads: DataFrame, protocol: Protocol) -> DataFrame:
     """Fold amplified copies into ``n_reads``. All of a library's reads lost in trimming become one null row."""
     survives = is_long_enough(F.col("insert_seq"), protocol.trimming)
     trimmed = extract_tags(trim(reads, "cdna_seq", rules=protocol.trimming), protocol.barcodes)
-    content = [F.when(survives, F.col(column)).alias(column) for column in ("cr", "ur", "insert_seq")]
+    content = [F.when(survives, F.col(column)).alias(column) for column in ("cr", "ur", "umi_status", "insert_seq")]
     return trimmed.groupBy(*LIBRARY, *content).agg(F.count("*").alias("n_reads"))
 
 
@@ -208,7 +302,7 @@ def _stage_counts(tagged: DataFrame, protocol: Protocol) -> DataFrame:
     """Each library's reads that are left after each stage."""
     stages = {
         "n_raw": F.lit(True),
-        "n_trimmed": F.col("insert_seq").isNotNull(),
+        "n_trimmed": F.col("umi_status").isNotNull(),
         "n_with_barcode": F.col("cb").isNotNull(),
         "n_with_umi": has_usable_tags(protocol.barcodes),
         "n_aligned": F.col("gene_ids").isNotNull(),

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.barcodes import has_usable_tags
-from cellmill.operators.cells import CELL, barcode_totals, threshold_cells
+from cellmill.operators.cells import CELL, barcode_totals, only_cells, rank_barcodes, threshold_cells
 from cellmill.operators.counting import count_unique
-from cellmill.operators.summaries import expected_yield, outcome_statistics, summarise_libraries
+from cellmill.operators.demux import LIBRARY
+from cellmill.operators.libraries import pack_library, unpack_library
+from cellmill.operators.summaries import expected_yield, outcome_statistics, report_metrics, summarise_libraries
 from cellmill.plans.counts import collapse_umis
 from cellmill.plans.inputs import Inputs
+from cellmill.protocol import BarcodeLayout
 from cellmill.sources.folders import write_delimited
-from cellmill.sources.reports import choose_reports, irregular_samples, parse_metrics
+from cellmill.sources.matrix import MATRIX_FILE, write_matrices
+from cellmill.sources.reports import choose_reports, irregular_samples, parse_metrics, write_reports
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
 
@@ -26,7 +30,7 @@ def feature_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def library_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each sample's key figures, from valid barcodes to median genes per cell, as CSV under ``summary``."""
-    reads = checkpoint(Inputs(spark, data_dir).assigned_reads().select(*CELL, "ur", "gene_ids"))
+    reads = checkpoint(Inputs(spark, data_dir).assigned_reads().selectExpr(*CELL, "ur", "gene_ids", "1 as n_reads"))
     counts = checkpoint(count_unique(reads.where(has_usable_tags()), CELL))
     summary = checkpoint(summarise_libraries(reads, counts, threshold_cells(barcode_totals(counts))))
     write_delimited(summary, f"{output_dir(spark, out_dir, 'library_summary')}/summary", ",", order=["sample_id"])
@@ -57,3 +61,23 @@ def collect_qc_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
         write_delimited(irregular_samples(reports), f"{out}/irregular_samples", order=["sample_id", "section"])
 
     return concurrently(spark, publish_metrics, report_irregular)[0]
+
+
+def publish_reports(tagged: DataFrame, out: str, layout: BarcodeLayout = BarcodeLayout()) -> None:
+    """Write each library's four quality ``reports``, and the unique counts of its cells as ``filtered`` matrices.
+
+    ``tagged`` are stored rows of ``tag_reads`` that each stand for ``n_reads`` trimmed reads.
+    """
+    reads = pack_library(tagged)
+    counts = checkpoint(count_unique(reads.where(has_usable_tags(layout)), CELL, copies="n_reads"))
+    barcodes = checkpoint(threshold_cells(barcode_totals(counts)))
+
+    def publish_metrics() -> None:
+        metrics = report_metrics(reads, summarise_libraries(reads, counts, barcodes, layout), rank_barcodes(barcodes))
+        write_reports(checkpoint(unpack_library(metrics)), f"{out}/reports")
+
+    def publish_cells() -> None:
+        cell_counts = checkpoint(unpack_library(only_cells(counts, barcodes)))
+        write_matrices(cell_counts, f"{out}/filtered", LIBRARY, "gene_id", {MATRIX_FILE: "n_molecules"})
+
+    concurrently(tagged.sparkSession, publish_metrics, publish_cells)

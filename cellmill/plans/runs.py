@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cellmill.operators.runs import check_sheets, dispatch, faulty_rows, index_collisions
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.folders import write_delimited
-from cellmill.sources.sheets import is_incomplete, standard_sheets, write_sample_sheets
-from cellmill.workspace import concurrently, output_dir
+from cellmill.sources.sheets import is_incomplete, read_manifest, standard_sheets, write_sample_sheets
+from cellmill.workspace import checkpoint, concurrently, output_dir
 
 # Which of these a lab has depends on the modules that it uses.
 RUN_TABLES = ("sample_manifest", "basecall_files", "cluster_reads", "fastq_lines")
@@ -21,15 +21,20 @@ def dispatch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A rejected run gets none and does not hold up the others. ``launch_runs`` acts on this decision.
     """
     inputs = Inputs(spark, data_dir, optional=RUN_TABLES)
+    return dispatch(inputs.table("sequencing_runs"), inputs.table("sample_manifest"), raw_inputs(inputs))
+
+
+def raw_inputs(inputs: Inputs) -> DataFrame:
+    """Each ``run_id`` with the name of every ``input`` table that holds raw data of it."""
     # A run's id may itself hold a slash, so every leading part of a path can name a run.
     folders = F.expr("transform(sequence(1, size(split(file_path, '/')) - 1), n -> substring_index(file_path, '/', n))")
     files = inputs.table("fastq_lines").select("file_path").distinct().where(F.col("file_path").contains("/"))
-    with_data = (
-        files.select(F.explode(folders).alias("run_id"))
-        .union(inputs.table("basecall_files").select("run_id"))
-        .union(inputs.table("cluster_reads").select("run_id"))
+    return (
+        files.select(F.explode(folders).alias("run_id"), F.lit("fastq_lines").alias("input"))
+        .union(inputs.table("basecall_files").select("run_id", F.lit("basecall_files")))
+        .union(inputs.table("cluster_reads").select("run_id", F.lit("cluster_reads")))
+        .distinct()
     )
-    return dispatch(inputs.table("sequencing_runs"), inputs.table("sample_manifest"), with_data)
 
 
 def validate_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,3 +66,16 @@ def convert_sample_sheets(spark: SparkSession, data_dir: str, out_dir: str | Non
         lambda: write_delimited(manifest.where(is_incomplete()), f"{out}/refused_runs"),
     )
     return sheets
+
+
+def load_spreadsheets(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The rows of a folder of sample spreadsheets, each with ``sheet_complete`` for its run.
+
+    Writes the runs that leave a required cell empty, with the rows to fill in, as ``incomplete_runs``.
+    """
+    rows = checkpoint(read_manifest(spark, folder).withColumnRenamed("row_no", "sheet_row"))
+    listed = F.array_join(F.sort_array(F.collect_list("sheet_row")).cast("array<string>"), ",")
+    incomplete = rows.where(is_incomplete()).groupBy("run_id").agg(listed.alias("incomplete_rows"))
+    write_delimited(incomplete, f"{out}/incomplete_runs", order=["run_id"])
+    is_complete = F.col("incomplete_rows").isNull()
+    return rows.join(incomplete, "run_id", "left").select(*rows.columns, is_complete.alias("sheet_complete"))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.functions.text import rest_from
-from cellmill.operators.joins import broadcast_if_small
+from cellmill.operators.columns import with_costly_columns
+from cellmill.operators.joins import LookupTable, broadcast_if_small
 
 TILE = ("run_id", "lane", "tile")
 SEGMENTS = ("r1", "i1", "r2", "r3")
@@ -24,8 +25,9 @@ FILTER_HEADER_BYTES = 12
 CYCLE_HEADER_BYTES = 4
 QUALITY_OFFSET = 33
 
-# Tiles are decoded in blocks of so many clusters, so that the size of a tile does not matter.
+# Tiles are decoded in blocks of so many clusters, so that no task holds more of a tile than one of its files.
 CLUSTERS_PER_BLOCK = 8192
+_TILES_PER_FILTER = 1000
 
 _CALL_COUNTS = ("n_a", "n_c", "n_g", "n_t", "n_n", "n_q30")
 
@@ -103,6 +105,18 @@ def unsound_tiles(files: DataFrame, runs: DataFrame) -> DataFrame:
     return tile_status(files, runs).where("not is_ready").select(*TILE, "n_files", "reason")
 
 
+def files_without_reads(files: DataFrame, reads: DataFrame) -> DataFrame:
+    """The files of the tiles that gave none of the decoded ``reads``; only those can be unsound.
+
+    They are found by name alone. Where they are few, the scan is told their numbers and skips the other files' bytes.
+    """
+    tiles = files.select(*TILE).distinct().join(reads.select(*TILE).distinct(), list(TILE), "left_anti")
+    barren = LookupTable(tiles, TILE)
+    if barren.n_rows <= _TILES_PER_FILTER:
+        files = files.where(F.col("tile").isin(list({row.tile for row in barren.table.collect()})))
+    return barren.join_to(files, "left_semi")
+
+
 def decode_clusters(files: DataFrame, runs: DataFrame, clusters_per_block: int = CLUSTERS_PER_BLOCK) -> DataFrame:
     """One read per passing cluster of a sound tile, with ``cluster_no`` and its four segments.
 
@@ -116,9 +130,11 @@ def decode_clusters(files: DataFrame, runs: DataFrame, clusters_per_block: int =
         "block_no", F.explode(F.expr(f"sequence(0, int((size - 1) div {clusters_per_block}))"))
     )
     calls = F.substring("file_bytes", _header_bytes() + block_no * clusters_per_block + 1, clusters_per_block)
+    # Were the slice cut within the aggregation, the row of every block would carry the whole file there.
     blocks = (
-        sliced.groupBy(*TILE, "n_cycles", "size", "block_no")
-        .agg(F.sort_array(F.collect_set(F.struct(cycle_no, calls.alias("calls")))).alias("cycles"))
+        with_costly_columns(sliced, calls=calls)
+        .groupBy(*TILE, "n_cycles", "size", "block_no")
+        .agg(F.sort_array(F.collect_set(F.struct(cycle_no, "calls"))).alias("cycles"))
         .where(F.size("cycles") == F.col("n_cycles") + 1)
         .select(*TILE, (block_no.cast("long") * clusters_per_block + 1).alias("first_cluster"), "cycles.calls")
     )

@@ -13,7 +13,7 @@ from cellmill.workspace import checkpoint
 
 def read_fasta(spark: SparkSession, path: str) -> DataFrame:
     """``parse_fasta`` over one plain or gzipped file."""
-    return parse_fasta(read_lines(spark, path))
+    return parse_fasta(read_lines(spark, path, keep_byte_order_mark=False))
 
 
 def parse_fasta(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.functions.text import rest_from, upper_ascii
+from cellmill.functions.text import UNPRINTABLE, rest_from, upper_ascii
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.joins import shuffle_width
 from cellmill.protocol import UNDETERMINED
@@ -23,7 +23,7 @@ _CELL_COMMENT = "CB:Z:"
 
 def read_fastq(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The valid records of plain or gzipped files."""
-    return valid_records(assemble_records(read_lines(spark, paths)))
+    return valid_records(assemble_records(read_lines(spark, paths, keep_byte_order_mark=False)))
 
 
 def label_files(df: DataFrame) -> DataFrame:
@@ -39,6 +39,13 @@ def label_files(df: DataFrame) -> DataFrame:
     return with_costly_columns(df, _labels=labels).withColumns(columns).where(F.col("segment") != "").drop("_labels")
 
 
+def delivered_records(lines: DataFrame) -> DataFrame:
+    """The labelled records of the read files among delivered lines. Index and log files are dropped at the scan."""
+    path = F.col("file_path")
+    is_read_file = path.endswith(".fastq.gz") & F.substring_index(path, "_", -2).startswith("R")
+    return label_files(assemble_records(lines.where(is_read_file)))
+
+
 def assemble_records(lines: DataFrame, file: str = "file_path") -> DataFrame:
     """Group each file's lines in fours, and give the ``reason`` where they make no valid record.
 
@@ -120,12 +127,14 @@ def count_written_fastq(spark: SparkSession, path: str, folders: Sequence[str])
     return with_real_names(_tally(bases.groupBy(*keys), "line_text"), folders)
 
 
-def write_cell_fastq(reads: DataFrame, path: str) -> None:
-    """Write ``seq`` and ``qual`` as gzipped FASTQ per sample, cell after cell, with ``cb`` in the comment."""
-    # An outside aligner's qualities are unchecked, and a line break among them would shift every later record.
-    printable = F.regexp_replace("qual", "[^!-~]", "!")
+def write_cell_fastq(reads: DataFrame, path: str, folders: Sequence[str] = ("sample_id",)) -> None:
+    """Write ``seq`` and ``qual`` as gzipped FASTQ by ``folders``, cell after cell, with ``cb`` in the comment.
+
+    A line break among the qualities would shift every later record, so unprintable ones are written as the lowest.
+    """
+    printable = F.regexp_replace("qual", UNPRINTABLE, "!")
     record = fastq_record(F.concat_ws(f" {_CELL_COMMENT}", "read_id", "cb"), "seq", printable)
-    write_text(reads, path, record, ["sample_id"], ["cb", "read_id"], compression="gzip")
+    write_text(reads, path, record, folders, ["cb", "read_id"], compression="gzip")
 
 
 def count_cell_fastq(spark: SparkSession, path: str) -> DataFrame:

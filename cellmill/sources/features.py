@@ -29,12 +29,12 @@ GTF_ATTRIBUTES = (
 
 def read_gff3(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``parse_gff3`` over plain or gzipped files; each file is a ``catalogue`` of its own."""
-    return parse_gff3(read_lines(spark, paths).withColumnRenamed("file_path", "catalogue"))
+    return parse_gff3(read_lines(spark, paths, keep_byte_order_mark=False).withColumnRenamed("file_path", "catalogue"))
 
 
 def read_gtf(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``parse_gtf`` over plain or gzipped files; each file is a ``catalogue`` of its own."""
-    return parse_gtf(read_lines(spark, paths).withColumnRenamed("file_path", "catalogue"))
+    return parse_gtf(read_lines(spark, paths, keep_byte_order_mark=False).withColumnRenamed("file_path", "catalogue"))
 
 
 def parse_gff3(lines: DataFrame) -> DataFrame:

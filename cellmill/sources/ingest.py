@@ -16,7 +16,8 @@ from cellmill.functions.text import rest_from
 from cellmill.sources.basecalls import read_run_folders
 from cellmill.sources.features import GTF_ATTRIBUTES, read_gtf
 from cellmill.sources.lines import read_lines
-from cellmill.sources.paths import qualified
+from cellmill.sources.paths import list_names, qualified
+from cellmill.sources.reports import read_report_lines
 from cellmill.sources.sam import read_sam
 from cellmill.sources.sheets import read_manifest
 from cellmill.sources.tables import SCHEMAS
@@ -32,31 +33,36 @@ def _annotation(spark: SparkSession, path: str) -> DataFrame:
     return rows.where("feature_type in ('gene', 'transcript', 'exon') and gene_id is not null")
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return read_lines(spark, path, keep_byte_order_mark=False)
+
+
 def _catalogue_lines(spark: SparkSession, path: str) -> DataFrame:
-    return read_lines(spark, path).withColumn("catalogue", F.regexp_extract("file_path", r"/([^/.]*)[^/]*\z", 1))
+    return _lines(spark, path).withColumn("catalogue", F.regexp_extract("file_path", r"/([^/.]*)[^/]*\z", 1))
 
 
 def _lines_below(spark: SparkSession, folder: str) -> DataFrame:
     prefix = f"{qualified(spark, folder)}/"
-    return read_lines(spark, folder).withColumn("file_path", rest_from(F.col("file_path"), len(prefix) + 1))
+    return _lines(spark, folder).withColumn("file_path", rest_from(F.col("file_path"), len(prefix) + 1))
 
 
-def _alignments(spark: SparkSession, path: str) -> DataFrame:
-    return read_sam(spark, path).fillna({"hit_no": 1, "batch_no": 1, "sample_id": "unknown"})
+def _report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    is_own = any(name.startswith("run_id=") for name in list_names(spark, folder))
+    return read_report_lines(spark, folder) if is_own else _lines_below(spark, folder)
 
 
 # Per table, the reader of its files and what it expects at the given path.
 IMPORTERS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]] = {
     "sequencing_runs": (_launch_parameters, "CSV with the table's columns as its header"),
     "sample_manifest": (read_manifest, "a folder of spreadsheets saved as RUN_ID.csv"),
-    "barcode_whitelist": (read_lines, "text with one barcode per line"),
-    "genome_fasta": (read_lines, "one FASTA file"),
+    "barcode_whitelist": (_lines, "text with one barcode per line"),
+    "genome_fasta": (_lines, "one FASTA file"),
     "gene_annotation": (_annotation, "one GTF file"),
     "basecall_files": (read_run_folders, "a run folder, or a folder of them"),
     "fastq_lines": (_lines_below, "a folder laid out as RUN/PROJECT/SAMPLE_S1_R1_001.fastq.gz"),
-    "sam_alignments": (_alignments, "SAM text with the tags RG, HI, nM, AS, CB and UR"),
+    "sam_alignments": (read_sam, "SAM text with the tags CB and UR, and with RG or one file per sample"),
     "catalogue_lines": (_catalogue_lines, "a folder of files named after their catalogue, such as mirbase.gff3"),
-    "qc_report_lines": (_lines_below, "a folder of report files"),
+    "qc_report_lines": (_report_lines, "a folder of report files, or the reports folder of a job"),
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.joins import broadcast_if_small, measure, replace_rows
-from cellmill.sources.paths import create_empty_file, list_names
+from cellmill.sources.paths import create_file, list_names
 from cellmill.sources.tables import empty_table
 from cellmill.workspace import checkpoint
 
@@ -53,7 +53,7 @@ class Ledger:
         write(commit)
         if len(self.commits) >= commit.number:
             raise RuntimeError(f"Another change was committed to {self.path} while {label!r} was being written.")
-        create_empty_file(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        create_file(self.spark, f"{self.path}/{_MARKERS}/{name}")
         self.commits.append(commit)
         return commit
 

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.ordering import close_gaps
 from cellmill.sources.folders import part_of_row, read_text, with_real_names
+from cellmill.sources.paths import qualified, read_start
 from cellmill.workspace import checkpoint
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], keep_byte_order_mark: bool = True) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of every line of plain or gzipped files.
 
     Folders are searched to any depth. Plain files are read in parallel splits, and a line's number
     does not depend on where they fall. A gzipped file cannot be split, so it is read by one task.
+
+    Spark drops a byte order mark at the start of a file, which suits a parser. To keep it costs a look at the
+    first bytes of every file.
     """
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return _numbered(lines.withColumns({"file_path": file_path, "line_text": F.col("value")}), ["file_path"])
+    numbered = _numbered(lines.withColumns({"file_path": file_path, "line_text": F.col("value")}), ["file_path"])
+    files = map(unquote, lines.inputFiles() if keep_byte_order_mark else [])
+    marked = [qualified(spark, path) for path in files if read_start(spark, path, len(BOM_UTF8)) == BOM_UTF8]
+    mark = F.when((F.col("line_no") == 1) & F.col("file_path").isin(marked), BOM_UTF8.decode()).otherwise("")
+    return numbered.withColumn("line_text", F.concat(mark, "line_text")) if marked else numbered
 
 
 def read_part_lines(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:

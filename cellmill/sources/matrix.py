@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from cellmill.functions.text import escape_separators, percent_decode
 from cellmill.operators.joins import LookupTable
-from cellmill.operators.ordering import running
+from cellmill.operators.ordering import number_rows
 from cellmill.sources.folders import write_text
 from cellmill.sources.lines import read_part_lines
 from cellmill.workspace import concurrently
@@ -101,10 +101,9 @@ def read_matrices(
 
 
 def _number_lists(counts: DataFrame, library: Sequence[str], listed: Mapping[str, str]) -> LookupTable:
-    """The ``place`` of each distinct ``label`` in each list. Barcodes are numbered in blocks by first bases."""
+    """The ``place`` of each distinct ``label`` in each list."""
     labels = counts.select(*library, _per_file(listed, "label")).distinct()
-    first_bases = F.substring("label", 1, 4)
-    numbered = running(labels, [*library, "file"], ["label"], sums={"place": F.lit(1)}, block_of=first_bases)
+    numbered = number_rows(labels, "place", ["label"], within=[*library, "file"])
     return LookupTable(numbered, [*library, "file", "label"])
 
 

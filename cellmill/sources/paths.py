@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,10 +22,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create a file that must not exist yet."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file that must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a plain or compressed file."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stored = file_system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(stream.readNBytes(n_bytes))
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.functions.text import decimal_or_null
+from cellmill.functions.text import decimal_or_null, from_folder_name
 from cellmill.operators.joins import lookup
+from cellmill.sources.folders import with_folder_names, write_text
+from cellmill.sources.lines import read_part_lines
 
 # A report's name is the sample's name and one of these endings.
 SECTION_ENDINGS = {
@@ -17,6 +19,36 @@ SECTION_ENDINGS = {
 }
 
 
+def write_reports(metrics: DataFrame, path: str) -> None:
+    """Write the stored rows of ``report_metrics`` as four files per library, in a folder per run."""
+    endings = F.create_map(*(F.lit(part) for pair in SECTION_ENDINGS.items() for part in pair))
+    named = metrics.withColumn("file", F.concat("sample_id", endings[F.col("section")]))
+    line = F.concat("metric", _separator(F.col("file")), F.coalesce("value", F.lit("")))
+    write_text(named, path, line, ["run_id", "file"], ["line_no"])
+
+
+def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_reports`` wrote as the table ``qc_report_lines``, with paths of the form RUN/FILE.
+
+    The names stay encoded as in their folders, since a sample's name may hold a slash.
+    """
+    lines = with_folder_names(read_part_lines(spark, path, ["run_id", "file"]), ["run_id", "file"])
+    return lines.select(F.concat_ws("/", "run_id", "file").alias("file_path"), "line_no", "line_text")
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The ``metric_value`` of each library, ``section`` and ``metric`` in the files of ``write_reports``."""
+    lines = read_report_lines(spark, path)
+    reports = lines.select("file_path").distinct().select("*", F.inline(F.array(describe_report(F.col("file_path")))))
+    return parse_metrics(lines, reports).select(
+        from_folder_name(F.substring_index("file_path", "/", 1)).alias("run_id"),
+        from_folder_name(F.col("sample_id")).alias("sample_id"),
+        "section",
+        "metric",
+        "metric_value",
+    )
+
+
 def describe_report(path: Column) -> Column:
     """The ``sample_id`` and ``section`` that a file's name stands for; null for other files."""
     name = F.substring_index(path, "/", -1)
@@ -38,8 +70,7 @@ def choose_reports(lines: DataFrame) -> DataFrame:
 def parse_metrics(lines: DataFrame, reports: DataFrame) -> DataFrame:
     """The last value of each metric in the chosen ``reports``; null where it is not a number."""
     text = F.col("line_text")
-    separator = F.when(F.col("file_path").endswith(".csv"), ",").otherwise("\t")
-    value = F.split_part(text, separator, F.lit(-1))
+    value = F.split_part(text, _separator(F.col("file_path")), F.lit(-1))
     metric = F.trim(F.left(text, F.length(text) - F.length(value) - 1))
     parsed = lines.select("file_path", "line_no", metric.alias("metric"), decimal_or_null(F.trim(value)).alias("value"))
     latest = (
@@ -59,3 +90,7 @@ def irregular_samples(reports: DataFrame) -> DataFrame:
     n_files = F.coalesce(F.try_element_at("n", "section"), F.lit(0))
     problem = F.when(n_files == 0, "missing").when(n_files > 1, "repeated")
     return expected.select("sample_id", "section", n_files.alias("n_files"), problem.alias("problem")).dropna()
+
+
+def _separator(file_name: Column) -> Column:
+    return F.when(file_name.endswith(".csv"), ",").otherwise("\t")

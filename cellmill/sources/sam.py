@@ -7,19 +7,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellmill.functions.text import escape_separators, matches, percent_decode
+from cellmill.functions.text import UNPRINTABLE, escape_separators, matches, percent_decode
 from cellmill.operators.columns import with_costly_columns
-from cellmill.operators.hits import is_hit
+from cellmill.operators.hits import SECONDARY_BIT, decode_records, is_hit
 from cellmill.operators.joins import lookup
 from cellmill.operators.ordering import close_gaps
 from cellmill.sources.folders import part_of_row, read_parquet, write_parquet, write_text
 from cellmill.sources.ledger import Commit, Ledger
 from cellmill.sources.tables import SCHEMAS
-from cellmill.workspace import concurrently
+from cellmill.workspace import checkpoint, concurrently
 
 # The optional SAM fields that carry a record's other columns.
 TAGS = {
@@ -32,39 +32,48 @@ TAGS = {
     "ur": "UR:Z",
 }
 
+_FIRST_GIVEN_ID = -(2**62)
 
-def write_sam(records: DataFrame, path: str) -> None:
-    """Write stored records as SAM text per sample, with those of a read together and null tags left out."""
-    header = F.concat(F.lit("@HD\tVN:1.6\tGO:query\n@RG\tID:"), escape_separators(F.col("sample_id")))
-    with_headers = records.unionByName(records.select("sample_id").distinct(), allowMissingColumns=True)
-    line = F.when(F.col("read_id").isNull(), header).otherwise(_sam_line())
-    write_text(with_headers, path, line, ["sample_id"], ["read_id", "hit_no"])
 
+def write_sam(records: DataFrame, path: str, contigs: DataFrame | None = None) -> None:
+    """Write stored records as SAM text per sample, with those of a read together and null tags left out.
 
-def read_sam(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Load SAM text as records, skipping header lines. Fields and tags that are absent become null.
-
-    A read whose name is not a number gets a 64-bit hash of its name as ``read_id``.
+    The header lists the contigs that the sample's records name. Their ``length`` comes from ``contigs``, or else
+    is the last position that a record reaches. Qualities that are not printable are left out.
     """
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    lines = text.where(~F.col("value").startswith("@") & (F.col("value") != ""))
-    fields = with_costly_columns(lines, field=F.split("value", "\t", 12))
-    tagged = fields.withColumn("tags", F.concat(F.lit("\t"), F.get("field", 11)))
+    reach = F.greatest(F.max("end_pos"), F.max("named.start_pos"), F.lit(1))
+    placed = decode_records(records.where("seqname is not null").withColumn("named", F.struct("seqname", "start_pos")))
+    used = placed.groupBy("sample_id", "named.seqname").agg(reach.alias("reach"))
+    if contigs is not None:
+        used = used.join(contigs, "seqname", "left").withColumn("reach", F.coalesce("length", "reach"))
 
-    def field(index: int, absent: str = "*") -> Column:
-        return F.nullif(F.get("field", index), F.lit(absent))
+    opening = F.concat(F.lit("@HD\tVN:1.6\tGO:query\n@RG\tID:"), escape_separators(F.col("sample_id")))
+    contig = F.concat(F.lit("@SQ\tSN:"), _contig_name(), F.lit("\tLN:"), "reach")
+    headers = records.select("sample_id", opening.alias("header")).distinct()
+    headers = headers.unionByName(used.select("sample_id", "seqname", contig.alias("header")), allowMissingColumns=True)
+    lines = records.unionByName(checkpoint(headers), allowMissingColumns=True)
+    write_text(lines, path, F.coalesce("header", _sam_line()), ["sample_id"], ["read_id", "hit_no", "seqname"])
 
-    columns = {
-        "read_id": F.coalesce(F.when(matches(field(0), "-?[0-9]+"), field(0).try_cast("long")), F.xxhash64(field(0))),
-        "sam_flag": field(1).try_cast("int"),
-        "seqname": percent_decode(field(2)),
-        "start_pos": field(3, absent="0").try_cast("long"),
-        "cigar": field(5),
-        "seq": field(9),
-        "qual": field(10),
-        **{column: _tag_value(tag) for column, tag in TAGS.items()},
+
+def read_sam(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Load SAM text, from ``write_sam`` or from any aligner, as records. Absent fields and tags become null.
+
+    Without a read group, the sample is the file's name up to '.sam'. Without a hit number, a read's records are
+    numbered in file order, the primary one first. ``NM`` stands in for ``nM``, and '-' is no barcode or UMI.
+
+    A read is a name within a sample. It keeps that name as its ``read_id`` if this is a number that no other
+    sample uses; other reads are numbered downwards from -2^62.
+    """
+    scanned = checkpoint(_scan_sam(spark, paths))
+    of_name = Window.partitionBy("name")
+    of_read = Window.partitionBy("name", "sample_id").orderBy(F.col("sam_flag") >= SECONDARY_BIT, "place")
+    number = F.when(matches(F.col("name"), "0|-?[1-9][0-9]*"), F.col("name").try_cast("long"))
+    is_own = (number > _FIRST_GIVEN_ID) & (F.min("sample_id").over(of_name) == F.max("sample_id").over(of_name))
+    keys = {
+        "read_id": F.when(is_own, number).otherwise(_FIRST_GIVEN_ID - F.first("place.record_no").over(of_read)),
+        "hit_no": F.coalesce("hit_no", F.row_number().over(of_read)),
     }
-    return tagged.select(*(columns[name].alias(name) for name in StructType.fromDDL(SCHEMAS["sam_alignments"]).names))
+    return scanned.repartition("name").withColumns(keys).select(*StructType.fromDDL(SCHEMAS["sam_alignments"]).names)
 
 
 def coordinate_order(is_placed: Column) -> list[Column]:
@@ -108,24 +117,61 @@ def load_sorted(spark: SparkSession, path: str) -> DataFrame:
     return close_gaps(records, "sort_no", ["sample_id"], ["_part"]).drop("_part", "_commit")
 
 
+def _scan_sam(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """What each line tells by itself, with the read's ``name`` and the line's ``place`` among all files."""
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    record_no = F.monotonically_increasing_id().alias("record_no")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", record_no)
+    lines = text.select("value", "_metadata.file_name", place.alias("place"))
+    lines = lines.where(~F.col("value").startswith("@") & (F.col("value") != ""))
+    fields = with_costly_columns(lines, field=F.split("value", "\t", 12))
+    tags = {column: _tag_value(tag) for column, tag in TAGS.items()}
+    file_name = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+
+    def field(index: int, absent: str = "*") -> Column:
+        return F.nullif(F.get("field", index), F.lit(absent))
+
+    columns = tags | {
+        "name": F.coalesce(field(0), F.concat(F.lit("\t"), F.col("place.record_no").cast("string"))),
+        "sample_id": F.coalesce(tags["sample_id"], F.regexp_replace(file_name, r"\.sam(\.[a-z0-9]+)?\z", "")),
+        "batch_no": F.coalesce(tags["batch_no"], F.lit(1)),
+        "sam_flag": field(1).try_cast("int"),
+        "seqname": percent_decode(field(2)),
+        "start_pos": field(3, absent="0").try_cast("long"),
+        "cigar": field(5),
+        "nm": F.coalesce(tags["nm"], _tag_value("NM:i")),
+        "seq": field(9),
+        "qual": field(10),
+        "cb": _tag_value(TAGS["cb"], absent="-"),
+        "ur": _tag_value(TAGS["ur"], absent="-"),
+    }
+    tagged = fields.withColumn("tags", F.concat(F.lit("\t"), F.get("field", 11)))
+    return tagged.select("place", *(column.alias(name) for name, column in columns.items()))
+
+
+def _contig_name() -> Column:
+    return F.replace(escape_separators(F.col("seqname")), F.lit("*"), F.lit("%2A"))
+
+
 def _sam_line() -> Column:
     def or_absent(value: Column, absent: str = "*") -> Column:
         return F.coalesce(value.cast("string"), F.lit(absent))
 
-    seqname = F.replace(escape_separators(F.col("seqname")), F.lit("*"), F.lit("%2A"))
-    qualities = F.when(matches(F.col("qual"), "[!-~]*"), F.col("qual"))
+    qualities = F.when(~F.col("qual").rlike(UNPRINTABLE), F.col("qual"))
     tags = [
         F.concat(F.lit(f"{tag}:"), escape_separators(F.col(column)) if tag.endswith("Z") else F.col(column))
         for column, tag in TAGS.items()
     ]
-    place = [or_absent(seqname), or_absent(F.col("start_pos"), "0"), F.lit("255"), or_absent(F.col("cigar"))]
+    place = [or_absent(_contig_name()), or_absent(F.col("start_pos"), "0"), F.lit("255"), or_absent(F.col("cigar"))]
     no_mate = F.lit("*\t0\t0")
     return F.concat_ws(
         "\t", "read_id", "sam_flag", *place, no_mate, or_absent(F.col("seq")), or_absent(qualities), *tags
     )
 
 
-def _tag_value(tag: str) -> Column:
+def _tag_value(tag: str, absent: str | None = None) -> Column:
     tags, opening = F.col("tags"), f"\t{tag}:"
     text = F.when(tags.contains(opening), F.substring_index(F.substring_index(tags, opening, -1), "\t", 1))
+    if absent:
+        text = F.nullif(text, F.lit(absent))
     return percent_decode(text) if tag.endswith("Z") else text.try_cast("int")

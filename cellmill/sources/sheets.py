@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmill.functions.text import csv_field, strip_blanks
 from cellmill.sources.folders import write_text
+from cellmill.sources.tables import SCHEMAS
 
 REQUIRED_COLUMNS = ("project_id", "sample_id", "index_seq")
 
 SHEET_WIDTH = 10
 
+_EMPTY_NAME = "%"
+
 # The first field of each line above the data section of a standard sample sheet.
 SHEET_LABELS = (
     "[Header]",
@@ -48,19 +59,20 @@ SHEET_COLUMNS = {
 
 
 def read_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The ``sample_manifest`` table, from spreadsheets saved as ``RUN_ID.csv`` from one template.
+    """The ``sample_manifest`` table, from spreadsheets saved as UTF-8 under their ``spreadsheet_name``.
 
-    Everything is read as text, so ``0042`` keeps its zeros, and extra columns are ignored. A file
-    whose header differs from the others is an error rather than being read by position.
+    The required columns are found by name in each file, so their order and any others may differ from run to
+    run. Everything is read as text, so ``0042`` keeps its zeros. An empty cell is null, and so is every cell of a
+    column that a file lacks, which rejects that run alone.
     """
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    rows = spark.read.options(**options).csv(paths)
-    placed = rows.select(
-        F.regexp_replace(F.url_decode(F.col("_metadata.file_name")), r"\.csv\z", "").alias("run_id"),
-        F.monotonically_increasing_id().alias("row_no"),
-        *REQUIRED_COLUMNS,
-    )
-    return placed.withColumn("row_no", _row_in_sheet())
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(paths)
+    return files.select("path", "content").mapInArrow(_parse_spreadsheets, SCHEMAS["sample_manifest"])
+
+
+def spreadsheet_name(run_id: str) -> str:
+    """``RUN_ID.csv``, with percent escapes for what is unsafe in a file name or would hide the file."""
+    escaped = re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):02X}", quote(run_id, safe=" +"))
+    return f"{escaped or _EMPTY_NAME}.csv"
 
 
 def is_incomplete() -> Column:
@@ -104,6 +116,20 @@ def parse_whitelist(lines: DataFrame) -> DataFrame:
     return lines.select(strip_blanks(F.col("line_text")).alias("cb")).where(F.col("cb") != "")
 
 
+def _parse_spreadsheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"run_id": pa.string(), "row_no": pa.int64()} | dict.fromkeys(REQUIRED_COLUMNS, pa.string()))
+    csv.field_size_limit(sys.maxsize)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        name = file["path"].rpartition("/")[2].removesuffix(".csv")
+        run_id = "" if name == _EMPTY_NAME else unquote(name)
+        sheet = csv.DictReader(io.StringIO(file["content"].decode("utf-8-sig", errors="replace"), newline=""))
+        rows = [
+            {"run_id": run_id, "row_no": row_no} | {column: row.get(column) or None for column in REQUIRED_COLUMNS}
+            for row_no, row in enumerate(sheet, 1)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _row_in_sheet() -> Column:
     return F.row_number().over(Window.partitionBy("run_id").orderBy("row_no")).cast("long")
 

@@ -29,9 +29,9 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table. Columns beyond its schema are ignored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, stored_as: str | None = None) -> DataFrame:
+    """Read an input table, which may be ``stored_as`` another name. Columns beyond its schema are ignored."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{stored_as or name}.parquet")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -2,117 +2,107 @@
 
 A read's records may come in different batches, so a later hit can give a counted read a second gene,
 or an earlier record other tags. Each batch therefore withdraws what its reads had contributed and adds
-what they contribute now. The changes pass from reads to a cell's genes to barcodes, and at each level
-only the touched keys are read and written.
+what they contribute now. Reads, UMIs and genes are kept in Spark's keyed state, and the stored table grows
+by each batch's changes per barcode, so a batch touches only its own keys however long the stream has run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from cellmill.operators.barcodes import has_usable_tags
 from cellmill.operators.cells import CELL
 from cellmill.operators.genes import all_placements, gene_spans
 from cellmill.operators.intervals import overlap_join
-from cellmill.sources.ledger import Commit, KeyedTable, Ledger
+from cellmill.sources.folders import write_parquet
+from cellmill.sources.ledger import Commit, Ledger
 from cellmill.streaming.sink import start_into_ledger
-from cellmill.workspace import checkpoint, concurrently
+from cellmill.workspace import with_default_setting
 
-_GENE = (*CELL, "gene_id")
+_TOTALS = ("n_reads", "n_genes", "n_raw_umis")
+_UMI = (*CELL, "gene_id", "ur")
 
-# A read has exactly one gene if its lowest and its highest are the same, so the others are not kept.
-_READS_SCHEMA = """
-    read_id bigint, first struct<hit_no: int, sample_id: string, cb: string, ur: string>,
-    lowest_gene string, highest_gene string"""
-_GENES_SCHEMA = "sample_id string, cb string, gene_id string, umis array<struct<ur: string, n_reads: bigint>>"
-_BARCODES_SCHEMA = "sample_id string, cb string, n_reads bigint, n_genes bigint, n_raw_umis bigint"
+# So many consecutive read ids share one entry of the state and are revised together.
+_READS_PER_ENTRY = 1024
+# Spark refuses two stateful steps in a row in case a watermark drops rows between them. There is no watermark here.
+_LATE_ROW_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
 
 
 def track_cell_counts(
     records: DataFrame, annotation: DataFrame, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each barcode's single-gene reads, genes and raw UMIs current. All tables change in one commit."""
-    ledger = Ledger(records.sparkSession, store_dir)
-    reads_table = KeyedTable(ledger, "reads", _READS_SCHEMA, ["read_id"])
-    genes_table = KeyedTable(ledger, "genes", _GENES_SCHEMA, _GENE)
-    barcodes_table = _barcode_table(ledger)
-
-    def merge(commit: Commit, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        reads = checkpoint(_update_reads(checkpoint(batch), reads_table))
-
-        def pass_on() -> None:
-            genes = checkpoint(_update_genes(reads, genes_table))
-            concurrently(
-                spark,
-                lambda: genes_table.upsert(commit, genes.select(*_GENE, "umis")),
-                lambda: barcodes_table.upsert(commit, _update_barcodes(genes, barcodes_table)),
-            )
-
-        concurrently(spark, pass_on, lambda: reads_table.upsert(commit, reads.select("read_id", "now.*")))
-
-    sightings = overlap_join(all_placements(records), gene_spans(annotation), keep_unmatched=True).select(
-        "read_id",
-        F.struct("hit_no", *CELL, "ur").alias("first"),
-        F.col("gene_id").alias("lowest_gene"),
-        F.col("gene_id").alias("highest_gene"),
+    """Keep each barcode's single-gene reads, genes and raw UMIs current."""
+    # A read has exactly one gene if its lowest and its highest are the same, so the others are not kept.
+    sightings = overlap_join(all_placements(records), gene_spans(annotation), keep_unmatched=True).selectExpr(
+        f"read_id div {_READS_PER_ENTRY} as entry", "read_id", "hit_no", *_UMI, "gene_id as highest_gene"
+    )
+    schema = "sample_id string, cb string, gene_id string, ur string, change bigint"
+    changes = sightings.groupBy("entry").applyInPandasWithState(_revise, schema, "reads binary", "append", "NoTimeout")
+
+    # Each change is summed for its UMI and for its gene, and each of these for all time and for this batch.
+    sums = (
+        changes.where(has_usable_tags())
+        .withColumn("ur", F.explode(F.array("ur", F.lit(None))))
+        .withColumn("batch", F.explode(F.array(F.current_timestamp(), F.lit(None))))
+        .groupBy(*_UMI, "batch")
+        .agg(F.sum("change").alias("n_reads"))
     )
-    return start_into_ledger(sightings, ledger, merge, interval)
+
+    def append(commit: Commit, batch: DataFrame) -> None:
+        write_parquet(_barcode_changes(batch), f"{commit.path}/barcodes")
+
+    with with_default_setting(records.sparkSession, _LATE_ROW_CHECK, "false"):
+        return start_into_ledger(sums, Ledger(records.sparkSession, store_dir), append, interval)
 
 
 def load_cell_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """The barcodes that have a usable single-gene read so far, with their totals."""
-    return _barcode_table(Ledger(spark, store_dir)).read().where(F.col("n_reads") > 0)
+    schema = "sample_id string, cb string, n_reads bigint, n_genes bigint, n_raw_umis bigint"
+    changes = Ledger(spark, store_dir).read("barcodes", schema)
+    return changes.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in _TOTALS)).where(F.col("n_reads") > 0)
 
 
-def _barcode_table(ledger: Ledger) -> KeyedTable:
-    return KeyedTable(ledger, "barcodes", _BARCODES_SCHEMA, CELL)
+def _revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold new sightings into the reads of one entry, and yield the contributions that end and begin by that."""
+    reads = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
+    for sightings in batches:
+        before = sightings[:0] if reads is None else reads
+        seen = pd.concat([before, sightings])
+        reads = _first_per_read(seen, "hit_no").assign(
+            gene_id=_first_per_read(seen, "gene_id")["gene_id"],
+            highest_gene=_first_per_read(seen, "highest_gene", ascending=False)["highest_gene"],
+        )
+        reads = reads.reset_index()
+        for version, change in ((before, -1), (reads, 1)):
+            counts = version["read_id"].isin(sightings["read_id"]) & (version["gene_id"] == version["highest_gene"])
+            yield version.loc[counts, list(_UMI)].assign(change=change)
+    state.update((pa.ipc.serialize_pandas(reads, preserve_index=False).to_pybytes(),))
 
 
-def _update_reads(sightings: DataFrame, table: KeyedTable) -> DataFrame:
-    """What was known ``before`` and is known ``now`` about the reads that the batch changes."""
+def _first_per_read(rows: pd.DataFrame, by: str, ascending: bool = True) -> pd.DataFrame:
+    return rows.sort_values(by, ascending=ascending).drop_duplicates("read_id").set_index("read_id")
 
-    def summary(of_rows: Column) -> Column:
-        folds = {"first": F.min, "lowest_gene": F.min, "highest_gene": F.max}
-        return F.struct(*(fold(F.when(of_rows, F.col(name))).alias(name) for name, fold in folds.items()))
 
-    stored = table.read(matching=sightings).withColumn("is_stored", F.lit(True))
-    reads = sightings.unionByName(stored, allowMissingColumns=True).groupBy("read_id")
-    states = reads.agg(summary(F.col("is_stored")).alias("before"), summary(F.lit(True)).alias("now"))
-    return states.where("before != now")
+def _barcode_changes(sums: DataFrame) -> DataFrame:
+    """How a batch changes the totals of each barcode: a gene or a UMI counts while it has a read."""
 
+    def total(value: Column, rows: Column) -> Column:
+        return F.sum(F.when(rows, value).otherwise(0))
 
-def _update_genes(reads: DataFrame, table: KeyedTable) -> DataFrame:
-    """The touched genes' reads per UMI, of which there are at most 4^8, and how their totals change."""
-    changes = (
-        reads.select(F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "now")).alias("change", "read"))
-        .where("read.lowest_gene = read.highest_gene")
-        .select("read.first.*", F.col("read.lowest_gene").alias("gene_id"), "change")
-        .where(has_usable_tags())
+    is_gene, is_all_time = F.col("ur").isNull(), F.col("batch").isNull()
+    keys = sums.groupBy(*_UMI).agg(
+        total(F.col("n_reads"), is_all_time).alias("now"), total(F.col("n_reads"), ~is_all_time).alias("change")
     )
-    stored = table.read(matching=changes).select(*_GENE, F.inline("umis"))
-    umis = (
-        changes.unionByName(stored, allowMissingColumns=True)
-        .fillna(0, ["n_reads", "change"])
-        .groupBy(*_GENE, "ur")
-        .agg(F.sum("n_reads").alias("before"), F.sum(F.col("n_reads") + F.col("change")).alias("n_reads"))
-    )
-    was_seen, is_seen = F.col("before") > 0, F.col("n_reads") > 0
-    return umis.groupBy(*_GENE).agg(
-        F.collect_list(F.when(is_seen, F.struct("ur", "n_reads"))).alias("umis"),
-        F.sum(F.col("n_reads") - F.col("before")).alias("n_reads"),
-        (F.max(is_seen.cast("long")) - F.max(was_seen.cast("long"))).alias("n_genes"),
-        (F.count_if(is_seen) - F.count_if(was_seen)).alias("n_raw_umis"),
-    )
-
-
-def _update_barcodes(genes: DataFrame, table: KeyedTable) -> DataFrame:
-    totals = ("n_reads", "n_genes", "n_raw_umis")
-    changes = genes.select(*CELL, *totals)
-    return (
-        changes.unionByName(table.read(matching=changes))
-        .groupBy(*CELL)
-        .agg(*(F.sum(name).alias(name) for name in totals))
+    appeared = F.expr("int(now > 0) - int(now - change > 0)")
+    return keys.groupBy(*CELL).agg(
+        total(F.col("change"), is_gene).alias("n_reads"),
+        total(appeared, is_gene).alias("n_genes"),
+        total(appeared, ~is_gene).alias("n_raw_umis"),
     )

@@ -5,42 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmill.operators.mates import GATHERED_SCHEMA, READ, gather_segments, join_mates
-from cellmill.sources.fastq import assemble_records, broken_records, label_files, valid_records
+from cellmill.operators.mates import GATHERED_SCHEMA, gather_segments, join_mates, merge_gathered
+from cellmill.sources.fastq import broken_records, delivered_records, valid_records
 from cellmill.sources.folders import write_parquet
-from cellmill.sources.ledger import Commit, KeyedTable, Ledger
+from cellmill.sources.ledger import Commit, Ledger
 from cellmill.streaming.sink import start_into_ledger
 from cellmill.workspace import checkpoint, concurrently
 
 
 def pair_mates_stream(lines: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Add the records of each batch of whole files to their reads, which wait in the store without limit.
+    """Store the records of each batch of whole files by read, where they wait for their mates without limit.
 
-    Only the reads that a batch touches are written again. Each commit also keeps its ``broken_records``.
+    A batch never reads what earlier ones stored; ``load_paired_reads`` puts the segments together. Each commit
+    also keeps its ``broken_records``.
     """
-    table = _segment_table(lines.sparkSession, store_dir)
 
-    def merge(commit: Commit, batch: DataFrame) -> None:
-        records = checkpoint(label_files(assemble_records(batch)))
-        valid = valid_records(records)
+    def append(commit: Commit, batch: DataFrame) -> None:
+        records = checkpoint(delivered_records(batch))
         concurrently(
             batch.sparkSession,
-            lambda: table.upsert(commit, gather_segments(valid, earlier=table.read(matching=valid))),
+            lambda: write_parquet(gather_segments(valid_records(records)), f"{commit.path}/segments"),
             lambda: write_parquet(broken_records(records), f"{commit.path}/broken_records"),
         )
 
-    return start_into_ledger(lines, table.ledger, merge, interval)
+    return start_into_ledger(lines, Ledger(lines.sparkSession, store_dir), append, interval)
 
 
 def load_paired_reads(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every read seen so far, with its ``missing_segments`` or, once it has none, its sequences."""
-    return join_mates(_segment_table(spark, store_dir).read())
+    return join_mates(merge_gathered(Ledger(spark, store_dir).read("segments", GATHERED_SCHEMA)))
 
 
 def load_broken_records(spark: SparkSession, store_dir: str) -> DataFrame:
     """The file, position and reason of every broken record seen so far."""
     return Ledger(spark, store_dir).read("broken_records", "file_path string, record_no bigint, reason string")
-
-
-def _segment_table(spark: SparkSession, store_dir: str) -> KeyedTable:
-    return KeyedTable(Ledger(spark, store_dir), "segments", GATHERED_SCHEMA, READ)

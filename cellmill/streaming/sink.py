@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmill.sources.ledger import Commit, Ledger
+from cellmill.workspace import with_default_setting
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_into_ledger(
@@ -20,6 +24,7 @@ def start_into_ledger(
 
     It polls at every ``interval``, such as '1 minute', or without one works off what has arrived and
     stops. Its checkpoint lies beside the commits, so starting again on the same ledger continues it.
+    No row is ever too late, so state only grows; it is kept in RocksDB unless the session names another store.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -32,4 +37,5 @@ def start_into_ledger(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{ledger.path}/_stream")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).foreachBatch(commit_batch).start()
+    with with_default_setting(stream.sparkSession, STATE_STORE_SETTING, ROCKSDB_STATE_STORE):
+        return writer.trigger(**trigger).foreachBatch(commit_batch).start()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on the machine of the session."""
@@ -55,6 +59,20 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_dir(spark).rstrip('/')}/cellmill/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def with_default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value while a stream is started, unless the session has one. The stream keeps it."""
+    with _SETTINGS_LOCK:
+        is_unset = spark.conf.get(name, None) is None
+        if is_unset:
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
