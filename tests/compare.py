@@ -34,8 +34,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
-    collected = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
-    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_nulls_first)
+
+
+def table_rows(table: pa.Table, *columns: str) -> list[tuple]:
+    """The same for a job's collected result."""
+    return sorted(zip(*(table[name].to_pylist() for name in columns or table.column_names)), key=_nulls_first)
 
 
 def text_lines(folder: Path) -> list[str]:
@@ -56,6 +60,10 @@ def delimited_rows(folder: Path, separator: str = "\t") -> list[dict[str, str]]:
     return found
 
 
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [index for index, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     records = zip(*(column.to_pylist() for column in table.columns))

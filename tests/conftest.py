@@ -50,9 +50,14 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """Realistic input tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples_root() -> str:
+    """The folder of realistic data folders. Without it, only the tests that build their own input run."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_root: str) -> str:
+    return f"{samples_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

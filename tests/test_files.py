@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellmill.cli import find_jobs, main
 from cellmill.functions.attributes import gff3_attribute, gff3_pairs, gff3_values, gtf_attribute, gtf_pairs
 from cellmill.operators.catalogues import ID_COLUMNS, refseq_rrna_genes, source_order, trna_genes
-from cellmill.plans.runs import dispatch_runs
+from cellmill.plans.runs import dispatch_runs, load_spreadsheets
 from cellmill.sources.basecalls import decode_clusters, read_run_folders
 from cellmill.sources.fasta import read_fasta
 from cellmill.sources.fastq import read_fastq, write_fastq
@@ -25,9 +25,10 @@ from cellmill.sources.ingest import IMPORTERS, import_table
 from cellmill.sources.lines import read_lines
 from cellmill.sources.matrix import MATRIX_FILE, read_matrices, write_matrices
 from cellmill.sources.sam import load_sorted, read_sam, store_sorted, write_sam
-from cellmill.sources.sheets import read_manifest, read_whitelist
+from cellmill.sources.sheets import read_manifest, read_whitelist, spreadsheet_name
 from cellmill.sources.tables import SCHEMAS, read_table
-from tests.compare import rows
+from tests.compare import rows, text_lines
+from tests.records import alignment_records
 
 ODD_NAMES = ["0042", "1e5", "", "~", 'a, "b"', "prøve/試料", "a=b%41+*", "tab\tand\nbreak", "_hidden", "..", "NULL"]
 
@@ -131,6 +132,71 @@ def test_spreadsheets_are_read_as_text_in_row_order(spark, tmp_path):
     ]
 
 
+def test_each_spreadsheet_has_its_own_columns_and_any_run_name(spark, tmp_path):
+    put(tmp_path / "A+B.csv", "\ufeffproject_id,sample_id,index_seq\r\np, s ,AC\r\n\r\n,,\r\n")
+    put(tmp_path / "100%.csv", 'sample_id,notes,who,index_seq,project_id\n"s\r\nt",n,w,GG,q\n')
+    put(tmp_path / "no index.csv", "project_id,sample_id\np,s\n")
+    odd_names = ["", ".hidden", "_x", "a/b:c*", "%41", "prøve"]
+    for run_id in odd_names:
+        put(tmp_path / spreadsheet_name(run_id), "project_id,sample_id,index_seq\np,s,TT")
+
+    loaded = load_spreadsheets(spark, str(tmp_path), str(tmp_path / "_out"))
+    assert rows(loaded.where("index_seq = 'TT' and sheet_complete"), "run_id") == sorted(zip(odd_names))
+    assert rows(loaded.where("not index_seq <=> 'TT'")) == [
+        ("100%", 1, "q", "s\r\nt", "GG", True),
+        ("A+B", 1, "p", " s ", "AC", False),
+        ("A+B", 2, None, None, None, False),
+        ("no index", 1, "p", "s", None, False),
+    ]
+    assert text_lines(tmp_path / "_out/incomplete_runs")[1:] == ["A+B\t2", "no index\t1"]
+
+
+@pytest.mark.parametrize("name", ["a+b c.txt", "marked.txt.gz"])
+def test_a_byte_order_mark_is_kept_unless_a_parser_reads_the_lines(spark, tmp_path, name):
+    put(tmp_path / name, "\ufefffirst\n\ufeffsecond\n")
+    put(tmp_path / "plain.txt", "plain\n")
+    assert rows(read_lines(spark, str(tmp_path)), "line_text") == [("plain",), ("\ufefffirst",), ("\ufeffsecond",)]
+    assert ("first",) in rows(read_lines(spark, str(tmp_path), keep_byte_order_mark=False), "line_text")
+
+
+def test_one_tile_of_four_million_clusters_is_decoded(spark):
+    """Every other cluster passes, and every call is a C of quality 16."""
+    n_clusters = 2**22
+    content = f"if(id = 0, repeat('01', {6 + n_clusters // 2}), repeat('A', {4 + n_clusters}))"
+    tile = ("'R' run_id", "1 lane", "1L tile")
+    files = spark.range(9).selectExpr(*tile, "int(id) cycle_no", f"binary({content}) file_bytes")
+    runs = spark.range(1).selectExpr("'R' run_id", *(f"2 {segment}_cycles" for segment in ("r1", "i1", "r2", "r3")))
+    decoded = decode_clusters(files, runs).groupBy("r3", "r3_qual").agg(F.count("*"), F.max("cluster_no"))
+    assert rows(decoded) == [("CC", "11", n_clusters // 2, n_clusters)]
+
+
+def test_sam_files_without_read_groups_or_hit_numbers_stay_apart(spark, tmp_path):
+    def sam(*records):
+        return "".join("{}\t{}\tc\t{}\t255\t2M\t*\t0\t0\tAC\tEE\t{}\r\n".format(*record) for record in records)
+
+    put(tmp_path / "liver+1.sam", sam(("r", 256, 1, "NM:i:1"), ("r", 0, 2, "NM:i:0\tCB:Z:AC"), ("7", 0, 3, "CB:Z:-")))
+    put(tmp_path / "lung.sam.gz", sam(("r", 0, 4, "nM:i:2\tNM:i:3"), ("7", 0, 5, "UR:Z:-"), ("r", 256, 6, "NH:i:2")))
+    records = read_sam(spark, str(tmp_path))
+    assert rows(records, "start_pos", "sample_id", "hit_no", "nm", "cb", "ur") == [
+        (1, "liver+1", 2, 1, None, None),
+        (2, "liver+1", 1, 0, "AC", None),
+        (3, "liver+1", 1, None, None, None),
+        (4, "lung", 1, 2, None, None),
+        (5, "lung", 1, None, None, None),
+        (6, "lung", 2, None, None, None),
+    ]
+    of_reads = records.groupBy("read_id").agg(F.sort_array(F.collect_list("start_pos")).alias("places"))
+    assert rows(of_reads, "places") == [([1, 2],), ([3],), ([4, 6],), ([5],)]
+
+
+def test_the_sam_header_lists_the_contigs_of_its_records(spark, tmp_path):
+    records = alignment_records(spark, [(1, 1, "y", None)])
+    write_sam(records, str(tmp_path / "reached"))
+    write_sam(records, str(tmp_path / "known"), spark.createDataFrame([("chr1", 9000)], ["seqname", "length"]))
+    headers = [text_lines(tmp_path / name / "sample_id=s")[2] for name in ("reached", "known")]
+    assert headers == ["@SQ\tSN:chr1\tLN:521", "@SQ\tSN:chr1\tLN:9000"]
+
+
 def test_the_whitelist_is_cleaned(spark, tmp_path):
     assert rows(read_whitelist(spark, put(tmp_path / "list.txt.gz", " AC\t\r\n\nAC\nac\n"))) == [("AC",), ("ac",)]
 

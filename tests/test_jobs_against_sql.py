@@ -23,6 +23,8 @@ from cellmill.plans import (
     features_sql,
     mapping,
     mapping_sql,
+    populations,
+    populations_sql,
     quantify,
     quantify_sql,
     reads,
@@ -31,6 +33,8 @@ from cellmill.plans import (
     reports_sql,
     runs,
     runs_sql,
+    small_rna,
+    small_rna_sql,
 )
 from tests.compare import assert_same_rows, run_sql
 
@@ -66,6 +70,13 @@ SQL_OF_JOB = {
     quantify.quantify_fastq: quantify_sql.QUANTIFY_FASTQ_SQL,
     quantify.complete_run: quantify_sql.COMPLETE_RUN_SQL,
     quantify.launch_runs: quantify_sql.LAUNCH_RUNS_SQL,
+    quantify.write_qc_reports: quantify_sql.WRITE_QC_REPORTS_SQL,
+    small_rna.quantify_small_rna: small_rna_sql.QUANTIFY_SMALL_RNA_SQL,
+    small_rna.small_rna_from_fastq: small_rna_sql.SMALL_RNA_FROM_FASTQ_SQL,
+    small_rna.small_rna_from_basecalls: small_rna_sql.SMALL_RNA_FROM_BASECALLS_SQL,
+    alignments.rna_region_metrics: alignments_sql.RNA_REGION_METRICS_SQL,
+    populations.find_marker_genes: populations_sql.FIND_MARKER_GENES_SQL,
+    annotation.export_transcript_models: annotation_sql.EXPORT_TRANSCRIPT_MODELS_SQL,
     alignments.read_sam_alignments: alignments_sql.READ_SAM_ALIGNMENTS_SQL,
     alignments.write_sorted_alignments: alignments_sql.WRITE_SORTED_ALIGNMENTS_SQL,
     alignments.filter_alignments: alignments_sql.FILTER_ALIGNMENTS_SQL,
@@ -123,6 +134,9 @@ SQL_OF_JOB = {
 # Between them, these jobs use every operator and every writer.
 WHOLE_WORKFLOWS = [
     quantify.launch_runs,
+    quantify.write_qc_reports,
+    small_rna.quantify_small_rna,
+    populations.find_marker_genes,
     mapping.align_and_tag_reads,
     demux.write_sample_fastq,
     alignments.split_reads_by_cell,

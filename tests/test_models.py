@@ -1,6 +1,5 @@
 """The cell models against NumPy, planted truth and held-out labels."""
 
-import os
 from math import factorial, prod
 
 import numpy as np
@@ -11,15 +10,16 @@ from pyspark.sql import functions as F
 
 from cellmill.models.ambient import PSEUDOCOUNT, rescue_cells
 from cellmill.models.cell_types import CellTypeModel, agreed_labels
-from cellmill.models.kmeans import assign_clusters, fit_clusters
+from cellmill.models.kmeans import fit_clusters
+from cellmill.models.markers import rank_sum_tests
 from cellmill.models.mixture import fit_mixture, with_cell_probability
 from cellmill.models.pca import fit_axes, project
 from cellmill.models.profiles import Profiles
 from cellmill.operators.cells import CELL, threshold_cells
-from cellmill.plans.cells import call_cells_against_ambient
+from cellmill.plans.cells import call_cells_against_ambient, deep_cells_against_ambient
 from cellmill.plans.cells_sql import CELLS_SQL
 from cellmill.plans.counts_sql import COUNT_UNIQUE_MATRIX_SQL
-from cellmill.plans.features import feature_communities
+from cellmill.plans.features import deep_feature_communities, feature_communities
 from cellmill.plans.populations import cell_principal_components, classify_cell_types, cluster_cells
 from tests.compare import delimited_rows, rows, run_sql
 
@@ -32,9 +32,9 @@ def counts_of(spark, matrix):
 
 
 @pytest.fixture(scope="module")
-def many_cells(run, spark):
+def many_cells(run, spark, samples_root):
     """Input with enough cells for statements about quality, and its dense profile matrix."""
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    data_dir = f"{samples_root}/sf0.1"
     for job in (cell_principal_components, cluster_cells, classify_cell_types):
         run.start(job, spark, data_dir)
     entries = run_sql(
@@ -124,15 +124,54 @@ def test_model_jobs_cope_with_border_cases(run, spark, request, data):
     assert (communities.to_pandas().groupby(["round_name", "community_id"])["group_id"].nunique() == 1).all()
 
 
+def test_deep_libraries_have_cells_to_rescue_and_chains_to_split(run, spark, sample_dir):
+    started = [run.start(job, spark, sample_dir) for job in (deep_cells_against_ambient, deep_feature_communities)]
+    calls, genes = (future.result().result.to_pandas() for future in started)
+    rescued_cells = calls[calls.called_by == "profile"]
+    assert len(rescued_cells) > 0 and (rescued_cells.q_value <= 0.01).all()
+    assert genes.community_size.max() < genes.groupby(["round_name", "group_id"]).size().max() / 2
+
+
 def test_few_distinct_profiles_give_few_components_and_clusters(spark):
     profiles = Profiles(counts_of(spark, np.array([[1, 1, 0], [3, 3, 0], [7, 7, 0], [0, 1, 4], [0, 2, 8]])))
-    assert rows(assign_clusters(profiles, fit_clusters(profiles)), "cb", "cluster_no") == [
+    assert rows(fit_clusters(profiles).cells, "cb", "cluster_no") == [
         (f"{cell:04}", number) for cell, number in enumerate([1, 1, 1, 2, 2])
     ]
     scores = rows(project(profiles, fit_axes(profiles)), "component", "pc_score")
     assert len(scores) == 50 and {component for component, score in scores if score} == {1}
 
 
+def test_models_of_300_000_genes_stay_sparse(spark):
+    """Each of 300 cells has 1,000 genes of its own, and as many molecules of the gene that marks its third."""
+    own = spark.range(300_000).selectExpr("'s'", "string(id % 300)", "concat('own', id)", "1L")
+    marks = spark.range(300).selectExpr("'s'", "string(id)", "concat('mark', id % 3)", "1000L")
+    profiles = Profiles(own.union(marks).toDF(*CELL, "gene_id", "n_molecules"))
+    np.testing.assert_allclose(fit_axes(profiles, 3).variances, [1 / 6 + 1 / 600, 1 / 6 + 1 / 600, 1 / 600], rtol=1e-3)
+    thirds = fit_clusters(profiles, 3, n_starts=8).cells.selectExpr("int(cb) % 3", "cluster_no").distinct()
+    assert sorted(number for _, number in rows(thirds)) == [1, 2, 3]
+
+
+def test_over_a_thousand_types_are_told_apart(spark):
+    counts = spark.range(1100).selectExpr("'s'", "string(id)", "string(id)", "9L").toDF(*CELL, "gene_id", "n_molecules")
+    model = CellTypeModel.fit(counts, counts.select(*CELL, F.col("cb").alias("cell_type")))
+    assert rows(model.predict(counts).groupBy(F.expr("cb = predicted_type")).count()) == [(True, 1100)]
+
+
+def test_rank_sums_worked_by_hand(spark):
+    """Gene g0 has the shares 1/2, 1/2 and 0 in type a, and 1/2 and 1/4 in type b: of six pairs a wins 2 and ties 2."""
+    counts = counts_of(spark, np.array([[1, 1], [3, 3], [0, 5], [2, 2], [1, 3], [9, 0]]))
+    given = [("s", f"{cell:04}", kind) for cell, kind in enumerate("aaabb")]
+    labels = spark.createDataFrame(given, [*CELL, "cell_type"])
+    assert rows(rank_sum_tests(counts, labels).where("gene_id = 'g0'")) == [
+        ("a", "g0", 2, 2, pytest.approx(1 / 3), 0.5, 0.0),
+        ("b", "g0", 2, 2, 0.375, 0.5, 0.0),
+    ]
+    unequal, equal = (labels.where(F.col("cb").isin(cells)) for cells in (["0002", "0003"], ["0001", "0003"]))
+    assert rows(rank_sum_tests(counts, unequal))[0] == ("a", "g0", 0, 1, 0.0, 0.0, -1.0)
+    assert {z_score for *_, z_score in rows(rank_sum_tests(counts, equal))} == {None}
+    assert rank_sum_tests(counts, labels.where("cell_type = 'a'")).isEmpty()
+
+
 def test_only_agreed_labels_count_and_a_stored_model_types_new_cells(spark, tmp_path):
     given = [("0000", "a"), ("0000", None), ("0000", "a"), ("0001", "b"), ("0002", "a"), ("0002", "b"), ("0003", None)]
     labels = agreed_labels(spark.createDataFrame([("s", *label) for label in given], [*CELL, "cell_type"]))
@@ -188,6 +227,13 @@ def test_small_cells_are_rescued_and_large_empty_droplets_are_not(spark, cell_si
     np.testing.assert_allclose(tested.q_value, np.minimum.accumulate(scaled[::-1])[::-1])
 
 
+def test_a_few_certain_cells_among_many_candidates_get_the_simulations_they_need(spark):
+    typical, odd = np.array([4, 3, 2, 1, 0]), (0, 0, 0, 0, 40)
+    result = rescued(spark, np.array([*[odd] * 2, *[4 * typical] * 1000, *[typical] * 1100, *[100 * typical] * 31]))
+    assert list(result.called_by[:1002]) == ["profile"] * 2 + [None] * 1000
+    assert result.p_value.min() < 1 / 50_000
+
+
 def test_simulated_p_values_match_enumerating_all_draws(spark):
     candidates = [(6, 0, 0), (3, 2, 1), (1, 2, 3)]
     result = rescued(spark, np.array([*candidates, *[(100, 0, 0)] * 31, *[(3, 1, 0), (2, 2, 1)] * 4]))

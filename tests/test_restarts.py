@@ -1,5 +1,7 @@
 """Stored results that grow over time and survive being stopped."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from cellmill.plans import basecalls, quantify
 from cellmill.plans.basecalls_sql import DEMUX_RUN_SQL
 from cellmill.plans.catalogues import merge_edits, precursor_edits, store_named_features
 from cellmill.plans.inputs import Inputs
-from cellmill.plans.quantify_sql import COMPLETE_RUN_SQL
+from cellmill.plans.quantify_sql import COMPLETE_RUN_SQL, LAUNCH_RUNS_SQL
 from cellmill.plans.topups import load_merged_counts, merge_delivery
 from cellmill.sources.features import parse_gff3
 from cellmill.sources.ledger import KeyedTable, Ledger
@@ -106,5 +108,23 @@ def test_a_restarted_complete_run_reuses_the_finished_stage(spark, awkward_dir,
     for _ in range(2):
         assert_same_rows(quantify.complete_run(spark, awkward_dir, str(tmp_path)).toArrow(), expected)
     quantify.complete_run(spark, awkward_dir, str(tmp_path), mode="EM")
-    stages = [commit.label.split("-")[:2] for commit in Ledger(spark, str(tmp_path)).commits]
+    stages = [commit.label.split("-")[:-1] for commit in Ledger(spark, str(tmp_path)).commits]
     assert stages == [["demux"], ["quantify", "Uniform"], ["quantify", "EM"]]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "table", "is_early"),
+    [
+        (quantify.complete_run, COMPLETE_RUN_SQL, "basecall_files", "lane = 1 or cycle_no != 7"),
+        (quantify.launch_runs, LAUNCH_RUNS_SQL, "sequencing_runs", "run_id != 'plain'"),
+    ],
+    ids=["late files", "a new run"],
+)
+def test_a_restart_after_more_input_equals_a_fresh_run(spark, awkward_dir, tmp_path, job, sql, table, is_early):
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{table}.*"))
+    results = []
+    for arriving in (is_early, f"not ({is_early})"):
+        Inputs(spark, awkward_dir).table(table).where(arriving).write.parquet(f"{data_dir}/{table}.parquet", "append")
+        results.append(job(spark, str(data_dir), str(tmp_path / "out")).toArrow())
+    assert results[0].num_rows < results[1].num_rows
+    assert_same_rows(results[1], run_sql(awkward_dir, sql))

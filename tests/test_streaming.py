@@ -6,14 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmill.plans.inputs import Inputs
+from cellmill.sources.ledger import Ledger
 from cellmill.sources.tables import SCHEMAS, watch_table
 from cellmill.streaming import cells, mates, reads, tiles
 from tests.awkward import START
 from tests.compare import rows
 from tests.records import alignment_records, two_genes
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @pytest.fixture
 def store(tmp_path):
@@ -96,7 +95,6 @@ def test_a_late_read_updates_its_own_utc_hour(spark_at_scale, arrive, store):
 def test_a_running_stream_stays_right_across_a_snapshot_of_its_table(spark, store, tmp_path):
     session, landing = spark.newSession(), tmp_path / "landing"
     session.conf.set("spark.sql.shuffle.partitions", "2")
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     arriving = session.createDataFrame([read(n, minutes=10 * n) for n in range(18)], SCHEMAS["cluster_reads"])
     arriving.write.option("maxRecordsPerFile", 1).parquet(str(landing))
 
@@ -104,6 +102,7 @@ def test_a_running_stream_stays_right_across_a_snapshot_of_its_table(spark, stor
     query = reads.track_hourly_yield(stream, store, interval="10 milliseconds")
     query.processAllAvailable()
     query.stop()
+    assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
     hours = reads.load_hourly_yield(spark, store)
     assert rows(hours, "n_reads") == [(6,)] * 3
     assert not any("/00000015." in path for path in hours.inputFiles())
@@ -131,3 +130,20 @@ def test_later_records_withdraw_and_change_counted_reads(spark, arrive, store):
         stream = arrive(spark, "sam_alignments", alignment_records(spark, hits))
         cells.track_cell_counts(stream, two_genes(spark), store).awaitTermination()
         assert rows(cells.load_cell_counts(spark, store), "n_reads", "n_genes", "n_raw_umis") == expected
+
+
+def test_the_work_of_a_batch_does_not_grow_with_what_is_stored(spark, arrive, store, monkeypatch):
+    def touched_by(read_ids):
+        umis = (f"{read_id // 128:07b}G".replace("0", "A").replace("1", "C") for read_id in read_ids)
+        hits = [(read_id, 1, "x", umi) for read_id, umi in zip(read_ids, umis)]
+        query = cells.track_cell_counts(arrive(spark, "sam_alignments", alignment_records(spark, hits)), genes, store)
+        query.awaitTermination()
+        (progress,) = (progress for progress in query.recentProgress if progress.numInputRows)
+        return [(state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]) for state in progress.stateOperators]
+
+    genes = two_genes(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "read", lambda *_: pytest.fail("a batch read the store"))
+        early, _, late = touched_by([1]), touched_by(range(2000, 16_000)), touched_by([2])
+    assert early == late
+    assert rows(cells.load_cell_counts(spark, store), "n_reads", "n_genes", "n_raw_umis") == [(14_002, 1, 111)]
