@@ -32,7 +32,7 @@ def brute_force(rows, items, width, occurs):
 
 
 def found(spark, rows, items, **options):
-    benchmark = spark.createDataFrame(items, "item_id bigint, text string").selectExpr("*", "0 as window", "0 as doc_id")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string").selectExpr("*", "0 window", "0 doc_id")
     return keyed(find_contamination(frame(spark, rows), benchmark, **options), "n_words", "hit_words", "item_ids")
 
 

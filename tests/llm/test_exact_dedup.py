@@ -31,6 +31,7 @@ def test_later_deliveries_append_only_their_new_texts(spark, tmp_path):
     assert sum(map(len, files)) == 41
     assert all(digests == sorted(digests) for digests in files)
 
-    plan = index.unseen(spark.createDataFrame([(b"",)], "digest binary"))._jdf.queryExecution().executedPlan().toString()
+    unseen = index.unseen(spark.createDataFrame([(b"",)], "digest binary"))
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1

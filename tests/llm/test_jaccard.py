@@ -16,7 +16,8 @@ def brute_force(rows, width=5, min_percent=80):
     sets = {}
     for doc_id, text in by_id(rows).items():
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets[doc_id] = frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+        n_shingles = max(len(words) - width + 1, bool(words))
+        sets[doc_id] = frozenset(tuple(words[at : at + width]) for at in range(n_shingles))
     first_with = {shingles: doc_id for doc_id, shingles in reversed(sets.items()) if shingles}
     labels, links = {doc_id: first_with.get(shingles, doc_id) for doc_id, shingles in sets.items()}, []
     for a, b in combinations(sorted(first_with.values()), 2):
@@ -41,7 +42,8 @@ def test_families_chains_and_ties(spark):
         texts += [edited(rng, original, rng.randint(0, 1 + n_words // 25)) for _ in range(20)]
     chain = [f"w{number}" for number in range(400)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 7)]
-    texts += ["a b c d e f g h", "a b c d e f g h i", "j k l m n o p", "j k l m n o p q", "Few Words", "few\twords", "few"]
+    texts += ["a b c d e f g h", "a b c d e f g h i", "j k l m n o p", "j k l m n o p q"]
+    texts += ["Few Words", "few\twords", "few"]
     rng.shuffle(texts)
     rows = with_odd_rows([*texts, "Élan vital", "élan vital", None, ""])
 
