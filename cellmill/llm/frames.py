@@ -52,8 +52,8 @@ class Groups:
 
     Each row gets one of 64 salts. The aggregation notes the salts that a key has in a bit mask, so the
     result of a hot key is repeated for all of them and that of a lone row is not repeated at all. Both
-    sides of the join are then plain shuffles, which adaptive execution can split further.
-    The rows are read twice, so they should be stored.
+    sides of the join are then plain shuffles, which adaptive execution can split further. The totals grow
+    with the corpus and are never broadcast. The rows are read twice, so they should be stored.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> None:
@@ -69,7 +69,7 @@ class Groups:
         """The rows, with the columns of their key's totals."""
         present = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
         repeated = totals.withColumn("_salt", F.explode(present)).drop("_salts")
-        return self._rows.join(repeated, [*self._key, "_salt"], how).drop("_salt")
+        return self._rows.join(repeated.hint("merge"), [*self._key, "_salt"], how).drop("_salt")
 
     def with_totals(self, **aggregates: Column) -> DataFrame:
         """All rows, with the aggregates of their group."""

@@ -68,11 +68,11 @@ def _cores(lines: DataFrame, originals: DataFrame, max_edits: int) -> DataFrame:
     """The stretches of the distinct lines outside which they may equal another line."""
     whole = lines.select(*_PLACE, F.lit(0).alias("context"), F.col("line").alias("core"))
     if max_edits > 1:
-        return settle(whole.join(originals, _PLACE, "left_semi"))
+        return settle(whole.join(originals.hint("merge"), _PLACE, "left_semi"))
 
     halves = originals.select(*_PLACE, F.explode("halves").alias("half"))
     suspects = settle(Groups(halves, ["half"], _PLACE).shared().select(*_PLACE))
-    cores = settle(whole.join(suspects, _PLACE, "left_semi"))
+    cores = settle(whole.join(suspects.hint("merge"), _PLACE, "left_semi"))
     cores = cores.withColumn("span", F.explode(F.array(F.length("core"), F.length("core") + 1)))
     # Each of the two steps, and the variants after them, make as many rows as the cube root of the length.
     for exponent in (2 / 3, 1 / 2):
@@ -121,7 +121,7 @@ def _follows(other: str) -> Column:
 
 def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
     per_document = removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-    marked = documents.join(per_document, "doc_id", "left").select(
+    marked = documents.join(per_document.hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
