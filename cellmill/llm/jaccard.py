@@ -55,9 +55,9 @@ class JaccardJoin:
         members = by_prefix.with_totals(group=F.min("member"), n_members=F.count("*"))
         self._members = settle(members.select("member", "group", "n_members"))
 
-        leaders = self._members.where("member = group").withColumnRenamed("member", "doc_id")
-        self._entries = settle(_shared_entries(signatures.join(leaders, "doc_id"), min_percent))
-        involved = self._members.join(self._entries.select("group").distinct(), "group").select("member")
+        leaders = self._members.where("member = group").withColumnRenamed("member", "doc_id").hint("merge")
+        self._entries = settle(_with_pivots(settle(_shared_entries(signatures.join(leaders, "doc_id"), min_percent))))
+        involved = self._members.join(self._entries.select("group").distinct(), "group").hint("merge")
         self._texts = settle(documents.withColumnRenamed("doc_id", "member").join(involved, "member", "left_semi"))
 
     def membership(self) -> DataFrame:
@@ -69,8 +69,7 @@ class JaccardJoin:
 
         A family of near copies has quadratically many. Use ``components`` if only the families matter.
         """
-        entries = settle(_with_pivots(self._entries.withColumn("label", F.col("group"))))
-        members = self._members.withColumn("label", F.col("group"))
+        entries, members = (rows.withColumn("label", F.col("group")) for rows in (self._entries, self._members))
         return self._verified(_expand(_group_pairs(entries, entries, F.col("a.group") <= F.col("b.group")), members))
 
     def components(self) -> DataFrame:
@@ -91,8 +90,7 @@ class JaccardJoin:
         return labelled.select("doc_id", "n_shingles", F.coalesce("label", "member").alias("component_id"))
 
     def _pivot_pairs(self) -> DataFrame:
-        entries = _with_pivots(self._entries).select(F.struct("group", "size", "reach").alias("own"), "pivot", "n_sets")
-        across = entries.where(_may_link("own", "pivot")).select("own.group", "pivot.group", "n_sets")
+        across = self._entries.where("reaches_pivot").select("group", "pivot", "n_sets")
         within = self._members.select("member", "group", "n_members")
         return within.union(across).toDF("a", "b", "n_sets").withColumn("hub", F.col("b"))
 
@@ -100,9 +98,14 @@ class JaccardJoin:
         """Candidates from different components. One of the two lies outside the component of their token's pivot."""
         members = self._members.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
         members = settle(members)
-        parts = members.groupBy("group", "label").agg(F.count("*").alias("n_members"))
-        entries = settle(_with_pivots(self._entries.drop("n_members").join(parts, "group")))
-        outsiders = entries.where(F.col("label") != F.col("pivot.label"))
+        parts = members.select("group", "label").distinct().hint("merge")
+        by_token = Groups(self._entries.join(parts, "group"), ["token"], ["group"])
+        tokens = by_token.totals(
+            is_mixed=F.min("label") < F.max("label"),
+            pivot_label=F.min(F.when(F.col("group") == F.col("pivot"), F.col("label"))),
+        )
+        entries = settle(by_token.join(tokens.where("is_mixed")))
+        outsiders = entries.where("label != pivot_label")
         return _expand(_group_pairs(outsiders, entries, F.col("a.label") != F.col("b.label")), members)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
@@ -111,10 +114,10 @@ class JaccardJoin:
         The pairs of a hub are cut into square blocks, and a text travels once to each block that needs it.
         """
         pairs = candidates.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = pairs.agg(F.max(F.struct("n_sets", "hub")).alias("met"))
-        side = parts_needed(F.col("met.n_sets"), _SETS_PER_BLOCK)
+        pairs = pairs.agg(*_largest_meeting())
+        side = parts_needed(F.col("n_sets"), _SETS_PER_BLOCK)
         cells = F.sort_array(F.array(F.pmod(F.xxhash64("a"), side), F.pmod(F.xxhash64("b"), side)))
-        ends = pairs.select(F.xxhash64("met.hub", side, cells).alias("block"), F.explode(F.array("a", "b")), "b")
+        ends = pairs.select(F.xxhash64("hub", side, cells).alias("block"), F.explode(F.array("a", "b")), "b")
         partners = F.collect_list(F.when(F.col("member") != F.col("b"), F.col("b")))
         requests = ends.toDF("block", "member", "b").groupBy("block", "member").agg(partners.alias("partners"))
 
@@ -192,38 +195,46 @@ def _with_pivots(entries: DataFrame) -> DataFrame:
 
     The pivot has the fewest rarer shingles for its size, which makes it the likeliest original of near copies.
     """
-    slack = (F.col("reach") / F.col("size")).alias("slack")
+    # Ties go by hash, so that the tokens of a family agree on their pivot.
+    merit = F.shiftleft(F.floor(2**20 * F.col("reach") / F.col("size")), 32) + F.hash("group")
     by_token = Groups(entries, ["token"], ["group"])
     tokens = by_token.totals(
-        pivot=F.max(F.struct(slack, *entries.drop("token", "n_members").columns)),
         n_sets=F.sum("n_members"),
+        pivot=F.max_by("group", merit),
+        of_pivot=F.struct(*(F.max_by(name, merit).alias(name) for name in ("size", "reach"))),
         best=F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")),
     )
-    described = by_token.join(tokens.where("n_sets > 1 AND best.size <= best.reach"))
-    return described.where("best.size <= reach AND size <= best.reach").drop("best")
+    own = F.struct("size", "reach")
+    hopeful = by_token.join(tokens.where("n_sets > 1 AND best.size <= best.reach")).where(_may_link(own, F.col("best")))
+    reaches_pivot = _may_link(own, F.col("of_pivot")).alias("reaches_pivot")
+    return hopeful.select("token", "group", "size", "reach", "n_sets", "pivot", reaches_pivot)
 
 
-def _may_link(a: str, b: str) -> Column:
-    return (F.col(f"{a}.size") <= F.col(f"{b}.reach")) & (F.col(f"{b}.size") <= F.col(f"{a}.reach"))
+def _may_link(a: Column, b: Column) -> Column:
+    return (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+
+
+def _largest_meeting() -> list[Column]:
+    """Aggregates the tokens at which a pair met to the most crowded one."""
+    return [F.max(F.struct("n_sets", "hub"))[name].alias(name) for name in ("n_sets", "hub")]
 
 
 def _group_pairs(probing: DataFrame, probed: DataFrame, wanted: Column) -> DataFrame:
     """The pairs of labelled groups that share a token and pass the filters. A crowded token is cut into slices."""
     entry, n_slices = F.struct("group", "label", "size", "reach"), parts_needed(F.col("n_sets"), _SETS_PER_BLOCK)
-    met = F.struct("n_sets", F.col("pivot.group").alias("hub"))
     every_slice, own_slice = F.explode(F.sequence(F.lit(0), n_slices - 1)), F.pmod(F.xxhash64(entry), n_slices)
-    left = probing.select("token", every_slice.alias("slice"), entry.alias("a"), met.alias("met"))
+    left = probing.select("token", every_slice.alias("slice"), entry.alias("a"), "n_sets", F.col("pivot").alias("hub"))
     right = probed.select("token", own_slice.alias("slice"), entry.alias("b"))
-    pairs = left.join(right, ["token", "slice"]).where(wanted & _may_link("a", "b"))
+    pairs = left.join(right, ["token", "slice"]).where(wanted & _may_link(F.col("a"), F.col("b")))
     ends = [F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in "ab" for name in ("group", "label")]
-    return pairs.groupBy(*ends).agg(F.max("met").alias("met"))
+    return pairs.groupBy(*ends).agg(*_largest_meeting())
 
 
 def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
     for end in "ab":
         key = [f"{end}_group", f"{end}_label"]
         pairs = pairs.join(members.select("group", "label", "member").toDF(*key, end), key)
-    return pairs.select("a", "b", "met.*")
+    return pairs.select("a", "b", "n_sets", "hub")
 
 
 def _overlaps(shard: pa.RecordBatch, width: int) -> Iterator[Columns]:
