@@ -27,11 +27,6 @@ def codes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(values, pc.unique(values)).to_numpy()
 
 
-def positions_by_code(numbered: np.ndarray) -> list[np.ndarray]:
-    """For each of the ``codes``, the positions at which it occurs."""
-    return np.split(np.argsort(numbered, kind="stable"), np.cumsum(np.bincount(numbered))[:-1])
-
-
 def lowest_ancestors(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each node, the lowest node from which it can be reached, itself included.
 

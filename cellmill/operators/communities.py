@@ -2,30 +2,34 @@
 
 A random walker steps from a gene to one of its shared reads and on to another gene of that read.
 Communities are the modules in which its path has the shortest description. The graph is held as
-memberships of modules in gene sets, from which all flows follow, so gene pairs are never listed.
+memberships of genes in gene sets, from which all flows follow, so gene pairs are never listed.
 
-Every gene starts as a module. Each pass is the same few joins and aggregations for groups of any size: modules
-weigh joining their neighbours, the best moves that do not contradict each other are made, and memberships are
-merged. The passes end when no move shortens a description.
+Every gene starts as a module. A pass is the same few joins and aggregations for groups of any size: nodes weigh
+moving to a neighbouring module, and the best moves that do not contradict each other are made. The nodes are by
+turns whole modules, which merge, and single genes, which correct the merges, until neither shortens the description.
 """
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.operators.feature_groups import FEATURE, shared_members
 from cellmill.operators.joins import LookupTable, lookup
-from cellmill.workspace import checkpoint, concurrently, store
+from cellmill.workspace import checkpoint, store
 
 _GROUP = ("round_name", "group_id")
 _MODULE = (*_GROUP, "module")
+_NODE = (*_MODULE, "node")
+_TARGET = (*_GROUP, "target")
 # A set's step is the flow from any of its genes to each of the others.
 _SET = ("set_id", "set_size", "step")
 
-# Flows are whole multiples of this, so their sums are exact in any order.
+# Flows are whole multiples of this, so their sums are exact in any order. Lengths are summed as decimals.
 _FLOW_UNIT = 2.0**-20
-_GAIN_DIGITS = 6
+_LENGTH = "decimal(28, 6)"
 
 
 def find_communities(gene_sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -34,98 +38,119 @@ def find_communities(gene_sets: DataFrame, groups: DataFrame) -> DataFrame:
     Every group is a network of its own, so a community never reaches beyond its group. The result does not
     depend on how the rows are partitioned.
     """
-    genes = checkpoint(groups.withColumn("module", F.col("gene_id")))
-    n_others = F.col("set_size") - 1
-    memberships = store(
-        lookup(shared_members(gene_sets), genes, FEATURE, "inner")
+    groups = checkpoint(groups)
+    division = _Division(
+        lookup(shared_members(gene_sets), groups, FEATURE, "inner")
         .withColumn("set_size", F.count("*").over(Window.partitionBy(*_GROUP, "set_id")))
-        .where(n_others > 0)
-        .withColumn("step", F.ceil(F.col("n_shared") / n_others / _FLOW_UNIT) * _FLOW_UNIT)
-        .select(*_MODULE, *_SET, F.lit(1).alias("n_inside"), (F.col("step") * n_others).alias("visits"))
+        .where(F.col("set_size") > 1)
+        .withColumn("step", F.ceil(F.expr("n_shared / (set_size - 1)") / _FLOW_UNIT) * _FLOW_UNIT)
+        .select(*_GROUP, "gene_id", F.col("gene_id").alias("module"), *_SET)
     )
-    while (moves := LookupTable(_compatible(_best_moves(memberships)), _MODULE)).n_rows:
-        genes, memberships = concurrently(
-            groups.sparkSession,
-            lambda: store(_moved(genes, moves)),
-            lambda: store(_merged(_moved(memberships, moves))),
-        )
-
+    for turn, node in enumerate(cycle(["module", "gene_id"])):
+        before = division
+        while better := division.improved(node):
+            division = better
+        if turn and division is before:
+            break
+
+    placed = groups.join(division.members.select(*FEATURE, "module").distinct(), list(FEATURE), "left")
+    genes = checkpoint(placed.withColumn("module", F.coalesce("module", "gene_id")))
     named = genes.groupBy(*_MODULE).agg(F.min("gene_id").alias("community_id"), F.count("*").alias("community_size"))
     return lookup(genes, named, _MODULE, "inner").select(*groups.columns, "community_id", "community_size")
 
 
-def _best_moves(memberships: DataFrame) -> DataFrame:
-    """For each module that can shorten the description by joining a neighbour: the best ``target`` and its ``merit``.
+class _Division:
+    """The genes' memberships with a ``module`` each, the flows of those modules, and the description's ``length``."""
+
+    def __init__(self, members: DataFrame) -> None:
+        self.members = store(members)
+        self._holdings = self.members.groupBy(*_MODULE, *_SET).agg(F.count("*").alias("n_held"))
+        self._modules = LookupTable(self._holdings.groupBy(*_MODULE).agg(_flows("n_held").alias("home")), _MODULE)
+        all_exits, costs = F.sum("home.exits"), F.sum(_cost(F.col("home.exits"), F.col("home.visits")).cast(_LENGTH))
+        networks = self._modules.table.groupBy(*_GROUP).agg(
+            all_exits.alias("all_exits"), (_x_log_x(all_exits).cast(_LENGTH) + costs).alias("length")
+        )
+        self._networks = LookupTable(networks, _GROUP, length=F.sum("length"), exits=F.sum("all_exits"))
+        self.length = self._networks.figures.length
+
+    def improved(self, node: str) -> _Division | None:
+        """The division after one pass in which the column ``node`` names what moves, if that is shorter."""
+        if not self._networks.figures.exits:
+            return None
+        members = self.members.withColumn("node", F.col(node))
+        moves = LookupTable(_compatible(store(self._best_moves(members))), _NODE)
+        if not moves.n_rows:
+            return None
+        moved = moves.join_to(members).withColumn("module", F.coalesce("target", "module"))
+        result = _Division(moved.select(*self.members.columns))
+        return result if result.length < self.length else None
+
+    def _best_moves(self, members: DataFrame) -> DataFrame:
+        """For each node that can shorten the description by moving: the best ``target`` and the move's ``merit``.
+
+        In each of its sets a node looks at the other module that holds most of the set, so a set costs one row
+        per node. It never joins a smaller module, which could draw in two families at once.
+        """
+        # Among equals the quietest module leads, since a busy one mostly belongs elsewhere.
+        in_order = Window.partitionBy(*_GROUP, "set_id").orderBy(F.desc("n_held"), "home.visits", "module")
+        whole_set = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        first, second = (F.nth_value(F.struct("module", "n_held", "home"), n).over(whole_set) for n in (1, 2))
+        other = F.when(F.row_number().over(in_order) == 1, second).otherwise(first)
+        holdings = self._modules.join_to(self._holdings, "inner").withColumn("other", other)
+        nodes = members.groupBy(*_NODE, "set_id").agg(F.count("*").alias("n_own"))
+        nodes = checkpoint(self._networks.join_to(nodes, "inner").join(holdings, [*_MODULE, "set_id"]))
+
+        totals = nodes.groupBy(*_NODE, "home", "all_exits").agg(
+            _flows("n_own").alias("own"), F.sum(F.expr("step * n_own * (n_held - n_own)")).alias("to_home")
+        )
+        neighbours = (
+            nodes.groupBy(*_NODE, F.col("other.module").alias("target"), F.col("other.home").alias("its"))
+            .agg(F.sum(F.expr("step * n_own * other.n_held")).alias("to_target"))
+            .join(totals, list(_NODE))
+            .where("its.size >= own.size")
+        )
+        lot = F.xxhash64(F.least("node", "target"), F.greatest("node", "target"))
+        move = F.struct(F.struct(_gain().cast(_LENGTH).alias("gain"), lot.alias("lot")).alias("merit"), "target")
+        best = neighbours.groupBy(*_NODE).agg(F.max(move).alias("move"))
+        return best.select(*_NODE, "move.*").where("merit.gain > 0")
 
-    In each of its sets a module looks at the other module that holds most of the set, so a set costs one row
-    per module. Flow through sets that a third module leads is left out until that one has merged.
-    """
-    exits = F.sum(F.expr("step * n_inside * (set_size - n_inside)"))
-    flows = F.struct(exits.alias("exits"), F.sum("visits").alias("visits"))
-    modules, networks = concurrently(
-        memberships.sparkSession,
-        lambda: LookupTable(memberships.groupBy(*_MODULE).agg(flows.alias("own")), _MODULE),
-        lambda: LookupTable(memberships.groupBy(*_GROUP).agg(exits.alias("all_exits")), _GROUP),
-    )
-    described = networks.join_to(modules.join_to(memberships.where("n_inside < set_size"), "inner"), "inner")
-
-    # Among equals the quietest module leads, since a busy one mostly belongs elsewhere.
-    in_order = Window.partitionBy(*_GROUP, "set_id").orderBy(F.desc("n_inside"), "own.visits", "module")
-    whole_set = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first, second = (F.nth_value(F.struct("module", "n_inside", "own"), n).over(whole_set) for n in (1, 2))
-    neighbours = (
-        described.withColumn("other", F.when(F.row_number().over(in_order) == 1, second).otherwise(first))
-        .groupBy(*_MODULE, "own", "all_exits", F.col("other.module").alias("target"), F.col("other.own").alias("its"))
-        .agg(F.sum(F.expr("step * n_inside * other.n_inside")).alias("flow"))
-    )
-    tie_break = F.xxhash64(F.least("module", "target"), F.greatest("module", "target"))
-    merit = F.struct(F.round(_gain(), _GAIN_DIGITS).alias("gain"), tie_break.alias("lot"), "target")
-    best = neighbours.groupBy(*_MODULE).agg(F.max(merit).alias("merit")).where("merit.gain > 0")
-    return store(best.withColumn("target", F.col("merit.target")))
+
+def _flows(n_genes: str) -> Column:
+    """Aggregates the genes that a node or module has in each set to its flows; its size is the most in any."""
+    return F.expr(f"""struct(
+        sum(step * {n_genes} * (set_size - {n_genes})) as exits,
+        sum(step * {n_genes} * (set_size - 1)) as visits,
+        max({n_genes}) as size)""")
 
 
 def _gain() -> Column:
-    """How much shorter the description gets. Flow between two modules leaves both of them while they are apart."""
+    """How much shorter a move makes the description. Flow between a node and a module leaves both while apart."""
+    own, home, its, all_exits = map(F.col, ("own", "home", "its", "all_exits"))
+    cut, joined = 2 * F.col("to_home"), 2 * F.col("to_target")
+    before = _x_log_x(all_exits) + _cost(home.exits, home.visits) + _cost(its.exits, its.visits)
+    left = _cost(home.exits - own.exits + cut, home.visits - own.visits)
+    grown = _cost(its.exits + own.exits - joined, its.visits + own.visits)
+    return before - _x_log_x(all_exits + cut - joined) - left - grown
+
 
-    def x_log_x(value: Column) -> Column:
-        return F.when(value > 0, value * F.log(value)).otherwise(0.0)
+def _cost(exits: Column, visits: Column) -> Column:
+    """A module's part of the map equation, up to terms that no move changes."""
+    return _x_log_x(exits + visits) - 2 * _x_log_x(exits)
 
-    def cost(exits: Column, visits: Column) -> Column:
-        return x_log_x(exits + visits) - 2 * x_log_x(exits)
 
-    own, its, all_exits, saved = F.col("own"), F.col("its"), F.col("all_exits"), 2 * F.col("flow")
-    apart = x_log_x(all_exits) + cost(own.exits, own.visits) + cost(its.exits, its.visits)
-    return apart - x_log_x(all_exits - saved) - cost(own.exits + its.exits - saved, own.visits + its.visits)
+def _x_log_x(value: Column) -> Column:
+    return F.coalesce(value * F.log(value), F.lit(0.0))
 
 
 def _compatible(moves: DataFrame) -> DataFrame:
-    """Moves in which no module both leaves and is joined.
+    """Moves in which no module both gives and takes.
 
-    A module takes the part that it has in its best move, so the best of all moves is always made. Of two modules
+    A module plays the part that it has in its best move, so the best of all moves is always made. Of two modules
     that choose each other, the one that more others want stays.
     """
-    to_target = [*_GROUP, "target"]
-    ranked = lookup(moves, moves.groupBy(*to_target).count(), to_target, "inner")
-    priority = F.struct("merit.gain", "merit.lot", "count", "target")
+    ranked = lookup(moves, moves.groupBy(*_TARGET).count(), _TARGET, "inner")
     parts = ranked.withColumn("party", F.explode(F.array("module", "target"))).groupBy(*_GROUP, "party")
-    staying = parts.agg(F.max(priority)["target"].alias("target")).where("party = target").drop("party")
-    hosts = LookupTable(staying, to_target)
-    leaving = moves.join(hosts.table.withColumnRenamed("target", "module"), list(_MODULE), "left_anti")
-    return hosts.join_to(leaving, "left_semi").drop("merit")
-
-
-def _moved(rows: DataFrame, moves: LookupTable) -> DataFrame:
-    return moves.join_to(rows).withColumn("module", F.coalesce("target", "module")).drop("target")
-
-
-def _merged(memberships: DataFrame) -> DataFrame:
-    """One row per module and set. The sets wholly inside a module lead nowhere and become a single row."""
-    totals = [F.sum(column).alias(column) for column in ("n_inside", "visits")]
-    leads_out = F.col("n_inside") < F.col("set_size")
-    return (
-        memberships.groupBy(*_MODULE, *_SET)
-        .agg(*totals)
-        .withColumns({column: F.when(leads_out, F.col(column)).otherwise(0) for column in (*_SET, "n_inside")})
-        .groupBy(*_MODULE, *_SET)
-        .agg(*totals)
-    )
+    taking = parts.agg(F.max(F.struct("merit", "count", "target"))["target"].alias("target")).where("party = target")
+    hosts = LookupTable(taking.drop("party"), _TARGET)
+    giving = moves.join(hosts.table.withColumnRenamed("target", "module"), list(_MODULE), "left_anti")
+    return hosts.join_to(giving, "left_semi").drop("merit")
