@@ -17,7 +17,7 @@ from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.genome import TILE_LENGTH, fetch_bases, genome_length, genome_tiles
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
-from cellmill.operators.joins import broadcast_if_small, lookup, measure
+from cellmill.operators.joins import broadcast_if_small, fits_broadcast, lookup, measure
 from cellmill.operators.trimming import is_long_enough
 from cellmill.protocol import AlignmentLimits, Protocol
 from cellmill.workspace import checkpoint, concurrently
@@ -26,6 +26,8 @@ HIT_COLUMNS = ("hi", "nh", "seqname", "start_pos", "end_pos", "strand", "nm", "s
 
 # Every position carries the bases that follow it, up to so many. Longer inserts fetch theirs afterwards.
 MAX_WINDOW = 150
+# The most rows that the filter of query seeds can have, however many inserts there are.
+_FILTER_WORDS = 2**21
 
 
 def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
@@ -64,6 +66,8 @@ def candidate_places(inserts: DataFrame, genome: DataFrame, gaps: list[range], l
     n_bytes = 2 * len(gaps) * 3 * sizes.n_bytes
     queries = _query_seeds(inserts, gaps).withColumn("size", length)
     seeded = _with_seeds(_windows(genome, min(sizes.longest, MAX_WINDOW)), "window", gaps)
+    if not fits_broadcast(inserts.sparkSession, n_bytes):
+        seeded = _possibly_wanted(seeded, queries)
 
     wanted = broadcast_if_small(queries.select("gap", "seed", "size").distinct(), n_bytes)
     places = seeded.join(wanted, ["gap", "seed"]).withColumn("window", F.substring("window", 1, F.col("size")))
@@ -177,6 +181,14 @@ def _windows(genome: DataFrame, window_length: int) -> DataFrame:
     )
 
 
+def _possibly_wanted(seeded: DataFrame, queries: DataFrame) -> DataFrame:
+    """Spares the shuffle most genome seeds that no query has, by a Bloom filter with three bits in one word."""
+    word_no = F.pmod(F.hash("gap", "seed"), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, seed))" for salt in (-1, -2, -3)))
+    words = queries.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    return seeded.join(F.broadcast(words), (word_no == words.word_no) & (words.word.bitwiseAND(bits) == bits), "semi")
+
+
 def _with_whole_windows(candidates: DataFrame, genome: DataFrame) -> DataFrame:
     """Extend ``window`` to the whole length of a long insert, wherever it has not ruled the insert out."""
     window = F.col("window")

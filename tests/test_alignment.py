@@ -68,6 +68,12 @@ def test_no_hit_is_missed_with_the_seeds_for_any_genome_size(
     assert {1, 2, 50} <= {nh for _, _, nh, *_ in expected_hits}
 
 
+def test_no_hit_is_missed_where_the_inserts_are_too_many_to_broadcast(spark, lab, genome, expected_hits, monkeypatch):
+    monkeypatch.setattr(alignment, "fits_broadcast", lambda *_: False)
+    reads = spark.createDataFrame([(insert,) for insert in lab.inserts], ["insert_seq"])
+    assert rows(alignment.accepted(alignment.align_inserts(reads, genome))) == expected_hits
+
+
 def test_an_abundant_repeat_is_thinned_out_without_changing_any_hit(spark, lab, genome, expected_hits):
     tandem = spark.range(1).selectExpr("0L", "'tandem'", "1L", "80000L", "repeat('ACGTTGCA', 10000)")
     with_repeat = checkpoint(genome.union(tandem))
