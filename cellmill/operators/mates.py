@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +13,24 @@ from cellmill.protocol import BarcodeLayout
 
 READ = (*SAMPLE, "read_name")
 
+_SLOTS = [f"{segment}_record" for segment in READ_SEGMENTS]
 _RECORD = "struct<file_path: string, record_no: bigint, seq: string, qual: string>"
-GATHERED_SCHEMA = ", ".join(
-    [*(f"{name} string" for name in READ), *(f"{name}_record {_RECORD}" for name in READ_SEGMENTS)]
-)
+GATHERED_SCHEMA = ", ".join([*(f"{name} string" for name in READ), *(f"{slot} {_RECORD}" for slot in _SLOTS)])
 
 
-def gather_segments(records: DataFrame) -> DataFrame:
+def gather_segments(records: DataFrame, key: Sequence[str] = READ) -> DataFrame:
     """One row per read with the first of its labelled FASTQ records in each segment.
 
     This is one aggregation instead of two joins, and repeated records collapse before the shuffle.
     """
     record = F.struct("file_path", "record_no", "seq", "qual")
     slots = {f"{segment}_record": F.when(F.col("segment") == segment, record) for segment in READ_SEGMENTS}
-    return merge_gathered(records.withColumns(slots))
+    return merge_gathered(records.withColumns(slots), key)
 
 
-def merge_gathered(instalments: DataFrame) -> DataFrame:
+def merge_gathered(instalments: DataFrame, key: Sequence[str] = READ) -> DataFrame:
     """What ``gather_segments`` would give for all the records behind several of its results."""
-    slots = [f"{segment}_record" for segment in READ_SEGMENTS]
-    return instalments.groupBy(*READ).agg(*(F.min(slot).alias(slot) for slot in slots))
+    return instalments.groupBy(*key).agg(*(F.min(slot).alias(slot) for slot in _SLOTS))
 
 
 def join_mates(gathered: DataFrame, layout: BarcodeLayout = BarcodeLayout()) -> DataFrame:
@@ -42,7 +42,8 @@ def join_mates(gathered: DataFrame, layout: BarcodeLayout = BarcodeLayout()) ->
         columns[bases] = F.when(is_whole, F.col(f"{segment}_record.seq"))
         columns[qualities] = F.when(is_whole, F.col(f"{segment}_record.qual"))
     joined = {**barcode_read(layout), "cdna_seq": F.col("r3"), "cdna_qual": F.col("r3_qual")}
-    return gathered.withColumns(columns).withColumns(joined).select(*READ, "missing_segments", *joined)
+    key = gathered.drop(*_SLOTS).columns
+    return gathered.withColumns(columns).withColumns(joined).select(*key, "missing_segments", *joined)
 
 
 def whole_reads(reads: DataFrame) -> DataFrame:

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.demux import SAMPLE
-from cellmill.operators.mates import gather_segments, join_mates, orphan_reads, whole_reads
+from cellmill.operators.mates import READ, gather_segments, join_mates, orphan_reads, whole_reads
 from cellmill.plans.inputs import Inputs
 from cellmill.protocol import BarcodeLayout
-from cellmill.sources.fastq import broken_records, delivered_records, label_files, valid_records, write_fastq
+from cellmill.sources.fastq import (
+    broken_records,
+    delivered_records,
+    label_files,
+    parse_records,
+    valid_records,
+    write_fastq,
+)
 from cellmill.sources.folders import write_parquet
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -41,14 +48,13 @@ def merge_fastq_mates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def pair_reads(lines: DataFrame, out: str, layout: BarcodeLayout = BarcodeLayout()) -> DataFrame:
     """The whole reads in delivered lines. The rest is written as ``broken_records`` and ``orphan_reads``."""
-    records = checkpoint(delivered_records(lines))
-
-    def pair() -> DataFrame:
-        reads = checkpoint(join_mates(gather_segments(valid_records(records)), layout))
-        write_parquet(orphan_reads(reads), f"{out}/orphan_reads")
-        return whole_reads(reads)
-
-    def quarantine() -> None:
-        write_parquet(broken_records(records), f"{out}/broken_records")
-
-    return concurrently(lines.sparkSession, pair, quarantine)[0]
+    # Each broken record passes through the pairing as a group of its own, so only its result has to be stored.
+    gathered = gather_segments(parse_records(delivered_records(lines)), [*READ, "broken"])
+    paired = checkpoint(join_mates(gathered, layout))
+    reads = paired.where("broken is null").drop("broken")
+    concurrently(
+        lines.sparkSession,
+        lambda: write_parquet(orphan_reads(reads), f"{out}/orphan_reads"),
+        lambda: write_parquet(paired.where("broken is not null").select("broken.*"), f"{out}/broken_records"),
+    )
+    return whole_reads(reads)

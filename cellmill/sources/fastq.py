@@ -18,6 +18,7 @@ from cellmill.sources.lines import read_lines
 _DELIVERED_FILE = r"([^/]++)/(?:([^/]++)/)?([^/]+)_S[0-9]+_(R[123])_[0-9]+\.fastq\.gz"
 
 _RECORD_LINES = ("header", "bases", "plus", "qualities")
+_BROKEN = ("file_path", "record_no", "reason", *_RECORD_LINES)
 _CELL_COMMENT = "CB:Z:"
 
 
@@ -46,14 +47,14 @@ def delivered_records(lines: DataFrame) -> DataFrame:
     return label_files(assemble_records(lines.where(is_read_file)))
 
 
-def assemble_records(lines: DataFrame, file: str = "file_path") -> DataFrame:
+def assemble_records(lines: DataFrame) -> DataFrame:
     """Group each file's lines in fours, and give the ``reason`` where they make no valid record.
 
     Only position decides, since a quality line may well start with ``@``. So a broken record leaves
     its neighbours alone, and a file of any size is spread over all tasks.
     """
     place = (F.col("line_no") - 1) % 4
-    records = lines.groupBy(file, (F.shiftright(F.col("line_no") - 1, 2) + 1).alias("record_no")).agg(
+    records = lines.groupBy("file_path", (F.shiftright(F.col("line_no") - 1, 2) + 1).alias("record_no")).agg(
         *(F.max(F.when(place == index, F.col("line_text"))).alias(name) for index, name in enumerate(_RECORD_LINES))
     )
     header, bases, plus, qualities = map(F.col, _RECORD_LINES)
@@ -68,19 +69,25 @@ def assemble_records(lines: DataFrame, file: str = "file_path") -> DataFrame:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The valid ones of ``assemble_records``, as ``read_name``, ``read_comment``, ``seq`` and ``qual``."""
+    return parse_records(records.where(F.col("reason").isNull())).drop("broken")
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """The same for all records. In those that are not valid, the struct ``broken`` holds their ``broken_records``."""
     header = F.col("header")
     parsed = {
         "read_name": rest_from(F.substring_index(header, " ", 1), 2),
         "read_comment": F.when(header.contains(" "), rest_from(header, F.instr(header, " ") + 1)),
         "seq": upper_ascii(F.col("bases")),
         "qual": F.col("qualities"),
+        "broken": F.when(F.col("reason").isNotNull(), F.struct(*_BROKEN)),
     }
-    return records.where(F.col("reason").isNull()).withColumns(parsed).drop("reason", *_RECORD_LINES)
+    return records.withColumns(parsed).drop("reason", *_RECORD_LINES)
 
 
 def broken_records(records: DataFrame) -> DataFrame:
-    """The other ones, with their file, position, reason and lines."""
-    return records.where(F.col("reason").isNotNull()).select("file_path", "record_no", "reason", *_RECORD_LINES)
+    """The records that are not valid, with their file, position, reason and lines."""
+    return records.where(F.col("reason").isNotNull()).select(*_BROKEN)
 
 
 def fastq_record(name: Column | str, bases: Column | str, qualities: Column | str) -> Column:
@@ -140,8 +147,9 @@ def write_cell_fastq(reads: DataFrame, path: str, folders: Sequence[str] = ("sam
 def count_cell_fastq(spark: SparkSession, path: str) -> DataFrame:
     """``n_records`` and ``n_bases`` per sample and cell of what ``write_cell_fastq`` wrote."""
     lines = read_text(spark, path, ["sample_id"]).withColumn("line_no", F.monotonically_increasing_id() + 1)
-    records = valid_records(assemble_records(lines, file="sample_id"))
-    cells = records.groupBy("sample_id", rest_from(F.col("read_comment"), len(_CELL_COMMENT) + 1).alias("cb"))
+    records = valid_records(assemble_records(lines.withColumnRenamed("sample_id", "file_path")))
+    barcode = rest_from(F.col("read_comment"), len(_CELL_COMMENT) + 1)
+    cells = records.groupBy(F.col("file_path").alias("sample_id"), barcode.alias("cb"))
     return with_real_names(_tally(cells, "seq"), ["sample_id"])
 
 

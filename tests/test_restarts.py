@@ -22,8 +22,8 @@ class Stop(Exception):
 
 
 def stop_after(function):
-    def stopping(*arguments):
-        function(*arguments)
+    def stopping(*arguments, **options):
+        function(*arguments, **options)
         raise Stop
 
     return stopping
@@ -100,7 +100,7 @@ def test_demultiplexing_resumes_after_a_stop_and_picks_up_late_files(spark, awkw
 
 def test_a_restarted_complete_run_reuses_the_finished_stage(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(quantify, "tag_reads", stop_after(lambda *_: None))
+        patch.setattr(quantify, "tag_reads", stop_after(lambda *_, **__: None))
         quantify.complete_run(spark, awkward_dir, str(tmp_path))
 
     monkeypatch.setattr(quantify, "demux_module", lambda *_: pytest.fail("demultiplexed twice"))
