@@ -3,6 +3,10 @@
 With the shingles of every set in one order, rare ones first, two similar sets must share a shingle among
 their first few, the *prefix*. Sets with the same prefix and size pass or fail every filter together, so they
 are joined as one *group* and only then expanded to their members (Bouros, Ge and Mamoulis 2012).
+
+Any order gives the same links, but only rare shingles keep the candidates few. A table of counters moves the very
+common shingles to the end. Of the others, those with the lowest hashes are counted exactly and lead the order by
+that count. There are half as many again as a prefix needs, so a text of its own has no shared shingle in its prefix.
 """
 
 from __future__ import annotations
@@ -21,9 +25,10 @@ from cellmill.llm.kernels import Columns, accumulate, map_shards, map_texts, tex
 from cellmill.llm.texts import Texts, mix, shingles
 from cellmill.operators.components import connected_components
 
-# A token is a shingle's hash below four bits that tell how common it is, so tokens sort rare ones first.
+# A token is a shingle's hash below four bits that tell how common its counter is.
 _HASH_BITS = 59
 _MAX_LEVEL = 15
+_COUNTED_PER_PREFIX = 1.5
 _SETS_PER_BLOCK = 256
 _SHARD_BYTES = 2**21
 
@@ -33,8 +38,8 @@ class JaccardJoin:
 
     A shingle is a run of ``width`` words, or all words of a shorter text, and is held as a 64-bit hash. Words
     are separated by ASCII white space, with A to Z in lower case. Documents with equal sets are represented by the
-    smallest of their ids, the ``member``. Rarity is counted over all documents in a table of ``n_counters``; a larger
-    one prunes better on a large corpus, and no size changes the result.
+    smallest of their ids, the ``member``. ``n_counters`` is the size of the table that finds the very common shingles
+    of all documents, and has no bearing on the result.
 
     Null, empty and blank texts have no shingles and link with nothing. Long texts are compared whole, and a
     similarity of exactly ``min_percent`` links. Rows without an id are left out, rows that share an id count once
@@ -48,15 +53,16 @@ class JaccardJoin:
         documents = identified_texts(docs)
         signatures = settle(_signatures(documents, width, min_percent, n_counters))
 
-        by_set = Groups(signatures.drop("prefix"), ["set_key"], ["doc_id"]).with_totals(member=F.min("doc_id"))
+        sizes = signatures.select("doc_id", "size", "n_leading", "set_key")
+        by_set = Groups(sizes, ["set_key"], ["doc_id"]).with_totals(member=F.min("doc_id"))
         member = F.when(F.col("size") > 0, F.col("member")).otherwise(F.col("doc_id"))
-        self._documents = settle(by_set.select("doc_id", "size", "prefix_key", member.alias("member")))
-        by_prefix = Groups(self._documents.where("doc_id = member AND size > 0"), ["prefix_key", "size"], ["member"])
-        members = by_prefix.with_totals(group=F.min("member"), n_members=F.count("*"))
-        self._members = settle(members.select("member", "group", "n_members"))
+        self._documents = settle(by_set.withColumn("member", member).drop("set_key"))
 
-        leaders = self._members.where("member = group").withColumnRenamed("member", "doc_id").hint("merge")
-        self._entries = settle(_with_pivots(settle(_shared_entries(signatures.join(leaders, "doc_id"), min_percent))))
+        prefixes = settle(_prefixes(signatures, self._documents.where("doc_id = member"), min_percent))
+        by_prefix = Groups(prefixes, ["size", "n_unique", "prefix"], ["member"])
+        groups = settle(by_prefix.totals(group=F.min("member"), n_members=F.count("*")))
+        self._members = settle(by_prefix.join(groups).select("member", "group", "n_members"))
+        self._entries = settle(_with_pivots(_entries(groups, min_percent)))
         involved = self._members.join(self._entries.select("group").distinct(), "group").hint("merge")
         self._texts = settle(documents.withColumnRenamed("doc_id", "member").join(involved, "member", "left_semi"))
 
@@ -148,46 +154,64 @@ def _frequency_levels(documents: DataFrame, width: int, n_counters: int) -> np.n
 
 
 def _signatures(documents: DataFrame, width: int, min_percent: int, n_counters: int) -> DataFrame:
-    """Each document's set size and prefix, and 128-bit digests of its set and of that prefix."""
+    """Each document's set size, a 128-bit digest of its set, and the ``leading`` tokens, which hold its prefix."""
     levels = documents.sparkSession.sparkContext.broadcast(_frequency_levels(documents, width, n_counters))
 
-    def digests(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        halves = np.column_stack([ragged.sums(values, bounds), ragged.sums(mix(values), bounds)])
-        return Texts(halves.tobytes(), 16 * np.arange(len(bounds))).to_arrow()
-
     def sign(chunk: pa.RecordBatch) -> Iterator[Columns]:
         hashes, bounds = _shingle_sets(chunk["text"], width)
         level = levels.value[(hashes % n_counters).view(np.int64)].astype(np.uint64)
         tokens, token_bounds, _ = ragged.distinct(level << _HASH_BITS | hashes >> (64 - _HASH_BITS), bounds)
         sizes = np.diff(bounds)
-        lengths = np.minimum(sizes * (100 - min_percent) // 100 + 1, np.diff(token_bounds))
-        prefixes, prefix_bounds = tokens[ragged.spread(token_bounds[:-1], lengths)], ragged.bounds_of(lengths)
+        n_counted = ragged.sums(tokens < _counted_below(min_percent), token_bounds)
+        n_leading = np.clip(sizes * (100 - min_percent) // 100 + 1, n_counted, np.diff(token_bounds))
+        leading = tokens[ragged.spread(token_bounds[:-1], n_leading)].view(np.int64)
+        digests = np.column_stack([ragged.sums(hashes, bounds), ragged.sums(mix(hashes), bounds)])
         yield {
             "doc_id": chunk["doc_id"],
             "size": sizes,
-            "set_key": digests(hashes, bounds),
-            "prefix_key": digests(prefixes, prefix_bounds),
-            "prefix": ragged.to_lists(prefix_bounds, prefixes.view(np.int64)),
+            "set_key": Texts(digests.tobytes(), 16 * np.arange(len(bounds))).to_arrow(),
+            "n_leading": n_leading,
+            "leading": ragged.to_lists(ragged.bounds_of(n_leading), leading),
         }
 
-    schema = "doc_id bigint, size bigint, set_key binary, prefix_key binary, prefix array<bigint>"
+    schema = "doc_id bigint, size bigint, set_key binary, n_leading bigint, leading array<bigint>"
     return map_texts(documents, sign, schema)
 
 
-def _shared_entries(groups: DataFrame, min_percent: int) -> DataFrame:
-    """One row per group and prefix token that another set may have in its prefix too.
+def _counted_below(min_percent: int) -> int:
+    return int(min(1.0, _COUNTED_PER_PREFIX * (100 - min_percent) / 100) * 2**_HASH_BITS)
+
+
+def _prefixes(signatures: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
+    """The members whose prefix is not all their own: ``n_unique`` tokens that no other set has, then ``prefix``."""
+    is_counted = F.col("token") < _counted_below(min_percent)
+    # No very common token is counted, and the others are spread out, so a window holds few rows.
+    n_documents = F.count("*").over(Window.partitionBy("token", F.when(~is_counted, F.col("doc_id"))))
+    rarest_first = F.sort_array(F.collect_list(F.struct(~is_counted, "n_documents", "token")))["token"]
+    shared = (
+        signatures.select("doc_id", F.explode("leading").alias("token"))
+        .withColumn("n_documents", n_documents)
+        .where(~is_counted | (F.col("n_documents") > 1))
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(rarest_first.alias("shared"))
+    )
+    n_unique = F.col("n_leading") - F.array_size("shared")
+    n_left = F.floor(F.col("size") * (100 - min_percent) / 100) + 1 - n_unique
+    hopeful = shared.join(members.hint("merge"), "doc_id").where(n_left > 0)
+    return hopeful.select("member", "size", n_unique.alias("n_unique"), F.slice("shared", 1, n_left).alias("prefix"))
+
+
+def _entries(groups: DataFrame, min_percent: int) -> DataFrame:
+    """One row per group and token of its prefix.
 
     If this is the first token that two sets share, their overlap is at most what remains of either. ``reach``
     is the size of the largest partner for which that suffices: the length and positional filters in one.
     """
-    entries = groups.select("group", "n_members", "size", F.posexplode("prefix").alias("position", "token"))
-    # Common tokens are kept without being counted, so they are spread out, and a window holds few rows.
-    is_common = F.shiftright("token", _HASH_BITS) > 0
-    n_sets = F.sum("n_members").over(Window.partitionBy("token", F.when(is_common, F.col("group"))))
-    remaining = F.col("size") - F.col("position")
+    entries = groups.select("*", F.posexplode("prefix").alias("position", "token"))
+    remaining = F.col("size") - F.col("n_unique") - F.col("position")
     reach = F.floor(remaining * (100 + min_percent) / min_percent) - F.col("size")
-    shared = entries.withColumn("n_sets", n_sets).where(is_common | (F.col("n_sets") > 1))
-    return shared.select("token", "group", "n_members", "size", reach.alias("reach"))
+    return entries.select("token", "group", "n_members", "size", reach.alias("reach"))
 
 
 def _with_pivots(entries: DataFrame) -> DataFrame:

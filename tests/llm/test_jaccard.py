@@ -66,16 +66,31 @@ def test_crowded_tokens_and_groups_with_dissimilar_members(spark_at_scale, min_p
     assert sorted_rows(join.links()) == links
 
 
-def test_a_large_family_is_connected_without_listing_its_pairs(spark, monkeypatch):
-    rng = random.Random(3)
-    original = prose(rng, 200)
-    rows = [(doc_id, f"{edited(rng, original, 1)} copy{doc_id}") for doc_id in range(2000)]
-    n_candidates, verified = [], JaccardJoin._verified
+@pytest.fixture
+def n_candidates(monkeypatch):
+    """Fills up with the number of pairs in each round of verification."""
+    counts, verified = [], JaccardJoin._verified
 
     def counting(join, candidates):
-        n_candidates.append(candidates.select("a", "b").distinct().count())
+        counts.append(candidates.where("a != b").select("a", "b").distinct().count())
         return verified(join, candidates)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_a_large_family_is_connected_without_listing_its_pairs(spark, n_candidates):
+    rng = random.Random(3)
+    original = prose(rng, 200)
+    rows = [(doc_id, f"{edited(rng, original, 1)} copy{doc_id}") for doc_id in range(2000)]
     assert {component for _, component in components(JaccardJoin(frame(spark, rows))).values()} == {0}
     assert sum(n_candidates) < 10 * len(rows)
+
+
+def test_a_shared_line_makes_no_candidates_even_if_the_counters_cannot_tell_it(spark, n_candidates):
+    rng = random.Random(4)
+    line = prose(rng, 30)
+    rows = [(doc_id, f"{line} {prose(rng, 500)}") for doc_id in range(300)]
+    found = components(JaccardJoin(frame(spark, rows), n_counters=1))
+    assert all(component == doc_id for doc_id, (_, component) in found.items())
+    assert sum(n_candidates) == 0
