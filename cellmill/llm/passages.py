@@ -22,7 +22,7 @@ from cellmill.llm.frames import Groups, parts_needed, settle
 from cellmill.llm.kernels import Columns, map_texts
 from cellmill.llm.texts import Texts, gram_hashes
 
-COPIES_PER_SHARD = 512
+COPIES_PER_SHARD = 128
 
 _BLOCK_BITS = 11
 _SLICE = 2**17
