@@ -130,7 +130,7 @@ def test_deep_libraries_have_cells_to_rescue_and_chains_to_split(run, spark, sam
     rescued_cells = calls[calls.called_by == "profile"]
     assert len(rescued_cells) > 0 and (rescued_cells.q_value <= 0.01).all()
     longest_chain = max((group for _, group in genes.groupby(["round_name", "group_id"])), key=len)
-    assert longest_chain.community_size.max() < len(longest_chain) / 2
+    assert 1 < longest_chain.community_id.nunique() < len(longest_chain) / 2
 
 
 def test_few_distinct_profiles_give_few_components_and_clusters(spark):
