@@ -14,7 +14,6 @@ RECOMMENDED_SETTINGS = {
     # Jobs have many short stages: keep and share their compiled code, and do not describe plans and calls at length.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
