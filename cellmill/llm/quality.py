@@ -120,7 +120,8 @@ def fit_quality_model(
         equations += design.T @ np.column_stack([design, batch["label"].to_numpy()])
 
     summed = accumulate(examples, add_equations, (size, size + 1))
-    inverse = np.linalg.inv(summed[:, :-1] + ridge * np.eye(size))
+    # The threaded LU behind a plain inverse can hang in a process that has forked, as this one did for its JVM.
+    inverse = np.linalg.pinv(summed[:, :-1] + ridge * np.eye(size), rcond=0, hermitian=True)
     weights = inverse @ summed[:, -1]
 
     def add_to_bins(bins: np.ndarray, batch: pa.RecordBatch) -> None:
