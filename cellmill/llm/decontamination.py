@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.llm import ragged
+from cellmill.llm.bloom import BloomFilter
 from cellmill.llm.frames import identified_texts, settle
-from cellmill.llm.kernels import Columns, accumulate, map_texts
-from cellmill.llm.texts import Texts, Words, byte_classes, gram_hashes, mix, shingles
+from cellmill.llm.kernels import Columns, map_texts
+from cellmill.llm.texts import Texts, Words, byte_classes, gram_hashes, shingles
 from cellmill.operators.joins import lookup
 
 # Digits, lower-case letters and everything beyond ASCII.
@@ -27,8 +28,6 @@ WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 _WORD_BYTES = byte_classes(WORD_CHARACTER.encode())
 _FILTER_BYTES_PER_SHINGLE = 16
-_MAX_FILTER_BYTES = 2**25
-_FILTER_PROBES = 3
 
 
 def find_contamination(
@@ -67,20 +66,11 @@ def find_contamination(
 
 
 class _ShingleFilter:
-    """A Bloom filter of at most 32 MiB, which keeps nearly all shingles that cannot join out of the shuffle."""
+    """Keeps nearly all shingles that cannot join out of the shuffle."""
 
     def __init__(self, wanted: DataFrame, width: int) -> None:
         n_shingles, lengths = wanted.agg(F.count("*"), F.collect_set(F.least("length", F.lit(width)))).first()
-        n_bytes = min(_MAX_FILTER_BYTES, 2 ** (_FILTER_BYTES_PER_SHINGLE * n_shingles).bit_length())
-
-        def insert(bits: np.ndarray, batch: pa.RecordBatch) -> None:
-            hashes = batch["shingle"].to_numpy().view(np.uint64)
-            for _ in range(_FILTER_PROBES):
-                np.bitwise_or.at(bits, *_bit_addresses(hashes, n_bytes))
-                hashes = mix(hashes)
-
-        filled = accumulate(wanted.select("shingle"), insert, n_bytes, np.uint8, np.bitwise_or)
-        self._bits = wanted.sparkSession.sparkContext.broadcast(filled)
+        self._wanted = BloomFilter(wanted.select("shingle"), _FILTER_BYTES_PER_SHINGLE * n_shingles)
         self._width, self._lengths = width, lengths or [width]
 
     def matches(self, texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +78,7 @@ class _ShingleFilter:
         word_hashes, found = texts.hashes(words), []
         for length in self._lengths:
             hashes = self._hashes(word_hashes, length)
-            starts = self._passing(hashes)
+            starts = self._wanted.passing(hashes)
             starts = starts[starts + length <= words.bounds[ragged.owners_at(words.bounds, starts) + 1]]
             found.append((starts, hashes[starts].view(np.int64)))
         starts, hashes = map(np.concatenate, zip(*found))
@@ -103,18 +93,6 @@ class _ShingleFilter:
         runs = word_hashes[(starts[:, None] + np.arange(length)).ravel()]
         return shingles(runs, length * np.arange(len(starts) + 1), self._width)[0]
 
-    def _passing(self, hashes: np.ndarray) -> np.ndarray:
-        bits, passing = self._bits.value, np.arange(len(hashes))
-        for _ in range(_FILTER_PROBES):
-            places, masks = _bit_addresses(hashes, len(bits))
-            kept = np.flatnonzero((bits[places] & masks) != 0)
-            passing, hashes = passing[kept], mix(hashes[kept])
-        return passing
-
-
-def _bit_addresses(hashes: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> 3).view(np.int64) & (n_bytes - 1), 1 << (hashes.astype(np.uint8) & 7)
-
 
 def _words(lower_case: Column) -> Column:
     return F.regexp_extract_all(lower_case, F.lit(f"{WORD_CHARACTER}+"), 0)
