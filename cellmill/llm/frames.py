@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmill.operators.joins import fits_broadcast, measure
 from cellmill.workspace import store
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,13 +17,24 @@ _SALTS = 64
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without a ``doc_id``. Of rows that share one, keep that with the greatest text.
 
-    Ids are normally unique, and a look at that column alone then spares the texts a shuffle.
+    Ids are normally unique, and a look at that column alone then spares the texts a shuffle. While the repeated
+    ids fit in a broadcast, only their rows are shuffled. What was shuffled is stored, as callers read it often.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    counted = named.groupBy("doc_id").count().where("count > 1")
+    if counted.isEmpty():
         return named
+    repeated = settle(counted.select("doc_id"))
+    if not fits_broadcast(docs.sparkSession, measure(repeated).n_bytes):
+        return _greatest_per_id(named)
+    is_repeated = named["doc_id"] == repeated["doc_id"]
+    lone, rivals = (named.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return lone.union(_greatest_per_id(rivals))
+
+
+def _greatest_per_id(docs: DataFrame) -> DataFrame:
     greatest = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
-    return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+    return settle(docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*"))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
