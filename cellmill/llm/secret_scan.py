@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +88,10 @@ def scan_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "[SECRET]") ->
         return pa.array(list(in_order), pa.list_(_SPAN))
 
     def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        masked = (_masked(text, spans, mask) for text, spans in zip(texts.to_pylist(), secrets.to_pylist()))
-        return pa.array(list(masked), pa.string())
+        has_secrets = pc.greater(secrets.value_lengths(), 0)
+        affected = zip(texts.filter(has_secrets).to_pylist(), secrets.filter(has_secrets).to_pylist())
+        masked = pa.array([_masked(text, spans, mask) for text, spans in affected], texts.type)
+        return pc.replace_with_mask(texts, has_secrets, masked)
 
     found = apply_to_text(docs, scan, "array<struct<kind: string, start: bigint, stop: bigint>>")
     redacted = F.arrow_udf(redact, "string")(F.col("text").cast("string"), "secrets")
@@ -167,10 +170,10 @@ def _uncovered(starts: np.ndarray, stops: np.ndarray, known: list[tuple]) -> lis
     return [(TAGGED, start, stop) for start, stop in np.column_stack([starts, stops])[stops > reached].tolist()]
 
 
-def _masked(text: str | None, spans: Iterable[dict], mask: str) -> str | None:
+def _masked(text: str, spans: Iterable[dict], mask: str) -> str:
     parts, done = [], 0
     for span in spans:
         if span["start"] >= done:
             parts += [text[done : span["start"]], mask]
         done = max(done, span["stop"])
-    return text and "".join([*parts, text[done:]])
+    return "".join([*parts, text[done:]])
