@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.llm import ragged
+from cellmill.llm.bloom import BloomFilter
 from cellmill.llm.frames import settle
-from cellmill.llm.kernels import Columns, accumulate, apply_to_text, map_texts
+from cellmill.llm.kernels import Columns, accumulate, apply_to_text, map_partitions, text_chunks
 from cellmill.llm.texts import Texts, byte_classes, shingles
 
 N_STATISTICS = 14
@@ -28,6 +29,7 @@ _LINE_BYTES = byte_classes(rb"[^\r\n]")
 _SENTENCE_ENDS = np.frombuffer(b'.!?"', np.uint8)
 _SHORT_WORD = 3
 _MAX_DEVIATIONS = 6
+_FILTER_BYTES_PER_LABEL = 2
 _CALIBRATION_GRID = np.linspace(-0.5, 1.5, 2001)
 
 
@@ -150,16 +152,25 @@ def isotonic_curve(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics with their ``label``. They are taken ahead of the join, so that no text is shuffled."""
+    """The statistics of the labelled documents, with their ``label``.
 
-    def describe(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        rows = ragged.to_lists(N_STATISTICS * np.arange(len(chunk) + 1), text_statistics(chunk["text"]).ravel())
-        yield {"doc_id": chunk["doc_id"], "statistics": rows}
-
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    described = map_texts(texts, describe, "doc_id bigint, statistics array<double>")
-    return described.join(known, "doc_id").distinct().select("statistics", "label")
+    They are taken ahead of the join, so that no text is shuffled, and only of documents that may have a label.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    valid = labels.where(F.col("quality").isin(0, 1))
+    known = settle(valid.groupBy(doc_id.alias("doc_id")).agg(F.avg("quality").alias("label")))
+    labelled = BloomFilter(known.select(F.xxhash64(doc_id)), _FILTER_BYTES_PER_LABEL * known.count())
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            wanted = batch.take(labelled.passing(batch["id_hash"].to_numpy()))
+            for chunk in (wanted[rows] for rows in text_chunks(wanted["text"])):
+                values, bounds = text_statistics(chunk["text"]).ravel(), N_STATISTICS * np.arange(len(chunk) + 1)
+                yield {"doc_id": chunk["doc_id"], "statistics": ragged.to_lists(bounds, values)}
+
+    texts = docs.select(doc_id, F.xxhash64(doc_id).alias("id_hash"), F.col("text").cast("string"))
+    described = map_partitions(texts, describe, "doc_id bigint, statistics array<double>")
+    return described.join(known.hint("merge"), "doc_id").distinct().select("statistics", "label")
 
 
 def _statistics_of(batch: pa.RecordBatch) -> np.ndarray:
