@@ -17,7 +17,7 @@ from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.genome import TILE_LENGTH, fetch_bases, genome_length, genome_tiles
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
-from cellmill.operators.joins import broadcast_if_small, fits_broadcast, lookup, measure
+from cellmill.operators.joins import LookupTable, broadcast_if_small, fits_broadcast, lookup, measure
 from cellmill.operators.trimming import is_long_enough
 from cellmill.protocol import AlignmentLimits, Protocol
 from cellmill.workspace import checkpoint, concurrently
@@ -28,6 +28,10 @@ HIT_COLUMNS = ("hi", "nh", "seqname", "start_pos", "end_pos", "strand", "nm", "s
 MAX_WINDOW = 150
 # The most rows that the filter of query seeds can have, however many inserts there are.
 _FILTER_WORDS = 2**21
+# A seed with more places than this is crowded, and is joined on finer keys. That has no bearing on the hits.
+PLACES_PER_SEED = 256
+
+_SEED = ["gap", "seed", "size"]
 
 
 def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
@@ -58,7 +62,8 @@ def candidate_places(inserts: DataFrame, genome: DataFrame, gaps: list[range], l
 
     A place is first matched only with the lengths of the inserts that want its seed. An insert fits all equal
     windows of its length alike, and one more of them than ``max_loci`` already rules it out. So no more are kept,
-    and inserts do not each meet every copy of a repeat.
+    and inserts do not each meet every copy of a repeat. Where the copies differ, as they do for inserts that
+    reach into a repeat's flanks, an insert meets only the windows that are at most one base away from it.
     """
     length = F.length("insert_seq")
     sizes = measure(inserts, longest=F.coalesce(F.max(length), F.lit(1)))
@@ -69,14 +74,15 @@ def candidate_places(inserts: DataFrame, genome: DataFrame, gaps: list[range], l
     if not fits_broadcast(inserts.sparkSession, n_bytes):
         seeded = _possibly_wanted(seeded, queries)
 
-    wanted = broadcast_if_small(queries.select("gap", "seed", "size").distinct(), n_bytes)
+    wanted = broadcast_if_small(queries.select(*_SEED).distinct(), n_bytes)
     places = seeded.join(wanted, ["gap", "seed"]).withColumn("window", F.substring("window", 1, F.col("size")))
     # The window of a longer insert is only its beginning, so none of its places is a copy of another.
     is_unique = F.when(F.col("size") > MAX_WINDOW, F.struct("seqname", "start_pos"))
     copies = Window.partitionBy("gap", "size", "window", is_unique).orderBy("seqname", "start_pos")
     thinned = places.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= limits.max_loci + 1)
+    thinned = checkpoint(thinned.drop("copy_no"))
 
-    met = thinned.join(broadcast_if_small(queries, n_bytes), ["gap", "seed", "size"]).where(_is_finding_seed(gaps))
+    met = _meet(thinned, queries, gaps, n_bytes).where(_is_finding_seed(gaps))
     as_text = {column: F.col(column).cast("string") for column in ("query", "window")}
     met = met.withColumns({**as_text, "end_pos": F.col("start_pos") + length - 1})
     if sizes.longest <= MAX_WINDOW:
@@ -189,6 +195,34 @@ def _possibly_wanted(seeded: DataFrame, queries: DataFrame) -> DataFrame:
     return seeded.join(F.broadcast(words), (word_no == words.word_no) & (words.word.bitwiseAND(bits) == bits), "semi")
 
 
+def _meet(places: DataFrame, queries: DataFrame, gaps: list[range], query_bytes: int) -> DataFrame:
+    """Join stored places and queries on their seeds, and those of crowded seeds on all their bases but one."""
+    counted = places.groupBy(*_SEED).count().where(F.col("count") > PLACES_PER_SEED)
+    if counted.isEmpty():
+        return places.join(broadcast_if_small(queries, query_bytes), _SEED)
+
+    crowded = LookupTable(counted.drop("count"), _SEED)
+    by_seed = crowded.join_to(places, "left_anti").join(broadcast_if_small(queries, query_bytes), _SEED)
+    windows = _leaving_out_one_base(crowded.join_to(places, "left_semi"), "window", gaps)
+    probes = _leaving_out_one_base(crowded.join_to(queries, "left_semi"), "query", gaps)
+    # Equal bases meet whichever of them is left out, and only the first of these meetings counts.
+    differs = F.substring("query", F.col("left_out"), 1) != F.substring("window", F.col("left_out"), 1)
+    by_bases = windows.join(probes.hint("merge"), [*_SEED, "choice_no", "left_out", "rest"])
+    return by_seed.unionByName(by_bases.where((F.col("choice_no") == 0) | differs).select(*by_seed.columns))
+
+
+def _leaving_out_one_base(seeded: DataFrame, bases: str, gaps: list[range]) -> DataFrame:
+    """One row for each base in which a hit of the row's seed may differ, with the ``rest`` of the window.
+
+    Those are the bases of the seed's gap and, for the last seed, all that follow it.
+    """
+    first = F.lit([gap.start + 1 for gap in gaps])[F.col("gap")]
+    last = F.least(F.lit([*(gap.stop for gap in gaps[:-1]), MAX_WINDOW])[F.col("gap")], "size")
+    positions = F.sequence(first, F.greatest(first, last))
+    choices = seeded.select("*", F.posexplode(positions).alias("choice_no", "left_out"))
+    return choices.withColumn("rest", F.overlay(F.substring(bases, 1, MAX_WINDOW), F.lit(b""), F.col("left_out"), 1))
+
+
 def _with_whole_windows(candidates: DataFrame, genome: DataFrame) -> DataFrame:
     """Extend ``window`` to the whole length of a long insert, wherever it has not ruled the insert out."""
     window = F.col("window")

@@ -74,6 +74,17 @@ def test_no_hit_is_missed_where_the_inserts_are_too_many_to_broadcast(spark, lab
     assert rows(alignment.accepted(alignment.align_inserts(reads, genome))) == expected_hits
 
 
+@pytest.mark.parametrize(("genome_length", "places_per_seed"), [(10**6, 1), (3 * 10**9, 0)])
+def test_no_hit_is_missed_or_doubled_where_seeds_are_crowded(
+    spark, lab, genome, expected_hits, monkeypatch, genome_length, places_per_seed
+):
+    gaps = alignment.seed_gaps(genome_length)
+    monkeypatch.setattr(alignment, "seed_gaps", lambda *_: gaps)
+    monkeypatch.setattr(alignment, "PLACES_PER_SEED", places_per_seed)
+    reads = spark.createDataFrame([(insert,) for insert in lab.inserts], ["insert_seq"])
+    assert rows(alignment.accepted(alignment.align_inserts(reads, genome))) == expected_hits
+
+
 def test_an_abundant_repeat_is_thinned_out_without_changing_any_hit(spark, lab, genome, expected_hits):
     tandem = spark.range(1).selectExpr("0L", "'tandem'", "1L", "80000L", "repeat('ACGTTGCA', 10000)")
     with_repeat = checkpoint(genome.union(tandem))
@@ -103,6 +114,19 @@ def test_candidates_do_not_grow_with_the_copies_of_an_interspersed_repeat(spark)
     assert candidates(100) == candidates(3000) == {1, 51}
 
 
+def test_inserts_that_reach_into_the_flanks_of_a_repeat_meet_only_their_own_copy(any_spark):
+    draw = random.Random(2)
+    element, *flanks = ("".join(draw.choices("ACGT", k=30)) for _ in range(3001))
+    copies = [element + flank for flank in flanks]
+    lines = any_spark.createDataFrame(list(enumerate([">chr1", *copies])), SCHEMAS["genome_fasta"])
+    inserts = any_spark.createDataFrame([(copy[:50],) for copy in copies], ["insert_seq"])
+
+    gaps = alignment.seed_gaps(3 * 10**9)
+    places = alignment.candidate_places(inserts, checkpoint(parse_fasta(lines)), gaps, AlignmentLimits())
+    expected = sorted((copy[:50], 60 * copy_no + 1) for copy_no, copy in enumerate(copies))
+    assert rows(places.where("strand = '+'").select("insert_seq", "start_pos")) == expected
+
+
 def test_limits_that_the_seeds_cannot_honour_are_refused(spark, genome):
     with pytest.raises(ValueError, match="one mismatch"):
         alignment.align_inserts(
