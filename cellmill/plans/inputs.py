@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from cellmill.operators.joins import LookupTable
 from cellmill.operators.tagging import Targets
 from cellmill.sources.fasta import parse_fasta
 from cellmill.sources.features import parse_gtf
+from cellmill.sources.ledger import file_fingerprint
 from cellmill.sources.paths import list_names
 from cellmill.sources.sheets import parse_whitelist
 from cellmill.sources.tables import SCHEMAS, empty_table, read_table
@@ -60,10 +60,8 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name, self.stored_as.get(name))
 
     def fingerprint(self, *names: str) -> tuple[int, int | None]:
-        """A value that changes whenever a file of these tables is added, removed or rewritten. No column is read."""
-        stamp = [f"_metadata.file_{part}" for part in ("name", "size", "modification_time")]
-        files = (self.table(name).select(F.xxhash64(F.lit(name), *stamp).alias("file")) for name in names)
-        return tuple(reduce(DataFrame.union, files).distinct().agg(F.count("*"), F.bit_xor("file")).first())
+        """The ``file_fingerprint`` of these tables."""
+        return file_fingerprint({name: self.table(name) for name in names})
 
     def whitelist(self) -> DataFrame:
         """The allowed cell barcodes."""

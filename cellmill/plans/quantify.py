@@ -6,7 +6,6 @@ each further one adds a column and a matrix file of its own.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -29,7 +28,7 @@ from cellmill.plans.reports import publish_reports
 from cellmill.plans.runs import RUN_TABLES, dispatch_runs, raw_inputs
 from cellmill.protocol import UNDETERMINED, Protocol
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
-from cellmill.sources.ledger import Commit, Ledger
+from cellmill.sources.ledger import Commit, Ledger, stage_label
 from cellmill.sources.matrix import MATRIX_FILE, write_matrices
 from cellmill.sources.reports import read_reports
 from cellmill.sources.tables import SCHEMAS
@@ -112,13 +111,13 @@ def complete_run(
         runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
         demux_module(inputs.table("basecall_files"), runs, inputs.table("sample_manifest"), stage.path)
 
-    demuxed = ledger.commit_once(_label("demux", inputs.fingerprint(*_SHEET_TABLES, "basecall_files")), demux)
+    demuxed = ledger.commit_once(stage_label("demux", inputs.fingerprint(*_SHEET_TABLES, "basecall_files")), demux)
 
     def quantify(stage: Commit) -> None:
         reads = library_reads(load_demultiplexed(spark, demuxed.path), protocol)
         quantify_module(reads, inputs.targets(), stage.path, modes, protocol)
 
-    label = _label(f"quantify-{'-'.join(modes)}", demuxed.label, inputs.fingerprint(*_TARGET_TABLES), protocol)
+    label = stage_label(f"quantify-{'-'.join(modes)}", demuxed.label, inputs.fingerprint(*_TARGET_TABLES), protocol)
     return load_counts(spark, ledger.commit_once(label, quantify).path, modes)
 
 
@@ -141,7 +140,7 @@ def launch_runs(
     """
     modes, inputs = _checked(mode), Inputs(spark, data_dir, optional=RUN_TABLES)
     ledger = Ledger(spark, output_dir(spark, out_dir, "launch_runs"))
-    demux_label = _label("demux", inputs.fingerprint(*_SHEET_TABLES, "basecall_files", "cluster_reads"))
+    demux_label = stage_label("demux", inputs.fingerprint(*_SHEET_TABLES, "basecall_files", "cluster_reads"))
     counted_from = (demux_label, inputs.fingerprint(*_TARGET_TABLES, "fastq_lines"), protocol)
     sheets = checkpoint(check_sheets(inputs.table("sample_manifest"), inputs.table("sequencing_runs")))
     plan = checkpoint(_launch_plan(dispatch_runs(spark, data_dir), sheets, raw_inputs(inputs)))
@@ -169,8 +168,9 @@ def launch_runs(
         reads = reduce(DataFrame.union, (part.select(*_READ) for part in (decoded, sorted_out, delivered)))
         quantify_module(of_runs(reads, "do_quantify"), targets, stage.path, modes, protocol)
 
+    counted = ledger.commit_once(stage_label(f"quantify-{'-'.join(modes)}", *counted_from), quantify)
     yields = (
-        load_counts(spark, ledger.commit_once(_label(f"quantify-{'-'.join(modes)}", *counted_from), quantify).path)
+        load_counts(spark, counted.path)
         .groupBy(*LIBRARY, "cb")
         .agg(F.round(F.sum("n_total")).cast("long").alias("n_molecules"))
         .groupBy("run_id")
@@ -258,10 +258,6 @@ def _checked(mode: Modes) -> list[str]:
     return modes
 
 
-def _label(stage: str, *depends_on: object) -> str:
-    return f"{stage}-{hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]}"
-
-
 def _launch_plan(decisions: DataFrame, sheets: DataFrame, inputs: DataFrame) -> DataFrame:
     """The decisions of ``dispatch_runs``, with what each run's sheet and module leave of its ``raw_inputs``."""
     is_used = F.expr("""case input

@@ -7,9 +7,11 @@ see whole changes. A ledger has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,18 @@ from cellmill.workspace import checkpoint
 _MARKERS = "_commits"
 
 
+def file_fingerprint(tables: Mapping[str, DataFrame]) -> tuple[int, int | None]:
+    """A value that changes whenever a file of these tables is added, removed or rewritten. No column is read."""
+    stamp = [f"_metadata.file_{part}" for part in ("name", "size", "modification_time")]
+    files = (table.select(F.xxhash64(F.lit(name), *stamp).alias("file")) for name, table in tables.items())
+    return tuple(reduce(DataFrame.union, files).distinct().agg(F.count("*"), F.bit_xor("file")).first())
+
+
+def stage_label(stage: str, *depends_on: object) -> str:
+    """A label for ``commit_once`` under which a stage is reused only while all that it depends on is the same."""
+    return f"{stage}-{hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]}"
+
+
 @dataclass(frozen=True, order=True)
 class Commit:
     """One change: its place in the ledger, from 1, what it was, and the folder that holds it."""
