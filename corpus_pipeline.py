@@ -4,10 +4,16 @@ A stage takes the session, the documents that its predecessor kept, and the data
 ``benchmark`` tables. All but the last return some of their rows unchanged, with whatever columns they have.
 Every stage leaves out rows without a ``doc_id``, keeps one of the rows that share an id (that with the greatest
 text), treats a null text as empty, and returns no rows for no rows.
+
+``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`` writes the sequences, and resumes where it was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +22,10 @@ from cellmill.llm.exact_dedup import DigestIndex
 from cellmill.llm.frames import one_row_per_id, settle
 from cellmill.llm.jaccard import JaccardJoin
 from cellmill.llm.jobs import packing_layout, read_corpus_table
-from cellmill.llm.packing import pack_documents
+from cellmill.llm.packing import assemble_sequences, pack_documents
 from cellmill.llm.quality import fit_quality_model
+from cellmill.session import build_session
+from cellmill.sources.ledger import Commit, Ledger, file_fingerprint, stage_label
 from cellmill.workspace import output_dir
 
 
@@ -58,6 +66,9 @@ STAGES = [
     ("packing", pack),
 ]
 
+# The input tables, by the stage at which they first matter.
+_TABLES_READ = {"quality_classifier": ("documents", "labels"), "benchmark_decontamination": ("benchmark",)}
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. What a stage keeps is written to the shared folder and read by the next."""
@@ -68,7 +79,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def publish(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Apply all stages and assemble the ``sequences``. Returns the Parquet folder of each of these steps, in order.
+
+    Every step is committed to a ledger in ``out_dir``. Started again, the job reuses the finished steps whose input
+    files are unchanged and does the others anew. So a stop costs one step at most, and a longer benchmark is
+    applied without deduplicating the corpus again.
+    """
+    ledger, docs, folders = Ledger(spark, out_dir), read_corpus_table(spark, sf_dir), {}
+    for name, step in [*STAGES, ("sequences", _assemble)]:
+        tables = {table: read_corpus_table(spark, sf_dir, table) for table in _TABLES_READ.get(name, ())}
+        earlier = [folder.removeprefix(ledger.path) for folder in folders.values()]
+        label = stage_label(name, earlier, tables and file_fingerprint(tables))
+        folders[name] = ledger.commit_once(label, partial(_write, partial(step, spark, docs, sf_dir))).path
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main() -> None:
+    """Publish the sequences, and list the rows and the folder of each step."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="where the steps are kept; name it again to resume")
+    arguments, spark = parser.parse_args(), build_session()
+    for name, folder in publish(spark, arguments.data_dir, arguments.out_dir).items():
+        print(f"{name:26}{spark.read.parquet(folder).count():>15,}  {folder}")
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pieces)
+
+
+def _write(step: Callable[[], DataFrame], commit: Commit) -> None:
+    step().write.parquet(commit.path)
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The chosen ids are nearly as many as the documents, so they are never broadcast."""
     rows, ids = one_row_per_id(docs), settle(chosen.select("doc_id"))
     return rows.join(ids.hint("merge"), rows["doc_id"] == ids["doc_id"], "left_semi")
+
+
+if __name__ == "__main__":
+    main()

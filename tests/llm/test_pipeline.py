@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from cellmill.llm.frames import settle
@@ -35,5 +36,36 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     assert {piece.doc_id for piece in pack(spark, docs, str(tmp_path)).collect()} == kept
 
 
+def test_a_restart_does_only_the_steps_that_are_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
+    rng = random.Random(2)
+    texts = [prose(rng, 80) for _ in range(4)]
+    pq.write_table(pa.table({"doc_id": range(5), "text": [*texts, texts[0]]}), tmp_path / "documents.parquet")
+    write_side_tables(tmp_path, {0: 1, 1: 1}, [texts[1]])
+
+    def publish():
+        return corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "out"))
+
+    def packed(folders):
+        return {doc_id for row in spark.read.parquet(folders["sequences"]).collect() for doc_id in row.doc_ids}
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(corpus_pipeline, "find_contamination", stop)
+        publish()
+    for finished in ("fit_quality_model", "DigestIndex", "JaccardJoin"):
+        monkeypatch.setattr(corpus_pipeline, finished, stop)
+    resumed = publish()
+    assert packed(resumed) == {2, 3, 4} and publish() == resumed
+
+    pq.write_table(pa.table({"item_id": [0, 1], "text": texts[1:3]}), tmp_path / "benchmark.parquet")
+    assert packed(publish()) == {3, 4} and packed(resumed) == {2, 3, 4}
+
+    pq.write_table(pa.table({"doc_id": [0], "text": texts[:1]}), tmp_path / "documents.parquet")
+    with pytest.raises(InterruptedError):
+        publish()
+
+
 def test_an_empty_corpus_runs_through(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).count() == 0
