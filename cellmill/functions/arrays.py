@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,3 +43,30 @@ def lowest_ancestors(n_nodes: int, sources: np.ndarray, targets: np.ndarray) ->
         if np.array_equal(lowered, labels):
             return labels
         labels = lowered
+
+
+def two_sided_groups(
+    batches: Iterable[pa.RecordBatch], key: Sequence[str], side: str
+) -> Iterator[tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]]:
+    """The groups in batches that are sorted by ``key`` and ``side``, neither of which is null.
+
+    Of each group, the rows of side 0 come as one batch and all others as a stream of batches of one side each, so
+    only side 0 has to fit in memory. Groups without it are skipped.
+    """
+    runs = (run for batch in batches for run in equal_runs(batch, [*key, side]))
+    for _, group in groupby(runs, lambda run: [run[column][0] for column in key]):
+        held, streamed = [], iter(())
+        for run in group:
+            if run[side][0].as_py():
+                streamed = chain([run], group)
+                break
+            held.append(run)
+        if held:
+            yield pa.concat_batches(held), streamed
+
+
+def equal_runs(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The batch, cut wherever a row differs from the one before it in one of the ``columns``."""
+    is_border = np.ones(len(batch) + 1, bool)
+    is_border[1:-1] = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in columns], axis=0)
+    return (batch[start:stop] for start, stop in pairwise(np.flatnonzero(is_border).tolist()))

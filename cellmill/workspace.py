@@ -42,15 +42,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Like ``checkpoint``, but through Parquet, for the state of a loop.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes that
     number has millions of digits and planning stalls, whereas a written table has its true size.
+
+    A reader holds thousands of rows of a row group at once, so very wide rows need a small ``row_group_bytes``.
     """
     spark = df.sparkSession
     path = output_dir(spark, None, "stored")
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.size", row_group_bytes) if row_group_bytes else df.write
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
