@@ -18,6 +18,8 @@ from cellmill.llm.vocabularies import WordMemo
 # How byte-level tokenizers split a text before merging, and the bytes that stand for themselves in their files.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+_BYTE_OF_CHARACTER = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(_OTHER_BYTES, start=256))
 
 _BYTES_PER_CALL = 2**12
 
@@ -91,6 +93,11 @@ class Encoder:
         return sizes
 
 
+def token_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_BYTE_OF_CHARACTER).encode("latin-1")
+
+
 def _strings(texts: Texts) -> list[str]:
     return texts.to_arrow().cast(pa.large_string()).to_pylist()
 
@@ -110,13 +117,11 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 def _merge_ranks(model: dict) -> dict[bytes, int] | None:
     """The id of each byte and merged token, provided that ids rise in the order of the merges and can rank them."""
-    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, start=256))
-    tokens = [*map(chr, byte_of), *("".join(merge).replace(" ", "") for merge in model["merges"])]
+    tokens = [*map(chr, _BYTE_OF_CHARACTER), *("".join(merge).replace(" ", "") for merge in model["merges"])]
     ids = [model["vocab"].get(token) for token in tokens]
     if None in ids or np.any(np.diff(ids[256:]) <= 0):
         return None
-    return {token.translate(byte_of).encode("latin-1"): number for token, number in zip(tokens, ids)}
+    return {token_bytes(token): number for token, number in zip(tokens, ids)}
 
 
 def _ends_visible(data: np.ndarray) -> np.ndarray:

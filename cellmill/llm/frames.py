@@ -42,14 +42,14 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
-def settle(df: DataFrame) -> DataFrame:
+def settle(df: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` to the shared folder, where it outlives any executor, and free the shuffles that led to it."""
     settings = df.sparkSession.conf
     if settings.get(_CLEANUP_SETTING, None) is not None:
-        return store(df)
+        return store(df, row_group_bytes)
     settings.set(_CLEANUP_SETTING, True)
     try:
-        return store(df)
+        return store(df, row_group_bytes)
     finally:
         settings.unset(_CLEANUP_SETTING)
 

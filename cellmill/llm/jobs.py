@@ -17,11 +17,14 @@ from cellmill.llm.secret_patterns import PATTERNS
 from cellmill.llm.secret_scan import fit_secret_tagger, scan_secrets
 from cellmill.llm.substring_dedup import remove_repeated_words
 from cellmill.llm.suffix_dedup import remove_repeated_bytes
+from cellmill.llm.token_alignment import align_tokenizations, count_links, groups_digest, score_links
+from cellmill.llm.tokenizer_pair import TokenizerPair
+from cellmill.llm.toxicity import fit_toxicity_model
 from cellmill.workspace import output_dir
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality) or ``benchmark`` (item_id, text)."""
+    """``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_id, text)."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -110,6 +113,29 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(pack_documents(read_corpus_table(spark, data_dir)))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how usual their links are."""
+    alignments = align_tokenizations(read_corpus_table(spark, data_dir), TokenizerPair())
+    return score_links(alignments, count_links(alignments)).select(
+        "doc_id",
+        _size("a_ids").alias("n_a"),
+        _size("b_ids").alias("n_b"),
+        _size("a_sizes").alias("n_groups"),
+        "n_links",
+        "n_best",
+        "count_sum",
+        groups_digest().alias("groups_sha256"),
+    )
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """The toxicity score of each document, from a model that has not seen the labels of a held-out quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(4) == 2
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.probability(docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def packing_layout(pieces: DataFrame, *more: str) -> DataFrame:
     """Packed pieces with a checksum in place of their tokens, followed by any ``more`` of their columns."""
     checksum = F.crc32("token_ids").alias("ids_crc32")

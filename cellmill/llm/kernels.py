@@ -27,11 +27,11 @@ Kernel = Callable[[pa.RecordBatch], Iterable[Columns]]
 
 
 def map_partitions(
-    df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | T.StructType
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields columns by name. Those that it leaves out are null."""
     _limit_batches(df.sparkSession)
-    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+    fields = to_arrow_schema(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batches):
@@ -43,7 +43,7 @@ def map_partitions(
     return df.mapInArrow(run_kernel, schema)
 
 
-def map_texts(df: DataFrame, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def map_texts(df: DataFrame, kernel: Kernel, schema: str | T.StructType, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Run a kernel on chunks of rows with at most ``chunk_bytes`` of ``text``; a longer text comes alone."""
 
     def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

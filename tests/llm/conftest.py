@@ -9,7 +9,7 @@ import pytest
 
 TABLES = ("documents", "labels", "benchmark")
 
-NEED_TOKENIZERS = ["test_jobs.py", "test_language.py", "test_packing.py", "test_pipeline.py"]
+NEED_TOKENIZERS = ["test_jobs.py", "test_language.py", "test_packing.py", "test_pipeline.py", "test_token_alignment.py"]
 collect_ignore = [] if "TOKENIZER_DIR" in os.environ else NEED_TOKENIZERS
 
 

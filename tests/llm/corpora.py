@@ -15,6 +15,7 @@ Rows = list[tuple[int | None, str | None]]
 CLASHING_COLUMNS = (
     *("count", "row", "_salt", "group_key", "digest", "kept", "line", "line_no", "start", "spans", "home"),
     *("member", "group", "size", "label", "window", "item_id", "quality", "score", "lot", "secrets", "position"),
+    *("a", "b", "after", "part_no", "a_ids", "toxic", "share", "features", "word", "n", "length", "form", "role"),
 )
 
 _SYLLABLES = ("ba", "ke", "mi", "no", "tu", "ré", "sha", "lo", "vin", "ß")

@@ -29,6 +29,8 @@ JOBS = [
     jobs.quality_classifier,
     jobs.language_id,
     jobs.sequence_packing,
+    jobs.tokenizer_alignment,
+    jobs.toxicity_classifier,
 ]
 
 
