@@ -70,3 +70,10 @@ def equal_runs(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[pa.Rec
     is_border = np.ones(len(batch) + 1, bool)
     is_border[1:-1] = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in columns], axis=0)
     return (batch[start:stop] for start, stop in pairwise(np.flatnonzero(is_border).tolist()))
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column of strings or binaries, and the offsets of its values in them. Null is empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    return np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)

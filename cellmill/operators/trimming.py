@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions.text import rest_from
+from cellmill.operators.adapters import find_adapter
 from cellmill.operators.columns import share_within, with_costly_columns
 from cellmill.operators.ordering import number_rows
 from cellmill.protocol import Trimming
@@ -27,12 +28,22 @@ def is_long_enough(insert: Column, rules: Trimming = Trimming()) -> Column:
 
 
 def trim(reads: DataFrame, bases: str = "r3", qualities: str | None = None, rules: Trimming = Trimming()) -> DataFrame:
-    """Add ``insert_seq``, ``tail_found`` and, given a column of qualities, ``insert_qual``."""
+    """Add ``insert_seq``, ``tail_found`` and, given a column of qualities, ``insert_qual``.
+
+    If the rules name an adapter, ``adapter_bases`` and ``n_errors`` describe its match, and are null without one.
+    """
     length = F.length("insert_seq")
     derived = {"tail_found": length < F.length(bases) - rules.leading_bases}
     if qualities:
         derived["insert_qual"] = F.substring(qualities, rules.leading_bases + 1, length)
-    return with_costly_columns(reads, insert_seq=insert_of(F.col(bases), rules)).withColumns(derived)
+    if rules.adapter is None:
+        return with_costly_columns(reads, insert_seq=insert_of(F.col(bases), rules)).withColumns(derived)
+
+    rest = rest_from(F.col(bases), rules.leading_bases + 1)
+    match = find_adapter(rest, rules.adapter)
+    described = {name: match[name] for name in ("adapter_bases", "n_errors")}
+    insert = F.coalesce(F.left(rest, match["start"]), rest)
+    return with_costly_columns(reads, insert_seq=insert, **described).withColumns(derived)
 
 
 def trim_and_filter(

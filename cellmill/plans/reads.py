@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from cellmill.operators.demux import LIBRARY
 from cellmill.operators.sketches import depth_percentiles, estimate_complexity, frequent_values
 from cellmill.operators.trimming import length_profile, rank_inserts, trim, trim_and_filter
 from cellmill.plans.inputs import Inputs
+from cellmill.protocol import Adapter, Trimming
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
 from cellmill.workspace import checkpoint, output_dir
 
 OVERREPRESENTED_SHARE = 0.002
+LONG_TAIL = Adapter("A" * 12)
 
 
 def extract_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +41,19 @@ def barcode_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def trim_cdna_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trim cDNA reads to their inserts, drop the short ones, and store the rest by run as ``trimmed``."""
     trimmed = trim_and_filter(Inputs(spark, data_dir).raw_reads(), qualities="r3_qual")
-    inserts = trimmed.select("read_id", "run_id", "insert_seq", "insert_qual", "tail_found").distinct()
-    path = f"{output_dir(spark, out_dir, 'trim_cdna_reads')}/trimmed"
-    write_parquet(inserts, path, ["run_id"])
-    return read_parquet(spark, path, inserts.schema.toDDL(), ["run_id"])
+    return _publish_trimmed(trimmed, ["tail_found"], output_dir(spark, out_dir, "trim_cdna_reads"))
+
+
+def trim_adapters_with_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, adapter: Adapter = LONG_TAIL
+) -> DataFrame:
+    """Trim cDNA reads at a 3' adapter that may hold miscalled, inserted or lost bases, and describe each match.
+
+    Stores the reads that stay long enough by run as ``trimmed``. ``Adapter()`` gives the inserts of ``trim_cdna_reads``.
+    """
+    trimmed = trim_and_filter(Inputs(spark, data_dir).raw_reads(), qualities="r3_qual", rules=Trimming(adapter=adapter))
+    out = output_dir(spark, out_dir, "trim_adapters_with_errors")
+    return _publish_trimmed(trimmed, ["adapter_bases", "n_errors"], out)
 
 
 def insert_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +90,9 @@ def approx_barcode_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def _corrected_reads(inputs: Inputs) -> DataFrame:
     tags = extract_tags(inputs.library_reads()).select("read_id", *LIBRARY, "cr", "umi_status").distinct()
     return correct(checkpoint(tags), inputs.whitelist(), LIBRARY)
+
+
+def _publish_trimmed(trimmed: DataFrame, details: Sequence[str], out: str) -> DataFrame:
+    inserts = trimmed.select("read_id", "run_id", "insert_seq", "insert_qual", *details).distinct()
+    write_parquet(inserts, f"{out}/trimmed", ["run_id"])
+    return read_parquet(trimmed.sparkSession, f"{out}/trimmed", inserts.schema.toDDL(), ["run_id"])

@@ -75,3 +75,20 @@ SELECT insert_seq, count(*) AS n_reads, count(DISTINCT run_id) AS n_runs,
        row_number() OVER (ORDER BY count(*) DESC, insert_seq) AS abundance_rank
 FROM ({TRIM_CDNA_READS_SQL}) GROUP BY insert_seq
 """
+
+TRIM_ADAPTERS_WITH_ERRORS_SQL = f"""
+WITH stretches AS (
+    SELECT rest, first, unnest(range(3, least(length(rest) - first + 1, 13) + 1)) AS size
+    FROM (SELECT rest, unnest(range(1, length(rest) + 1)) AS first
+          FROM (SELECT DISTINCT r3[5:] AS rest FROM cluster_reads))
+    WHERE contains(substr(rest, first, 2), 'A')
+), best AS (
+    SELECT rest, first, m::INT AS adapter_bases, levenshtein(substr(rest, first, size), repeat('A', m))::INT AS n_errors
+    FROM (SELECT *, unnest(if(first + size > length(rest), range(3, 13), [12])) AS m FROM stretches)
+    WHERE abs(size - m) * 10 <= m AND n_errors * 10 <= m
+    QUALIFY row_number() OVER (PARTITION BY rest ORDER BY m - 2 * n_errors DESC, first, n_errors) = 1
+)
+SELECT read_id, run_id, coalesce(left(rest, first - 1), r3[5:]) AS insert_seq,
+       substr(r3_qual, 5, length(insert_seq)) AS insert_qual, adapter_bases, n_errors
+FROM ({DISTINCT_READS_SQL}) LEFT JOIN best ON rest = r3[5:] WHERE length(insert_seq) >= 15
+"""

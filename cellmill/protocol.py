@@ -2,22 +2,52 @@
 
 from __future__ import annotations
 
+import math
+import re
 from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import Column
 
 UNDETERMINED = "Undetermined"
 
 # The UMIs of one cell and gene are clustered in one task, which is safe as there are at most 4^length.
 MAX_UMI_LENGTH = 12
+# A gap and the bases that seed an alignment have to fit in one packed number.
+MAX_GAP_LENGTH = 9
+
+
+@dataclass(frozen=True)
+class Adapter:
+    """A 3' adapter, of which a read's end may hold just the first ``min_overlap`` bases."""
+
+    bases: str = "AAAAAAAA"
+    error_rate: float = 0.1
+    min_overlap: int = 3
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch("[ACGT]+", self.bases):
+            raise ValueError(f"An adapter consists of A, C, G and T, unlike {self.bases!r}")
+        if self.error_rate < 0 or self.min_overlap < 1:
+            raise ValueError("error_rate must not be negative, and min_overlap must be positive.")
+
+    def max_errors(self, n_bases: int) -> int:
+        """The substitutions, insertions and deletions that a match of so many adapter bases may have."""
+        return math.floor(Fraction(str(self.error_rate)) * n_bases)
 
 
 @dataclass(frozen=True)
 class Trimming:
-    """A cDNA read is a few leading bases, the insert, a poly-A tail and whatever follows it."""
+    """A cDNA read is a few leading bases, the insert, a poly-A tail and whatever follows it.
+
+    The tail must be exact. Given an ``adapter``, that is searched for instead, with errors.
+    """
 
     leading_bases: int = 4
     tail_length: int = 8
     min_tail_overlap: int = 3
     min_insert_length: int = 15
+    adapter: Adapter | None = None
 
 
 @dataclass(frozen=True)
@@ -53,6 +83,34 @@ class AlignmentLimits:
     max_loci: int = 50
     score_range: int = 0
 
+    @property
+    def min_length_with_mismatch(self) -> int:
+        """The fewest paired bases among which one may mismatch."""
+        return max(self.bases_per_mismatch, self.min_matches + 1)
+
+
+@dataclass(frozen=True)
+class GapLimits:
+    """The one insertion or deletion that a realigned read may have, with ``min_flank`` paired bases on each side."""
+
+    max_length: int = 3
+    min_flank: int = 4
+    opening_penalty: int = 2
+    base_penalty: int = 2
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_length <= MAX_GAP_LENGTH or self.min_flank < 1:
+            raise ValueError(f"max_length must be between 1 and {MAX_GAP_LENGTH}, and min_flank must be positive.")
+
+    @property
+    def shifts(self) -> list[int]:
+        """How much longer than the read its stretch of the genome can be: more for a deletion, less for an insertion."""
+        return [sign * length for length in range(1, self.max_length + 1) for sign in (1, -1)]
+
+    def penalty[T: (int, Column)](self, length: T) -> T:
+        """What a gap of this length takes off the score."""
+        return self.opening_penalty + self.base_penalty * length
+
 
 @dataclass(frozen=True)
 class CellCalling:
