@@ -11,16 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.operators.joins import broadcast_if_small, fits_broadcast, lookup, measure
+from cellmill.operators.interval_bins import INTERVAL, BinnedIntervals
+from cellmill.operators.joins import lookup
 from cellmill.operators.ordering import running
+from cellmill.operators.sweep import sweep_join
 from cellmill.workspace import checkpoint
 
-INTERVAL = ("seqname", "start_pos", "end_pos", "strand")
-
-# The bin widths of the grids, as powers of two. The widest holds any contig in a single bin.
-_GRID_BITS = (7, 13, 19, 26, 62)
-_MAX_BINS_WHEN_BROADCAST = 1024
-
 
 def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """One row per overlapping pair; ``right``'s range comes back as ``other_start`` and ``other_end``.
@@ -28,15 +24,10 @@ def overlap_join(left: DataFrame, right: DataFrame, keep_unmatched: bool = False
     Equal rows of ``right`` count once. With ``keep_unmatched`` every left row appears at least once, with
     nulls on the right; such a row can also accompany real matches, which suits an aggregation.
 
-    ``right`` is measured first, so it should be the smaller side and stored or cheap. If it is too large
-    to broadcast, both sides are shuffled by bin, and Spark's skew join splits the bins of busy loci.
+    ``right`` is measured first, so it should be the smaller side and stored or cheap. It is broadcast in bins if
+    it fits, and otherwise both sides are swept in ranges of equal size.
     """
-    probes, index, overlaps = _binned(left, right)
-    if keep_unmatched:
-        pairs = probes.join(index, overlaps, "left").where("other_start is not null or _grid_no = 0")
-    else:
-        pairs = probes.join(index, overlaps)
-    return pairs.select(*left.columns, "other_start", "other_end", *(c for c in right.columns if c not in INTERVAL))
+    return _join(left, right, "left" if keep_unmatched else "inner")
 
 
 def flag_overlaps(left: DataFrame, right: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -107,71 +98,9 @@ def label_loci(intervals: DataFrame, track: Sequence[str]) -> DataFrame:
 
 
 def _overlapping(places: DataFrame, others: DataFrame) -> DataFrame:
-    probes, index, overlaps = _binned(places, others.select(*INTERVAL))
-    return probes.join(index, overlaps, "left_semi").select(*places.columns).distinct()
-
-
-def _binned(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
-    """Both sides keyed by grid and bin, and the equi-join condition that finds each overlap exactly once.
-
-    Every interval has a home grid that suits its length, and a pair meets on the wider of their two
-    homes. There the left one is listed in the bin where it starts, and the right one in every bin in
-    which an overlapping interval can start. The grid's sign says whose home it is, so that two short
-    intervals never meet in a wide bin.
-    """
-    left_grids, right_grids, index_bytes = _choose_grids(left, right)
-    probes = left.selectExpr("*", f"posexplode({left_grids}) as (_grid_no, _grid)")
-    bins = "sequence(shiftright(start_pos, abs(_other_grid)) - 1, shiftright(end_pos, abs(_other_grid)))"
-    index = (
-        right.distinct()
-        .selectExpr("*", f"explode({right_grids}) as _other_grid")
-        .selectExpr("*", f"explode({bins}) as _bin")
-        .withColumnsRenamed(dict(zip(INTERVAL, ("_other_seqname", "other_start", "other_end", "_other_strand"))))
-    )
-    overlaps = F.expr(
-        """seqname = _other_seqname and _grid = _other_grid and shiftright(start_pos, abs(_grid)) = _bin
-        and start_pos <= other_end and other_start <= end_pos and coalesce(strand = _other_strand, true)"""
-    )
-    return probes, broadcast_if_small(index, index_bytes), overlaps
-
-
-def _choose_grids(left: DataFrame, right: DataFrame) -> tuple[str, str, int]:
-    """SQL for the grids on which each side is listed, and the size that the right side then has.
-
-    A side is listed only on grids where the other has something to meet. While it stays small, the right
-    side takes finer homes than it needs, so that most left rows get by with a single lookup.
-    """
-    spark, snug, fine = left.sparkSession, _home(max_bins=1), _home(max_bins=_MAX_BINS_WHEN_BROADCAST)
-
-    def right_grids(home: str, left_homes: Sequence[int]) -> str:
-        return _by_home(home, {own: [own, *(-bits for bits in left_homes if bits > own)] for own in _GRID_BITS})
-
-    def listing(home: str) -> Column:
-        n_bins = f"shiftright(end_pos - start_pos, {home}) + 1 + 2 * size({right_grids(home, _GRID_BITS)})"
-        return F.expr(f"struct(collect_set({home}) as homes, coalesce(ceil(avg({n_bins})), 0) as copies)")
-
-    sizes = measure(right, snug=listing(snug), fine=listing(fine))
-    fine_fits = fits_broadcast(spark, sizes.n_bytes * sizes.fine.copies)
-    right_home, (right_homes, copies) = (fine, sizes.fine) if fine_fits else (snug, sizes.snug)
-    left_homes = _GRID_BITS
-    if not fits_broadcast(spark, sizes.n_bytes * copies):
-        left_homes = left.selectExpr(f"collect_set({snug})").first()[0]
-        copies = min(copies, 3 * len({_GRID_BITS[0], *left_homes}))
-
-    left_grids = {own: [bits for bits in right_homes if bits >= own] for own in _GRID_BITS}
-    for own, grids in left_grids.items():
-        if not grids or min(right_homes) < own:
-            grids.append(-own)
-    return _by_home(snug, left_grids), right_grids(right_home, left_homes), sizes.n_bytes * copies
-
-
-def _home(max_bins: int) -> str:
-    """SQL for the finest grid on which an interval is no longer than ``max_bins`` bins."""
-    choices = (f"when end_pos - start_pos < {max_bins << bits} then {bits}" for bits in _GRID_BITS[:-1])
-    return f"case {' '.join(choices)} else {_GRID_BITS[-1]} end"
+    return _join(places, others.select(*INTERVAL), "left_semi").distinct()
 
 
-def _by_home(home: str, grids: dict[int, list[int]]) -> str:
-    """SQL for the grids on which an interval with that ``home`` is listed."""
-    choices = (f"when {own} then array({', '.join(map(str, listed))})" for own, listed in grids.items())
-    return f"case {home} {' '.join(choices)} end"
+def _join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    binned = BinnedIntervals(right)
+    return binned.join_to(left, how) if binned.is_small or left.isStreaming else sweep_join(left, right, how)

@@ -21,8 +21,9 @@ from cellmill.operators.intervals import INTERVAL, coverage, label_loci, overlap
 from cellmill.operators.joins import lookup
 from cellmill.operators.libraries import library_columns, unpack_library
 from cellmill.operators.regions import region_metrics
+from cellmill.operators.support import feature_coverage
 from cellmill.operators.umis import POSITION, deduplicate, read_positions
-from cellmill.plans.inputs import Inputs
+from cellmill.plans.inputs import DEEP_TABLES, Inputs
 from cellmill.sources.fastq import count_cell_fastq, write_cell_fastq
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
 from cellmill.sources.sam import load_sorted, read_sam, store_sorted, write_sam
@@ -84,6 +85,16 @@ def strand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(best_hits(Inputs(spark, data_dir).table("sam_alignments")), ["sample_id", "seqname", "strand"])
 
 
+def annotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how broadly and deeply the deep libraries' best hits cover every gene, transcript and exon.
+
+    Rows without hits are entries that no read supports, and a peak far above the mean is where fragments pile up.
+    """
+    inputs = Inputs(spark, data_dir, stored_as=DEEP_TABLES)
+    hits = best_hits(inputs.table("sam_alignments")).select("read_id", "sample_id", "nh", *INTERVAL)
+    return feature_coverage(checkpoint(hits), inputs.table("gene_annotation"))
+
+
 def rna_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share the bases of each read's first best hit among ribosomal, exonic, intronic and intergenic regions."""
     inputs = Inputs(spark, data_dir)

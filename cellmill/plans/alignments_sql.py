@@ -97,3 +97,24 @@ SELECT sample_id, cb, count(*) AS n_reads, sum(n_hits)::BIGINT AS n_hits,
 FROM (SELECT *, count(*) OVER (PARTITION BY read_id) AS n_hits FROM ({KEPT_HITS_SQL}))
 JOIN ({CELLS_SQL}) USING (sample_id, cb) WHERE is_first GROUP BY ALL
 """
+
+ANNOTATION_COVERAGE_SQL = f"""
+WITH sam_alignments AS (FROM deep_alignments),
+pairs AS MATERIALIZED (
+    SELECT row_no, read_id, sample_id,
+           range(greatest(hit.start_pos, gene.start_pos), least(hit.end_pos, gene.end_pos) + 1) AS places
+    FROM ({BEST_HITS_SQL}) hit JOIN deep_annotation gene ON {HIT_OVERLAPS_GENE}
+), support AS (
+    SELECT row_no, count(*) AS hits, count(DISTINCT read_id) AS reads, count(DISTINCT sample_id) AS samples
+    FROM pairs GROUP BY row_no
+), depths AS (
+    SELECT row_no, count(*) AS covered, sum(depth) AS total, max(depth) AS deepest,
+           first(place ORDER BY depth DESC, place) AS peak_pos
+    FROM (SELECT row_no, place, count(*) AS depth FROM (SELECT row_no, unnest(places) AS place FROM pairs) GROUP BY ALL)
+    GROUP BY row_no
+)
+SELECT row_no, gene_id, feature_type, coalesce(hits, 0) AS n_hits, coalesce(reads, 0) AS n_reads,
+       coalesce(samples, 0) AS n_samples, coalesce(covered, 0) AS n_covered_bases,
+       coalesce(total, 0) / (end_pos - start_pos + 1) AS mean_depth, coalesce(deepest, 0) AS max_depth, peak_pos
+FROM deep_annotation LEFT JOIN support USING (row_no) LEFT JOIN depths USING (row_no)
+"""

@@ -4,8 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from cellmill.operators.interval_bins import BinnedIntervals
 from cellmill.operators.intervals import coverage, label_loci, mask_overlaps, overlap_anti, overlap_join, overlap_semi
+from cellmill.operators.support import feature_coverage
+from cellmill.operators.sweep import sweep_join
 from tests.compare import rows
 
 PLACE = "seqname string, start_pos long, end_pos long, strand string"
@@ -36,6 +40,47 @@ def test_every_overlap_is_found_exactly_once(any_spark, longest):
     assert rows(joined, "a", "b") == [(a[0], b[0]) for a in left for b in right if overlap(a, b)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_sweep_over_small_ranges_equals_the_binned_join(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
+    left = session.createDataFrame(random_intervals(3, 300), f"a int, {PLACE}")
+    right = session.createDataFrame([row for row in random_intervals(4, 200) if row[3] - row[2] < 200], f"b int, {PLACE}")
+    swept, binned = sweep_join(left, right, how, rows_per_range=16), BinnedIntervals(right).join_to(left)
+    if how == "inner":
+        assert rows(swept) == rows(binned)
+    else:
+        assert rows(swept) == rows(left.join(binned.drop(*left.columns[1:]), "a", how))
+
+
+def test_a_sweep_stays_even_with_a_third_of_the_hits_on_one_locus(spark_at_scale):
+    start = "if(id % 3 = 0, 500000, id * 11)"
+    place = ("'1' as seqname", f"{start} as start_pos", f"{start} + 21 as end_pos", "'+' as strand")
+    hits = spark_at_scale.range(90_000).selectExpr("id as a", *place)
+    genes = spark_at_scale.range(10_000).selectExpr("id", "'1'", "id * 100", "id * 100 + 99", "'+'")
+    pairs = overlap_join(hits, genes.toDF("b", *hits.columns[1:]))
+    per_task = [n_hits for _, n_hits in rows(pairs.groupBy(F.spark_partition_id()).agg(F.count_distinct("a")))]
+    assert sum(per_task) == 90_000
+    assert max(per_task) < 1.25 * 90_000 / 3
+
+
+def test_feature_coverage_worked_by_hand(spark):
+    hits = [
+        *((1, "s", 1, "1", 8, 14, "+"), (2, "s", 1, "1", 8, 14, "+"), (3, "t", 1, "1", 13, 16, "-")),
+        *((4, "t", 2, "1", 18, 19, "+"), (4, "t", 2, "1", 19, 30, "+")),
+    ]
+    annotation = [(1, "g", "gene", "1", 11, 20, "+"), (2, "g", "exon", "1", 11, 20, None), (3, "h", "gene", "2", 1, 9, "+")]
+    covered = feature_coverage(
+        spark.createDataFrame(hits, f"read_id long, sample_id string, nh int, {PLACE}"),
+        spark.createDataFrame(annotation, f"row_no long, gene_id string, feature_type string, {PLACE}"),
+    )
+    assert rows(covered) == [
+        (1, "g", "gene", 4, 3, 2, 7, 1.2, 2, 11),
+        (2, "g", "exon", 5, 4, 2, 9, 1.6, 3, 13),
+        (3, "h", "gene", 0, 0, 0, 0, 0.0, 0, None),
+    ]
+
+
 def test_unmatched_and_unplaced_rows_can_be_kept(any_spark):
     left = any_spark.createDataFrame(
         [(1, "1", 5, 9, "+"), (2, "1", 50, 2**40, "+"), (3, None, None, None, None)], f"a int, {PLACE}"
