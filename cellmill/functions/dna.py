@@ -45,6 +45,11 @@ def without_piece(bases: Column, piece_no: Column, n_pieces: Column | int) -> Co
     return F.overlay(bases, F.lit(""), start + 1, stop - start)
 
 
+def count_bases(bases: Column, wanted: str) -> Column:
+    """How many of the bases are among the ``wanted`` ones."""
+    return sum(F.length(bases) - F.length(F.replace(bases, F.lit(base))) for base in wanted)
+
+
 def count_q30(qualities: Column) -> Column:
     """How many bases have a quality of 30 or more, that is ``?`` or above; 0 for null."""
     return F.coalesce(F.length(F.regexp_replace(qualities, r"[\x00->]+", "")), F.lit(0))

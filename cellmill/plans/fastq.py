@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.functions.dna import count_bases, count_q30
 from cellmill.operators.demux import SAMPLE
 from cellmill.operators.mates import READ, gather_segments, join_mates, orphan_reads, whole_reads
 from cellmill.plans.inputs import Inputs
-from cellmill.protocol import BarcodeLayout
+from cellmill.protocol import BarcodeLayout, Trimming
 from cellmill.sources.fastq import (
     broken_records,
     delivered_records,
@@ -17,6 +18,7 @@ from cellmill.sources.fastq import (
     valid_records,
     write_fastq,
 )
+from cellmill.sources.fastq_scan import scan_fastq
 from cellmill.sources.folders import write_parquet
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -34,6 +36,35 @@ def read_fastq_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     return valid_records(records)
 
 
+def check_delivery(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+    """Profile every FASTQ file under ``path`` straight from its bytes, however large or damaged it is.
+
+    Gives each file's intact records, their distinct sequences and those with a poly-A tail; its bases in all, as G or
+    C, as N and of quality 30 or more; and its shortest and longest read. Only the sequences are shuffled, to count
+    the distinct ones. A file without records has zeros.
+    """
+    seq, n_copies = F.col("seq"), F.col("n_copies")
+    sequences = (
+        scan_fastq(spark, path, split_bytes, mark_files=True)
+        .groupBy("file_path", "seq")
+        .agg(F.count(seq).alias("n_copies"), F.sum(count_q30(F.col("qual"))).alias("n_q30"))
+    )
+    per_record = {
+        "n_with_tail": seq.contains("A" * Trimming().tail_length).cast("int"),
+        "n_bases": F.length(seq),
+        "n_gc": count_bases(seq, "GC"),
+        "n_n": count_bases(seq, "N"),
+    }
+    return sequences.groupBy("file_path").agg(
+        F.sum(n_copies).alias("n_records"),
+        F.count(seq).alias("n_distinct_seqs"),
+        *(F.sum(n_copies * F.zeroifnull(value)).alias(name) for name, value in per_record.items()),
+        F.sum("n_q30").alias("n_q30"),
+        F.min(F.length(seq)).alias("min_length"),
+        F.max(F.length(seq)).alias("max_length"),
+    )
+
+
 def merge_fastq_mates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair each read's three segments by name, and join the first two into one barcode read.
 

@@ -23,7 +23,7 @@ _CELL_COMMENT = "CB:Z:"
 
 
 def read_fastq(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The valid records of plain or gzipped files."""
+    """The valid records of plain or gzipped files, numbered by position. ``scan_fastq`` does without the shuffle."""
     return valid_records(assemble_records(read_lines(spark, paths, keep_byte_order_mark=False)))
 
 
@@ -74,15 +74,19 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """The same for all records. In those that are not valid, the struct ``broken`` holds their ``broken_records``."""
+    broken = F.when(F.col("reason").isNotNull(), F.struct(*_BROKEN))
+    return records.withColumns(record_fields() | {"broken": broken}).drop("reason", *_RECORD_LINES)
+
+
+def record_fields() -> dict[str, Column]:
+    """``read_name``, ``read_comment``, upper-case ``seq`` and ``qual``, from the lines of a record."""
     header = F.col("header")
-    parsed = {
+    return {
         "read_name": rest_from(F.substring_index(header, " ", 1), 2),
         "read_comment": F.when(header.contains(" "), rest_from(header, F.instr(header, " ") + 1)),
         "seq": upper_ascii(F.col("bases")),
         "qual": F.col("qualities"),
-        "broken": F.when(F.col("reason").isNotNull(), F.struct(*_BROKEN)),
     }
-    return records.withColumns(parsed).drop("reason", *_RECORD_LINES)
 
 
 def broken_records(records: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from codecs import BOM_UTF8
 from collections.abc import Sequence
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.operators.joins import lookup, shuffle_width
 from cellmill.operators.ordering import close_gaps
 from cellmill.sources.folders import part_of_row, read_text, with_real_names
-from cellmill.sources.paths import qualified, read_start
+from cellmill.sources.paths import open_in_task
 from cellmill.workspace import checkpoint
 
 
@@ -21,16 +22,13 @@ def read_lines(spark: SparkSession, paths: str | list[str], keep_byte_order_mark
     Folders are searched to any depth. Plain files are read in parallel splits, and a line's number
     does not depend on where they fall. A gzipped file cannot be split, so it is read by one task.
 
-    Spark drops a byte order mark at the start of a file, which suits a parser. To keep it costs a look at the
-    first bytes of every file.
+    Spark drops a byte order mark at the start of a file, which suits a parser. To keep it, tasks look at the
+    first bytes of every file, through Arrow.
     """
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     numbered = _numbered(lines.withColumns({"file_path": file_path, "line_text": F.col("value")}), ["file_path"])
-    files = map(unquote, lines.inputFiles() if keep_byte_order_mark else [])
-    marked = [qualified(spark, path) for path in files if read_start(spark, path, len(BOM_UTF8)) == BOM_UTF8]
-    mark = F.when((F.col("line_no") == 1) & F.col("file_path").isin(marked), BOM_UTF8.decode()).otherwise("")
-    return numbered.withColumn("line_text", F.concat(mark, "line_text")) if marked else numbered
+    return _with_byte_order_marks(numbered) if keep_byte_order_mark else numbered
 
 
 def read_part_lines(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
@@ -47,3 +45,18 @@ def _numbered(scan: DataFrame, file: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"),
     )
     return close_gaps(checkpoint(placed), "line_no", file, ["_part", "_split"]).drop("_part", "_split")
+
+
+def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    files = lines.select("file_path").distinct().repartition(shuffle_width(lines.sparkSession))
+    marks = files.withColumn("mark", F.arrow_udf(_byte_order_marks, "string")("file_path"))
+    restored = F.when(F.col("line_no") == 1, F.concat("mark", "line_text")).otherwise(F.col("line_text"))
+    return lookup(lines, marks, ["file_path"]).withColumn("line_text", restored).drop("mark")
+
+
+def _byte_order_marks(paths: pa.Array) -> pa.Array:
+    def mark_of(path: str) -> str:
+        with open_in_task(path) as stream:
+            return BOM_UTF8.decode() if stream.read(len(BOM_UTF8)) == BOM_UTF8 else ""
+
+    return pa.array(map(mark_of, paths.to_pylist()), pa.string())

@@ -1,12 +1,23 @@
-"""The few file operations that Spark's readers and writers lack, on any file system that Spark can use."""
+"""The few file operations that Spark's readers and writers lack.
+
+Those that take a session work on any file system that Spark can use. The others go through Arrow and work in tasks.
+"""
 
 from __future__ import annotations
 
+import io
+import re
 from contextlib import closing
+from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
+# The endings of compressed files, and Arrow's names for their formats.
+CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark reports it: absolute and with its scheme."""
@@ -29,13 +40,34 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
-def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """The first bytes of a plain or compressed file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _resolve(spark, path)
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    stored = file_system.open(location)
-    with closing(codec.createInputStream(stored) if codec else stored) as stream:
-        return bytes(stream.readNBytes(n_bytes))
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def on_arrow(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a ``qualified`` path, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@"))
+
+
+def list_files(path: str) -> dict[str, int]:
+    """The sizes of a ``qualified`` file or of those under a folder. Like Spark, it skips names with a leading _ or dot."""
+    file_system, root = on_arrow(path)
+    if (entry := file_system.get_file_info(root)).is_file:
+        return {path: entry.size}
+    entries = file_system.get_file_info(FileSelector(root, recursive=True))
+    sizes = {entry.path.removeprefix(root): entry.size for entry in entries if entry.is_file}
+    return {path + below: size for below, size in sizes.items() if not re.search("/[._]", below)}
+
+
+def open_in_task(path: str) -> io.BufferedReader:
+    """Read a ``qualified`` file. A compressed one is unpacked, and only a plain one can seek."""
+    file_system, location = on_arrow(path)
+    codec = next((codec for ending, codec in CODECS.items() if path.endswith(ending)), None)
+    stored = file_system.open_input_file(location)
+    return io.BufferedReader(pa.CompressedInputStream(stored, codec) if codec else stored)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
