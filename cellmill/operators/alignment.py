@@ -15,17 +15,25 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.dna import mismatches_up_to_one, reverse_complement
 from cellmill.operators.columns import with_costly_columns
-from cellmill.operators.genome import TILE_LENGTH, fetch_bases, genome_length, genome_tiles
+from cellmill.operators.genome import (
+    MAX_WINDOW,
+    TILE_LENGTH,
+    Genome,
+    GenomeIndex,
+    describe_contigs,
+    fetch_bases,
+    genome_length,
+    genome_tiles,
+)
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
 from cellmill.operators.joins import LookupTable, broadcast_if_small, fits_broadcast, lookup, measure
+from cellmill.operators.seeds import indexed_places
 from cellmill.operators.trimming import is_long_enough
 from cellmill.protocol import AlignmentLimits, Protocol
 from cellmill.workspace import checkpoint, concurrently
 
 HIT_COLUMNS = ("hi", "nh", "seqname", "start_pos", "end_pos", "strand", "nm", "score")
 
-# Every position carries the bases that follow it, up to so many. Longer inserts fetch theirs afterwards.
-MAX_WINDOW = 150
 # The most rows that the filter of query seeds can have, however many inserts there are.
 _FILTER_WORDS = 2**21
 # A seed with more places than this is crowded, and is joined on finer keys. That has no bearing on the hits.
@@ -34,8 +42,8 @@ PLACES_PER_SEED = 256
 _SEED = ["gap", "seed", "size"]
 
 
-def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
-    """The best hits of each distinct ``insert_seq`` on either strand of a stored ``parse_fasta`` genome.
+def align_inserts(reads: DataFrame, genome: Genome, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
+    """The best hits of each distinct ``insert_seq`` on either strand of a stored ``parse_fasta`` genome or its index.
 
     Hits are numbered by contig, position and strand. An insert with too many has ``nh`` above
     ``max_loci``, and one without a passing hit has no rows. Each sequence is aligned once, so a miRNA
@@ -49,7 +57,8 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
         lambda: checkpoint(reads.select("insert_seq").where(length >= limits.min_matches).distinct()),
         lambda: genome_length(genome),
     )
-    candidates = candidate_places(inserts, genome, seed_gaps(n_bases, limits), limits)
+    gaps = genome.gaps_for(limits) if isinstance(genome, GenomeIndex) else seed_gaps(n_bases, limits)
+    candidates = candidate_places(inserts, genome, gaps, limits)
     nm = mismatches_up_to_one(F.col("query"), F.left(F.col("window"), length))
     checked = with_costly_columns(candidates.where(F.length("window") >= length), nm=nm)
     passing = checked.where((F.col("nm") >= 0) & within_limits(length, F.col("nm"), limits))
@@ -57,7 +66,7 @@ def align_inserts(reads: DataFrame, genome: DataFrame, limits: AlignmentLimits =
     return rank_hits(hits, "insert_seq", ["seqname", "start_pos", "strand"], limits).select("insert_seq", *HIT_COLUMNS)
 
 
-def candidate_places(inserts: DataFrame, genome: DataFrame, gaps: list[range], limits: AlignmentLimits) -> DataFrame:
+def candidate_places(inserts: DataFrame, genome: Genome, gaps: list[range], limits: AlignmentLimits) -> DataFrame:
     """Each stored insert with the places that share a seed with it, as its ``query`` and their ``window``.
 
     A place is first matched only with the lengths of the inserts that want its seed. An insert fits all equal
@@ -69,18 +78,16 @@ def candidate_places(inserts: DataFrame, genome: DataFrame, gaps: list[range], l
     sizes = measure(inserts, longest=F.coalesce(F.max(length), F.lit(1)))
     # Each insert gives a seed per strand and gap, in a row about three times as wide as its own.
     n_bytes = 2 * len(gaps) * 3 * sizes.n_bytes
-    queries = _query_seeds(inserts, gaps).withColumn("size", length)
-    seeded = _with_seeds(_windows(genome, min(sizes.longest, MAX_WINDOW)), "window", gaps)
-    if not fits_broadcast(inserts.sparkSession, n_bytes):
-        seeded = _possibly_wanted(seeded, queries)
+    queries = _with_seeds(on_both_strands(inserts), "query", gaps).withColumn("size", length)
+    if isinstance(genome, GenomeIndex):
+        places = indexed_places(genome, queries, n_bytes)
+    else:
+        places = _scanned_places(_windows(genome, min(sizes.longest, MAX_WINDOW)), queries, gaps, n_bytes)
 
-    wanted = broadcast_if_small(queries.select(*_SEED).distinct(), n_bytes)
-    places = seeded.join(wanted, ["gap", "seed"]).withColumn("window", F.substring("window", 1, F.col("size")))
+    places = places.withColumn("window", F.substring("window", 1, F.col("size")))
     # The window of a longer insert is only its beginning, so none of its places is a copy of another.
     is_unique = F.when(F.col("size") > MAX_WINDOW, F.struct("seqname", "start_pos"))
-    copies = Window.partitionBy("gap", "size", "window", is_unique).orderBy("seqname", "start_pos")
-    thinned = places.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= limits.max_loci + 1)
-    thinned = checkpoint(thinned.drop("copy_no"))
+    thinned = checkpoint(thin_out_copies(places, ["gap", "size", "window", is_unique], limits))
 
     met = _meet(thinned, queries, gaps, n_bytes).where(_is_finding_seed(gaps))
     as_text = {column: F.col(column).cast("string") for column in ("query", "window")}
@@ -90,6 +97,28 @@ def candidate_places(inserts: DataFrame, genome: DataFrame, gaps: list[range], l
     return met.where(length <= MAX_WINDOW).unionByName(_with_whole_windows(met.where(length > MAX_WINDOW), genome))
 
 
+def thin_out_copies(places: DataFrame, alike_in: Sequence[Column | str], limits: AlignmentLimits) -> DataFrame:
+    """Of places that are alike, just enough to show that a read has too many. Each task drops the rest early."""
+    copies = Window.partitionBy(*alike_in).orderBy("seqname", "start_pos")
+    numbered = places.withColumn("copy_no", F.row_number().over(copies))
+    return numbered.where(F.col("copy_no") <= limits.max_loci + 1).drop("copy_no")
+
+
+def on_both_strands(inserts: DataFrame) -> DataFrame:
+    """Each insert for either ``strand``, with the bytes that it has along the plus strand as its ``query``."""
+    called = F.regexp_replace("insert_seq", "[^ACGT]", "N")
+    both_strands = F.create_map(F.lit("+"), called, F.lit("-"), reverse_complement(called))
+    return inserts.select("*", F.explode(both_strands.cast("map<string, binary>")).alias("strand", "query"))
+
+
+def possibly_wanted(seeded: DataFrame, queries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spares the shuffle most genome seeds that no query has, by a Bloom filter with three bits in one word."""
+    word_no = F.pmod(F.hash(*key), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, seed))" for salt in (-1, -2, -3)))
+    words = queries.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    return seeded.join(F.broadcast(words), (word_no == words.word_no) & (words.word.bitwiseAND(bits) == bits), "semi")
+
+
 def accepted(hits: DataFrame, limits: AlignmentLimits = AlignmentLimits()) -> DataFrame:
     """The rows of ``align_inserts`` without the inserts that map to too many places."""
     return hits.where(F.col("nh") <= limits.max_loci)
@@ -139,13 +168,23 @@ def mapping_statistics(
     )
 
 
+def hits_per_contig(hits: DataFrame, genome: Genome) -> DataFrame:
+    """Every contig with its size, its hits by kind, and the distinct places that they have."""
+    kinds = {"n_hits": "true", "n_minus_hits": "strand = '-'", "n_unique_hits": "nh = 1", "n_exact_hits": "nm = 0"}
+    counted = hits.groupBy("seqname").agg(
+        *(F.count_if(F.expr(condition)).alias(name) for name, condition in kinds.items()),
+        F.count_distinct("start_pos", "end_pos", "strand").alias("n_places"),
+    )
+    return describe_contigs(genome).join(counted, "seqname", "left").fillna(0)
+
+
 def seed_gaps(n_bases: int, limits: AlignmentLimits = AlignmentLimits()) -> list[range]:
     """The blocks of the seed span, as 0-based positions, for a genome of ``n_bases``.
 
     More blocks mean more seeds but longer ones. This takes the fewest that expect no more than one
     chance match per seed: two blocks for a megabase of targets, five for a mammalian genome.
     """
-    span = max(limits.bases_per_mismatch, limits.min_matches + 1)
+    span = limits.min_length_with_mismatch
     gaps = [range(limits.min_matches), range(limits.min_matches, span)]
     for n_blocks in range(2, span + 1):
         bounds = [block * span // n_blocks for block in range(n_blocks + 1)]
@@ -166,14 +205,7 @@ def _with_seeds(df: DataFrame, bases: str, gaps: list[range]) -> DataFrame:
     return df.select("*", F.posexplode(F.array(*seeds, F.substring(bases, 1, gaps[-1].start))).alias("gap", "seed"))
 
 
-def _query_seeds(inserts: DataFrame, gaps: list[range]) -> DataFrame:
-    called = F.regexp_replace("insert_seq", "[^ACGT]", "N")
-    both_strands = F.create_map(F.lit("+"), called, F.lit("-"), reverse_complement(called))
-    queries = inserts.select("*", F.explode(both_strands.cast("map<string, binary>")).alias("strand", "query"))
-    return _with_seeds(queries, "query", gaps)
-
-
-def _windows(genome: DataFrame, window_length: int) -> DataFrame:
+def _windows(genome: Genome, window_length: int) -> DataFrame:
     """Every position outside the assembly's long gaps, with the ``window`` of bases that starts there."""
     tiles = genome_tiles(genome, window_length - 1).where(F.col("bases").rlike("[ACGT]"))
     return (
@@ -187,12 +219,12 @@ def _windows(genome: DataFrame, window_length: int) -> DataFrame:
     )
 
 
-def _possibly_wanted(seeded: DataFrame, queries: DataFrame) -> DataFrame:
-    """Spares the shuffle most genome seeds that no query has, by a Bloom filter with three bits in one word."""
-    word_no = F.pmod(F.hash("gap", "seed"), F.lit(_FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, seed))" for salt in (-1, -2, -3)))
-    words = queries.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
-    return seeded.join(F.broadcast(words), (word_no == words.word_no) & (words.word.bitwiseAND(bits) == bits), "semi")
+def _scanned_places(windows: DataFrame, queries: DataFrame, gaps: list[range], query_bytes: int) -> DataFrame:
+    """What ``indexed_places`` looks up, by making the seeds of every position."""
+    seeded = _with_seeds(windows, "window", gaps)
+    if not fits_broadcast(queries.sparkSession, query_bytes):
+        seeded = possibly_wanted(seeded, queries, ["gap", "seed"])
+    return seeded.join(broadcast_if_small(queries.select(*_SEED).distinct(), query_bytes), ["gap", "seed"])
 
 
 def _meet(places: DataFrame, queries: DataFrame, gaps: list[range], query_bytes: int) -> DataFrame:
@@ -223,7 +255,7 @@ def _leaving_out_one_base(seeded: DataFrame, bases: str, gaps: list[range]) -> D
     return choices.withColumn("rest", F.overlay(F.substring(bases, 1, MAX_WINDOW), F.lit(b""), F.col("left_out"), 1))
 
 
-def _with_whole_windows(candidates: DataFrame, genome: DataFrame) -> DataFrame:
+def _with_whole_windows(candidates: DataFrame, genome: Genome) -> DataFrame:
     """Extend ``window`` to the whole length of a long insert, wherever it has not ruled the insert out."""
     window = F.col("window")
     hopeful = candidates.where(mismatches_up_to_one(F.left(F.col("query"), F.length(window)), window) >= 0)

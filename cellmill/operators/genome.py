@@ -1,24 +1,54 @@
-"""Re-cutting a genome, given as the positioned pieces of ``parse_fasta``, without assembling a contig."""
+"""Re-cutting a genome without assembling a contig. It is the positioned pieces of ``parse_fasta``, or a stored index."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.operators.joins import shuffle_width
+from cellmill.protocol import AlignmentLimits
 
 TILE_LENGTH = 256
+# Every position carries the bases that follow it, up to so many. Longer inserts fetch theirs afterwards.
+MAX_WINDOW = 150
 
 # Stands for every target character other than A, C, G and T. No read holds it, so it never matches.
 UNKNOWN_BASE = "."
 
 
-def genome_tiles(pieces: DataFrame, overhang: int = 0) -> DataFrame:
+@dataclass(frozen=True)
+class GenomeIndex:
+    """The tables of ``open_genome_index``. ``digest`` changes with the bases and with the layout of the seeds."""
+
+    contigs: DataFrame
+    tiles: DataFrame
+    seeds: DataFrame
+    gaps: list[range]
+    n_bases: int
+    tile_bytes: int
+    digest: str
+
+    def gaps_for(self, limits: AlignmentLimits) -> list[range]:
+        """The ``seed_gaps`` of the stored seeds, provided that they find every hit within these limits."""
+        if self.gaps[-1].start > limits.min_matches or self.gaps[-1].stop > limits.min_length_with_mismatch:
+            raise ValueError(f"The genome index would miss hits as short as {limits} allows; build one for them.")
+        return self.gaps
+
+
+Genome = DataFrame | GenomeIndex
+
+
+def genome_tiles(genome: Genome, overhang: int = 0) -> DataFrame:
     """The contigs in tiles: ``seqname``, ``tile_no`` from 0, and ``bases``.
 
     Each tile also holds the next ``overhang`` bases, so that a match can be checked inside one tile. Tiles
-    are small for the work that follows from them, so they are kept spread over all tasks.
+    are small for the work that follows from them, so they are kept spread over all tasks. Those of an index
+    are ready, and overhang far enough for any window.
     """
+    if isinstance(genome, GenomeIndex):
+        return genome.tiles
     tile_start = F.col("tile_no") * TILE_LENGTH + 1
     first = F.greatest("start_pos", tile_start)
     last = F.least("end_pos", tile_start + (TILE_LENGTH + overhang - 1))
@@ -27,35 +57,45 @@ def genome_tiles(pieces: DataFrame, overhang: int = 0) -> DataFrame:
     # Bytes are sliced in constant time where text is not, which matters for a contig on a single line.
     as_bytes = F.regexp_replace("seq", "[^ACGT]", UNKNOWN_BASE).cast("binary")
     return (
-        pieces.withColumn("seq", as_bytes)
+        genome.withColumn("seq", as_bytes)
         .withColumn("tile_no", F.explode(tile_numbers))
         .select(
             "seqname", "tile_no", first.alias("first"), _slice("seq", F.col("start_pos"), first, last).alias("part")
         )
-        .repartition(shuffle_width(pieces.sparkSession), "seqname", "tile_no")
+        .repartition(shuffle_width(genome.sparkSession), "seqname", "tile_no")
         .groupBy("seqname", "tile_no")
         .agg(_joined_in_order(F.col("first"), F.col("part").cast("string")).alias("bases"))
     )
 
 
-def genome_length(pieces: DataFrame) -> int:
+def genome_length(genome: Genome) -> int:
     """The number of bases in all contigs."""
-    return pieces.agg(F.sum(F.length("seq"))).first()[0] or 0
+    if isinstance(genome, GenomeIndex):
+        return genome.n_bases
+    return genome.agg(F.sum(F.length("seq"))).first()[0] or 0
+
+
+def describe_contigs(genome: Genome) -> DataFrame:
+    """Each ``seqname`` with its ``contig_length`` and its ``n_unknown_bases``, which are not A, C, G or T."""
+    if isinstance(genome, GenomeIndex):
+        return genome.contigs
+    n_unknown = F.sum(F.length(F.regexp_replace("seq", "[ACGT]+", "")))
+    return genome.groupBy("seqname").agg(F.max("end_pos").alias("contig_length"), n_unknown.alias("n_unknown_bases"))
 
 
-def fetch_bases(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
+def fetch_bases(stretches: DataFrame, genome: Genome) -> DataFrame:
     """Add the plus-strand ``bases`` from ``start_pos`` to ``end_pos`` to distinct stretches.
 
     A stretch is cut off at the end of its contig, and dropped if nothing is left of it.
     """
-    lengths = pieces.groupBy("seqname").agg(F.max("end_pos").alias("_length"))
+    lengths = describe_contigs(genome).select("seqname", F.col("contig_length").alias("_length"))
     inside = stretches.join(lengths, "seqname").where(F.col("start_pos") <= F.col("_length"))
     tiled = inside.withColumn("tile_no", F.explode(_tile_numbers(F.col("start_pos"), F.least("end_pos", "_length"))))
     tile_start = F.col("tile_no") * TILE_LENGTH + 1
     first, last = F.greatest("start_pos", tile_start), F.least("end_pos", tile_start + (TILE_LENGTH - 1))
     part = _slice("bases", tile_start, first, last)
     return (
-        tiled.join(genome_tiles(pieces), ["seqname", "tile_no"])
+        tiled.join(genome_tiles(genome), ["seqname", "tile_no"])
         .groupBy(*stretches.columns)
         .agg(_joined_in_order(F.col("tile_no"), part).alias("bases"))
     )

@@ -14,7 +14,7 @@ from cellmill.functions.text import rest_from
 from cellmill.operators.cells import CELL
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.genes import mature_mirnas
-from cellmill.operators.genome import fetch_bases
+from cellmill.operators.genome import Genome, fetch_bases
 from cellmill.operators.joins import LookupTable, lookup
 
 MAX_SHIFT = 3
@@ -23,7 +23,7 @@ MAX_ADDITION = 3
 _JOIN_KEY = ("length", "half_no", "half")
 
 
-def build_templates(annotation: DataFrame, genome: DataFrame) -> LookupTable:
+def build_templates(annotation: DataFrame, genome: Genome) -> LookupTable:
     """Every template that lies inside its contig, keyed by its length and by each of its halves."""
     matures = (
         mature_mirnas(annotation)

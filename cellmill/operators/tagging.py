@@ -16,6 +16,7 @@ from cellmill.operators.alignment import HIT_COLUMNS, accepted, align_inserts
 from cellmill.operators.barcodes import apply_corrections, find_corrections, has_usable_tags
 from cellmill.operators.counting import single_gene_umis
 from cellmill.operators.genes import gene_property, gene_set, gene_spans
+from cellmill.operators.genome import Genome
 from cellmill.operators.intervals import overlap_join
 from cellmill.operators.joins import LookupTable, lookup
 from cellmill.operators.umis import collapse
@@ -24,10 +25,10 @@ from cellmill.workspace import concurrently
 
 
 class Targets(NamedTuple):
-    """What reads are matched against: the allowed barcodes, a stored ``parse_fasta`` genome, and its genes."""
+    """What reads are matched against: the allowed barcodes, a stored genome or its index, and its genes."""
 
     whitelist: DataFrame
-    genome: DataFrame
+    genome: Genome
     annotation: DataFrame
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -14,11 +14,13 @@ from cellmill.operators.cells import CELL, barcode_totals, threshold_cells
 from cellmill.operators.counting import count_unique
 from cellmill.operators.demux import accepted_sheets, demultiplex, has_sample
 from cellmill.operators.genes import all_placements, assign_reads, gene_spans
+from cellmill.operators.genome import Genome
 from cellmill.operators.isomirs import build_templates
 from cellmill.operators.joins import LookupTable
 from cellmill.operators.tagging import Targets
 from cellmill.sources.fasta import parse_fasta
 from cellmill.sources.features import parse_gtf
+from cellmill.sources.genome_index import open_genome_index
 from cellmill.sources.ledger import file_fingerprint
 from cellmill.sources.paths import list_names
 from cellmill.sources.sheets import parse_whitelist
@@ -46,29 +48,45 @@ class Inputs:
     Reads and alignment records can be delivered twice, as exact copies. They are returned as they are,
     and each job drops the copies where its rows are narrowest, or does without if they do no harm.
     The ``optional`` tables count as empty if they do not exist, and those in ``stored_as`` lie under other names.
+    Given the folder of a ``genome_index``, the FASTA is never read and need not exist.
     """
 
     spark: SparkSession
     data_dir: str
     optional: Sequence[str] = ()
     stored_as: Mapping[str, str] = field(default_factory=dict)
+    genome_index: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """One input table."""
-        if name in self.optional and f"{name}.parquet" not in list_names(self.spark, self.data_dir):
+        if self._is_absent(name):
             return empty_table(self.spark, SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name, self.stored_as.get(name))
 
+    def files(self, name: str) -> DataFrame:
+        """One row for each Parquet file of a table. Asking for its ``_metadata`` does not open it."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(f"{self.data_dir}/{self.stored_as.get(name, name)}.parquet")
+
     def fingerprint(self, *names: str) -> tuple[int, int | None]:
-        """The ``file_fingerprint`` of these tables."""
-        return file_fingerprint({name: self.table(name) for name in names})
+        """The ``file_fingerprint`` of those of these tables that exist."""
+        return file_fingerprint({name: self.table(name) for name in names if not self._is_absent(name)})
+
+    def describe_targets(self, describe: Callable[[Mapping[str, DataFrame]], object]) -> object:
+        """What ``describe`` makes of the tables behind ``targets``. A genome index speaks for itself."""
+        tables = {name: self.table(name) for name in ("barcode_whitelist", "gene_annotation")}
+        if self.genome_index:
+            return describe(tables), self.genome().digest
+        return describe(tables | {"genome_fasta": self.table("genome_fasta")})
 
     def whitelist(self) -> DataFrame:
         """The allowed cell barcodes."""
         return parse_whitelist(self.table("barcode_whitelist"))
 
-    def genome(self) -> DataFrame:
-        """The alignment targets as stored, positioned pieces."""
+    def genome(self) -> Genome:
+        """The alignment targets: their index, or else their stored, positioned pieces."""
+        if self.genome_index:
+            return open_genome_index(self.spark, self.genome_index)
         return checkpoint(parse_fasta(self.table("genome_fasta")))
 
     def targets(self) -> Targets:
@@ -124,3 +142,6 @@ class Inputs:
         """The unique counts with their barcodes' calls."""
         counts = checkpoint(self.unique_counts())
         return CalledCounts(counts, threshold_cells(barcode_totals(counts)))
+
+    def _is_absent(self, name: str) -> bool:
+        return name in self.optional and f"{name}.parquet" not in list_names(self.spark, self.data_dir)

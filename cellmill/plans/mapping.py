@@ -1,21 +1,37 @@
-"""Jobs that match trimmed reads to the genome."""
+"""Jobs that match trimmed reads to the genome. A ``genome_index`` from ``index_genome`` takes the place of the FASTA."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.operators.alignment import HIT_COLUMNS, accepted, align_inserts, mapping_statistics, unmapped
+from cellmill.functions.dna import reverse_complement
+from cellmill.operators.alignment import (
+    HIT_COLUMNS,
+    accepted,
+    align_inserts,
+    hits_per_contig,
+    mapping_statistics,
+    unmapped,
+)
 from cellmill.operators.barcodes import extract_tags
 from cellmill.operators.demux import LIBRARY
+from cellmill.operators.gapped import align_with_gaps
+from cellmill.operators.genome import Genome
+from cellmill.operators.hits import MINUS_STRAND_BIT, first_records, has_flag
+from cellmill.operators.intervals import INTERVAL
 from cellmill.operators.isomirs import match_variants, variant_shares
 from cellmill.operators.joins import lookup
 from cellmill.operators.tagging import Targets, tag_alignments
 from cellmill.operators.trimming import trim, trim_and_filter
 from cellmill.plans.inputs import Inputs
+from cellmill.protocol import AlignmentLimits, GapLimits
 from cellmill.sources.fasta import parse_fasta
 from cellmill.sources.fastq import write_fastq
-from cellmill.sources.folders import write_parquet
+from cellmill.sources.folders import read_parquet, write_parquet
+from cellmill.sources.genome_index import open_genome_index, write_genome_index
 from cellmill.sources.sam import coordinate_order
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -28,21 +44,49 @@ def read_genome_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_fasta(Inputs(spark, data_dir).table("genome_fasta"))
 
 
-def align_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align trimmed reads end to end on both strands with at most one mismatch, keeping all best hits."""
-    inputs = Inputs(spark, data_dir)
-    trimmed = trim_and_filter(inputs.raw_reads()).select("read_id", "insert_seq")
-    reads, genome = concurrently(spark, lambda: checkpoint(trimmed.distinct()), inputs.genome)
-    hits = accepted(align_inserts(reads, genome))
-    return lookup(reads, hits, ["insert_seq"], "inner").select("read_id", *HIT_COLUMNS)
+def index_genome(
+    spark: SparkSession, data_dir: str, index_dir: str, limits: AlignmentLimits = AlignmentLimits()
+) -> DataFrame:
+    """Index the alignment targets once, so that later jobs never read or prepare the FASTA. Returns the contigs."""
+    return write_genome_index(Inputs(spark, data_dir).genome(), index_dir, limits).contigs
 
 
-def unmapped_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def align_reads(spark: SparkSession, data_dir: str, genome_index: str | None = None) -> DataFrame:
+    """Align trimmed reads end to end on both strands with at most one mismatch, keeping all best hits."""
+    inputs = Inputs(spark, data_dir, genome_index=genome_index)
+    return _trim_and_align(inputs.raw_reads(), inputs.genome)
+
+
+def align_to_index(raw_reads: DataFrame, index_dir: str, out: str) -> DataFrame:
+    """Write the ``hits`` of ``align_reads`` for any raw reads, and return how they spread over the contigs."""
+    spark = raw_reads.sparkSession
+    index = open_genome_index(spark, index_dir)
+    hits = _trim_and_align(raw_reads, lambda: index)
+    write_parquet(hits, f"{out}/hits")
+    return hits_per_contig(read_parquet(spark, f"{out}/hits", hits.schema.toDDL()), index)
+
+
+def realign_with_indels(
+    spark: SparkSession, data_dir: str, genome_index: str | None = None, gaps: GapLimits = GapLimits()
+) -> DataFrame:
+    """Align an outside aligner's reads anew under the small-RNA limits, allowing one short insertion or deletion."""
+    inputs = Inputs(spark, data_dir, genome_index=genome_index)
+    firsts = first_records(inputs.table("sam_alignments"), ["sample_id", "sam_flag", "seq"])
+    as_read = F.when(has_flag(MINUS_STRAND_BIT), reverse_complement(F.col("seq"))).otherwise(F.col("seq"))
+    sequenced = firsts.where("seq is not null").select("read_id", "sample_id", as_read.alias("insert_seq"))
+    reads, genome = concurrently(spark, lambda: checkpoint(sequenced), inputs.genome)
+    hits = lookup(reads, accepted(align_with_gaps(reads, genome, gaps=gaps)), ["insert_seq"], "inner")
+    return hits.select("read_id", *INTERVAL, "sample_id", "cigar", "nm", "score", "nh")
+
+
+def unmapped_reads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, genome_index: str | None = None
+) -> DataFrame:
     """Set aside the trimmed reads without an accepted alignment, with the reason, to look for contamination.
 
     Writes them with their barcode reads as FASTQ per run, under ``unmapped``.
     """
-    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "unmapped_reads")
+    inputs, out = Inputs(spark, data_dir, genome_index=genome_index), output_dir(spark, out_dir, "unmapped_reads")
     trimmed = trim_and_filter(inputs.raw_reads(), qualities="r3_qual").select("read_id", "run_id", *_BASES)
     reads, genome = concurrently(spark, lambda: checkpoint(trimmed.distinct()), inputs.genome)
     lost = unmapped(reads, align_inserts(reads, genome))
@@ -50,9 +94,9 @@ def unmapped_reads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return lost.drop("bc_seq", "bc_qual")
 
 
-def alignment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def alignment_stats(spark: SparkSession, data_dir: str, genome_index: str | None = None) -> DataFrame:
     """Follow each library's reads through trimming and alignment: unique, multi-locus, too many or unmapped."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, genome_index=genome_index)
 
     def count_inserts() -> DataFrame:
         reads = trim(inputs.library_reads()).select("read_id", *LIBRARY, "insert_seq").distinct()
@@ -82,12 +126,14 @@ def isomir_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return variant_shares(*concurrently(spark, lambda: checkpoint(inserts), inputs.isomir_templates))
 
 
-def align_and_tag_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def align_and_tag_reads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, genome_index: str | None = None
+) -> DataFrame:
     """Align each library's reads and tag every hit with barcode, UMI and gene, keeping unmapped reads.
 
     See ``publish_alignments`` for what is written.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, genome_index=genome_index)
     reads, targets = concurrently(spark, inputs.library_reads, inputs.targets)
     rows = tag_library_reads(reads.withColumnsRenamed({"r3": "cdna_seq", "r3_qual": "cdna_qual"}), targets)
     publish_alignments(rows, output_dir(spark, out_dir, "align_and_tag_reads"))
@@ -132,3 +178,10 @@ def publish_alignments(rows: DataFrame, out: str) -> None:
         lambda: write_parquet(rows, f"{out}/alignments", LIBRARY, [*coordinate_order(is_mapped), "read_id", "hi"]),
         lambda: write_fastq(rows.where(~is_mapped), f"{out}/unmapped", LIBRARY, F.col("read_id"), _UNMAPPED_SEGMENTS),
     )
+
+
+def _trim_and_align(raw_reads: DataFrame, load_genome: Callable[[], Genome]) -> DataFrame:
+    trimmed = trim_and_filter(raw_reads).select("read_id", "insert_seq")
+    reads, genome = concurrently(raw_reads.sparkSession, lambda: checkpoint(trimmed.distinct()), load_genome)
+    hits = accepted(align_inserts(reads, genome))
+    return lookup(reads, hits, ["insert_seq"], "inner").select("read_id", *HIT_COLUMNS)

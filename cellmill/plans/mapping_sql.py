@@ -1,6 +1,6 @@
 """The results of ``mapping`` in DuckDB SQL."""
 
-from cellmill.plans.counts_sql import collapsed, gene_sets, single_gene
+from cellmill.plans.counts_sql import FIRST_RECORDS_SQL, collapsed, gene_sets, single_gene
 from cellmill.plans.demux_sql import LIBRARY_READS_SQL
 from cellmill.plans.reads_sql import TRIM_CDNA_READS_SQL, corrected, trimmed, with_inserts
 
@@ -25,6 +25,19 @@ FROM ({READ_GENOME_FASTA_SQL})
 """
 
 
+def _targets(width: str) -> str:
+    """Every position with the bases from there on, as many as the query ``width`` gives."""
+    return f"""
+WITH chunks AS (
+    SELECT seqname, chunk_no, width, concat(bases, lead(bases) OVER (PARTITION BY seqname ORDER BY chunk_no)) AS bases
+    FROM (SELECT seqname, (place - 1) // width AS chunk_no, width, string_agg(base, '' ORDER BY place) AS bases
+          FROM (SELECT *, ({width}) AS width FROM ({_BASES_SQL})) GROUP BY ALL)
+)
+SELECT seqname, chunk_no * width + step AS start_pos, substr(bases, step, width) AS target
+FROM (SELECT *, unnest(range(1, width + 1)) AS step FROM chunks)
+"""
+
+
 def best_matches(reads: str) -> str:
     """All best hits of each insert, however many. One of its first two runs of eight bases is exact."""
     return f"""
@@ -32,13 +45,7 @@ WITH queries AS MATERIALIZED (
     SELECT insert_seq, length(insert_seq) AS size, unnest(['+', '-']) AS strand,
            unnest([insert_seq, reverse(translate(insert_seq, 'ACGT', 'TGCA'))]) AS query
     FROM (SELECT DISTINCT insert_seq FROM ({reads}) WHERE length(insert_seq) >= 16)
-), chunks AS (
-    SELECT seqname, chunk_no, width, concat(bases, lead(bases) OVER (PARTITION BY seqname ORDER BY chunk_no)) AS bases
-    FROM (SELECT seqname, (place - 1) // width AS chunk_no, width, string_agg(base, '' ORDER BY place) AS bases
-          FROM (SELECT *, (SELECT max(size) FROM queries) AS width FROM ({_BASES_SQL})) GROUP BY ALL)
-), targets AS MATERIALIZED (
-    SELECT seqname, chunk_no * width + step AS start_pos, substr(bases, step, width) AS target
-    FROM (SELECT *, unnest(range(1, width + 1)) AS step FROM chunks)
+), targets AS MATERIALIZED ({_targets("SELECT max(size) FROM queries")}
 ), candidates AS (
     FROM queries JOIN targets ON query[1:8] = target[1:8] UNION FROM queries JOIN targets ON query[9:16] = target[9:16]
 ), passing AS (
@@ -141,3 +148,44 @@ FROM with_genes LEFT JOIN hits USING (insert_seq)
 LEFT JOIN ({collapsed(single_gene("FROM with_genes"), "run_id, sample_id, cb, gx")})
 USING (run_id, sample_id, cb, gx, ur)
 """
+
+# One side of the gap has eight exact bases at the read's end, or else ten with one mismatch.
+REALIGN_WITH_INDELS_SQL = f"""
+WITH reads AS MATERIALIZED (
+    SELECT read_id, sample_id, if(strand = '-', reverse(translate(seq, 'ACGT', 'TGCA')), seq) AS bases
+    FROM ({FIRST_RECORDS_SQL}) WHERE length(seq) >= 16
+), queries AS MATERIALIZED (
+    SELECT bases, length(bases) AS size, unnest(['+', '-']) AS strand,
+           unnest([bases, reverse(translate(bases, 'ACGT', 'TGCA'))]) AS query
+    FROM (SELECT DISTINCT bases FROM reads)
+), targets AS MATERIALIZED ({_targets("SELECT max(size) + 3 FROM queries")}
+), anchors AS (
+    SELECT DISTINCT query, size, at_end, unnest([if(at_end, right(ten, 8), left(ten, 8))] || flatten(
+        [[left(ten, i) || base || ten[i + 2:] FOR base IN ['A', 'C', 'G', 'T']] FOR i IN range(10)])) AS anchor
+    FROM (SELECT *, unnest([false, true]) AS at_end, unnest([left(query, 10), right(query, 10)]) AS ten FROM queries)
+), starts AS (
+    SELECT DISTINCT query, size, shift, seqname, start_pos - if(at_end, size + shift - length(anchor), 0) AS start_pos
+    FROM anchors
+    JOIN (SELECT seqname, start_pos, unnest([left(target, 8), left(target, 10)]) AS anchor FROM targets) USING (anchor),
+    range(-3, 4) shifts(shift)
+), splits AS (
+    SELECT *, unnest(if(shift = 0, [size], range(4, n_paired - 3))) AS n_left
+    FROM (SELECT starts.*, size + least(shift, 0) AS n_paired, rpad(target, (size + shift)::INT, '#') AS stretch
+          FROM starts JOIN targets USING (seqname, start_pos) WHERE length(target) >= size + shift)
+    WHERE hamming(left(query, 4) || right(query, 4), left(stretch, 4) || right(stretch, 4)) <= 1
+), passing AS (
+    SELECT *, hamming(left(query, n_left) || right(query, n_paired - n_left),
+                      left(stretch, n_left) || right(stretch, n_paired - n_left))::INT AS nm,
+           (n_paired - 2 * nm - if(shift = 0, 0, 2 + 2 * abs(shift)))::INT AS score
+    FROM splits WHERE nm = 0 AND n_paired >= 16 OR nm = 1 AND n_paired >= 20
+    QUALIFY row_number() OVER (PARTITION BY query, seqname, start_pos, shift ORDER BY nm, n_left) = 1
+), hits AS (
+    SELECT *, (count(*) OVER (PARTITION BY bases))::INT AS nh
+    FROM (FROM queries JOIN passing USING (query, size) QUALIFY score = max(score) OVER (PARTITION BY bases))
+)
+SELECT read_id, seqname, start_pos, start_pos + size + shift - 1 AS end_pos, strand, sample_id,
+       concat(n_left, 'M', if(shift = 0, '', concat(abs(shift), if(shift > 0, 'D', 'I'), n_paired - n_left, 'M')))
+           AS cigar,
+       nm, score, nh
+FROM reads JOIN hits USING (bases) WHERE nh <= 50
+"""

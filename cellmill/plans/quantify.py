@@ -1,7 +1,8 @@
 """The end-to-end jobs: from base calls, multiplexed reads or FASTQ files to cell by gene matrices.
 
 ``mode`` says how multi-gene molecules are shared. Several modes may be given: the first fills ``n_total``, and
-each further one adds a column and a matrix file of its own.
+each further one adds a column and a matrix file of its own. ``genome_index`` is the folder of an index from
+``index_genome``, which then takes the place of the FASTA.
 """
 
 from __future__ import annotations
@@ -28,15 +29,16 @@ from cellmill.plans.reports import publish_reports
 from cellmill.plans.runs import RUN_TABLES, dispatch_runs, raw_inputs
 from cellmill.protocol import UNDETERMINED, Protocol
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
-from cellmill.sources.ledger import Commit, Ledger, stage_label
+from cellmill.sources.ledger import Commit, Ledger, file_fingerprint, stage_label
 from cellmill.sources.matrix import MATRIX_FILE, write_matrices
 from cellmill.sources.reports import read_reports
 from cellmill.sources.tables import SCHEMAS
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
+COUNTS_SCHEMA = "run_id string, sample_id string, cb string, gene_id string, n_unique bigint, n_total double"
+
 _READ = (*LIBRARY, "bc_seq", "cdna_seq")
 _SHEET_TABLES = ("sequencing_runs", "sample_manifest")
-_TARGET_TABLES = ("barcode_whitelist", "genome_fasta", "gene_annotation")
 _SORTED_OUT_SCHEMA = f"{SCHEMAS['cluster_reads']}, project_id string, sample_id string, index_mismatches int"
 
 Modes = str | Sequence[str]
@@ -49,28 +51,33 @@ def quantify_reads(
     mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
     reports: bool = False,
+    genome_index: str | None = None,
 ) -> DataFrame:
     """From multiplexed reads to molecules per library, cell and gene.
 
     Writes what ``quantify_module`` writes, and the runs whose sheet failed validation as ``rejected_runs``.
     """
-    modes, out = _checked(mode), output_dir(spark, out_dir, "quantify_reads")
+    modes, out = checked_modes(mode), output_dir(spark, out_dir, "quantify_reads")
 
     def quantify(reads: DataFrame, targets: Targets) -> DataFrame:
         return quantify_module(reads.select("read_id", *_READ).distinct(), targets, out, modes, protocol, reports)
 
-    return with_multiplexed_reads(Inputs(spark, data_dir), out, protocol, quantify)
+    return with_multiplexed_reads(Inputs(spark, data_dir, genome_index=genome_index), out, protocol, quantify)
 
 
 def write_qc_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, protocol: Protocol = Protocol()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    protocol: Protocol = Protocol(),
+    genome_index: str | None = None,
 ) -> DataFrame:
     """From multiplexed reads to each library's four quality reports and cell-filtered matrix.
 
     Writes what ``quantify_reads`` writes with ``reports``, and returns the metrics as read from those files.
     """
     out = output_dir(spark, out_dir, "write_qc_reports")
-    quantify_reads(spark, data_dir, out, protocol=protocol, reports=True)
+    quantify_reads(spark, data_dir, out, protocol=protocol, reports=True, genome_index=genome_index)
     return read_reports(spark, f"{out}/reports")
 
 
@@ -80,13 +87,14 @@ def quantify_fastq(
     out_dir: str | None = None,
     mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
+    genome_index: str | None = None,
 ) -> DataFrame:
     """The fastq module: from delivered files to molecules per library, cell and gene, with no sample sheet.
 
     Writes what ``pair_reads`` and ``quantify_module`` write.
     """
-    modes, inputs, out = _checked(mode), Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_fastq")
-    lines = inputs.table("fastq_lines")
+    modes, inputs = checked_modes(mode), Inputs(spark, data_dir, genome_index=genome_index)
+    lines, out = inputs.table("fastq_lines"), output_dir(spark, out_dir, "quantify_fastq")
     reads, targets = concurrently(spark, lambda: delivered_reads(lines, out, protocol), inputs.targets)
     return quantify_module(reads, targets, out, modes, protocol)
 
@@ -97,6 +105,7 @@ def complete_run(
     out_dir: str | None = None,
     mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
+    genome_index: str | None = None,
 ) -> DataFrame:
     """The complete module: from base calls and spreadsheets to molecules per library, cell and gene.
 
@@ -104,8 +113,9 @@ def complete_run(
     the same ``out_dir``, the job reuses a finished stage if the files of its input tables and its settings are
     unchanged, and otherwise does it anew. So a restart always gives what a fresh run would.
     """
-    modes, inputs = _checked(mode), Inputs(spark, data_dir)
+    modes, inputs = checked_modes(mode), Inputs(spark, data_dir, genome_index=genome_index)
     ledger = Ledger(spark, output_dir(spark, out_dir, "complete_run"))
+    targets_version = inputs.describe_targets(file_fingerprint)
 
     def demux(stage: Commit) -> None:
         runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
@@ -117,7 +127,7 @@ def complete_run(
         reads = library_reads(load_demultiplexed(spark, demuxed.path), protocol)
         quantify_module(reads, inputs.targets(), stage.path, modes, protocol)
 
-    label = stage_label(f"quantify-{'-'.join(modes)}", demuxed.label, inputs.fingerprint(*_TARGET_TABLES), protocol)
+    label = stage_label(f"quantify-{'-'.join(modes)}", demuxed.label, targets_version, protocol)
     return load_counts(spark, ledger.commit_once(label, quantify).path, modes)
 
 
@@ -127,6 +137,7 @@ def launch_runs(
     out_dir: str | None = None,
     mode: Modes = "Uniform",
     protocol: Protocol = Protocol(),
+    genome_index: str | None = None,
 ) -> DataFrame:
     """The single entry point: run for every run the module that ``dispatch_runs`` grants it, on all its data.
 
@@ -138,10 +149,10 @@ def launch_runs(
     Otherwise it is the reason of ``dispatch_runs``, or 'rejected_sheet' (see ``sheet_status``), or 'unused_input'
     for data that the run's module cannot take. ``unused_inputs`` names the tables whose rows were not processed.
     """
-    modes, inputs = _checked(mode), Inputs(spark, data_dir, optional=RUN_TABLES)
+    modes, inputs = checked_modes(mode), Inputs(spark, data_dir, optional=RUN_TABLES, genome_index=genome_index)
     ledger = Ledger(spark, output_dir(spark, out_dir, "launch_runs"))
     demux_label = stage_label("demux", inputs.fingerprint(*_SHEET_TABLES, "basecall_files", "cluster_reads"))
-    counted_from = (demux_label, inputs.fingerprint(*_TARGET_TABLES, "fastq_lines"), protocol)
+    counted_from = (demux_label, inputs.fingerprint("fastq_lines"), inputs.describe_targets(file_fingerprint), protocol)
     sheets = checkpoint(check_sheets(inputs.table("sample_manifest"), inputs.table("sequencing_runs")))
     plan = checkpoint(_launch_plan(dispatch_runs(spark, data_dir), sheets, raw_inputs(inputs)))
 
@@ -197,7 +208,7 @@ def quantify_module(
     library's ``matrices``, the reads left after each step as ``stage_counts`` and, with ``reports``, what
     ``publish_reports`` writes. Only the reports need the alignments of reads whose UMI is unusable.
     """
-    spark, (first, *others) = reads.sparkSession, _checked(mode)
+    spark, (first, *others) = reads.sparkSession, checked_modes(mode)
     wanted = F.lit(reports) | (F.col("umi_status") == "ok")
     tagged = tag_reads(checkpoint(_distinct_reads(reads, protocol)), LIBRARY, targets, protocol, align_only=wanted)
     tagged = checkpoint(tagged.drop("cr", "insert_seq"))
@@ -219,9 +230,8 @@ def quantify_module(
 
 def load_counts(spark: SparkSession, out: str, mode: Modes = "Uniform") -> DataFrame:
     """The counts that ``quantify_module`` wrote in that ``mode``."""
-    totals = ["n_total", *(MULTI_GENE_MODES[other] for other in _checked(mode)[1:])]
-    schema = "run_id string, sample_id string, cb string, gene_id string, n_unique bigint"
-    return read_parquet(spark, f"{out}/counts", ", ".join([schema, *(f"{total} double" for total in totals)]))
+    further = [f"{MULTI_GENE_MODES[other]} double" for other in checked_modes(mode)[1:]]
+    return read_parquet(spark, f"{out}/counts", ", ".join([COUNTS_SCHEMA, *further]))
 
 
 def with_multiplexed_reads(
@@ -252,7 +262,8 @@ def delivered_reads(lines: DataFrame, out: str, protocol: Protocol) -> DataFrame
     return pair_reads(lines, out, protocol.barcodes).where(F.col("project_id") != UNDETERMINED)
 
 
-def _checked(mode: Modes) -> list[str]:
+def checked_modes(mode: Modes) -> list[str]:
+    """One or several multi-gene modes as a list. An unknown one is refused."""
     modes = [mode] if isinstance(mode, str) else list(mode)
     check_modes(modes)
     return modes

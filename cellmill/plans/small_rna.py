@@ -32,31 +32,40 @@ from cellmill.sources.folders import write_parquet
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
 
-def quantify_small_rna(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quantify_small_rna(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, genome_index: str | None = None
+) -> DataFrame:
     """From multiplexed reads to each library's miRNA, all-biotype and isomiR matrices.
 
     Writes what ``small_rna_module`` writes, and the runs whose sheet failed validation as ``rejected_runs``.
     """
-    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "quantify_small_rna")
+    inputs = Inputs(spark, data_dir, genome_index=genome_index)
+    out = output_dir(spark, out_dir, "quantify_small_rna")
     return with_multiplexed_reads(inputs, out, Protocol(), lambda reads, targets: small_rna_module(reads, targets, out))
 
 
-def small_rna_from_fastq(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def small_rna_from_fastq(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, genome_index: str | None = None
+) -> DataFrame:
     """From delivered FASTQ files to the three small-RNA matrices, keeping tagged alignments and unmapped reads.
 
     Writes what ``pair_reads`` and ``small_rna_module`` write, and the name behind each id as ``read_ids``.
     """
-    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "small_rna_from_fastq")
+    inputs = Inputs(spark, data_dir, genome_index=genome_index)
+    out = output_dir(spark, out_dir, "small_rna_from_fastq")
     reads = delivered_reads(inputs.table("fastq_lines"), out, Protocol())
     return small_rna_module(_with_read_ids(reads, READ, out), inputs.targets(), out)
 
 
-def small_rna_from_basecalls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def small_rna_from_basecalls(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, genome_index: str | None = None
+) -> DataFrame:
     """From the base calls of 'complete' runs to the three small-RNA matrices, keeping tagged alignments.
 
     Writes what ``demux_module`` and ``small_rna_module`` write, and the cluster behind each id as ``read_ids``.
     """
-    inputs, out = Inputs(spark, data_dir), output_dir(spark, out_dir, "small_rna_from_basecalls")
+    inputs = Inputs(spark, data_dir, genome_index=genome_index)
+    out = output_dir(spark, out_dir, "small_rna_from_basecalls")
     runs = with_defaults(inputs.table("sequencing_runs")).where(F.col("run_module") != "demux")
     demux_module(inputs.table("basecall_files"), runs, inputs.table("sample_manifest"), out)
     reads = library_reads(load_demultiplexed(spark, out), Protocol())

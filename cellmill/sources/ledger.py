@@ -26,6 +26,8 @@ _MARKERS = "_commits"
 
 def file_fingerprint(tables: Mapping[str, DataFrame]) -> tuple[int, int | None]:
     """A value that changes whenever a file of these tables is added, removed or rewritten. No column is read."""
+    if not tables:
+        return 0, None
     stamp = [f"_metadata.file_{part}" for part in ("name", "size", "modification_time")]
     files = (table.select(F.xxhash64(F.lit(name), *stamp).alias("file")) for name, table in tables.items())
     return tuple(reduce(DataFrame.union, files).distinct().agg(F.count("*"), F.bit_xor("file")).first())
@@ -44,6 +46,11 @@ class Commit:
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """The folder's name within the ledger, which stays valid if the ledger is moved."""
+        return self.path.rpartition("/")[2]
+
 
 class Ledger:
     """The ``commits`` under ``path`` in order: those finished when it was opened, and those it has made since.
@@ -60,6 +67,10 @@ class Ledger:
         """The finished change with this label, if there is one."""
         return next((commit for commit in self.commits if commit.label == label), None)
 
+    def newest(self, kind: str) -> Commit | None:
+        """The last finished change whose label starts with ``kind``, if there is one."""
+        return next((commit for commit in reversed(self.commits) if commit.label.startswith(kind)), None)
+
     def commit(self, label: str, write: Callable[[Commit], object]) -> Commit:
         """Let ``write`` fill a new folder, and record it as finished only if that succeeds."""
         name = f"{len(self.commits) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"

@@ -11,15 +11,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cellmill.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(f"{data_dir}/{name}.parquet").exists():
-                connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(f"{table}/*.parquet" if table.is_dir() else str(table)).create_view(table.stem)
         return pa.table(connection.sql(sql))
 
 

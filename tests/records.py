@@ -1,4 +1,4 @@
-"""A handful of made-up alignment records on two genes, all from one cell."""
+"""A handful of made-up alignment records on two genes, all from one cell, and small genomes."""
 
 from cellmill.sources.tables import SCHEMAS
 
@@ -19,3 +19,13 @@ def alignment_records(spark, hits):
         for read_id, hit_no, gene, umi in hits
     ]
     return spark.createDataFrame(records, SCHEMAS["sam_alignments"])
+
+
+def genome_pieces(spark, contigs, width=60):
+    """The contigs as ``parse_fasta`` would give them from lines of that width."""
+    pieces = [
+        (name, start + 1, min(start + width, len(bases)), bases[start : start + width])
+        for name, bases in contigs.items()
+        for start in range(0, len(bases), width)
+    ]
+    return spark.createDataFrame(pieces, "seqname string, start_pos long, end_pos long, seq string")

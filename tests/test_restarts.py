@@ -10,23 +10,14 @@ from cellmill.plans.basecalls_sql import DEMUX_RUN_SQL
 from cellmill.plans.catalogues import merge_edits, precursor_edits, store_named_features
 from cellmill.plans.inputs import Inputs
 from cellmill.plans.quantify_sql import COMPLETE_RUN_SQL, LAUNCH_RUNS_SQL
+from cellmill.plans.runs import RUN_TABLES
 from cellmill.plans.topups import load_merged_counts, merge_delivery
 from cellmill.sources.features import parse_gff3
 from cellmill.sources.ledger import KeyedTable, Ledger
+from tests.awkward import AwkwardLab, write_tables
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.records import alignment_records, two_genes
-
-
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
-def stop_after(function):
-    def stopping(*arguments, **options):
-        function(*arguments, **options)
-        raise Stop
-
-    return stopping
+from tests.stops import Stop, stop_after
 
 
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
@@ -128,3 +119,26 @@ def test_a_restart_after_more_input_equals_a_fresh_run(spark, awkward_dir, tmp_p
         results.append(job(spark, str(data_dir), str(tmp_path / "out")).toArrow())
     assert results[0].num_rows < results[1].num_rows
     assert_same_rows(results[1], run_sql(awkward_dir, sql))
+
+
+@pytest.mark.parametrize(
+    "given",
+    [["fastq_lines"], ["basecall_files", "sample_manifest"], ["cluster_reads", "sample_manifest"]],
+    ids=["only FASTQ", "only base calls", "only multiplexed reads"],
+)
+def test_runs_are_launched_with_only_the_tables_that_a_lab_has(spark, tmp_path, given):
+    absent = set(RUN_TABLES) - set(given)
+    tables = {name: table for name, table in AwkwardLab(1).tables().items() if name not in absent}
+    with_empty_tables = write_tables(tmp_path / "all", tables)
+    ignore = shutil.ignore_patterns(*(f"{name}.*" for name in absent))
+    data_dir = shutil.copytree(with_empty_tables, tmp_path / "some", ignore=ignore)
+    launched = quantify.launch_runs(spark, str(data_dir)).toArrow()
+    assert_same_rows(launched, run_sql(with_empty_tables, LAUNCH_RUNS_SQL))
+    assert sum(launched["n_molecules"].to_pylist()) > 0
+
+
+def test_a_table_that_appears_makes_the_stages_stale(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, str(tmp_path), optional=RUN_TABLES)
+    without = inputs.fingerprint(*RUN_TABLES)
+    shutil.copy(f"{awkward_dir}/fastq_lines.parquet", tmp_path)
+    assert inputs.fingerprint(*RUN_TABLES) != without == inputs.fingerprint("cluster_reads")
