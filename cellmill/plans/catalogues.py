@@ -14,11 +14,12 @@ from cellmill.functions.attributes import gff3_attribute, gff3_pairs, gtf_pairs
 from cellmill.functions.genes import rank_in
 from cellmill.operators import catalogues
 from cellmill.operators.annotation import union_annotations
+from cellmill.operators.hierarchy import resolve_parents
 from cellmill.operators.naming import make_unique
 from cellmill.operators.ordering import number_rows
 from cellmill.plans.inputs import GTF_CATALOGUE, Inputs
 from cellmill.sources.features import broken_lines, gtf_line, parse_gff3, write_gtf
-from cellmill.sources.folders import write_parquet
+from cellmill.sources.folders import write_delimited, write_parquet
 from cellmill.sources.ledger import KeyedTable, Ledger
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -48,6 +49,18 @@ def make_names_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_unique(ids.withColumn("unique_id", F.col("feature_id")), {"unique_id": "_"}, ["catalogue"], ["line_no"])
 
 
+def resolve_feature_parents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link each GFF3 feature to its top-level ancestor by id instead of line order, and tell how deep it lies.
+
+    Writes the orphans and the features that lead into a cycle, by line, as ``unresolved_features``.
+    """
+    resolved = resolve_parents(parse_gff3(_gff3_lines(Inputs(spark, data_dir))))
+    unresolved = resolved.where("depth is null").drop("depth", "root_line_no", "root_id")
+    out = output_dir(spark, out_dir, "resolve_feature_parents")
+    write_delimited(unresolved, f"{out}/unresolved_features", order=["catalogue", "line_no"])
+    return resolved
+
+
 def build_mirbase_gtf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reshape the primary miRNA catalogue: precursors become genes, mature miRNAs transcripts and exons."""
     lines, out = Inputs(spark, data_dir).catalogue("mirbase"), output_dir(spark, out_dir, "build_mirbase_gtf")

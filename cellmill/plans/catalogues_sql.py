@@ -208,3 +208,37 @@ SELECT row_number() OVER (ORDER BY part, line_no, list_position(['gene', 'transc
                'exon_id "' || exon_id || '"')) AS line_text
 FROM (SELECT 1 AS part, * FROM ({PIRNA_GENES_SQL}) UNION ALL SELECT 2, * FROM ({TRNA_FRAGMENT_GENES_SQL}))
 """
+
+RESOLVE_FEATURE_PARENTS_SQL = f"""
+WITH RECURSIVE features AS MATERIALIZED (
+    SELECT catalogue, line_no, feature_id, list_distinct(
+        [pair[instr(pair, '=') + 1:] FOR pair IN attrs IF split(pair, '=')[1] IN ('Parent', 'Derives_from')]) AS names
+    FROM ({with_attributes(READ_GFF3_FEATURES_SQL, feature_id="ID")})
+), links AS MATERIALIZED (
+    SELECT child.catalogue, child.line_no, min(parent.line_no) AS parent_line
+    FROM (SELECT catalogue, line_no, unnest(names) AS name FROM features) child
+    JOIN features parent ON parent.catalogue = child.catalogue AND parent.feature_id = name
+    GROUP BY child.catalogue, child.line_no, name
+), ancestry(catalogue, line_no, ancestor, depth) USING KEY (catalogue, line_no, ancestor) AS (
+    SELECT *, 1 FROM links
+    UNION
+    SELECT DISTINCT links.catalogue, links.line_no, above.ancestor, above.depth + 1
+    FROM links JOIN ancestry above ON above.catalogue = links.catalogue AND above.line_no = parent_line
+    ANTI JOIN recurring.ancestry known
+        ON known.catalogue = links.catalogue AND known.line_no = links.line_no AND known.ancestor = above.ancestor
+), reached AS (
+    SELECT path.catalogue, path.line_no, bool_or(loop.line_no IS NOT NULL) AS meets_loop,
+           min({{depth: path.depth, line_no: above.line_no, id: feature_id}}) FILTER (len(names) = 0) AS root
+    FROM (FROM ancestry UNION ALL SELECT catalogue, line_no, line_no, 0 FROM features) path
+    JOIN features above ON above.catalogue = path.catalogue AND above.line_no = path.ancestor
+    LEFT JOIN (FROM ancestry WHERE line_no = ancestor) loop
+        ON loop.catalogue = path.catalogue AND loop.line_no = path.ancestor
+    GROUP BY ALL
+)
+SELECT catalogue, line_no, feature_id, len(names)::INT AS n_parents, (n_parents - coalesce(n, 0))::INT AS n_missing,
+       CASE WHEN n_parents = 0 THEN 'root' WHEN root.depth > 0 THEN 'child' WHEN meets_loop THEN 'cycle'
+            ELSE 'orphan' END AS status,
+       root.depth, root.line_no AS root_line_no, root.id AS root_id
+FROM features JOIN reached USING (catalogue, line_no)
+LEFT JOIN (SELECT catalogue, line_no, count(*) AS n FROM links GROUP BY ALL) USING (catalogue, line_no)
+"""

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cellmill.plans.inputs import DEEP_TABLES
 from cellmill.sources.tables import SCHEMAS
 
 START = datetime(2026, 3, 1, tzinfo=UTC)
@@ -68,12 +69,13 @@ SHEETS = {
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all input tables; those that are not given are empty."""
+    """Write all input tables; those that are not given are empty. The deep libraries repeat the others."""
     folder.mkdir(exist_ok=True)
     for name, ddl in SCHEMAS.items():
         schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        for stored_as in {name, DEEP_TABLES.get(name, name)}:
+            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{stored_as}.parquet")
     return str(folder)
 
 

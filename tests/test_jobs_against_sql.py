@@ -54,6 +54,7 @@ SQL_OF_JOB = {
     reads.correct_barcodes: reads_sql.CORRECT_BARCODES_SQL,
     reads.barcode_stats: reads_sql.BARCODE_STATS_SQL,
     reads.trim_cdna_reads: reads_sql.TRIM_CDNA_READS_SQL,
+    reads.trim_adapters_with_errors: reads_sql.TRIM_ADAPTERS_WITH_ERRORS_SQL,
     reads.insert_length_profile: reads_sql.INSERT_LENGTH_PROFILE_SQL,
     reads.collapse_inserts: reads_sql.COLLAPSE_INSERTS_SQL,
     fastq.label_fastq_files: fastq_sql.LABEL_FASTQ_FILES_SQL,
@@ -61,6 +62,7 @@ SQL_OF_JOB = {
     fastq.merge_fastq_mates: fastq_sql.MERGE_FASTQ_MATES_SQL,
     mapping.read_genome_fasta: mapping_sql.READ_GENOME_FASTA_SQL,
     mapping.align_reads: mapping_sql.ALIGN_READS_SQL,
+    mapping.realign_with_indels: mapping_sql.REALIGN_WITH_INDELS_SQL,
     mapping.unmapped_reads: mapping_sql.UNMAPPED_READS_SQL,
     mapping.alignment_stats: mapping_sql.ALIGNMENT_STATS_SQL,
     mapping.annotate_isomirs: mapping_sql.ANNOTATE_ISOMIRS_SQL,
@@ -82,6 +84,7 @@ SQL_OF_JOB = {
     alignments.filter_alignments: alignments_sql.FILTER_ALIGNMENTS_SQL,
     alignments.select_best_hits: alignments_sql.SELECT_BEST_HITS_SQL,
     alignments.strand_coverage: alignments_sql.STRAND_COVERAGE_SQL,
+    alignments.annotation_coverage: alignments_sql.ANNOTATION_COVERAGE_SQL,
     alignments.unannotated_loci: alignments_sql.UNANNOTATED_LOCI_SQL,
     alignments.dedup_alignments: alignments_sql.DEDUP_ALIGNMENTS_SQL,
     alignments.split_reads_by_cell: alignments_sql.SPLIT_READS_BY_CELL_SQL,
@@ -112,6 +115,7 @@ SQL_OF_JOB = {
     reports.collect_qc_reports: reports_sql.COLLECT_QC_REPORTS_SQL,
     catalogues.read_gff3_features: catalogues_sql.READ_GFF3_FEATURES_SQL,
     catalogues.read_gtf_features: catalogues_sql.READ_GTF_FEATURES_SQL,
+    catalogues.resolve_feature_parents: catalogues_sql.RESOLVE_FEATURE_PARENTS_SQL,
     catalogues.make_names_unique: catalogues_sql.MAKE_NAMES_UNIQUE_SQL,
     catalogues.build_mirbase_gtf: catalogues_sql.BUILD_MIRBASE_GTF_SQL,
     catalogues.build_mirgenedb_gtf: catalogues_sql.BUILD_MIRGENEDB_GTF_SQL,
@@ -146,6 +150,10 @@ WHOLE_WORKFLOWS = [
     features.count_feature_matrix,
     features.count_isomir_matrix,
     annotation.small_rna_host_genes,
+    reads.trim_adapters_with_errors,
+    mapping.realign_with_indels,
+    alignments.annotation_coverage,
+    catalogues.resolve_feature_parents,
 ]
 
 
