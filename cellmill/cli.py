@@ -1,4 +1,4 @@
-"""The command line: list the jobs, import files as input tables, and run a job."""
+"""The command line: import files as input tables, run a job, and keep and use the stores."""
 
 from __future__ import annotations
 
@@ -6,18 +6,26 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from cellmill import plans
 from cellmill.operators.counting import MULTI_GENE_MODES
+from cellmill.plans.fastq import check_delivery
+from cellmill.plans.inputs import Inputs
+from cellmill.plans.mapping import index_genome
+from cellmill.plans.refresh import RunStore
+from cellmill.protocol import Adapter, Protocol, Trimming
 from cellmill.session import build_session
+from cellmill.sources.alignment_store import AlignmentStore, store_alignments
 from cellmill.sources.ingest import IMPORTERS, import_table
 
 Job = Callable[..., DataFrame]
 
-_JOB_OPTIONS = ("out_dir", "mode", "modes", "index_fastq")
+_JOB_OPTIONS = ("out_dir", "mode", "modes", "index_fastq", "genome_index")
+_DATA_DIR = "the folder of input tables"
 
 
 def find_jobs() -> dict[str, Job]:
@@ -33,48 +41,128 @@ def find_jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    jobs = find_jobs()
-    parser = _parser(jobs)
-    arguments = parser.parse_args(argv)
-    if arguments.command == "jobs":
-        for name, job in sorted(jobs.items()):
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-    elif arguments.command == "import":
-        import_table(build_session(), arguments.table, arguments.path, arguments.data_dir)
+    """Carry out one command. A table that it returns is stored under ``--result``, or its first rows are shown."""
+    arguments = _parser().parse_args(argv)
+    result = arguments.carry_out(arguments)
+    if result is None:
+        return
+    if arguments.result:
+        result.write.parquet(arguments.result)
     else:
-        job = jobs[arguments.job]
-        options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
-        if unknown := options.keys() - inspect.signature(job).parameters.keys():
-            parser.error(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
-        result = job(build_session(), arguments.data_dir, **options)
-        if arguments.result:
-            result.write.parquet(arguments.result)
-        else:
-            result.show(truncate=40)
-
-
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+        result.show(truncate=40)
+
+
+def _jobs(_: argparse.Namespace) -> None:
+    for name, job in sorted(find_jobs().items()):
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    import_table(build_session(), arguments.table, arguments.path, arguments.data_dir)
+
+
+def _run(arguments: argparse.Namespace) -> DataFrame:
+    job = find_jobs()[arguments.job]
+    accepted = inspect.signature(job).parameters
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
+    if arguments.adapter:
+        protocol = _protocol(arguments)
+        options |= {"protocol": protocol} if "protocol" in accepted else {"adapter": protocol.trimming.adapter}
+    if unknown := options.keys() - accepted.keys():
+        arguments.refuse(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
+    return job(build_session(), arguments.data_dir, **options)
+
+
+def _index(arguments: argparse.Namespace) -> DataFrame:
+    return index_genome(build_session(), arguments.data_dir, arguments.index_dir)
+
+
+def _refresh(arguments: argparse.Namespace) -> DataFrame:
+    inputs = Inputs(build_session(), arguments.data_dir, genome_index=arguments.genome_index)
+    store = RunStore(inputs.spark, arguments.store_dir)
+    return store.refresh(inputs, arguments.mode or "Uniform", _protocol(arguments))
+
+
+def _scan(arguments: argparse.Namespace) -> DataFrame:
+    return check_delivery(build_session(), arguments.path)
+
+
+def _store(arguments: argparse.Namespace) -> DataFrame:
+    records = Inputs(build_session(), arguments.data_dir).table("sam_alignments")
+    return store_alignments(records, arguments.store_dir).index
+
+
+def _fetch(arguments: argparse.Namespace) -> DataFrame:
+    store = AlignmentStore(build_session(), arguments.store_dir)
+    return store.region(*arguments.region) if arguments.region else store.cell(*arguments.cell)
+
+
+def _protocol(arguments: argparse.Namespace) -> Protocol:
+    adapter = Adapter(arguments.adapter, arguments.error_rate) if arguments.adapter else None
+    return Protocol(trimming=Trimming(adapter=adapter))
+
+
+def _region(text: str) -> tuple[str, int, int]:
+    if not (parts := re.fullmatch("(.+):([0-9]+)-([0-9]+)", text)):
+        raise argparse.ArgumentTypeError(f"{text!r} is not CONTIG:START-END")
+    return parts[1], int(parts[2]), int(parts[3])
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellmill", description="Single-cell small-RNA sequencing on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs")
 
-    importing = commands.add_parser(
+    def command(name: str, carry_out: Callable, summary: str, **options: object) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, **options)
+        added.set_defaults(carry_out=carry_out, refuse=added.error)
+        return added
+
+    tabular = argparse.ArgumentParser(add_help=False)
+    tabular.add_argument("--result", help="store the result here as Parquet, instead of showing its first rows")
+    counting = argparse.ArgumentParser(add_help=False, parents=[tabular])
+    counting.add_argument("--mode", choices=MULTI_GENE_MODES, nargs="+", help="how multi-gene molecules are shared")
+    counting.add_argument("--genome-index", help="the folder of a genome index, to use in place of the FASTA")
+    counting.add_argument("--adapter", help="trim at this 3' adapter, with errors, instead of at an exact poly-A tail")
+    counting.add_argument("--error-rate", type=float, default=Adapter.error_rate, help="errors per adapter base")
+
+    command("jobs", _jobs, "list the jobs")
+
+    importing = command(
         "import",
-        help="store files as an input table",
+        _import,
+        "store files as an input table",
         epilog="\n".join(f"{table:20}{expected}" for table, (_, expected) in IMPORTERS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     importing.add_argument("table", choices=IMPORTERS, metavar="table")
     importing.add_argument("path", help="the file or folder to read")
-    importing.add_argument("data_dir", help="the folder of input tables")
+    importing.add_argument("data_dir", help=_DATA_DIR)
 
-    running = commands.add_parser("run", help="run a job")
-    running.add_argument("job", choices=jobs, metavar="job")
-    running.add_argument("data_dir", help="the folder of input tables")
+    running = command("run", _run, "run a job", parents=[counting])
+    running.add_argument("job", choices=find_jobs(), metavar="job")
+    running.add_argument("data_dir", help=_DATA_DIR)
     running.add_argument("--out-dir", help="where the job publishes its files")
-    running.add_argument("--result", help="store the job's result here as Parquet, instead of showing its first rows")
-    running.add_argument("--mode", choices=MULTI_GENE_MODES, nargs="+", help="how multi-gene molecules are shared")
-    running.add_argument("--modes", choices=MULTI_GENE_MODES, nargs="+", help="the same, for quantify_alignments")
+    running.add_argument("--modes", choices=MULTI_GENE_MODES, nargs="+", help="as --mode, for quantify_alignments")
     running.add_argument("--index-fastq", action="store_true", help="write FASTQ of the index read too")
+
+    indexing = command("index", _index, "build a genome index", parents=[tabular])
+    indexing.add_argument("data_dir", help=_DATA_DIR)
+    indexing.add_argument("index_dir", help="where the index is kept")
+
+    refreshing = command("refresh", _refresh, "redo the stored runs whose input has changed", parents=[counting])
+    refreshing.add_argument("data_dir", help=_DATA_DIR)
+    refreshing.add_argument("store_dir", help="where the runs' reads and matrices are kept")
+
+    scanning = command("scan", _scan, "check delivered FASTQ files", parents=[tabular])
+    scanning.add_argument("path", help="a file, or a folder of files")
+
+    storing = command("store", _store, "store alignments so that regions and cells can be fetched", parents=[tabular])
+    storing.add_argument("data_dir", help=_DATA_DIR)
+    storing.add_argument("store_dir", help="where the alignments are kept")
+
+    fetching = command("fetch", _fetch, "fetch stored alignments", parents=[tabular])
+    fetching.add_argument("store_dir", help="where the alignments are kept")
+    request = fetching.add_mutually_exclusive_group(required=True)
+    request.add_argument("--region", type=_region, metavar="CONTIG:START-END")
+    request.add_argument("--cell", nargs=2, metavar=("SAMPLE", "BARCODE"))
     return parser
