@@ -41,20 +41,27 @@ class Encoder:
         self._ranks = _merge_ranks(settings["model"]) if _is_plain_byte_level(settings) else None
         self.n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
+    @property
+    def is_plain_byte_level(self) -> bool:
+        return self._ranks is not None
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         texts = Texts.of(column)
-        if self._ranks is None:
+        if not self.is_plain_byte_level:
             encoded = [self._encode_whole(text) for text in _strings(texts)]
             return np.concatenate(encoded), ragged.bounds_of([len(ids) for ids in encoded])
         is_cut = np.append((texts.array == ord(" ")) & np.roll(_ends_visible(texts.array), 1), True)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._memo.apply(self._encode_words, Texts(texts.data, cuts).to_arrow())
+        ids = self._memo.apply(self.encode_words, Texts(texts.data, cuts).to_arrow())
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)].astype(np.int64)
 
-    def _encode_words(self, column: pa.Array) -> pa.ListArray:
-        """Words that could have followed each other in a text are encoded together, which saves most calls."""
+    def encode_words(self, column: pa.Array) -> pa.ListArray:
+        """The ids of each word on its own, for a plain byte-level tokenizer.
+
+        Words that could have followed each other in a text are encoded together, which saves most calls.
+        """
         words = Texts.of(column)
         seams = words.bounds[1:-1]
         is_safe = (words.array[seams] == ord(" ")) & _ends_visible(words.array)[seams - 1]

@@ -74,18 +74,18 @@ class Fragment:
         return {"a": as_struct(self.a), "b": as_struct(self.b), **flags}
 
 
-def fragments_of(pair: TokenizerPair, texts: pa.Array, after: np.ndarray, up_to: np.ndarray) -> Columns:
-    """The fragments of many chunks at once. Offset 0, the start of a document, is a cut.
+def fragments_of(pair: TokenizerPair, encoded: pa.RecordBatch, after: np.ndarray, up_to: np.ndarray) -> Columns:
+    """The fragments of many encoded chunks at once. Offset 0, the start of a document, is a cut.
 
     A chunk that either tokenizer cannot spell exactly has no tokens, and is not ``is_lossless``.
     """
-    a, b, is_lossless = pair.encode(texts)
+    a, b, is_lossless = pair.place(encoded)
     origins, up_to = ragged.bounds_of(up_to), up_to * is_lossless
 
     def within_range(tokens: Tokens) -> Tokens:
         kept = np.flatnonzero((tokens.ends > after[tokens.rows]) & (tokens.ends <= up_to[tokens.rows]))
         ids, rows, ends = (values[kept] for values in tokens)
-        return Tokens(ids.astype(np.int32), rows, origins[rows] + ends)
+        return Tokens(ids, rows, origins[rows] + ends)
 
     def closing(tokens: Tokens, others: Tokens) -> np.ndarray:
         is_end = np.zeros(origins[-1] + 1, bool)

@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmill.functions.arrays import list_offsets
 from cellmill.llm import ragged
 from cellmill.llm.fragments import FRAGMENT_SCHEMA, Fragment, fragments_of
 from cellmill.llm.frames import identified_texts, settle
-from cellmill.llm.kernels import Columns, map_partitions, map_texts
+from cellmill.llm.kernels import Columns, map_partitions, map_texts, text_chunks
 from cellmill.llm.texts import Texts
 from cellmill.llm.tokenizer_pair import Chunk, TokenizerPair
 from cellmill.llm.vocabularies import MEMO_CHUNK_BYTES
@@ -31,7 +32,8 @@ ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 _PART_SCHEMA = "doc_id bigint, part_no bigint, n_parts bigint"
 _ROW_GROUP_BYTES = 2**23
-_GROUPS_PER_STEP = 2**18
+_BYTES_PER_STEP = 2**18
+_GROUPS_PER_STEP = 2**16
 
 
 def align_tokenizations(docs: DataFrame, pair: TokenizerPair, chunk_bytes: int = 2**15, fan_in: int = 16) -> DataFrame:
@@ -96,7 +98,7 @@ def score_links(alignments: DataFrame, counts: DataFrame) -> DataFrame:
     def score(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
         pairs, figures = shared.value
         links = pa.array(_links(a_ids, b_ids, a_sizes, b_sizes)).dictionary_encode()
-        distinct, bounds = links.dictionary.to_numpy(), _bounds(a_sizes)
+        distinct, bounds = links.dictionary.to_numpy(), list_offsets(a_sizes)
         found = figures[np.searchsorted(pairs, distinct)]
         found[found[:, 0] != distinct] = 0
         n_best, count_sum = (ragged.sums(column[links.indices.to_numpy()], bounds) for column in found.T[1:])
@@ -120,9 +122,11 @@ def _cut(long: pa.RecordBatch, pair: TokenizerPair, chunk_bytes: int) -> Iterato
 
 
 def _fragments(chunks: DataFrame, pair: TokenizerPair) -> DataFrame:
-    def align(rows: pa.RecordBatch) -> Iterator[Columns]:
-        fragments = fragments_of(pair, rows["text"], rows["after"].to_numpy(), rows["up_to"].to_numpy())
-        yield {name: rows[name] for name in ("doc_id", "part_no", "n_parts")} | fragments
+    def align(batch: pa.RecordBatch) -> Iterator[Columns]:
+        encoded = pair.encode(batch["text"])
+        for rows in text_chunks(batch["text"], _BYTES_PER_STEP):
+            fragments = fragments_of(pair, encoded[rows], *(batch[end][rows].to_numpy() for end in ("after", "up_to")))
+            yield {name: batch[name][rows] for name in ("doc_id", "part_no", "n_parts")} | fragments
 
     return map_texts(chunks, align, f"{_PART_SCHEMA}, {FRAGMENT_SCHEMA}", MEMO_CHUNK_BYTES)
 
@@ -144,10 +148,6 @@ def _alignments(whole: DataFrame) -> DataFrame:
     return whole.selectExpr("doc_id", *(f"if(is_lossless, {part}, array()) as {name}" for name, part in parts))
 
 
-def _bounds(lists: pa.Array) -> np.ndarray:
-    return ragged.bounds_of(lists.value_lengths().to_numpy())
-
-
 def _links(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> np.ndarray:
     """The link of every group, as A's id in the upper half of a number and B's in the lower."""
     a, b = (
@@ -163,7 +163,7 @@ def _digests(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Ar
     firsts = [ragged.bounds_of(column.flatten().to_numpy()) for column in (a_sizes, b_sizes)]
     numbers = pa.array(np.arange(max(side.max(initial=0) for side in ids) + 1)).cast(pa.string())
     spellings = pa.concat_arrays([pc.binary_join_element_wise(separator, numbers, "") for separator in ",;|"])
-    documents = _bounds(a_sizes)
+    documents = list_offsets(a_sizes)
     hashes = [hashlib.sha256() for _ in range(len(a_sizes))]
 
     for start, stop in pairwise([*range(0, documents[-1], _GROUPS_PER_STEP), documents[-1]]):

@@ -22,6 +22,7 @@ from cellmill.llm.vocabularies import WordMemo, tokenizer_file
 _SPACE = ord(" ")
 _PIECE_SPACE = "▁"
 _CONTINUATION_BYTES = range(0x80, 0xC0)
+_IDS = pa.list_(pa.int32())
 
 
 class Tokens(NamedTuple):
@@ -51,7 +52,9 @@ class TokenizerPair:
     def __init__(self, a_path: str | None = None, b_path: str | None = None) -> None:
         settings = json.loads(tokenizer_file(a_path, "byte_bpe_50k.json").read_bytes())
         self._a = Encoder(json.dumps(settings | {"added_tokens": []}))
-        self._b_model, self._b_memo = tokenizer_file(b_path, "piece_bpe_32k.model").read_bytes(), WordMemo()
+        if not self._a.is_plain_byte_level:
+            raise ValueError("A must be a byte-level BPE tokenizer that neither normalises text nor adds a space.")
+        self._b_model, self._memo = tokenizer_file(b_path, "piece_bpe_32k.model").read_bytes(), WordMemo()
 
         entries = {number: token_bytes(entry) for entry, number in settings["model"]["vocab"].items()}
         of_a = [entries.get(number, b"") for number in range(self._a.n_ids)]
@@ -59,13 +62,26 @@ class TokenizerPair:
         self.a_bytes, self.b_bytes = (pa.array(tokens, pa.large_binary()) for tokens in (of_a, of_b))
         self._is_seam = _seams([*of_a, *of_b])
 
-    def encode(self, column: pa.Array) -> tuple[Tokens, Tokens, np.ndarray]:
-        """The tokens of A and of B, and for each text whether both spell exactly the space and the text."""
+    def encode(self, column: pa.Array) -> pa.RecordBatch:
+        """Each ``text`` with the space before it, and its ids ``a`` and ``b``. A task encodes a distinct word once."""
         bare = Texts.of(column)
-        spaced_bounds = bare.bounds + np.arange(len(bare.bounds))
-        texts = Texts(np.insert(bare.array, bare.bounds[:-1], _SPACE).tobytes(), spaced_bounds)
-        a, a_is_lossless = _place(texts, self.a_bytes, *self._a.encode(texts.to_arrow()))
-        b, b_is_lossless = _place(texts, self.b_bytes, *self._encode_b(texts))
+        data, bounds = np.insert(bare.array, bare.bounds[:-1], _SPACE), bare.bounds + np.arange(len(bare.bounds))
+        spaces, is_cut = np.flatnonzero(data == _SPACE), np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = self._is_seam[data[spaces - 1], _SPACE]
+        # B gives a lone space no token.
+        is_cut[bounds[1:] - 1] = False
+        is_cut[bounds] = True
+        words = Texts(data.tobytes(), np.flatnonzero(is_cut))
+
+        first_words = np.searchsorted(words.bounds, bounds)
+        by_word = self._memo.apply(self._encode_words, words.to_arrow()).flatten()
+        a, b = (pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values) for ids in by_word)
+        return pa.record_batch({"text": Texts(words.data, bounds).to_arrow(), "a": a, "b": b})
+
+    def place(self, encoded: pa.RecordBatch) -> tuple[Tokens, Tokens, np.ndarray]:
+        """The tokens of A and of B in rows of ``encode``, and for each row whether both spell exactly its text."""
+        a, a_is_lossless = _place(encoded["text"], self.a_bytes, encoded["a"])
+        b, b_is_lossless = _place(encoded["text"], self.b_bytes, encoded["b"])
         return a, b, a_is_lossless & b_is_lossless
 
     def chunks(self, text: bytes, size: int) -> Iterator[Chunk]:
@@ -87,21 +103,11 @@ class TokenizerPair:
             context = text[first : seams[np.searchsorted(seams, stop)]]
             yield Chunk(context, start - first + 1 if start else 0, stop - first + 1)
 
-    def _encode_b(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of B and their bounds. Each distinct word is encoded once, and the model restores its space."""
-        data = texts.array
-        spaces = np.flatnonzero(data == _SPACE)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._is_seam[data[spaces - 1], _SPACE]
-        is_cut[texts.bounds[1:] - 1] = False
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        ids = self._b_memo.apply(self._encode_b_words, Texts(texts.data, cuts).to_arrow())
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
-
-    def _encode_b_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Every word starts with a space, which B restores by itself."""
         bare = [word[1:] for word in words.cast(pa.large_string()).to_pylist()]
-        return pa.array(self._b.encode(bare, num_threads=1) if bare else [], pa.list_(pa.int32()))
+        of_b = pa.array(self._b.encode(bare, num_threads=1) if bare else [], _IDS)
+        return ragged.to_structs(a=self._a.encode_words(words).cast(_IDS), b=of_b)
 
     @cached_property
     def _b(self) -> SentencePieceProcessor:
@@ -129,8 +135,9 @@ def _seams(tokens: Iterable[bytes]) -> np.ndarray:
     return is_seam
 
 
-def _place(texts: Texts, vocabulary: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[Tokens, np.ndarray]:
-    spelled, rows = Texts.of(vocabulary.take(ids)), ragged.owners_of(np.diff(bounds))
-    origins = spelled.bounds[bounds]
-    is_lossless = pc.equal(Texts(spelled.data, origins).to_arrow(), texts.to_arrow())
-    return Tokens(ids, rows, spelled.bounds[1:] - origins[rows]), np.array(is_lossless)
+def _place(texts: pa.Array, vocabulary: pa.Array, encoded: pa.Array) -> tuple[Tokens, np.ndarray]:
+    ids, n_ids = encoded.flatten(), encoded.value_lengths().to_numpy()
+    spelled, rows = Texts.of(vocabulary.take(ids)), ragged.owners_of(n_ids)
+    origins = spelled.bounds[ragged.bounds_of(n_ids)]
+    is_lossless = pc.equal(Texts(spelled.data, origins).to_arrow(), texts)
+    return Tokens(ids.to_numpy(), rows, spelled.bounds[1:] - origins[rows]), np.array(is_lossless)

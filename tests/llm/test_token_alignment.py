@@ -89,7 +89,7 @@ def plain_report(texts):
 
 def local_fragments(text, size):
     texts, after, up_to = zip(*LOCAL_PAIR.chunks(text.encode(), size))
-    columns = fragments_of(LOCAL_PAIR, pa.array(texts), np.array(after), np.array(up_to))
+    columns = fragments_of(LOCAL_PAIR, LOCAL_PAIR.encode(pa.array(texts)), np.array(after), np.array(up_to))
     return list(Fragment.from_rows(pa.table(columns)))
 
 
@@ -114,7 +114,8 @@ def test_fragments_of_any_ranges_compose_to_the_whole_in_any_bracketing(text, si
 
 
 def test_ranges_end_inside_groups():
-    fragments = local_fragments(prose(random.Random(1), 200), 3)
+    text = f"{prose(random.Random(1), 200)} 100000000000"
+    fragments = [fragment for size in (2, 7) for fragment in local_fragments(text, size)]
     assert any(fragment.has_cut and len(fragment.a.suffix) for fragment in fragments)
     assert any(not fragment.has_cut and len(fragment.b.prefix) for fragment in fragments)
 
