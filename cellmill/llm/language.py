@@ -10,31 +10,35 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.llm import ragged
 from cellmill.llm.frames import settle
 from cellmill.llm.kernels import Columns, accumulate, apply_to_text, map_texts, text_chunks
+from cellmill.llm.long_words import LongWord
 from cellmill.llm.texts import Texts
-from cellmill.llm.vocabularies import MEMO_CHUNK_BYTES, WordMemo, tokenizer_file
+from cellmill.llm.vocabularies import MEMO_CHUNK_BYTES, MEMO_WORDS, WordMemo, tokenizer_file
 
 UNDETERMINED = "und"
 
-_MAX_WORD_BYTES = 1024
-_LATTICE_BYTES = 2**17
+# Longer words are summed as a chain of stretches, which gives the same result in fewer steps and less memory.
+_LONG_WORD_BYTES = 2**11
+# How many numbers, one per language, a task holds: for the bytes of a lattice, the words in hand, and those remembered.
+_LATTICE_SCORES = 2**19
+_WORD_SCORES = 2**22
+_MEMO_SCORES = 2**23
 _SMOOTHING = 0.01
 
-# The keys 256 * node + byte of a trie's edges, where edge i leads to node i + 1, and the piece that each edge ends.
-Trie = tuple[pd.Index, np.ndarray]
+# The keys 256 * node + byte of a trie's edges, where edge i leads to node i + 1, and the piece that each edge ends;
+# then the number of each piece, and the length of the longest.
+Trie = tuple[pd.Index, np.ndarray, dict[bytes, int], int]
 
 
 def build_trie(pieces: Sequence[bytes]) -> Trie:
@@ -43,25 +47,26 @@ def build_trie(pieces: Sequence[bytes]) -> Trie:
     prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)})
     nodes = {prefix: node for node, prefix in enumerate(prefixes)}
     keys = pd.Index([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]])
-    return keys, np.array([numbers.get(prefix, -1) for prefix in prefixes[1:]], np.int32)
+    piece_of_edge = np.array([numbers.get(prefix, -1) for prefix in prefixes[1:]], np.int32)
+    return keys, piece_of_edge, numbers, max(map(len, pieces))
 
 
 class Lattice:
-    """Every occurrence of a piece in some words. A word begins with a space, as the pieces that start words do.
+    """Every occurrence of a piece in some words. If ``spaced``, a word begins with a space, as its first piece does.
 
     A node is a place between two bytes of a word, and a piece is an edge from its first node to its last.
     """
 
-    def __init__(self, words: Texts, trie: Trie) -> None:
-        n_nodes = np.diff(words.bounds) + 2
+    def __init__(self, words: Texts, trie: Trie, spaced: bool = True) -> None:
+        n_nodes = np.diff(words.bounds) + 1 + spaced
         bounds = ragged.bounds_of(n_nodes)
         self._firsts, self._lasts, self._word_of = bounds[:-1], bounds[1:] - 1, ragged.owners_of(n_nodes)
         # The byte that follows each node. After a word's last node comes a value that no edge has.
         following = np.full(bounds[-1], -(2**40))
         following[self._firsts] = ord(" ")
-        following[ragged.spread(self._firsts + 1, n_nodes - 2)] = words.array
+        following[ragged.spread(self._firsts + spaced, np.diff(words.bounds))] = words.array
 
-        keys, piece_of_edge = trie
+        keys, piece_of_edge, *_ = trie
         starts, states, found = np.arange(bounds[-1]), 0, []
         while len(starts):
             edges = keys.get_indexer(256 * states + following[starts + len(found)])
@@ -89,8 +94,8 @@ class Lattice:
         """The log of the summed probability of all paths to each node. All words advance one byte per step."""
         totals = np.full((len(self._word_of), weights.shape[1]), -np.inf, weights.dtype)
         totals[origins] = 0
-        steps = np.abs(sources - origins[self._word_of[sources]]).astype(np.uint16)
-        order = np.argsort(steps, kind="stable")
+        steps = np.abs(sources - origins[self._word_of[sources]])
+        order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
         for begin, end in pairwise(ragged.run_bounds(steps[order])):
             edges = order[begin:end]
             reached = targets[edges]
@@ -119,12 +124,17 @@ class LanguageModel:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
         tables = docs.sparkSession.sparkContext.broadcast((self.trie, self.log_probabilities))
         names, log_priors = pa.array([*self.languages, UNDETERMINED]), self.log_priors
-        memo, score_words = WordMemo(), partial(_score_words, tables=tables)
+        memo, words_per_step = WordMemo(min(MEMO_WORDS, _MEMO_SCORES // len(names))), _WORD_SCORES // len(names)
+
+        def score_new(words: pa.Array) -> pa.Array:
+            return pa.FixedSizeListArray.from_arrays(score_words(words, *tables.value).ravel(), len(log_priors))
 
         def predict(column: pa.Array) -> pa.Array:
-            words, bounds = _words_of(column)
-            per_word = memo.apply(score_words, words).flatten().to_numpy().reshape(-1, len(log_priors))
-            scores = ragged.sums(per_word, bounds, np.float64) + log_priors
+            (words, bounds), scores = _words_of(column), np.tile(log_priors, (len(column), 1))
+            for first in range(0, len(words), words_per_step):
+                in_hand = words[first : first + words_per_step]
+                per_word = memo.apply(score_new, in_hand).flatten().to_numpy().reshape(len(in_hand), -1)
+                scores += ragged.sums(per_word, np.clip(bounds - first, 0, len(in_hand)), np.float64)
             posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
             has_letter = np.array(pc.match_substring_regex(column, r"\p{L}").fill_null(False))
             best = np.where(has_letter, scores.argmax(axis=1), len(log_priors))
@@ -135,13 +145,18 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, vocabulary_path: str | None = None, docs_per_language: int = 2000, n_passes: int = 3
+    docs: DataFrame,
+    vocabulary_path: str | None = None,
+    docs_per_language: int = 2000,
+    n_passes: int = 3,
+    max_languages: int = 300,
 ) -> LanguageModel:
     """Learn the languages in ``lang`` from a sample of at most ``docs_per_language`` distinct whole texts of each.
 
     ``vocabulary_path`` is a file of byte pieces in the tiktoken format, by default the multilingual one in
-    TOKENIZER_DIR. Texts are put in lower case. Pieces do not cross white space, nor every 1,024th byte of a longer
-    word. Rows with a null text or language are skipped, other columns are ignored, and no rows give no languages.
+    TOKENIZER_DIR. Texts are put in lower case. Pieces do not cross white space, and a word may be of any length.
+    Rows with a null text or language are skipped, other columns are ignored, and no rows give no languages.
+    Every executor gets a copy of the model, so more than ``max_languages`` are refused.
     """
     lines = tokenizer_file(vocabulary_path, "byte_bpe_multi_50k.tiktoken").read_bytes().splitlines()
     pieces = sorted({base64.b64decode(line.split()[0]) for line in lines} | {bytes([byte]) for byte in range(256)})
@@ -149,7 +164,9 @@ def fit_language_model(
 
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     labelled = labelled.withColumn("lot", F.xxhash64("text"))
-    sizes = sorted(labelled.groupBy("lang").agg(F.count("*"), F.count_distinct("lot")).collect())
+    sizes = sorted(labelled.groupBy("lang").agg(F.count("*"), F.count_distinct("lot")).take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages; each adds 200 kB to the model.")
     n_texts = {language: n_distinct for language, _, n_distinct in sizes}
     log_probabilities = np.full((len(pieces), len(sizes)), -np.log(len(pieces)), np.float32)
     if sizes:
@@ -159,18 +176,51 @@ def fit_language_model(
     return LanguageModel(list(n_texts), np.log([n_docs for _, n_docs, _ in sizes]), log_probabilities, trie)
 
 
+def score_words(words: pa.Array, trie: Trie, log_probabilities: np.ndarray, spaced: bool = True) -> np.ndarray:
+    """Words by languages: the log of the summed probability of all segmentations."""
+    scores = np.empty((len(words), log_probabilities.shape[1]), log_probabilities.dtype)
+    for numbers, lattice in _lattices(words, trie, log_probabilities.shape[1], spaced):
+        scores[numbers] = lattice.log_likelihoods(log_probabilities)
+    for number, word in _long_words(words, trie):
+        of_stretches = score_words(word.stretches, trie, log_probabilities, spaced=False)
+        scores[number] = word.log_likelihood(of_stretches, log_probabilities)
+    return scores
+
+
+def add_uses(
+    uses: np.ndarray, counted: pa.RecordBatch, trie: Trie, log_probabilities: np.ndarray, spaced: bool = True
+) -> None:
+    """Add to pieces by languages their expected uses in each ``word``, ``count`` times over, in its ``language``."""
+    words, languages, counts = counted["word"], counted["language"].to_numpy(), counted["count"].to_numpy()
+    for numbers, lattice in _lattices(words, trie, 1, spaced):
+        owners, chances = lattice.expected_uses(log_probabilities, languages[numbers])
+        rows = numbers[owners]
+        np.add.at(uses.ravel(), lattice.pieces * uses.shape[1] + languages[rows], chances * counts[rows])
+    for number, word in _long_words(words, trie):
+        language, count, own = languages[number], counts[number], log_probabilities[:, languages[number], None]
+        of_stretches, of_bridges = word.expected_uses(score_words(word.stretches, trie, own, spaced=False), own)
+        uses[:, language] += count * of_bridges
+        parts = {"word": word.stretches, "language": [language] * len(of_stretches), "count": count * of_stretches}
+        add_uses(uses, pa.record_batch(parts), trie, log_probabilities, spaced=False)
+
+
 def _words_of(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     texts = Texts.of(pc.utf8_lower(column))
     words = texts.words()
-    _, starts, stops = ragged.cut(words.starts, words.stops, _MAX_WORD_BYTES)
-    return texts.slices(starts, stops), np.searchsorted(starts, texts.bounds)
+    return texts.slices(words.starts, words.stops), words.bounds
+
 
+def _lattices(words: pa.Array, trie: Trie, n_languages: int, spaced: bool) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """The words that are not long, a few at a time: their numbers and their lattice."""
+    numbers = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONG_WORD_BYTES)
+    short = words.take(numbers)
+    for rows in text_chunks(short, _LATTICE_SCORES // max(n_languages, 4)):
+        yield numbers[rows], Lattice(Texts.of(short[rows]), trie, spaced)
 
-def _score_words(words: pa.Array, tables: Broadcast) -> pa.Array:
-    trie, table = tables.value
-    lattices = (Lattice(Texts.of(words[rows]), trie) for rows in text_chunks(words, _LATTICE_BYTES))
-    scores = np.concatenate([table[:0], *(lattice.log_likelihoods(table) for lattice in lattices)])
-    return pa.FixedSizeListArray.from_arrays(scores.ravel(), table.shape[1])
+
+def _long_words(words: pa.Array, trie: Trie) -> Iterator[tuple[int, LongWord]]:
+    for number in np.flatnonzero(pc.binary_length(words).to_numpy() > _LONG_WORD_BYTES).tolist():
+        yield number, LongWord(words[number].as_py(), *trie[2:])
 
 
 def _sample(labelled: DataFrame, n_texts: Mapping[str, int], size: int) -> DataFrame:
@@ -193,16 +243,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 def _reestimate(word_counts: DataFrame, trie: Trie, log_probabilities: np.ndarray) -> np.ndarray:
     """One pass of expectation-maximisation. A small share of each language is spread evenly over all pieces."""
     tables = word_counts.sparkSession.sparkContext.broadcast((trie, log_probabilities))
-
-    def add_uses(uses: np.ndarray, batch: pa.RecordBatch) -> None:
-        shared_trie, current = tables.value
-        for rows in text_chunks(batch["word"], _LATTICE_BYTES):
-            languages, counts = batch["language"].to_numpy()[rows], batch["count"].to_numpy()[rows]
-            lattice = Lattice(Texts.of(batch["word"][rows]), shared_trie)
-            words, chances = lattice.expected_uses(current, languages)
-            np.add.at(uses.ravel(), lattice.pieces * uses.shape[1] + languages[words], chances * counts[words])
-
-    uses = accumulate(word_counts, add_uses, log_probabilities.shape)
+    uses = accumulate(word_counts, lambda uses, batch: add_uses(uses, batch, *tables.value), log_probabilities.shape)
     tables.unpersist()
     shares = uses / np.maximum(uses.sum(axis=0), 1)
     return np.log((1 - _SMOOTHING) * shares + _SMOOTHING / len(uses)).astype(np.float32)

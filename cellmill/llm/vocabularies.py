@@ -11,8 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MEMO_CHUNK_BYTES = 5 * 2**20
-
-_MEMO_WORDS = 2**20
+MEMO_WORDS = 2**20
 
 
 def tokenizer_file(path: str | None, default_name: str) -> Path:
@@ -23,10 +22,11 @@ def tokenizer_file(path: str | None, default_name: str) -> Path:
 class WordMemo:
     """Applies a costly function of words to each distinct word once per task.
 
-    It keeps the first million words that it meets, which include the common ones, and works out the rest anew.
+    It keeps about the first ``max_words`` that it meets, which include the common ones, and works out the rest anew.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, max_words: int = MEMO_WORDS) -> None:
+        self._max_words = max_words
         self._words = pa.array([], pa.large_binary())
         self._values: list[pa.Array] = []
 
@@ -38,6 +38,6 @@ class WordMemo:
         slots[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = encoded.dictionary.take(unknown)
         values = pa.concat_arrays([*self._values, compute(new_words)])
-        if len(self._words) < _MEMO_WORDS:
+        if len(self._words) < self._max_words:
             self._words, self._values = pa.concat_arrays([self._words, new_words]), [values]
         return values.take(slots[encoded.indices.to_numpy()])

@@ -1,13 +1,15 @@
 """The lattice against listing all segmentations, and languages told apart on text that was not learned."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellmill.llm.language import Lattice, build_trie, fit_language_model
+from cellmill.llm import language as language_module
+from cellmill.llm.language import LanguageModel, Lattice, add_uses, build_trie, fit_language_model, score_words
 from cellmill.llm.texts import Texts
 from tests.llm.corpora import frame, with_odd_rows
 
@@ -25,6 +27,14 @@ def segmentations(word):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
 
 
+def plain_forward(word, pieces, log_probabilities):
+    text, totals = f" {word}".encode(), [np.zeros(log_probabilities.shape[1])]
+    for stop in range(1, len(text) + 1):
+        ending = [(number, len(piece)) for number, piece in enumerate(pieces) if text.endswith(piece, 0, stop)]
+        totals.append(reduce(np.logaddexp, (totals[-length] + log_probabilities[number] for number, length in ending)))
+    return totals[-1]
+
+
 def sentence(rng, language, n_words=12):
     return " ".join("".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(n_words))
 
@@ -45,6 +55,39 @@ def test_the_lattice_sums_over_all_segmentations():
     assert np.bincount(lattice.pieces, chances) == pytest.approx(uses)
 
 
+def test_100_kb_without_a_space_score_as_the_plain_forward_algorithm_does():
+    rng, characters = random.Random(2), SYLLABLES["zh"]
+    whole = [*characters, "水火", "火山", "山人水"]
+    pieces = sorted({b" ", *(piece.encode() for piece in whole), *(bytes([byte]) for byte in "".join(whole).encode())})
+    table = np.log(np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 2).T)
+    word = "".join(rng.choices(characters, k=34_000))
+    scores = score_words(pa.array([word.encode()]), build_trie(pieces), table)
+    assert scores[0] == pytest.approx(plain_forward(word, pieces, table), rel=1e-12)
+
+
+@pytest.mark.parametrize("word", [b"a" * 3000, bytes(random.Random(3).choices(b"aab", k=4000))], ids=["run", "mixed"])
+def test_a_chain_of_stretches_learns_what_one_lattice_does(word):
+    table, trie = np.log(np.random.default_rng(2).dirichlet(np.ones(len(PIECES)), 2).T), build_trie(PIECES)
+    lattice, uses = Lattice(Texts.of(pa.array([word])), trie), np.zeros(table.shape)
+    add_uses(uses, pa.record_batch({"word": [word], "language": [1], "count": [3]}), trie, table)
+    _, chances = lattice.expected_uses(table, np.ones(1, int))
+    assert uses[:, 1] == pytest.approx(3 * np.bincount(lattice.pieces, chances, len(PIECES)))
+    assert score_words(pa.array([word]), trie, table) == pytest.approx(lattice.log_likelihoods(table), rel=1e-12)
+
+
+def test_predictions_match_a_plain_version_however_few_words_are_in_hand(spark, monkeypatch):
+    monkeypatch.setattr(language_module, "_WORD_SCORES", 20)
+    rng, priors = random.Random(4), np.log([3, 1, 2])
+    table = np.log(np.random.default_rng(3).dirichlet(np.ones(len(PIECES)), 3).T)
+    texts = ["".join(rng.choices("abB \n", k=rng.randint(1, 40))) + "a" for _ in range(40)]
+    odds = np.exp([priors + sum(plain_forward(word, PIECES, table) for word in text.lower().split()) for text in texts])
+
+    model = LanguageModel(["x", "y", "z"], priors, table, build_trie(PIECES))
+    found = model.identify(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == ["xyz"[best] for best in odds.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(odds.max(axis=1) / odds.sum(axis=1))
+
+
 def test_unseen_texts_and_odd_rows(spark):
     rng = random.Random(1)
     training = [(sentence(rng, language), language) for language in [*SYLLABLES] * 90] + [(None, "xx"), ("ka", None)]
