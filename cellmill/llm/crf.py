@@ -14,7 +14,7 @@ from cellmill.llm import ragged
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
-_LEARNING_RATE = 1.0
+_LEARNING_RATE = 0.5
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,10 @@ class ChainModel:
 def fit_chain_model(
     features: np.ndarray, bounds: np.ndarray, tags: np.ndarray, n_features: int, n_passes: int, penalty: float
 ) -> ChainModel:
-    """Maximise the conditional likelihood of ``tags``, less ``penalty`` / 2 times the squared weights, by AdaGrad."""
+    """Maximise the conditional likelihood of ``tags``, less ``penalty`` / 2 times the squared weights, by AdaGrad.
+
+    Its steps swing about the optimum, so the result is the mean of their second half.
+    """
     seen, numbers = np.unique(features, return_inverse=True)
     model = ChainModel(np.zeros((len(seen), len(TAGS))), np.zeros((len(TAGS), len(TAGS))))
     framed = np.insert(tags, bounds, OUTSIDE)
@@ -86,7 +89,8 @@ def fit_chain_model(
 
     parameters = (model.weights, model.transitions)
     squares = [np.ones_like(values) for values in parameters]
-    for _ in range(n_passes):
+    means = [np.zeros_like(values) for values in parameters]
+    for pass_no in range(n_passes):
         marginals, transitions = model.expectations(numbers, bounds)
         surprises = [np.tile((tags == tag) - marginals[:, tag], len(numbers)) for tag in TAGS]
         by_feature = np.column_stack([np.bincount(numbers.ravel(), surprise) for surprise in surprises])
@@ -94,10 +98,12 @@ def fit_chain_model(
             gradient = gradient - penalty * values
             square += gradient**2
             values += _LEARNING_RATE * gradient / np.sqrt(square)
+        for mean, values in zip(means, parameters):
+            mean += (values - mean) / max(pass_no - n_passes // 2 + 1, 1)
 
     weights = np.zeros((n_features, len(TAGS)), np.float32)
-    weights[seen] = model.weights
-    return ChainModel(weights, model.transitions.astype(np.float32))
+    weights[seen], transitions = means
+    return ChainModel(weights, transitions.astype(np.float32))
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Training examples for the secret tagger where nobody has labelled any.
 
-Excerpts of the corpus show what ordinary text looks like, and the patterns label the secrets that they can
+Whole documents of the corpus show what ordinary text looks like, and the patterns label the secrets that they can
 tell. To teach the tagger more than the patterns know, random credentials and harmless look-alikes are written
-into the other excerpts. All of those are made up here.
+between the words. All of those are made up here.
 """
 
 from __future__ import annotations
@@ -10,94 +10,146 @@ from __future__ import annotations
 import random
 import re
 import string
+import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmill.llm import ragged
 from cellmill.llm.kernels import Columns, map_texts
-from cellmill.llm.secret_patterns import match_patterns
+from cellmill.llm.secret_patterns import Match, match_patterns
+from cellmill.operators.joins import shuffle_width
 
-_EXCERPT_CHARACTERS = 120
+_WORDS_PER_VALUE = 12
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_PASSWORD_SIGNS = "!#$%&*?^~.+=@"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
 # Names under which credentials and harmless values are set, ways to write that, and prefixes of vendors' keys.
-_SECRET_NAMES = ("password", "passphrase", "pwd", "secret", "client_secret", "token", "auth", "api_key", "credential")
+_PASSWORD_NAMES = ("password", "passphrase", "passwd", "pwd", "pass", "secret")
+_SECRET_NAMES = (*_PASSWORD_NAMES, "client_secret", "token", "auth", "api_key", "credential")
 _HARMLESS_NAMES = ("name", "version", "path", "url", "class", "date", "contact", "id", "phone", "host")
-_SETTINGS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "--{} {}", "{} is {}", "{} = '{}';")
-_SECRET_SETTINGS = ("Authorization: Bearer {1}", "https://admin:{1}@example.org/", "{1}", "{1}")
+_SETTINGS = ('{} = "{}"', "{} = {}", "{}={}", "{}: {}", '"{}": "{}",', "--{} {}", "{} is {}", "{} = '{}';")
+_KEY_SETTINGS = ("Authorization: Bearer {1}", *["{1}"] * 6)
 _KEY_PREFIXES = ("ghp_", "sk-", "sk_live_", "xoxb-", "AIza", "glpat-")
+# What a value can stand between, where {0} is any word.
+_ENCLOSURES = (("(", ")"), ("{0}(", ");"), ('"', '"'), ("['", "']"), ("<{0}>", "</{0}>"), ("", "."), ("", ","))
+# Schemes of addresses that can hold a login, and types of inline data.
+_SCHEMES = ("https", "postgres", "mysql", "mongodb", "redis", "ftp")
+_MEDIA_TYPES = ("image/png", "image/jpeg", "image/gif", "font/woff2", "application/pdf")
 
 
-def weak_examples(docs: DataFrame, max_examples: int = 3000) -> DataFrame:
-    """At most ``max_examples`` short excerpts (``text``, ``spans``), from documents and places drawn by hash."""
+def weak_examples(docs: DataFrame, max_examples: int = 400) -> DataFrame:
+    """At most ``max_examples`` whole documents, drawn by hash, as ``text`` and the ``spans`` of its secrets."""
     drawn = docs.select(F.col("text").cast("string")).where("text != ''").withColumn("lot", F.xxhash64("text"))
     per_text = max_examples / max(drawn.agg(F.approx_count_distinct("lot")).first()[0], 1)
-    likely = drawn.where(F.col("lot") / 2.0**64 + 0.5 <= 2 * per_text)
-    # A small corpus gives several excerpts per document, so that the tagger always sees enough credentials.
+    likely = drawn.where(F.col("lot") / 2.0**64 + 0.5 <= 2 * per_text).distinct()
+    # A small corpus is used several times over, so that the tagger always sees enough credentials.
     draws = F.explode(F.sequence(F.lit(0), F.lit(int(per_text))))
-    seeded = likely.withColumn("draw", draws).withColumn("seed", F.xxhash64("lot", "draw"))
-    start = F.pmod("seed", F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1).cast("int")
-    excerpts = seeded.select("seed", F.substr("text", start + 1, F.lit(_EXCERPT_CHARACTERS)).alias("text")).distinct()
-    schema = "text string, spans array<struct<start: bigint, stop: bigint>>"
-    return map_texts(excerpts.orderBy("seed").limit(max_examples), _label, schema)
+    seeded = likely.withColumn("draw", draws).select(F.xxhash64("lot", "draw").alias("seed"), "text")
+    chosen = seeded.orderBy("seed").limit(max_examples).repartition(shuffle_width(docs.sparkSession), "seed")
+    return map_texts(chosen, _label, "text string, spans array<struct<start: bigint, stop: bigint>>")
 
 
 def _label(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    matches, texts, spans = match_patterns(chunk["text"]), [], []
-    for row, (seed, text) in enumerate(zip(chunk["seed"].to_pylist(), chunk["text"].to_pylist())):
-        known = [(match.value_start, match.stop) for match in matches.get(row, [])]
-        text, known = (text, known) if known else _plant(text, random.Random(seed))
-        texts.append(text)
-        spans.append(known)
-    yield {"text": texts, "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})))}
-
-
-def _plant(text: str, rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
-    """The text with a credential or a harmless value between two of its words, and the span of the credential."""
-    is_secret = rng.random() < 0.5
-    if is_secret:
-        setting, name = rng.choice(_SETTINGS + _SECRET_SETTINGS), rng.choice(_SECRET_NAMES)
-        value = _credential(rng)
+    matches, rows = match_patterns(chunk["text"]), enumerate(zip(chunk["seed"].to_pylist(), chunk["text"].to_pylist()))
+    texts, spans = zip(*(_plant(text, matches.get(row, []), random.Random(seed)) for row, (seed, text) in rows))
+    yield {"text": list(texts), "spans": pa.array(spans, _SPANS)}
+
+
+def _plant(text: str, matches: list[Match], rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
+    """The text with values between some of its words, and the spans of all its secrets. No match is broken up."""
+    starts, stops, value_starts = np.array([match[1:] for match in matches], np.int64).reshape(-1, 3).T
+    is_within_match = ragged.covered(starts + 1, stops, len(text) + 1)
+    places = [0, *(space.end() for space in re.finditer(r"\s", text) if rng.random() * _WORDS_PER_VALUE < 1)]
+    places = [place for place in places if not is_within_match[place]]
+
+    words = re.findall(r"[^\W\d_]{1,12}", text) or ["word"]
+    values = [_value(rng, words) for _ in places]
+    inserted = ["".join(value) + rng.choice(" \n") for value in values]
+    added_before = ragged.bounds_of([len(insert) for insert in inserted])
+
+    moved = added_before[np.searchsorted(places, starts, "right")]
+    spans = list(zip((value_starts + moved).tolist(), (stops + moved).tolist()))
+    for place, added, (head, secret, _) in zip(places, added_before.tolist(), values):
+        if secret:
+            spans.append((place + added + len(head), place + added + len(head) + len(secret)))
+    following = (text[start:stop] for start, stop in zip(places, [*places[1:], len(text)]))
+    return "".join(insert + rest for insert, rest in zip(inserted, following)), sorted(spans)
+
+
+def _value(rng: random.Random, words: list[str]) -> tuple[str, str, str]:
+    """What comes before a credential, the credential, which is empty for a harmless value, and what follows it."""
+    head, secret, tail = rng.choice([_with_secret, _harmless])(rng, words)
+    (opening, closing), word = rng.choice(_ENCLOSURES) if rng.random() < 0.3 else ("", ""), rng.choice(words)
+    return opening.format(word) + head, secret, tail + closing.format(word)
+
+
+def _with_secret(rng: random.Random, words: list[str]) -> tuple[str, str, str]:
+    user, host, path = rng.choices(words, k=3)
+    login = f"{rng.choice([*_SCHEMES, path])}://{user}:{{1}}@{host}{rng.choice(['.example.org', ':5432', ''])}/{path}"
+    if rng.random() < 0.5:
+        settings, names, secret = (*_SETTINGS, *_KEY_SETTINGS, login), _SECRET_NAMES, _key(rng)
     else:
-        setting, name = rng.choice([rng.choice(_SETTINGS), "{1}"]), rng.choice(_HARMLESS_NAMES)
-        value = _harmless_value(rng, re.findall(r"[^\W\d_]+", text) or ["word"])
-    head, tail = setting.format(name, "\0").split("\0")
-    at = rng.choice([0, *(space.end() for space in re.finditer(r"\s", text))])
-    start = at + len(head)
-    return f"{text[:at]}{head}{value}{tail} {text[at:]}", [(start, start + len(value))] if is_secret else []
+        settings, names, secret = (*_SETTINGS, login, login, login), _PASSWORD_NAMES, _password(rng, rng.choice(words))
+    head, tail = rng.choice(settings).format(_qualified(rng, rng.choice(names), user), "\0").split("\0")
+    return head, secret.replace("@", "!") if tail.startswith("@") else secret, tail
 
 
-def _credential(rng: random.Random) -> str:
-    def drawn(alphabet: str, shortest: int, longest: int) -> str:
-        return "".join(rng.choices(alphabet, k=rng.randint(shortest, longest)))
+def _harmless(rng: random.Random, words: list[str]) -> tuple[str, str, str]:
+    setting, name = rng.choice([rng.choice(_SETTINGS), "{1}"]), rng.choice([*_HARMLESS_NAMES, *rng.choices(words, k=5)])
+    return setting.format(_qualified(rng, name, rng.choice(words)), _harmless_value(rng, words)), "", ""
 
+
+def _qualified(rng: random.Random, name: str, word: str) -> str:
+    return rng.choice([name, name, f"{word}_{name}".upper(), f"{word}-{name}"])
+
+
+def _drawn(rng: random.Random, alphabet: str, shortest: int, longest: int) -> str:
+    return "".join(rng.choices(alphabet, k=rng.randint(shortest, longest)))
+
+
+def _key(rng: random.Random) -> str:
     return rng.choice(
         [
-            drawn(_ALPHANUMERIC, 16, 48),
-            drawn(string.ascii_uppercase + string.digits, 20, 32),
-            drawn(string.ascii_lowercase + string.digits, 20, 40),
-            drawn(rng.choice(["0123456789abcdef", "0123456789ABCDEF"]), 32, 64),
-            drawn(_ALPHANUMERIC + "+/", 22, 86) + rng.choice(["", "=", "=="]),
-            rng.choice(_KEY_PREFIXES) + drawn(_ALPHANUMERIC, 20, 48),
-            "eyJ" + ".".join(drawn(_ALPHANUMERIC + "-_", 20, 60) for _ in range(3)),
+            _drawn(rng, _ALPHANUMERIC, 16, 48),
+            _drawn(rng, string.ascii_uppercase + string.digits, 20, 32),
+            _drawn(rng, string.ascii_lowercase + string.digits, 20, 40),
+            _drawn(rng, rng.choice(["0123456789abcdef", "0123456789ABCDEF"]), 32, 64),
+            _drawn(rng, _ALPHANUMERIC + "+/", 22, 86) + rng.choice(["", "=", "=="]),
+            rng.choice(_KEY_PREFIXES) + _drawn(rng, _ALPHANUMERIC, 20, 48),
+            "eyJ" + ".".join(_drawn(rng, _ALPHANUMERIC + "-_", 20, 60) for _ in range(3)),
         ]
     )
 
 
+def _password(rng: random.Random, word: str) -> str:
+    parts = [word.title(), _drawn(rng, string.digits, 1, 4), _drawn(rng, _PASSWORD_SIGNS, 1, 2), word[::-1][:4]]
+    return rng.choice([_drawn(rng, _ALPHANUMERIC + _PASSWORD_SIGNS, 8, 24), "".join(rng.sample(parts, len(parts)))])
+
+
 def _harmless_value(rng: random.Random, words: list[str]) -> str:
     first, second, third = rng.choices(words, k=3)
     numbers = [rng.randrange(256) for _ in range(4)]
+    date = f"{1900 + numbers[0]}-{numbers[1] % 12 + 1:02}-{numbers[2] % 28 + 1:02}"
+    encoded = _drawn(rng, _ALPHANUMERIC + "+/", 40, 200) + rng.choice(["", "=", "=="])
     return rng.choice(
         [
             first + second.title() + third.title(),
             f"{first}_{second}_{third}".upper(),
             f"/{first}/{second}/{third}{numbers[0]}.txt",
             f"https://{first}.example.org/{second}-{third}?page={numbers[0]}",
+            f"{rng.choice(_SCHEMES)}://{first}:{numbers[0] * 40}/{second}",
             f"{first}.{second}{numbers[0]}@example.org",
+            f"{first}.{second}({third.title()}[{numbers[0]}]);",
             ".".join(map(str, numbers)),
-            f"{1900 + numbers[0]}-{numbers[1] % 12 + 1:02}-{numbers[2] % 28 + 1:02}",
+            date + rng.choice(["", f"T{numbers[3] % 24:02}:{numbers[0] % 60:02}:{numbers[1] % 60:02}Z"]),
+            str(uuid.UUID(int=rng.getrandbits(128))),
+            f"data:{rng.choice(_MEDIA_TYPES)};base64,{encoded}",
             f"{rng.choice(_SECRET_NAMES)} {rng.choice(['is ', '', '= '])}{first}",
+            f'{rng.choice(_SECRET_NAMES)} = {first}.{second}["{third.upper()}"]',
         ]
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,22 +11,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmill.functions.arrays import list_offsets
 from cellmill.llm import ragged
 from cellmill.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain_model
-from cellmill.llm.kernels import apply_to_text
+from cellmill.llm.kernels import Columns, apply_to_text, map_texts
 from cellmill.llm.secret_patterns import PATTERNS, match_patterns
 from cellmill.llm.texts import Texts, Words, byte_classes
 
 TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
 
-_WORD, _PUNCTUATION = 1, 2
-_TOKEN_KINDS = byte_classes(rb"[\w+/\x80-\xFF-]", rb"[^\w+/\x80-\xFF\s-]")
+# The characters that keys are made of, those that enclose and separate values, and all other punctuation.
+_TOKEN_KINDS = byte_classes(rb"[\w+/\x80-\xFF-]", rb"""["'`:@,;<>()\[\]{}]""", rb"[!#$%&*.=?\\^|~]")
 # What a token is made of: the bits of its shape.
 _SHAPE_BITS = byte_classes(rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[_+/-]", rb"[\x80-\xFF]")
+_DELIMITERS = byte_classes(rb"""["':=@,;<>()]""")
 _LENGTH_STEPS = np.searchsorted([2, 4, 8, 12, 16, 20, 28], np.arange(29), "right")
 _CHANGE_STEPS = np.searchsorted([1, 2, 3, 5, 7, 9, 13], np.arange(14), "right")
 _NEIGHBOURS = (-3, -2, -1, 0, 1)
+_N_FEATURE_KINDS = 16
 _FEATURE_BITS = 16
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "stop": pa.int64()})
 
@@ -41,30 +44,20 @@ class _Tokens(NamedTuple):
 
 
 def fit_secret_tagger(
-    examples: DataFrame, max_examples: int = 3000, n_passes: int = 40, penalty: float = 0.1
+    examples: DataFrame, max_lines: int = 3000, max_line_tokens: int = 1000, n_passes: int = 40, penalty: float = 0.1
 ) -> ChainModel:
-    """Learn to tag secrets from at most ``max_examples`` short texts, drawn by hash.
+    """Learn to tag secrets from texts with the ``spans`` (``start``, ``stop``, in code points) of their secrets.
 
-    An example has a ``text`` and the ``spans`` (``start``, ``stop``, in code points) of its secrets. Null counts as
-    empty in either, and other columns are ignored. With no examples the tagger marks nothing.
+    Tasks take the tags and features from each whole ``text``, just as a scan does. A line is one chain, and the fit
+    is on a sample of them: at most ``max_lines``, drawn by hash among those with at most ``max_line_tokens``.
+    Null counts as empty in either column, and others are ignored. With no examples the tagger marks nothing.
     """
-    rows = examples.select("text", "spans").orderBy(F.xxhash64("text"), "spans").limit(max_examples).collect()
-    texts = Texts.of(pa.array([row.text for row in rows], pa.string()))
-    secrets = [
-        [origin + len(row.text[:edge].encode()) for edge in (span["start"], span["stop"])]
-        for row, origin in zip(rows, texts.bounds)
-        if row.text
-        for span in row.spans or []
-    ]
-    starts, stops = np.array(secrets, np.int64).reshape(-1, 2).T
-
-    tokens = _tokenize(texts)
-    firsts, ends = np.searchsorted(tokens.stops, starts, "right"), np.searchsorted(tokens.starts, stops)
-    firsts, ends = firsts[firsts < ends], ends[firsts < ends]
-    tags = np.where(ragged.covered(firsts, ends, len(tokens.starts)), INSIDE, OUTSIDE)
-    tags[firsts] = BEGIN
-    n_features = len(tokens.features) << _FEATURE_BITS
-    return fit_chain_model(tokens.features, tokens.lines, tags, n_features, n_passes, penalty)
+    lines = map_texts(examples.select("text", "spans"), _tagged_lines, "features array<int>, tags array<tinyint>")
+    drawn = lines.where(F.array_size("tags") <= max_line_tokens).orderBy(F.xxhash64("features"), "tags")
+    features, tags = (column.combine_chunks() for column in drawn.limit(max_lines).toArrow().columns)
+    by_kind = features.flatten().to_numpy().reshape(-1, _N_FEATURE_KINDS).T
+    n_features = _N_FEATURE_KINDS << _FEATURE_BITS
+    return fit_chain_model(by_kind, list_offsets(tags), tags.flatten().to_numpy(), n_features, n_passes, penalty)
 
 
 def scan_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "[SECRET]") -> DataFrame:
@@ -73,7 +66,8 @@ def scan_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "[SECRET]") ->
     A span has a ``kind``, a ``start`` and a ``stop`` in code points; they are sorted by start, then as in ``KINDS``.
     Every match of the patterns is reported. The tagger adds its spans unless one of those already covers them.
 
-    Null and empty texts have no secrets and stay as they are. Every row is scanned on its own, repeated or not.
+    Null and empty texts have no secrets and stay as they are. Every row is scanned on its own, repeated or not, and
+    no rows give no rows. Where taggings tie, the decoder prefers outside to begin, and begin to inside.
     Other columns pass through and have no bearing; those with the two new names are replaced.
     """
     tables = docs.sparkSession.sparkContext.broadcast((tagger.weights, tagger.transitions))
@@ -98,10 +92,26 @@ def scan_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "[SECRET]") ->
     return docs.withColumn("secrets", found).withColumn("redacted", redacted)
 
 
+def _tagged_lines(examples: pa.RecordBatch) -> Iterator[Columns]:
+    """One row per line, with the ``tags`` of its tokens and their ``features``, token after token."""
+    texts, spans = Texts.of(examples["text"]), examples["spans"]
+    character_starts = np.append(np.flatnonzero(texts.array >> 6 != 2), len(texts.data))
+    origins = np.repeat(np.searchsorted(character_starts, texts.bounds[:-1]), np.diff(list_offsets(spans)))
+    starts, stops = (character_starts[origins + spans.flatten().field(end).to_numpy()] for end in ("start", "stop"))
+
+    tokens = _tokenize(texts)
+    firsts, ends = np.searchsorted(tokens.stops, starts, "right"), np.searchsorted(tokens.starts, stops)
+    firsts, ends = firsts[firsts < ends], ends[firsts < ends]
+    tags = np.where(ragged.covered(firsts, ends, len(tokens.starts)), INSIDE, OUTSIDE)
+    tags[firsts] = BEGIN
+    features = ragged.to_lists(_N_FEATURE_KINDS * tokens.lines, tokens.features.T.ravel())
+    yield {"features": features, "tags": ragged.to_lists(tokens.lines, tags)}
+
+
 def _tokenize(texts: Texts) -> _Tokens:
     """Cut texts into runs of the characters that keys are made of and runs of punctuation, and describe them."""
     kinds = texts.classes(_TOKEN_KINDS)
-    changes = np.flatnonzero((kinds[1:] | kinds[:-1]) == _WORD | _PUNCTUATION) + 1
+    changes = np.flatnonzero(np.bitwise_count(kinds[1:] | kinds[:-1]) > 1) + 1
     starts, stops = ragged.true_runs(kinds > 0, np.concatenate([texts.bounds, changes]))
     tokens = Words(starts, stops, np.searchsorted(starts, texts.bounds))
     lines = np.union1d(tokens.bounds, np.searchsorted(starts, np.flatnonzero(texts.array == ord("\n"))))
@@ -117,7 +127,13 @@ def _tokenize(texts: Texts) -> _Tokens:
     outline = makeup << 3 | length
     touches_previous = (starts == np.roll(stops, 1)).astype(np.int32)
     touches_previous[lines[:-1]] = 0
-    words = (texts.lower().hashes(tokens) >> (64 - _FEATURE_BITS)).astype(np.int32)
+    words = (texts.lower().hashes(_last_parts(texts, tokens)) >> (64 - _FEATURE_BITS)).astype(np.int32)
+
+    # A password or an address is a run of tokens that touch.
+    run_bounds = np.append(np.flatnonzero(touches_previous == 0), len(starts))
+    run_firsts, run_sizes = run_bounds[:-1], np.diff(run_bounds)
+    run_shapes = np.bitwise_or.reduceat(makeup, run_firsts) << 3 | _CHANGE_STEPS.take(run_sizes, mode="clip")
+    of_run = [run_shapes, *(nearby(words, distance)[run_firsts] for distance in (-2, 0, 1))]
     features = [
         outline << 3 | variety,
         length << 3 | variety,
@@ -126,8 +142,27 @@ def _tokenize(texts: Texts) -> _Tokens:
         nearby((outline + 1) << 1 | touches_previous, 1),
         np.repeat(_file_kinds(texts, tokens), np.diff(tokens.bounds)) << 3 | length,
         *(nearby(words, distance) for distance in _NEIGHBOURS),
+        *(np.repeat(values, run_sizes) for values in of_run),
+        _last_delimiters(texts, tokens, np.repeat(starts[run_firsts], run_sizes)),
     ]
-    return _Tokens(starts, stops, lines, np.stack([row + (i << _FEATURE_BITS) for i, row in enumerate(features)]))
+    numbered = np.stack(features, dtype=np.int32)
+    numbered += np.arange(_N_FEATURE_KINDS, dtype=np.int32)[:, None] << _FEATURE_BITS
+    return _Tokens(starts, stops, lines, numbered)
+
+
+def _last_parts(texts: Texts, tokens: Words) -> Words:
+    """What follows the last underscore or hyphen of each token, so that DB_PASSWORD is the word PASSWORD."""
+    after_joiners = np.append(0, np.flatnonzero((texts.array == ord("_")) | (texts.array == ord("-"))) + 1)
+    last_before_stop = after_joiners[np.searchsorted(after_joiners, tokens.stops) - 1]
+    return tokens._replace(starts=np.maximum(tokens.starts, last_before_stop))
+
+
+def _last_delimiters(texts: Texts, tokens: Words, run_starts: np.ndarray) -> np.ndarray:
+    """Per token, the last quote or separator of its run so far, and whether that lies in the token itself."""
+    places = np.flatnonzero(texts.classes(_DELIMITERS))
+    n_before = np.searchsorted(places, tokens.stops)
+    place, delimiter = np.append(-1, places)[n_before], np.append(0, texts.array[places])[n_before]
+    return np.where(place >= run_starts, delimiter << 1 | (place >= tokens.starts), 0)
 
 
 def _shapes(texts: Texts, tokens: Words) -> tuple[np.ndarray, ...]:

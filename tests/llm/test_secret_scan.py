@@ -5,6 +5,7 @@ Every credential in this file is made up for the test.
 
 import random
 import string
+from base64 import b64encode
 from itertools import pairwise, product
 
 import numpy as np
@@ -77,6 +78,42 @@ def test_the_tagger_finds_credentials_that_no_pattern_knows(spark, tagger):
     assert sum(found[doc_id] == spans for doc_id, spans in enumerate(expected)) >= 57
 
 
+def test_precision_and_recall_under_names_and_schemes_that_are_not_among_the_examples(spark, tagger):
+    rng = random.Random(2)
+
+    def key(length):
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=length))
+
+    def password():
+        return key(4) + rng.choice("!#%^&*") + key(3) + rng.choice("!#%^&*") + key(2)
+
+    families = [
+        lambda: ("export SMTP_PASSWORD='", password(), "'"),
+        lambda: ("amqp://guest:", password(), "@broker.example:5672/"),
+        lambda: ("<apiKey>", key(32), "</apiKey>"),
+        lambda: ("Authorization: Basic ", b64encode(rng.randbytes(21)).decode(), ""),
+        lambda: ("", f"npm_{key(36)}", ""),
+        lambda: (f'<img src="data:image/webp;base64,{b64encode(rng.randbytes(200)).decode()}">', "", ""),
+        lambda: (f"at 2024-05-{rng.randint(10, 28)}T10:{rng.randint(10, 59)}:00Z", "", ""),
+        lambda: (f"price = ${rng.randint(1, 999)}.99!", "", ""),
+    ]
+    cases = [(f"{prose(rng, 9)} {head}", secret, tail) for head, secret, tail in (draw() for draw in families * 30)]
+    result = scanned(spark, [(doc_id, f"{''.join(case)} {prose(rng, 9)}") for doc_id, case in enumerate(cases)], tagger)
+    marked = {(row.doc_id, at) for row in result for _, start, stop in row.secrets for at in range(start, stop)}
+    secret = {(doc_id, len(head) + at) for doc_id, (head, value, _) in enumerate(cases) for at in range(len(value))}
+    assert len(marked & secret) >= 0.9 * max(len(marked), len(secret))
+
+
+def test_examples_are_whole_documents_with_the_patterns_matches_among_their_spans(spark):
+    rng, secret = random.Random(3), "0123456789abcdef" * 12
+    text = f"{prose(rng, 300)} token = {secret} {prose(rng, 300)}"
+    for example in weak_examples(frame(spark, [(1, text)]), max_examples=5).collect():
+        remaining = iter(example.text.split())
+        assert all(word in remaining for word in text.split())
+        assert f"token = {secret}" in example.text
+        assert secret in [example.text[start:stop] for start, stop in example.spans]
+
+
 def test_ordinary_text_and_odd_rows_are_left_alone(spark, tagger):
     rows = with_odd_rows(["The password is kept at https://www.example.org/vault-notes?page=2 since 2019-04-01."])
     result = scanned(spark, rows, tagger)
