@@ -21,7 +21,7 @@ from cellmill.llm.bloom import BloomFilter
 from cellmill.llm.frames import identified_texts, settle
 from cellmill.llm.kernels import Columns, map_texts
 from cellmill.llm.texts import Texts, Words, byte_classes, gram_hashes, shingles
-from cellmill.operators.joins import lookup
+from cellmill.operators.joins import LookupTable, lookup
 
 # Digits, lower-case letters and everything beyond ASCII.
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -59,12 +59,26 @@ def find_contamination(
     occurrences = settle(_verified(lookup(probes, prefixes, ["shingle"], "inner"), shingle_width))
 
     positions = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
-    found = lookup(occurrences, item_windows, ["window"], "inner").groupBy("doc_id")
+    evidence = occurrences.drop("window").unionByName(_items_met(occurrences, item_windows), allowMissingColumns=True)
+    found = evidence.groupBy("doc_id")
     found = found.agg(F.array_distinct(positions).alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
     lists = [F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("hit_words", "item_ids")]
     return scanned.join(found, "doc_id", "left").select("doc_id", "n_words", *lists)
 
 
+def _items_met(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``item_id`` of each item with a window that occurs in it.
+
+    Many items can share an instruction, and so all its windows. Windows with the same items are therefore named by a
+    128-bit digest of those, and a document meets each such set once.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")))
+    item_sets = LookupTable(item_windows.groupBy("window").agg(digest.alias("item_set")), ["window"])
+    members = item_sets.join_to(item_windows, "inner").select("item_set", "item_id").distinct()
+    met = settle(item_sets.join_to(occurrences, "inner").select("doc_id", "item_set").distinct())
+    return lookup(met, members, ["item_set"], "inner").drop("item_set")
+
+
 class _ShingleFilter:
     """Keeps nearly all shingles that cannot join out of the shuffle."""
 

@@ -4,6 +4,7 @@ import random
 import re
 from math import ceil
 
+from cellmill.llm import decontamination
 from cellmill.llm.decontamination import find_contamination
 from tests.llm.corpora import by_id, edited, frame, keyed, prose, with_odd_rows
 
@@ -69,3 +70,18 @@ def test_windows_that_are_only_mostly_there(spark):
 
 def test_without_items_nothing_is_hit(spark):
     assert found(spark, [(1, "two words")], []) == {1: (2, [], [])}
+
+
+def test_a_shared_instruction_makes_one_row_per_document_and_item(spark, monkeypatch):
+    def counting(*tables):
+        met = items_met(*tables)
+        n_rows.append(met.count())
+        return met
+
+    items_met, n_rows, rng = decontamination._items_met, [], random.Random(3)
+    monkeypatch.setattr(decontamination, "_items_met", counting)
+    instruction = prose(rng, 40)
+    items = [(item_id, f"{instruction} item{item_id} {prose(rng, 10)}") for item_id in range(300)]
+    result = found(spark, [(doc_id, f"{instruction} end") for doc_id in range(20)], items)
+    assert result == dict.fromkeys(range(20), (41, list(range(40)), list(range(300))))
+    assert n_rows == [20 * 300]
