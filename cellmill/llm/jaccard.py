@@ -7,6 +7,9 @@ are joined as one *group* and only then expanded to their members (Bouros, Ge an
 Any order gives the same links, but only rare shingles keep the candidates few. A table of counters moves the very
 common shingles to the end. Of the others, those with the lowest hashes are counted exactly and lead the order by
 that count. There are half as many again as a prefix needs, so a text of its own has no shared shingle in its prefix.
+
+Texts filled into one template have no rare shingles, so their prefixes tell nothing. Sets that meet at a crowded token
+therefore carry bitmaps, which rule out dissimilar pairs within the join, before they are shuffled or verified.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from cellmill.llm import ragged
 from cellmill.llm.frames import Groups, identified_texts, parts_needed, settle
 from cellmill.llm.kernels import Columns, accumulate, map_shards, map_texts, text_chunks
+from cellmill.llm.set_bitmaps import SetBitmaps
 from cellmill.llm.texts import Texts, mix, shingles
 from cellmill.operators.components import connected_components
 
@@ -30,6 +34,7 @@ _HASH_BITS = 59
 _MAX_LEVEL = 15
 _COUNTED_PER_PREFIX = 1.5
 _SETS_PER_BLOCK = 256
+_CROWDED_SETS = 32
 _SHARD_BYTES = 2**21
 
 
@@ -76,7 +81,7 @@ class JaccardJoin:
         A family of near copies has quadratically many. Use ``components`` if only the families matter.
         """
         entries, members = (rows.withColumn("label", F.col("group")) for rows in (self._entries, self._members))
-        return self._verified(_expand(_group_pairs(entries, entries, F.col("a.group") <= F.col("b.group")), members))
+        return self._verified(self._candidates(entries, F.lit(True), F.col("a.group") <= F.col("b.group"), members))
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
@@ -111,8 +116,33 @@ class JaccardJoin:
             pivot_label=F.min(F.when(F.col("group") == F.col("pivot"), F.col("label"))),
         )
         entries = settle(by_token.join(tokens.where("is_mixed")))
-        outsiders = entries.where("label != pivot_label")
-        return _expand(_group_pairs(outsiders, entries, F.col("a.label") != F.col("b.label")), members)
+        # Two outsiders would meet twice.
+        wanted = F.expr("a.label < b.label or (a.label > b.label and not b.probes)")
+        return self._candidates(entries, F.expr("label != pivot_label"), wanted, members)
+
+    def _candidates(self, entries: DataFrame, probes: Column, wanted: Column, members: DataFrame) -> DataFrame:
+        """The members of the ``wanted`` pairs of an entry ``a`` that ``probes`` and any entry ``b`` of its token."""
+        bitmaps, members = self._with_bitmaps(members, entries.where(F.col("n_sets") > _CROWDED_SETS))
+        boxes = members.where("bitmap is not null").groupBy("group", "label").agg(*bitmaps.of_group("bitmap"))
+        boxed = entries.join(boxes.hint("merge"), ["group", "label"], "left").withColumn("probes", probes)
+        pairs = _expand(_group_pairs(boxed, wanted, bitmaps), members)
+        return pairs.where(bitmaps.may_link("a_set", "b_set")).select("a", "b", "n_sets", "hub")
+
+    def _with_bitmaps(self, members: DataFrame, crowded: DataFrame) -> tuple[SetBitmaps, DataFrame]:
+        """Add ``size`` and ``bitmap``, which are null except for the groups of the ``crowded`` entries."""
+        large_size, width = crowded.agg(F.approx_percentile("size", 0.9, 100)).first()[0], self._width
+        bitmaps = SetBitmaps.for_size(large_size or 0, self._min_percent)
+        if large_size is None:
+            return bitmaps, members.selectExpr("*", "bigint(null) as size", "cast(null as array<bigint>) as bitmap")
+
+        def draw(chunk: pa.RecordBatch) -> Iterator[Columns]:
+            hashes, bounds = _shingle_sets(chunk["text"], width)
+            yield {"member": chunk["member"], "size": np.diff(bounds), "bitmap": bitmaps.of(hashes, bounds)}
+
+        involved = members.join(crowded.select("group").distinct().hint("merge"), "group").hint("merge")
+        texts = self._texts.join(involved, "member", "left_semi")
+        drawn = map_texts(texts, draw, "member bigint, size bigint, bitmap array<bigint>")
+        return bitmaps, settle(members.join(drawn.hint("merge"), "member", "left"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The links among candidate members ``a`` and ``b``, which met among ``n_sets`` sets around a ``hub``.
@@ -129,7 +159,8 @@ class JaccardJoin:
 
         schema = "a bigint, b bigint, n_common bigint, n_union bigint"
         compare = partial(_overlaps, width=self._width)
-        overlaps = map_shards(requests.join(self._texts, "member"), F.col("block"), compare, schema, _SHARD_BYTES)
+        with_texts = requests.join(self._texts.hint("merge"), "member")
+        overlaps = map_shards(with_texts, F.col("block"), compare, schema, _SHARD_BYTES)
         return overlaps.where(100 * F.col("n_common") >= self._min_percent * F.col("n_union"))
 
 
@@ -243,22 +274,25 @@ def _largest_meeting() -> list[Column]:
     return [F.max(F.struct("n_sets", "hub"))[name].alias(name) for name in ("n_sets", "hub")]
 
 
-def _group_pairs(probing: DataFrame, probed: DataFrame, wanted: Column) -> DataFrame:
+def _group_pairs(entries: DataFrame, wanted: Column, bitmaps: SetBitmaps) -> DataFrame:
     """The pairs of labelled groups that share a token and pass the filters. A crowded token is cut into slices."""
-    entry, n_slices = F.struct("group", "label", "size", "reach"), parts_needed(F.col("n_sets"), _SETS_PER_BLOCK)
+    entry = F.struct("group", "label", "probes", "size", "reach", "ones", "maybe")
+    n_slices, hub = parts_needed(F.col("n_sets"), _SETS_PER_BLOCK), F.col("pivot").alias("hub")
     every_slice, own_slice = F.explode(F.sequence(F.lit(0), n_slices - 1)), F.pmod(F.xxhash64(entry), n_slices)
-    left = probing.select("token", every_slice.alias("slice"), entry.alias("a"), "n_sets", F.col("pivot").alias("hub"))
-    right = probed.select("token", own_slice.alias("slice"), entry.alias("b"))
-    pairs = left.join(right, ["token", "slice"]).where(wanted & _may_link(F.col("a"), F.col("b")))
+    left = entries.where("probes").select("token", every_slice.alias("slice"), entry.alias("a"), "n_sets", hub)
+    right = entries.select("token", own_slice.alias("slice"), entry.alias("b")).hint("merge")
+    passes = wanted & _may_link(F.col("a"), F.col("b")) & bitmaps.may_link("a", "b")
     ends = [F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in "ab" for name in ("group", "label")]
-    return pairs.groupBy(*ends).agg(*_largest_meeting())
+    return left.join(right, ["token", "slice"]).where(passes).groupBy(*ends).agg(*_largest_meeting())
 
 
 def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the members ``a`` and ``b`` of both groups, and what their bitmaps say as ``a_set`` and ``b_set``."""
+    as_set = F.struct("size", F.col("bitmap").alias("ones"), F.col("bitmap").alias("maybe"))
     for end in "ab":
         key = [f"{end}_group", f"{end}_label"]
-        pairs = pairs.join(members.select("group", "label", "member").toDF(*key, end), key)
-    return pairs.select("a", "b", "n_sets", "hub")
+        pairs = pairs.join(members.select("group", "label", "member", as_set).toDF(*key, end, f"{end}_set"), key)
+    return pairs
 
 
 def _overlaps(shard: pa.RecordBatch, width: int) -> Iterator[Columns]:

@@ -94,3 +94,18 @@ def test_a_shared_line_makes_no_candidates_even_if_the_counters_cannot_tell_it(s
     found = components(JaccardJoin(frame(spark, rows), n_counters=1))
     assert all(component == doc_id for doc_id, (_, component) in found.items())
     assert sum(n_candidates) == 0
+
+
+def test_form_letters_are_told_apart_before_they_are_verified(spark, n_candidates):
+    rng = random.Random(5)
+    template = [prose(rng, 9) for _ in range(20)]
+    fillings = [rng.choices("abcd", k=len(template)) for _ in range(400)]
+    fillings += [["e", *filling[1:]] for filling in fillings[:10]]
+    letters = (" ".join(f"{part} {value}" for part, value in zip(template, filling)) for filling in fillings)
+    rows = list(enumerate(letters))
+
+    join, (expected, links) = JaccardJoin(frame(spark, rows)), brute_force(rows)
+    assert components(join) == expected
+    assert sorted_rows(join.links()) == links
+    _, still_apart, for_all_links = n_candidates
+    assert still_apart <= for_all_links < 0.01 * len(rows) * (len(rows) - 1) / 2
