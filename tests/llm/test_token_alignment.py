@@ -87,8 +87,13 @@ def plain_report(texts):
     )
 
 
-def local_fragments(text, size):
-    texts, after, up_to = zip(*LOCAL_PAIR.chunks(text.encode(), size))
+def any_ranges(text, size):
+    """Ranges that are never joined, as each comes with the whole text."""
+    return [(text, after, min(after + size, len(text) + 1)) for after in range(0, len(text) + 1, size)]
+
+
+def local_fragments(text, size, cut):
+    texts, after, up_to = zip(*cut(text.encode(), size))
     columns = fragments_of(LOCAL_PAIR, LOCAL_PAIR.encode(pa.array(texts)), np.array(after), np.array(up_to))
     return list(Fragment.from_rows(pa.table(columns)))
 
@@ -97,10 +102,11 @@ def content(fragment):
     return pa.table(fragment.to_row()).to_pylist()
 
 
-@settings(max_examples=600, deadline=None, derandomize=True)
+@pytest.mark.parametrize("cut", [LOCAL_PAIR.chunks, any_ranges])
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(awkward_texts, st.integers(1, 12), st.randoms(use_true_random=False))
-def test_fragments_of_any_ranges_compose_to_the_whole_in_any_bracketing(text, size, rng):
-    fragments = local_fragments(text, size)
+def test_fragments_of_any_ranges_compose_to_the_whole_in_any_bracketing(cut, text, size, rng):
+    fragments = local_fragments(text, size, cut)
     from_the_left = sum(fragments, Fragment())
     while len(fragments) > 1:
         at = rng.randrange(len(fragments) - 1)
@@ -115,9 +121,8 @@ def test_fragments_of_any_ranges_compose_to_the_whole_in_any_bracketing(text, si
 
 def test_ranges_end_inside_groups():
     text = f"{prose(random.Random(1), 200)} 100000000000"
-    fragments = [fragment for size in (2, 7) for fragment in local_fragments(text, size)]
-    assert any(fragment.has_cut and len(fragment.a.suffix) for fragment in fragments)
-    assert any(not fragment.has_cut and len(fragment.b.prefix) for fragment in fragments)
+    assert any(fragment.has_cut and len(fragment.a.suffix) for fragment in local_fragments(text, 7, LOCAL_PAIR.chunks))
+    assert any(not fragment.has_cut and len(fragment.b.prefix) for fragment in local_fragments(text, 2, any_ranges))
 
 
 @pytest.mark.parametrize(("text", "min_chunks"), [("a" * 20_000, 1), ("漢字と仮名。" * 1000, 100), (" " * 20_000, 1)])
