@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.operators.barcodes import barcode_read
@@ -14,23 +14,16 @@ from cellmill.protocol import BarcodeLayout
 READ = (*SAMPLE, "read_name")
 
 _SLOTS = [f"{segment}_record" for segment in READ_SEGMENTS]
-_RECORD = "struct<file_path: string, record_no: bigint, seq: string, qual: string>"
-GATHERED_SCHEMA = ", ".join([*(f"{name} string" for name in READ), *(f"{slot} {_RECORD}" for slot in _SLOTS)])
 
 
-def gather_segments(records: DataFrame, key: Sequence[str] = READ) -> DataFrame:
-    """One row per read with the first of its labelled FASTQ records in each segment.
+def gather_segments(records: DataFrame, key: Sequence[str] = READ, **aggregates: Column) -> DataFrame:
+    """One row per read with the first of its labelled FASTQ records in each segment, and any other ``aggregates``.
 
     This is one aggregation instead of two joins, and repeated records collapse before the shuffle.
     """
     record = F.struct("file_path", "record_no", "seq", "qual")
-    slots = {f"{segment}_record": F.when(F.col("segment") == segment, record) for segment in READ_SEGMENTS}
-    return merge_gathered(records.withColumns(slots), key)
-
-
-def merge_gathered(instalments: DataFrame, key: Sequence[str] = READ) -> DataFrame:
-    """What ``gather_segments`` would give for all the records behind several of its results."""
-    return instalments.groupBy(*key).agg(*(F.min(slot).alias(slot) for slot in _SLOTS))
+    slots = {f"{segment}_record": F.min(F.when(F.col("segment") == segment, record)) for segment in READ_SEGMENTS}
+    return records.groupBy(*key).agg(*(value.alias(name) for name, value in (slots | aggregates).items()))
 
 
 def join_mates(gathered: DataFrame, layout: BarcodeLayout = BarcodeLayout()) -> DataFrame:

@@ -17,8 +17,8 @@ from cellmill.sources.lines import read_lines
 # RUN/PROJECT/SAMPLE_S2_R1_001.fastq.gz, or the same without a project folder.
 _DELIVERED_FILE = r"([^/]++)/(?:([^/]++)/)?([^/]+)_S[0-9]+_(R[123])_[0-9]+\.fastq\.gz"
 
-_RECORD_LINES = ("header", "bases", "plus", "qualities")
-_BROKEN = ("file_path", "record_no", "reason", *_RECORD_LINES)
+RECORD_LINES = ("header", "bases", "plus", "qualities")
+_BROKEN = ("file_path", "record_no", "reason", *RECORD_LINES)
 _CELL_COMMENT = "CB:Z:"
 
 
@@ -40,11 +40,15 @@ def label_files(df: DataFrame) -> DataFrame:
     return with_costly_columns(df, _labels=labels).withColumns(columns).where(F.col("segment") != "").drop("_labels")
 
 
-def delivered_records(lines: DataFrame) -> DataFrame:
-    """The labelled records of the read files among delivered lines. Index and log files are dropped at the scan."""
+def read_file_lines(lines: DataFrame) -> DataFrame:
+    """Delivered lines without those of index and log files, which are dropped at the scan."""
     path = F.col("file_path")
-    is_read_file = path.endswith(".fastq.gz") & F.substring_index(path, "_", -2).startswith("R")
-    return label_files(assemble_records(lines.where(is_read_file)))
+    return lines.where(path.endswith(".fastq.gz") & F.substring_index(path, "_", -2).startswith("R"))
+
+
+def delivered_records(lines: DataFrame) -> DataFrame:
+    """The labelled records of the read files among delivered lines."""
+    return label_files(assemble_records(read_file_lines(lines)))
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -55,9 +59,14 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """
     place = (F.col("line_no") - 1) % 4
     records = lines.groupBy("file_path", (F.shiftright(F.col("line_no") - 1, 2) + 1).alias("record_no")).agg(
-        *(F.max(F.when(place == index, F.col("line_text"))).alias(name) for index, name in enumerate(_RECORD_LINES))
+        *(F.max(F.when(place == index, F.col("line_text"))).alias(name) for index, name in enumerate(RECORD_LINES))
     )
-    header, bases, plus, qualities = map(F.col, _RECORD_LINES)
+    return with_reasons(records)
+
+
+def with_reasons(records: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a record's four lines are not valid, or null."""
+    header, bases, plus, qualities = map(F.col, RECORD_LINES)
     reason = (
         F.when(header.isNull() | bases.isNull() | plus.isNull() | qualities.isNull(), "missing_lines")
         .when(~header.startswith("@"), "bad_header")
@@ -75,7 +84,7 @@ def valid_records(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """The same for all records. In those that are not valid, the struct ``broken`` holds their ``broken_records``."""
     broken = F.when(F.col("reason").isNotNull(), F.struct(*_BROKEN))
-    return records.withColumns(record_fields() | {"broken": broken}).drop("reason", *_RECORD_LINES)
+    return records.withColumns(record_fields() | {"broken": broken}).drop("reason", *RECORD_LINES)
 
 
 def record_fields() -> dict[str, Column]:
@@ -134,7 +143,7 @@ def count_written_fastq(spark: SparkSession, path: str, folders: Sequence[str])
     """
     keys = [*folders, "segment"]
     lines = read_text(spark, path, keys).withColumn("line_in_task", F.monotonically_increasing_id())
-    bases = lines.where(F.col("line_in_task") % len(_RECORD_LINES) == _RECORD_LINES.index("bases"))
+    bases = lines.where(F.col("line_in_task") % len(RECORD_LINES) == RECORD_LINES.index("bases"))
     return with_real_names(_tally(bases.groupBy(*keys), "line_text"), folders)
 
 

@@ -2,13 +2,13 @@
 
 A read's records may come in different batches, so a later hit can give a counted read a second gene,
 or an earlier record other tags. Each batch therefore withdraws what its reads had contributed and adds
-what they contribute now. Reads, UMIs and genes are kept in Spark's keyed state, and the stored table grows
-by each batch's changes per barcode, so a batch touches only its own keys however long the stream has run.
+what they contribute now. Reads, UMIs and genes are kept in Spark's keyed state, so a batch touches only
+its own however long the stream has run. What they change is added to the stored totals of their barcodes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -21,10 +21,9 @@ from cellmill.operators.barcodes import has_usable_tags
 from cellmill.operators.cells import CELL
 from cellmill.operators.genes import all_placements, gene_spans
 from cellmill.operators.intervals import overlap_join
-from cellmill.sources.folders import write_parquet
-from cellmill.sources.ledger import Commit, Ledger
+from cellmill.sources.ledger import Commit, KeyedTable, Ledger
 from cellmill.streaming.sink import start_into_ledger
-from cellmill.workspace import with_default_setting
+from cellmill.workspace import checkpoint, with_default_setting
 
 _TOTALS = ("n_reads", "n_genes", "n_raw_umis")
 _UMI = (*CELL, "gene_id", "ur")
@@ -46,27 +45,33 @@ def track_cell_counts(
     schema = "sample_id string, cb string, gene_id string, ur string, change bigint"
     changes = sightings.groupBy("entry").applyInPandasWithState(_revise, schema, "reads binary", "append", "NoTimeout")
 
-    # Each change is summed for its UMI and for its gene, and each of these for all time and for this batch.
+    # A change counts for its UMI and for its gene. With one row per key and batch, the latest is the batch's own.
+    keyed = changes.where(has_usable_tags()).withColumn("ur", F.explode(F.array("ur", F.lit(None))))
+    net = keyed.mapInArrow(_sum_each_batch, schema).repartition(*_UMI).mapInArrow(_sum_all_batches, schema)
     sums = (
-        changes.where(has_usable_tags())
-        .withColumn("ur", F.explode(F.array("ur", F.lit(None))))
-        .withColumn("batch", F.explode(F.array(F.current_timestamp(), F.lit(None))))
-        .groupBy(*_UMI, "batch")
-        .agg(F.sum("change").alias("n_reads"))
+        net.withColumn("batch", F.current_timestamp())
+        .groupBy(*_UMI)
+        .agg(F.sum("change").alias("now"), F.max_by("change", "batch").alias("change"))
     )
+    barcodes = _barcode_table(records.sparkSession, store_dir)
 
-    def append(commit: Commit, batch: DataFrame) -> None:
-        write_parquet(_barcode_changes(batch), f"{commit.path}/barcodes")
+    def upsert(commit: Commit, batch: DataFrame) -> None:
+        changed = checkpoint(_barcode_changes(batch))
+        both = changed.unionByName(barcodes.read(matching=changed))
+        barcodes.upsert(commit, both.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
     with with_default_setting(records.sparkSession, _LATE_ROW_CHECK, "false"):
-        return start_into_ledger(sums, Ledger(records.sparkSession, store_dir), append, interval)
+        return start_into_ledger(sums, barcodes.ledger, upsert, interval)
 
 
 def load_cell_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """The barcodes that have a usable single-gene read so far, with their totals."""
+    return _barcode_table(spark, store_dir).read().where(F.col("n_reads") > 0)
+
+
+def _barcode_table(spark: SparkSession, store_dir: str) -> KeyedTable:
     schema = "sample_id string, cb string, n_reads bigint, n_genes bigint, n_raw_umis bigint"
-    changes = Ledger(spark, store_dir).read("barcodes", schema)
-    return changes.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in _TOTALS)).where(F.col("n_reads") > 0)
+    return KeyedTable(Ledger(spark, store_dir), "barcodes", schema, CELL)
 
 
 def _revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -90,18 +95,27 @@ def _first_per_read(rows: pd.DataFrame, by: str, ascending: bool = True) -> pd.D
     return rows.sort_values(by, ascending=ascending).drop_duplicates("read_id").set_index("read_id")
 
 
+def _sum_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps a busy gene's rows out of the shuffle."""
+    for batch in batches:
+        yield from _sum_all_batches([batch])
+
+
+def _sum_all_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums a task's share of one micro-batch by key. As an aggregation, this would be one more stateful step."""
+    if held := list(batches):
+        sums = pa.Table.from_batches(held).group_by(_UMI, use_threads=False).aggregate([("change", "sum")])
+        yield from sums.select([*_UMI, "change_sum"]).rename_columns([*_UMI, "change"]).to_batches()
+
+
 def _barcode_changes(sums: DataFrame) -> DataFrame:
     """How a batch changes the totals of each barcode: a gene or a UMI counts while it has a read."""
 
     def total(value: Column, rows: Column) -> Column:
         return F.sum(F.when(rows, value).otherwise(0))
 
-    is_gene, is_all_time = F.col("ur").isNull(), F.col("batch").isNull()
-    keys = sums.groupBy(*_UMI).agg(
-        total(F.col("n_reads"), is_all_time).alias("now"), total(F.col("n_reads"), ~is_all_time).alias("change")
-    )
-    appeared = F.expr("int(now > 0) - int(now - change > 0)")
-    return keys.groupBy(*CELL).agg(
+    is_gene, appeared = F.col("ur").isNull(), F.expr("int(now > 0) - int(now - change > 0)")
+    return sums.groupBy(*CELL).agg(
         total(F.col("change"), is_gene).alias("n_reads"),
         total(appeared, is_gene).alias("n_genes"),
         total(appeared, ~is_gene).alias("n_raw_umis"),

@@ -1,41 +1,92 @@
-"""Pairing read segments while FASTQ files are still being delivered."""
+"""Pairing read segments while FASTQ files are still being delivered.
+
+A read's segments wait in Spark's keyed state, and the read is stored in the batch that brings its last one. It stays
+in the state, since a repeated record that comes later may take precedence; the read is then stored again as revised.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmill.operators.mates import GATHERED_SCHEMA, gather_segments, join_mates, merge_gathered
-from cellmill.sources.fastq import broken_records, delivered_records, valid_records
+from cellmill.operators.joins import lookup
+from cellmill.operators.mates import READ, gather_segments, join_mates, orphan_reads, whole_reads
+from cellmill.sources.fastq import RECORD_LINES, label_files, parse_records, read_file_lines, with_reasons
 from cellmill.sources.folders import write_parquet
 from cellmill.sources.ledger import Commit, Ledger
 from cellmill.streaming.sink import start_into_ledger
 from cellmill.workspace import checkpoint, concurrently
 
+_SEQUENCES = ("bc_seq", "bc_qual", "cdna_seq", "cdna_qual")
+_WHOLE_SCHEMA = ", ".join([*(f"{name} string" for name in (*READ, *_SEQUENCES)), "commit_no int"])
+_WAITING_SCHEMA = ", ".join([*(f"{name} string" for name in READ), "missing_segments array<string>"])
+_RECORD_SCHEMA = ", ".join(["file_path string", "record_no bigint", *(f"{name} string" for name in RECORD_LINES)])
+_LINES_PER_BLOCK = 2**16
+
 
 def pair_mates_stream(lines: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Store the records of each batch of whole files by read, where they wait for their mates without limit.
+    """Pair the records of each batch of whole files with those that have been waiting, for however long.
 
-    A batch never reads what earlier ones stored; ``load_paired_reads`` puts the segments together. Each commit
-    also keeps its ``broken_records``.
+    Each commit holds the reads that it ``completed`` and ``revised``, its ``broken_records``, and the names of all
+    reads that are still ``waiting``. A batch never reads the completed reads of earlier ones.
     """
+    ledger = Ledger(lines.sparkSession, store_dir)
+    block = F.expr(f"(line_no - 1) div {_LINES_PER_BLOCK}")
+    blocks = read_file_lines(lines).withColumn("block", block).groupBy("file_path", "block")
+    records = parse_records(label_files(with_reasons(blocks.applyInArrow(_fold_lines, _RECORD_SCHEMA))))
+    # The time is that of the batch. A broken record passes through as a group of its own.
+    stamped = records.withColumn("batch", F.current_timestamp())
+    gathered = gather_segments(stamped, [*READ, "broken"], is_from_one_batch=F.min("batch") == F.max("batch"))
 
-    def append(commit: Commit, batch: DataFrame) -> None:
-        records = checkpoint(delivered_records(batch))
-        concurrently(
-            batch.sparkSession,
-            lambda: write_parquet(gather_segments(valid_records(records)), f"{commit.path}/segments"),
-            lambda: write_parquet(broken_records(records), f"{commit.path}/broken_records"),
-        )
+    def store(commit: Commit, updated: DataFrame) -> None:
+        updated, waited = checkpoint(join_mates(updated)), _waiting(ledger)
+        reads = updated.where("broken is null")
+        whole = whole_reads(reads).join(waited, list(READ), "left").withColumn("commit_no", F.lit(commit.number))
+        is_new = F.col("is_from_one_batch") | F.col("missing_segments").isNotNull()
+        tables = {
+            "completed": whole.where(is_new).select(*READ, *_SEQUENCES, "commit_no"),
+            "revised": whole.where(~is_new).select(*READ, *_SEQUENCES, "commit_no"),
+            "waiting": waited.join(reads, list(READ), "left_anti").union(orphan_reads(reads)),
+            "broken_records": updated.where("broken is not null").select("broken.*"),
+        }
+        writes = (partial(write_parquet, table, f"{commit.path}/{name}") for name, table in tables.items())
+        concurrently(updated.sparkSession, *writes)
 
-    return start_into_ledger(lines, Ledger(lines.sparkSession, store_dir), append, interval)
+    return start_into_ledger(gathered, ledger, store, interval)
 
 
 def load_paired_reads(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Every read seen so far, with its ``missing_segments`` or, once it has none, its sequences."""
-    return join_mates(merge_gathered(Ledger(spark, store_dir).read("segments", GATHERED_SCHEMA)))
+    """Every read seen so far, with its ``missing_segments`` or, once it has none, its sequences.
+
+    Only the few revised reads are grouped; all others are read as they were stored.
+    """
+    ledger = Ledger(spark, store_dir)
+    newest = F.max_by(F.struct(*_SEQUENCES, "commit_no"), "commit_no").alias("newest")
+    revised = ledger.read("revised", _WHOLE_SCHEMA).groupBy(*READ).agg(newest).select(*READ, "newest.*")
+    unrevised = lookup(ledger.read("completed", _WHOLE_SCHEMA), revised.select(*READ), READ, "left_anti")
+    whole = unrevised.union(revised).withColumn("missing_segments", F.array()).drop("commit_no")
+    return _waiting(ledger).unionByName(whole, allowMissingColumns=True)
 
 
 def load_broken_records(spark: SparkSession, store_dir: str) -> DataFrame:
     """The file, position and reason of every broken record seen so far."""
     return Ledger(spark, store_dir).read("broken_records", "file_path string, record_no bigint, reason string")
+
+
+def _waiting(ledger: Ledger) -> DataFrame:
+    return ledger.read("waiting", _WAITING_SCHEMA, ledger.commits[-1:])
+
+
+def _fold_lines(lines: pa.Table) -> pa.Table:
+    """Group a block of a file's lines in fours. As an aggregation, this would be a second stateful step."""
+    positions, places = np.divmod(lines["line_no"].to_numpy() - 1, len(RECORD_LINES))
+    positions, records = np.unique(positions, return_inverse=True)
+    rows = np.full((len(RECORD_LINES), len(positions)), -1)
+    rows[places, records] = np.arange(len(lines))
+    texts = {name: lines["line_text"].take(pa.array(at, mask=at < 0)) for name, at in zip(RECORD_LINES, rows)}
+    return pa.table({"file_path": pa.repeat(lines["file_path"][0], len(positions)), "record_no": positions + 1} | texts)

@@ -1,12 +1,12 @@
 """The streaming jobs, stopped and restarted after every delivery. All reads are made up."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellmill.plans.inputs import Inputs
-from cellmill.sources.ledger import Ledger
 from cellmill.sources.tables import SCHEMAS, watch_table
 from cellmill.streaming import cells, mates, reads, tiles
 from tests.awkward import START
@@ -114,10 +114,12 @@ def test_segments_wait_for_their_mates_across_restarts(spark, arrive, store):
 
     first = file("R1", 2, "@a", "TT", "+", "EE", "@cut", "A") + file("R3", 1, "@a", "GG", "+", "EE")
     second = file("R2", 1, "@a", "CC", "+", "EE") + file("R1", 1, "@a", "AA", "+", "EE")
-    for wave, expected in [(first, (["R2"], None, None)), (second, ([], "AACC", "GG"))]:
+    third = file("R3", 0, "@a", "GT", "+", "EE")
+    for wave, expected in [(first, (["R2"], None, None)), (second, ([], "AACC", "GG")), (third, ([], "AACC", "GT"))]:
         mates.pair_mates_stream(arrive(spark, "fastq_lines", wave), store).awaitTermination()
         assert rows(mates.load_paired_reads(spark, store), "missing_segments", "bc_seq", "cdna_seq") == [expected]
     assert rows(mates.load_broken_records(spark, store), "record_no", "reason") == [(2, "missing_lines")]
+    assert rows(spark.read.parquet(f"{store}/0*/completed"), "commit_no", "bc_seq", "cdna_seq") == [(2, "AACC", "GG")]
 
 
 def test_later_records_withdraw_and_change_counted_reads(spark, arrive, store):
@@ -132,18 +134,21 @@ def test_later_records_withdraw_and_change_counted_reads(spark, arrive, store):
         assert rows(cells.load_cell_counts(spark, store), "n_reads", "n_genes", "n_raw_umis") == expected
 
 
-def test_the_work_of_a_batch_does_not_grow_with_what_is_stored(spark, arrive, store, monkeypatch):
+def test_the_work_of_a_batch_does_not_grow_with_what_is_stored(spark, arrive, store):
     def touched_by(read_ids):
         umis = (f"{read_id // 128:07b}G".replace("0", "A").replace("1", "C") for read_id in read_ids)
         hits = [(read_id, 1, "x", umi) for read_id, umi in zip(read_ids, umis)]
         query = cells.track_cell_counts(arrive(spark, "sam_alignments", alignment_records(spark, hits)), genes, store)
         query.awaitTermination()
         (progress,) = (progress for progress in query.recentProgress if progress.numInputRows)
+        n_state_rows.append([state.numRowsTotal for state in progress.stateOperators])
         return [(state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]) for state in progress.stateOperators]
 
-    genes = two_genes(spark)
-    with monkeypatch.context() as patch:
-        patch.setattr(Ledger, "read", lambda *_: pytest.fail("a batch read the store"))
-        early, _, late = touched_by([1]), touched_by(range(2000, 16_000)), touched_by([2])
+    genes, n_state_rows = two_genes(spark), []
+    early, _, late = touched_by([1]), touched_by(range(2000, 16_000)), touched_by([2])
     assert early == late
+    assert n_state_rows[1] == n_state_rows[2]
+    # The store holds nothing per read or UMI that a batch could read, and its last commit has the current totals.
+    assert {path.name for path in Path(store).glob("0*/*")} == {"barcodes"}
+    assert rows(spark.read.parquet(f"{store}/0*/barcodes"), "n_reads") == [(1,), (14_001,), (14_002,)]
     assert rows(cells.load_cell_counts(spark, store), "n_reads", "n_genes", "n_raw_umis") == [(14_002, 1, 111)]
