@@ -22,6 +22,7 @@ from cellmill.workspace import checkpoint, store
 PSEUDOCOUNT = 0.5
 
 _SIMULATIONS_PER_TASK = 1000
+_DRAWS_AT_A_TIME = 2**20
 _TIE_TOLERANCE = 1e-6
 # So many simulated droplets as unlikely as a barcode pin its p-value down (Besag and Clifford 1991).
 _ENOUGH_AS_UNLIKELY = 10
@@ -108,9 +109,11 @@ def _test_until_decided(fits: DataFrame, profile: DataFrame, n_simulations: int,
 def _compare_with_simulations(candidates: DataFrame, profile: DataFrame, batches: range) -> DataFrame:
     """Per candidate and batch, how many simulated empty droplets of its size ``fit`` no better than it does."""
     sizes = candidates.groupBy("sample_id").agg(F.collect_set("n_umis").alias("sizes"))
-    shares = profile.groupBy("sample_id").agg(F.sort_array(F.collect_list("share")).alias("shares"))
+    # Shares come from counts, so n ambient molecules have at most the square root of 2n different ones.
+    by_share = profile.groupBy("sample_id", "share").agg(F.count("*").alias("n_genes"))
+    tiers = by_share.groupBy("sample_id").agg(F.sort_array(F.collect_list(F.struct("share", "n_genes"))).alias("tiers"))
     simulated = (
-        sizes.join(shares, "sample_id")
+        sizes.join(tiers, "sample_id")
         .withColumn("batch", F.explode(F.sequence(F.lit(batches.start + 1), F.lit(batches.stop))))
         .groupBy("sample_id", "batch")
         .applyInArrow(_simulate, "sample_id string, n_umis bigint, fits array<double>")
@@ -146,16 +149,23 @@ def _with_q_values(tested: DataFrame) -> DataFrame:
 def _simulate(task: pa.Table) -> pa.Table:
     """Fill droplets molecule by molecule, which gives their log-likelihoods at every size along the way."""
     sample_id, batch, sizes = (task[column][0].as_py() for column in ("sample_id", "batch", "sizes"))
-    shares = task["shares"][0].values.to_numpy()
+    shares, n_genes = (task["tiers"][0].values.field(name).to_numpy() for name in ("share", "n_genes"))
     random = np.random.default_rng([zlib.crc32(sample_id.encode()), batch])
 
-    droplets, bounds = np.arange(_SIMULATIONS_PER_TASK), np.cumsum(shares)[:-1]
-    copies, fits = np.zeros((len(droplets), len(shares)), np.int32), np.zeros(len(droplets))
-    fits_by_size = dict.fromkeys(sizes)
-    for size in range(1, max(sizes) + 1):
-        genes = np.searchsorted(bounds, random.random(len(droplets)))
-        copies[droplets, genes] += 1
-        fits += np.log(shares[genes] / copies[droplets, genes])
-        if size in fits_by_size:
-            fits_by_size[size] = np.sort(fits)
-    return pa.table({"sample_id": [sample_id] * len(sizes), "n_umis": sizes, "fits": list(fits_by_size.values())})
+    bounds, first_genes = np.cumsum(shares * n_genes)[:-1], np.cumsum(n_genes) - n_genes
+    at_a_time, fits = max(_DRAWS_AT_A_TIME // max(sizes), 1), []
+    for n_done in range(0, _SIMULATIONS_PER_TASK, at_a_time):
+        tiers = np.searchsorted(bounds, random.random((min(at_a_time, _SIMULATIONS_PER_TASK - n_done), max(sizes))))
+        copy_nos = _copy_numbers(first_genes[tiers] + random.integers(n_genes[tiers]))
+        fits.append(np.cumsum(np.log(shares[tiers] / copy_nos), axis=1)[:, np.subtract(sizes, 1)])
+    return pa.table({"sample_id": [sample_id] * len(sizes), "n_umis": sizes, "fits": list(np.sort(np.vstack(fits).T))})
+
+
+def _copy_numbers(genes: np.ndarray) -> np.ndarray:
+    """How many molecules of its gene a droplet, which is a row, has once each of them is added."""
+    order, places = np.argsort(genes, axis=1, kind="stable"), np.arange(genes.shape[1])
+    ordered = np.take_along_axis(genes, order, axis=1)
+    first_places = np.maximum.accumulate(places * (ordered != np.roll(ordered, 1, axis=1)), axis=1)
+    numbers = np.empty_like(order)
+    np.put_along_axis(numbers, order, places - first_places + 1, axis=1)
+    return numbers

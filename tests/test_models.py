@@ -1,14 +1,16 @@
 """The cell models against NumPy, planted truth and held-out labels."""
 
+import tracemalloc
 from math import factorial, prod
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cellmill.models.ambient import PSEUDOCOUNT, rescue_cells
+from cellmill.models.ambient import PSEUDOCOUNT, _simulate, rescue_cells
 from cellmill.models.cell_types import CellTypeModel, agreed_labels
 from cellmill.models.kmeans import fit_clusters
 from cellmill.models.markers import rank_sum_tests
@@ -235,6 +237,16 @@ def test_a_few_certain_cells_among_many_candidates_get_the_simulations_they_need
     assert result.p_value.min() < 1 / 50_000
 
 
+def test_simulating_droplets_of_300_000_genes_needs_little_memory():
+    tiers = [{"share": 0.5 / 299_990, "n_genes": 299_990}, {"share": 0.05, "n_genes": 10}]
+    tracemalloc.start()
+    simulated = _simulate(pa.table({"sample_id": ["s"], "batch": [1], "sizes": [[1, 3000]], "tiers": [tiers]}))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 150 * 2**20
+    assert np.mean(np.isclose(simulated["fits"][0].as_py(), np.log(0.05))) == pytest.approx(0.5, abs=0.06)
+
+
 def test_simulated_p_values_match_enumerating_all_draws(spark):
     candidates = [(6, 0, 0), (3, 2, 1), (1, 2, 3)]
     result = rescued(spark, np.array([*candidates, *[(100, 0, 0)] * 31, *[(3, 1, 0), (2, 2, 1)] * 4]))
