@@ -98,7 +98,9 @@ def cheapest_seeds(span: int, n_mismatches: int, gaps: GapLimits, n_bases: int,
     return min(choices, key=cost)
 
 
-def _candidates(inserts: DataFrame, genome: Genome, n_bases: int, limits: AlignmentLimits, gaps: GapLimits) -> DataFrame:
+def _candidates(
+    inserts: DataFrame, genome: Genome, n_bases: int, limits: AlignmentLimits, gaps: GapLimits
+) -> DataFrame:
     """Each stored insert's ``query`` with the places that share a seed with it, and the ``window`` of their bases."""
     sizes = measure(inserts, n_inserts=F.count("*"))
     probes = sorted(_probes(limits, gaps, n_bases, 2 * sizes.n_inserts))

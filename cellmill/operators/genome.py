@@ -1,4 +1,4 @@
-"""Re-cutting a genome without assembling a contig. It is the positioned pieces of ``parse_fasta``, or a stored index."""
+"""Re-cutting a genome without assembling a contig. It is the pieces of ``parse_fasta``, or a stored index."""
 
 from __future__ import annotations
 

@@ -38,7 +38,7 @@ def packed_windows(tiles: DataFrame, width: int) -> DataFrame:
 
 
 def genome_seeds(tiles: DataFrame, gaps: list[range]) -> DataFrame:
-    """``packed_seed``, ``seqname`` and ``start_pos`` for every position and gap, unless a base of the seed is unknown."""
+    """``packed_seed``, ``seqname`` and ``start_pos`` for every position and gap whose seed has no unknown base."""
     span = gaps[-1].stop
     if span > MAX_SEED_SPAN:
         raise ValueError(f"A stored seed spans at most {MAX_SEED_SPAN} bases, and these limits ask for {span}.")

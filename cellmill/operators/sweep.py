@@ -29,15 +29,16 @@ _GROUP = ("_range", "seqname")
 _PAIRS_PER_BATCH = 2**16
 
 
-def sweep_join(left: DataFrame, right: DataFrame, how: str = "inner", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def sweep_join(
+    left: DataFrame, right: DataFrame, how: str = "inner", rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """An 'inner', 'left' or 'left_semi' join on overlap, with the columns that ``overlap_join`` gives.
 
     Equal rows of ``right`` count once, and a row without a place overlaps nothing. Choosing the quantiles reads
     ``left`` once more, so it should be stored or end in a shuffle.
     """
-    n_tasks = shuffle_width(left.sparkSession)
-    lot = F.xxhash64(*left.columns)
-    in_order = left.repartitionByRange(n_tasks, "seqname", "start_pos", lot).sortWithinPartitions("seqname", "start_pos")
+    n_tasks, place = shuffle_width(left.sparkSession), ("seqname", "start_pos")
+    in_order = left.repartitionByRange(n_tasks, *place, F.xxhash64(*left.columns)).sortWithinPartitions(*place)
     range_no = F.expr(f"monotonically_increasing_id() div {rows_per_range}")
     ranged = checkpoint(in_order.withColumns({"_task": F.spark_partition_id(), "_range": range_no}))
     has_place = F.expr("seqname is not null and start_pos is not null and end_pos is not null")

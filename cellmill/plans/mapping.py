@@ -1,4 +1,4 @@
-"""Jobs that match trimmed reads to the genome. A ``genome_index`` from ``index_genome`` takes the place of the FASTA."""
+"""Jobs that match trimmed reads to the genome. A ``genome_index`` from ``index_genome`` replaces the FASTA."""
 
 from __future__ import annotations
 

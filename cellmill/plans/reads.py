@@ -49,7 +49,7 @@ def trim_adapters_with_errors(
 ) -> DataFrame:
     """Trim cDNA reads at a 3' adapter that may hold miscalled, inserted or lost bases, and describe each match.
 
-    Stores the reads that stay long enough by run as ``trimmed``. ``Adapter()`` gives the inserts of ``trim_cdna_reads``.
+    Stores the long enough inserts by run as ``trimmed``. ``Adapter()`` gives those of ``trim_cdna_reads``.
     """
     trimmed = trim_and_filter(Inputs(spark, data_dir).raw_reads(), qualities="r3_qual", rules=Trimming(adapter=adapter))
     out = output_dir(spark, out_dir, "trim_adapters_with_errors")

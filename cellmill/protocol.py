@@ -104,7 +104,7 @@ class GapLimits:
 
     @property
     def shifts(self) -> list[int]:
-        """How much longer than the read its stretch of the genome can be: more for a deletion, less for an insertion."""
+        """By how much a read's stretch of the genome can be longer: over 0 for a deletion, under for an insertion."""
         return [sign * length for length in range(1, self.max_length + 1) for sign in (1, -1)]
 
     def penalty[T: (int, Column)](self, length: T) -> T:

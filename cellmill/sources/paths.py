@@ -53,7 +53,7 @@ def on_arrow(path: str) -> tuple[FileSystem, str]:
 
 
 def list_files(path: str) -> dict[str, int]:
-    """The sizes of a ``qualified`` file or of those under a folder. Like Spark, it skips names with a leading _ or dot."""
+    """The sizes of a ``qualified`` file or of those under a folder. Like Spark, it skips names led by _ or a dot."""
     file_system, root = on_arrow(path)
     if (entry := file_system.get_file_info(root)).is_file:
         return {path: entry.size}

@@ -70,7 +70,8 @@ def test_trimming_worked_by_hand(spark):
 
 
 def test_the_default_adapter_trims_as_the_exact_tail_does(spark, awkward_dir):
-    reads, columns = Inputs(spark, awkward_dir).table("cluster_reads"), ("r3", "insert_seq", "insert_qual", "tail_found")
+    reads = Inputs(spark, awkward_dir).table("cluster_reads")
+    columns = ("r3", "insert_seq", "insert_qual", "tail_found")
     with_adapter = trim(reads, qualities="r3_qual", rules=Trimming(adapter=Adapter()))
     assert rows(with_adapter, *columns) == rows(trim(reads, qualities="r3_qual"), *columns)
 

@@ -40,7 +40,8 @@ def everything(spark, store_dir):
 
 
 def in_region(records, seqname, start, end):
-    return rows(records.where(f"seqname = '{seqname}' and start_pos <= {end} and end_pos >= {start}"), "read_id", "hit_no")
+    overlapping = records.where(f"seqname = '{seqname}' and start_pos <= {end} and end_pos >= {start}")
+    return rows(overlapping, "read_id", "hit_no")
 
 
 def test_every_record_is_stored_once_with_the_barcode_of_its_read(everything):

@@ -13,8 +13,9 @@ from cellmill.cli import main
 from cellmill.sources.fastq_scan import plan_splits, read_range, scan_fastq
 from tests.compare import rows
 
-LINES = [b"@r 1", b"@", b"", b"+", b"+r", b"@+@+", b"acGT", b"A", b"AC1T", "é?é!".encode(), b"\xff", b"ACG\r", b"N" * 70]
-RECORDS = [b"@x\nACGT\n+\n@+@+", b"@\n\n+\n", b"@y z\nA\n+y\n+"]
+LINES = [b"@r 1", b"@", b"", b"+", b"+r", b"@+@+", b"acGT", b"A", b"AC1T", b"ACG\r", b"N" * 70]
+LINES += ["é?é!".encode(), b"\xff"]
+RECORDS = [b"@x\nACGT\n+\n@+@+", b"@\n\n+\n", b"@y z\nA\n+y\n+"] * 3
 
 
 def plain_records(content):
@@ -28,7 +29,7 @@ def plain_records(content):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from(LINES + RECORDS * 3), max_size=30), st.booleans(), st.integers(1, 60), st.integers(1, 60))
+@given(st.lists(st.sampled_from(LINES + RECORDS), max_size=30), st.booleans(), st.integers(1, 60), st.integers(1, 60))
 def test_no_record_is_lost_or_doubled_wherever_ranges_and_blocks_end(tmp_path_factory, lines, ends_line, split, block):
     path, content = tmp_path_factory.getbasetemp() / "damaged.fastq", b"\n".join(lines) + b"\n" * ends_line
     path.write_bytes(content)

@@ -69,7 +69,8 @@ def test_the_seeds_of_a_mammalian_genome_serve_inserts_of_any_length(spark, tmp_
     places = {contig[-16:]: (885, "+", 0), reverse_complement(contig[100:800]): (101, "-", 0)}
     places |= {miscalled(contig[250:270], at): (251, "+", 1) for at in range(20)}
     places |= {miscalled(contig[255 : 255 + size], size - 1): (256, "+", 1) for size in (150, 151, 645)}
-    hits = align_inserts(spark.createDataFrame([*places, "A" * 20, contig[-20:] + "A"], "string").toDF("insert_seq"), index)
+    reads = spark.createDataFrame([*places, "A" * 20, contig[-20:] + "A"], "string").toDF("insert_seq")
+    hits = align_inserts(reads, index)
     assert {insert: tuple(place) for insert, *place in rows(hits, "insert_seq", "start_pos", "strand", "nm")} == places
     assert index.seeds.count() == 4 * (900 - 19) + (900 - 15)
 

@@ -43,11 +43,11 @@ def test_a_catalogue_worked_by_hand(spark):
 
 
 def test_tangled_catalogues_match_a_plain_search(spark_at_scale):
-    draw, features, expected = random.Random(1), [], []
+    draw, n_parents, features, expected = random.Random(1), [0, 1, 1, 1, 1, 2, 3], [], []
     for catalogue in map(str, range(10, 50)):
         ids = [f"f{n}" for n in range(draw.randint(2, 40))]
         drawn = {
-            line: (draw.choice([own, own, own, draw.choice(ids)]), draw.choices(ids, k=draw.choice([0, 1, 1, 1, 1, 2, 3])))
+            line: (draw.choice([own, own, own, draw.choice(ids)]), draw.choices(ids, k=draw.choice(n_parents)))
             for line, own in enumerate(ids)
         }
         for line, (own, names) in drawn.items():
@@ -61,9 +61,9 @@ def test_long_chains_and_loops_take_few_passes(spark, monkeypatch):
     passes, follow = [], hierarchy._follow
     monkeypatch.setattr(hierarchy, "_follow", lambda *arguments: passes.append(1) or follow(*arguments))
     tops = {"child": "ID=0", "cycle": "ID=0;Parent=250", "orphan": "ID=0;Parent=lost"}
-    features = [(status, -n, f"ID={n};Parent={n - 1}" if n else top) for status, top in tops.items() for n in range(500)]
+    features = [(kind, -n, f"ID={n};Parent={n - 1}" if n else top) for kind, top in tops.items() for n in range(500)]
     resolved = resolve_parents(spark.createDataFrame(features, SCHEMA)).where("line_no < 0")
     assert rows(resolved, "catalogue", "line_no", "status", "depth") == [
-        (status, line_no, status, -line_no if status == "child" else None) for status in tops for line_no in range(-499, 0)
+        (kind, line_no, kind, -line_no if kind == "child" else None) for kind in tops for line_no in range(-499, 0)
     ]
     assert len(passes) == pytest.approx(10, abs=1)

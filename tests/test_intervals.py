@@ -45,7 +45,7 @@ def test_a_sweep_over_small_ranges_equals_the_binned_join(spark, how):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
     left = session.createDataFrame(random_intervals(3, 300), f"a int, {PLACE}")
-    right = session.createDataFrame([row for row in random_intervals(4, 200) if row[3] - row[2] < 200], f"b int, {PLACE}")
+    right = session.createDataFrame(random_intervals(4, 200), f"b int, {PLACE}").where("end_pos - start_pos < 200")
     swept, binned = sweep_join(left, right, how, rows_per_range=16), BinnedIntervals(right).join_to(left)
     if how == "inner":
         assert rows(swept) == rows(binned)
@@ -69,7 +69,11 @@ def test_feature_coverage_worked_by_hand(spark):
         *((1, "s", 1, "1", 8, 14, "+"), (2, "s", 1, "1", 8, 14, "+"), (3, "t", 1, "1", 13, 16, "-")),
         *((4, "t", 2, "1", 18, 19, "+"), (4, "t", 2, "1", 19, 30, "+")),
     ]
-    annotation = [(1, "g", "gene", "1", 11, 20, "+"), (2, "g", "exon", "1", 11, 20, None), (3, "h", "gene", "2", 1, 9, "+")]
+    annotation = [
+        (1, "g", "gene", "1", 11, 20, "+"),
+        (2, "g", "exon", "1", 11, 20, None),
+        (3, "h", "gene", "2", 1, 9, "+"),
+    ]
     covered = feature_coverage(
         spark.createDataFrame(hits, f"read_id long, sample_id string, nh int, {PLACE}"),
         spark.createDataFrame(annotation, f"row_no long, gene_id string, feature_type string, {PLACE}"),

@@ -92,7 +92,8 @@ def test_only_what_has_changed_is_redone(spark, awkward_dir, tmp_path, monkeypat
 
 
 def test_what_counts_as_a_change(spark, awkward_dir):
-    files, runs, manifest = map(Inputs(spark, awkward_dir).table, ("basecall_files", "sequencing_runs", "sample_manifest"))
+    inputs = Inputs(spark, awkward_dir)
+    files, runs, manifest = map(inputs.table, ("basecall_files", "sequencing_runs", "sample_manifest"))
 
     def described(files, runs, manifest):
         return describe_runs(file_digests(files), runs, manifest).withColumn("targets", F.lit("same"))
@@ -102,7 +103,8 @@ def test_what_counts_as_a_change(spark, awkward_dir):
 
     edited_files = changed(files.union(files).withColumn("written_at", F.now()), "padded", cycle_no="cycle_no ^ 1")
     edited_files = changed(edited_files, "gappy", file_bytes="if(cycle_no = 3, x'00' || file_bytes, file_bytes)")
-    edited_runs = changed(changed(runs, "plain", sequencer="'nextseq'", started_at="now()"), "exact", write_fastq="false")
+    edited_runs = changed(runs, "plain", sequencer="'nextseq'", started_at="now()")
+    edited_runs = changed(edited_runs, "exact", write_fastq="false")
     edited_manifest = changed(manifest, "lenient", project_id="sample_id", sample_id="project_id")
     given = described(edited_files.where("run_id != 'cased'"), edited_runs, edited_manifest)
     changes = compare_runs(given, described(files.where("run_id != 'ragged'"), runs, manifest))
