@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellmill.functions.arrays import list_offsets
 from cellmill.llm import ragged
 from cellmill.llm.bloom import BloomFilter
 from cellmill.llm.char_grams import CharacterGrams
 from cellmill.llm.frames import settle
 from cellmill.llm.kernels import Columns, accumulate, apply_to_text, map_partitions, map_texts, text_chunks
 
-_EXAMPLES_PER_TASK = 20_000
+_EXAMPLES_PER_TASK = 10_000
 _FILTER_BYTES_PER_LABEL = 2
 _PRIOR_TEXTS = 2
 _SPARSE_VECTOR = 0
@@ -83,12 +84,14 @@ def fit_toxicity_model(
     max_features: int = 8192,
     min_chi_square: float = 25.0,
     penalty: float = 2.0,
+    max_examples: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the whole texts of all documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
     Among millions of n-grams, many fit the labels by chance. So the features are the ``max_features`` that depend
     most on the label, as far as they reach ``min_chi_square``, or half of what a small set of examples allows.
-    ``penalty`` weighs the squared weights against the summed loss.
+    ``penalty`` weighs the squared weights against the summed loss. Counts and ratios cover all examples. The
+    regression, which passes over them many times, is fitted on at most ``max_examples``, drawn by hash.
 
     Null ids and labels are skipped, and a null text is empty. Equal texts are one example, however many rows or
     documents hold them; it is toxic unless most of their labels say otherwise. Other columns are ignored. If no
@@ -103,11 +106,10 @@ def fit_toxicity_model(
     if not len(buckets):
         return ToxicityModel(features, np.zeros(0), math.log((class_sizes[1] + 1) / (class_sizes[0] + 1)))
 
-    # The vectors are small beside their texts, and every step of the solver visits all their partitions.
-    vectors = _vectors(examples, features).repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK), "lot")
+    vectors = _vectors(examples, features, min(n_examples, max_examples))
     # Standardising would undo the scaling by the ratios.
     solver = LogisticRegression(regParam=penalty / n_examples, standardization=False, maxIter=200, tol=1e-7)
-    fitted = solver.fit(vectors.sortWithinPartitions("lot"))
+    fitted = solver.fit(vectors)
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -131,7 +133,7 @@ def telling_buckets(counts: np.ndarray, class_sizes: np.ndarray, limit: int, min
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct labelled texts, with their ``label``. Only texts that may have one are shuffled."""
+    """The distinct labelled texts, with ``label`` and ``lot``. Only texts that may have a label are shuffled."""
     doc_id = F.col("doc_id").cast("long")
     valid = labels.where(F.col("toxic").isin(0, 1))
     known = settle(valid.groupBy(doc_id.alias("doc_id")).agg(F.avg("toxic").alias("share")))
@@ -144,7 +146,8 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     texts = docs.select(doc_id, F.xxhash64(doc_id).alias("id_hash"), F.col("text").cast("string"))
     joined = map_partitions(texts, possibly_labelled, "doc_id bigint, text string").join(known.hint("merge"), "doc_id")
-    return joined.groupBy("text").agg((F.avg("share") >= 0.5).cast("int").alias("label"))
+    judged = joined.groupBy("text").agg((F.avg("share") >= 0.5).cast("int").alias("label"))
+    return judged.withColumn("lot", F.xxhash64("text"))
 
 
 def _count_grams(examples: DataFrame, grams: CharacterGrams) -> np.ndarray:
@@ -159,18 +162,29 @@ def _count_grams(examples: DataFrame, grams: CharacterGrams) -> np.ndarray:
     return accumulate(examples, count, (2, grams.n_buckets), np.uint32)
 
 
-def _vectors(examples: DataFrame, features: ScaledGrams) -> DataFrame:
-    """The examples as sparse ``features``, with a ``lot`` that puts them in a repeatable order."""
+def _vectors(examples: DataFrame, features: ScaledGrams, n_drawn: int) -> DataFrame:
+    """The examples with the lowest ``lot``, in that order, as sparse ``features``.
 
-    def describe(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    Every step of the solver visits all partitions, so the features' numbers are first gathered into a few.
+    """
+    ratios = features.ratios
+
+    def find_features(chunk: pa.RecordBatch) -> Iterator[Columns]:
         found, bounds = features.present(chunk["text"])
-        vectors = ragged.to_structs(
-            type=np.full(len(chunk), _SPARSE_VECTOR),
-            size=np.full(len(chunk), len(features.buckets)),
-            indices=ragged.to_lists(bounds, found),
-            values=ragged.to_lists(bounds, features.ratios[found]),
-        )
-        yield {"lot": chunk["lot"], "label": chunk["label"], "features": vectors}
-
-    schema = StructType.fromDDL("lot bigint, label double").add("features", VectorUDT())
-    return map_texts(examples.withColumn("lot", F.xxhash64("text")), describe, schema)
+        yield {"lot": chunk["lot"], "label": chunk["label"], "found": ragged.to_lists(bounds, found)}
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            found, bounds = batch["found"].flatten().to_numpy(), list_offsets(batch["found"])
+            vectors = ragged.to_structs(
+                type=np.full(len(batch), _SPARSE_VECTOR),
+                size=np.full(len(batch), len(ratios)),
+                indices=ragged.to_lists(bounds, found),
+                values=ragged.to_lists(bounds, ratios[found]),
+            )
+            yield {"label": batch["label"], "features": vectors}
+
+    last_lot = examples.select("lot").orderBy("lot").limit(n_drawn).agg(F.max("lot")).first()[0]
+    drawn = map_texts(examples.where(F.col("lot") <= last_lot), find_features, "lot long, label int, found array<int>")
+    gathered = drawn.repartition(math.ceil(n_drawn / _EXAMPLES_PER_TASK), "lot").sortWithinPartitions("lot")
+    return map_partitions(settle(gathered), scale, StructType.fromDDL("label double").add("features", VectorUDT()))
