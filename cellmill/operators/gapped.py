@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import flat_bytes, to_lists
 from cellmill.functions.packed import base_digits, bits_of, pack
-from cellmill.operators.alignment import HIT_COLUMNS, align_inserts, on_both_strands, possibly_wanted, thin_out_copies
+from cellmill.operators.alignment import (
+    HIT_COLUMNS,
+    PLACES_PER_SEED,
+    align_inserts,
+    on_both_strands,
+    possibly_wanted,
+    thin_out_copies,
+)
+from cellmill.operators.gapped_repeats import PLACE, QUERY, meet_by_blocks
 from cellmill.operators.genome import UNKNOWN_BASE, Genome, fetch_bases, genome_length, genome_tiles
 from cellmill.operators.hits import rank_hits, ungapped_score, within_limits
-from cellmill.operators.joins import broadcast_if_small, fits_broadcast, measure, shuffle_width
+from cellmill.operators.joins import LookupTable, broadcast_if_small, fits_broadcast, measure, shuffle_width
 from cellmill.operators.seeds import packed_windows
 from cellmill.protocol import AlignmentLimits, GapLimits
 from cellmill.workspace import checkpoint, concurrently
@@ -35,6 +43,8 @@ _MAX_SPAN = 20
 _PROBE_COST = 30
 _CANDIDATE_COST = 200
 
+_SEED = ["seed", "size"]
+
 
 class GappedSeed(NamedTuple):
     """Masks of the genome's bases ``before`` and ``after`` a gap, where it is ``shift`` bases ahead of the read."""
@@ -66,7 +76,7 @@ def align_with_gaps(
     lost = inserts.join(ungapped, "insert_seq", "left_anti")
     lost = checkpoint(lost.repartition(shuffle_width(reads.sparkSession), "insert_seq"))
 
-    hits = _aligned_in_band(_candidates(lost, genome, n_bases, limits, gaps), limits, gaps)
+    hits = _aligned_in_band(gapped_candidates(lost, genome, n_bases, limits, gaps), limits, gaps)
     gapped = rank_hits(hits, "insert_seq", ["seqname", "start_pos", "end_pos", "strand"], limits)
     whole = ungapped.withColumn("cigar", F.concat(F.length("insert_seq").cast("string"), F.lit("M")))
     return whole.union(gapped.select("insert_seq", *HIT_COLUMNS, "cigar"))
@@ -98,10 +108,13 @@ def cheapest_seeds(span: int, n_mismatches: int, gaps: GapLimits, n_bases: int,
     return min(choices, key=cost)
 
 
-def _candidates(
+def gapped_candidates(
     inserts: DataFrame, genome: Genome, n_bases: int, limits: AlignmentLimits, gaps: GapLimits
 ) -> DataFrame:
-    """Each stored insert's ``query`` with the places that share a seed with it, and the ``window`` of their bases."""
+    """Each stored insert's ``query`` with the places that share a seed with it, and the ``window`` of their bases.
+
+    Of equal windows only as many are kept as can matter, and the places of a crowded seed are met on finer keys.
+    """
     sizes = measure(inserts, n_inserts=F.count("*"))
     probes = sorted(_probes(limits, gaps, n_bases, 2 * sizes.n_inserts))
     masks = sorted({seed.mask for seed, *_ in probes})
@@ -110,12 +123,17 @@ def _candidates(
     if not fits_broadcast(inserts.sparkSession, n_bytes):
         seeded = possibly_wanted(seeded, queries, ["seed"])
 
-    wanted = queries.select("seed", "size").distinct()
+    wanted = queries.select(_SEED).distinct()
     places = seeded.join(broadcast_if_small(wanted, n_bytes), "seed")
     stretches = places.withColumn("end_pos", F.col("start_pos") + F.col("size") + (gaps.max_length - 1))
     windows = fetch_bases(stretches, genome).withColumnRenamed("bases", "window").drop("end_pos")
-    met = thin_out_copies(windows, ["seed", "size", "window"], limits).join(queries.hint("merge"), ["seed", "size"])
-    return met.select("insert_seq", "strand", "query", "seqname", "start_pos", "window").distinct()
+    thinned = checkpoint(thin_out_copies(windows, [*_SEED, "window"], limits))
+
+    crowded = LookupTable(thinned.groupBy(_SEED).count().where(F.col("count") > PLACES_PER_SEED).drop("count"), _SEED)
+    met = crowded.join_to(thinned, "left_anti").join(queries.hint("merge"), _SEED).select(*QUERY, *PLACE)
+    if crowded.n_rows:
+        met = met.union(meet_by_blocks(*(crowded.join_to(side, "left_semi") for side in (thinned, queries)), gaps))
+    return met.distinct()
 
 
 def _probes(

@@ -7,10 +7,10 @@ from operator import or_
 import pytest
 
 from cellmill.functions.packed import bits_of
-from cellmill.operators import gapped
+from cellmill.operators import gapped, gapped_repeats
 from cellmill.operators.alignment import accepted
-from cellmill.operators.gapped import align_with_gaps, cheapest_seeds, gapped_seeds
-from cellmill.protocol import GapLimits
+from cellmill.operators.gapped import align_with_gaps, cheapest_seeds, gapped_candidates, gapped_seeds
+from cellmill.protocol import AlignmentLimits, GapLimits
 from cellmill.sources.genome_index import write_genome_index
 from tests.awkward import reverse_complement
 from tests.compare import rows
@@ -92,6 +92,26 @@ def test_the_same_hits_come_from_an_index_with_long_seeds_and_no_broadcast(spark
     assert rows(accepted(hits), *COLUMNS) == expected
 
 
+def test_no_hit_is_missed_where_every_key_is_crowded(spark, case, monkeypatch):
+    contigs, reads, expected = case
+    monkeypatch.setattr(gapped, "PLACES_PER_SEED", 0)
+    monkeypatch.setattr(gapped_repeats, "FEW_ROWS", 0)
+    hits = align_with_gaps(spark.createDataFrame(reads, "string").toDF("insert_seq"), genome_pieces(spark, contigs))
+    assert rows(accepted(hits), *COLUMNS) == expected
+
+
+def test_reads_that_reach_into_the_flanks_of_a_repeat_do_not_meet_every_copy(spark):
+    draw = random.Random(5)
+    element, *flanks = ("".join(draw.choices("ACGT", k=30)) for _ in range(601))
+    copies = [element + flank for flank in flanks]
+    reads = spark.createDataFrame([copy[:12] + copy[14:42] for copy in copies], "string").toDF("insert_seq")
+
+    genome = genome_pieces(spark, {"c": "".join(copies)})
+    found = rows(gapped_candidates(reads, genome, 10**6, AlignmentLimits(), GapLimits()), "insert_seq", "start_pos")
+    assert {(copy[:12] + copy[14:42], 60 * copy_no + 1) for copy_no, copy in enumerate(copies)} <= set(found)
+    assert len(found) < 10 * len(copies)
+
+
 @pytest.mark.parametrize("n_blocks", [3, 4, 7, 20])
 def test_some_seed_avoids_any_gap_and_mismatch(n_blocks):
     def bits(positions):
