@@ -30,7 +30,8 @@ MAX_SPLIT_BYTES = 128 * 2**20
 
 _MIN_SPLIT_BYTES = 2**20
 _BLOCK_BYTES = 4 * 2**20
-_LINES_PER_RECORD = 4
+_LINES_AFTER_HEADER = 3
+_MAX_CHARACTER_BYTES = 4
 _ROW = pa.schema(
     {"file_path": pa.string(), "byte_offset": pa.int64()} | dict.fromkeys(("header", "bases", "qualities"), pa.string())
 )
@@ -90,19 +91,40 @@ def plan_splits(sizes: Mapping[str, int], split_bytes: int) -> list[list[ByteRan
 
 def read_range(piece: ByteRange, block_bytes: int = _BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The records that start in a range. Bytes that are not UTF-8 come back as U+FFFD."""
+    lines, offsets = pa.array([], pa.large_string()), np.zeros(0, np.int64)
     with open_in_task(piece.file_path) as stream:
-        position = _first_line(stream, piece)
-        unfinished = b""
+        position, line_ends = _first_line(stream, piece), _LineEnds(stream, block_bytes)
         while position < piece.stop and (block := stream.read(min(block_bytes, piece.stop - position))):
-            if not block.endswith(b"\n"):
-                block += stream.readline()
-            origin, position = position - len(unfinished), position + len(block)
-            if position >= piece.stop:
-                block += b"".join(stream.readline() for _ in range(_LINES_PER_RECORD - 1))
-            text = unfinished + block
-            line_starts, lines = _split_lines(text)
-            yield _records(lines, piece.file_path, origin + line_starts)
-            unfinished = text[line_starts[max(len(lines) - _LINES_PER_RECORD + 1, 0)] :]
+            rest, n_read = (b"", 0) if block.endswith(b"\n") else line_ends.read()
+            origin, position = position, position + len(block) + n_read
+            beyond = [line_ends.read()[0] for _ in range(_LINES_AFTER_HEADER if position >= piece.stop else 0)]
+            starts, new_lines = _split_lines(b"".join([block, rest, *beyond]))
+            lines = pa.concat_arrays([lines[-_LINES_AFTER_HEADER:], new_lines])
+            offsets = np.concatenate([offsets[-_LINES_AFTER_HEADER:], origin + starts])
+            yield _records(lines, piece.file_path, offsets)
+
+
+class _LineEnds:
+    """Reads on to the end of a line, which in a damaged file can be gigabytes away.
+
+    Letters are kept however many there are, as they may be bases. Of anything else only so much is kept that it is
+    longer than all bases so far, and still cannot pass for their qualities.
+    """
+
+    def __init__(self, stream: io.BufferedReader, block_bytes: int) -> None:
+        self._stream, self._block_bytes, self._most_letters = stream, block_bytes, block_bytes
+
+    def read(self) -> tuple[bytes, int]:
+        """What is kept of the rest of the line, and the number of bytes that it has."""
+        kept, n_read, is_letters, part = [], 0, True, b""
+        while not part.endswith(b"\n") and (part := self._stream.readline(self._block_bytes)):
+            if is_letters or n_read <= _MAX_CHARACTER_BYTES * self._most_letters:
+                kept.append(part.removesuffix(b"\n"))
+                is_letters &= kept[-1].isalpha() or not kept[-1]
+            n_read += len(part)
+        if is_letters:
+            self._most_letters = max(self._most_letters, self._block_bytes + n_read)
+        return b"".join([*kept, b"\n"]) if n_read else b"", n_read
 
 
 class _Reader(DataSourceReader):
@@ -134,7 +156,7 @@ def _first_line(stream: io.BufferedReader, piece: ByteRange) -> int:
 def _split_lines(text: bytes) -> tuple[np.ndarray, pa.Array]:
     """Where each line starts, and the lines. Only a line feed or the end of the text ends one."""
     lines = pc.split_pattern(pa.array([text.removesuffix(b"\n")], pa.large_binary()), "\n").flatten()
-    line_starts = np.cumulative_sum(pc.binary_length(lines).to_numpy() + 1, include_initial=True)
+    line_starts = np.cumulative_sum(pc.binary_length(lines).to_numpy() + 1, include_initial=True)[:-1]
     try:
         return line_starts, lines.cast(pa.large_string())
     except pa.ArrowInvalid:

@@ -3,6 +3,7 @@
 import gzip
 import random
 import re
+import tracemalloc
 from itertools import accumulate
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellmill.cli import main
-from cellmill.sources.fastq_scan import plan_splits, read_range, scan_fastq
+from cellmill.sources.fastq_scan import ByteRange, plan_splits, read_range, scan_fastq
 from tests.compare import rows
 
 LINES = [b"@r 1", b"@", b"", b"+", b"+r", b"@+@+", b"acGT", b"A", b"AC1T", b"ACG\r", b"N" * 70]
@@ -38,6 +39,17 @@ def test_no_record_is_lost_or_doubled_wherever_ranges_and_blocks_end(tmp_path_fa
     assert [tuple(row.values())[1:] for row in found] == plain_records(content)
 
 
+def test_a_hole_in_a_file_is_skipped_in_little_memory_and_a_long_read_is_kept(tmp_path):
+    content = b"@a\nACG" + bytes(2**25) + b"\n+\nEE\n@long\n" + b"A" * 10**6 + b"\n+\n" + b"#" * 10**6
+    (tmp_path / "holed").write_bytes(content)
+    tracemalloc.start()
+    batches = list(read_range(ByteRange(f"file:{tmp_path}/holed", 0, len(content)), block_bytes=2**16))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [tuple(row.values())[1:] for batch in batches for row in batch.to_pylist()] == plain_records(content)
+    assert peak < 2**25
+
+
 def test_large_files_are_cut_and_small_ones_packed():
     splits = plan_splits({"a": 30, "b": 0, "c": 250, "d.gz": 500, "e": 10}, 100)
     assert [[(path, start) for path, start, _ in split] for split in splits] == [
