@@ -103,11 +103,13 @@ class RunStore:
         """
         present = checkpoint(inputs.files("basecall_files").select(_source().alias("source")))
         known = self._digests.read("digests", _DIGESTS_SCHEMA).select("source").distinct()
-        if unknown := _sources_of(present.join(known, "source", "left_anti")):
-            files = inputs.table("basecall_files").withColumn("source", _source()).where(F.col("source").isin(unknown))
-            digests = file_digests(files, "source")
+        unknown = present.join(known, "source", "left_anti")
+        if sources := _sources_of(unknown):
+            files = inputs.table("basecall_files").withColumn("source", _source()).where(F.col("source").isin(sources))
+            # The row without a run keeps an empty Parquet file from being new at every start.
+            digests = file_digests(files, "source").unionByName(unknown, allowMissingColumns=True)
             self._digests.commit("digests", lambda commit: write_parquet(digests, f"{commit.path}/digests"))
-        return lookup(self._digests.read("digests", _DIGESTS_SCHEMA), present, ["source"], "left_semi")
+        return lookup(self._digests.read("digests", _DIGESTS_SCHEMA).dropna(), present, ["source"], "left_semi")
 
     def _redo(
         self,

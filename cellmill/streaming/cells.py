@@ -37,7 +37,10 @@ _LATE_ROW_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled
 def track_cell_counts(
     records: DataFrame, annotation: DataFrame, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each barcode's single-gene reads, genes and raw UMIs current."""
+    """Keep each barcode's single-gene reads, genes and raw UMIs current.
+
+    Batches are told apart by their time, so a restart must not be on a clock that is behind the last batch's.
+    """
     # A read has exactly one gene if its lowest and its highest are the same, so the others are not kept.
     sightings = overlap_join(all_placements(records), gene_spans(annotation), keep_unmatched=True).selectExpr(
         f"read_id div {_READS_PER_ENTRY} as entry", "read_id", "hit_no", *_UMI, "gene_id as highest_gene"

@@ -6,11 +6,13 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
+from cellmill.cli import main
 from cellmill.operators.adapters import best_matches
 from cellmill.operators.trimming import trim
 from cellmill.plans.inputs import Inputs
+from cellmill.plans.quantify_sql import QUANTIFY_READS_SQL
 from cellmill.protocol import Adapter, Trimming
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows, run_sql
 
 
 def plain_match(read, adapter):
@@ -76,6 +78,11 @@ def test_the_default_adapter_trims_as_the_exact_tail_does(spark, awkward_dir):
     assert rows(with_adapter, *columns) == rows(trim(reads, qualities="r3_qual"), *columns)
 
 
+def test_a_quantifying_job_takes_an_adapter(spark, awkward_dir, tmp_path):
+    main(["run", "quantify_reads", awkward_dir, "--adapter", "A" * 8, "--result", str(tmp_path / "counts")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")).toArrow(), run_sql(awkward_dir, QUANTIFY_READS_SQL))
+
+
 @pytest.mark.parametrize("settings", [("",), ("ACGN",), ("acgt",), ("ACGT", -0.1), ("ACGT", 0.1, 0)])
 def test_unusable_adapters_are_refused(settings):
     with pytest.raises(ValueError):
