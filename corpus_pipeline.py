@@ -3,7 +3,7 @@
 A stage takes the session, the documents that its predecessor kept, and the data folder with the ``labels`` and
 ``benchmark`` tables. All but the last return some of their rows unchanged, with whatever columns they have.
 Every stage leaves out rows without a ``doc_id``, keeps one of the rows that share an id (that with the greatest
-text), treats a null text as empty, and returns no rows for no rows.
+text), treats a null text as empty, works on a text whole however long it is, and returns no rows for no rows.
 
 ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`` writes the sequences, and resumes where it was stopped.
 """
@@ -24,6 +24,7 @@ from cellmill.llm.jaccard import JaccardJoin
 from cellmill.llm.jobs import packing_layout, read_corpus_table
 from cellmill.llm.packing import assemble_sequences, pack_documents
 from cellmill.llm.quality import fit_quality_model
+from cellmill.operators.joins import broadcast_if_small
 from cellmill.session import build_session
 from cellmill.sources.ledger import Commit, Ledger, file_fingerprint, stage_label
 from cellmill.workspace import output_dir
@@ -39,18 +40,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text, keep the one with the largest id."""
     index = DigestIndex(spark, output_dir(spark, None, "digest-index"))
-    return _only(docs, index.add(docs).where("kept"))
+    return _without(docs, index.add(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a Jaccard similarity of 0.8 in five-word shingles, keep the one with the smallest id."""
-    return _only(docs, JaccardJoin(docs).components().where("doc_id = component_id"))
+    return _without(docs, JaccardJoin(docs).components().where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no ten consecutive words of a benchmark item, nor a whole shorter item."""
     found = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return _only(docs, found.where(F.array_size("hit_words") == 0))
+    return _without(docs, found.where(F.array_size("hit_words") > 0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -114,10 +115,10 @@ def _write(step: Callable[[], DataFrame], commit: Commit) -> None:
     step().write.parquet(commit.path)
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The chosen ids are nearly as many as the documents, so they are never broadcast."""
-    rows, ids = one_row_per_id(docs), settle(chosen.select("doc_id"))
-    return rows.join(ids.hint("merge"), rows["doc_id"] == ids["doc_id"], "left_semi")
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """No text is shuffled as long as the dropped ids, which are measured, fit in a broadcast."""
+    rows, ids = one_row_per_id(docs), settle(dropped.select("doc_id"))
+    return rows.join(broadcast_if_small(ids), rows["doc_id"] == ids["doc_id"], "left_anti")
 
 
 if __name__ == "__main__":
