@@ -117,6 +117,28 @@ def test_languages_are_predicted_for_held_out_documents(results, sample_document
     assert np.mean(right) >= 0.97
 
 
+def test_toxicity_is_predicted_for_held_out_documents(results, sample_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
+    scored = results[jobs.toxicity_classifier].to_pylist()
+    assert all(row["held_out"] == (fold(row["doc_id"], 4) == 2) for row in scored)
+    tried = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
+    assert np.mean([row["predicted"] == labels[row["doc_id"]] for row in tried]) > 0.92
+
+
+def test_held_out_labels_have_no_bearing_on_any_score(run, spark, results, sample_dir, sample_documents, tmp_path):
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    for row in labels:
+        row["quality"] ^= fold(row["doc_id"], 3) == 1
+        row["toxic"] ^= fold(row["doc_id"], 4) == 2
+    documents = [row | {"lang": "xx"} if fold(doc_id, 4) == 2 else row for doc_id, row in sample_documents.items()]
+    for name, table in {"labels": labels, "documents": documents}.items():
+        pq.write_table(pa.Table.from_pylist(table), tmp_path / f"{name}.parquet")
+
+    classifiers = (jobs.quality_classifier, jobs.language_id, jobs.toxicity_classifier)
+    for job, future in {job: run.start(job, spark, str(tmp_path)) for job in classifiers}.items():
+        assert_same_rows(future.result().result, results[job])
+
+
 def test_pieces_carry_the_checksums_of_the_tokenizers_ids(results, sample_documents):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(None, "byte_bpe_50k.json")))
     ids = {

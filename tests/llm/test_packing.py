@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from cellmill.llm.encoder import Encoder
 from cellmill.llm.packing import assemble_sequences, hilbert_keys, pack_documents
+from cellmill.llm.texts import mix
 from cellmill.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import by_id, frame, prose, with_odd_rows
 
@@ -80,6 +81,18 @@ def test_documents_on_one_topic_lie_together(spark):
     assert sum(a.doc_id % 4 != b.doc_id % 4 for a, b in pairwise(firsts)) < 15
 
 
+def test_documents_follow_the_curve_through_their_projected_vectors(spark):
+    rng = random.Random(3)
+    texts = [*(prose(rng, rng.randint(1, 200)) for _ in range(40)), "tie", "tie", None]
+    projection, keys = np.random.default_rng(0).normal(size=(256, 4)), []
+    for doc_id, ids in enumerate(plainly(TOKENIZER, texts)):
+        counts = np.bincount((mix(np.array([*ids, 1], np.uint64)) % 256).astype(int), minlength=256)
+        point = (np.tanh(np.sqrt(counts / counts.sum()) @ projection) + 1) / 2 * (2**15 - 1)
+        keys.append((hilbert_keys(point[None], 15)[0], doc_id))
+    firsts = pack_documents(frame(spark, list(enumerate(texts)))).where("start = 0").orderBy("sequence_id", "offset")
+    assert [piece.doc_id for piece in firsts.collect()] == [doc_id for _, doc_id in sorted(keys)]
+
+
 def test_only_lengths_that_are_no_power_of_two_are_padded(spark):
     pieces = [(7, 0, 0, 3, b"\5\0\0\0" * 3), (8, 1, 0, 4, b"\6\0\0\0" * 4)]
     df = spark.createDataFrame(pieces, "doc_id long, sequence_id long, offset long, length long, token_ids binary")

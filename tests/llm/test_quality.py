@@ -61,6 +61,23 @@ def test_held_out_documents_are_classified_and_odd_rows_scored(spark):
     assert all((score_of[doc_id] >= 0.5) == (doc_id % 4 > 0) for doc_id in range(300, 400))
 
 
+def test_scores_match_refitting_without_each_document_in_turn(spark):
+    rng = random.Random(2)
+    texts = [made_up_text(rng, doc_id % 2) for doc_id in range(30)]
+    marks = np.array([doc_id % 2 ^ (doc_id < 6) for doc_id in range(30)])
+    docs = frame(spark, list(enumerate(texts)))
+    model = fit_quality_model(docs, spark.createDataFrame(enumerate(marks.tolist()), LABELS), n_waves=8, ridge=1)
+    design = model.features(text_statistics(pa.array(texts)))
+
+    def weights(kept):
+        return np.linalg.solve(design[kept].T @ design[kept] + np.eye(design.shape[1]), design[kept].T @ marks[kept])
+
+    left_out = sorted((design[row] @ weights(np.arange(30) != row), marks[row]) for row in range(30))
+    curve = isotonic_curve(np.array([(1, *example) for example in left_out]))
+    expected = np.interp(design @ weights(slice(None)), *curve)
+    assert [score for _, score in sorted(scores(model, docs))] == pytest.approx(expected, abs=0.02)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_too_few_kinds_of_label_give_one_score(spark, labels, score):
     docs = frame(spark, [(1, "Some text."), (2, None), (3, "### ###")])

@@ -2,19 +2,16 @@
 
 import random
 import re
-import shutil
-import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from cellmill.llm import char_grams, jobs
+from cellmill.llm import char_grams
 from cellmill.llm.char_grams import CharacterGrams
 from cellmill.llm.toxicity import fit_toxicity_model
-from tests.compare import rows, table_rows
+from tests.compare import rows
 from tests.llm.corpora import frame, prose, with_odd_rows, words
 
 INSULTS = ("grobnik", "zwurf", "plöckhead")
@@ -106,15 +103,8 @@ def test_without_two_classes_every_text_scores_the_prior(spark, marks, expected)
     assert scores_of(spark, model, ["one text", None]) == pytest.approx([expected] * 2)
 
 
-def test_held_out_labels_are_predicted_and_have_no_bearing(run, spark, sample_dir, tmp_path):
-    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
-    held_out = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}
-    flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in labels]
-    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
-
-    again = run.start(jobs.toxicity_classifier, spark, str(tmp_path))
-    scored = table_rows(run(jobs.toxicity_classifier, spark, sample_dir).result)
-    assert table_rows(again.result().result) == scored
-    assert all(is_held_out for doc_id, is_held_out, *_ in scored if doc_id in held_out)
-    assert np.mean([predicted == held_out[doc_id] for doc_id, *_, predicted in scored if doc_id in held_out]) > 0.92
+def test_ratios_cover_all_examples_however_few_the_regression_gets(spark, model, examples):
+    labels = spark.createDataFrame([(*label, None) for label in enumerate(examples.values())], LABELS)
+    from_fewer = fit_toxicity_model(frame(spark, list(enumerate(examples))), labels, max_examples=100)
+    assert np.array_equal(from_fewer.features.ratios, model.features.ratios)
+    assert from_fewer.intercept != model.intercept
