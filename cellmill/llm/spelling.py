@@ -35,6 +35,7 @@ _RESIDENT, _SAME_LENGTH, _LONGER = range(3)
 _RANGES = {_RESIDENT: (1, 1), _SAME_LENGTH: (1, 1), _LONGER: (1, 0)}
 
 _CELL = ("size", "leaf", "slice")
+_LETTERS_PER_TASK = 2**18
 _SAMPLED_LETTERS_PER_CELL = 2**10
 _MAX_SAMPLED_LETTERS = 2**23
 _QUERIES_PER_STEP = 2**10
@@ -93,8 +94,11 @@ def near_words(vocabulary: DataFrame, letters_per_cell: int = 2**19) -> DataFram
     ``letters_per_cell`` letters at a time. Neither that nor the sample has a bearing on the result.
     """
     words = vocabulary.select("word", "n", F.length("word").alias("length"))
-    route = partial(_route, tops=_top_levels(words, letters_per_cell))
-    routed = map_partitions(words, route, "word string, n bigint, role tinyint, size int, leaf int, n_slices int")
+    tops = _top_levels(words, letters_per_cell)
+    schema = "word string, n bigint, role tinyint, size int, leaf int, n_slices int"
+    routed = map_partitions(words, partial(_route, tops=tops), schema)
+    n_cells = sum(int(top.n_slices.sum()) for top in tops.values())
+    n_tasks = shuffle_width(vocabulary.sparkSession) + n_cells * letters_per_cell // _LETTERS_PER_TASK
 
     # An edit spares one half of the shorter word. That cuts up a cell which planes cannot, such as one of anagrams.
     half = F.shiftright("size", 1)
@@ -102,7 +106,7 @@ def near_words(vocabulary: DataFrame, letters_per_cell: int = 2**19) -> DataFram
     slices = {name: F.pmod(value, F.col("n_slices")) for name, value in halves.items()}
     cells = (
         routed.withColumn("slice", F.explode(F.array_distinct(F.array(*slices.values()))))
-        .repartition(shuffle_width(vocabulary.sparkSession), *_CELL)
+        .repartition(n_tasks, *_CELL)
         .sortWithinPartitions(*_CELL, "role")
         .withColumns({name: F.when(slices[name] == F.col("slice"), value) for name, value in halves.items()})
     )
