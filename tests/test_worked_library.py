@@ -208,6 +208,15 @@ def test_raw_reads_reach_the_three_matrices(result, run, spark, lab_dir, job, ru
     assert text_lines(out / "mirna/matrices/libraries" / library / "file=matrix.mtx")[1:] == ["1 1 1", "1 1 3.0"]
 
 
+def test_base_calls_reach_the_same_three_matrices(spark, result, tmp_path):
+    clusters = [(r1 + INDEX + r2 + r3).ljust(72, "C") for r1, r2, r3 in (segments(*read).values() for read in READS)]
+    cycles = [bytes(0 if base == "N" else 4 * 36 + "ACGT".index(base) for base in cycle) for cycle in zip(*clusters)]
+    files = [bytes(12) + b"\1" * len(READS), *(bytes(4) + cycle for cycle in cycles)]
+    tile = [("plain", 1, 1, cycle_no, content, START) for cycle_no, content in enumerate(files)]
+    counted = small_rna.small_rna_from_basecalls(spark, write_tables(tmp_path, lab_tables() | {"basecall_files": tile}))
+    assert rows(counted) == [row for row in result(small_rna.quantify_small_rna) if row[0] == "plain"]
+
+
 def test_reports_are_written_and_gathered_again(result, run, spark, lab_dir, tmp_path):
     metrics = result(quantify.write_qc_reports, "section", "metric", "metric_value", run_id="plain")
     figures = [value for _, _, value in metrics]
