@@ -124,6 +124,8 @@ def _cut(long: pa.RecordBatch, pair: TokenizerPair, chunk_bytes: int) -> Iterato
 def _fragments(chunks: DataFrame, pair: TokenizerPair) -> DataFrame:
     def align(batch: pa.RecordBatch) -> Iterator[Columns]:
         encoded = pair.encode(batch["text"])
+        # Arrow would hold on to the room of the memo's lookup tables.
+        pa.default_memory_pool().release_unused()
         for rows in text_chunks(batch["text"], _BYTES_PER_STEP):
             fragments = fragments_of(pair, encoded[rows], *(batch[end][rows].to_numpy() for end in ("after", "up_to")))
             yield {name: batch[name][rows] for name in ("doc_id", "part_no", "n_parts")} | fragments
