@@ -17,7 +17,7 @@ from cellmill.plans.fastq import check_delivery
 from cellmill.plans.inputs import Inputs
 from cellmill.plans.mapping import index_genome
 from cellmill.plans.refresh import RunStore
-from cellmill.protocol import Adapter, Protocol, Trimming
+from cellmill.protocol import MAX_GAP_LENGTH, Adapter, GapLimits, Protocol, Trimming
 from cellmill.session import build_session
 from cellmill.sources.alignment_store import AlignmentStore, store_alignments
 from cellmill.sources.ingest import IMPORTERS, import_table
@@ -65,9 +65,10 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
     job = find_jobs()[arguments.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
-    if arguments.adapter:
-        protocol = _protocol(arguments)
-        options |= {"protocol": protocol} if "protocol" in accepted else {"adapter": protocol.trimming.adapter}
+    protocol = _protocol(arguments)
+    parts = {"adapter": protocol.trimming.adapter, "gaps": protocol.gaps}
+    if chosen := {name: part for name, part in parts.items() if part}:
+        options |= {"protocol": protocol} if "protocol" in accepted else chosen
     if unknown := options.keys() - accepted.keys():
         arguments.refuse(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
     return job(build_session(), arguments.data_dir, **options)
@@ -99,7 +100,8 @@ def _fetch(arguments: argparse.Namespace) -> DataFrame:
 
 def _protocol(arguments: argparse.Namespace) -> Protocol:
     adapter = Adapter(arguments.adapter, arguments.error_rate) if arguments.adapter else None
-    return Protocol(trimming=Trimming(adapter=adapter))
+    gaps = GapLimits(arguments.max_gap) if arguments.max_gap else None
+    return Protocol(trimming=Trimming(adapter=adapter), gaps=gaps)
 
 
 def _region(text: str) -> tuple[str, int, int]:
@@ -124,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     counting.add_argument("--genome-index", help="the folder of a genome index, to use in place of the FASTA")
     counting.add_argument("--adapter", help="trim at this 3' adapter, with errors, instead of at an exact poly-A tail")
     counting.add_argument("--error-rate", type=float, default=Adapter.error_rate, help="errors per adapter base")
+    gap_lengths = range(1, MAX_GAP_LENGTH + 1)
+    counting.add_argument("--max-gap", type=int, choices=gap_lengths, help="allow one indel of up to so many bases")
 
     command("jobs", _jobs, "list the jobs")
 

@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.operators.alignment import HIT_COLUMNS, accepted, align_inserts
+from cellmill.operators.alignment import accepted, align_inserts
 from cellmill.operators.barcodes import apply_corrections, find_corrections, has_usable_tags
 from cellmill.operators.counting import single_gene_umis
+from cellmill.operators.gapped import align_with_gaps
 from cellmill.operators.genes import gene_property, gene_set, gene_spans
 from cellmill.operators.genome import Genome
 from cellmill.operators.intervals import overlap_join
@@ -32,6 +33,13 @@ class Targets(NamedTuple):
     annotation: DataFrame
 
 
+def accepted_hits(reads: DataFrame, genome: Genome, protocol: Protocol) -> DataFrame:
+    """The best hits of each distinct insert that has not too many. If the protocol allows gaps, each has a cigar."""
+    limits, gaps = protocol.alignment, protocol.gaps
+    hits = align_with_gaps(reads, genome, limits, gaps) if gaps else align_inserts(reads, genome, limits)
+    return accepted(hits, limits)
+
+
 def tag_reads(
     reads: DataFrame,
     library: Sequence[str],
@@ -48,9 +56,9 @@ def tag_reads(
 
     def place_inserts() -> LookupTable:
         wanted = reads if align_only is None else reads.where(align_only)
-        hits = accepted(align_inserts(wanted, targets.genome, protocol.alignment), protocol.alignment)
+        hits = accepted_hits(wanted, targets.genome, protocol)
         inserts = overlap_join(hits, gene_spans(targets.annotation), keep_unmatched=True).groupBy("insert_seq")
-        placed = inserts.agg(gene_set(), F.collect_set(F.struct(*HIT_COLUMNS)).alias("hits"))
+        placed = inserts.agg(gene_set(), F.collect_set(F.struct(*hits.drop("insert_seq").columns)).alias("hits"))
         return LookupTable(placed if keep_hits else placed.drop("hits"), ["insert_seq"])
 
     corrections, places = concurrently(

@@ -149,15 +149,17 @@ LEFT JOIN ({collapsed(single_gene("FROM with_genes"), "run_id, sample_id, cb, gx
 USING (run_id, sample_id, cb, gx, ur)
 """
 
-# One side of the gap has eight exact bases at the read's end, or else ten with one mismatch.
-REALIGN_WITH_INDELS_SQL = f"""
-WITH reads AS MATERIALIZED (
-    SELECT read_id, sample_id, if(strand = '-', reverse(translate(seq, 'ACGT', 'TGCA')), seq) AS bases
-    FROM ({FIRST_RECORDS_SQL}) WHERE length(seq) >= 16
-), queries AS MATERIALIZED (
+
+def best_gapped_matches(reads: str) -> str:
+    """All best hits of each insert with at most one gap.
+
+    One side of the gap has eight exact bases at the read's end, or else ten with one mismatch.
+    """
+    return f"""
+WITH queries AS MATERIALIZED (
     SELECT bases, length(bases) AS size, unnest(['+', '-']) AS strand,
            unnest([bases, reverse(translate(bases, 'ACGT', 'TGCA'))]) AS query
-    FROM (SELECT DISTINCT bases FROM reads)
+    FROM (SELECT DISTINCT insert_seq AS bases FROM ({reads}) WHERE length(insert_seq) >= 16)
 ), targets AS MATERIALIZED ({_targets("SELECT max(size) + 3 FROM queries")}
 ), anchors AS (
     SELECT DISTINCT query, size, at_end, unnest([if(at_end, right(ten, 8), left(ten, 8))] || flatten(
@@ -183,9 +185,19 @@ WITH reads AS MATERIALIZED (
     SELECT *, (count(*) OVER (PARTITION BY bases))::INT AS nh
     FROM (FROM queries JOIN passing USING (query, size) QUALIFY score = max(score) OVER (PARTITION BY bases))
 )
-SELECT read_id, seqname, start_pos, start_pos + size + shift - 1 AS end_pos, strand, sample_id,
+SELECT bases AS insert_seq, seqname, start_pos, start_pos + size + shift - 1 AS end_pos, strand,
        concat(n_left, 'M', if(shift = 0, '', concat(abs(shift), if(shift > 0, 'D', 'I'), n_paired - n_left, 'M')))
            AS cigar,
        nm, score, nh
-FROM reads JOIN hits USING (bases) WHERE nh <= 50
+FROM hits
+"""
+
+
+REALIGN_WITH_INDELS_SQL = f"""
+WITH reads AS MATERIALIZED (
+    SELECT read_id, sample_id, if(strand = '-', reverse(translate(seq, 'ACGT', 'TGCA')), seq) AS insert_seq
+    FROM ({FIRST_RECORDS_SQL})
+)
+SELECT read_id, seqname, start_pos, end_pos, strand, sample_id, cigar, nm, score, nh
+FROM reads JOIN ({best_gapped_matches("FROM reads")}) USING (insert_seq) WHERE nh <= 50
 """

@@ -2,12 +2,14 @@
 
 ``mode`` says how multi-gene molecules are shared. Several modes may be given: the first fills ``n_total``, and
 each further one adds a column and a matrix file of its own. ``genome_index`` is the folder of an index from
-``index_genome``, which then takes the place of the FASTA.
+``index_genome``, which then takes the place of the FASTA. A ``protocol`` with ``gaps`` makes any of the jobs count
+reads with a short insertion or deletion too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import accumulate
 from operator import and_
@@ -27,7 +29,7 @@ from cellmill.plans.fastq import pair_reads
 from cellmill.plans.inputs import Inputs
 from cellmill.plans.reports import publish_reports
 from cellmill.plans.runs import RUN_TABLES, dispatch_runs, raw_inputs
-from cellmill.protocol import UNDETERMINED, Protocol
+from cellmill.protocol import UNDETERMINED, GapLimits, Protocol
 from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
 from cellmill.sources.ledger import Commit, Ledger, file_fingerprint, stage_label
 from cellmill.sources.matrix import MATRIX_FILE, write_matrices
@@ -65,6 +67,25 @@ def quantify_reads(
     return with_multiplexed_reads(Inputs(spark, data_dir, genome_index=genome_index), out, protocol, quantify)
 
 
+def quantify_with_indels(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    mode: Modes = "Uniform",
+    protocol: Protocol = Protocol(),
+    reports: bool = False,
+    genome_index: str | None = None,
+) -> DataFrame:
+    """Count molecules as ``quantify_reads`` does, with the reads that only a short insertion or deletion can place.
+
+    Otherwise a gene in which the sample differs from the genome by an indel looks silent. The rescued reads join
+    the others before UMIs are merged, so a molecule that was read both with and without a gap counts once.
+    """
+    gapped = replace(protocol, gaps=protocol.gaps or GapLimits())
+    out = output_dir(spark, out_dir, "quantify_with_indels")
+    return quantify_reads(spark, data_dir, out, mode, gapped, reports, genome_index)
+
+
 def write_qc_reports(
     spark: SparkSession,
     data_dir: str,

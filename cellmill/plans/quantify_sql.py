@@ -1,20 +1,22 @@
 """The results of ``quantify`` in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from cellmill.plans.basecalls_sql import DEMUX_RUN_SQL
 from cellmill.plans.cells_sql import BARCODE_RANK_SQL
 from cellmill.plans.counts_sql import gene_sets, shared_counts
 from cellmill.plans.demux_sql import LIBRARY_READS_SQL
 from cellmill.plans.fastq_sql import MERGE_FASTQ_MATES_SQL
-from cellmill.plans.mapping_sql import best_matches
+from cellmill.plans.mapping_sql import best_gapped_matches, best_matches
 from cellmill.plans.reads_sql import corrected, trimmed
 from cellmill.plans.reports_sql import FEATURE_STATS_SQL, LIBRARY_SUMMARY_SQL
 from cellmill.plans.runs_sql import DISPATCH_RUNS_SQL, VALIDATE_MANIFEST_SQL
 
 
-def _quantified(reads: str) -> str:
+def _quantified(reads: str, matches: Callable[[str], str] = best_matches) -> str:
     return f"""
 WITH kept AS MATERIALIZED ({corrected(trimmed(reads))}),
-hits AS (FROM ({best_matches("FROM kept")}) WHERE nh <= 50),
+hits AS (FROM ({matches("FROM kept")}) WHERE nh <= 50),
 with_genes AS (FROM kept JOIN ({gene_sets("FROM hits", "insert_seq")}) USING (insert_seq))
 SELECT run_id, sample_id, cb, gene_id, n_unique, n_uniform AS n_total
 FROM ({shared_counts("FROM with_genes", "run_id, sample_id, cb")})
@@ -34,6 +36,7 @@ WHERE index_mismatches IS NOT NULL AND coalesce(run_module, 'complete') = 'compl
 """
 
 QUANTIFY_READS_SQL = _quantified(LIBRARY_READS_SQL)
+QUANTIFY_WITH_INDELS_SQL = _quantified(LIBRARY_READS_SQL, best_gapped_matches)
 QUANTIFY_FASTQ_SQL = _quantified(DELIVERED_READS_SQL)
 COMPLETE_RUN_SQL = _quantified(SEQUENCED_READS_SQL)
 

@@ -128,8 +128,9 @@ class CellCalling:
 
 @dataclass(frozen=True)
 class Protocol:
-    """Everything that the way from raw reads to counts depends on."""
+    """Everything that the way from raw reads to counts depends on. Without ``gaps``, alignments are ungapped."""
 
     trimming: Trimming = Trimming()
     barcodes: BarcodeLayout = BarcodeLayout()
     alignment: AlignmentLimits = AlignmentLimits()
+    gaps: GapLimits | None = None

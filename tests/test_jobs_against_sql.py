@@ -69,6 +69,7 @@ SQL_OF_JOB = {
     mapping.isomir_type_profile: mapping_sql.ISOMIR_TYPE_PROFILE_SQL,
     mapping.align_and_tag_reads: mapping_sql.ALIGN_AND_TAG_READS_SQL,
     quantify.quantify_reads: quantify_sql.QUANTIFY_READS_SQL,
+    quantify.quantify_with_indels: quantify_sql.QUANTIFY_WITH_INDELS_SQL,
     quantify.quantify_fastq: quantify_sql.QUANTIFY_FASTQ_SQL,
     quantify.complete_run: quantify_sql.COMPLETE_RUN_SQL,
     quantify.launch_runs: quantify_sql.LAUNCH_RUNS_SQL,
@@ -154,6 +155,7 @@ WHOLE_WORKFLOWS = [
     mapping.realign_with_indels,
     alignments.annotation_coverage,
     catalogues.resolve_feature_parents,
+    quantify.quantify_with_indels,
 ]
 
 
