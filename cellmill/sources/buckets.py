@@ -26,13 +26,15 @@ class BucketedTable:
     n_buckets: int
 
     def write(self, rows: DataFrame) -> None:
-        """Fill the table, with one file per bucket."""
+        """Add rows to the table, as one file per bucket."""
         name = self._register()
         rows.select(self.spark.table(name).columns).repartition(self.n_buckets, *self.key).write.insertInto(name)
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self.spark.table(self._register())
+        """All rows, with those that other sessions have added."""
+        name = self._register()
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def _register(self) -> str:
         location, key = qualified(self.spark, self.path), ", ".join(self.key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+_SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -64,16 +66,25 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 @contextmanager
 def with_default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting this value while a stream is started, unless the session has one. The stream keeps it."""
+    """Give a setting this value for a while, unless the session has one. A stream started meanwhile keeps it.
+
+    Threads that need the same setting do not wait for each other. The last one to finish unsets it.
+    """
+    key = (spark, name)
     with _SETTINGS_LOCK:
-        is_unset = spark.conf.get(name, None) is None
-        if is_unset:
+        is_lent = key in _SETTING_USERS or spark.conf.get(name, None) is None
+        if is_lent:
             spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            if is_unset:
-                spark.conf.unset(name)
+            _SETTING_USERS[key] += 1
+    try:
+        yield
+    finally:
+        if is_lent:
+            with _SETTINGS_LOCK:
+                _SETTING_USERS[key] -= 1
+                if not _SETTING_USERS[key]:
+                    del _SETTING_USERS[key]
+                    spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
