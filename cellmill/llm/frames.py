@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.operators.joins import fits_broadcast, measure
-from cellmill.workspace import store
+from cellmill.workspace import store, with_default_setting
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SALTS = 64
@@ -44,14 +44,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def settle(df: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` to the shared folder, where it outlives any executor, and free the shuffles that led to it."""
-    settings = df.sparkSession.conf
-    if settings.get(_CLEANUP_SETTING, None) is not None:
+    with with_default_setting(df.sparkSession, _CLEANUP_SETTING, "true"):
         return store(df, row_group_bytes)
-    settings.set(_CLEANUP_SETTING, True)
-    try:
-        return store(df, row_group_bytes)
-    finally:
-        settings.unset(_CLEANUP_SETTING)
 
 
 def parts_needed(n_rows: Column, rows_per_part: int) -> Column:
