@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.llm.frames import Groups, identified_texts, settle
-from cellmill.sources.paths import list_names, qualified
+from cellmill.sources.buckets import BucketedTable
+from cellmill.sources.ledger import Ledger
+from cellmill.sources.paths import list_names
+
+_SCHEMA = "digest binary, keep_id bigint"
+_LAYOUT = re.compile(r"(\d+)-buckets")
 
 
 class DigestIndex:
@@ -17,26 +21,24 @@ class DigestIndex:
 
     The index is a Parquet table under ``path``, bucketed and sorted by digest, which any later session can
     open again. It is never shuffled: a delivery is dealt into the same buckets and merged with them.
-    ``n_buckets`` is fixed by the first delivery, and defaults to the session's shuffle partitions. Choose it
-    for the final size of the corpus, at about 40 bytes a text. One job at a time may add to an index.
+    ``n_buckets`` is fixed by the first delivery, and defaults to the session's shuffle partitions. Allow about
+    40 bytes a text; ``compact`` can change it later. One job at a time may add to an index or compact it.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None) -> None:
-        layouts = [re.fullmatch(r"(\d+)-buckets", name) for name in list_names(spark, path)]
-        stored = next((int(layout[1]) for layout in layouts if layout), None)
-        self.n_buckets = stored or n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        location = qualified(spark, f"{path}/{self.n_buckets}-buckets")
-        self._spark = spark
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS LOCATION '{escaped}'""")
+        self._spark, self._path = spark, path
+        stored = next((int(layout[1]) for layout in map(_LAYOUT.fullmatch, list_names(spark, path)) if layout), None)
+        n_buckets = stored or n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._first_table = self._table_at(f"{path}/{n_buckets}-buckets", n_buckets)
+
+    @property
+    def n_buckets(self) -> int:
+        """The number of buckets that the index has now."""
+        return self._table().n_buckets
 
     def entries(self) -> DataFrame:
         """The index as it is now: ``digest`` and ``keep_id``."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        return self._table().read()
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index, by a sort-merge anti-join. Pass each digest once."""
@@ -57,11 +59,35 @@ class DigestIndex:
         copies = Groups(settle(identified_texts(docs).select("doc_id", digest.alias("digest"))), ["digest"], ["doc_id"])
         texts = settle(copies.totals(largest_id=F.max("doc_id"), group_size=F.count("*")))
 
-        self.unseen(texts.select("digest", "largest_id")).write.insertInto(self._table)
+        self._table().write(self.unseen(texts.select("digest", F.col("largest_id").alias("keep_id"))))
 
         placed = copies.join(self._merged(texts, "inner"))
         kept = F.col("doc_id") == F.col("keep_id")
         return placed.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
+    def compact(self, n_buckets: int | None = None) -> str:
+        """Rewrite the index as one sorted file per bucket, where every delivery has added one.
+
+        ``n_buckets`` gives an index that has outgrown its buckets more of them. The new files count only once all
+        are written, so a stop changes nothing. Returns the folder of the old files, which stay for the jobs that
+        are reading them and may be deleted after those.
+        """
+        old = self._table()
+        n_buckets = n_buckets or old.n_buckets
+        ledger = Ledger(self._spark, self._path)
+        ledger.commit(f"{n_buckets}-buckets", lambda commit: self._table_at(commit.path, n_buckets).write(old.read()))
+        return old.path
+
+    def _table(self) -> BucketedTable:
+        """Looked up on every use, so that nothing is appended to files that a compaction has replaced."""
+        compactions = Ledger(self._spark, self._path).commits
+        if not compactions:
+            return self._first_table
+        return self._table_at(compactions[-1].path, int(_LAYOUT.fullmatch(compactions[-1].label)[1]))
+
+    def _table_at(self, folder: str, n_buckets: int) -> BucketedTable:
+        return BucketedTable(self._spark, folder, _SCHEMA, ["digest"], n_buckets)
+
     def _merged(self, digests: DataFrame, how: str) -> DataFrame:
-        return digests.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", how)
+        table = self._table()
+        return digests.repartition(table.n_buckets, "digest").join(table.read().hint("merge"), "digest", how)

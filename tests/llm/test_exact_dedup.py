@@ -3,9 +3,12 @@
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 
 from cellmill.llm.exact_dedup import DigestIndex
+from cellmill.sources.buckets import BucketedTable
 from tests.llm.corpora import by_id, frame, keyed, with_odd_rows
+from tests.stops import Stop, stop_after
 
 
 def test_the_largest_id_of_each_text_stays(any_spark, tmp_path):
@@ -35,3 +38,24 @@ def test_later_deliveries_append_only_their_new_texts(spark, tmp_path):
     plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_compaction_leaves_one_file_per_bucket_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    index = DigestIndex(spark, str(tmp_path), n_buckets=2)
+    index.add(frame(spark, [(doc_id, f"{doc_id}") for doc_id in range(30)]))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(BucketedTable, "write", stop_after(BucketedTable.write))
+        index.compact(7)
+    assert index.n_buckets == 2
+    index.add(frame(spark, [(doc_id, f"{doc_id}") for doc_id in range(30, 60)]))
+
+    assert DigestIndex(spark, str(tmp_path)).compact(3) == f"{tmp_path}/2-buckets"
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("*.3-buckets/*.parquet")]
+    assert (len(files), sum(map(len, files))) == (3, 60)
+    assert all(digests == sorted(digests) for digests in files)
+
+    # This handle was opened before the compaction.
+    placed = index.add(frame(spark, [(70, "7"), (71, "47"), (72, "new")]))
+    assert keyed(placed, "keep_id", "kept") == {70: (7, False), 71: (47, False), 72: (72, True)}
+    reopened = DigestIndex(spark, str(tmp_path))
+    assert (reopened.n_buckets, reopened.entries().count()) == (3, 61)
