@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cellmill.llm import ragged
-from cellmill.llm.texts import Texts, Words, byte_classes, gram_hashes
+from cellmill.llm.texts import Texts, Words, byte_classes, gram_hashes, in_pieces
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD_BYTES = byte_classes(rb"[0-9a-z\x80-\xFF]")
+_BETWEEN_WORDS = rb"[^0-9A-Za-z\x80-\xFF]"
 _CHARACTERS_PER_STEP = 2**19
 
 
@@ -33,7 +34,18 @@ class CharacterGrams:
         return 2**self.bucket_bits
 
     def present(self, column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct buckets of each text's n-grams, and their bounds. ``wanted`` masks the buckets."""
+        """The sorted distinct buckets of each text's n-grams, and their bounds. ``wanted`` masks the buckets.
+
+        A long text that comes alone is taken a piece at a time. It is cut between words, which loses no n-gram.
+        """
+        found = np.empty(0, np.int64)
+        for piece in in_pieces(column, _BETWEEN_WORDS):
+            for pairs in self._occurrences(piece, wanted):
+                found = _distinct(np.concatenate([found, pairs]))
+        return found & (self.n_buckets - 1), np.searchsorted(found, np.arange(len(column) + 1) << self.bucket_bits)
+
+    def _occurrences(self, column: pa.Array, wanted: np.ndarray | None) -> Iterator[np.ndarray]:
+        """The wanted buckets of the texts, each with the number of its text in the bits above."""
         texts = Texts.of(pc.utf8_lower(column))
         spans = texts.words(_WORD_BYTES)
         encoded = texts.slices(spans.starts, spans.stops).dictionary_encode()
@@ -42,16 +54,13 @@ class CharacterGrams:
         use_bounds = np.searchsorted(uses, np.arange(len(words.bounds)) << 32)
         text_of_use = (uses & 0xFFFFFFFF) << self.bucket_bits
 
-        found = np.empty(0, np.int64)
         for word_nos, hashes in self._grams(words):
             buckets = (hashes >> (64 - self.bucket_bits)).view(np.int64)
             if wanted is not None:
                 kept = np.flatnonzero(wanted[buckets])
                 word_nos, buckets = word_nos[kept], buckets[kept]
             n_uses = use_bounds[word_nos + 1] - use_bounds[word_nos]
-            pairs = text_of_use[ragged.spread(use_bounds[word_nos], n_uses)] | np.repeat(buckets, n_uses)
-            found = _distinct(np.concatenate([found, pairs]))
-        return found & (self.n_buckets - 1), np.searchsorted(found, np.arange(len(column) + 1) << self.bucket_bits)
+            yield text_of_use[ragged.spread(use_bounds[word_nos], n_uses)] | np.repeat(buckets, n_uses)
 
     def _grams(self, words: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The number of its word and the hash of every n-gram, in steps that are no larger for a very long word."""

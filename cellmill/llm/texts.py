@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow as pa
 
 from cellmill.llm import ragged
 
+PIECE_BYTES = 2**20
+
 _GRAM_BASE = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
@@ -92,6 +95,23 @@ class Texts(NamedTuple):
         return mix(hashes)
 
 
+def in_pieces(column: pa.Array, separator: bytes) -> Iterator[pa.Array]:
+    """A column of one long text as columns of one piece each, and any other column whole.
+
+    A piece ends with the first match of ``separator``, a pattern of ASCII characters, after ``PIECE_BYTES``.
+    """
+    data = memoryview(column[0].as_buffer() or b"") if len(column) == 1 else b""
+    if len(data) <= PIECE_BYTES:
+        yield column
+        return
+    start, pattern = 0, re.compile(separator)
+    while start < len(data):
+        cut = pattern.search(data, start + PIECE_BYTES)
+        stop = cut.end() if cut else len(data)
+        yield pa.array([bytes(data[start:stop])], pa.large_binary()).view(pa.large_string())
+        start = stop
+
+
 def eight_bytes(data: bytes) -> np.ndarray:
     """The little-endian 64-bit number that starts at each byte; zeros follow the last."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))

@@ -108,3 +108,12 @@ def test_ratios_cover_all_examples_however_few_the_regression_gets(spark, model,
     from_fewer = fit_toxicity_model(frame(spark, list(enumerate(examples))), labels, max_examples=100)
     assert np.array_equal(from_fewer.features.ratios, model.features.ratios)
     assert from_fewer.intercept != model.intercept
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 40])
+@pytest.mark.parametrize("text", [None, "", "ÉLAN,vital😀 MixedCase  " + "Ab" * 90 + " 中文词 x_1.\n last"])
+def test_a_long_text_has_the_same_grams_in_pieces(monkeypatch, text, piece_bytes):
+    column = pa.array(["before", text], pa.string())[1:]
+    whole = CharacterGrams().present(column)
+    monkeypatch.setattr("cellmill.llm.texts.PIECE_BYTES", piece_bytes)
+    assert all(map(np.array_equal, CharacterGrams().present(column), whole))
