@@ -16,7 +16,7 @@ from cellmill.llm import ragged
 from cellmill.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain_model
 from cellmill.llm.kernels import Columns, apply_to_text, map_texts
 from cellmill.llm.secret_patterns import PATTERNS, match_patterns
-from cellmill.llm.texts import Texts, Words, byte_classes
+from cellmill.llm.texts import Texts, Words, byte_classes, in_pieces
 
 TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
@@ -26,6 +26,8 @@ _TOKEN_KINDS = byte_classes(rb"[\w+/\x80-\xFF-]", rb"""["'`:@,;<>()\[\]{}]""", r
 # What a token is made of: the bits of its shape.
 _SHAPE_BITS = byte_classes(rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[_+/-]", rb"[\x80-\xFF]")
 _DELIMITERS = byte_classes(rb"""["':=@,;<>()]""")
+# Assignments, quotes and line breaks, which code and settings are rich in.
+_FILE_SIGNS = (b"=:", b"\"'", b"\n\r")
 _LENGTH_STEPS = np.searchsorted([2, 4, 8, 12, 16, 20, 28], np.arange(29), "right")
 _CHANGE_STEPS = np.searchsorted([1, 2, 3, 5, 7, 9, 13], np.arange(14), "right")
 _NEIGHBOURS = (-3, -2, -1, 0, 1)
@@ -68,13 +70,14 @@ def scan_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "[SECRET]") ->
 
     Null and empty texts have no secrets and stay as they are. Every row is scanned on its own, repeated or not, and
     no rows give no rows. Where taggings tie, the decoder prefers outside to begin, and begin to inside.
+    A very long text is tagged some lines at a time, with the same result, so that takes the room of its longest line.
     Other columns pass through and have no bearing; those with the two new names are replaced.
     """
     tables = docs.sparkSession.sparkContext.broadcast((tagger.weights, tagger.transitions))
 
     def scan(column: pa.Array) -> pa.Array:
         spans = {row: [match[:3] for match in found] for row, found in match_patterns(column).items()}
-        rows, starts, stops = _tag(Texts.of(column), ChainModel(*tables.value))
+        rows, starts, stops = _tag(column, ChainModel(*tables.value))
         for row in np.unique(rows).tolist():
             own = slice(*np.searchsorted(rows, [row, row + 1]))
             spans[row] = spans.get(row, []) + _uncovered(starts[own], stops[own], spans.get(row, []))
@@ -108,12 +111,19 @@ def _tagged_lines(examples: pa.RecordBatch) -> Iterator[Columns]:
     yield {"features": features, "tags": ragged.to_lists(tokens.lines, tags)}
 
 
-def _tokenize(texts: Texts) -> _Tokens:
-    """Cut texts into runs of the characters that keys are made of and runs of punctuation, and describe them."""
+def _split(texts: Texts) -> Words:
+    """The tokens: runs of the characters that keys are made of, and runs of punctuation."""
     kinds = texts.classes(_TOKEN_KINDS)
     changes = np.flatnonzero(np.bitwise_count(kinds[1:] | kinds[:-1]) > 1) + 1
     starts, stops = ragged.true_runs(kinds > 0, np.concatenate([texts.bounds, changes]))
-    tokens = Words(starts, stops, np.searchsorted(starts, texts.bounds))
+    return Words(starts, stops, np.searchsorted(starts, texts.bounds))
+
+
+def _tokenize(texts: Texts, file_tallies: np.ndarray | None = None) -> _Tokens:
+    """Cut texts into tokens and describe those. For a piece of a text, pass the ``_tallies`` of the whole."""
+    tokens = _split(texts)
+    starts, stops = tokens.starts, tokens.stops
+    file_kinds = _file_kinds(_tallies(texts, tokens) if file_tallies is None else file_tallies)
     lines = np.union1d(tokens.bounds, np.searchsorted(starts, np.flatnonzero(texts.array == ord("\n"))))
 
     def nearby(values: np.ndarray, distance: int) -> np.ndarray:
@@ -140,7 +150,7 @@ def _tokenize(texts: Texts) -> _Tokens:
         makeup << 1 | touches_previous,
         nearby(outline + 1, -1) << 1 | touches_previous,
         nearby((outline + 1) << 1 | touches_previous, 1),
-        np.repeat(_file_kinds(texts, tokens), np.diff(tokens.bounds)) << 3 | length,
+        np.repeat(file_kinds, np.diff(tokens.bounds)) << 3 | length,
         *(nearby(words, distance) for distance in _NEIGHBOURS),
         *(np.repeat(values, run_sizes) for values in of_run),
         _last_delimiters(texts, tokens, np.repeat(starts[run_firsts], run_sizes)),
@@ -175,18 +185,37 @@ def _shapes(texts: Texts, tokens: Words) -> tuple[np.ndarray, ...]:
     return tuple(values.astype(np.int32) for values in (makeup, length, variety))
 
 
-def _file_kinds(texts: Texts, tokens: Words) -> np.ndarray:
-    """Per text, whether it is rich in assignments, in quotes and in line breaks, as code and settings are."""
-    kinds = np.zeros(len(texts.bounds) - 1, np.int32)
-    for first, second in (b"=:", b"\"'", b"\n\r"):
-        places = np.flatnonzero((texts.array == first) | (texts.array == second))
-        kinds = kinds << 1 | (10 * np.diff(np.searchsorted(places, texts.bounds)) > np.diff(tokens.bounds))
+def _tallies(texts: Texts, tokens: Words) -> np.ndarray:
+    """A row with each text's number of tokens, and one for each of the ``_FILE_SIGNS``."""
+    signs = (np.flatnonzero((texts.array == first) | (texts.array == second)) for first, second in _FILE_SIGNS)
+    return np.diff([tokens.bounds, *(np.searchsorted(places, texts.bounds) for places in signs)])
+
+
+def _file_kinds(tallies: np.ndarray) -> np.ndarray:
+    """Per text, a bit for each of the signs of which it has more than one in ten tokens."""
+    n_tokens, *n_signs = tallies
+    kinds = np.zeros(len(n_tokens), np.int32)
+    for counts in n_signs:
+        kinds = kinds << 1 | (10 * counts > n_tokens)
     return kinds
 
 
-def _tag(texts: Texts, tagger: ChainModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and stop, in code points, of each span that the tagger marks."""
-    tokens = _tokenize(texts)
+def _tag(column: pa.Array, tagger: ChainModel) -> np.ndarray:
+    """The rows, starts and stops, in code points, of the spans that the tagger marks.
+
+    Lines are chains of their own. So all that a piece of a long text needs of the rest is what kind of file it is.
+    """
+    pieces = [Texts.of(piece) for piece in in_pieces(column, b"\n")]
+    file_tallies = sum(_tallies(piece, _split(piece)) for piece in pieces) if len(pieces) > 1 else None
+    spans, n_before = [], 0
+    for piece in pieces:
+        rows, starts, stops = _decode(piece, _tokenize(piece, file_tallies), tagger)
+        spans.append([rows, starts + n_before, stops + n_before])
+        n_before += np.count_nonzero(piece.array >> 6 != 2)
+    return np.hstack(spans)
+
+
+def _decode(texts: Texts, tokens: _Tokens, tagger: ChainModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tags = tagger.decode(tokens.features, tokens.lines)
     firsts, ends = ragged.true_runs(tags != OUTSIDE, np.concatenate([tokens.lines, np.flatnonzero(tags == BEGIN)]))
     rows = ragged.owners_at(texts.bounds, tokens.starts[firsts])

@@ -15,8 +15,9 @@ import pytest
 from cellmill.llm.crf import OUTSIDE, TAGS, ChainModel
 from cellmill.llm.secret_examples import weak_examples
 from cellmill.llm.secret_patterns import match_patterns
-from cellmill.llm.secret_scan import fit_secret_tagger, scan_secrets
+from cellmill.llm.secret_scan import _tag, fit_secret_tagger, scan_secrets
 from tests.llm.corpora import frame, prose, with_odd_rows
+from tests.llm.plain_secrets import plain_scan
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +131,28 @@ def test_overlapping_spans_are_all_reported_and_masked_once(spark, tagger):
 def test_a_tagger_without_examples_marks_nothing(spark):
     untrained = fit_secret_tagger(weak_examples(frame(spark, [(1, None), (2, "")])))
     assert scanned(spark, [(1, "key " + "0" * 16)], untrained)[0].secrets == [("hex", 4, 20)]
+
+
+def settings_file(rng, n_lines):
+    def line():
+        key = "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(8, 40)))
+        shapes = [f'DB_PASSWORD = "{key}!"', f"token: {key}", f"pg://élan:{key}@db.example/é", f"Bearer {key}\r", ""]
+        return rng.choice([*shapes, f"AKIA{key.upper()} {rng.randbytes(9).hex()}", prose(rng, 12)])
+
+    return "\n".join(line() for _ in range(n_lines))
+
+
+def test_the_scan_equals_a_plain_one(spark, tagger):
+    rng = random.Random(11)
+    found = scanned(spark, with_odd_rows(settings_file(rng, rng.randint(1, 12)) for _ in range(40)), tagger)
+    assert {span.kind for row in found for span in row.secrets} == {"assign", "access", "hex", "tagged"}
+    for row in found:
+        assert list(map(tuple, row.secrets)) == plain_scan(row.text or "", tagger)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 300])
+def test_a_long_text_is_tagged_in_pieces_as_it_is_whole(tagger, monkeypatch, piece_bytes):
+    column = pa.array([settings_file(random.Random(12), 150) + "\n" * 5])
+    whole = _tag(column, tagger)
+    monkeypatch.setattr("cellmill.llm.texts.PIECE_BYTES", piece_bytes)
+    assert whole.size and np.array_equal(_tag(column, tagger), whole)
