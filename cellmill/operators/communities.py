@@ -7,10 +7,13 @@ memberships of genes in gene sets, from which all flows follow, so gene pairs ar
 Every gene starts as a module. A pass is the same few joins and aggregations for groups of any size: nodes weigh
 moving to a neighbouring module, and the best moves that do not contradict each other are made. The nodes are by
 turns whole modules, which merge, and single genes, which correct the merges, until neither shortens the description.
+Each group is judged by its own description and leaves the search when it is done, so later passes see only the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,57 +38,74 @@ _LENGTH = "decimal(28, 6)"
 def find_communities(gene_sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``community_id``, the community's smallest gene, and ``community_size`` to ``group_genes``.
 
-    Every group is a network of its own, so a community never reaches beyond its group. The result does not
-    depend on how the rows are partitioned.
+    Every group is a network of its own, so a community never reaches beyond its group. A group's result depends
+    neither on the other groups nor on how the rows are partitioned.
     """
     groups = checkpoint(groups)
-    division = _Division(
+    members = (
         lookup(shared_members(gene_sets), groups, FEATURE, "inner")
         .withColumn("set_size", F.count("*").over(Window.partitionBy(*_GROUP, "set_id")))
         .where(F.col("set_size") > 1)
         .withColumn("step", F.ceil(F.expr("n_shared / (set_size - 1)") / _FLOW_UNIT) * _FLOW_UNIT)
         .select(*_GROUP, "gene_id", F.col("gene_id").alias("module"), *_SET)
     )
-    for turn, node in enumerate(cycle(["module", "gene_id"])):
-        before = division
-        while better := division.improved(node):
-            division = better
-        if turn and division is before:
+    finished = []
+    for node in cycle(["module", "gene_id"]):
+        unchanged, *changed = _descend(members, node)
+        finished.append(unchanged.select(*FEATURE, "module"))
+        if not changed:
             break
+        members = reduce(DataFrame.unionByName, changed)
 
-    placed = groups.join(division.members.select(*FEATURE, "module").distinct(), list(FEATURE), "left")
+    placed = groups.join(reduce(DataFrame.union, finished).distinct(), list(FEATURE), "left")
     genes = checkpoint(placed.withColumn("module", F.coalesce("module", "gene_id")))
     named = genes.groupBy(*_MODULE).agg(F.min("gene_id").alias("community_id"), F.count("*").alias("community_size"))
     return lookup(genes, named, _MODULE, "inner").select(*groups.columns, "community_id", "community_size")
 
 
+def _descend(members: DataFrame, node: str) -> Iterator[DataFrame]:
+    """Make passes with one kind of node. Each yields the members of the groups that it could not improve."""
+    division = _Division(members)
+    while better := division.improved(node):
+        yield better.networks.join_to(division.members, "left_anti")
+        division = better
+    yield division.members
+
+
 class _Division:
-    """The genes' memberships with a ``module`` each, the flows of those modules, and the description's ``length``."""
+    """The genes' memberships with a ``module`` each, the flows of those modules, and each group's description length.
+
+    Given the ``networks`` of a division ``to_beat``, it holds only the groups whose description is now shorter.
+    """
 
-    def __init__(self, members: DataFrame) -> None:
-        self.members = store(members)
-        self._holdings = self.members.groupBy(*_MODULE, *_SET).agg(F.count("*").alias("n_held"))
+    def __init__(self, members: DataFrame, to_beat: LookupTable | None = None) -> None:
+        self._stored = store(members)
+        self._holdings = self._stored.groupBy(*_MODULE, *_SET).agg(F.count("*").alias("n_held"))
         self._modules = LookupTable(self._holdings.groupBy(*_MODULE).agg(_flows("n_held").alias("home")), _MODULE)
         all_exits, costs = F.sum("home.exits"), F.sum(_cost(F.col("home.exits"), F.col("home.visits")).cast(_LENGTH))
         networks = self._modules.table.groupBy(*_GROUP).agg(
             all_exits.alias("all_exits"), (_x_log_x(all_exits).cast(_LENGTH) + costs).alias("length")
         )
-        self._networks = LookupTable(networks, _GROUP, length=F.sum("length"), exits=F.sum("all_exits"))
-        self.length = self._networks.figures.length
+        if to_beat:
+            earlier = to_beat.table.select(*_GROUP, F.col("length").alias("earlier")).hint("merge")
+            networks = networks.join(earlier, list(_GROUP)).where("length < earlier").drop("earlier")
+        self.networks = LookupTable(networks, _GROUP, exits=F.sum("all_exits"))
+        self.members = self.networks.join_to(self._stored, "left_semi") if to_beat else self._stored
 
     def improved(self, node: str) -> _Division | None:
-        """The division after one pass in which the column ``node`` names what moves, if that is shorter."""
-        if not self._networks.figures.exits:
+        """The groups that gain from one pass in which the column ``node`` names what moves, if there are any."""
+        if not self.networks.figures.exits:
             return None
-        members = self.members.withColumn("node", F.col(node))
-        moves = LookupTable(_compatible(store(self._best_moves(members))), _NODE)
+        moves = LookupTable(_compatible(store(self._best_moves(node))), _NODE)
         if not moves.n_rows:
             return None
+        stirring = moves.table.select(*_GROUP).distinct()
+        members = lookup(self._stored, stirring, _GROUP, "left_semi").withColumn("node", F.col(node))
         moved = moves.join_to(members).withColumn("module", F.coalesce("target", "module"))
-        result = _Division(moved.select(*self.members.columns))
-        return result if result.length < self.length else None
+        result = _Division(moved.select(*self.members.columns), to_beat=self.networks)
+        return result if result.networks.n_rows else None
 
-    def _best_moves(self, members: DataFrame) -> DataFrame:
+    def _best_moves(self, node: str) -> DataFrame:
         """For each node that can shorten the description by moving: the best ``target`` and the move's ``merit``.
 
         In each of its sets a node looks at the other module that holds most of the set, so a set costs one row
@@ -97,8 +117,8 @@ class _Division:
         first, second = (F.nth_value(F.struct("module", "n_held", "home"), n).over(whole_set) for n in (1, 2))
         other = F.when(F.row_number().over(in_order) == 1, second).otherwise(first)
         holdings = self._modules.join_to(self._holdings, "inner").withColumn("other", other)
-        nodes = members.groupBy(*_NODE, "set_id").agg(F.count("*").alias("n_own"))
-        nodes = checkpoint(self._networks.join_to(nodes, "inner").join(holdings, [*_MODULE, "set_id"]))
+        nodes = self._stored.withColumn("node", F.col(node)).groupBy(*_NODE, "set_id").agg(F.count("*").alias("n_own"))
+        nodes = checkpoint(self.networks.join_to(nodes, "inner").join(holdings, [*_MODULE, "set_id"]))
 
         totals = nodes.groupBy(*_NODE, "home", "all_exits").agg(
             _flows("n_own").alias("own"), F.sum(F.expr("step * n_own * (n_held - n_own)")).alias("to_home")

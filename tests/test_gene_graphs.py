@@ -10,7 +10,7 @@ import pytest
 from cellmill.operators.communities import find_communities
 from cellmill.operators.components import connected_components
 from cellmill.operators.feature_groups import FEATURE, distinct_gene_sets, group_genes
-from cellmill.workspace import checkpoint
+from cellmill.workspace import checkpoint, store
 from tests.compare import rows
 
 
@@ -118,16 +118,38 @@ def test_communities_take_a_chain_of_families_apart(chained_families):
     assert description_length(reads, communities) == pytest.approx(shortest)
 
 
-def test_communities_do_not_depend_on_the_partitioning(spark, spark_at_scale):
+def communities_of(session, groups, reads):
+    members = [("small", gene, min(group)) for group in groups for gene in group]
+    found = find_communities(gene_sets_of(session, reads), session.createDataFrame(members, [*FEATURE, "group_id"]))
+    return partition(rows(found, "gene_id", "community_id"))
+
+
+@pytest.fixture(scope="module")
+def long_chain(spark):
+    """Sixty genes in a row, which take several passes, with their reads and communities."""
     draw, genes = random.Random(3), [f"g{n:02}" for n in range(60)]
     reads = [genes[at : at + 2] for at in range(59) for _ in range(draw.choice([1, 3, 3, 8]))]
+    return genes, reads, communities_of(spark, [genes], reads)
 
-    def communities(session):
-        groups = session.createDataFrame([("small", gene, "g00") for gene in genes], [*FEATURE, "group_id"])
-        gene_sets = gene_sets_of(session, draw.sample(reads, len(reads)))
-        return partition(rows(find_communities(gene_sets, groups), "gene_id", "community_id"))
 
-    found = communities(spark)
-    assert found == communities(spark_at_scale)
+def test_communities_do_not_depend_on_the_partitioning(spark_at_scale, long_chain):
+    genes, reads, found = long_chain
+    assert found == communities_of(spark_at_scale, [genes], random.Random(4).sample(reads, len(reads)))
     merged = [found - {a, b} | {a | b} for a, b in combinations(found, 2)]
     assert description_length(reads, found) < min(description_length(reads, modules) for modules in merged)
+
+
+def test_finished_groups_leave_the_search_and_have_no_bearing_on_the_others(spark, long_chain, monkeypatch):
+    genes, reads, alone = long_chain
+    couples, n_couple_rows = [[f"pair{n:03}{side}" for side in "ab"] for n in range(200)], []
+
+    def counting(table):
+        stored = store(table)
+        if "gene_id" in stored.columns:
+            n_couple_rows.append(stored.where("gene_id like 'pair%'").count())
+        return stored
+
+    monkeypatch.setattr("cellmill.operators.communities.store", counting)
+    assert communities_of(spark, [genes, *couples], reads + couples) == alone | set(map(frozenset, couples))
+    # A couple is written only at the start of the first two turns and when it merges.
+    assert 0 in n_couple_rows and sum(map(bool, n_couple_rows)) == 3
