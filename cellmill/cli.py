@@ -15,7 +15,7 @@ from cellmill import plans
 from cellmill.operators.counting import MULTI_GENE_MODES
 from cellmill.plans.fastq import check_delivery
 from cellmill.plans.inputs import Inputs
-from cellmill.plans.mapping import index_genome
+from cellmill.plans.mapping import extend_index, index_genome
 from cellmill.plans.refresh import RunStore
 from cellmill.protocol import MAX_GAP_LENGTH, Adapter, GapLimits, Protocol, Trimming
 from cellmill.session import build_session
@@ -78,6 +78,10 @@ def _index(arguments: argparse.Namespace) -> DataFrame:
     return index_genome(build_session(), arguments.data_dir, arguments.index_dir)
 
 
+def _extend(arguments: argparse.Namespace) -> DataFrame:
+    return extend_index(build_session(), arguments.fasta, arguments.index_dir)
+
+
 def _refresh(arguments: argparse.Namespace) -> DataFrame:
     inputs = Inputs(build_session(), arguments.data_dir, genome_index=arguments.genome_index)
     store = RunStore(inputs.spark, arguments.store_dir)
@@ -153,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     indexing.add_argument("data_dir", help=_DATA_DIR)
     indexing.add_argument("index_dir", help="where the index is kept")
 
+    extending = command("extend", _extend, "add contigs to a genome index", parents=[tabular])
+    extending.add_argument("fasta", help="a plain or gzipped FASTA file with the new contigs")
+    extending.add_argument("index_dir", help="where the index is kept")
+
     refreshing = command("refresh", _refresh, "redo the stored runs whose input has changed", parents=[counting])
     refreshing.add_argument("data_dir", help=_DATA_DIR)
     refreshing.add_argument("store_dir", help="where the runs' reads and matrices are kept")

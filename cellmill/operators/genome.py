@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,22 @@ UNKNOWN_BASE = "."
 
 
 @dataclass(frozen=True)
-class GenomeIndex:
-    """The tables of ``open_genome_index``. ``digest`` changes with the bases and with the layout of the seeds."""
+class IndexLayer:
+    """The bucketed tables of contigs that were indexed together."""
 
-    contigs: DataFrame
     tiles: DataFrame
     seeds: DataFrame
+    tile_bytes: int
+
+
+@dataclass(frozen=True)
+class GenomeIndex:
+    """The tables of ``open_genome_index``. ``digest`` changes with the bases, the layers and the seeds' layout."""
+
+    contigs: DataFrame
+    layers: list[IndexLayer]
     gaps: list[range]
     n_bases: int
-    tile_bytes: int
     digest: str
 
     def gaps_for(self, limits: AlignmentLimits) -> list[range]:
@@ -48,7 +56,7 @@ def genome_tiles(genome: Genome, overhang: int = 0) -> DataFrame:
     are ready, and overhang far enough for any window.
     """
     if isinstance(genome, GenomeIndex):
-        return genome.tiles
+        return reduce(DataFrame.union, (layer.tiles for layer in genome.layers))
     tile_start = F.col("tile_no") * TILE_LENGTH + 1
     first = F.greatest("start_pos", tile_start)
     last = F.least("end_pos", tile_start + (TILE_LENGTH + overhang - 1))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions.packed import MAX_PACKED_BASES, base_digits, bits_of, pack, unknown_digits
 from cellmill.functions.text import matches
 from cellmill.operators.columns import with_costly_columns
-from cellmill.operators.genome import MAX_WINDOW, TILE_LENGTH, UNKNOWN_BASE, GenomeIndex
+from cellmill.operators.genome import MAX_WINDOW, TILE_LENGTH, UNKNOWN_BASE, GenomeIndex, IndexLayer
 from cellmill.operators.joins import broadcast_if_small
 
 # A packed seed has the number of its gap above the bits of so many bases.
@@ -56,22 +58,25 @@ def indexed_places(index: GenomeIndex, queries: DataFrame, query_bytes: int) ->
     """For each ``gap``, ``seed`` and ``size`` of the queries, its places with the ``window`` that starts there.
 
     The wanted seeds are broadcast or dealt into the buckets of the seeds, and the places found into those of the
-    tiles. So neither table of the index is ever shuffled.
+    tiles. So neither table is ever shuffled. A union would lose the buckets, which is why each layer is asked apart.
     """
     text = F.col("seed").cast("string")
     wanted = with_costly_columns(
         queries.groupBy("gap", "seed").agg(F.collect_set("size").alias("sizes")),
         packed_seed=F.when(matches(text, "[ACGT]*"), _numbered(F.col("gap"), F.zeroifnull(pack(base_digits(text))))),
     )
-    found = index.seeds.join(broadcast_if_small(wanted, query_bytes), "packed_seed")
-    tiles = broadcast_if_small(index.tiles, index.tile_bytes)
     offset = ((F.col("start_pos") - 1) % TILE_LENGTH).cast("int")
     window = F.substring(F.col("bases").cast("binary"), offset + 1, MAX_WINDOW)
-    return (
-        found.withColumn("tile_no", F.expr(f"(start_pos - 1) div {TILE_LENGTH}"))
-        .join(tiles, ["seqname", "tile_no"])
-        .select("gap", "seed", "seqname", "start_pos", window.alias("window"), F.explode("sizes").alias("size"))
-    )
+
+    def places_in(layer: IndexLayer) -> DataFrame:
+        return (
+            layer.seeds.join(broadcast_if_small(wanted, query_bytes), "packed_seed")
+            .withColumn("tile_no", F.expr(f"(start_pos - 1) div {TILE_LENGTH}"))
+            .join(broadcast_if_small(layer.tiles, layer.tile_bytes), ["seqname", "tile_no"])
+            .select("gap", "seed", "seqname", "start_pos", window.alias("window"), F.explode("sizes").alias("size"))
+        )
+
+    return reduce(DataFrame.union, map(places_in, index.layers))
 
 
 def _numbered(gap_no: Column, packed: Column) -> Column:

@@ -28,10 +28,10 @@ from cellmill.operators.tagging import Targets, tag_alignments
 from cellmill.operators.trimming import trim, trim_and_filter
 from cellmill.plans.inputs import Inputs
 from cellmill.protocol import AlignmentLimits, GapLimits
-from cellmill.sources.fasta import parse_fasta
+from cellmill.sources.fasta import parse_fasta, read_fasta
 from cellmill.sources.fastq import write_fastq
 from cellmill.sources.folders import read_parquet, write_parquet
-from cellmill.sources.genome_index import open_genome_index, write_genome_index
+from cellmill.sources.genome_index import add_contigs, open_genome_index, write_genome_index
 from cellmill.sources.sam import coordinate_order
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -51,6 +51,11 @@ def index_genome(
     return write_genome_index(Inputs(spark, data_dir).genome(), index_dir, limits).contigs
 
 
+def extend_index(spark: SparkSession, fasta_path: str, index_dir: str) -> DataFrame:
+    """Add the contigs of a FASTA file, such as spike-ins, to a genome index. Returns all of its contigs."""
+    return add_contigs(checkpoint(read_fasta(spark, fasta_path)), index_dir).contigs
+
+
 def align_reads(spark: SparkSession, data_dir: str, genome_index: str | None = None) -> DataFrame:
     """Align trimmed reads end to end on both strands with at most one mismatch, keeping all best hits."""
     inputs = Inputs(spark, data_dir, genome_index=genome_index)

@@ -1,34 +1,40 @@
 """A genome that is prepared for alignment once, and opened by any later job in place of its FASTA.
 
-An index is the newest commit of a ledger, so one whose build was stopped does not count. It holds:
+An index lies in a ledger, so a build that was stopped does not count. It is made of *layers*: the genome that was
+indexed last, and each set of contigs that has been added since. A layer is one commit and holds:
 
 - ``contigs``: each contig's name, length and number of unknown bases;
 - ``tiles``: the bases in overlapping pieces, bucketed by their place;
 - ``seeds``: the spaced seeds of every position, packed two bits a base, bucketed and sorted by seed;
 - ``layout.json``: what a reader has to know of these.
+
+All layers cut their seeds alike and have the same buckets, so a job's wanted seeds are dealt out once for all of them.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.alignment import seed_gaps
-from cellmill.operators.genome import MAX_WINDOW, GenomeIndex, describe_contigs, genome_length, genome_tiles
+from cellmill.operators.genome import MAX_WINDOW, GenomeIndex, IndexLayer, describe_contigs, genome_length, genome_tiles
 from cellmill.operators.joins import measure, shuffle_width
 from cellmill.operators.seeds import genome_seeds
 from cellmill.protocol import AlignmentLimits
 from cellmill.sources.buckets import BucketedTable
-from cellmill.sources.folders import read_parquet, write_parquet
+from cellmill.sources.folders import write_parquet
 from cellmill.sources.ledger import Commit, Ledger, stage_label
 from cellmill.sources.paths import create_file, read_file
 from cellmill.workspace import checkpoint, concurrently
 
 FORMAT_VERSION = 1
 
+_GENOME, _ADDITION = "genome", "contigs"
 _LAYOUT_FILE = "layout.json"
 _CONTIGS_SCHEMA = "seqname string, contig_length bigint, n_unknown_bases bigint"
 _TILES_SCHEMA = "seqname string, tile_no bigint, bases string"
@@ -36,63 +42,107 @@ _SEEDS_SCHEMA = "packed_seed bigint, seqname string, start_pos bigint"
 _SEEDS_PER_BUCKET = 2**23
 
 
+class _Draft(NamedTuple):
+    """Contigs that have been cut into stored tiles and measured, and are yet to be written."""
+
+    contigs: DataFrame
+    tiles: DataFrame
+    n_bases: int
+    tile_bytes: int
+    digest: int | None
+
+
 def write_genome_index(
     pieces: DataFrame, index_dir: str, limits: AlignmentLimits = AlignmentLimits(), n_buckets: int | None = None
 ) -> GenomeIndex:
     """Index a stored ``parse_fasta`` genome for inserts of any length, under these ``limits`` or stricter ones.
 
-    Nothing is written if the folder already has this index, whatever the case and line width of its FASTA were.
-    Another genome takes the place of the earlier one, whose files stay for the jobs that have it open.
-    ``n_buckets`` is the number of tasks that look up seeds; by default it grows with the genome.
+    Nothing is written if the folder already has just this index, whatever the case and line width of its FASTA were.
+    Otherwise it takes the place of the earlier one and its additions, whose files stay for the jobs that have them
+    open. ``n_buckets`` is the number of tasks that look up seeds; by default it grows with the genome.
+    """
+    spark, layer = pieces.sparkSession, _prepare(pieces)
+    gaps = seed_gaps(layer.n_bases, limits)
+    n_buckets = n_buckets or max(shuffle_width(spark), math.ceil(layer.n_bases * len(gaps) / _SEEDS_PER_BUCKET))
+    ledger, label = Ledger(spark, index_dir), stage_label(_GENOME, FORMAT_VERSION, layer.digest, gaps)
+    if not ledger.commits or ledger.commits[-1].label != label:
+        ledger.commit(label, partial(_write, layer, gaps, n_buckets))
+    return open_genome_index(spark, index_dir)
+
+
+def add_contigs(pieces: DataFrame, index_dir: str) -> GenomeIndex:
+    """Add stored ``parse_fasta`` contigs, such as spike-ins or a virus, to an index without rewriting it.
+
+    The work grows with the new bases alone, and the hits are those of an index built from all contigs at once. An
+    addition that the index already has, or one without bases, changes nothing. Any other with a contig whose name is
+    in use is refused. The seeds stay as they were chosen for the genome, so an addition far larger than that makes
+    lookups slower than a new build would.
     """
     spark = pieces.sparkSession
+    index, layer = open_genome_index(spark, index_dir), _prepare(pieces)
+    ledger, label = Ledger(spark, index_dir), stage_label(_ADDITION, layer.digest)
+    layers = ledger.since(_GENOME)
+    if not layer.n_bases or any(commit.label == label for commit in layers):
+        return index
+    if taken := layer.contigs.join(index.contigs, "seqname", "left_semi").first():
+        raise ValueError(f"The genome index under {index_dir} already has a contig named {taken.seqname!r}")
+    ledger.commit(label, partial(_write, layer, index.gaps, _layout(spark, layers[0])["n_buckets"]))
+    return open_genome_index(spark, index_dir)
+
+
+def open_genome_index(spark: SparkSession, index_dir: str) -> GenomeIndex:
+    """The index in a folder. A missing or unfinished one is refused, and so is one in another format."""
+    ledger = Ledger(spark, index_dir)
+    layers = ledger.since(_GENOME)
+    if not layers:
+        raise FileNotFoundError(f"There is no finished genome index under {index_dir}")
+    layouts = [_layout(spark, commit) for commit in layers]
+
+    def opened(commit: Commit, layout: dict[str, Any]) -> IndexLayer:
+        tiles, seeds = _tables(spark, commit, layout["n_buckets"])
+        return IndexLayer(tiles.read(), seeds.read(), layout["tile_bytes"])
+
+    return GenomeIndex(
+        contigs=ledger.read("contigs", _CONTIGS_SCHEMA, layers),
+        layers=list(map(opened, layers, layouts)),
+        gaps=[range(*bounds) for bounds in layouts[0]["gaps"]],
+        n_bases=sum(layout["n_bases"] for layout in layouts),
+        digest="+".join(commit.label for commit in layers),
+    )
+
+
+def _prepare(pieces: DataFrame) -> _Draft:
     tiles, n_bases = concurrently(
-        spark, lambda: checkpoint(genome_tiles(pieces, MAX_WINDOW - 1)), lambda: genome_length(pieces)
+        pieces.sparkSession, lambda: checkpoint(genome_tiles(pieces, MAX_WINDOW - 1)), lambda: genome_length(pieces)
+    )
+    sizes = measure(tiles, digest=F.bit_xor(F.xxhash64(*tiles.columns)))
+    return _Draft(describe_contigs(pieces), tiles, n_bases, sizes.n_bytes, sizes.digest)
+
+
+def _write(layer: _Draft, gaps: list[range], n_buckets: int, commit: Commit) -> None:
+    spark = layer.tiles.sparkSession
+    stored_tiles, stored_seeds = _tables(spark, commit, n_buckets)
+    concurrently(
+        spark,
+        lambda: write_parquet(layer.contigs, f"{commit.path}/contigs"),
+        lambda: stored_tiles.write(layer.tiles),
+        lambda: stored_seeds.write(genome_seeds(layer.tiles, gaps)),
     )
-    sizes, gaps = measure(tiles, digest=F.bit_xor(F.xxhash64(*tiles.columns))), seed_gaps(n_bases, limits)
-    n_buckets = n_buckets or max(shuffle_width(spark), math.ceil(n_bases * len(gaps) / _SEEDS_PER_BUCKET))
     layout = {
         "version": FORMAT_VERSION,
         "gaps": [[gap.start, gap.stop] for gap in gaps],
-        "n_bases": n_bases,
+        "n_bases": layer.n_bases,
         "n_buckets": n_buckets,
-        "tile_bytes": sizes.n_bytes,
+        "tile_bytes": layer.tile_bytes,
     }
-
-    def write(commit: Commit) -> None:
-        stored_tiles, stored_seeds = _tables(spark, commit, n_buckets)
-        concurrently(
-            spark,
-            lambda: write_parquet(describe_contigs(pieces), f"{commit.path}/contigs"),
-            lambda: stored_tiles.write(tiles),
-            lambda: stored_seeds.write(genome_seeds(tiles, gaps)),
-        )
-        create_file(spark, f"{commit.path}/{_LAYOUT_FILE}", json.dumps(layout).encode())
-
-    ledger, label = Ledger(spark, index_dir), stage_label("genome", FORMAT_VERSION, sizes.digest, gaps)
-    if not ledger.commits or ledger.commits[-1].label != label:
-        ledger.commit(label, write)
-    return open_genome_index(spark, index_dir)
+    create_file(spark, f"{commit.path}/{_LAYOUT_FILE}", json.dumps(layout).encode())
 
 
-def open_genome_index(spark: SparkSession, index_dir: str) -> GenomeIndex:
-    """The index in a folder. A missing or unfinished one is refused, and so is one in another format."""
-    commit = Ledger(spark, index_dir).newest("genome")
-    if commit is None:
-        raise FileNotFoundError(f"There is no finished genome index under {index_dir}")
+def _layout(spark: SparkSession, commit: Commit) -> dict[str, Any]:
     layout = json.loads(read_file(spark, f"{commit.path}/{_LAYOUT_FILE}"))
     if layout["version"] != FORMAT_VERSION:
-        raise ValueError(f"The genome index under {index_dir} has format {layout['version']}; build it again.")
-    tiles, seeds = _tables(spark, commit, layout["n_buckets"])
-    return GenomeIndex(
-        contigs=read_parquet(spark, f"{commit.path}/contigs", _CONTIGS_SCHEMA),
-        tiles=tiles.read(),
-        seeds=seeds.read(),
-        gaps=[range(*bounds) for bounds in layout["gaps"]],
-        n_bases=layout["n_bases"],
-        tile_bytes=layout["tile_bytes"],
-        digest=commit.label,
-    )
+        raise ValueError(f"The genome index in {commit.path} has format {layout['version']}; build it again.")
+    return layout
 
 
 def _tables(spark: SparkSession, commit: Commit, n_buckets: int) -> tuple[BucketedTable, BucketedTable]:

@@ -71,6 +71,11 @@ class Ledger:
         """The last finished change whose label starts with ``kind``, if there is one."""
         return next((commit for commit in reversed(self.commits) if commit.label.startswith(kind)), None)
 
+    def since(self, kind: str) -> list[Commit]:
+        """The ``newest`` change of that kind and all that followed it; none if there is no such change."""
+        first = self.newest(kind)
+        return [commit for commit in self.commits if first and commit >= first]
+
     def commit(self, label: str, write: Callable[[Commit], object]) -> Commit:
         """Let ``write`` fill a new folder, and record it as finished only if that succeeds."""
         name = f"{len(self.commits) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"

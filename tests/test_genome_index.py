@@ -6,7 +6,9 @@ import shutil
 
 import pytest
 
+from cellmill.cli import main
 from cellmill.operators.alignment import align_inserts, seed_gaps
+from cellmill.operators.gapped import align_with_gaps
 from cellmill.operators.seeds import indexed_places
 from cellmill.plans.inputs import Inputs
 from cellmill.plans.mapping import align_to_index, index_genome
@@ -15,7 +17,7 @@ from cellmill.plans.quantify import complete_run
 from cellmill.plans.quantify_sql import COMPLETE_RUN_SQL
 from cellmill.protocol import AlignmentLimits
 from cellmill.sources import genome_index
-from cellmill.sources.genome_index import open_genome_index, write_genome_index
+from cellmill.sources.genome_index import add_contigs, open_genome_index, write_genome_index
 from tests.awkward import reverse_complement
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.records import genome_pieces
@@ -72,7 +74,7 @@ def test_the_seeds_of_a_mammalian_genome_serve_inserts_of_any_length(spark, tmp_
     reads = spark.createDataFrame([*places, "A" * 20, contig[-20:] + "A"], "string").toDF("insert_seq")
     hits = align_inserts(reads, index)
     assert {insert: tuple(place) for insert, *place in rows(hits, "insert_seq", "start_pos", "strand", "nm")} == places
-    assert index.seeds.count() == 4 * (900 - 19) + (900 - 15)
+    assert index.layers[0].seeds.count() == 4 * (900 - 19) + (900 - 15)
 
 
 def test_an_index_is_rebuilt_only_for_other_bases_and_counts_only_once_finished(spark, tmp_path, monkeypatch):
@@ -96,3 +98,58 @@ def test_limits_that_the_stored_seeds_cannot_serve_are_refused(spark, index_dir)
     assert index.gaps_for(AlignmentLimits(min_matches=25)) == index.gaps
     with pytest.raises(ValueError, match="would miss hits"):
         index.gaps_for(AlignmentLimits(bases_per_mismatch=18))
+
+
+# Made-up contigs. The virus carries 30 bases of its host, and 30 more with one base changed.
+HOST, SPIKE_IN, VIRAL = ("".join(random.Random(seed).choices("ACGT", k=400)) for seed in (2, 3, 4))
+VIRUS = VIRAL + HOST[:30] + HOST[100:115] + reverse_complement(HOST[115]) + HOST[116:130]
+
+
+@pytest.fixture(scope="module")
+def layered_dir(spark, tmp_path_factory):
+    """The host's index, to which the virus is added from Python and the spike-in from the command line."""
+    folder = tmp_path_factory.mktemp("layered")
+    write_genome_index(genome_pieces(spark, {"host": HOST}), f"{folder}/index")
+    add_contigs(genome_pieces(spark, {"virus": VIRUS}), f"{folder}/index")
+    (folder / "spike.fa").write_text(f">spike control\n{SPIKE_IN.lower()}\n")
+    main(["extend", f"{folder}/spike.fa", f"{folder}/index"])
+    return folder / "index"
+
+
+def test_added_contigs_compete_with_the_genome_for_reads(spark_at_scale, layered_dir):
+    expected = [
+        (HOST[200:222], "host", 201, "+", "22M", 1),
+        (HOST[:30], "host", 1, "+", "30M", 2),
+        (HOST[:30], "virus", 401, "+", "30M", 2),
+        (VIRUS[-30:], "virus", 431, "+", "30M", 1),
+        (reverse_complement(SPIKE_IN[50:350]), "spike", 51, "-", "300M", 1),
+        (f"{SPIKE_IN[245:257]}NN{SPIKE_IN[257:269]}", "spike", 246, "+", "12M2I12M", 1),
+    ]
+    reads = spark_at_scale.createDataFrame([insert for insert, *_ in expected], "string").toDF("insert_seq")
+    hits = align_with_gaps(reads, open_genome_index(spark_at_scale, str(layered_dir)))
+    assert rows(hits, "insert_seq", "seqname", "start_pos", "strand", "cigar", "nh") == sorted(expected)
+
+
+def test_no_layer_is_shuffled_and_the_wanted_seeds_only_once(spark_at_scale, layered_dir, capsys):
+    queries = spark_at_scale.createDataFrame([(1, b"ACGTACGTAC", 20)], "gap int, seed binary, size int")
+    indexed_places(open_genome_index(spark_at_scale, str(layered_dir)), queries, query_bytes=1).explain()
+    steps = " ".join(re.findall(r"SortMergeJoin|(?<=- )\w*Exchange|Bucketed: \w+", capsys.readouterr().out))
+    per_layer = "SortMergeJoin Exchange SortMergeJoin Bucketed: true {} Bucketed: true"
+    assert steps == " ".join(map(per_layer.format, ["Exchange Exchange", "ReusedExchange", "ReusedExchange"]))
+
+
+def test_an_addition_counts_once_and_only_when_finished(spark, layered_dir, tmp_path, monkeypatch):
+    folder = str(shutil.copytree(layered_dir, tmp_path / "index"))
+    before = open_genome_index(spark, folder)
+    assert (rows(before.contigs), before.n_bases) == ([("host", 400, 0), ("spike", 400, 0), ("virus", 460, 0)], 1260)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(genome_index, "create_file", stop_after(genome_index.create_file))
+        add_contigs(genome_pieces(spark, {"plasmid": VIRAL}), folder)
+    with pytest.raises(ValueError, match="already has a contig named 'virus'"):
+        add_contigs(genome_pieces(spark, {"plasmid": VIRAL, "virus": VIRAL}), folder)
+    for nothing_new in ({"virus": VIRUS}, {}):
+        assert add_contigs(genome_pieces(spark, nothing_new, width=7), folder).digest == before.digest
+
+    rebuilt = write_genome_index(genome_pieces(spark, {"host": HOST}), folder)
+    assert rows(rebuilt.contigs) == [("host", 400, 0)] and rebuilt.digest != before.digest
