@@ -16,10 +16,10 @@ from cellmill.operators.counting import MULTI_GENE_MODES
 from cellmill.plans.fastq import check_delivery
 from cellmill.plans.inputs import Inputs
 from cellmill.plans.mapping import extend_index, index_genome
-from cellmill.plans.refresh import RunStore
+from cellmill.plans.refresh import FastqRunStore, RunStore
 from cellmill.protocol import MAX_GAP_LENGTH, Adapter, GapLimits, Protocol, Trimming
 from cellmill.session import build_session
-from cellmill.sources.alignment_store import AlignmentStore, store_alignments
+from cellmill.sources.alignment_store import AlignmentStore, compact_alignments, store_alignments, update_alignments
 from cellmill.sources.ingest import IMPORTERS, import_table
 
 Job = Callable[..., DataFrame]
@@ -84,7 +84,7 @@ def _extend(arguments: argparse.Namespace) -> DataFrame:
 
 def _refresh(arguments: argparse.Namespace) -> DataFrame:
     inputs = Inputs(build_session(), arguments.data_dir, genome_index=arguments.genome_index)
-    store = RunStore(inputs.spark, arguments.store_dir)
+    store = (FastqRunStore if arguments.fastq else RunStore)(inputs.spark, arguments.store_dir)
     return store.refresh(inputs, arguments.mode or "Uniform", _protocol(arguments))
 
 
@@ -94,7 +94,11 @@ def _scan(arguments: argparse.Namespace) -> DataFrame:
 
 def _store(arguments: argparse.Namespace) -> DataFrame:
     records = Inputs(build_session(), arguments.data_dir).table("sam_alignments")
-    return store_alignments(records, arguments.store_dir).index
+    return (update_alignments if arguments.update else store_alignments)(records, arguments.store_dir).index
+
+
+def _compact(arguments: argparse.Namespace) -> DataFrame:
+    return compact_alignments(build_session(), arguments.store_dir).index
 
 
 def _fetch(arguments: argparse.Namespace) -> DataFrame:
@@ -164,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", _refresh, "redo the stored runs whose input has changed", parents=[counting])
     refreshing.add_argument("data_dir", help=_DATA_DIR)
     refreshing.add_argument("store_dir", help="where the runs' reads and matrices are kept")
+    refreshing.add_argument("--fastq", action="store_true", help="take the runs delivered as FASTQ, not as base calls")
 
     scanning = command("scan", _scan, "check delivered FASTQ files", parents=[tabular])
     scanning.add_argument("path", help="a file, or a folder of files")
@@ -171,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     storing = command("store", _store, "store alignments so that regions and cells can be fetched", parents=[tabular])
     storing.add_argument("data_dir", help=_DATA_DIR)
     storing.add_argument("store_dir", help="where the alignments are kept")
+    storing.add_argument("--update", action="store_true", help="write only new and changed deliveries; keep the rest")
+
+    compacting = command("compact", _compact, "merge the segments of an alignment store", parents=[tabular])
+    compacting.add_argument("store_dir", help="where the alignments are kept")
 
     fetching = command("fetch", _fetch, "fetch stored alignments", parents=[tabular])
     fetching.add_argument("store_dir", help="where the alignments are kept")

@@ -1,6 +1,7 @@
 """Telling which sequencing runs have changed, from digests of their content.
 
-A digest depends on neither the order of the rows nor on repeats, nor on when and where a file was stored.
+A digest depends neither on the order of the rows nor on when and where a file was stored. Except for lines of text,
+it does not depend on repeats either.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from cellmill.operators.runs import with_defaults
 READ_INPUTS = ("files", "sheet", "parameters")
 DIGESTS = (*READ_INPUTS, "targets")
 
+_SUM_MODULUS = 2**62
+
 
 def file_digests(files: DataFrame, *kept: str) -> DataFrame:
     """``run_id`` and the ``digest`` of each base call file, with the ``kept`` columns."""
@@ -24,12 +27,32 @@ def file_digests(files: DataFrame, *kept: str) -> DataFrame:
     return files.select(*kept, "run_id", digest.alias("digest"))
 
 
+def line_digests(lines: DataFrame, *kept: str) -> DataFrame:
+    """The ``digest`` of the lines of each ``file_path``, apart for each value of the ``kept`` columns.
+
+    It is a sum of hashes. So no line is shuffled, and ``summed_digests`` gives the same however the lines were divided.
+    """
+    hashed = lines.withColumn("digest", F.xxhash64("file_path", "line_no", "line_text"))
+    return summed_digests(hashed, *kept, "file_path")
+
+
+def summed_digests(digests: DataFrame, *group: str) -> DataFrame:
+    """The ``digest`` of all lines of each group, from the ``line_digests`` of its parts."""
+    total = F.pmod(F.sum(F.col("digest").cast("decimal(38, 0)")), F.lit(_SUM_MODULUS))
+    return digests.groupBy(*group).agg(total.cast("long").alias("digest"))
+
+
 def content_digest(tables: Mapping[str, DataFrame]) -> str:
     """One digest for all rows of these tables."""
     named = (_row_digests(table.withColumn("table", F.lit(name))) for name, table in tables.items())
     return _combined(reduce(DataFrame.union, named), "digest").first().digest
 
 
+def group_digests(table: DataFrame, *group: str) -> DataFrame:
+    """The ``digest`` of the rows of each group, whatever the order of the columns."""
+    return _combined(_row_digests(table.select(*sorted(table.columns)), *group), "digest", *group)
+
+
 def describe_runs(digests: DataFrame, runs: DataFrame, manifest: DataFrame) -> DataFrame:
     """For each run among the ``file_digests``, those of its ``READ_INPUTS``; null if it has no sheet or is not listed.
 

@@ -22,6 +22,10 @@ from cellmill.sources.fastq_scan import scan_fastq
 from cellmill.sources.folders import write_parquet
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
+PAIRED_SCHEMA = """
+    run_id string, project_id string, sample_id string, read_name string,
+    bc_seq string, bc_qual string, cdna_seq string, cdna_qual string"""
+
 
 def label_fastq_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered read files with their run, project, sample, segment and number of lines."""

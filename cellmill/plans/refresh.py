@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from functools import cache, partial, reduce
 from itertools import batched
@@ -9,14 +10,26 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.operators.changes import DIGESTS, READ_INPUTS, compare_runs, content_digest, describe_runs, file_digests
+from cellmill.operators.changes import (
+    DIGESTS,
+    READ_INPUTS,
+    compare_runs,
+    content_digest,
+    describe_runs,
+    file_digests,
+    line_digests,
+    summed_digests,
+)
+from cellmill.operators.demux import SAMPLE
 from cellmill.operators.joins import lookup
 from cellmill.operators.runs import with_defaults
-from cellmill.plans.basecalls import READS_SCHEMA, demux_module, load_demultiplexed
+from cellmill.plans.basecalls import READS_SCHEMA, demux_module
+from cellmill.plans.fastq import PAIRED_SCHEMA, pair_reads
 from cellmill.plans.inputs import Inputs
 from cellmill.plans.quantify import COUNTS_SCHEMA, Modes, checked_modes, library_reads, load_counts, quantify_module
-from cellmill.protocol import Protocol
-from cellmill.sources.folders import write_delimited, write_parquet
+from cellmill.protocol import UNDETERMINED, Protocol
+from cellmill.sources.fastq import label_files, read_file_lines
+from cellmill.sources.folders import read_parquet, write_delimited, write_parquet
 from cellmill.sources.ledger import Commit, Ledger, stage_label
 from cellmill.sources.tables import empty_table
 from cellmill.workspace import checkpoint, concurrently
@@ -27,15 +40,18 @@ _RUNS_SCHEMA = f"""
 _DIGESTS_SCHEMA = "source bigint, run_id string, digest bigint"
 
 
-class RunStore:
-    """The demultiplexed reads and the matrices of every run that has base calls, under one folder.
+class RefreshedRuns(ABC):
+    """The reads and the matrices of every run that has raw data in one input table, under one folder.
 
-    Each commit of the ledger ``results`` holds what ``demux_module`` and ``quantify_module`` wrote for a few runs,
-    and the table ``runs``, which says for all runs what they were made from and which commits hold their current
+    Each commit of the ledger ``results`` holds the ``reads`` of a few runs with what ``quantify_module`` wrote for
+    them, and the table ``runs``, which says for all runs what they were made from and which commits hold their current
     output. A run thus changes over whole or not at all, whenever a refresh is stopped. Output that has been
     replaced is no longer read, but stays on disk; see ``superseded``. One job at a time may refresh a store.
     """
 
+    _raw_table: str
+    _reads_schema: str
+
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
         self._spark = spark
         self._results, self._digests, self._starts = (
@@ -47,35 +63,33 @@ class RunStore:
     ) -> DataFrame:
         """Bring the store in line with ``inputs``, and return the ``change`` of each run that it found.
 
-        A 'new' run, or one whose 'files', 'sheet' or 'parameters' differ, is decoded and counted anew. If the
+        A 'new' run, or one whose 'files', 'sheet' or 'parameters' differ, gets its reads and counts anew. If the
         whitelist, genome, annotation, mode or protocol differ, the 'targets' have changed, and every run is counted
-        anew from its stored reads. A run without base calls is 'withdrawn'. Each start keeps this report under
+        anew from its stored reads. A run without raw data is 'withdrawn'. Each start keeps this report under
         ``starts``. A stop loses only the ``runs_per_commit`` in hand, and the next start goes on from there.
         """
         modes, targets = checked_modes(mode), cache(inputs.targets)
         digests, targets_digest = concurrently(
             self._spark,
-            lambda: self._file_digests(inputs),
+            lambda: self._current_digests(inputs),
             lambda: stage_label("targets", inputs.describe_targets(content_digest), modes, protocol),
         )
-        runs, manifest = inputs.table("sequencing_runs"), inputs.table("sample_manifest")
-        given = describe_runs(digests, runs, manifest).withColumn("targets", F.lit(targets_digest))
+        given = self._describe(digests, inputs, protocol).withColumn("targets", F.lit(targets_digest))
         changes = checkpoint(compare_runs(given, self.runs()))
         report = changes.select("run_id", "change")
         start = self._starts.commit("start", lambda commit: write_delimited(report, f"{commit.path}/changes"))
 
-        def demux(run_ids: list[str], out: str) -> None:
+        def write_reads(run_ids: list[str], out: str) -> None:
             is_wanted = F.col("run_id").isin(run_ids)
-            files = inputs.table("basecall_files").where(_source().isin(_sources_of(digests.where(is_wanted))))
-            demux_module(*(table.where(is_wanted) for table in (files, runs, manifest)), out)
+            raw = inputs.table(self._raw_table).where(_source().isin(_sources_of(digests.where(is_wanted))))
+            self._write_reads(raw, is_wanted, inputs, protocol, out)
 
         def count(reads: DataFrame, out: str) -> None:
-            quantify_module(library_reads(reads, protocol), targets(), out, modes, protocol)
+            quantify_module(self._library_reads(reads, protocol), targets(), out, modes, protocol)
 
-        modules = with_defaults(runs).select("run_id", "run_module")
-        planned = changes.join(modules, "run_id", "left").withColumn("stored_by", F.lit(start.number))
+        planned = changes.withColumn("stored_by", F.lit(start.number))
         for in_hand in batched(sorted(report.where("change != 'unchanged'").collect()), runs_per_commit):
-            self._results.commit("runs", partial(self._redo, dict(in_hand), planned, demux, count))
+            self._results.commit("runs", partial(self._redo, dict(in_hand), planned, write_reads, count))
         return report
 
     def runs(self) -> DataFrame:
@@ -83,12 +97,12 @@ class RunStore:
         return self._results.read("runs", _RUNS_SCHEMA, self._results.commits[-1:])
 
     def reads(self) -> DataFrame:
-        """The current reads of all runs, as ``demux_run`` gives them."""
+        """The current reads of all runs."""
         return self._reads_of(self.runs())
 
     def counts(self) -> DataFrame:
-        """The current molecules of all 'complete' runs, as ``complete_run`` gives them."""
-        return self._gather(self.runs(), "counts_in", load_counts, COUNTS_SCHEMA)
+        """The current molecules per library, cell and gene of all runs that are counted."""
+        return self._gather(self.runs(), "counts_in", partial(load_counts, self._spark), COUNTS_SCHEMA)
 
     def superseded(self) -> list[str]:
         """The folders in which no run has current output, and which may be cleared."""
@@ -96,18 +110,34 @@ class RunStore:
         in_use = {folder for (folder,) in folders.collect()}
         return [commit.path for commit in self._results.commits[:-1] if commit.name not in in_use]
 
-    def _file_digests(self, inputs: Inputs) -> DataFrame:
-        """The digests of all base call files, with the Parquet file that is their ``source``.
+    @abstractmethod
+    def _digest(self, raw: DataFrame) -> DataFrame:
+        """``source``, ``run_id`` and ``digest`` for the files among these rows of the raw table."""
+
+    @abstractmethod
+    def _describe(self, digests: DataFrame, inputs: Inputs, protocol: Protocol) -> DataFrame:
+        """For each run among the digests, those of its ``READ_INPUTS`` and whether it ``is_counted``."""
+
+    @abstractmethod
+    def _write_reads(self, raw: DataFrame, is_wanted: Column, inputs: Inputs, protocol: Protocol, out: str) -> None:
+        """Write ``reads`` by run, project and sample, for the runs whose ``run_id`` is wanted."""
+
+    @abstractmethod
+    def _library_reads(self, reads: DataFrame, protocol: Protocol) -> DataFrame:
+        """Stored reads as ``quantify_module`` takes them."""
+
+    def _current_digests(self, inputs: Inputs) -> DataFrame:
+        """The digests of all raw data, with the Parquet file that is their ``source``.
 
         They are kept from start to start, so only a new or rewritten Parquet file is opened.
         """
-        present = checkpoint(inputs.files("basecall_files").select(_source().alias("source")))
+        present = checkpoint(inputs.files(self._raw_table).select(_source().alias("source")))
         known = self._digests.read("digests", _DIGESTS_SCHEMA).select("source").distinct()
         unknown = present.join(known, "source", "left_anti")
         if sources := _sources_of(unknown):
-            files = inputs.table("basecall_files").withColumn("source", _source()).where(F.col("source").isin(sources))
+            raw = inputs.table(self._raw_table).withColumn("source", _source()).where(F.col("source").isin(sources))
             # The row without a run keeps an empty Parquet file from being new at every start.
-            digests = file_digests(files, "source").unionByName(unknown, allowMissingColumns=True)
+            digests = self._digest(raw).unionByName(unknown, allowMissingColumns=True)
             self._digests.commit("digests", lambda commit: write_parquet(digests, f"{commit.path}/digests"))
         return lookup(self._digests.read("digests", _DIGESTS_SCHEMA).dropna(), present, ["source"], "left_semi")
 
@@ -115,19 +145,19 @@ class RunStore:
         self,
         in_hand: Mapping[str, str],
         planned: DataFrame,
-        demux: Callable[[list[str], str], None],
+        write_reads: Callable[[list[str], str], None],
         count: Callable[[DataFrame, str], None],
         commit: Commit,
     ) -> None:
         """Write what is stale of the runs ``in_hand``, which are given with their change, and the new table of runs."""
         run_id, here = F.col("run_id"), F.lit(commit.name)
-        if to_decode := [run for run, change in in_hand.items() if change in ("new", *READ_INPUTS)]:
-            demux(to_decode, commit.path)
+        if to_read := [run for run, change in in_hand.items() if change in ("new", *READ_INPUTS)]:
+            write_reads(to_read, commit.path)
 
         redone = checkpoint(
             planned.where(run_id.isin(*in_hand) & (F.col("change") != "withdrawn"))
-            .withColumn("reads_in", F.when(run_id.isin(to_decode), here).otherwise(F.col("stored.reads_in")))
-            .withColumn("counts_in", F.when(F.col("run_module") == "complete", here))
+            .withColumn("reads_in", F.when(run_id.isin(to_read), here).otherwise(F.col("stored.reads_in")))
+            .withColumn("counts_in", F.when(F.col("is_counted"), here))
             .select(self.runs().columns)
         )
         to_count = redone.where("counts_in is not null")
@@ -136,20 +166,72 @@ class RunStore:
         write_parquet(self.runs().where(~run_id.isin(*in_hand)).union(redone).hint("rebalance"), f"{commit.path}/runs")
 
     def _reads_of(self, runs: DataFrame) -> DataFrame:
-        return self._gather(runs, "reads_in", load_demultiplexed, READS_SCHEMA)
+        def load(folder: str) -> DataFrame:
+            return read_parquet(self._spark, f"{folder}/reads", self._reads_schema, SAMPLE)
 
-    def _gather(
-        self, runs: DataFrame, home: str, load: Callable[[SparkSession, str], DataFrame], schema: str
-    ) -> DataFrame:
+        return self._gather(runs, "reads_in", load, self._reads_schema)
+
+    def _gather(self, runs: DataFrame, home: str, load: Callable[[str], DataFrame], schema: str) -> DataFrame:
         """From each folder that is the ``home`` of some runs, the rows of those runs."""
         homes = runs.where(F.col(home).isNotNull()).groupBy(home).agg(F.collect_list("run_id")).collect()
-        parts = [
-            load(self._spark, f"{self._results.path}/{folder}").where(F.col("run_id").isin(run_ids))
-            for folder, run_ids in homes
-        ]
+        parts = [load(f"{self._results.path}/{folder}").where(F.col("run_id").isin(ids)) for folder, ids in homes]
         return reduce(DataFrame.union, parts) if parts else empty_table(self._spark, schema)
 
 
+class RunStore(RefreshedRuns):
+    """The runs that have base calls, each with all that ``demux_module`` writes.
+
+    The reads are those of ``demux_run``. The counts are those of ``complete_run``, so only 'complete' runs have any.
+    """
+
+    _raw_table, _reads_schema = "basecall_files", READS_SCHEMA
+
+    def _digest(self, raw: DataFrame) -> DataFrame:
+        return file_digests(raw, "source")
+
+    def _describe(self, digests: DataFrame, inputs: Inputs, protocol: Protocol) -> DataFrame:
+        runs = inputs.table("sequencing_runs")
+        counted = with_defaults(runs).selectExpr("run_id", "run_module = 'complete' as is_counted")
+        return describe_runs(digests, runs, inputs.table("sample_manifest")).join(counted, "run_id", "left")
+
+    def _write_reads(self, raw: DataFrame, is_wanted: Column, inputs: Inputs, protocol: Protocol, out: str) -> None:
+        tables = raw, inputs.table("sequencing_runs"), inputs.table("sample_manifest")
+        demux_module(*(table.where(is_wanted) for table in tables), out)
+
+    def _library_reads(self, reads: DataFrame, protocol: Protocol) -> DataFrame:
+        return library_reads(reads, protocol)
+
+
+class FastqRunStore(RefreshedRuns):
+    """The runs that were delivered as FASTQ files, each with its broken records and orphan reads.
+
+    The reads are those of ``merge_fastq_mates`` and the counts those of ``quantify_fastq``, so neither sheets nor
+    launch parameters are needed. A run's 'files' are its read files, without index and log files, and its
+    'parameters' are how the barcode read is put together. Lines that are stored twice count once, but make their run
+    look changed. The store keeps to the subfolder ``fastq``, so it can share its folder with a ``RunStore``.
+    """
+
+    _raw_table, _reads_schema = "fastq_lines", PAIRED_SCHEMA
+
+    def __init__(self, spark: SparkSession, store_dir: str) -> None:
+        super().__init__(spark, f"{store_dir}/fastq")
+
+    def _digest(self, raw: DataFrame) -> DataFrame:
+        return label_files(line_digests(read_file_lines(raw), "source")).select("source", "run_id", "digest")
+
+    def _describe(self, digests: DataFrame, inputs: Inputs, protocol: Protocol) -> DataFrame:
+        halves = stage_label("halves", protocol.barcodes.halves, protocol.barcodes.reversed_halves)
+        shared = {"sheet": F.lit(None).cast("string"), "parameters": F.lit(halves), "is_counted": F.lit(True)}
+        return summed_digests(digests, "run_id").select("run_id", F.hex("digest").alias("files")).withColumns(shared)
+
+    def _write_reads(self, raw: DataFrame, is_wanted: Column, inputs: Inputs, protocol: Protocol, out: str) -> None:
+        lines = raw.withColumn("run_id", F.substring_index("file_path", "/", 1)).where(is_wanted)
+        write_parquet(pair_reads(lines, out, protocol.barcodes), f"{out}/reads", SAMPLE)
+
+    def _library_reads(self, reads: DataFrame, protocol: Protocol) -> DataFrame:
+        return reads.where(F.col("project_id") != UNDETERMINED)
+
+
 def _source() -> Column:
     """Stands for one version of the Parquet file that a row comes from. A filter on it keeps other files closed."""
     return F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time")))

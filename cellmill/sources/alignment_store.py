@@ -4,86 +4,127 @@ No single order serves both kinds of request, so the files tile two dimensions.
 bands as a band has files, and each band is sorted by place. A cell then lies in one band and a region in about one
 file of each, so of n files either request opens about the square root. An index holds the lowest and highest cell
 and place of every file. Requests are joined with it first, and only the files that they overlap are opened.
+
+A *delivery* is one ``batch_no`` of one library, and holds all records of its reads. Each commit of the store's ledger
+lays some deliveries out in that way, as a *segment*. It also has the index of all segments that still count, and the
+digest and segment of every delivery.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.operators.cells import CELL
+from cellmill.operators.changes import group_digests
 from cellmill.operators.hits import decode_records, first_records
 from cellmill.operators.intervals import overlap_join, overlap_semi
-from cellmill.operators.joins import lookup, shuffle_width
-from cellmill.sources.folders import read_parquet, write_parquet
+from cellmill.operators.joins import LookupTable, lookup, shuffle_width
+from cellmill.sources.folders import write_parquet
 from cellmill.sources.ledger import Commit, Ledger
 from cellmill.sources.tables import SCHEMAS, empty_table
-from cellmill.workspace import checkpoint
+from cellmill.workspace import checkpoint, concurrently
 
 RECORDS_PER_FILE = 2**21
 STORED_SCHEMA = f"{SCHEMAS['sam_alignments']}, is_hit boolean, end_pos bigint, strand string"
+DELIVERY = ("sample_id", "batch_no")
 
 _LABEL = "alignments"
-_INDEX_SCHEMA = "file_name string, seqname string, start_pos bigint, end_pos bigint, first_cell int, last_cell int"
+_INDEX_SCHEMA = """
+    segment string, file_name string, seqname string, start_pos bigint, end_pos bigint, first_cell int, last_cell int"""
+_DELIVERIES_SCHEMA = "segment string, sample_id string, batch_no int, digest string"
 _CELL_KEYS = 2**24
 # Hits that span more, as spliced ones do, are kept together. Each would widen the range of the file that it starts in.
 _LONG_SPAN = 2**12
 
 
-def store_alignments(records: DataFrame, store_dir: str, records_per_file: int = RECORDS_PER_FILE) -> AlignmentStore:
-    """Store the distinct records, decoded and each with the barcode of its read, in place of any earlier ones."""
-    spark = records.sparkSession
-    tagged = records.drop("cb").distinct().join(first_records(records, ["cb"]), "read_id")
-    decoded = checkpoint(decode_records(tagged).drop("match_length"))
-    n_files = max(math.ceil(decoded.count() / records_per_file), shuffle_width(spark))
+@dataclass(frozen=True)
+class _Contents:
+    """The tables that describe some segments."""
 
-    anywhere = F.pmod(F.hash("read_id"), F.lit(_CELL_KEYS))
-    band = F.floor(F.coalesce(_cell_key(), anywhere) / _CELL_KEYS * math.isqrt(n_files))
-    order = [band, F.col("end_pos") - F.col("start_pos") > _LONG_SPAN, "seqname", "start_pos", "read_id", "hit_no"]
+    index: DataFrame
+    deliveries: DataFrame
 
-    def write(commit: Commit) -> None:
-        folder = f"{commit.path}/records"
-        decoded.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.parquet(folder)
-        by_file = spark.read.schema(STORED_SCHEMA).parquet(folder).groupBy("_metadata.file_name", "seqname")
-        index = by_file.agg(
-            F.min("start_pos").alias("start_pos"),
-            F.max("end_pos").alias("end_pos"),
-            F.min(_cell_key()).alias("first_cell"),
-            F.max(_cell_key()).alias("last_cell"),
-        )
-        write_parquet(index, f"{commit.path}/index")
+    @classmethod
+    def of(cls, ledger: Ledger, commits: list[Commit]) -> _Contents:
+        return cls(ledger.read("index", _INDEX_SCHEMA, commits), ledger.read("deliveries", _DELIVERIES_SCHEMA, commits))
 
-    Ledger(spark, store_dir).commit(_LABEL, write)
-    return AlignmentStore(spark, store_dir)
+
+def store_alignments(records: DataFrame, store_dir: str, records_per_file: int = RECORDS_PER_FILE) -> AlignmentStore:
+    """Store the distinct records, decoded and each with the barcode of its read, in place of any earlier ones."""
+    ledger = Ledger(records.sparkSession, store_dir)
+    deliveries, nothing = group_digests(records, *DELIVERY), _Contents.of(ledger, [])
+    return _add_segment(ledger, nothing, _decoded(records), deliveries, records_per_file)
+
+
+def update_alignments(records: DataFrame, store_dir: str, records_per_file: int = RECORDS_PER_FILE) -> AlignmentStore:
+    """Bring a store, which need not exist yet, in line with the deliveries among ``records``. Its others stay.
+
+    A delivery that is stored with the same records, in whatever order and however often, is skipped. New ones make a
+    segment of their own, and no stored file is opened for them. One whose records differ, as when some came late,
+    takes the place of the stored one; the rest of its segment is then written anew with it.
+    """
+    ledger = Ledger(records.sparkSession, store_dir)
+    if not ledger.commits:
+        return store_alignments(records, store_dir, records_per_file)
+    store = AlignmentStore(ledger.spark, store_dir)
+    unknown = group_digests(records, *DELIVERY).join(store.deliveries, [*DELIVERY, "digest"], "left_anti")
+    fresh = LookupTable(unknown, DELIVERY)
+    if not fresh.n_rows:
+        return store
+
+    outdated = fresh.join_to(store.deliveries, "left_semi").select("segment").distinct()
+    is_outdated = F.col("segment").isin([segment for (segment,) in outdated.collect()])
+    moved_records = fresh.join_to(store.open_files(store.index.where(is_outdated)), "left_anti")
+    moved_deliveries = fresh.join_to(store.deliveries.where(is_outdated).drop("segment"), "left_anti")
+    return _add_segment(
+        ledger,
+        _Contents(store.index.where(~is_outdated), store.deliveries.where(~is_outdated)),
+        _decoded(fresh.join_to(records, "left_semi")).unionByName(moved_records),
+        fresh.table.unionByName(moved_deliveries),
+        records_per_file,
+    )
+
+
+def compact_alignments(spark: SparkSession, store_dir: str, records_per_file: int = RECORDS_PER_FILE) -> AlignmentStore:
+    """Lay all segments out as one, as a request opens files of each. Stores that are already open stay usable."""
+    ledger, store = Ledger(spark, store_dir), AlignmentStore(spark, store_dir)
+    if store.deliveries.select("segment").distinct().count() <= 1:
+        return store
+    records, deliveries = store.open_files(store.index), store.deliveries.drop("segment")
+    return _add_segment(ledger, _Contents.of(ledger, []), records, deliveries, records_per_file)
 
 
 class AlignmentStore:
-    """What ``store_alignments`` last finished in a folder, opened from any session."""
+    """The last finished state of the store in a folder, with its ``index`` and ``deliveries``, from any session."""
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
-        commit = Ledger(spark, store_dir).newest(_LABEL)
+        ledger = Ledger(spark, store_dir)
+        commit = ledger.newest(_LABEL)
         if commit is None:
             raise FileNotFoundError(f"There is no finished alignment store under {store_dir}")
-        self._spark, self._folder = spark, f"{commit.path}/records"
-        self.index = read_parquet(spark, f"{commit.path}/index", _INDEX_SCHEMA)
+        self._spark, self._folder = spark, ledger.path
+        contents = _Contents.of(ledger, [commit])
+        self.index, self.deliveries = contents.index, contents.deliveries
 
     def region(self, seqname: str, start_pos: int, end_pos: int) -> DataFrame:
         """The hits of all samples, on either strand, that share a position with a closed range; their gaps count."""
         overlaps = (F.col("seqname") == seqname) & (F.col("start_pos") <= end_pos) & (F.col("end_pos") >= start_pos)
-        return self._open(self.index.where(overlaps)).where(overlaps)
+        return self.open_files(self.index.where(overlaps)).where(overlaps)
 
     def cell(self, sample_id: str, cb: str) -> DataFrame:
         """All records of a cell's reads, unmapped and secondary ones too."""
         may_hold = _cell_key(F.lit(sample_id), F.lit(cb)).between(F.col("first_cell"), F.col("last_cell"))
-        return self._open(self.index.where(may_hold)).where((F.col("sample_id") == sample_id) & (F.col("cb") == cb))
+        return self.open_files(self.index.where(may_hold)).where((F.col("sample_id") == sample_id) & (F.col("cb") == cb))
 
     def regions(self, requests: DataFrame) -> DataFrame:
         """``region`` for many stored requests in one scan. Their other columns come back with the records."""
         ranges = _unstranded(requests)
         files = overlap_semi(_unstranded(self.index.dropna(subset="seqname")), ranges, ["file_name", "seqname"])
-        return overlap_join(self._open(files).where("is_hit"), ranges).drop("other_start", "other_end")
+        return overlap_join(self.open_files(files).where("is_hit"), ranges).drop("other_start", "other_end")
 
     def cells(self, requests: DataFrame) -> DataFrame:
         """``cell`` for many stored requests in one scan. Their other columns come back with the records."""
@@ -94,16 +135,55 @@ class AlignmentStore:
 
         held = on_cell_axis(self.index, F.col("first_cell"), F.col("last_cell"))
         files = overlap_semi(held, on_cell_axis(requests, _cell_key(), _cell_key()), ["file_name"])
-        return lookup(self._open(files), requests.distinct(), CELL, "inner")
+        return lookup(self.open_files(files), requests.distinct(), CELL, "inner")
 
-    def _open(self, files: DataFrame) -> DataFrame:
-        """A scan of just these files. Only their names pass through the driver, as they do for any scan."""
-        paths = [f"{self._folder}/{name}" for (name,) in files.select("file_name").distinct().collect()]
+    def open_files(self, files: DataFrame) -> DataFrame:
+        """A scan of the files in some rows of ``index``. Only their names pass through the driver, as for any scan."""
+        named = files.select("segment", "file_name").distinct().collect()
+        paths = [f"{self._folder}/{segment}/records/{file_name}" for segment, file_name in named]
         if not paths:
             return empty_table(self._spark, STORED_SCHEMA)
         return self._spark.read.schema(STORED_SCHEMA).parquet(*paths)
 
 
+def _decoded(records: DataFrame) -> DataFrame:
+    tagged = records.drop("cb").distinct().join(first_records(records, ["cb"]), "read_id")
+    return decode_records(tagged).drop("match_length")
+
+
+def _add_segment(
+    ledger: Ledger, kept: _Contents, decoded: DataFrame, deliveries: DataFrame, records_per_file: int
+) -> AlignmentStore:
+    """Commit a store that consists of the ``kept`` segments and a new one."""
+    spark, decoded = ledger.spark, checkpoint(decoded)
+    n_files = max(math.ceil(decoded.count() / records_per_file), shuffle_width(spark))
+    anywhere = F.pmod(F.hash("read_id"), F.lit(_CELL_KEYS))
+    band = F.floor(F.coalesce(_cell_key(), anywhere) / _CELL_KEYS * math.isqrt(n_files))
+    order = [band, F.col("end_pos") - F.col("start_pos") > _LONG_SPAN, "seqname", "start_pos", "read_id", "hit_no"]
+
+    def extended(table: DataFrame, rows: DataFrame, commit: Commit) -> DataFrame:
+        return table.unionByName(rows.withColumn("segment", F.lit(commit.name))).hint("rebalance")
+
+    def write_records(commit: Commit) -> None:
+        folder = f"{commit.path}/records"
+        decoded.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.parquet(folder)
+        by_file = spark.read.schema(STORED_SCHEMA).parquet(folder).groupBy("_metadata.file_name", "seqname")
+        index = by_file.agg(
+            F.min("start_pos").alias("start_pos"),
+            F.max("end_pos").alias("end_pos"),
+            F.min(_cell_key()).alias("first_cell"),
+            F.max(_cell_key()).alias("last_cell"),
+        )
+        write_parquet(extended(kept.index, index, commit), f"{commit.path}/index")
+
+    def write(commit: Commit) -> None:
+        listed = extended(kept.deliveries, deliveries, commit)
+        concurrently(spark, lambda: write_records(commit), lambda: write_parquet(listed, f"{commit.path}/deliveries"))
+
+    ledger.commit(_LABEL, write)
+    return AlignmentStore(spark, ledger.path)
+
+
 def _cell_key(sample_id: Column | str = "sample_id", cb: Column | str = "cb") -> Column:
     return F.when(F.isnotnull(cb), F.pmod(F.hash(sample_id, cb), F.lit(_CELL_KEYS)))
 

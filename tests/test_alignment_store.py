@@ -7,21 +7,23 @@ from pathlib import Path
 import pytest
 
 from cellmill.cli import main
-from cellmill.sources.alignment_store import AlignmentStore, store_alignments
+from cellmill.sources import alignment_store
+from cellmill.sources.alignment_store import AlignmentStore, compact_alignments, store_alignments, update_alignments
 from tests.compare import rows
+from tests.stops import Stop, stop_after
 
 N_READS, N_FILES = 4000, 36
 REGIONS = [(1, "chr1", 50_000, 50_400), (2, "chr1", 50_300, 50_300), (3, "chr2", 1, 30), (4, "chr3", 1, 10**9)]
 
 
 @pytest.fixture(scope="module")
-def store_dir(spark, tmp_path_factory):
+def records(spark):
     """Two records for each read, both delivered twice. Only the first has a barcode, and a few are spliced."""
     hits = spark.range(N_READS).selectExpr("id as read_id", "explode(array(1, 2, 1, 2)) as hit_no")
-    records = hits.selectExpr(
+    return hits.selectExpr(
         "*",
         "concat('s', read_id % 2) as sample_id",
-        "1 as batch_no",
+        "int(read_id % 3) as batch_no",
         "if(read_id % 9 = 0, 4, 16 * (hit_no - 1)) as sam_flag",
         "concat('chr', hit_no) as seqname",
         "1 + pmod(hash(read_id), 100000L) as start_pos",
@@ -29,6 +31,10 @@ def store_dir(spark, tmp_path_factory):
         *("0 as nm", "20 as score", "'ACGT' as seq", "'EEEE' as qual", "'ACGTACGT' as ur"),
         "if(hit_no = 1 and read_id % 7 > 0, concat('cell', read_id % 101), null) as cb",
     )
+
+
+@pytest.fixture(scope="module")
+def store_dir(records, tmp_path_factory):
     folder = tmp_path_factory.mktemp("alignments")
     store_alignments(records, str(folder), records_per_file=math.ceil(2 * N_READS / N_FILES))
     return folder
@@ -92,3 +98,44 @@ def test_the_command_line_fetches_a_region(spark, store_dir, everything, tmp_pat
     main(["fetch", str(store_dir), "--region", "chr2:700-900", "--result", str(tmp_path / "result")])
     fetched = spark.read.parquet(str(tmp_path / "result"))
     assert rows(fetched, "read_id", "hit_no") == in_region(everything, "chr2", 700, 900)
+
+
+def all_records(store):
+    return store.open_files(store.index)
+
+
+def test_deliveries_that_come_in_turn_or_late_give_the_same_store(any_spark, records, everything, tmp_path):
+    records.write.parquet(f"{tmp_path}/given")
+    given, folder = any_spark.read.parquet(f"{tmp_path}/given"), f"{tmp_path}/store"
+
+    first = update_alignments(given.where("batch_no = 0"), folder)
+    # One library's first records are late, so its reads lack their barcodes at first.
+    second = update_alignments(given.where("batch_no = 1 and (sample_id = 's0' or hit_no = 2)"), folder)
+    assert second.cell("s1", "cell5").where("batch_no = 1").isEmpty()
+    store = update_alignments(given.where("batch_no > 0"), folder)
+
+    assert rows(all_records(store), *everything.columns) == rows(everything)
+    assert set(all_records(first).inputFiles()) < set(all_records(store).inputFiles())
+    assert rows(store.region("chr2", 700, 900), "read_id", "hit_no") == in_region(everything, "chr2", 700, 900)
+    assert rows(store.cell("s1", "cell5"), "read_id") == [(r,) for r in range(5, N_READS, 202) if r % 7 for _ in (1, 2)]
+
+    files = sorted(tmp_path.rglob("*"))
+    update_alignments(given.distinct().select(*reversed(given.columns)), folder)
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_compacting_keeps_the_records_and_a_stop_changes_nothing(spark, records, everything, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    first = update_alignments(records.where("batch_no = 0"), folder)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(alignment_store, "write_parquet", stop_after(alignment_store.write_parquet))
+        update_alignments(records, folder)
+    assert rows(AlignmentStore(spark, folder).index) == rows(first.index)
+
+    scattered = update_alignments(records, folder)
+    main(["compact", folder])
+    compact = compact_alignments(spark, folder)
+    assert len(list(tmp_path.glob("_commits/0*"))) == 3
+    assert rows(compact.deliveries.drop("segment")) == rows(scattered.deliveries.drop("segment"))
+    assert all(rows(all_records(store), *everything.columns) == rows(everything) for store in (compact, scattered))
+    assert len(compact.cell("s1", "cell5").inputFiles()) < len(scattered.cell("s1", "cell5").inputFiles())

@@ -3,17 +3,21 @@
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cellmill.cli import main
 from cellmill.operators.changes import compare_runs, describe_runs, file_digests
 from cellmill.plans import refresh
 from cellmill.plans.basecalls_sql import DEMUX_RUN_SQL
+from cellmill.plans.fastq_sql import MERGE_FASTQ_MATES_SQL
 from cellmill.plans.inputs import Inputs
-from cellmill.plans.quantify_sql import COMPLETE_RUN_SQL
-from cellmill.plans.refresh import RunStore
+from cellmill.plans.quantify_sql import COMPLETE_RUN_SQL, QUANTIFY_FASTQ_SQL
+from cellmill.plans.refresh import FastqRunStore, RunStore
+from cellmill.protocol import BarcodeLayout, Protocol
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.stops import Stop, stop_after
 
@@ -91,6 +95,54 @@ def test_only_what_has_changed_is_redone(spark, awkward_dir, tmp_path, monkeypat
     assert [folder.rpartition("/")[2][:8] for folder in lab.store().superseded()] == ["00000002"]
 
 
+def test_only_the_delivered_runs_that_have_changed_are_redone(spark, awkward_dir, tmp_path, monkeypatch):
+    not_needed = shutil.ignore_patterns("fastq_lines.*", "sequencing_runs.*", "sample_manifest.*")
+    data, store_dir = str(shutil.copytree(awkward_dir, tmp_path / "data", ignore=not_needed)), str(tmp_path / "store")
+    lines, landing = pq.read_table(f"{awkward_dir}/fastq_lines.parquet"), tmp_path / "data/fastq_lines.parquet"
+    path, line_no = pc.field("file_path"), pc.field("line_no")
+    is_plain, is_late = pc.starts_with(path, "plain/"), pc.ends_with(path, "_002.fastq.gz")
+
+    def deliver(name, wanted):
+        pq.write_table(lines.filter(wanted), landing / f"{name}.parquet")
+
+    def changes(**options):
+        report = FastqRunStore(spark, store_dir).refresh(Inputs(spark, data), **options)
+        return dict(rows(report.where("change != 'unchanged'")))
+
+    landing.mkdir()
+    deliver("plain", is_plain)
+    deliver("early", ~is_plain & ~is_late)
+    main(["refresh", data, store_dir, "--fastq", "--result", f"{tmp_path}/report"])
+    assert rows(spark.read.parquet(f"{tmp_path}/report")) == [("0042", "new"), ("plain", "new")]
+
+    # More chunks of one run arrive, while the other run's file is ruined on purpose.
+    deliver("late", ~is_plain & is_late)
+    intact = (landing / "plain.parquet").read_bytes()
+    replace_unnoticed(landing / "plain.parquet", bytes(len(intact)))
+    assert changes() == {"0042": "files"}
+    replace_unnoticed(landing / "plain.parquet", intact)
+    store = FastqRunStore(spark, store_dir)
+    assert_same_rows(store.reads().toArrow(), run_sql(awkward_dir, MERGE_FASTQ_MATES_SQL))
+    assert_same_rows(store.counts().toArrow(), run_sql(awkward_dir, QUANTIFY_FASTQ_SQL))
+    assert rows(store.runs(), "run_id", "stored_by") == [("0042", 2), ("plain", 1)]
+    assert RunStore(spark, store_dir).runs().isEmpty()
+
+    # The same lines in other Parquet files are no change, and neither is a log.
+    deliver("plain", is_plain & (line_no <= 50))
+    deliver("rest", is_plain & (line_no > 50))
+    pq.write_table(pa.table([["plain/run.log"], [1], ["done"]], schema=lines.schema), landing / "log.parquet")
+    assert changes() == {}
+
+    for name in ("early", "late"):
+        (landing / f"{name}.parquet").unlink()
+    monkeypatch.setattr(refresh, "quantify_module", lambda *_: None)
+    swapped = Protocol(barcodes=BarcodeLayout(halves=("r2", "r1")))
+    assert changes(protocol=swapped) == {"0042": "withdrawn", "plain": "parameters"}
+    is_whole = "run_id = 'plain' and length(bc_seq) = 24"
+    expected = sorted((bases[8:] + bases[:8],) for (bases,) in rows(store.reads().where(is_whole), "bc_seq"))
+    assert expected and rows(FastqRunStore(spark, store_dir).reads().where(is_whole), "bc_seq") == expected
+
+
 def test_what_counts_as_a_change(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     files, runs, manifest = map(inputs.table, ("basecall_files", "sequencing_runs", "sample_manifest"))
