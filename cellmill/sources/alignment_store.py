@@ -118,7 +118,8 @@ class AlignmentStore:
     def cell(self, sample_id: str, cb: str) -> DataFrame:
         """All records of a cell's reads, unmapped and secondary ones too."""
         may_hold = _cell_key(F.lit(sample_id), F.lit(cb)).between(F.col("first_cell"), F.col("last_cell"))
-        return self.open_files(self.index.where(may_hold)).where((F.col("sample_id") == sample_id) & (F.col("cb") == cb))
+        is_of_cell = (F.col("sample_id") == sample_id) & (F.col("cb") == cb)
+        return self.open_files(self.index.where(may_hold)).where(is_of_cell)
 
     def regions(self, requests: DataFrame) -> DataFrame:
         """``region`` for many stored requests in one scan. Their other columns come back with the records."""
