@@ -56,6 +56,11 @@ class Fragment:
         sides = joined(self.a, other.a), joined(self.b, other.b)
         return Fragment(*sides, self.has_cut or other.has_cut, self.is_lossless and other.is_lossless)
 
+    def ends(self) -> Fragment:
+        """Without the closed groups, which have no bearing on how the fragment meets others."""
+        sides = (Side(prefix=side.prefix, suffix=side.suffix) for side in (self.a, self.b))
+        return Fragment(*sides, self.has_cut, self.is_lossless)
+
     @classmethod
     def from_rows(cls, rows: pa.Table | pa.RecordBatch) -> Iterator[Fragment]:
         """The fragments in rows with the columns of ``FRAGMENT_SCHEMA``."""

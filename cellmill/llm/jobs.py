@@ -17,7 +17,7 @@ from cellmill.llm.secret_patterns import PATTERNS
 from cellmill.llm.secret_scan import fit_secret_tagger, scan_secrets
 from cellmill.llm.substring_dedup import remove_repeated_words
 from cellmill.llm.suffix_dedup import remove_repeated_bytes
-from cellmill.llm.token_alignment import align_tokenizations, count_links, groups_digest, score_links
+from cellmill.llm.token_alignment import align_tokenizations, count_links, score_links, summarise_alignments
 from cellmill.llm.tokenizer_pair import TokenizerPair
 from cellmill.llm.toxicity import fit_toxicity_model
 from cellmill.workspace import output_dir
@@ -116,16 +116,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the byte-level and the SentencePiece tokens of each document line up, and how usual their links are."""
     alignments = align_tokenizations(read_corpus_table(spark, data_dir), TokenizerPair())
-    return score_links(alignments, count_links(alignments)).select(
-        "doc_id",
-        _size("a_ids").alias("n_a"),
-        _size("b_ids").alias("n_b"),
-        _size("a_sizes").alias("n_groups"),
-        "n_links",
-        "n_best",
-        "count_sum",
-        groups_digest().alias("groups_sha256"),
-    )
+    return summarise_alignments(score_links(alignments, count_links(alignments)))
 
 
 def toxicity_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -3,11 +3,15 @@
 An alignment has the ids of both tokenizers, ``a_ids`` and ``b_ids``, and for each group of tokens that cover the same
 bytes, how many of either it holds: ``a_sizes`` and ``b_sizes``. The last tokens of a group end together, so after
 them both models have seen the same text. They are a *link*.
+
+The alignment of a very long text would not fit in a row. It comes as *sections* of whole groups instead, in the order
+of their ``section_no``, which starts at 0 and has gaps. That column is null for a text that has a single row.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -26,22 +30,27 @@ from cellmill.llm.kernels import Columns, map_partitions, map_texts, text_chunks
 from cellmill.llm.texts import Texts
 from cellmill.llm.tokenizer_pair import Chunk, TokenizerPair
 from cellmill.llm.vocabularies import MEMO_CHUNK_BYTES
-from cellmill.operators.joins import shuffle_width
+from cellmill.operators.joins import broadcast_if_small, shuffle_width
 
 ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 _PART_SCHEMA = "doc_id bigint, part_no bigint, n_parts bigint"
+_SCORES = ("n_links", "n_best", "count_sum")
 _ROW_GROUP_BYTES = 2**23
 _BYTES_PER_STEP = 2**18
 _GROUPS_PER_STEP = 2**16
 
 
-def align_tokenizations(docs: DataFrame, pair: TokenizerPair, chunk_bytes: int = 2**15, fan_in: int = 16) -> DataFrame:
-    """The stored alignment of each whole text, with its ``doc_id``.
+def align_tokenizations(
+    docs: DataFrame, pair: TokenizerPair, chunk_bytes: int = 2**15, fan_in: int = 16, row_bytes: int = 2**21
+) -> DataFrame:
+    """The stored alignment of each whole text, with its ``doc_id`` and ``section_no``.
 
     A text of at most ``chunk_bytes`` is aligned where it is read. A longer one is cut into ranges of that size,
     which are dealt out over the cluster; their fragments are then composed ``fan_in`` at a time, level by level.
-    Neither number has a bearing on the result.
+    Where a text's ranges hold more than ``row_bytes``, closed groups leave the tree as sections and only the open ends
+    go on. Rows then grow only with a stretch that cannot be cut, such as one letter over and over. None of these
+    numbers has a bearing on the groups.
 
     The four arrays are empty for a text that is null, empty or not UTF-8, or that a tokenizer cannot spell exactly.
     Rows without an id are left out, rows that share an id count once (with the greatest text), other columns are
@@ -53,19 +62,21 @@ def align_tokenizations(docs: DataFrame, pair: TokenizerPair, chunk_bytes: int =
     n_bytes = F.octet_length("text")
     as_one_chunk = {"part_no": F.lit(0), "n_parts": F.lit(1), "after": F.lit(0), "up_to": n_bytes + 1}
     short = _fragments(documents.where(n_bytes <= chunk_bytes).withColumns(as_one_chunk), pair)
-    aligned = [settle(_alignments(short), _ROW_GROUP_BYTES)]
+    no_section = {"section_no": F.lit(None).cast("long")}
+    aligned = settle(_alignments(short), _ROW_GROUP_BYTES).withColumns(no_section)
 
     cut = partial(_cut, pair=pair, chunk_bytes=chunk_bytes)
     schema = f"{_PART_SCHEMA}, text string, after bigint, up_to bigint"
     chunks = map_texts(documents.where(n_bytes > chunk_bytes), cut, schema)
     level = _fragments(chunks.repartition(shuffle_width(docs.sparkSession), "doc_id", "part_no"), pair)
+    level, span, finished = level.withColumns(no_section), chunk_bytes, []
     while True:
         level = settle(level, _ROW_GROUP_BYTES)
-        aligned.append(_alignments(level.where("n_parts = 1")))
+        finished.append(level.where("n_parts = 1"))
         unfinished = level.where("n_parts > 1")
         if unfinished.isEmpty():
-            return reduce(DataFrame.union, aligned)
-        level = _next_level(unfinished, fan_in)
+            return aligned.union(_alignments(_without_spoilt_sections(reduce(DataFrame.union, finished)), "section_no"))
+        level, span = _next_level(unfinished, fan_in, span, row_bytes), span * fan_in
 
 
 def count_links(alignments: DataFrame) -> DataFrame:
@@ -86,7 +97,7 @@ def count_links(alignments: DataFrame) -> DataFrame:
 
 
 def score_links(alignments: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add how usual each document's links are by ``count_links``: ``n_links``, ``n_best`` and their ``count_sum``.
+    """Add how usual each row's links are by ``count_links``: ``n_links``, ``n_best`` and their ``count_sum``.
 
     A pair that ties for the most links is a best one, and one that ``counts`` lacks has none.
     """
@@ -105,7 +116,22 @@ def score_links(alignments: DataFrame, counts: DataFrame) -> DataFrame:
         return ragged.to_structs(n_links=np.diff(bounds), n_best=n_best, count_sum=count_sum)
 
     scores = F.arrow_udf(score, "n_links bigint, n_best bigint, count_sum bigint")(*ALIGNMENT)
-    return alignments.withColumns({name: scores[name] for name in ("n_links", "n_best", "count_sum")})
+    return alignments.withColumns({name: scores[name] for name in _SCORES})
+
+
+def summarise_alignments(scored: DataFrame) -> DataFrame:
+    """One row per document of ``score_links``: ``n_a``, ``n_b``, ``n_groups``, the scores and ``groups_sha256``.
+
+    A digest has to see its input in order, so the sections of a document pass through one task, a few at a time.
+    """
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    counted = scored.withColumns({name: F.array_size(values).cast("long") for name, values in sizes.items()})
+    whole, sections = counted.where("section_no is null"), counted.where("section_no is not null")
+    totals = sections.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in (*sizes, *_SCORES)))
+    in_order = sections.repartition("doc_id").sortWithinPartitions("doc_id", "section_no").select("doc_id", *ALIGNMENT)
+    digests = map_partitions(in_order, _digests_of_sections, "doc_id bigint, groups_sha256 string")
+    of_whole = whole.select("doc_id", *sizes, *_SCORES, groups_digest().alias("groups_sha256"))
+    return of_whole.union(totals.join(digests.hint("merge"), "doc_id"))
 
 
 def groups_digest() -> Column:
@@ -133,21 +159,40 @@ def _fragments(chunks: DataFrame, pair: TokenizerPair) -> DataFrame:
     return map_texts(chunks, align, f"{_PART_SCHEMA}, {FRAGMENT_SCHEMA}", MEMO_CHUNK_BYTES)
 
 
-def _next_level(fragments: DataFrame, fan_in: int) -> DataFrame:
+def _next_level(fragments: DataFrame, fan_in: int, span: int, row_bytes: int) -> DataFrame:
+    """The parents of fragments that stand for ``span`` bytes each, and any sections, which count as finished."""
+
+    def row(doc_id: int, fragment: Fragment, section_no: int | None, part_no: int = 0, n_parts: int = 1) -> pa.Table:
+        part = {"doc_id": [doc_id], "part_no": [part_no], "n_parts": [n_parts]}
+        return pa.table(part | fragment.to_row() | {"section_no": pa.array([section_no], pa.int64())})
+
     def compose(siblings: pa.Table) -> pa.Table:
         in_order = siblings.sort_by("part_no")
-        doc_id, part_no, n_parts = (in_order[name][0].as_py() for name in ("doc_id", "part_no", "n_parts"))
-        part = {"doc_id": [doc_id], "part_no": [part_no // fan_in], "n_parts": [-(-n_parts // fan_in)]}
-        return pa.table(part | sum(Fragment.from_rows(in_order), Fragment()).to_row())
+        doc_id, first, n_parts = (in_order[name][0].as_py() for name in ("doc_id", "part_no", "n_parts"))
+        parent, sections, in_sections = Fragment(), [], n_parts * span > row_bytes
+        for part_no, fragment in enumerate(Fragment.from_rows(in_order), first):
+            parent += fragment
+            if in_sections and len(parent.a.sizes):
+                # The group that reaches into the first sibling closes at a later level, and takes the number before.
+                sections.append(row(doc_id, parent, section_no=2 * part_no * span + (part_no == first)))
+                parent = parent.ends()
+        above = row(doc_id, parent, 0 if in_sections else None, first // fan_in, -(-n_parts // fan_in))
+        return pa.concat_tables([above, *sections])
 
     by_parent = fragments.withColumn("parent", F.expr(f"part_no div {fan_in}")).groupBy("doc_id", "parent")
-    return by_parent.applyInArrow(compose, f"{_PART_SCHEMA}, {FRAGMENT_SCHEMA}")
+    return by_parent.applyInArrow(compose, f"{_PART_SCHEMA}, {FRAGMENT_SCHEMA}, section_no bigint")
+
+
+def _without_spoilt_sections(finished: DataFrame) -> DataFrame:
+    """Only the root of a text's tree, its empty section 0, knows whether all of the text was spelled exactly."""
+    spoilt = finished.where("section_no = 0 and not is_lossless").selectExpr("doc_id as spoilt_id")
+    return finished.join(broadcast_if_small(spoilt), F.expr("doc_id = spoilt_id and section_no > 0"), "left_anti")
 
 
-def _alignments(whole: DataFrame) -> DataFrame:
+def _alignments(whole: DataFrame, *kept: str) -> DataFrame:
     """A whole text starts and ends with a cut, so all its groups are closed."""
     parts = zip(ALIGNMENT, ("a.closed", "b.closed", "a.sizes", "b.sizes"))
-    return whole.selectExpr("doc_id", *(f"if(is_lossless, {part}, array()) as {name}" for name, part in parts))
+    return whole.selectExpr("doc_id", *(f"if(is_lossless, {part}, array()) as {name}" for name, part in parts), *kept)
 
 
 def _links(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> np.ndarray:
@@ -159,14 +204,45 @@ def _links(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Arra
     return a << 32 | b
 
 
+class _Digest:
+    """The hash of a document's ``_written_groups``, without the separator before the first."""
+
+    def __init__(self) -> None:
+        self._hash, self._is_empty = hashlib.sha256(), True
+
+    def update(self, written: np.ndarray) -> None:
+        self._hash.update(written[1:] if self._is_empty else written)
+        self._is_empty = False
+
+    def hex(self) -> str:
+        return "" if self._is_empty else self._hash.hexdigest()
+
+
 def _digests(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """Writes so many groups at a time, each id after its separator, and feeds every document's hash its share."""
+    digests = [_Digest() for _ in range(len(a_sizes))]
+    for row, written in _written_groups(a_ids, b_ids, a_sizes, b_sizes):
+        digests[row].update(written)
+    return pa.array([digest.hex() for digest in digests], pa.string())
+
+
+def _digests_of_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    digests: dict[int, _Digest] = defaultdict(_Digest)
+    for batch in batches:
+        of_row = [digests[doc_id] for doc_id in batch["doc_id"].to_pylist()]
+        for row, written in _written_groups(*(batch[name] for name in ALIGNMENT)):
+            of_row[row].update(written)
+    yield {"doc_id": list(digests), "groups_sha256": [digest.hex() for digest in digests.values()]}
+
+
+def _written_groups(
+    a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Writes so many groups at a time, each id after its separator, and gives every row its share of the bytes."""
     ids = [column.flatten().to_numpy() for column in (a_ids, b_ids)]
     firsts = [ragged.bounds_of(column.flatten().to_numpy()) for column in (a_sizes, b_sizes)]
     numbers = pa.array(np.arange(max(side.max(initial=0) for side in ids) + 1)).cast(pa.string())
     spellings = pa.concat_arrays([pc.binary_join_element_wise(separator, numbers, "") for separator in ",;|"])
     documents = list_offsets(a_sizes)
-    hashes = [hashlib.sha256() for _ in range(len(a_sizes))]
 
     for start, stop in pairwise([*range(0, documents[-1], _GROUPS_PER_STEP), documents[-1]]):
         a, b = (side[start : stop + 1] - side[start] for side in firsts)
@@ -177,6 +253,4 @@ def _digests(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Ar
         written = Texts.of(spellings.take(entries))
         offsets = written.bounds[(a + b)[np.clip(documents, start, stop) - start]]
         for row in np.flatnonzero(np.diff(offsets)).tolist():
-            opens_document = documents[row] >= start
-            hashes[row].update(written.array[offsets[row] + opens_document : offsets[row + 1]])
-    return pa.array([digest.hexdigest() if n else "" for digest, n in zip(hashes, np.diff(documents))], pa.string())
+            yield row, written.array[offsets[row] : offsets[row + 1]]

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from cellmill.llm import jobs, token_alignment
 from cellmill.llm.encoder import token_bytes
 from cellmill.llm.fragments import Fragment, fragments_of
-from cellmill.llm.token_alignment import ALIGNMENT, align_tokenizations, count_links, score_links
+from cellmill.llm.token_alignment import ALIGNMENT, align_tokenizations, count_links, score_links, summarise_alignments
 from cellmill.llm.tokenizer_pair import TokenizerPair
 from cellmill.llm.vocabularies import tokenizer_file
 from tests.compare import rows, table_rows
@@ -142,6 +142,19 @@ def test_odd_rows_are_aligned_alike_at_any_chunk_size(spark, chunk_bytes, fan_in
     assert found[150] == found[151] == found[-1] == found[-2] == ([], [], [], [])
 
 
+def test_sections_stay_small_and_add_up_to_the_whole_text(spark):
+    rng = random.Random(4)
+    long = [prose(rng, 250)[:1300], "".join(rng.choices(SCRAPS, k=400)), "1000000000, " * 100]
+    in_one_row = [long[0][:200], "1" * 1200, "short", "", None]
+    texts = dict(enumerate([*long, f"{long[0]}▁", long[0][:390], *in_one_row]))
+    alignments = align_tokenizations(frame(spark, list(texts.items())), TokenizerPair(), 7, 6, row_bytes=400)
+
+    in_sections = keyed(alignments.where("section_no is not null").groupBy("doc_id").count(), "count")
+    assert set(in_sections) == {0, 1, 2, 3, 4}
+    assert alignments.where("doc_id <= 3 and size(a_sizes) > 50").isEmpty()
+    assert rows(summarise_alignments(score_links(alignments, count_links(alignments)))) == plain_report(texts)
+
+
 def test_pairs_that_tie_are_all_best_and_unknown_ones_count_nothing(spark):
     schema = f"doc_id long, {', '.join(f'{name} array<int>' for name in ALIGNMENT)}"
     known = [(1, [1, 2, 9, 3], [7, 7, 7], [1, 1, 2], [1, 1, 1]), (2, [2, 1], [8, 7, 7], [1, 1], [2, 1])]
