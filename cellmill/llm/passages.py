@@ -48,8 +48,9 @@ class Windows:
         """
         if copies_per_shard < 2:
             raise ValueError("A shard must hold at least two copies.")
+        kernels = _Kernels(self.width, self.of_words)
         schema = "anchor bigint, doc_id bigint, start int, n_windows int, n_anchors int"
-        runs = settle(map_texts(documents, self._anchor_runs, schema, _SLICE))
+        runs = settle(map_texts(documents, kernels.anchor_runs, schema, _SLICE))
         block = F.shiftleft("doc_id", 20).bitwiseXOR(F.shiftright("start", _BLOCK_BITS))
 
         by_anchor = Groups(runs, ["anchor"], ["doc_id", "start"])
@@ -59,7 +60,7 @@ class Windows:
         routed = settle(routed.select("doc_id", "start", "n_windows", "home", "n_shards", "shard_no"))
 
         schema = "doc_id bigint, start bigint, passage binary, home bigint, n_shards bigint, shard_no bigint"
-        return map_texts(documents.join(_per_document(routed, "runs"), "doc_id"), self._cut_passages, schema)
+        return map_texts(documents.join(_per_document(routed, "runs"), "doc_id"), kernels.cut_passages, schema)
 
     def remove(self, documents: DataFrame, spans: DataFrame) -> DataFrame:
         """Cut spans (``doc_id``, ``start``, ``stop``, in symbols) out of the texts.
@@ -69,9 +70,21 @@ class Windows:
         marked = documents.join(_per_document(spans.select("doc_id", "start", "stop"), "spans"), "doc_id", "left")
         schema = """doc_id bigint, kept binary, n_symbols bigint, n_removed bigint,
             spans array<struct<start: bigint, stop: bigint>>"""
-        return map_texts(marked, self._remove_spans, schema)
+        return map_texts(marked, _Kernels(self.width, self.of_words).remove_spans, schema)
 
-    def _anchor_runs(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
+
+@dataclass(frozen=True)
+class _Kernels:
+    """The part of ``Windows`` that runs in tasks.
+
+    A method travels to a task with its whole class and all that the class refers to. So nothing here may refer to
+    the steps that plan and store DataFrames, whose locks and sessions cannot be pickled.
+    """
+
+    width: int
+    of_words: bool
+
+    def anchor_runs(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
         """Runs of windows with one anchor. In periodic text a run holds that anchor several times."""
         texts = Texts.of(chunk["text"])
         words = texts.words() if self.of_words else None
@@ -88,7 +101,7 @@ class Windows:
                 "n_anchors": np.diff(merged),
             }
 
-    def _cut_passages(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
+    def cut_passages(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
         """Join up adjacent runs that go to the same shard, and cut out their text."""
         texts = Texts.of(chunk["text"])
         owners, runs = _flatten(chunk["runs"])
@@ -104,7 +117,7 @@ class Windows:
         place = {"doc_id": chunk["doc_id"].take(owners), "start": runs["start"][firsts]}
         yield place | {"passage": passages} | {name: values[firsts] for name, values in route.items()}
 
-    def _remove_spans(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
+    def remove_spans(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
         texts = Texts.of(chunk["text"])
         words = texts.words() if self.of_words else None
         bounds = (words or texts).bounds

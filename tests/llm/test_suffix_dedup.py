@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from cellmill.llm.suffix_array import common_prefixes, sort_suffixes
 from cellmill.llm.suffix_dedup import remove_repeated_bytes
+from cellmill.workspace import with_default_setting
 from tests.llm.corpora import by_id, edited, frame, keyed, prose, with_odd_rows
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 37, b"ab" * 20, b"abc"]), min_size=1).map(b"".join)
@@ -78,3 +79,9 @@ def test_hot_passages_are_merged_across_shards(spark_at_scale, width):
 
     rows = [(doc_id, f"{noise()}a passage shared{noise()}") for doc_id in range(150)]
     assert cleaned(spark_at_scale, rows, min_bytes=width, copies_per_shard=4) == brute_force(rows, width)
+
+
+def test_bytes_are_removed_while_another_job_borrows_a_setting(spark):
+    rows = [(1, "one shared passage"), (2, "a shared passage too")]
+    with with_default_setting(spark, "spark.cellmill.example", "lent"):
+        assert cleaned(spark, rows, min_bytes=8) == brute_force(rows, 8)
