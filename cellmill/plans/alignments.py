@@ -170,8 +170,10 @@ def publish_cells(records: DataFrame, molecules: DataFrame, barcodes: DataFrame,
     Reads whose qualities FASTQ cannot hold are listed with the original ones as ``unprintable_qualities``.
     """
     library = library_columns(records)
-    kept = lookup(molecules, barcodes.where("is_cell").select(*CELL), CELL, "left_semi")
-    hits = unpack_library(records.where(is_hit()).drop("cb").distinct().join(kept.select("read_id", "cb"), "read_id"))
+    kept = checkpoint(lookup(molecules, barcodes.where("is_cell").select(*CELL), CELL, "left_semi"))
+    # Dealt out by the join's key, the records lose their repeats without a shuffle of their own.
+    distinct = records.where(is_hit()).drop("cb").repartition("read_id").distinct()
+    hits = unpack_library(distinct.join(kept.select("read_id", "cb"), "read_id"))
     reads = unpack_library(kept.where(F.length("seq") == F.length("qual")).withColumns(as_sequenced()))
     concurrently(
         records.sparkSession,

@@ -144,7 +144,8 @@ def mirna_branch(records: DataFrame, annotation: DataFrame, out: str) -> DataFra
     def publish_alignments() -> None:
         mirnas = reads.select("read_id", F.col("gene_ids").alias("mirna_ids"))
         kept = hits.select("read_id", "hit_no").join(mirnas, "read_id")
-        best = records.distinct().join(kept, ["read_id", "hit_no"])
+        # Dealt out by the join's key, the records lose their repeats without a shuffle of their own.
+        best = records.repartition("read_id", "hit_no").distinct().join(kept, ["read_id", "hit_no"])
         write_parquet(unpack_library(best), f"{out}/alignments", library)
 
     return concurrently(records.sparkSession, publish_counts, publish_alignments)[0]
