@@ -7,6 +7,8 @@ two run side by side, and the reads themselves just look up both results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from cellmill.operators.intervals import overlap_join
 from cellmill.operators.joins import LookupTable, lookup
 from cellmill.operators.umis import collapse
 from cellmill.protocol import Protocol
-from cellmill.workspace import concurrently
+from cellmill.workspace import checkpoint, concurrently
 
 
 class Targets(NamedTuple):
@@ -75,16 +77,20 @@ def tag_alignments(
 ) -> DataFrame:
     """One row per hit of each read, or one with ``hi`` and ``nh`` 0 if it has none, all with the read's tags.
 
-    A read that fits a single gene gets its id ``gx`` and name ``gn``, and the corrected UMI ``ub``.
+    A read that fits a single gene gets its id ``gx`` and name ``gn``, and the corrected UMI ``ub``. Most UMIs
+    stand for themselves, so only those that merging changes are looked up.
     """
-    cell = [*library, "cb"]
-    tagged = tag_reads(reads, library, targets, protocol, keep_hits=True)
-    umis = collapse(single_gene_umis(tagged.where(has_usable_tags(protocol.barcodes)), cell), [*cell, "gene_id"])
+    cell, is_usable = [*library, "cb"], has_usable_tags(protocol.barcodes)
+    group = [*cell, "gene_id"]
+    tagged = checkpoint(tag_reads(reads, library, targets, protocol, keep_hits=True))
+    changed = collapse(single_gene_umis(tagged.where(is_usable), cell), group).where("ub != ur")
+    is_in_group = reduce(and_, (F.col(column).isNotNull() for column in group), is_usable)
 
     with_gene = tagged.withColumn("gene_id", F.when(F.size("gene_ids") == 1, F.get("gene_ids", 0)))
     named = lookup(with_gene, gene_property(targets.annotation, "gene_name"), ["gene_id"])
     return (
-        lookup(named, umis.drop("n_reads"), [*cell, "gene_id", "ur"])
+        lookup(named, changed.drop("n_reads"), [*group, "ur"])
+        .withColumn("ub", F.when(is_in_group, F.coalesce("ub", "ur")))
         .select("*", F.inline_outer("hits"))
         .fillna(0, ["hi", "nh"])
         .withColumnsRenamed({"gene_id": "gx", "gene_name": "gn"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.cells import CELL
 from cellmill.operators.umis import read_positions
-from cellmill.plans import alignments, counts
+from cellmill.plans import alignments, counts, mapping
 from cellmill.plans.inputs import Inputs
 from cellmill.workspace import checkpoint
 
@@ -59,3 +59,8 @@ def test_the_records_and_molecules_of_cells_are_shuffled_once(session, awkward_d
     alignments.publish_cells(records, molecules, barcodes, str(tmp_path))
     assert n_shuffles("qual", "read_id") == 1
     assert n_shuffles("qual", "cb") == 1
+
+
+def test_reads_look_up_their_barcodes_once(session, awkward_dir, n_shuffles):
+    mapping.align_and_tag_reads(session, awkward_dir)
+    assert n_shuffles("insert_qual", "cr") == 1
