@@ -110,6 +110,8 @@ def small_rna_module(reads: DataFrame, targets: Targets, out: str) -> DataFrame:
 
 
 def _with_read_ids(reads: DataFrame, name: Sequence[str], out: str) -> DataFrame:
-    numbered = number_rows(reads, "read_id", name)
+    """Numbering sorts and stores whole rows, so only what ``small_rna_module`` needs is kept beside the name."""
+    columns = dict.fromkeys([*name, *LIBRARY, "bc_seq", "bc_qual", "cdna_seq", "cdna_qual"])
+    numbered = number_rows(reads.select(*columns), "read_id", name)
     write_parquet(numbered.select("read_id", *name), f"{out}/read_ids")
     return numbered

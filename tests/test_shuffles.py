@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.cells import CELL
 from cellmill.operators.umis import read_positions
-from cellmill.plans import alignments, counts, mapping
+from cellmill.plans import alignments, counts, mapping, small_rna
 from cellmill.plans.inputs import Inputs
 from cellmill.workspace import checkpoint
 
@@ -64,3 +64,11 @@ def test_the_records_and_molecules_of_cells_are_shuffled_once(session, awkward_d
 def test_reads_look_up_their_barcodes_once(session, awkward_dir, n_shuffles):
     mapping.align_and_tag_reads(session, awkward_dir)
     assert n_shuffles("insert_qual", "cr") == 1
+
+
+def test_clusters_are_numbered_without_their_raw_segments(spark, awkward_dir, computed, monkeypatch):
+    monkeypatch.setattr(small_rna, "small_rna_module", lambda *_: None)
+    small_rna.small_rna_from_basecalls(spark, awkward_dir)
+    numbered = {column for df in computed if {"read_id", "cluster_no"} <= set(df.columns) for column in df.columns}
+    assert {"bc_seq", "bc_qual", "cdna_seq", "cdna_qual"} <= numbered
+    assert not {"r1", "r1_qual", "i1", "i1_qual", "r2", "r2_qual", "r3", "r3_qual"} & numbered
