@@ -25,6 +25,15 @@ def to_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of rows whose ``sizes`` add up to at most ``limit``. A larger row comes alone."""
+    bounds, start = np.cumulative_sum(sizes, dtype=np.int64, include_initial=True), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def codes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Number the distinct values from 0, in order of first appearance."""
     return pc.index_in(values, pc.unique(values)).to_numpy()

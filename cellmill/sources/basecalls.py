@@ -10,9 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.functions.arrays import bounded_runs
 from cellmill.functions.text import rest_from
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.joins import LookupTable, broadcast_if_small
@@ -27,6 +29,7 @@ QUALITY_OFFSET = 33
 
 # Tiles are decoded in blocks of so many clusters, so that no task holds more of a tile than one of its files.
 CLUSTERS_PER_BLOCK = 8192
+_CALLS_AT_A_TIME = 2**20
 _TILES_PER_FILTER = 1000
 
 _CALL_COUNTS = ("n_a", "n_c", "n_g", "n_t", "n_n", "n_q30")
@@ -195,9 +198,7 @@ def _count_odd_bytes(content: Column) -> Column:
 
 def _transpose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn cycle by cluster byte matrices into one row per passing cluster."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in _few_blocks_at_a_time(batches):
         calls, numbers, widths = [], [], []
         for block, first_cluster in zip(batch["calls"], batch["first_cluster"].to_pylist()):
             matrix = np.frombuffer(b"".join(block.as_py()), np.uint8).reshape(len(block), -1)
@@ -216,6 +217,14 @@ def _transpose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
+def _few_blocks_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decoding makes several copies of the calls in hand, so they are bounded whatever the size of a batch."""
+    for batch in batches:
+        n_files, n_clusters = batch["calls"].value_lengths(), pc.binary_length(pc.list_element(batch["calls"], 0))
+        for rows in bounded_runs(n_files.to_numpy() * n_clusters.to_numpy(), _CALLS_AT_A_TIME):
+            yield batch[rows]
+
+
 def _cut_at(offsets: np.ndarray, characters: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(characters)])
 
