@@ -6,14 +6,14 @@ to distinct UMIs, and each group's UMIs are then clustered in one piece, many gr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.functions.arrays import list_offsets, lowest_ancestors, owners, to_lists
+from cellmill.functions.arrays import bounded_runs, list_offsets, lowest_ancestors, owners, to_lists
 from cellmill.operators.barcodes import has_usable_tags
 from cellmill.operators.hits import decode_records, first_records
 from cellmill.protocol import BarcodeLayout
@@ -22,6 +22,8 @@ METHODS = ("cluster", "directional", "exact")
 
 POSITION = ("sample_id", "cb", "seqname", "strand", "five_prime")
 
+_UMIS_AT_A_TIME = 2**16
+
 
 def collapse(umis: DataFrame, group: Sequence[str], method: str = "cluster") -> DataFrame:
     """Add ``ub``, the UMI that stands for the molecule, to one row per group and ``ur``.
@@ -66,23 +68,40 @@ def deduplicate(positions: DataFrame, layout: BarcodeLayout = BarcodeLayout()) -
 
 
 def _cluster_labels(umis: pa.Array) -> pa.Array:
-    return to_lists(list_offsets(umis), umis.flatten().take(_clusters(umis)))
+    return to_lists(list_offsets(umis), umis.flatten().take(_representatives(_clusters, umis)))
 
 
 def _cluster_counts(umis: pa.Array) -> pa.Array:
-    clusters = _clusters(umis)
+    clusters = _representatives(_clusters, umis)
     founders = owners(list_offsets(umis))[clusters == np.arange(len(clusters))]
     return pa.array(np.bincount(founders, minlength=len(umis)))
 
 
 def _directional_labels(umis: pa.Array, read_counts: pa.Array) -> pa.Array:
+    return to_lists(list_offsets(umis), umis.flatten().take(_representatives(_absorbers, umis, read_counts)))
+
+
+def _representatives(find: Callable[..., np.ndarray], umis: pa.Array, *others: pa.Array) -> np.ndarray:
+    """For each UMI, the flat position of the one that stands for it.
+
+    A UMI can have dozens of neighbours, so ``find`` is given only a few whole lists at a time.
+    """
+    offsets = list_offsets(umis)
+    found = np.empty(offsets[-1], np.int64)
+    for rows in bounded_runs(np.diff(offsets), _UMIS_AT_A_TIME):
+        start, stop = offsets[rows.start], offsets[rows.stop]
+        found[start:stop] = start + find(*(lists[rows] for lists in (umis, *others)))
+    return found
+
+
+def _absorbers(umis: pa.Array, read_counts: pa.Array) -> np.ndarray:
     n_reads = read_counts.flatten().to_numpy()
     sources, targets = _neighbours(umis)
     absorbs = n_reads[sources] >= 2 * n_reads[targets] - 1
     by_abundance = np.argsort(-n_reads, kind="stable")
     rank = np.argsort(by_abundance)
     best = lowest_ancestors(len(rank), rank[sources[absorbs]], rank[targets[absorbs]])
-    return to_lists(list_offsets(umis), umis.flatten().take(by_abundance[best[rank]]))
+    return by_abundance[best[rank]]
 
 
 def _clusters(umis: pa.Array) -> np.ndarray:

@@ -1,9 +1,13 @@
 """What a task holds at once does not grow with the input. All calls, reads and records here are made up."""
 
+import tracemalloc
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 
 from cellmill.functions.arrays import bounded_runs
+from cellmill.operators import umis
 from cellmill.sources import basecalls
 
 
@@ -24,3 +28,21 @@ def test_a_large_batch_of_blocks_is_decoded_in_small_pieces():
     assert decoded["tile"].to_pylist() == tiles.tolist()
     assert decoded["cluster_no"].to_pylist() == (clusters + 1).tolist()
     assert b"".join(decoded["qualities"].to_pylist()) == ((calls[tiles, 1:, clusters] >> 2) + 33).tobytes()
+
+
+def test_crowded_umis_are_clustered_a_few_lists_at_a_time():
+    crowded = ["AAAA" + "".join(bases) for bases in product("ACGT", repeat=4)]
+    lists = pa.array([[*crowded, "TTTTACGT"], [], ["ACGTACGA", "ACGTACGT"]] * 1500)
+    tracemalloc.start()
+    try:
+        n_molecules = umis._cluster_counts(lists)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * 2**20
+    assert n_molecules.to_pylist() == [2, 0, 1] * 1500
+
+    merged = [*["AAAAAAAA"] * 256, "TTTTACGT"]
+    assert umis._cluster_labels(lists).to_pylist() == [merged, [], ["ACGTACGA"] * 2] * 1500
+    n_reads = pa.array([[1] * 257, [], [1, 9]] * 1500)
+    assert umis._directional_labels(lists, n_reads).to_pylist() == [merged, [], ["ACGTACGT"] * 2] * 1500
