@@ -17,6 +17,7 @@ from cellmill.workspace import checkpoint, is_single_machine
 
 BROADCAST_LIMIT_SETTING = "spark.cellmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+SORTED_BYTES_PER_TASK = 64 * 2**20
 
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
@@ -117,6 +118,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
 
 
+def sort_width(df: DataFrame) -> int:
+    """Enough tasks to sort ``df`` that their share does not grow with it. It is measured, so it should be stored."""
+    return max(shuffle_width(df.sparkSession), math.ceil(measure(df).n_bytes / SORTED_BYTES_PER_TASK))
+
+
 def replace_rows(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:
     """The edits, and the rows whose key no edit has."""
     return rows.join(edits, list(key), "left_anti").unionByName(edits)
