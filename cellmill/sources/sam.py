@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cellmill.functions.text import UNPRINTABLE, escape_separators, matches, percent_decode
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.hits import SECONDARY_BIT, decode_records, is_hit
-from cellmill.operators.joins import lookup
+from cellmill.operators.joins import lookup, sort_width
 from cellmill.operators.ordering import close_gaps
 from cellmill.sources.folders import part_of_row, read_parquet, write_parquet, write_text
 from cellmill.sources.ledger import Commit, Ledger
@@ -66,14 +66,19 @@ def read_sam(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     scanned = checkpoint(_scan_sam(spark, paths))
     of_name = Window.partitionBy("name")
-    of_read = Window.partitionBy("name", "sample_id").orderBy(F.col("sam_flag") >= SECONDARY_BIT, "place")
+    of_read = Window.partitionBy("name", "sample_id").orderBy("is_further", "place")
     number = F.when(matches(F.col("name"), "0|-?[1-9][0-9]*"), F.col("name").try_cast("long"))
     is_own = (number > _FIRST_GIVEN_ID) & (F.min("sample_id").over(of_name) == F.max("sample_id").over(of_name))
     keys = {
         "read_id": F.when(is_own, number).otherwise(_FIRST_GIVEN_ID - F.first("place.record_no").over(of_read)),
         "hit_no": F.coalesce("hit_no", F.row_number().over(of_read)),
     }
-    return scanned.repartition("name").withColumns(keys).select(*StructType.fromDDL(SCHEMAS["sam_alignments"]).names)
+    # Rows this repetitive are far larger in a sort than in a shuffle, by whose size Spark would merge the tasks.
+    dealt = scanned.repartition(sort_width(scanned), "name")
+    flagged = dealt.withColumn("is_further", F.col("sam_flag") >= SECONDARY_BIT)
+    # This one order serves both windows.
+    in_order = flagged.sortWithinPartitions("name", "sample_id", "is_further", "place")
+    return in_order.withColumns(keys).select(*StructType.fromDDL(SCHEMAS["sam_alignments"]).names)
 
 
 def coordinate_order(is_placed: Column) -> list[Column]:

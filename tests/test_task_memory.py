@@ -1,14 +1,17 @@
 """What a task holds at once does not grow with the input. All calls, reads and records here are made up."""
 
 import tracemalloc
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import bounded_runs
-from cellmill.operators import umis
+from cellmill.operators import joins, umis
 from cellmill.sources import basecalls
+from cellmill.sources.sam import read_sam
 
 
 def test_runs_are_bounded_and_cover_every_row():
@@ -46,3 +49,16 @@ def test_crowded_umis_are_clustered_a_few_lists_at_a_time():
     assert umis._cluster_labels(lists).to_pylist() == [merged, [], ["ACGTACGA"] * 2] * 1500
     n_reads = pa.array([[1] * 257, [], [1, 9]] * 1500)
     assert umis._directional_labels(lists, n_reads).to_pylist() == [merged, [], ["ACGTACGT"] * 2] * 1500
+
+
+def test_sam_records_are_sorted_once_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "SORTED_BYTES_PER_TASK", 2**16)
+    fields = "chr1\t1\t255\t4M\t*\t0\t0\tACGT\tEEEE"
+    (tmp_path / "a.sam").write_text("".join(f"{name}\t{flag}\t{fields}\n" for name in range(1000) for flag in (256, 0)))
+    records = read_sam(spark, str(tmp_path))
+    records.explain("formatted")
+    assert capsys.readouterr().out.count(") Sort\n") == 1
+
+    found = records.select("read_id", "hit_no", "sam_flag", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:3] for row in found) == [(name, *hit) for name in range(1000) for hit in ((1, 0), (2, 256))]
+    assert max(Counter(row.task for row in found).values()) < 400
