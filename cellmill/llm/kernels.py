@@ -9,17 +9,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellmill.llm import ragged
+from cellmill.workspace import limit_batches
 
 CHUNK_BYTES = 2**20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
 _SUMMED_BLOCK = 2**14
 
 Columns = Mapping[str, Any]
@@ -30,7 +29,7 @@ def map_partitions(
     df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | T.StructType
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields columns by name. Those that it leaves out are null."""
-    _limit_batches(df.sparkSession)
+    limit_batches(df.sparkSession)
     fields = to_arrow_schema(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +71,7 @@ def apply_to_text(
     docs: DataFrame, kernel: Callable[[pa.Array], pa.Array], return_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A column of ``docs`` with the value that a kernel gives each ``text``."""
-    _limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession)
 
     def over_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
@@ -140,9 +139,3 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
             held_bytes, last_key = held_bytes + held[-1].nbytes, keys[start]
     if held:
         yield pa.concat_batches(held)
-
-
-def _limit_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches of long texts small, unless the session has chosen a size. They live outside the heap."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -18,6 +18,7 @@ from cellmill.functions.arrays import bounded_runs
 from cellmill.functions.text import rest_from
 from cellmill.operators.columns import with_costly_columns
 from cellmill.operators.joins import LookupTable, broadcast_if_small
+from cellmill.workspace import limit_batches
 
 TILE = ("run_id", "lane", "tile")
 SEGMENTS = ("r1", "i1", "r2", "r3")
@@ -126,6 +127,7 @@ def decode_clusters(files: DataFrame, runs: DataFrame, clusters_per_block: int =
     One shuffle brings the same slice of all of a tile's files together. The file size is part of the
     key, so a block is complete exactly if the tile is sound, and no list of tiles has to be joined in.
     """
+    limit_batches(files.sparkSession)
     block_no, cycle_no = F.col("block_no"), F.col("cycle_no")
     layouts = _run_layouts(runs)
     sized = files.join(layouts, "run_id").withColumn("size", _clusters_in_file())

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 _SETTINGS_LOCK = threading.Lock()
 _SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -87,6 +90,12 @@ def with_default_setting(spark: SparkSession, name: str, value: str) -> Iterator
                     spark.conf.unset(name)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches of wide rows small, unless the session has chosen a size. They live outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -62,3 +62,22 @@ def test_sam_records_are_sorted_once_in_tasks_of_bounded_size(spark, tmp_path, m
     found = records.select("read_id", "hit_no", "sam_flag", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:3] for row in found) == [(name, *hit) for name in range(1000) for hit in ((1, 0), (2, 256))]
     assert max(Counter(row.task for row in found).values()) < 400
+
+
+def test_blocks_reach_the_decoder_in_small_batches(spark, monkeypatch):
+    def report_sizes(batches):
+        for batch in batches:
+            first = batch.select(["run_id", "lane", "tile"])[:1].append_column("cluster_no", pa.array([batch.nbytes]))
+            yield first.append_column("bases", pa.array([b""])).append_column("qualities", pa.array([b""]))
+
+    monkeypatch.setattr(basecalls, "_transpose_blocks", report_sizes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    runs = session.range(1).selectExpr("'run' as run_id", *(f"5 as {name}_cycles" for name in basecalls.SEGMENTS))
+    files = session.range(21 * 20).selectExpr(
+        "'run' as run_id", "1 as lane", "id div 21 as tile", "int(id % 21) as cycle_no"
+    )
+    files = files.withColumn("file_bytes", F.expr("binary(repeat('a', 50000 + if(cycle_no = 0, 12, 4)))"))
+    sizes = [row.cluster_no for row in basecalls.decode_clusters(files, runs).collect()]
+    assert sum(sizes) > 21 * 20 * 50000
+    assert max(sizes) < 5 * 2**20
