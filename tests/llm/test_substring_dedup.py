@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from cellmill.llm import ragged
 from cellmill.llm.fm_index import FMIndex
 from cellmill.llm.substring_dedup import remove_repeated_words
+from cellmill.workspace import with_default_setting
 from tests.llm.corpora import by_id, edited, frame, keyed, prose, with_odd_rows
 
 PIECES = [b"\0", b"\1", b"\2", b"\11", b"\0" * 40, b"\0\1\2" * 20]
@@ -81,3 +82,9 @@ def test_hot_passages_are_decided_level_by_level(spark_at_scale, copies_per_shar
 def test_the_rest_of_a_text_keeps_its_layout(spark):
     docs = frame(spark, [(1, "a b c"), (2, "Title\n\na\tb c\n\nEnd.\n")])
     assert keyed(remove_repeated_words(docs, 3), "text", "spans")[2] == ("Title\n\n\n\nEnd.\n", [(1, 4)])
+
+
+def test_words_are_removed_while_another_job_borrows_a_setting(spark):
+    rows = [(1, "one shared run of words"), (2, "a shared run of words too")]
+    with with_default_setting(spark, "spark.cellmill.example", "lent"):
+        assert cleaned(spark, rows, min_words=3) == brute_force(rows, 3)
