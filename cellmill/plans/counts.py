@@ -21,6 +21,7 @@ from cellmill.operators.hits import best_hits
 from cellmill.operators.libraries import library_columns, unpack_library
 from cellmill.operators.umis import collapse
 from cellmill.plans.inputs import Inputs
+from cellmill.sources.buckets import store_in_buckets
 from cellmill.sources.folders import write_parquet
 from cellmill.sources.matrix import MATRIX_FILE, read_matrices, write_matrices
 from cellmill.workspace import checkpoint, concurrently, output_dir
@@ -131,7 +132,7 @@ def count_mirna_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def mirna_branch(records: DataFrame, annotation: DataFrame, out: str) -> DataFrame:
     """The work of ``count_mirna_matrix`` on any alignment records."""
-    library, hits = library_columns(records), checkpoint(best_hits(records))
+    library, hits = library_columns(records), store_in_buckets(best_hits(records), "read_id")
     assigned = assign_reads(placements_of(hits, records), mirna_spans(annotation))
     reads = checkpoint(assigned.where(F.size("gene_ids") > 0).select("read_id", *CELL, "ur", "gene_ids"))
 
@@ -143,10 +144,12 @@ def mirna_branch(records: DataFrame, annotation: DataFrame, out: str) -> DataFra
 
     def publish_alignments() -> None:
         mirnas = reads.select("read_id", F.col("gene_ids").alias("mirna_ids"))
-        kept = hits.select("read_id", "hit_no").join(mirnas, "read_id")
-        # Dealt out by the join's key, the records lose their repeats without a shuffle of their own.
-        best = records.repartition("read_id", "hit_no").distinct().join(kept, ["read_id", "hit_no"])
-        write_parquet(unpack_library(best), f"{out}/alignments", library)
+        kept = hits.groupBy("read_id").agg(F.collect_list("hit_no").alias("best_nos")).join(mirnas, "read_id")
+        # Dealt out by the join's key, the records lose their repeats without a shuffle of their own. That key is the
+        # read alone, so records in buckets by read stay in place. A read has at most max_loci best hits.
+        of_mirnas = records.repartition("read_id").join(kept, "read_id").distinct()
+        best = of_mirnas.withColumn("best_no", F.explode("best_nos")).where("hit_no = best_no")
+        write_parquet(unpack_library(best.drop("best_no", "best_nos")), f"{out}/alignments", library)
 
     return concurrently(records.sparkSession, publish_counts, publish_alignments)[0]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellmill.operators.barcodes import has_usable_tags
 from cellmill.operators.cells import CELL, threshold_cells
 from cellmill.operators.demux import LIBRARY
-from cellmill.operators.hits import as_records, is_hit
+from cellmill.operators.hits import as_records, first_records, is_hit
 from cellmill.operators.isomirs import build_templates
 from cellmill.operators.libraries import pack_library, unpack_library
 from cellmill.operators.mates import READ
@@ -28,6 +28,7 @@ from cellmill.plans.mapping import publish_alignments, tag_library_reads
 from cellmill.plans.quantify import delivered_reads, library_reads, with_multiplexed_reads
 from cellmill.protocol import Protocol
 from cellmill.sources.basecalls import TILE
+from cellmill.sources.buckets import store_in_buckets
 from cellmill.sources.folders import write_parquet
 from cellmill.workspace import checkpoint, concurrently, output_dir
 
@@ -84,9 +85,10 @@ def small_rna_module(reads: DataFrame, targets: Targets, out: str) -> DataFrame:
         spark, lambda: tag_library_reads(reads, targets), lambda: build_templates(annotation, targets.genome)
     )
     tagged = pack_library(rows)
-    records = as_records(tagged)
-    molecules = checkpoint(deduplicate(read_positions(records, carry=["seq", "qual"])))
-    kept = checkpoint(records.join(molecules, "read_id", "left_semi"))
+    # Deduplication and the branches all group and join by read, so one shuffle of the records serves them all.
+    records = store_in_buckets(as_records(tagged), "read_id")
+    molecules = store_in_buckets(_with_bases(deduplicate(read_positions(records)), records), "read_id")
+    kept = store_in_buckets(records.join(molecules, "read_id", "left_semi"), "read_id")
 
     counted = tagged.where(F.col("gx").isNotNull() & has_usable_tags())
     totals = counted.groupBy(*CELL).agg(F.count_distinct("gx", "ub").alias("n_umis"))
@@ -109,6 +111,12 @@ def small_rna_module(reads: DataFrame, targets: Targets, out: str) -> DataFrame:
     return unpack_library(stacked).select(*LIBRARY, "matrix_name", "cb", *entry)
 
 
+def _with_bases(molecules: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the ``seq`` and ``qual`` of each molecule's read, which stay in their buckets during deduplication."""
+    bases = ("seq", "qual")
+    return molecules.join(first_records(records, bases), "read_id", "left").select(*molecules.columns, *bases)
+
+
 def _with_read_ids(reads: DataFrame, name: Sequence[str], out: str) -> DataFrame:
     """Numbering sorts and stores whole rows, so only what ``small_rna_module`` needs is kept beside the name."""
     columns = dict.fromkeys([*name, *LIBRARY, "bc_seq", "bc_qual", "cdna_seq", "cdna_qual"])

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmill.sources.paths import qualified
+from cellmill.workspace import output_dir
 
 
 @dataclass(frozen=True)
@@ -44,3 +45,16 @@ class BucketedTable:
             CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet
             CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.n_buckets} BUCKETS LOCATION '{escaped}'""")
         return name
+
+
+def store_in_buckets(rows: DataFrame, *key: str) -> DataFrame:
+    """Like ``checkpoint``, but later joins, aggregations and windows on ``key`` need no shuffle.
+
+    There is a bucket for each shuffle partition, so all such tables line up, and rows that already lie by ``key``
+    are stored where they are.
+    """
+    spark = rows.sparkSession
+    schema, n_buckets = rows.schema.toNullable().toDDL(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = BucketedTable(spark, output_dir(spark, None, "buckets"), schema, key, n_buckets)
+    table.write(rows)
+    return table.read()

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmill.operators.cells import CELL
-from cellmill.operators.umis import read_positions
-from cellmill.plans import alignments, counts, mapping, small_rna
+from cellmill.operators.umis import deduplicate, read_positions
+from cellmill.plans import alignments, counts, features, mapping, small_rna
 from cellmill.plans.inputs import Inputs
+from cellmill.sources.buckets import store_in_buckets
 from cellmill.workspace import checkpoint
+from tests.compare import rows
+from tests.records import alignment_records, two_genes
 
 
 @pytest.fixture
@@ -61,6 +64,45 @@ def test_the_records_and_molecules_of_cells_are_shuffled_once(session, awkward_d
     assert n_shuffles("qual", "cb") == 1
 
 
+def test_the_small_rna_branches_share_one_shuffle_of_the_records(session, awkward_dir, n_shuffles, monkeypatch):
+    for branches in (counts, features):
+        monkeypatch.setattr(branches, "write_matrices", lambda *_: None)
+    small_rna.quantify_small_rna(session, awkward_dir)
+    assert n_shuffles("qual", "read_id") == 1
+    assert n_shuffles("score", "read_id") == 1
+
+
+def test_buckets_keep_null_and_repeated_rows(any_spark):
+    data = [(None, ("run", None)), (1, None), (1, None), (2, ("run", "0042"))]
+    table = any_spark.createDataFrame(data, "read_id long, sample_id struct<run_id string, sample_id string>")
+    stored = store_in_buckets(table, "read_id")
+    assert rows(stored) == data
+    assert rows(stored.groupBy("read_id").count()) == [(None, 1), (1, 2), (2, 1)]
+    assert store_in_buckets(table.limit(0), "read_id").isEmpty()
+
+
+def test_molecules_get_the_bases_that_they_would_have_carried(spark):
+    # Made-up records: a copy, a read whose first record has no bases, one that starts at hit 3, and one without a UMI.
+    hits = [(1, 1, "x", "ACGTACGT")] * 2 + [(2, 1, "x", "ACGTACGA"), (3, 2, "y", "ACGTACGT"), (3, 3, "x", "ACGTACGT")]
+    seq = F.when(F.col("hit_no") != 2, F.repeat(F.lit("C"), (F.col("read_id") + F.col("hit_no")).cast("int")))
+    records = alignment_records(spark, [*hits, (4, 3, "x", "TTGGTTGG"), (5, 1, "x", None)]).withColumn("seq", seq)
+    joined = rows(small_rna._with_bases(deduplicate(read_positions(records)), records))
+    assert joined == rows(deduplicate(read_positions(records, carry=["seq", "qual"])))
+    assert len(joined) == 3
+
+
+def test_only_the_best_records_of_mirnas_are_written_and_copies_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counts, "write_matrices", lambda *_: None)
+    as_mirna = {"feature_type": F.lit("transcript"), "transcript_biotype": F.lit("miRNA"), "transcript_id": F.lit("m")}
+    mirna = two_genes(spark).where("gene_id = 'x'").withColumns(as_mirna)
+    hits = [(1, 1, "x", None), (1, 1, "x", None), (1, 2, "y", None), (1, 3, "x", None), (2, 1, "y", "ACGTACGT")]
+    records = alignment_records(spark, hits).withColumn("score", F.when(F.col("hit_no") == 3, 20))
+    counts.mirna_branch(records, mirna, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "alignments"))
+    assert set(written.columns) == {*records.columns, "mirna_ids"}
+    assert rows(written, "read_id", "hit_no", "mirna_ids") == [(1, 1, ["m"]), (1, 2, ["m"])]
+
+
 def test_reads_look_up_their_barcodes_once(session, awkward_dir, n_shuffles):
     mapping.align_and_tag_reads(session, awkward_dir)
     assert n_shuffles("insert_qual", "cr") == 1
