stream_cell_counts: revise stored reads in Arrow

Symptom: stream_cell_counts took 3253 CPU seconds per input GB, half of them in Python.
Evidence: The step that revises reads took 28 task seconds, only 4 of them JVM CPU. In every batch it turned an entry's stored reads into Python strings, sorted them three times in pandas and converted them back.
Fix: The stored reads stay in Arrow, where one sort by hit number and one grouped aggregation revise them, and only net changes per UMI are passed on. State written earlier can still be read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2788 -> 1510 s, shuffle 0.94 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 6774 -> 3949 s, shuffle 5.70 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1695 -> 1511 s, shuffle 0.94 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,9 @@ from cellmill.workspace import checkpoint, with_default_setting
 
 _TOTALS = ("n_reads", "n_genes", "n_raw_umis")
 _UMI = (*CELL, "gene_id", "ur")
+_SIGHTING = ("read_id", "hit_no", *_UMI)
+# A read has exactly one gene if its lowest and its highest are the same, so the others are not kept.
+_READ = pa.schema({"read_id": pa.int64(), "hit_no": pa.int32()} | dict.fromkeys([*_UMI, "highest_gene"], pa.string()))
 
 # So many consecutive read ids share one entry of the state and are revised together.
 _READS_PER_ENTRY = 1024
@@ -41,9 +45,8 @@ def track_cell_counts(
 
     Batches are told apart by their time, so a restart must not be on a clock that is behind the last batch's.
     """
-    # A read has exactly one gene if its lowest and its highest are the same, so the others are not kept.
     sightings = overlap_join(all_placements(records), gene_spans(annotation), keep_unmatched=True).selectExpr(
-        f"read_id div {_READS_PER_ENTRY} as entry", "read_id", "hit_no", *_UMI, "gene_id as highest_gene"
+        f"read_id div {_READS_PER_ENTRY} as entry", *_SIGHTING
     )
     schema = "sample_id string, cb string, gene_id string, ur string, change bigint"
     changes = sightings.groupBy("entry").applyInPandasWithState(_revise, schema, "reads binary", "append", "NoTimeout")
@@ -78,24 +81,40 @@ def _barcode_table(spark: SparkSession, store_dir: str) -> KeyedTable:
 
 
 def _revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new sightings into the reads of one entry, and yield the contributions that end and begin by that."""
-    reads = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
+    """Fold new sightings into the reads of one entry, and yield how that changes the reads of each UMI.
+
+    The stored reads stay in Arrow, as making Python strings of them would cost more than all the rest.
+    """
+    stored = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _READ.empty_table()
+    before = reads = stored.select(_READ.names).cast(_READ)
     for sightings in batches:
-        before = sightings[:0] if reads is None else reads
-        seen = pd.concat([before, sightings])
-        reads = _first_per_read(seen, "hit_no").assign(
-            gene_id=_first_per_read(seen, "gene_id")["gene_id"],
-            highest_gene=_first_per_read(seen, "highest_gene", ascending=False)["highest_gene"],
-        )
-        reads = reads.reset_index()
-        for version, change in ((before, -1), (reads, 1)):
-            counts = version["read_id"].isin(sightings["read_id"]) & (version["gene_id"] == version["highest_gene"])
-            yield version.loc[counts, list(_UMI)].assign(change=change)
-    state.update((pa.ipc.serialize_pandas(reads, preserve_index=False).to_pybytes(),))
+        seen = {name: pa.array(sightings[name], _READ.field(name).type) for name in _SIGHTING}
+        reads = _first_per_read(pa.concat_tables([reads, pa.table(seen | {"highest_gene": seen["gene_id"]})]))
+    changes = pa.concat_tables([_contributions(before, -1), _contributions(reads, 1)])
+    for net in _sum_all_batches(changes.to_batches()):
+        yield net.to_pandas(use_threads=False)
+    state.update((_serialize(reads),))
+
+
+def _first_per_read(rows: pa.Table) -> pa.Table:
+    """Each read with the tags of its first record, and the lowest and highest gene of all its records."""
+    even_if_null = pc.ScalarAggregateOptions(skip_nulls=False)
+    tags = [(name, "first", even_if_null) for name in ("hit_no", *CELL, "ur")]
+    wanted = [*tags, ("gene_id", "min"), ("highest_gene", "max")]
+    reads = rows.sort_by("hit_no").group_by("read_id", use_threads=False).aggregate(wanted)
+    return reads.rename_columns({f"{name}_{how}": name for name, how, *_ in wanted}).select(_READ.names)
 
 
-def _first_per_read(rows: pd.DataFrame, by: str, ascending: bool = True) -> pd.DataFrame:
-    return rows.sort_values(by, ascending=ascending).drop_duplicates("read_id").set_index("read_id")
+def _contributions(reads: pa.Table, change: int) -> pa.Table:
+    counted = reads.select(_UMI).filter(pc.equal(reads["gene_id"], reads["highest_gene"]))
+    return counted.append_column("change", pa.repeat(change, len(counted)))
+
+
+def _serialize(reads: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, reads.schema) as writer:
+        writer.write_table(reads)
+    return sink.getvalue().to_pybytes()
 
 
 def _sum_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +124,14 @@ def _sum_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _sum_all_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums a task's share of one micro-batch by key. As an aggregation, this would be one more stateful step."""
+    """Sums a task's share of one micro-batch by key. As an aggregation, this would be one more stateful step.
+
+    Keys whose changes cancel out are left out, so their state is neither read nor written.
+    """
     if held := list(batches):
         sums = pa.Table.from_batches(held).group_by(_UMI, use_threads=False).aggregate([("change", "sum")])
-        yield from sums.select([*_UMI, "change_sum"]).rename_columns([*_UMI, "change"]).to_batches()
+        changed = sums.filter(pc.not_equal(sums["change_sum"], 0))
+        yield from changed.select([*_UMI, "change_sum"]).rename_columns([*_UMI, "change"]).to_batches()
 
 
 def _barcode_changes(sums: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +137,30 @@ def test_later_records_withdraw_and_change_counted_reads(spark, arrive, store):
         assert rows(cells.load_cell_counts(spark, store), "n_reads", "n_genes", "n_raw_umis") == expected
 
 
+def test_records_that_change_no_read_leave_the_state_of_umis_alone(spark, arrive, store):
+    first = [(1, 1, "x", "ACGTACGT"), (2, 1, "x", None)]
+    # Copies, and further hits in the same gene. The UMI that the first record of read 2 lacks is not filled in.
+    second = [*first, (1, 2, "x", "TTTTACGT"), (2, 2, "x", "TTTTACGT")]
+    for hits, n_updated in [(first, 2), (second, 0)]:
+        stream = arrive(spark, "sam_alignments", alignment_records(spark, hits))
+        query = cells.track_cell_counts(stream, two_genes(spark), store)
+        query.awaitTermination()
+        (progress,) = (progress for progress in query.recentProgress if progress.numInputRows)
+        (sums,) = (state for state in progress.stateOperators if state.operatorName == "stateStoreSave")
+        assert sums.numRowsUpdated == n_updated
+        assert rows(cells.load_cell_counts(spark, store), "n_reads", "n_genes", "n_raw_umis") == [(1, 1, 1)]
+
+
+def test_reads_without_a_gene_or_barcode_are_continued_from_state_that_pandas_wrote():
+    columns = ["entry", "read_id", "hit_no", "sample_id", "cb", "gene_id", "ur"]
+    waiting = pd.DataFrame([(0, 1, 1, "s", None, None, "ACGTACGT")], columns=columns).assign(highest_gene=None)
+    stored = pa.ipc.serialize_pandas(waiting, preserve_index=False).to_pybytes()
+    state = SimpleNamespace(exists=True, get=(stored,), update=lambda _: None)
+    sightings = pd.DataFrame([(0, 1, 2, "s", "ACGT", "x", None), (0, 2, 1, "s", "ACGT", None, None)], columns=columns)
+    changes = pd.concat(cells._revise((0,), iter([sightings]), state))
+    assert pa.table(changes).to_pylist() == [dict(sample_id="s", cb=None, gene_id="x", ur="ACGTACGT", change=1)]
+
+
 def test_the_work_of_a_batch_does_not_grow_with_what_is_stored(spark, arrive, store):
     def touched_by(read_ids):
         umis = (f"{read_id // 128:07b}G".replace("0", "A").replace("1", "C") for read_id in read_ids)
