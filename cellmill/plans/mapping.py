@@ -141,8 +141,7 @@ def align_and_tag_reads(
     inputs = Inputs(spark, data_dir, genome_index=genome_index)
     reads, targets = concurrently(spark, inputs.library_reads, inputs.targets)
     rows = tag_library_reads(reads.withColumnsRenamed({"r3": "cdna_seq", "r3_qual": "cdna_qual"}), targets)
-    publish_alignments(rows, output_dir(spark, out_dir, "align_and_tag_reads"))
-    return rows.select(
+    return publish_alignments(rows, output_dir(spark, out_dir, "align_and_tag_reads")).select(
         "read_id",
         "hi",
         *LIBRARY,
@@ -166,23 +165,32 @@ def align_and_tag_reads(
 
 
 def tag_library_reads(reads: DataFrame, targets: Targets) -> DataFrame:
-    """The stored ``tag_alignments`` of reads with an id, a library, and the bases and qualities 'bc' and 'cdna'."""
+    """The stored ``tag_alignments`` of reads with an id, a library, and the bases and qualities 'bc' and 'cdna'.
+
+    Copies of a read change no barcode, hit or UMI cluster, so they are left for ``publish_alignments`` to drop.
+    """
     trimmed = trim_and_filter(reads, bases="cdna_seq", qualities="cdna_qual")
-    distinct = checkpoint(extract_tags(trimmed.select("read_id", *LIBRARY, *_BASES).distinct()))
-    return checkpoint(tag_alignments(distinct, LIBRARY, targets))
+    stored = checkpoint(extract_tags(trimmed.select("read_id", *LIBRARY, *_BASES)))
+    return checkpoint(tag_alignments(stored, LIBRARY, targets))
 
 
-def publish_alignments(rows: DataFrame, out: str) -> None:
-    """Write ``alignments`` per library by contig and position, with bases and qualities.
+def publish_alignments(rows: DataFrame, out: str) -> DataFrame:
+    """Write distinct ``alignments`` per library by contig and position, with bases and qualities, and return them.
 
     Unmapped reads come last, and again as FASTQ under ``unmapped``.
     """
-    is_mapped = F.col("nh") > 0
-    concurrently(
-        rows.sparkSession,
-        lambda: write_parquet(rows, f"{out}/alignments", LIBRARY, [*coordinate_order(is_mapped), "read_id", "hi"]),
-        lambda: write_fastq(rows.where(~is_mapped), f"{out}/unmapped", LIBRARY, F.col("read_id"), _UNMAPPED_SEGMENTS),
+    is_mapped, path = F.col("nh") > 0, f"{out}/alignments"
+    write_parquet(
+        rows.drop("cr", "ur", "umi_status"),
+        path,
+        LIBRARY,
+        [*coordinate_order(is_mapped), "read_id", "hi"],
+        distinct=True,
+        derive=lambda in_order: extract_tags(in_order).select(rows.columns),
     )
+    stored = read_parquet(rows.sparkSession, path, rows.schema.toDDL(), LIBRARY)
+    write_fastq(stored.where(~is_mapped), f"{out}/unmapped", LIBRARY, F.col("read_id"), _UNMAPPED_SEGMENTS)
+    return stored
 
 
 def _trim_and_align(raw_reads: DataFrame, load_genome: Callable[[], Genome]) -> DataFrame:

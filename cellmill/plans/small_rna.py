@@ -82,7 +82,9 @@ def small_rna_module(reads: DataFrame, targets: Targets, out: str) -> DataFrame:
     """
     spark, annotation = reads.sparkSession, targets.annotation
     rows, templates = concurrently(
-        spark, lambda: tag_library_reads(reads, targets), lambda: build_templates(annotation, targets.genome)
+        spark,
+        lambda: publish_alignments(tag_library_reads(reads, targets), out),
+        lambda: build_templates(annotation, targets.genome),
     )
     tagged = pack_library(rows)
     # Deduplication and the branches all group and join by read, so one shuffle of the records serves them all.
@@ -97,7 +99,6 @@ def small_rna_module(reads: DataFrame, targets: Targets, out: str) -> DataFrame:
         lambda: mirna_branch(records.where(is_hit()), annotation, f"{out}/mirna"),
         lambda: feature_branch(kept, molecules, annotation, f"{out}/feature"),
         lambda: isomir_branch(molecules, templates, f"{out}/isomir"),
-        lambda: publish_alignments(rows, out),
         lambda: write_parquet(unpack_library(kept), f"{out}/deduplicated", LIBRARY),
         lambda: publish_cells(kept, molecules, threshold_cells(checkpoint(totals)), f"{out}/cells"),
     )

@@ -7,9 +7,9 @@ an error.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,9 +33,21 @@ def part_of_row() -> Column:
     return F.struct(F.length(name).alias("length"), name.alias("name"))
 
 
-def write_parquet(df: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[Column | str] = ()) -> None:
-    """Write a Parquet table with one level of folders per ``folders`` column."""
-    _arrange(df, folders, order).write.partitionBy(*folders).parquet(path)
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    folders: Sequence[str] = (),
+    order: Sequence[Column | str] = (),
+    distinct: bool = False,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Write a Parquet table with one level of folders per ``folders`` column.
+
+    With ``distinct``, equal rows are written once, and ``order`` must be plain values without a sort direction.
+    ``derive`` adds columns that follow from the others once the rows are laid out, which keeps them out of the shuffle.
+    """
+    rows = _arrange(df, folders, order, distinct=distinct)
+    (derive(rows) if derive else rows).write.partitionBy(*folders).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -87,19 +99,36 @@ def write_delimited(
 
 
 def _arrange(
-    df: DataFrame, folders: Sequence[str], order: Sequence[Column | str], content: Sequence[Column] = ()
+    df: DataFrame,
+    folders: Sequence[str],
+    order: Sequence[Column | str],
+    content: Sequence[Column] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """The folder names and the ``content``, by default all other columns, laid out in the parts to be written."""
     names = {f"_{name}_folder": to_folder_name(F.col(name)) for name in folders}
-    rows = df.withColumns(names)
+    others = [column for column in df.columns if column not in folders]
+    rows = (df.distinct() if distinct and not (folders and order) else df).withColumns(names)
     if folders and order:
         # A fixed width keeps Spark from handing thousands of small files to a single task.
         keys = [*names, *order]
-        rows = rows.repartitionByRange(shuffle_width(df.sparkSession), *keys).sortWithinPartitions(*keys)
+        rows = rows.repartitionByRange(shuffle_width(df.sparkSession), *keys)
+        rows = _sort_distinct(rows, names, order, others) if distinct else rows.sortWithinPartitions(*keys)
     elif folders:
         # Spark splits the large folders over several tasks and merges the small ones.
         rows = rows.hint("rebalance", *names)
     elif order:
         rows = rows.orderBy(*order)
     labels = [F.col(name).alias(folder) for name, folder in zip(names, folders)]
-    return rows.select(*labels, *(content or [column for column in df.columns if column not in folders]))
+    return rows.select(*labels, *(content or others))
+
+
+def _sort_distinct(
+    ranges: DataFrame, folders: Iterable[str], order: Sequence[Column | str], others: Sequence[str]
+) -> DataFrame:
+    """Sort each range and drop its repeats. Equal rows share a range and end up side by side, so one sort does both."""
+    places = {f"_order_{at}": F.col(key) if isinstance(key, str) else key for at, key in enumerate(order)}
+    keys = [*folders, *places]
+    equal_rows = Window.partitionBy(*keys, *others).orderBy(keys[0])
+    flagged = ranges.withColumns(places).withColumn("_is_repeat", F.lag(F.lit(True), default=False).over(equal_rows))
+    return flagged.where("not _is_repeat").sortWithinPartitions(*keys)

@@ -83,7 +83,8 @@ def read_sam(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def coordinate_order(is_placed: Column) -> list[Column]:
     """Sort keys for contig and position, with everything that is not placed last."""
-    return [F.when(is_placed, F.col("seqname")).asc_nulls_last(), F.when(is_placed, F.col("start_pos"))]
+    contig = F.when(is_placed, F.col("seqname"))
+    return [contig.isNull(), contig, F.when(is_placed, F.col("start_pos"))]
 
 
 def store_sorted(records: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from cellmill.operators.umis import deduplicate, read_positions
 from cellmill.plans import alignments, counts, features, mapping, small_rna
 from cellmill.plans.inputs import Inputs
 from cellmill.sources.buckets import store_in_buckets
+from cellmill.sources.folders import read_parquet, write_parquet
 from cellmill.workspace import checkpoint
 from tests.compare import rows
 from tests.records import alignment_records, two_genes
@@ -108,6 +109,26 @@ def test_reads_look_up_their_barcodes_once(session, awkward_dir, n_shuffles):
     assert n_shuffles("insert_qual", "cr") == 1
 
 
+def test_copies_of_reads_are_dropped_by_the_one_sort_of_the_alignments(session, awkward_dir, computed, capsys):
+    returned = rows(mapping.align_and_tag_reads(session, awkward_dir), "read_id", "hi")
+    assert len(returned) == len(set(returned))
+    plans = []
+    for df in (df for df in computed if df.sparkSession is session):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+    assert not any(re.search(r"hashpartitioning\(.*\binsert_qual#", plan) for plan in plans)
+    (published,) = (plan for plan in plans if "rangepartitioning(_run_id_folder" in plan)
+    assert published.count("Exchange ") == published.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("order", [["read_id"], []])
+def test_only_rows_that_are_equal_throughout_are_written_once(any_spark, tmp_path, order):
+    schema, path = "sample_id string, read_id long, qual string", str(tmp_path / "table")
+    wanted = [(None, 1, "E"), ("", 1, "E"), ("0042", None, None), ("0042", 1, None), ("0042", 1, ""), ("0042", 1, "E")]
+    write_parquet(any_spark.createDataFrame(wanted * 3, schema), path, ["sample_id"], order, distinct=True)
+    assert rows(read_parquet(any_spark, path, schema, ["sample_id"])) == wanted
+
+
 def test_clusters_are_numbered_without_their_raw_segments(spark, awkward_dir, computed, monkeypatch):
     monkeypatch.setattr(small_rna, "small_rna_module", lambda *_: None)
     small_rna.small_rna_from_basecalls(spark, awkward_dir)
